@@ -133,6 +133,14 @@ def qualify_teaching_start(tables):
     return [(r.student, r.response_id, r.count, r.body) for r in fit(tables, ["teaching_start"])]
 
 
+def group_by_category(tables):
+    for category, rows in grouped(fit(tables), lambda row: row.category).items():
+        repeats = {r.student: r.count if category in DEPENDENT else 1 for r in rows}
+        cases = [(h.id, no + 1, r.student, r.response_id) for r in rows for h in r.held for no in range(repeats[r.student])]
+        for position, (record_id, match_no, student, response_id) in enumerate(sorted(cases), 1):
+            yield category, position, student, record_id, match_no, response_id
+
+
 def ingest_then_qualify(tables):
     before = cohort(tables["student_records"])
     after = lookups(merged(tables, pages_read(tables)), tables["service_responses"])

@@ -1,27 +1,40 @@
-"""Every query with one right answer gives that of its brute-force version."""
+"""Every query with one right answer gives that of its brute-force version, and of its SQL where it has one."""
 
-import importlib
-import inspect
+from pathlib import Path
 
+import duckdb
 import pytest
 
-from tests.helpers import assert_same_rows, load_tables
+from tests.brute_force import conversations, lookups, records, scoring, traces
+from tests.helpers import assert_same_rows, load_tables, tuples
+from vivabench.cli import named_queries
+from vivabench.plans import sql
+from vivabench.sources.tables import SCHEMAS
 
+QUERIES = named_queries()
+BRUTE_FORCE = {
+    name: getattr(module, name)
+    for name in QUERIES
+    for module in (records, lookups, conversations, traces, scoring)
+    if hasattr(module, name)
+}
 
-def _functions(package, modules):
-    for name in modules:
-        module = importlib.import_module(f"{package}.{name}")
-        functions = inspect.getmembers(module, inspect.isfunction)
-        yield from ((name, function) for name, function in functions if function.__module__ == module.__name__)
 
-
-AREAS = ["records", "lookups", "conversations", "traces", "scoring"]
-QUERIES = {n: f for n, f in _functions("vivabench.plans", [*AREAS, "responses", "streams"]) if not n.startswith("_")}
-BRUTE_FORCE = {name: function for name, function in _functions("tests.brute_force", AREAS) if name in QUERIES}
+def run_sql(statement, data_dir):
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            path = Path(data_dir) / f"{table}.parquet"
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
+        return connection.sql(statement).to_arrow_table()
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_equals_brute_force(spark, data_dir, name):
+def test_query_gives_the_right_rows(spark, data_dir, name):
     expected = list(BRUTE_FORCE[name](load_tables(data_dir)))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    found = QUERIES[name](spark, data_dir).toArrow()
+    assert_same_rows(found, expected)
+    if statement := sql.statements().get(name):
+        stated = run_sql(statement, data_dir)
+        assert stated.column_names == found.column_names
+        assert_same_rows(found, tuples(stated))

@@ -32,6 +32,11 @@ class QuestionSheets:
     questions: DataFrame
     quarantine: DataFrame
 
+    @property
+    def scripts(self) -> DataFrame:
+        """The questions ready to be asked: ``script`` is the file and ``turn`` the row."""
+        return self.questions.selectExpr("file_path AS script", "BIGINT(row_no) AS turn", "question")
+
 
 @dataclass(frozen=True)
 class Asked:
@@ -103,8 +108,14 @@ def ask_workbooks(
 ) -> Asked:
     """``ask_questions`` for every question of a folder of workbooks: ``script`` is the file and ``turn`` the row."""
     sheets = read_question_sheets(spark, workbooks, Folder(spark, output) / "sheets", column)
-    questions = sheets.questions.selectExpr("file_path AS script", "BIGINT(row_no) AS turn", "question")
-    return ask_questions(questions, assistant, output, concurrency)
+    return ask_questions(sheets.scripts, assistant, output, concurrency)
+
+
+def ask_question_bank(
+    bank: DataFrame, assistant: LiveAssistant | RecordedAssistant, output: str | Folder, concurrency: int = CONCURRENCY
+) -> Asked:
+    """``ask_questions`` for a table of ``question_id``, ``question`` and, optionally, the ``student_id`` to act as."""
+    return ask_questions(bank.selectExpr("*", "'bank' AS script", "question_id AS turn"), assistant, output, concurrency)
 
 
 def run_scripts(

@@ -6,6 +6,7 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
 
 from vivabench.functions.sql import array_of
+from vivabench.storage import Folder
 
 # The model holds this many weights per topic, whatever the size of the question bank.
 FEATURES = 1 << 14
@@ -30,3 +31,8 @@ def predict_topics(questions: DataFrame, model: PipelineModel) -> DataFrame:
     labels, classifier = model.stages
     predicted = classifier.transform(_with_features(questions))
     return predicted.selectExpr(*questions.columns, f"{array_of(labels.labels)}[INT(prediction)] AS predicted_topic")
+
+
+def load_topic_model(folder: Folder) -> PipelineModel:
+    """A model that an earlier run saved."""
+    return PipelineModel.load(folder.path)

@@ -12,8 +12,10 @@ from vivabench.functions.sql import array_of, comma_list, listed, literal, one_o
 from vivabench.functions.statuses import retryable, succeeded
 from vivabench.functions.times import plus_seconds
 from vivabench.operators.grouping import summarize
-from vivabench.operators.ordering import latest
+from vivabench.operators.ordering import latest, number_rows
 from vivabench.operators.services import ALL_SERVICES, Service
+from vivabench.operators.skew import salted_join
+from vivabench.storage import materialize
 
 PLAN_CATEGORY = "plan"
 RESPONSE_ORDER = ("requested_at", "response_id")
@@ -68,7 +70,7 @@ def current_responses(
     relevant = responses.where(one_of("category", [service.category for service in services]))
     newest = latest(relevant.selectExpr("student_id", "category", plan_key, *_RESPONSE), key, RESPONSE_ORDER)
     lookups = planned_lookups(students, responses, services).selectExpr("*", plan_key)
-    return lookups.join(newest, key, "left").drop("_plan_key")
+    return lookups.join(newest.hint("merge"), key, "left").drop("_plan_key")
 
 
 def judge(current: DataFrame, services: Sequence[Service], as_of: datetime) -> DataFrame:
@@ -90,7 +92,7 @@ def _by_service(services: Sequence[Service], rule: Callable[[Service], str]) ->
     for service in services:
         categories[rule(service)].append(service.category)
     branches = " ".join(f"WHEN {one_of('category', names)} THEN {sql}" for sql, names in categories.items())
-    return f"CASE {branches} END"
+    return f"CASE {branches} END" if branches else "NULL"
 
 
 def look_up(students: DataFrame, responses: DataFrame, services: Sequence[Service], as_of: datetime) -> DataFrame:
@@ -99,14 +101,29 @@ def look_up(students: DataFrame, responses: DataFrame, services: Sequence[Servic
     return judged.selectExpr(f"* EXCEPT ({DOCUMENT.variant}, plan_json, body)", "body AS payload")
 
 
-def qualified(lookups: DataFrame, *, per_match: bool = False) -> DataFrame:
-    """The lookups that make a student fit for testing a service.
+def qualified(lookups: DataFrame) -> DataFrame:
+    """The lookups that make a student fit for testing a service."""
+    return lookups.where("match_count > 0")
 
-    ``per_match`` repeats each row for every match, numbered by ``match_no``, for consumers that weigh a student by
-    the number of usable subjects or courses.
+
+def category_lists(fit: DataFrame, eligible: DataFrame, services: Sequence[Service] = ALL_SERVICES) -> DataFrame:
+    """Each service's list of test cases, numbered by ``position`` in the order of the cohort's records.
+
+    A qualified student stands in the list once per eligible record, and for the services that go by subject once
+    more for each further matching subject. Other categories are dropped. A list is rows, never one collected array.
     """
-    fit = lookups.where("match_count > 0")
-    return fit.selectExpr("*", "explode(sequence(1L, match_count)) AS match_no") if per_match else fit
+    by_subject = one_of("category", [service.category for service in services if service.case_per_match])
+    known = fit.where(one_of("category", [service.category for service in services]))
+    records = eligible.selectExpr("student_id", "id AS record_id")
+    cases = salted_join(records, known, ["student_id"], spread_by=["record_id"]).selectExpr(
+        "category",
+        "record_id",
+        f"explode(sequence(1L, IF({by_subject}, match_count, 1))) AS match_no",
+        "student_id",
+        "response_id",
+    )
+    numbered = number_rows(materialize(cases), ["category"], ["record_id", "match_no"], "position")
+    return numbered.selectExpr("category", "position", "student_id", "record_id", "match_no", "response_id")
 
 
 def lookup_details(students: DataFrame, responses: DataFrame, service: Service, as_of: datetime) -> DataFrame:

@@ -33,15 +33,17 @@ class Service:
     """One lookup and the rules for its responses. The rules return SQL expression text.
 
     ``accepts`` says which statuses are a success. ``matches`` counts what a test needs in the payload; a student
-    qualifies with at least one match. ``needs_plan`` marks a lookup that is made for the student's study plan.
-    ``details`` derives further columns from a qualifying payload, and ``problems`` renames the stages at which a
-    lookup can be lost. Without an ``endpoint``, the service catalog supplies it.
+    qualifies with at least one match. ``needs_plan`` marks a lookup that is made for the student's study plan, and
+    ``case_per_match`` one in which each match is a test case of its own. ``details`` derives further columns from a
+    qualifying payload, and ``problems`` renames the stages at which a lookup can be lost. Without an ``endpoint``,
+    the service catalog supplies it.
     """
 
     category: str
     matches: Callable[[Json, datetime], str] = holds_data
     accepts: Callable[[str], str] = succeeded
     needs_plan: bool = False
+    case_per_match: bool = False
     endpoint: Endpoint | None = None
     details: Callable[[Json], Mapping[str, str]] | None = None
     problems: Mapping[str, str] | None = None
@@ -59,10 +61,18 @@ DEFAULT_SERVICES = (
 )
 
 ACKNOWLEDGEMENTS = Service(
-    "acknowledgement", lambda payload, as_of: payloads.recognised_subjects(payload), exactly_ok, needs_plan=True
+    "acknowledgement",
+    matches=lambda payload, as_of: payloads.recognised_subjects(payload),
+    accepts=exactly_ok,
+    needs_plan=True,
+    case_per_match=True,
 )
 GRADINGS = Service(
-    "gradings", lambda payload, as_of: payloads.subjects_with_sitting(payload), exactly_ok, needs_plan=True
+    "gradings",
+    matches=lambda payload, as_of: payloads.subjects_with_sitting(payload),
+    accepts=exactly_ok,
+    needs_plan=True,
+    case_per_match=True,
 )
 TEACHING_START = Service("teaching_start", payloads.running_courses)
 

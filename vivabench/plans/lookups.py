@@ -61,6 +61,12 @@ def qualify_teaching_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return _qualified(spark, data_dir, [services.TEACHING_START]).selectExpr(*_MATCH)
 
 
+def group_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's ordered list of test cases: one per eligible record and, where it applies, matching subject."""
+    eligible = eligible_records(read_table(spark, data_dir, "student_records"))
+    return lookups.category_lists(_qualified(spark, data_dir), eligible)
+
+
 def ingest_then_qualify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualified students after a load, marking those whom the load brought into the cohort."""
     records, responses = _inputs(spark, data_dir)

@@ -6,6 +6,7 @@ workbook, its place there, and its text. It may also have ``question_id`` and th
 
 import itertools
 import json
+import math
 import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
@@ -117,7 +118,7 @@ class LiveAssistant:
 
         A script has to be sent one question after another, but it streams through its task and is never held whole.
         """
-        self._ask(questions, log, concurrency, _Mode("session", ("script",), pause))
+        self._ask(questions, log, concurrency, _Mode("session", ("script",), self.deadline, pause))
 
     def _ask(self, questions: DataFrame, log: ChatLog, concurrency: int, mode: "_Mode") -> None:
         optional = empty_table(questions.sparkSession, "question_id BIGINT, student_id STRING")
@@ -135,9 +136,12 @@ class LiveAssistant:
 
 @dataclass(frozen=True)
 class _Mode:
+    """How questions are grouped into conversations and how long each is listened to. Only sessions have a pause."""
+
     name: str
     conversation_key: tuple[str, ...]
-    listen_seconds: float
+    deadline: float
+    pause: float | None = None
 
 
 def _converse(connect: Callable[[], ChatClient], mode: _Mode, ids: IdRange, drafts: Iterator[dict]) -> Iterator[dict]:
@@ -157,13 +161,13 @@ def _conversation(connect: Callable[[], ChatClient], mode: _Mode, script: Iterab
             opening["open_status"], opening["conversation_id"] = client.open()
     except Exception as error:
         opening["error_text"] = type(error).__name__
-    for question in script:
+    for question, following in itertools.pairwise(itertools.chain(script, [None])):
         message = {**question, **opening, "kind": "message", "sent_at": datetime.now(timezone.utc)}
         if message.get("open_status") == OPEN_OK and message["conversation_id"] is not None:
             try:
                 message["send_status"] = client.send(_addressed(message))
-                if message["send_status"] == SEND_OK or mode.name == "session":
-                    yield from _listen(client, mode, message["conversation_id"])
+                for payload in _listen(client, mode, message["send_status"] == SEND_OK, following is None):
+                    yield {**opening, "kind": "frame", "received_at": datetime.now(timezone.utc), "payload": payload}
             except Exception as error:
                 message["error_text"] = type(error).__name__
         yield message
@@ -179,15 +183,29 @@ def _addressed(message: dict) -> str:
     return json.dumps(json.loads(message["draft"]) | members)
 
 
-def _listen(client: ChatClient, mode: _Mode, conversation_id: str) -> Iterator[dict]:
-    until = time.monotonic() + mode.listen_seconds
-    while (remaining := until - time.monotonic()) > 0 and (payload := client.receive(remaining)) is not None:
-        received_at = datetime.now(timezone.utc)
-        yield {"kind": "frame", "conversation_id": conversation_id, "received_at": received_at, "payload": payload}
-        if mode.name == "isolated" and _holds_reply(payload):
-            return
-    if mode.name == "session":
-        time.sleep(max(0.0, until - time.monotonic()))
+def _listen(client: ChatClient, mode: _Mode, was_sent: bool, is_last: bool) -> Iterator[bytes]:
+    """The frames that follow a question.
+
+    An isolated question is heard until its first reply. One in a session is heard for the pause, and the last one
+    until the conversation has been quiet for that long, so that a slow final reply is not lost.
+    """
+    if mode.pause is None:
+        for payload in _frames_until(client, time.monotonic() + mode.deadline) if was_sent else ():
+            yield payload
+            if _holds_reply(payload):
+                return
+    else:
+        next_turn = time.monotonic() + mode.pause
+        yield from _frames_until(client, next_turn)
+        if is_last:
+            yield from _frames_until(client, next_turn + mode.deadline, quiet=mode.pause)
+        elif (rest := next_turn - time.monotonic()) > 0:
+            time.sleep(rest)
+
+
+def _frames_until(client: ChatClient, until: float, quiet: float = math.inf) -> Iterator[bytes]:
+    while (rest := until - time.monotonic()) > 0 and (payload := client.receive(min(rest, quiet))) is not None:
+        yield payload
 
 
 def _holds_reply(payload: bytes) -> bool:

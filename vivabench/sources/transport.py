@@ -99,4 +99,4 @@ class HttpTransport:
         answer = self._session.request(
             request.method, request.url, data=body, headers=headers, timeout=request.timeout, allow_redirects=False
         )
-        return Response(answer.status_code, answer.text)
+        return Response(answer.status_code, answer.content.decode("utf-8-sig", errors="replace"))

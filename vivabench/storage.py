@@ -151,7 +151,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return (scratch(rows.sparkSession) / "rows").write(rows)
 
 
-def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+def materialize_counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, and count in the same pass the rows that meet each named condition."""
     counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
     observation = Observation()

@@ -86,7 +86,10 @@ class ErrorWindowStream:
         counts = summarize(once, ["category", self._window], attempts="count(1)", **ERROR_COUNTS).selectExpr(
             "* EXCEPT (window)", "window.start AS window_start", "failures / attempts AS failure_rate"
         )
-        return start_stream(counts, lambda changed, _: self._windows.upsert(changed), self._folder, interval, "update")
+        return start_stream(counts, self.load_batch, self._folder, interval, "update")
 
     def windows(self) -> DataFrame:
         return self._windows.read()
+
+    def load_batch(self, changed_windows: DataFrame, batch_id: int) -> None:
+        self._windows.upsert(changed_windows)

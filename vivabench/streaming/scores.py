@@ -41,7 +41,7 @@ class RunningScores:
             .join(valid_samples(checked).selectExpr("sample_id"), "sample_id")
         )
         both = scores.unionByName(bad_lines(checked), allowMissingColumns=True)
-        return start_stream(both, self._add_batch, self._folder, interval)
+        return start_stream(both, self.load_batch, self._folder, interval)
 
     def summary(self) -> DataFrame:
         return self._summary.read("releases", _SUMMARY)
@@ -49,7 +49,7 @@ class RunningScores:
     def quarantine(self) -> DataFrame:
         return self._quarantine.read()
 
-    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             bad = batch.where("line_status IS NOT NULL")
             together(
