@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, frame
 from vivabench.operators.graphs import connected_groups, walk_to_top
 from vivabench.operators.ordering import Slices, number_rows, running
 from vivabench.operators.quantiles import exact_quantiles, interpolated, nearest_rank
+from vivabench.operators.set_cover import greedy_cover
 from vivabench.operators.skew import HotKeys, salted_join
 from vivabench.session import settings
 
@@ -88,8 +89,7 @@ def test_groups_form_across_long_chains_and_large_stars(spark):
     chain, star, pairs = names[:300], names[300:600], list(zip(names[600::2], names[601::2]))
     links = [*itertools.pairwise(chain), *[(max(star), name) for name in star], *pairs, *pairs]
     random.Random(1).shuffle(links)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        found = connected_groups(frame(spark, links, "one STRING, other STRING"))
+    found = connected_groups(frame(spark, links, "one STRING, other STRING"), batch_rows=100)
     groups = [chain, star, *pairs]
     assert_same_rows(found, [(name, min(group)) for group in groups for name in group if name != min(group)])
 
@@ -98,6 +98,20 @@ def test_walks_end_at_roots_and_orphans_and_never_in_cycles(spark):
     rooted = [(no, no - 1 if no else None) for no in range(130)]
     orphaned = [(no, no - 1) for no in range(200, 265)]
     cyclic = [(300 + no, 300 + (no + 1) % 64) for no in range(64)] + [(no, no - 1) for no in range(364, 400)]
+    cyclic += [(no, max(500, no - 1)) for no in range(500, 510)]
     expected = [(no, "rooted", 0, no) for no, _ in rooted] + [(no, "orphaned", 200, no - 200) for no, _ in orphaned]
-    found = walk_to_top(frame(spark, rooted + orphaned + cyclic, "node INT, parent INT"))
+    nodes = random.Random(0).sample(rooted + orphaned + cyclic, len(rooted + orphaned + cyclic))
+    found = walk_to_top(frame(spark, nodes, "node INT, parent INT"), batch_rows=40)
     assert_same_rows(found, expected + [(no, "cyclic", None, None) for no, _ in cyclic])
+
+
+@pytest.mark.parametrize("endgame_offers", [0, 60, 10_000], ids=["in passes", "passes then endgame", "endgame"])
+def test_the_cover_equals_picking_one_at_a_time(spark, endgame_offers):
+    generator = random.Random(0)
+    needs = {f"m{no}": set(generator.sample(range(20), generator.randint(1, 4))) for no in range(60)}
+    expected, covered = [], set()
+    while gain := needs[member := min(needs, key=lambda name: (-len(needs[name] - covered), name))] - covered:
+        covered |= gain
+        expected.append((len(expected) + 1, member, len(gain), len(covered)))
+    offers = frame(spark, [(member, need) for member in needs for need in needs[member]], "member STRING, need INT")
+    assert_same_rows(greedy_cover(offers, endgame_offers), expected)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from vivabench.functions.json_values import Json
 from vivabench.functions.text import SPACE
@@ -21,11 +22,14 @@ class Inbound:
 
 @dataclass(frozen=True)
 class FieldType:
-    """A column type and the conversion to it, which gives null for a value that it does not accept."""
+    """A column type and the conversion to it, which gives null for a value that it does not accept.
+
+    ``clean`` is applied after validation. ``usually_string`` only chooses the quicker way to unpack the value.
+    """
 
     sql_type: str
     convert: Callable[[Inbound], str]
-    default: str | None = None
+    clean: Callable[[str], str] | None = None
     usually_string: bool = False
 
 
@@ -39,11 +43,6 @@ def _whole_number(value: Inbound, truncate: bool = False) -> str:
         try_cast({digits} AS BIGINT))"""
 
 
-def _counter(value: Inbound) -> str:
-    number = _whole_number(value, truncate=True)
-    return f"CASE WHEN {number} < 0 THEN 0L ELSE {number} END"
-
-
 # Only strings, unchanged.
 TEXT = FieldType("STRING", lambda value: value.string, usually_string=True)
 
@@ -59,4 +58,4 @@ INTEGER = FieldType("BIGINT", _whole_number)
 INTEGER_TEXT = FieldType("STRING", lambda value: f"STRING({_whole_number(value)})")
 
 # The same, with fractions cut off. Missing, null and negative values count as 0.
-COUNTER = FieldType("BIGINT", _counter, default="0L")
+COUNTER = FieldType("BIGINT", partial(_whole_number, truncate=True), clean=lambda number: f"greatest({number}, 0)")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from vivabench.functions.sql import literal
+from vivabench.functions.sql import computed_once, literal
 
 # Spark's parser ignores whatever follows the first value. Parsing `[text, mark]` and finding the mark in second
 # place proves that the text was exactly one value.
@@ -112,15 +112,6 @@ DOCUMENT = Json.document("_document")
 IS_JSON = "(_document IS NOT NULL)"
 
 
-def computed_once(expression: str) -> str:
-    """The same value, behind a one-row generator.
-
-    Catalyst copies an expression into every filter that mentions its column. It cannot do so through a generator,
-    so a costly expression runs once per row however often it is tested.
-    """
-    return f"explode(array({expression}))"
-
-
 def parse_json(rows: DataFrame, text: str) -> DataFrame:
     """Parse a text of each row once, for use through ``DOCUMENT`` and ``IS_JSON``.
 

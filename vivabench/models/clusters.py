@@ -24,7 +24,8 @@ def cluster_means(labelled: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """One row per label in use, with a gapless ``cluster_no``, the cluster's size and its ``mean`` direction."""
     mean = f"array({listed(f'avg(direction[{place}])' for place in range(size))})"
     means = summarize(labelled, ["label"], cluster_size="count(1)", mean=mean)
-    return means.selectExpr("*", "row_number() OVER (ORDER BY cluster_size DESC, label) - 1 AS cluster_no")
+    largest_first = summarize(means, [], clusters="sort_array(collect_list(struct(cluster_size, label, mean)), false)")
+    return largest_first.selectExpr("posexplode(clusters) AS (cluster_no, cluster)").selectExpr("cluster_no", "cluster.*")
 
 
 def cluster_members(labelled: DataFrame, means: DataFrame) -> DataFrame:

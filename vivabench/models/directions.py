@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from vivabench.functions.json_values import computed_once
+from vivabench.functions.sql import computed_once
 from vivabench.functions.vectors import norm
 
 EMBEDDING_SIZE = 32

@@ -11,21 +11,21 @@ from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from vivabench.models.cells import Block, Cells, fit_centres, matrix, nearest_centre
+from vivabench.operators.batches import rebatched
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
-from vivabench.operators.skew import salted_join
-from vivabench.storage import materialize, materialize_counting, together
+from vivabench.operators.skew import salted_join, shuffle_partitions
+from vivabench.storage import empty_table, materialize, materialize_counting, together
 
-_MATCHES = "query_id BIGINT, candidate_id BIGINT, similarity DOUBLE"
-_BEST_FIRST = ["similarity DESC", "candidate_id"]
-_MAX_CELLS = 16_384
-_TUNING_QUERIES = 400
-_QUERIES_AT_ONCE = 1024
+_MATCHES = "query_id BIGINT, rank_no INT, candidate_id BIGINT, cell INT, similarity DOUBLE"
+
+# These bound what is collected: the sample that the centres are fitted on, and the queries that tune the search.
+_MAX_CELLS = 8192
+_SAMPLES_PER_CELL = 32
+_TUNING_QUERIES = 500
 
 
 @dataclass(frozen=True)
@@ -38,28 +38,11 @@ class Search:
     """
 
     count: int = 5
-    recall: float = 0.97
+    recall: float = 0.96
     one_cell_rows: int = 4096
     block_rows: int = 200_000
 
 
-@dataclass(frozen=True)
-class _Cells:
-    centres: np.ndarray
-    sizes: np.ndarray
-    probes: int = 1
-
-    def by_distance(self, queries: np.ndarray) -> np.ndarray:
-        return np.argsort((self.centres**2).sum(axis=1) - 2 * queries @ self.centres.T, axis=1)
-
-    def probed(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Query places and cells to visit: the nearest cells, and more while these hold under ``count`` candidates."""
-        order = self.by_distance(queries)
-        held_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-        places, ranks = np.nonzero((np.arange(len(self.sizes)) < self.probes) | (held_before < count))
-        return places, order[places, ranks]
-
-
 def nearest(queries: DataFrame, candidates: DataFrame, search: Search = Search()) -> DataFrame:
     """Each query's nearest candidates, with their true ``similarity`` and a ``rank_no`` from 1.
 
@@ -72,130 +55,85 @@ def nearest(queries: DataFrame, candidates: DataFrame, search: Search = Search()
         lambda: materialize_counting(queries, rows="true"),
         lambda: materialize_counting(useful, rows="true"),
     )
-    if offered["rows"] <= search.one_cell_rows or not asked["rows"]:
-        cells, index = None, candidates.selectExpr("*", "0 AS cell")
-    else:
-        cells, index = _build_index(candidates, offered["rows"])
-        sample = queries.sample(min(1.0, _TUNING_QUERIES / asked["rows"]), seed=0)
-        cells = replace(cells, probes=_probes_needed(_matrix(sample.toArrow()), index, cells, search))
-    by_broadcast = cells is None or offered["rows"] <= search.block_rows
-    matches = (_search_broadcast if by_broadcast else _search_blocks)(queries, index, cells, search)
-    return first_rows(matches, ["query_id"], _BEST_FIRST, search.count, "rank_no")
-
-
-def _build_index(candidates: DataFrame, rows: int) -> tuple[_Cells, DataFrame]:
-    cell_count = min(max(2, isqrt(rows)), _MAX_CELLS)
-    points = candidates.withColumn("features", array_to_vector("direction"))
-    means = KMeans(k=cell_count, initMode="random", maxIter=6, seed=0, predictionCol="cell")
-    model = means.fit(points.sample(min(1.0, 64 * cell_count / rows), seed=0))
-    index = materialize(model.transform(points).drop("features"))
+    if not asked["rows"] or not offered["rows"]:
+        return empty_table(queries.sparkSession, _MATCHES)
+    if offered["rows"] <= search.one_cell_rows:
+        return _search_broadcast(queries, candidates.selectExpr("*", "0 AS cell"), None, search)
+    cells, index = _build_index(candidates, offered["rows"])
+    cells = replace(cells, probes=_probes_needed(_sample(queries, asked["rows"], _TUNING_QUERIES), index, cells, search))
+    return (_search_broadcast if offered["rows"] <= search.block_rows else _search_blocks)(queries, index, cells, search)
+
+
+def _sample(rows: DataFrame, total: int, wanted: int) -> pa.Table:
+    return rows.sample(min(1.0, wanted / total), seed=0).toArrow()
+
+
+def _best(matches: DataFrame, search: Search) -> DataFrame:
+    return first_rows(matches.drop("rank_no"), ["query_id"], ["similarity DESC", "candidate_id"], search.count, "rank_no")
+
+
+def _build_index(candidates: DataFrame, rows: int) -> tuple[Cells, DataFrame]:
+    cell_count = min(2 * isqrt(rows), _MAX_CELLS)
+    centres = fit_centres(matrix(_sample(candidates, rows, _SAMPLES_PER_CELL * cell_count)), cell_count)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(nearest_centre(matrix(batch), centres), pa.int32()))
+
+    index = materialize(candidates.mapInArrow(assign, f"{candidates.schema.toDDL()}, cell INT"))
     sizes = dict(index.groupBy("cell").count().collect())
-    centres = np.array(model.clusterCenters())
-    return _Cells(centres, np.array([sizes.get(cell, 0) for cell in range(len(centres))])), index
+    return Cells(centres, np.array([sizes.get(cell, 0) for cell in range(len(centres))])), index
 
 
-def _probes_needed(sample: np.ndarray, index: DataFrame, cells: _Cells, search: Search) -> int:
+def _probes_needed(sample: pa.Table, index: DataFrame, cells: Cells, search: Search) -> int:
     """How far down a sample query's list of cells its true neighbours lie, at the wanted share."""
-    query_ids = np.arange(len(sample))
+    sample = pa.table({"query_id": np.arange(len(sample)), "direction": sample["direction"]})
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _best(query_ids, sample, batch["cell"].to_numpy().astype(np.int64), _matrix(batch), search.count)
+        for candidates in rebatched(batches, search.block_rows):
+            yield Block.of(candidates).search(sample, None, search.count)
 
-    truth = first_rows(index.mapInArrow(exact, _MATCHES), ["query_id"], _BEST_FIRST, search.count, "_rank").toArrow()
-    places = np.argsort(cells.by_distance(sample), axis=1)[truth["query_id"], truth["candidate_id"]]
-    return ceil(np.quantile(places, search.recall)) + 1
+    truth = _best(index.mapInArrow(exact, _MATCHES), search).toArrow()
+    places = cells.places(matrix(sample))[truth["query_id"], truth["cell"]]
+    return max(ceil(np.quantile(places, search.recall)) + 1, cells.probes_to_hold(search.count))
 
 
-def _search_broadcast(queries: DataFrame, index: DataFrame, cells: _Cells | None, search: Search) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast((_by_cell(index.toArrow()), cells))
+def _search_broadcast(queries: DataFrame, index: DataFrame, cells: Cells | None, search: Search) -> DataFrame:
+    shared = queries.sparkSession.sparkContext.broadcast(Block.of(index.toArrow()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _probe(batch, *shared.value, search.count)
-
-    return queries.mapInArrow(scan, _MATCHES)
+            yield shared.value.search(batch, cells, search.count)
 
+    # Searching costs far more per byte than reading, so every core gets a share however small the files are.
+    spread = queries.repartition(shuffle_partitions(queries), "query_id") if cells else queries
+    return spread.mapInArrow(scan, _MATCHES)
 
-def _search_blocks(queries: DataFrame, index: DataFrame, cells: _Cells, search: Search) -> DataFrame:
-    """Lay the cells end to end and cut that line into blocks, so that even a crowded cell is split."""
-    shared = queries.sparkSession.sparkContext.broadcast(cells)
 
+def _search_blocks(queries: DataFrame, index: DataFrame, cells: Cells, search: Search) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = shared.value.sizes
         for batch in batches:
-            cell = batch["cell"].to_numpy()
-            position = np.cumsum(sizes)[cell] - 1 - batch["block"].to_numpy() % sizes[cell]
-            yield batch.drop_columns("block").append_column("block", pa.array(position // search.block_rows))
+            blocks = cells.block_of(batch["cell"].to_numpy(), batch["lot"].to_numpy(), search.block_rows)
+            yield batch.append_column("block", pa.array(blocks))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, ends = shared.value.sizes, np.cumsum(shared.value.sizes)
-        first = (ends - sizes) // search.block_rows
-        spans = np.where(sizes > 0, (ends - 1) // search.block_rows - first + 1, 0)
-        for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
-            places, probed = shared.value.probed(_matrix(chunk), search.count)
-            visits = [np.stack([places, first[probed] + step])[:, spans[probed] > step] for step in range(spans.max())]
-            places, blocks = np.unique(np.concatenate(visits, axis=1), axis=1)
-            yield chunk.take(places).append_column("block", pa.array(blocks))
+        for batch in batches:
+            rows, blocks = cells.blocks_probed(matrix(batch), search.block_rows)
+            yield batch.take(rows).append_column("block", pa.array(blocks))
 
     def scan(asking: pa.Table, held: pa.Table) -> pa.Table:
-        found = list(_probe(asking, _by_cell(held), shared.value, search.count))
-        return pa.Table.from_batches(found or [_matches([], [], [])])
+        block = Block.of(held)
+        return pa.Table.from_batches([block.search(batch, cells, search.count) for batch in asking.to_batches(10_000)])
 
-    hashed = index.selectExpr("*", "xxhash64(candidate_id) AS block")
+    hashed = index.selectExpr("*", "xxhash64(candidate_id) AS lot")
+    placed = materialize(hashed.mapInArrow(place, f"{hashed.schema.toDDL()}, block BIGINT"))
     routed = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, block BIGINT"))
-    lanes = materialize(summarize(routed, ["block"], lanes=f"ceil(count(1) / {search.block_rows})"))
+    # A block that many queries probe is repeated in several lanes, which share these queries.
+    lanes = summarize(routed, ["block"], lanes=f"ceil(count(1) / {search.block_rows})")
+    lanes = materialize(lanes.join(placed.selectExpr("block").distinct(), "block"))
     asking = salted_join(routed, lanes, ["block"], spread_by=["query_id"])
     asking = asking.selectExpr("* EXCEPT (lanes)", "pmod(xxhash64(query_id), lanes) AS lane")
-    held = hashed.mapInArrow(place, hashed.schema).join(lanes, "block")
+    held = salted_join(placed, lanes, ["block"], spread_by=["candidate_id"])
     held = held.selectExpr("* EXCEPT (lanes)", "explode(sequence(0L, lanes - 1)) AS lane")
-    group = ["block", "lane"]
-    groups = asking.repartition(*group).groupBy(*group).cogroup(held.repartition(*group).groupBy(*group))
-    return groups.applyInArrow(scan, _MATCHES)
-
-
-def _probe(queries: pa.RecordBatch | pa.Table, held: dict, cells: _Cells | None, count: int) -> Iterator[pa.RecordBatch]:
-    """The best matches of each query within the cells that it probes and that are ``held`` here."""
-    for chunk in _chunks(queries):
-        ids, vectors = chunk["query_id"].to_numpy(), _matrix(chunk)
-        places, probed = cells.probed(vectors, count) if cells else (np.arange(len(ids)), np.zeros(len(ids), int))
-        visitors = {cell: places[probed == cell] for cell in held.keys() & set(probed.tolist())}
-        found = [_best(ids[asking], vectors[asking], *held[cell], count) for cell, asking in visitors.items()]
-        if found:
-            ranked = pa.Table.from_batches(found).sort_by([("query_id", "ascending"), ("similarity", "descending")])
-            owners = ranked["query_id"].to_numpy()
-            yield from ranked.filter(np.arange(len(owners)) - np.searchsorted(owners, owners) < count).to_batches()
-
-
-def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> pa.RecordBatch:
-    """The exact best matches among some candidates, in steps that keep the table of similarities small."""
-    count, step = min(count, len(ids)), max(1, (1 << 22) // len(ids))
-    chosen, scores = [], []
-    for start in range(0, len(queries), step):
-        similarities = queries[start : start + step] @ vectors.T
-        chosen.append(np.argpartition(similarities, -count, axis=1)[:, -count:])
-        scores.append(np.take_along_axis(similarities, chosen[-1], axis=1))
-    return _matches(np.repeat(query_ids, count), ids[np.concatenate(chosen).ravel()], np.concatenate(scores).ravel())
-
-
-def _matches(query_ids, candidate_ids, similarities) -> pa.RecordBatch:
-    schema = pa.schema({"query_id": pa.int64(), "candidate_id": pa.int64(), "similarity": pa.float64()})
-    return pa.record_batch([query_ids, candidate_ids, similarities], schema=schema)
-
-
-def _by_cell(index: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """The ids and vectors of each cell."""
-    if not len(index):
-        return {}
-    index = index.sort_by("cell")
-    cells, starts = np.unique(index["cell"].to_numpy(), return_index=True)
-    members = zip(np.split(index["candidate_id"].to_numpy(), starts[1:]), np.split(_matrix(index), starts[1:]))
-    return dict(zip(cells.tolist(), members))
-
-
-def _chunks(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
-    return (rows.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(rows), _QUERIES_AT_ONCE))
-
-
-def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["direction"]).to_numpy().reshape(len(rows), -1)
+    asking, held = (side.repartition("block", "lane").groupBy("block", "lane") for side in (asking, held))
+    return _best(asking.cogroup(held).applyInArrow(scan, _MATCHES), search)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from vivabench.functions.json_values import DOCUMENT, IS_JSON, computed_once, parse_json
+from vivabench.functions.json_values import DOCUMENT, IS_JSON, parse_json
+from vivabench.functions.sql import computed_once
 from vivabench.operators.grouping import summarize
 
 _FRAME = ("frame_id", "conversation_id", "received_at")
@@ -69,17 +70,17 @@ def text_messages() -> str:
 
 
 def reply_frames(frames: DataFrame, with_text: bool = True) -> DataFrame:
-    """The distinct frames that hold replies by role, with these in the array ``replies``.
+    """The frames that hold replies by role, with these in the array ``replies``. Copies stay.
 
-    Echoes, typing notices and keep-alives are dropped before the shuffle. Reports that need no texts leave them out.
+    Echoes, typing notices and keep-alives are dropped before any shuffle. Reports that need no texts leave them out.
     """
     found = parse_frames(frames).selectExpr(*_FRAME, f"{computed_once(role_replies(with_text))} AS replies")
-    return found.where("array_size(replies) > 0").distinct()
+    return found.where("array_size(replies) > 0")
 
 
 def replies_by_role(frames: DataFrame) -> DataFrame:
     """One row per message of the assistant. A missing role reads 'unknown' and a missing text ''."""
-    return reply_frames(frames).selectExpr(*_FRAME, "inline(replies)")
+    return reply_frames(frames).selectExpr(*_FRAME, "inline(replies)").distinct()
 
 
 def spoken_texts(frames: DataFrame) -> DataFrame:
@@ -90,10 +91,10 @@ def spoken_texts(frames: DataFrame) -> DataFrame:
 def frequent_answers(replies: DataFrame, share: float = 0.01) -> DataFrame:
     """Every answer that makes up at least ``share`` of the replies, and none below half of that.
 
-    A frequent-items sketch of fixed size replaces a shuffle by text. Its counts are off by under a tenth of
+    A frequent-items sketch of fixed size replaces a shuffle by text. Its counts are off by under a fifth of
     ``share``, so cutting at three quarters of it keeps both promises.
     """
-    sketch = f"approx_top_k(answer, {round(2 / share)}, {round(40 / share)})"
+    sketch = f"approx_top_k(answer, {round(2 / share)}, {round(10 / share)})"
     return (
         summarize(replies, [], top=sketch, total_replies="count(1)")
         .selectExpr("inline(top) AS (answer, approx_replies)", "total_replies")

@@ -1,29 +1,36 @@
-"""Following links of any length. Each pass is stored, so a lost executor costs one pass at most."""
+"""Following links of any length. Each pass is stored, so a lost executor costs one pass at most.
+
+Both algorithms first settle, within each task, the links that happen to lie in one batch of ``batch_rows``. That
+plays the part of a map-side combine: it cannot change the result, and it leaves little for the shuffles.
+"""
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from vivabench.operators.batches import rebatched
 from vivabench.operators.grouping import summarize
 from vivabench.operators.skew import salted_join
 from vivabench.storage import materialize, materialize_counting
 
+BATCH_ROWS = 250_000
+
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def connected_groups(links: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Map every linked ``node`` but the lowest of its group to that ``lowest`` one.
 
     ``links`` has two columns of one type. Passes alternate the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), so long chains take few of them and no group is ever
-    gathered in one task. Links that happen to share a batch are joined up on the spot, which saves passes.
+    "Connected Components in MapReduce and Beyond" (2014), so long chains take few of them and a group of any size
+    stays spread over the tasks.
     """
     edges = links.toDF("one", "other").where("one <> other")
     edges = edges.selectExpr("greatest(one, other) AS node", "least(one, other) AS lowest")
     while True:
-        edges = materialize(edges.mapInArrow(_join_within_batches, edges.schema))
+        edges = materialize(edges.distinct().mapInArrow(partial(_join_within_batches, batch_rows), edges.schema))
         if _only_stars(edges):
             return edges.distinct()
         edges = _small_star(_large_star(edges))
@@ -31,8 +38,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node points at a single node, which points nowhere."""
-    ends = edges.selectExpr("stack(2, node, lowest, lowest, lowest) AS (node, lowest)").distinct()
-    return summarize(ends, ["node"], targets="count(1)").where("targets > 1").isEmpty()
+    ends = edges.selectExpr("stack(2, node, lowest, lowest, lowest) AS (node, lowest)")
+    return summarize(ends, ["node"], is_torn="min(lowest) <> max(lowest)").where("is_torn").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -45,13 +52,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the lowest of them."""
     moved = salted_join(edges, summarize(edges, ["node"], target="min(lowest)"), ["node"], spread_by=["lowest"])
-    return moved.selectExpr("IF(lowest = target, node, lowest) AS node", "target AS lowest").distinct()
+    return moved.selectExpr("IF(lowest = target, node, lowest) AS node", "target AS lowest")
 
 
-def _join_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+def _join_within_batches(batch_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in rebatched(batches, batch_rows):
+        nodes = pa.chunked_array(edges["node"].chunks + edges["lowest"].chunks).unique().sort()
+        ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in edges.columns])
         own = np.arange(len(nodes))
         lowest = own.copy()
         while (lowest[ends[0]] != lowest[ends[1]]).any():
@@ -59,10 +66,10 @@ def _join_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             while (lowest[lowest] != lowest).any():
                 lowest = lowest[lowest]
         moved = own[lowest != own]
-        yield pa.record_batch([nodes.take(moved), nodes.take(lowest[moved])], schema=batch.schema)
+        yield pa.record_batch([nodes.take(moved), nodes.take(lowest[moved])], schema=edges.schema)
 
 
-def walk_to_top(nodes: DataFrame) -> DataFrame:
+def walk_to_top(nodes: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Follow each node's ``parent`` to the end, for a table with one row per ``node``.
 
     The result gives each node a ``chain_state``: 'rooted' if the walk ends at a node without a parent, 'orphaned' if
@@ -72,31 +79,23 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
     Every pass doubles the distance that unfinished walks have covered. A pass that finishes none proves that the
     rest are cyclic, because the shallowest finite walk would have finished in it.
     """
-    walking = materialize(
-        nodes.selectExpr(
-            "node",
-            "parent AS next",
-            "node AS top",
-            "0L AS depth",
-            "IF(parent IS NULL, 'rooted', NULL) AS chain_state",
-        )
+    starts = nodes.selectExpr(
+        "node", "parent AS next", "node AS top", "0L AS depth", "IF(parent IS NULL, 'rooted', NULL) AS chain_state"
+    )
+    progress = {"ended": "chain_state IS NOT NULL", "unfinished": "chain_state IS NULL"}
+    walks, counts = materialize_counting(
+        starts.mapInArrow(partial(_walk_within_batches, batch_rows), starts.schema), **progress
     )
     finished = []
-    while True:
-        known = reduce(DataFrame.union, finished, walking)
-        finished.append(walking.where("chain_state IS NOT NULL"))
-        walking, counts = materialize_counting(
-            _jump(walking.where("chain_state IS NULL"), known),
-            ended="chain_state IS NOT NULL",
-            unfinished="chain_state IS NULL",
-        )
-        if not counts["ended"] or not counts["unfinished"]:
-            break
-    return reduce(DataFrame.union, finished, walking).selectExpr(
+    while counts["unfinished"] and (counts["ended"] or not finished):
+        known = reduce(DataFrame.union, finished, walks)
+        finished.append(walks.where(progress["ended"]))
+        walks, counts = materialize_counting(_jump(walks.where(progress["unfinished"]), known), **progress)
+    return reduce(DataFrame.union, finished, walks).selectExpr(
         "node",
         "coalesce(chain_state, 'cyclic') AS chain_state",
-        "IF(chain_state IS NULL, NULL, top) AS top",
-        "IF(chain_state IS NULL, NULL, depth) AS depth",
+        "IF(chain_state <> 'cyclic', top, NULL) AS top",
+        "IF(chain_state <> 'cyclic', depth, NULL) AS depth",
     )
 
 
@@ -110,3 +109,14 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
         "coalesce(depth + 1 + onward.depth, depth) AS depth",
         "IF(onward IS NULL, 'orphaned', onward.chain_state) AS chain_state",
     )
+
+
+def _walk_within_batches(batch_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for starts in rebatched(batches, batch_rows):
+        parents = pc.index_in(starts["next"], starts["node"].combine_chunks()).fill_null(-1).to_numpy()
+        last, depth = np.where(parents < 0, np.arange(len(starts)), parents), (parents >= 0).astype(np.int64)
+        for _ in range(len(starts).bit_length()):
+            last, depth = last[last], depth + depth[last]
+        ends = starts.take(last)
+        states = pc.if_else(parents[last] >= 0, "cyclic", ends["chain_state"])
+        yield from pa.table([starts["node"], ends["next"], ends["top"], depth, states], schema=starts.schema).to_batches()

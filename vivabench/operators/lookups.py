@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from vivabench.functions import payloads
-from vivabench.functions.json_values import DOCUMENT, IS_JSON, Json, computed_once, parse_json
-from vivabench.functions.sql import array_of, comma_list, listed, literal, one_of
+from vivabench.functions.json_values import DOCUMENT, IS_JSON, Json, parse_json
+from vivabench.functions.sql import array_of, comma_list, computed_once, listed, literal, one_of
 from vivabench.functions.statuses import retryable, succeeded
 from vivabench.functions.times import plus_seconds
 from vivabench.operators.grouping import summarize
@@ -64,19 +64,21 @@ def current_responses(
     The log is cut to one row per lookup before the join, which takes care of much-used accounts. The join has the
     keys of that cut, so bodies cross the network once for all services together.
     """
-    dependent = one_of("category", [service.category for service in services if service.needs_plan])
-    plan_key = f"IF({dependent} AND plan_id IS NOT NULL, concat('=', plan_id), '') AS _plan_key"
-    key = ["student_id", "category", "_plan_key"]
+    dependent = [service.category for service in services if service.needs_plan]
+    plan_key = f"IF({one_of('category', dependent)} AND plan_id IS NOT NULL, concat('=', plan_id), '') AS _plan_key"
+    key = ["student_id", "category", "_plan_key"] if dependent or len(services) > 1 else ["student_id"]
     relevant = responses.where(one_of("category", [service.category for service in services]))
-    newest = latest(relevant.selectExpr("student_id", "category", plan_key, *_RESPONSE), key, RESPONSE_ORDER)
+    newest = latest(relevant.selectExpr("*", plan_key).selectExpr(*key, *_RESPONSE), key, RESPONSE_ORDER)
     lookups = planned_lookups(students, responses, services).selectExpr("*", plan_key)
+    # The responses are already sorted by the key. Broadcasting them would leave all the parsing to the few tasks
+    # that hold the narrow side.
     return lookups.join(newest.hint("merge"), key, "left").drop("_plan_key")
 
 
 def judge(current: DataFrame, services: Sequence[Service], as_of: datetime) -> DataFrame:
     """Add each lookup's ``match_count`` and its ``stage``, one of ``STAGES``. Every body is parsed once."""
-    accepted = _by_service(services, lambda service: service.accepts("http_status"))
-    matches = _by_service(services, lambda service: service.matches(DOCUMENT, as_of))
+    accepted = _by_service(services, lambda service: service.accepts("http_status"), "false")
+    matches = _by_service(services, lambda service: service.matches(DOCUMENT, as_of), "0")
     stage = f"""CASE WHEN match_count > 0 THEN 'qualified' WHEN {IS_JSON} THEN 'without_data'
         WHEN response_id IS NULL THEN 'not_asked' WHEN {accepted} THEN 'unreadable' ELSE 'failed' END"""
     return (
@@ -86,13 +88,13 @@ def judge(current: DataFrame, services: Sequence[Service], as_of: datetime) -> D
     )
 
 
-def _by_service(services: Sequence[Service], rule: Callable[[Service], str]) -> str:
+def _by_service(services: Sequence[Service], rule: Callable[[Service], str], otherwise: str) -> str:
     """Each row's own service's rule, with one branch for services whose rules are the same."""
     categories = defaultdict(list)
     for service in services:
         categories[rule(service)].append(service.category)
     branches = " ".join(f"WHEN {one_of('category', names)} THEN {sql}" for sql, names in categories.items())
-    return f"CASE {branches} END" if branches else "NULL"
+    return f"CASE {branches} ELSE {otherwise} END" if branches else otherwise
 
 
 def look_up(students: DataFrame, responses: DataFrame, services: Sequence[Service], as_of: datetime) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from vivabench.functions.sql import listed, literal
+from vivabench.functions.sql import computed_once, listed, literal
 from vivabench.operators.grouping import summarize
 from vivabench.operators.skew import HotKeys
 
@@ -31,11 +31,13 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 @dataclass(frozen=True)
 class Slices:
-    """An order within keys, with each hot key cut into consecutive slices of about equal size."""
+    """An order within keys, with each hot key cut into consecutive slices that fit a task.
+
+    ``slice_no`` is SQL for a row's slice: from 1 for hot keys and 0 for the others. It is None if no key is hot.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    is_hot: str | None = None
     slice_no: str | None = None
 
     @classmethod
@@ -48,7 +50,7 @@ class Slices:
         hot = HotKeys.find(census, keys)
         if not hot:
             return cls(keys, order)
-        place = f"struct({hot.bucket} AS bucket, {listed(order)})"
+        place = f"struct({listed(order)})"
         places = census.where(hot.is_hot).selectExpr(f"{place} AS place")
         sample = places.sample(min(1.0, _SAMPLES_PER_SLICE / hot.piece_rows), seed=0).collect()
         cuts = sorted(tuple(row.place) for row in sample)[:: min(_SAMPLES_PER_SLICE, hot.piece_rows)]
@@ -59,7 +61,7 @@ class Slices:
         halvings = listed(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
         cuts_passed = f"""aggregate(array({halvings}), 0,
             (passed, stride) -> IF(get({cut_array}, passed + stride - 1) <= {place}, passed + stride, passed))"""
-        return cls(keys, order, hot.is_hot, f"IF({hot.is_hot}, {cuts_passed}, 0)")
+        return cls(keys, order, f"IF({hot.is_hot}, {cuts_passed} + 1, 0)")
 
 
 def running(
@@ -69,12 +71,14 @@ def running(
     *,
     then_by: Sequence[str] = (),
     backwards: bool = False,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Replace columns by their running aggregate within each key, up to and including the row.
 
     ``aggregates`` maps a column to 'sum', 'min' or 'max', or to 'total' for the sum over the whole key. ``then_by``
     breaks the ties of the slices' order. A running sum of ones numbers rows; a running max or min of a struct is an
-    as-of join that never forms pairs.
+    as-of join that never forms pairs. ``drop_copies`` counts equal rows once, which takes no shuffle of its own
+    unless a key is hot.
 
     Every slice of a hot key is its own window. It starts with one extra row that carries the aggregate of the slices
     before it, which is worked out from one pre-aggregated row per slice.
@@ -93,11 +97,12 @@ def running(
         return [windows.get(column, column) for column in rows.columns]
 
     if slices.slice_no is None:
-        return rows.selectExpr(*results(slices.keys))
+        return (rows.repartition(*slices.keys).distinct() if drop_copies else rows).selectExpr(*results(slices.keys))
 
     slice_keys = [*slices.keys, "_slice"]
-    sliced = rows.selectExpr("*", f"{slices.slice_no} AS _slice")
-    carried = _carried_in(sliced.where(slices.is_hot), slices.keys, aggregates, direction)
+    # The filter for hot rows stays above the slice number, so both branches share the last shuffle below it.
+    sliced = (rows.distinct() if drop_copies else rows).selectExpr("*", f"{computed_once(slices.slice_no)} AS _slice")
+    carried = _carried_in(sliced.where("_slice > 0"), slices.keys, aggregates, direction)
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
         .repartition(*slice_keys)

@@ -3,14 +3,13 @@
 ``fit`` has one row per ``category`` and qualified ``student_id``; ``eligible`` holds the cohort's records.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from vivabench.operators.grouping import summarize
-from vivabench.operators.ordering import Slices, first_rows, number_rows, running
+from vivabench.operators.ordering import first_rows, number_rows
+from vivabench.operators.set_cover import greedy_cover
 from vivabench.operators.skew import salted_join
-from vivabench.storage import materialize, materialize_counting
+from vivabench.storage import materialize
 
 
 def stratified_sample(fit: DataFrame, eligible: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
@@ -47,46 +46,11 @@ def assign_students(questions: DataFrame, fit: DataFrame) -> DataFrame:
 
 
 def covering_roster(fit: DataFrame, eligible: DataFrame) -> DataFrame:
-    """The greedy set cover of all needs: services in a university and study type.
+    """A small roster that covers every need: a service in a university and study type.
 
-    The result is that of picking, one at a time, the student who covers the most open needs, lowest id first. It is
-    reached in far fewer passes: a student who is the best candidate for every one of their open needs loses none of
-    them to a better one, so all such students are picked at once. Greedy gains never rise and ties go by id, so
-    sorting the picks restores their order.
+    A student's needs are bounded by services times universities times study types, however many records they have.
     """
-    contenders = materialize(_needs_per_student(fit, eligible))
-    picked = []
-    while True:
-        offers = contenders.selectExpr("student_id", "size(needs) AS gain", "explode(needs) AS need")
-        best = summarize(offers, ["need"], best="min(struct(-gain AS loss, student_id))").selectExpr("need", "best.*")
-        winners = summarize(best, ["student_id", "loss"], needs="collect_list(need)").where("size(needs) = -loss")
-        picked.append(materialize(winners))
-        covered = picked[-1].selectExpr("explode(needs) AS need")
-        still_open = salted_join(offers, covered, ["need"], "left_anti", spread_by=["student_id"])
-        contenders, counts = materialize_counting(_lowest_per_profile(still_open), remaining="true")
-        if not counts["remaining"]:
-            break
-    picks = reduce(DataFrame.union, picked).selectExpr(
-        "0 AS roster", "loss", "student_id", "1L AS pick_no", "BIGINT(-loss) AS total_covered"
-    )
-    order = Slices.measure(picks, ["roster"], ["loss"])
-    return running(picks, order, {"pick_no": "sum", "total_covered": "sum"}, then_by=["student_id"]).selectExpr(
-        "INT(pick_no) AS pick_no", "student_id", "BIGINT(-loss) AS newly_covered", "total_covered"
-    )
-
-
-def _needs_per_student(fit: DataFrame, eligible: DataFrame) -> DataFrame:
     studies = eligible.selectExpr("student_id", "id_ref_universidad", "id_ref_tipo_estudio").distinct()
-    needs = fit.selectExpr("category", "student_id").join(studies, "student_id")
-    return _lowest_per_profile(
-        needs.selectExpr("student_id", "struct(category, id_ref_universidad, id_ref_tipo_estudio) AS need")
-    )
-
-
-def _lowest_per_profile(needs: DataFrame) -> DataFrame:
-    """Of the students with the very same needs only the lowest can ever be picked.
-
-    A student's needs are bounded by services times universities times study types, not by their records.
-    """
-    profiles = summarize(needs, ["student_id"], needs="sort_array(collect_list(need))")
-    return summarize(profiles, ["needs"], student_id="min(student_id)")
+    offers = fit.selectExpr("category", "student_id").join(studies, "student_id")
+    need = "struct(category, id_ref_universidad, id_ref_tipo_estudio) AS need"
+    return greedy_cover(offers.selectExpr("student_id AS member", need)).withColumnRenamed("member", "student_id")

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from vivabench.functions.fields import COUNTER, DATE_TEXT, INTEGER, INTEGER_TEXT, TEXT, FieldType, Inbound
-from vivabench.functions.json_values import DOCUMENT, Json, computed_once, parse_json
-from vivabench.functions.sql import listed, literal
+from vivabench.functions.json_values import DOCUMENT, Json, parse_json
+from vivabench.functions.sql import computed_once, listed, literal
 from vivabench.functions.times import iso_time
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import latest
@@ -108,10 +108,7 @@ def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) ->
         .selectExpr("*", f"{computed_once(bad_fields)} AS _bad")
         .selectExpr(
             *_ORIGIN,
-            *[
-                f"coalesce({column}, {kind.default}) AS {column}" if kind.default else column
-                for column, kind in schema.fields.items()
-            ],
+            *[f"{kind.clean(column)} AS {column}" if kind.clean else column for column, kind in schema.fields.items()],
             "fetched_at AS created_at",
             "api_fetched_at",
             "CASE WHEN _bad IS NULL THEN 'not_object' WHEN _bad <> '' THEN 'bad_field' END AS reason",

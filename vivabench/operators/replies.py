@@ -29,14 +29,15 @@ FULL_ANSWER = r"array_join(replies.answer, '\n')"
 
 
 def with_next_reply(messages: DataFrame, replies: DataFrame, slices: Slices) -> DataFrame:
-    """Add to each message the struct ``reply``: its conversation's first reply frame at or after it, if any.
+    """Add to each distinct message the struct ``reply``: its conversation's first reply frame at or after it, if any.
 
     Both sides are sorted into one timeline, so the cost is linear however many messages share a conversation.
     """
     asked = messages.selectExpr("*", *MESSAGE_PLACE)
     heard = replies.selectExpr("conversation_id", *FRAME_PLACE, "struct(received_at, frame_id, replies) AS reply")
     timeline = asked.unionByName(heard, allowMissingColumns=True)
-    return running(timeline, slices, {"reply": "min"}, backwards=True).where("is_frame = 0").drop(*TIMELINE)
+    paired = running(timeline, slices, {"reply": "min"}, backwards=True, drop_copies=True)
+    return paired.where("is_frame = 0").drop(*TIMELINE)
 
 
 def in_time(deadline: float) -> str:
@@ -52,7 +53,7 @@ def answered_messages(
     ``keep`` names the further message columns to carry along.
     """
     delivered = messages.where(f"{ISOLATED} AND {DELIVERED}")
-    asked = delivered.selectExpr("message_id", "conversation_id", "sent_at", *keep).distinct()
+    asked = delivered.selectExpr("message_id", "conversation_id", "sent_at", *keep)
     return (
         with_next_reply(asked, reply_frames(frames), timeline_slices(delivered, frames))
         .where(in_time(deadline))
@@ -84,7 +85,7 @@ def outcomes(
         "message_id", "conversation_id", "sent_at", *keep, f"{failure} AS failure"
     )
     delivered, failed = isolated.where("failure IS NULL"), isolated.where("failure IS NOT NULL")
-    heard = with_next_reply(delivered.distinct(), reply_frames(frames, with_text), timeline_slices(delivered, frames))
+    heard = with_next_reply(delivered, reply_frames(frames, with_text), timeline_slices(delivered, frames))
     return heard.unionByName(failed.distinct(), allowMissingColumns=True).selectExpr(
         "* EXCEPT (reply, failure)",
         f"""CASE WHEN failure IS NOT NULL THEN failure WHEN reply IS NULL THEN 'silent'

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from vivabench.functions.json_values import DOCUMENT, computed_once, parse_json
-from vivabench.functions.sql import listed
+from vivabench.functions.json_values import DOCUMENT, parse_json
+from vivabench.functions.sql import computed_once, listed
 from vivabench.functions.text import has_content
 from vivabench.operators.replies import FULL_ANSWER, answered_messages
 from vivabench.operators.skew import salted_join

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from vivabench.functions import vectors
-from vivabench.functions.json_values import computed_once
-from vivabench.functions.sql import listed
+from vivabench.functions.sql import computed_once, listed
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
 from vivabench.operators.quantiles import exact_quantiles, interpolated

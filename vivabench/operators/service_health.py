@@ -8,6 +8,7 @@ from vivabench.functions.times import utc_date
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
 from vivabench.operators.quantiles import exact_quantiles, nearest_rank
+from vivabench.operators.skew import HotKeys
 
 LOOKUP_RETRIES = 2
 
@@ -22,6 +23,8 @@ def call_outcomes(responses: DataFrame, retries: int = LOOKUP_RETRIES) -> DataFr
 
     That is 'ok', 'http_error' for a final refusal, or 'gave_up' if the last try was still worth repeating.
     """
+    if HotKeys.find(responses, ["response_id"]):
+        responses = responses.distinct()
     # A dense rank gives copies the same number, and Spark cuts each call to its first tries before the shuffle.
     tries = responses.selectExpr(
         "*", "dense_rank() OVER (PARTITION BY call_id ORDER BY attempt, response_id) AS tries"

@@ -23,15 +23,16 @@ def with_tester(heard: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _reply_events(texts: DataFrame) -> DataFrame:
-    """The texts that the tester did not send, each once, placed on the timeline."""
+    """The texts that the tester did not send, placed on the timeline."""
     replies = texts.where("NOT sender_id <=> tester_id")
-    return replies.selectExpr("conversation_id", *FRAME_PLACE, "activity_no", "answer", "1L AS reply_no").distinct()
+    return replies.selectExpr("conversation_id", *FRAME_PLACE, "activity_no", "answer", "1L AS reply_no")
 
 
 def numbered_replies(messages: DataFrame, frames: DataFrame) -> DataFrame:
     """Each conversation's non-empty messages from anyone but its tester, numbered from 1 in order of arrival."""
     events = _reply_events(spoken_texts(with_tester(frames, messages)))
-    numbered = running(events, timeline_slices(messages, frames), {"reply_no": "sum"}, then_by=["activity_no"])
+    slices = timeline_slices(messages, frames)
+    numbered = running(events, slices, {"reply_no": "sum"}, then_by=["activity_no"], drop_copies=True)
     return numbered.selectExpr("conversation_id", "reply_no", "event_id AS frame_id", "activity_no", "answer")
 
 
@@ -40,12 +41,12 @@ def merge_timeline(questions: DataFrame, texts: DataFrame, slices: Slices) -> Da
 
     ``texts`` are ``spoken_texts`` that know their conversation's ``tester_id``.
     """
-    asked = questions.selectExpr("conversation_id", *MESSAGE_PLACE, "question", "1L AS question_no").distinct()
+    asked = questions.selectExpr("conversation_id", *MESSAGE_PLACE, "question", "1L AS question_no")
     events = asked.selectExpr("*", "struct(moment, event_id) AS last_question").unionByName(
         _reply_events(texts), allowMissingColumns=True
     )
     counters = {"question_no": "sum", "reply_no": "sum", "last_question": "max"}
-    return running(events, slices, counters, then_by=["activity_no"])
+    return running(events, slices, counters, then_by=["activity_no"], drop_copies=True)
 
 
 def session_timeline(messages: DataFrame, frames: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """The assistant's exported trace steps, called observations."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vivabench.functions.json_values import DOCUMENT, parse_json
 from vivabench.functions.times import micros_between
 from vivabench.operators.graphs import walk_to_top
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import latest
-from vivabench.operators.skew import salted_join
+from vivabench.operators.skew import HotKeys, salted_join
 
 _IS_ERROR = f"{DOCUMENT['level'].string} = 'ERROR'"
 
@@ -97,7 +98,13 @@ def explain_outcomes(outcomes: DataFrame, observations: DataFrame, census: DataF
     )
 
 
-def call_trees(observations: DataFrame) -> DataFrame:
-    """The top and depth of every observation, with 'orphaned' and 'cyclic' chains marked."""
-    walks = walk_to_top(observations.selectExpr("observation_id AS node", "parent_id AS parent"))
+def call_trees(observations: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """The top and depth of every observation, with 'orphaned' and 'cyclic' chains marked.
+
+    A parent may lie in any trace, but nearly all lie in their child's. Bringing each trace's steps together, a very
+    large one in several pieces, therefore lets most walks end without a join.
+    """
+    piece = HotKeys.find(observations if census is None else census, ["trace_id"]).salt(["observation_id"])
+    by_trace = observations.repartition("trace_id", F.expr(piece)).sortWithinPartitions("trace_id")
+    walks = walk_to_top(by_trace.selectExpr("observation_id AS node", "parent_id AS parent"))
     return walks.selectExpr("node AS observation_id", "chain_state", "top AS top_id", "INT(depth) AS depth")

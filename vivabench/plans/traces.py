@@ -31,4 +31,5 @@ def question_trace_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_tree_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top and depth of every observation in its call tree, with broken and circular chains marked."""
-    return traces.call_trees(_observations(spark, data_dir))
+    export = read_table(spark, data_dir, "trace_observations")
+    return traces.call_trees(traces.current_versions(export), census=export)

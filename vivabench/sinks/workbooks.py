@@ -50,12 +50,12 @@ def write_workbooks(
     """Write workbooks with ``columns`` as headers, in one subfolder per value of ``by``; return the number of files.
 
     Cells are always text, never formulas, and are cut at the cell limit. Without rows nothing is written. Each task
-    writes its own files and gives them their final names only when they are complete, so a retry replaces them.
+    sorts its rows and names its files only once they are complete, so a retry writes the same files again.
     """
     cells = [f"left(coalesce(STRING({column}), ''), {MAX_CELL_LENGTH}) AS {column}" for column in columns]
     rows = rows.selectExpr(*cells, f"STRING({by or 'NULL'}) AS _group")
     work = partial(_write_files, folder.uri, list(columns), by, max_rows)
-    return map_rows(rows.sortWithinPartitions("_group") if by else rows, work, "file_path STRING").count()
+    return map_rows(rows.sortWithinPartitions("_group", *columns), work, "file_path STRING").count()
 
 
 def _write_files(uri: str, columns: list[str], by: str | None, max_rows: int, rows: Iterator[dict]) -> Iterator[dict]:

@@ -151,9 +151,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return (scratch(rows.sparkSession) / "rows").write(rows)
 
 
-def materialize_counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """``materialize``, and count in the same pass the rows that meet each named condition."""
-    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
+def materialize_counting(rows: DataFrame, /, **amounts: str) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, and add up some amounts per row in the same pass. A condition counts as 1 where it holds."""
+    counts = [F.expr(f"coalesce(sum(BIGINT({amount})), 0) AS {name}") for name, amount in amounts.items()]
     observation = Observation()
     stored = materialize(rows.observe(observation, *counts))
     return stored, observation.get

@@ -12,6 +12,7 @@ from vivabench.operators.lookups import judge
 from vivabench.operators.ordering import latest
 from vivabench.operators.service_health import ERROR_COUNTS
 from vivabench.operators.services import DEFAULT_SERVICES, Service
+from vivabench.operators.skew import salted_join
 from vivabench.storage import Folder
 from vivabench.streaming.runner import start_stream
 from vivabench.streaming.tables import MergedTable
@@ -41,10 +42,11 @@ class QualificationStream:
         return self._state.read()
 
     def load_batch(self, responses: DataFrame, batch_id: int) -> None:
-        verdicts = judge(responses, self._services, self._as_of).selectExpr(
+        members = salted_join(responses, self._students, ["student_id"], "left_semi", spread_by=["response_id"])
+        verdicts = judge(members, self._services, self._as_of).selectExpr(
             "*", "match_count > 0 AS qualified", "IF(match_count > 0, requested_at, NULL) AS last_qualified_at"
         )
-        self._state.upsert(_newest_state(verdicts).join(self._students, "student_id", "left_semi"))
+        self._state.upsert(_newest_state(verdicts))
 
 
 def _newest_state(states: DataFrame) -> DataFrame:

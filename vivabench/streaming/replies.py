@@ -8,7 +8,7 @@ deadline of them, and pairs these by the same timeline as the batch job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vivabench.functions.json_values import computed_once
+from vivabench.functions.sql import computed_once
 from vivabench.functions.times import millis_between, plus_seconds
 from vivabench.operators.frames import SKIP_REASON, parse_frames, role_replies
 from vivabench.operators.grouping import summarize
@@ -71,7 +71,7 @@ class ReplyStream:
             recent = self._waits.read(lambda waits: waits.where(_between("sent_at", first - reach, last)))
             asked = asked.unionByName(in_conversations_of(recent.drop("reply"), frames, "message_id"))
             heard = in_conversations_of(heard, events, "frame_id")
-        paired = with_next_reply(asked.distinct(), heard.distinct(), timeline_slices(asked, heard))
+        paired = with_next_reply(asked, heard, timeline_slices(asked, heard))
         self._waits.upsert(paired.selectExpr(*_MESSAGE, f"IF({in_time(self._deadline)}, reply, NULL) AS reply"))
         return first, last
 

@@ -15,10 +15,11 @@ from vivabench.storage import Folder, Output
 logger = logging.getLogger(__name__)
 
 # State that is never expired must not live on the heap. A session's own choice takes precedence.
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -39,7 +40,7 @@ def start_stream(
     writer = rows.writeStream.foreachBatch(handle).outputMode(output_mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    with settings(spark, unset):
+    with settings(spark, unset if _STATE_PROVIDER in unset else {}):
         return writer.start(checkpointLocation=_position(Output(spark, folder / "position")).path)
 
 
