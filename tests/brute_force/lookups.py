@@ -135,8 +135,12 @@ def qualify_teaching_start(tables):
 
 def group_by_category(tables):
     for category, rows in grouped(fit(tables), lambda row: row.category).items():
-        repeats = {r.student: r.count if category in DEPENDENT else 1 for r in rows}
-        cases = [(h.id, no + 1, r.student, r.response_id) for r in rows for h in r.held for no in range(repeats[r.student])]
+        cases = [
+            (held.id, match + 1, row.student, row.response_id)
+            for row in rows
+            for held in row.held
+            for match in range(row.count if category in DEPENDENT else 1)
+        ]
         for position, (record_id, match_no, student, response_id) in enumerate(sorted(cases), 1):
             yield category, position, student, record_id, match_no, response_id
 

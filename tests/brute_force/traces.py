@@ -23,7 +23,8 @@ def trace_mirror_stream(tables):
 def export_trace_observations(tables):
     for o in current(tables).values():
         for saved in tables["trace_filters"]:
-            if all(c and c["wanted"] is not None and field(o, c["field_name"]) == c["wanted"] for c in saved.conditions):
+            terms = saved.conditions
+            if all(t and t["wanted"] is not None and field(o, t["field_name"]) == t["wanted"] for t in terms):
                 yield saved.filter_id, o.observation_id, o.export_id, o.trace_id, o.body
 
 

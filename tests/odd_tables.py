@@ -28,7 +28,10 @@ TIMES = [
     *("0001-01-01T00:00:00", "2026-02-30", "2026-06-01Z", "2026-06-01T25:00", " 2026-06-01", "2026-06-01\n", ""),
     *("2026-06-01T10", "2026-06-01t10:00", "2026-06-01T10:00:60", "0000-01-01", "٢٠٢٦-06-01", "1500-01-01", None, 7),
 ]
-ODD_VALUES = [None, True, False, 0, -3, 7, 12.0, 2.9, -0.5, 1e17, "", "x", "012", " +4\u00a0", "1.0", "true", [], {}, [1]]
+ODD_VALUES = [
+    *(None, True, False, 0, -3, 7, 12.0, 2.9, -0.5, 1e17),
+    *("", "x", "012", " +4\u00a0", "1.0", "true", [], {}, [1]),
+]
 ODD_JSON = [
     *(None, "", " ", "null", "0", "-0.0", "0e3", "false", "true", "7", "1e-9", '""', '" \\t"', '"ok"', '"0"', "NaN"),
     *('"{bad"', '"{}"', '" {\\"a\\":1}"', '"\\u00a0{\\"a\\":1}"', '"[{\\"a\\":1}] x"', '"[{\\"a\\":0}]"', '"[1]"'),
@@ -212,7 +215,9 @@ class OddTables:
             "xl/workbook.xml": '<workbook xmlns="urn:x" xmlns:r="urn:r"><sheets><sheet sheetId="2" r:id="r2"/>'
             '<sheet sheetId="1" r:id="r1"/></sheets></workbook>',
             "xl/_rels/workbook.xml.rels": links(
-                (1, "worksheet", "sheet1.xml"), (2, "worksheet", "sheet2.xml"), (3, "sharedStrings", "sharedStrings.xml")
+                (1, "worksheet", "sheet1.xml"),
+                (2, "worksheet", "sheet2.xml"),
+                (3, "sharedStrings", "sharedStrings.xml"),
             ),
             "xl/sharedStrings.xml": f'<sst xmlns="urn:x">{"".join(f"<si><t>{text}</t></si>" for text in shared)}</sst>',
             "xl/sheet1.xml": sheet(),
@@ -260,6 +265,7 @@ class OddTables:
 
         def payload():
             text = self.body({self.mostly("activities", "Activities", share=0.97): self.some(activity)}, 0.92) or ""
+            text = self.mostly(text, text.replace("message", "m\\u0065ssage"))
             return self.mostly(text.encode(), b"", b"\xff" + text.encode(), b'"\xed\xa0\x80"', share=0.92)
 
         rows = [
@@ -284,6 +290,7 @@ class OddTables:
 
     def model_outputs(self):
         odd = [None, [], [None], [float("nan")], [float("inf")], [-1e308, -1e308], [1e308, 1e308], [-709.7], [-710.0]]
+        huge = [[-709.7]] * 6
         rows = [
             {
                 "sample_id": sample_id,
@@ -291,7 +298,7 @@ class OddTables:
                 "release_no": self.pick(1, 1, 2, 4),
                 "scored_at": self.chat_time(),
                 **{f"{name}_embedding": self.vector() for name in ("actual", "expected", "context")},
-                "token_logprobs": self.mostly([-self.random.random() for _ in range(4)], *odd, *[[-709.7]] * 6, share=0.6),
+                "token_logprobs": self.mostly([-self.random.random() for _ in range(4)], *odd, *huge, share=0.6),
                 "reviewer_pass": self.pick(True, False, None),
             }
             for sample_id in range(20, 240)

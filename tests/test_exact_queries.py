@@ -1,14 +1,16 @@
 """Every query with one right answer gives that of its brute-force version, and of its SQL where it has one."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from tests.brute_force import conversations, lookups, records, scoring, traces
-from tests.helpers import assert_same_rows, load_tables, tuples
+from tests.helpers import AS_IF_LARGE, assert_same_rows, given_data, load_tables, tuples
 from vivabench.cli import named_queries
 from vivabench.plans import sql
+from vivabench.session import settings
 from vivabench.sources.tables import SCHEMAS
 
 QUERIES = named_queries()
@@ -28,11 +30,28 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The selected queries' results. They are computed side by side, each in a session of its own, to save time."""
+
+    def run(tables, name):
+        session = spark.newSession()
+        with settings(session, AS_IF_LARGE if tables == "odd" else {}):
+            return QUERIES[name](session, odd_dir if tables == "odd" else given_data()).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["odd", "given"])
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_gives_the_right_rows(spark, data_dir, name):
+def test_query_gives_the_right_rows(results, odd_dir, name, tables):
+    data_dir = odd_dir if tables == "odd" else given_data()
     expected = list(BRUTE_FORCE[name](load_tables(data_dir)))
     assert expected
-    found = QUERIES[name](spark, data_dir).toArrow()
+    found = results[tables, name].result()
     assert_same_rows(found, expected)
     if statement := sql.statements().get(name):
         stated = run_sql(statement, data_dir)

@@ -67,7 +67,8 @@ def test_loading_the_same_pages_again_changes_nothing(spark, odd_dir, tmp_path):
 
 def test_a_load_goes_on_after_a_short_page_but_not_with_pages_fetched_beyond_it(spark, tmp_path):
     log = [page(1, 0, [{"id": 1}]), page(2, 2, [{"id": 8}, {"id": 9}])]
-    assert tuples(ingest.load_records(spark, frame(spark, log, "record_pages"), tmp_path).records.select("id")) == [(1,)]
+    first = ingest.load_records(spark, frame(spark, log, "record_pages"), tmp_path)
+    assert tuples(first.records.select("id")) == [(1,)]
     resumed = ingest.load_records(spark, frame(spark, [*log, page(3, 1, [{"id": 2}, {}])], "record_pages"), tmp_path)
     assert_same_rows(resumed.records.select("id"), [(1,), (2,), (None,)])
 

@@ -1,6 +1,6 @@
 """Streams reach the batch answer across shuffled arrivals, restarts, replays and lost positions."""
 
-from pathlib import Path
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -181,12 +181,14 @@ def test_a_merged_table_rewrites_itself_and_removes_only_its_own_old_runs(spark,
     schema = "key INT, version INT"
 
     def open_table():
-        return MergedTable(Folder(spark, tmp_path), schema, lambda rows: latest(rows, ["key"], ["version"]), 0)
+        newest = partial(latest, keys=["key"], order=["version"])
+        return MergedTable(Folder(spark, tmp_path), schema, newest, time="timestamp_micros(key)", min_change_bytes=0)
 
     open_table().upsert(frame(spark, [(0, 0)], schema).coalesce(1))
     table = open_table()
     for version in [3, 1, 7, 2, 7, 5, 4, 6, 0, 7]:
         table.upsert(frame(spark, [(1, version), (2, -version)], schema))
     assert_same_rows(table.read(), [(0, 0), (1, 7), (2, 0)])
-    runs = sorted(path.name for path in Path(tmp_path).glob("run-*"))
+    assert_same_rows(table.read(since=1, until=1), [(1, 7)])
+    runs = sorted(path.name for path in tmp_path.glob("run-*"))
     assert len(runs) == 4 and runs[0] == "run-000001" and runs[1] != "run-000002"

@@ -7,49 +7,50 @@ from functools import partial
 from vivabench.functions.json_values import Json
 from vivabench.functions.text import SPACE
 
+# The first characters of numbers (an overflowing one reads Infinity), booleans, arrays and objects.
+_OPENS_OTHER_TYPES = "-0123456789Itf[{"
+
 
 @dataclass(frozen=True)
 class Inbound:
-    """One inbound value: its content if it is a string, its text whatever it is, and the JSON itself.
+    """One inbound value, as the ``text`` that ``from_json`` gives for any type and as the JSON itself.
 
-    ``text`` is null only if the value is missing or null.
+    ``text`` is null only if the value is missing or null. It is much cheaper to read than ``json``, so conversions
+    turn to the JSON only where the text leaves the type in doubt.
     """
 
-    string: str
     text: str
     json: Json
 
+    @property
+    def string(self) -> str:
+        """The value if it is a string."""
+        return f"IF(contains('{_OPENS_OTHER_TYPES}', left({self.text}, 1)), {self.json.string}, {self.text})"
+
 
 @dataclass(frozen=True)
 class FieldType:
-    """A column type and the conversion to it, which gives null for a value that it does not accept.
-
-    ``clean`` is applied after validation. ``usually_string`` only chooses the quicker way to unpack the value.
-    """
+    """A column type, the conversion to it, which gives null for a value that it refuses, and any later cleaning."""
 
     sql_type: str
     convert: Callable[[Inbound], str]
     clean: Callable[[str], str] | None = None
-    usually_string: bool = False
 
 
 def _whole_number(value: Inbound, truncate: bool = False) -> str:
-    digits = rf"regexp_extract({value.string}, r'\A{SPACE}*([+-]?[0-9]+){SPACE}*\z')"
-    exact = f"try_cast({value.text} AS DECIMAL(38, 18))"
-    is_whole = "true" if truncate else f"{exact} % 1 = 0 AND try_cast({value.text} AS DOUBLE) % 1 = 0"
-    return f"""IF({value.string} IS NULL,
-        coalesce(try_cast({value.text} AS BIGINT), BIGINT(try_cast({value.text} AS BOOLEAN)),
-            IF({is_whole}, try_cast({exact} AS BIGINT), NULL)),
-        try_cast({digits} AS BIGINT))"""
+    plain = f"try_cast({value.text} AS BIGINT)"
+    digits = rf"regexp_extract({value.text}, r'\A{SPACE}*([+-]?[0-9]+){SPACE}*\z')"
+    is_whole = "true" if truncate else f"{value.json.cast('DOUBLE')} % 1 = 0"
+    return f"""CASE WHEN STRING({plain}) = {value.text} THEN {plain}
+        WHEN {value.json.string} IS NOT NULL THEN try_cast({digits} AS BIGINT)
+        WHEN {is_whole} THEN {value.json.cast("BIGINT")} END"""
 
 
 # Only strings, unchanged.
-TEXT = FieldType("STRING", lambda value: value.string, usually_string=True)
+TEXT = FieldType("STRING", lambda value: value.string)
 
 # Strings, and integers other than zero as their digits. The text is not checked to be a date.
-DATE_TEXT = FieldType(
-    "STRING", lambda value: f"coalesce({value.string}, STRING(nullif({value.json.integer}, 0)))", usually_string=True
-)
+DATE_TEXT = FieldType("STRING", lambda value: f"coalesce({value.string}, STRING(nullif({value.json.integer}, 0)))")
 
 # 64-bit whole numbers (12.0 too), booleans as 1 and 0, and strings of digits.
 INTEGER = FieldType("BIGINT", _whole_number)

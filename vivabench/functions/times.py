@@ -18,8 +18,8 @@ def iso_time(text: str) -> str:
 
 def utc_date(instant: str) -> str:
     """The UTC day of an instant."""
-    micros = f"unix_micros({instant})"
-    return f"date_from_unix_date(INT(({micros} - pmod({micros}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY}))"
+    moment = f"unix_micros({instant})"
+    return f"date_from_unix_date(INT(({moment} - pmod({moment}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY}))"
 
 
 def iso_text(instant: str) -> str:
@@ -32,6 +32,10 @@ def iso_text(instant: str) -> str:
         {digits(60_000_000, 60, 2)}, ':', {digits(1_000_000, 60, 2)}, '.', {digits(1, 1_000_000, 6)}, 'Z')"""
 
 
+def micros(seconds: float) -> int:
+    return round(seconds * 1_000_000)
+
+
 def micros_between(start: str, end: str) -> str:
     """Microseconds from one instant to another."""
     return f"(unix_micros({end}) - unix_micros({start}))"
@@ -44,4 +48,4 @@ def millis_between(start: str, end: str) -> str:
 
 def plus_seconds(instant: str, seconds: float) -> str:
     """The instant that many seconds later, or earlier if they are negative."""
-    return f"timestamp_micros(unix_micros({instant}) + {round(seconds * 1_000_000)})"
+    return f"timestamp_micros(unix_micros({instant}) + {micros(seconds)})"

@@ -115,7 +115,8 @@ def ask_question_bank(
     bank: DataFrame, assistant: LiveAssistant | RecordedAssistant, output: str | Folder, concurrency: int = CONCURRENCY
 ) -> Asked:
     """``ask_questions`` for a table of ``question_id``, ``question`` and, optionally, the ``student_id`` to act as."""
-    return ask_questions(bank.selectExpr("*", "'bank' AS script", "question_id AS turn"), assistant, output, concurrency)
+    questions = bank.selectExpr("*", "'bank' AS script", "question_id AS turn")
+    return ask_questions(questions, assistant, output, concurrency)
 
 
 def run_scripts(

@@ -66,7 +66,9 @@ def evaluate(
         return _write_scores(scores, run)
 
 
-def embed_samples(spark: SparkSession, samples: str | DataFrame, embedder: TextModel, output: str | Folder) -> DataFrame:
+def embed_samples(
+    spark: SparkSession, samples: str | DataFrame, embedder: TextModel, output: str | Folder
+) -> DataFrame:
     """Publish the ``vector`` of each valid sample's three texts. A text on which the model ``failed`` has none."""
     valid = materialize(valid_samples(check_lines(_lines(spark, samples))))
     embedded = apply_model(valid, TEXT_FIELDS, embedder, Folder(spark, output) / "models" / "embeddings")

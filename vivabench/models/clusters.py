@@ -25,7 +25,8 @@ def cluster_means(labelled: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     mean = f"array({listed(f'avg(direction[{place}])' for place in range(size))})"
     means = summarize(labelled, ["label"], cluster_size="count(1)", mean=mean)
     largest_first = summarize(means, [], clusters="sort_array(collect_list(struct(cluster_size, label, mean)), false)")
-    return largest_first.selectExpr("posexplode(clusters) AS (cluster_no, cluster)").selectExpr("cluster_no", "cluster.*")
+    numbered = largest_first.selectExpr("posexplode(clusters) AS (cluster_no, cluster)")
+    return numbered.selectExpr("cluster_no", "cluster.*")
 
 
 def cluster_members(labelled: DataFrame, means: DataFrame) -> DataFrame:

@@ -60,8 +60,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, search: Search = Search()
     if offered["rows"] <= search.one_cell_rows:
         return _search_broadcast(queries, candidates.selectExpr("*", "0 AS cell"), None, search)
     cells, index = _build_index(candidates, offered["rows"])
-    cells = replace(cells, probes=_probes_needed(_sample(queries, asked["rows"], _TUNING_QUERIES), index, cells, search))
-    return (_search_broadcast if offered["rows"] <= search.block_rows else _search_blocks)(queries, index, cells, search)
+    probes = _probes_needed(_sample(queries, asked["rows"], _TUNING_QUERIES), index, cells, search)
+    run = _search_broadcast if offered["rows"] <= search.block_rows else _search_blocks
+    return run(queries, index, replace(cells, probes=probes), search)
 
 
 def _sample(rows: DataFrame, total: int, wanted: int) -> pa.Table:
@@ -69,7 +70,8 @@ def _sample(rows: DataFrame, total: int, wanted: int) -> pa.Table:
 
 
 def _best(matches: DataFrame, search: Search) -> DataFrame:
-    return first_rows(matches.drop("rank_no"), ["query_id"], ["similarity DESC", "candidate_id"], search.count, "rank_no")
+    best_first = ["similarity DESC", "candidate_id"]
+    return first_rows(matches.drop("rank_no"), ["query_id"], best_first, search.count, "rank_no")
 
 
 def _build_index(candidates: DataFrame, rows: int) -> tuple[Cells, DataFrame]:

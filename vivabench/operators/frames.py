@@ -13,6 +13,9 @@ _ACTIVITIES = DOCUMENT["activities"]
 SKIP_REASON = f"""CASE WHEN {_ACTIVITIES.is_array} THEN NULL WHEN {IS_JSON} THEN 'no_activities'
     WHEN length(payload) = 0 THEN 'empty' WHEN is_valid_utf8(STRING(payload)) THEN 'bad_json' ELSE 'bad_utf8' END"""
 
+# A frame with a message spells out that type or has an escape that could. Others need not be parsed for messages.
+_MAY_HOLD_MESSAGE = r"contains(STRING(payload), 'message') OR contains(STRING(payload), r'\u00')"
+
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Parse each payload that is valid UTF-8. Bytes are never repaired."""
@@ -74,7 +77,8 @@ def reply_frames(frames: DataFrame, with_text: bool = True) -> DataFrame:
 
     Echoes, typing notices and keep-alives are dropped before any shuffle. Reports that need no texts leave them out.
     """
-    found = parse_frames(frames).selectExpr(*_FRAME, f"{computed_once(role_replies(with_text))} AS replies")
+    parsed = parse_frames(frames.where(_MAY_HOLD_MESSAGE))
+    found = parsed.selectExpr(*_FRAME, f"{computed_once(role_replies(with_text))} AS replies")
     return found.where("array_size(replies) > 0")
 
 
@@ -85,7 +89,8 @@ def replies_by_role(frames: DataFrame) -> DataFrame:
 
 def spoken_texts(frames: DataFrame) -> DataFrame:
     """One row per message with text, with its ``sender_id`` and the text as ``answer``. Copies of a frame stay."""
-    return parse_frames(frames).selectExpr(f"* EXCEPT (payload, {DOCUMENT.variant})", f"inline({text_messages()})")
+    parsed = parse_frames(frames.where(_MAY_HOLD_MESSAGE))
+    return parsed.selectExpr(f"* EXCEPT (payload, {DOCUMENT.variant})", f"inline({text_messages()})")
 
 
 def frequent_answers(replies: DataFrame, share: float = 0.01) -> DataFrame:

@@ -119,4 +119,5 @@ def _walk_within_batches(batch_rows: int, batches: Iterator[pa.RecordBatch]) ->
             last, depth = last[last], depth + depth[last]
         ends = starts.take(last)
         states = pc.if_else(parents[last] >= 0, "cyclic", ends["chain_state"])
-        yield from pa.table([starts["node"], ends["next"], ends["top"], depth, states], schema=starts.schema).to_batches()
+        walks = pa.table([starts["node"], ends["next"], ends["top"], depth, states], schema=starts.schema)
+        yield from walks.to_batches()

@@ -84,26 +84,30 @@ def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) ->
     JSON in ``raw_record``. Use ``accepted`` and ``rejected`` to take the two kinds apart.
     """
     element = Json("element")
-    values = {column: _inbound(column, kind) for column, kind in schema.fields.items()}
-    strings = listed(f"{key}: BINARY" for key in [*map(json_key, schema.fields), _STAMP_KEY])
-    texts = listed(f"{json_key(column)}: STRING" for column, kind in schema.fields.items() if not kind.usually_string)
-    stamp, has_stamp = f"STRING(_strings.{_STAMP_KEY})", element[_STAMP_KEY].is_present
+    keys = {column: json_key(column) for column in schema.fields}
+    values = {column: Inbound(f"_texts.{key}", element[key]) for column, key in keys.items()}
+    texts = listed(f"{key} STRING" for key in [*keys.values(), _STAMP_KEY])
+    stamp = element[_STAMP_KEY]
 
-    is_bad = {json_key(column): f"{column} IS NULL AND {value.text} IS NOT NULL" for column, value in values.items()}
-    is_bad[_STAMP_KEY] = f"api_fetched_at IS NULL AND {stamp} IS NULL"
+    is_bad = {key: f"{column} IS NULL AND {values[column].text} IS NOT NULL" for column, key in keys.items()}
+    is_bad[_STAMP_KEY] = f"api_fetched_at IS NULL AND {stamp.string} IS NULL"
     bad_keys = listed(f"IF({is_bad[key]}, {literal(key)}, NULL)" for key in sorted(is_bad))
-    bad_fields = f"IF(_strings IS NULL, NULL, concat_ws(',', {bad_keys}))"
+    bad_fields = f"IF(_texts IS NULL, NULL, concat_ws(',', {bad_keys}))"
+    elements = f"""CAST(arrays_zip({DOCUMENT["data"].elements}, from_json(body, 'data ARRAY<STRING>').data)
+        AS ARRAY<STRUCT<element: VARIANT, written: STRING>>)"""
 
     return (
         parse_json(pages, "body")
-        .selectExpr(*_ORIGIN[:-1], "fetched_at", f"posexplode({DOCUMENT['data'].elements}) AS (record_no, element)")
+        .selectExpr(*_ORIGIN[:-1], "fetched_at", f"posexplode({elements}) AS (record_no, entry)")
         .selectExpr(
-            "*", f"{element.cast(f'STRUCT<{strings}>')} AS _strings", f"{element.cast(f'STRUCT<{texts}>')} AS _texts"
+            "* EXCEPT (entry)",
+            "entry.*",
+            f"IF({Json('entry.element').is_object}, from_json(entry.written, '{texts}'), NULL) AS _texts",
         )
         .selectExpr(
             "*",
             *[f"{kind.convert(values[column])} AS {column}" for column, kind in schema.fields.items()],
-            f"IF({has_stamp}, {iso_time(stamp)}, fetched_at) AS api_fetched_at",
+            f"IF({stamp.is_present}, {iso_time(f'_texts.{_STAMP_KEY}')}, fetched_at) AS api_fetched_at",
         )
         .selectExpr("*", f"{computed_once(bad_fields)} AS _bad")
         .selectExpr(
@@ -113,19 +117,11 @@ def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) ->
             "api_fetched_at",
             "CASE WHEN _bad IS NULL THEN 'not_object' WHEN _bad <> '' THEN 'bad_field' END AS reason",
             "nullif(_bad, '') AS bad_fields",
-            "IF(_bad = '', NULL, to_json(element)) AS raw_record",
+            "CASE WHEN _bad IS NULL THEN to_json(element) WHEN _bad <> '' THEN written END AS raw_record",
         )
     )
 
 
-def _inbound(column: str, kind: FieldType) -> Inbound:
-    """Strings and numbers are unpacked for all fields at once; any other value is looked up only when it occurs."""
-    key = json_key(column)
-    string, value = f"STRING(_strings.{key})", Json("element")[key]
-    text = f"coalesce({string}, {value.cast('STRING')})" if kind.usually_string else f"_texts.{key}"
-    return Inbound(string, text, value)
-
-
 def accepted(validated: DataFrame) -> DataFrame:
     """The valid records, with the page and place that each came from."""
     return validated.where("reason IS NULL").drop("reason", "bad_fields", "raw_record")

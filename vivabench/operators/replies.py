@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from vivabench.functions.times import micros_between, millis_between
+from vivabench.functions.times import micros, micros_between, millis_between
 from vivabench.operators.frames import reply_frames
 from vivabench.operators.grouping import summarize
 from vivabench.operators.messages import (
@@ -42,7 +42,7 @@ def with_next_reply(messages: DataFrame, replies: DataFrame, slices: Slices) ->
 
 def in_time(deadline: float) -> str:
     """SQL for whether a message's ``reply`` came before the deadline; null without a reply."""
-    return f"({micros_between('sent_at', 'reply.received_at')} < {round(deadline * 1_000_000)})"
+    return f"({micros_between('sent_at', 'reply.received_at')} < {micros(deadline)})"
 
 
 def answered_messages(

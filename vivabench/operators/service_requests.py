@@ -72,5 +72,5 @@ def catalog_requests(
     students: DataFrame, responses: DataFrame, catalog: dict[str, Endpoint], as_of: datetime
 ) -> DataFrame:
     """The request of every catalog service for every student, with plans taken from the response log."""
-    services = [Service(name, needs_plan="{plan}" in (endpoint.body_template or "")) for name, endpoint in catalog.items()]
+    services = [Service(name, needs_plan="{plan}" in (entry.body_template or "")) for name, entry in catalog.items()]
     return render_requests(planned_lookups(students, responses, services), catalog, as_of)

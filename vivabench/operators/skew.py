@@ -94,11 +94,15 @@ def salted_join(
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind a table add up to less than one task's worth. Runs no job."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind a table, or a huge number if a source does not know its size. Runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    return sum(sizes) < _setting(rows, SMALL_INPUT_BYTES)
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind a table add up to less than one task's worth."""
+    return input_bytes(rows) < _setting(rows, SMALL_INPUT_BYTES)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

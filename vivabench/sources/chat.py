@@ -124,7 +124,8 @@ class LiveAssistant:
         optional = empty_table(questions.sparkSession, "question_id BIGINT, student_id STRING")
         pending = questions.where("question IS NOT NULL").unionByName(optional, allowMissingColumns=True)
         pending = pending.selectExpr(*QUESTION_KEY, *optional.columns)
-        for wave in waves(pending, mode.conversation_key, CallPolicy(concurrency=concurrency, wave_size=self.wave_size)):
+        policy = CallPolicy(concurrency=concurrency, wave_size=self.wave_size)
+        for wave in waves(pending, mode.conversation_key, policy):
             drafts = (
                 wave.sortWithinPartitions("script", "turn")
                 .selectExpr("*", f"{literal(self.sender_id)} AS sender_id", f"{self.release_no} AS release_no")

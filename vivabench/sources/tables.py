@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.operators.records import STUDENT_RECORD
+from vivabench.operators.skew import input_bytes
 
 SCHEMAS = {
     "student_records": STUDENT_RECORD.table_schema,
@@ -27,10 +28,16 @@ SCHEMAS = {
     "trace_filters": "filter_id BIGINT, conditions ARRAY<STRUCT<field_name: STRING, wanted: STRING>>",
 }
 
+# The tables whose rows take far longer to work on than to read, and the least of one that is worth a task.
+_COSTLY_ROWS = ("record_pages", "question_workbooks", "chat_frames", "sample_lines", "model_outputs")
+_MIN_TASK_BYTES = 512 << 10
+_MAX_ROW_GROUP_BYTES = 1 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = _scan(spark, data_dir, name)
+    return _over_idle_cores(rows, rows) if name in _COSTLY_ROWS else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,4 +50,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless its path is a pattern; the pattern serves a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _over_idle_cores(rows, _scan(spark, data_dir, name)) if name in _COSTLY_ROWS else rows
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _over_idle_cores(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Spread rows by their id if their files have too few row groups to keep even half of the cores busy."""
+    size, cores = input_bytes(files), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if tasks <= 2 or size > cores * _MAX_ROW_GROUP_BYTES:
+        return rows
+    busy = 1 if tasks < cores else files.selectExpr("spark_partition_id()").distinct().count()
+    return rows.repartition(tasks, rows.columns[0]) if 2 * busy < tasks else rows

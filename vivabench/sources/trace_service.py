@@ -51,7 +51,8 @@ class TraceService:
         for wave in waves(pages, ["filter_id", "page"], self.policy):
             log.append(map_rows(wave, self._fetch_pages, _PAGE_SCHEMA, batch_rows=16))
         fetched = log.read(_PAGE_SCHEMA)
-        bad = parse_json(fetched, f"IF({succeeded('http_status')}, body, NULL)").where(f"NOT {DOCUMENT['data'].is_array}")
+        parsed = parse_json(fetched, f"IF({succeeded('http_status')}, body, NULL)")
+        bad = parsed.where(f"NOT {DOCUMENT['data'].is_array}")
         if failure := bad.selectExpr("filter_id", "page", "http_status", "error_text").first():
             raise FetchError(f"A trace search failed: {failure.asDict()}")
         return fetched

@@ -24,7 +24,10 @@ _WINDOWS = """category STRING, window_start TIMESTAMP, attempts BIGINT, failures
 
 
 class QualificationStream:
-    """Per student and service: whether the latest response qualifies, and when one last did."""
+    """Per student and service: whether the latest response qualifies, and when one last did.
+
+    ``students`` is read for every batch, so a stream that runs for long should be given a stored table.
+    """
 
     def __init__(
         self, students: DataFrame, folder: str | Folder, as_of: datetime, services: Sequence[Service] = DEFAULT_SERVICES

@@ -46,7 +46,7 @@ class RecordStream:
         self._initial, self._schema, self._record_cap = initial, schema, record_cap
         arrival = ", ".join(f"{column} {kind}" for column, kind in _ARRIVAL.items())
         self._records = MergedTable(self._folder / "records", f"{schema.table_schema}, {arrival}", self._last_arrivals)
-        self._quarantine = MergedTable(self._folder / "quarantine", _QUARANTINE, lambda rows: rows.distinct())
+        self._quarantine = MergedTable(self._folder / "quarantine", _QUARANTINE)
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
         wanted = pages.where(f"{succeeded('http_status')} AND page_offset < {self._record_cap}")

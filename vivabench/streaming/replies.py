@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vivabench.functions.sql import computed_once
-from vivabench.functions.times import millis_between, plus_seconds
+from vivabench.functions.times import micros, millis_between, plus_seconds
 from vivabench.operators.frames import SKIP_REASON, parse_frames, role_replies
 from vivabench.operators.grouping import summarize
 from vivabench.operators.messages import DELIVERED, in_conversations_of, timeline_slices
@@ -20,7 +20,8 @@ from vivabench.streaming.runner import start_stream
 from vivabench.streaming.tables import MergedTable
 
 _REPLIES = "ARRAY<STRUCT<activity_no: INT, sender_role: STRING, answer: STRING>>"
-_FRAME = "frame_id BIGINT, conversation_id STRING, received_at TIMESTAMP"
+_FRAMES = f"""frame_id BIGINT, conversation_id STRING, received_at TIMESTAMP, replies {_REPLIES}, reason STRING,
+    payload BINARY"""
 _MESSAGE = ("message_id", "conversation_id", "release_no", "question", "sent_at")
 _WAITS = f"""message_id BIGINT, conversation_id STRING, release_no INT, question STRING, sent_at TIMESTAMP,
     reply STRUCT<received_at: TIMESTAMP, frame_id: BIGINT, replies: {_REPLIES}>"""
@@ -35,8 +36,8 @@ class ReplyStream:
     ):
         self._folder = Folder(spark, folder)
         self._deadline, self._with_text = deadline, with_text
-        self._frames = self._folder / "frames"
-        self._waits = MergedTable(self._folder / "waits", _WAITS, _earliest_reply)
+        self._frames = MergedTable(self._folder / "frames", _FRAMES, time="received_at")
+        self._waits = MergedTable(self._folder / "waits", _WAITS, _earliest_reply, time="sent_at")
 
     def start(self, messages: DataFrame, frames: DataFrame, interval: str | None = None) -> StreamingQuery:
         asked = messages.where(f"{ISOLATED} AND {DELIVERED}").selectExpr(*_MESSAGE)
@@ -50,7 +51,7 @@ class ReplyStream:
 
     def skipped_frames(self) -> DataFrame:
         """The undecodable frames, with the reason and their bytes."""
-        return (self._frames / "kind=skipped").read(f"{_FRAME}, reason STRING, payload BINARY").distinct()
+        return self._frames.read().where("reason IS NOT NULL").drop("replies").distinct()
 
     def load_batch(self, events: DataFrame, batch_id: int) -> None:
         self._pair(events)
@@ -63,12 +64,11 @@ class ReplyStream:
         (first, last), _ = together(events.sparkSession, span.first, lambda: self._store_frames(frames))
         if first is None:
             return None
-        reach = round(self._deadline * 1_000_000)
+        reach = micros(self._deadline)
         asked = events.where("message_id IS NOT NULL").selectExpr(*_MESSAGE)
-        heard = (self._frames / "kind=reply").read(f"{_FRAME}, replies {_REPLIES}")
-        heard = heard.where(_between("received_at", first - reach, last + reach))
+        heard = self._frames.read(first - reach, last + reach).where("reason IS NULL")
         if self._waits.exists():
-            recent = self._waits.read(lambda waits: waits.where(_between("sent_at", first - reach, last)))
+            recent = self._waits.read(first - reach, last)
             asked = asked.unionByName(in_conversations_of(recent.drop("reply"), frames, "message_id"))
             heard = in_conversations_of(heard, events, "frame_id")
         paired = with_next_reply(asked, heard, timeline_slices(asked, heard))
@@ -79,15 +79,9 @@ class ReplyStream:
         """Keep the replies of the frames that hold any, and the bytes of those that cannot be read."""
         content = f"struct({role_replies(self._with_text)} AS replies, {SKIP_REASON} AS reason)"
         decoded = parse_frames(frames).selectExpr("*", f"{computed_once(content)} AS content")
-        kept = decoded.where("content.reason IS NOT NULL OR size(content.replies) > 0").selectExpr(
-            "frame_id",
-            "conversation_id",
-            "received_at",
-            "content.*",
-            "IF(content.reason IS NULL, NULL, payload) AS payload",
-            "IF(content.reason IS NULL, 'reply', 'skipped') AS kind",
-        )
-        self._frames.append(kept, ["kind"])
+        kept = decoded.where("content.reason IS NOT NULL OR size(content.replies) > 0")
+        payload = "IF(content.reason IS NULL, NULL, payload) AS payload"
+        self._frames.upsert(kept.selectExpr("frame_id", "conversation_id", "received_at", "content.*", payload))
 
 
 class TimeoutAlerts(ReplyStream):
@@ -100,7 +94,7 @@ class TimeoutAlerts(ReplyStream):
     def __init__(self, spark: SparkSession, folder: str | Folder, deadline: float = REPLY_DEADLINE):
         super().__init__(spark, folder, deadline, with_text=False)
         self._alerts = MergedTable(
-            self._folder / "alerts", _ALERTS, lambda rows: latest(rows, ["message_id"], ["withdrawn"])
+            self._folder / "alerts", _ALERTS, lambda rows: latest(rows, ["message_id"], ["withdrawn"]), time="deadline"
         )
         self._clock: int | None = None
 
@@ -114,34 +108,26 @@ class TimeoutAlerts(ReplyStream):
     def load_batch(self, events: DataFrame, batch_id: int) -> None:
         if span := self._pair(events):
             first, last = span
-            if self._clock is None:
-                self._update_alerts(None, last)
-            else:
-                last = max(last, self._clock)
-                self._update_alerts(min(first, self._clock), last)
-            self._clock = last
+            # After a start it is not known up to when alerts were raised, so all waits are looked at once.
+            since, clock = (None, last) if self._clock is None else (min(first, self._clock), max(last, self._clock))
+            self._update_alerts(since, clock)
+            self._clock = clock
 
     def _update_alerts(self, since: int | None, until: int | None) -> None:
         """Reconsider the deadlines from ``since`` on, of which those up to ``until`` have passed. None is no bound."""
-        reach = round(self._deadline * 1_000_000)
-        in_range = "true" if since is None else f"sent_at >= timestamp_micros({since - reach})"
-        waits = self._waits.read(lambda rows: rows.where(in_range)).selectExpr(
+        sent_since = None if since is None else since - micros(self._deadline)
+        waits = self._waits.read(sent_since).selectExpr(
             "message_id",
             "conversation_id",
             "release_no",
             f"{plus_seconds('sent_at', self._deadline)} AS deadline",
             "reply IS NOT NULL AS withdrawn",
         )
-        passed = "true" if until is None else f"deadline <= timestamp_micros({until})"
-        raised = self.alerts().selectExpr("message_id", "true AS is_raised")
-        changes = waits.join(raised, "message_id", "left").where(f"IF(is_raised, withdrawn, NOT withdrawn AND {passed})")
+        raised = self._alerts.read(since).selectExpr("message_id", "NOT withdrawn AS is_raised")
+        is_due = "NOT withdrawn" if until is None else f"NOT withdrawn AND unix_micros(deadline) <= {until}"
+        changes = waits.join(raised, "message_id", "left").where(f"IF(is_raised, withdrawn, {is_due})")
         self._alerts.upsert(changes.drop("is_raised"))
 
 
 def _earliest_reply(waits: DataFrame) -> DataFrame:
-    order = ["reply.received_at NULLS LAST", "reply.frame_id"]
-    return first_rows(waits, ["message_id"], order, 1, "_rank")
-
-
-def _between(column: str, first: int, last: int) -> str:
-    return f"{column} >= timestamp_micros({first}) AND {column} <= timestamp_micros({last})"
+    return first_rows(waits, ["message_id"], ["reply.received_at NULLS LAST", "reply.frame_id"], 1, "_rank")

@@ -28,9 +28,7 @@ class RunningScores:
     def __init__(self, spark: SparkSession, folder: str | Folder):
         self._folder = Folder(spark, folder)
         self._summary = Output(spark, self._folder / "summary", keep=3)
-        self._quarantine = MergedTable(
-            self._folder / "quarantine", f"{SCHEMAS['sample_lines']}, line_status STRING", lambda rows: rows.distinct()
-        )
+        self._quarantine = MergedTable(self._folder / "quarantine", f"{SCHEMAS['sample_lines']}, line_status STRING")
 
     def start(self, lines: DataFrame, outputs: DataFrame, interval: str | None = None) -> StreamingQuery:
         checked = check_lines(lines)

@@ -20,7 +20,7 @@ _TURN = ["conversation_id", "turn_no"]
 
 
 class SessionPairingStream:
-    """A late row shifts all later pairs of its conversation, so each batch pairs the conversations that it touches anew.
+    """Pairs anew the conversations that a batch touches, since a late row shifts all the later pairs of its own.
 
     Only the pairs that differ from the stored ones are written, each with the next revision number. A turn that no
     longer exists, because an earlier question revealed another tester, is written with both sides empty.
@@ -28,7 +28,9 @@ class SessionPairingStream:
 
     def __init__(self, spark: SparkSession, folder: str | Folder):
         self._folder = Folder(spark, folder)
-        self._questions, self._texts = self._folder / "questions", self._folder / "texts"
+        # Pairing drops the copies of the few conversations that it reads, so these two logs are never merged.
+        self._questions = MergedTable(self._folder / "questions", _QUESTIONS, lambda rows: rows)
+        self._texts = MergedTable(self._folder / "texts", _TEXTS, lambda rows: rows)
         self._pairs = MergedTable(self._folder / "pairs", _PAIRS, lambda rows: latest(rows, _TURN, ["revision"]))
 
     def start(self, messages: DataFrame, frames: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -39,17 +41,16 @@ class SessionPairingStream:
         return self._pairs.read().where("message_id IS NOT NULL OR frame_id IS NOT NULL").drop("revision")
 
     def load_batch(self, events: DataFrame, batch_id: int) -> None:
-        asked = events.where("message_id IS NOT NULL").drop("frame_id", "received_at", "payload")
-        frames = events.where("frame_id IS NOT NULL").selectExpr("conversation_id", "frame_id", "received_at", "payload")
-        together(
-            events.sparkSession, lambda: self._questions.append(asked), lambda: self._texts.append(spoken_texts(frames))
-        )
-        questions, texts = self._questions.read(_QUESTIONS), self._texts.read(_TEXTS)
+        frame_columns = ("frame_id", "received_at", "payload")
+        asked = events.where("message_id IS NOT NULL").drop(*frame_columns)
+        heard = spoken_texts(events.where("frame_id IS NOT NULL").selectExpr("conversation_id", *frame_columns))
+        together(events.sparkSession, lambda: self._questions.upsert(asked), lambda: self._texts.upsert(heard))
+        questions, texts = self._questions.read(), self._texts.read()
         if not self._pairs.exists():
             self._pairs.upsert(_pair(questions, texts).selectExpr("*", "0L AS revision"))
             return
         pair = "struct(message_id, question, frame_id, answer)"
-        stored = self._pairs.read(lambda rows: in_conversations_of(rows, events, "turn_no"))
+        stored = self._pairs.read(only=lambda rows: in_conversations_of(rows, events, "turn_no"))
         changed = (
             _pair(in_conversations_of(questions, events, "message_id"), texts)
             .join(stored.selectExpr(*_TURN, f"{pair} AS stored", "revision"), _TURN, "full")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from vivabench.storage import Folder, Output
+from vivabench.storage import Folder, Output, empty_table
 
 
 class MergedTable:
@@ -13,44 +13,61 @@ class MergedTable:
     ``merge`` must give the same result in whatever order and however often it meets a row, as "the newest wins"
     does. That is what makes late and replayed batches harmless. The table is rewritten only once its changes have
     outgrown it or run to many files.
+
+    ``time`` names a timestamp that never changes for a key. Reads of a time range then skip the files outside it.
     """
 
     def __init__(
         self,
         folder: Folder,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+        time: str | None = None,
         min_change_bytes: int = 256 << 20,
         max_change_files: int = 20_000,
     ):
         self._output = Output(folder.spark, folder, keep=3)
-        self._schema = schema
-        self._merge = merge
-        self._min_change_bytes = min_change_bytes
-        self._max_change_files = max_change_files
+        self._schema, self._merge, self._time = schema, merge, time
+        self._min_change_bytes, self._max_change_files = min_change_bytes, max_change_files
 
     def exists(self) -> bool:
         return self._output.latest() is not None
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``only`` narrows them down before the merge, and must keep or drop a key as a whole."""
-        parts = [self._output.read(part, self._schema) for part in ("base", "changes")]
+    def read(
+        self,
+        since: int | None = None,
+        until: int | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows whose time lies between two moments, given in microseconds.
+
+        ``only`` narrows them down further before the merge, and must keep or drop a key as a whole.
+        """
         run = self._output.latest()
-        if run is None or not (run / "changes").exists():
-            return only(parts[0])
-        return self._merge(only(parts[0].union(parts[1]))).selectExpr(*parts[0].columns)
+        if run is None:
+            return empty_table(self._output.root.spark, self._schema)
+        parts = [part.path for part in (run / "base", run / "changes") if part.exists()]
+        bounds = [f"_micros {test} {bound}" for test, bound in ((">=", since), ("<=", until)) if bound is not None]
+        rows = run.spark.read.schema(f"{self._schema}, _micros BIGINT" if bounds else self._schema).parquet(*parts)
+        rows = only(rows.where(" AND ".join(bounds)).drop("_micros") if bounds else rows)
+        return rows if len(parts) == 1 else self._merge(rows).selectExpr(*rows.columns)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add rows, at most one per key."""
+        """Add rows. Those of one call are taken to be merged already."""
         run = self._output.latest()
         if run is None:
-            self._rewrite(rows)
+            self._publish(self._stamped(rows))
             return
-        (run / "changes").append(rows)
+        (run / "changes").append(self._stamped(rows))
         (files, size), (base_files, base_size) = (run / "changes").usage(), (run / "base").usage()
         if size > max(base_size, self._min_change_bytes) or files > max(base_files, self._max_change_files):
-            self._rewrite(self.read())
+            merged = self._stamped(self.read())
+            self._publish(merged.orderBy("_micros") if self._time else merged)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        # Spark's default encoding of timestamps has no Parquet statistics, so the time is also stored as a number.
+        return rows.selectExpr("*", f"unix_micros({self._time}) AS _micros") if self._time else rows
 
-    def _rewrite(self, rows: DataFrame) -> None:
+    def _publish(self, rows: DataFrame) -> None:
         with self._output.publish() as run:
             (run / "base").append(rows)
