@@ -1,7 +1,9 @@
 """What the jobs leave in their output folders, and how they behave on a rerun or after a failure."""
 
 import json
+import random
 import zipfile
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -18,6 +20,7 @@ from vivabench.operators.records import RecordSchema, validate_records
 from vivabench.operators.services import services_named
 from vivabench.plans.lookups import AS_OF
 from vivabench.session import settings
+from vivabench.sinks.text_lines import write_answer_lines
 from vivabench.sinks.workbooks import write_workbooks
 from vivabench.sources.sample_files import read_lines
 from vivabench.sources.tables import read_table, read_tables
@@ -48,6 +51,13 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_cluster_must_name_one(spar
         storage.scratch(spark)
 
 
+def test_a_file_with_one_row_group_is_dealt_out_for_costly_work(spark, tmp_path):
+    add_file(tmp_path, "chat_frames", [(no, "c", START, random.Random(no).randbytes(8000)) for no in range(1000)])
+    frames = read_table(spark, tmp_path, "chat_frames")
+    sizes = Counter(tuples(frames.selectExpr("spark_partition_id()"))).values()
+    assert sum(sizes) == 1000 and (len(sizes) > 2 or spark.sparkContext.defaultParallelism <= 2)
+
+
 def test_loading_the_same_pages_again_changes_nothing(spark, odd_dir, tmp_path):
     pages, stored = read_tables(spark, odd_dir, "record_pages", "student_records")
     tables = load_tables(odd_dir)
@@ -113,6 +123,13 @@ def test_workbooks_roll_over_at_the_row_limit_and_give_back_every_text(spark, tm
     assert not any(b"<f>" in sheet for sheet in sheets)
 
 
+@pytest.mark.parametrize("first", ["hola", "\ufeffhola"])
+def test_text_lines_come_back_as_they_were_written(spark, tmp_path, first):
+    rows = [("c", 1, first), ("c", 2, " a\\n\r\n\t"), ("c", 3, None)]
+    pairs = frame(spark, rows, "conversation_id STRING, turn_no INT, answer STRING")
+    assert_same_rows(write_answer_lines(pairs, Folder(spark, tmp_path / "out")), [(first,), (" a\\\\n\\r\\n\t",)])
+
+
 def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
     messages, frames = read_tables(spark, given_data(), "sent_messages", "chat_frames")
     converse.export_workbooks(messages, frames, tmp_path)

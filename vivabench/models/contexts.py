@@ -6,12 +6,15 @@ from vivabench.models.directions import EMBEDDING_SIZE, directions
 from vivabench.models.neighbours import Search, nearest
 from vivabench.operators.ordering import first_rows
 
+_BLOCK_BYTES = 64 << 20
 
-def nearest_contexts(outputs: DataFrame, search: Search = Search(), size: int = EMBEDDING_SIZE) -> DataFrame:
+
+def nearest_contexts(outputs: DataFrame, search: Search | None = None, size: int = EMBEDDING_SIZE) -> DataFrame:
     """The questions whose context each answer most resembles, and whether one is the answer's own.
 
     A question is represented by the usable context embedding of its lowest sample.
     """
+    search = search or Search(block_rows=_BLOCK_BYTES // (8 * size))
     answers = directions(outputs, "actual_embedding", ["sample_id"], size).distinct()
     contexts = directions(
         outputs.where("question_id IS NOT NULL"), "context_embedding", ["question_id", "sample_id"], size

@@ -4,11 +4,11 @@
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows, number_rows
 from vivabench.operators.set_cover import greedy_cover
-from vivabench.operators.skew import salted_join
 from vivabench.storage import materialize
 
 
@@ -33,11 +33,10 @@ def assign_students(questions: DataFrame, fit: DataFrame) -> DataFrame:
     """Deal each topic's questions in turn to the students qualified for that service, so that the load is even."""
     candidates = materialize(fit.selectExpr("category AS topic", "student_id", "xxhash64(student_id) AS lot"))
     seats = number_rows(candidates, ["topic"], ["lot"], "seat", then_by=["student_id"])
-    sizes = summarize(candidates, ["topic"], candidates="count(1)")
-    asked = questions.selectExpr("question_id", "topic")
-    turns = number_rows(asked, ["topic"], ["question_id"], "turn")
+    one_row_per_service = F.broadcast(summarize(candidates, ["topic"], candidates="count(1)"))
     return (
-        salted_join(turns, sizes, ["topic"], "left", spread_by=["question_id"], census=asked)
+        number_rows(questions.selectExpr("question_id", "topic"), ["topic"], ["question_id"], "turn")
+        .join(one_row_per_service, "topic", "left")
         # Questions without candidates keep their own number, which matches no seat and spreads them over the tasks.
         .selectExpr("*", "coalesce((turn - 1) % candidates + 1, turn) AS seat")
         .join(seats, ["topic", "seat"], "left")

@@ -17,6 +17,7 @@ ARRIVAL_ORDER = ("created_at", "fetch_id", "record_no")
 
 _STAMP_KEY = "import_timestamp"
 _ORIGIN = ("load_id", "page_offset", "fetch_id", "record_no")
+_ELEMENT = Json("_element")
 
 
 @dataclass(frozen=True)
@@ -80,48 +81,51 @@ def json_key(column: str) -> str:
 def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
     """One row per element of each page's ``data``, converted to the schema and stamped.
 
-    An invalid element has a ``reason`` ('not_object' or 'bad_field'), its offending keys in ``bad_fields`` and its
-    JSON in ``raw_record``. Use ``accepted`` and ``rejected`` to take the two kinds apart.
+    ``created_at`` is the page's fetch time, and so is ``api_fetched_at`` unless the record brings its own stamp. An
+    invalid element has a ``reason`` ('not_object' or 'bad_field'), its offending keys in ``bad_fields`` and its JSON
+    in ``raw_record``. Use ``accepted`` and ``rejected`` to take the two kinds apart.
     """
-    element = Json("element")
-    keys = {column: json_key(column) for column in schema.fields}
-    values = {column: Inbound(f"_texts.{key}", element[key]) for column, key in keys.items()}
-    texts = listed(f"{key} STRING" for key in [*keys.values(), _STAMP_KEY])
-    stamp = element[_STAMP_KEY]
-
-    is_bad = {key: f"{column} IS NULL AND {values[column].text} IS NOT NULL" for column, key in keys.items()}
-    is_bad[_STAMP_KEY] = f"api_fetched_at IS NULL AND {stamp.string} IS NULL"
-    bad_keys = listed(f"IF({is_bad[key]}, {literal(key)}, NULL)" for key in sorted(is_bad))
-    bad_fields = f"IF(_texts IS NULL, NULL, concat_ws(',', {bad_keys}))"
-    elements = f"""CAST(arrays_zip({DOCUMENT["data"].elements}, from_json(body, 'data ARRAY<STRING>').data)
-        AS ARRAY<STRUCT<element: VARIANT, written: STRING>>)"""
+    converted = _elements(pages, [*map(json_key, schema.fields), _STAMP_KEY]).selectExpr(
+        "*",
+        *[f"{kind.convert(_inbound(json_key(column)))} AS {column}" for column, kind in schema.fields.items()],
+        f"IF({_ELEMENT[_STAMP_KEY].is_present}, {iso_time(_inbound(_STAMP_KEY).text)}, fetched_at) AS api_fetched_at",
+    )
+    return converted.selectExpr("*", f"{computed_once(_bad_keys(schema))} AS _bad").selectExpr(
+        *_ORIGIN,
+        *[f"{kind.clean(column)} AS {column}" if kind.clean else column for column, kind in schema.fields.items()],
+        "fetched_at AS created_at",
+        "api_fetched_at",
+        "CASE WHEN _bad IS NULL THEN 'not_object' WHEN _bad <> '' THEN 'bad_field' END AS reason",
+        "nullif(_bad, '') AS bad_fields",
+        "CASE WHEN _bad IS NULL THEN to_json(_element) WHEN _bad <> '' THEN _written END AS raw_record",
+    )
 
+
+def _elements(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each element as JSON, as it was ``_written`` and, if it is an object, with the ``_texts`` of some keys."""
+    entries = f"""CAST(arrays_zip({DOCUMENT["data"].elements}, from_json(body, 'data ARRAY<STRING>').data)
+        AS ARRAY<STRUCT<_element: VARIANT, _written: STRING>>)"""
+    texts = f"from_json(entry._written, '{listed(f'{key} STRING' for key in keys)}')"
     return (
         parse_json(pages, "body")
-        .selectExpr(*_ORIGIN[:-1], "fetched_at", f"posexplode({elements}) AS (record_no, entry)")
-        .selectExpr(
-            "* EXCEPT (entry)",
-            "entry.*",
-            f"IF({Json('entry.element').is_object}, from_json(entry.written, '{texts}'), NULL) AS _texts",
-        )
-        .selectExpr(
-            "*",
-            *[f"{kind.convert(values[column])} AS {column}" for column, kind in schema.fields.items()],
-            f"IF({stamp.is_present}, {iso_time(f'_texts.{_STAMP_KEY}')}, fetched_at) AS api_fetched_at",
-        )
-        .selectExpr("*", f"{computed_once(bad_fields)} AS _bad")
-        .selectExpr(
-            *_ORIGIN,
-            *[f"{kind.clean(column)} AS {column}" if kind.clean else column for column, kind in schema.fields.items()],
-            "fetched_at AS created_at",
-            "api_fetched_at",
-            "CASE WHEN _bad IS NULL THEN 'not_object' WHEN _bad <> '' THEN 'bad_field' END AS reason",
-            "nullif(_bad, '') AS bad_fields",
-            "CASE WHEN _bad IS NULL THEN to_json(element) WHEN _bad <> '' THEN written END AS raw_record",
-        )
+        .selectExpr("load_id", "page_offset", "fetch_id", "fetched_at", f"posexplode({entries}) AS (record_no, entry)")
+        .selectExpr("* EXCEPT (entry)", "entry.*", f"IF({Json('entry._element').is_object}, {texts}, NULL) AS _texts")
     )
 
 
+def _inbound(key: str) -> Inbound:
+    return Inbound(f"_texts.{key}", _ELEMENT[key])
+
+
+def _bad_keys(schema: RecordSchema) -> str:
+    """SQL for the sorted keys whose values were refused: '' if there are none, null if the element is no object."""
+    is_bad = {_STAMP_KEY: f"api_fetched_at IS NULL AND {_ELEMENT[_STAMP_KEY].string} IS NULL"}
+    for column in schema.fields:
+        is_bad[json_key(column)] = f"{column} IS NULL AND {_inbound(json_key(column)).text} IS NOT NULL"
+    keys = listed(f"IF({is_bad[key]}, {literal(key)}, NULL)" for key in sorted(is_bad))
+    return f"IF(_texts IS NULL, NULL, concat_ws(',', {keys}))"
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """The valid records, with the page and place that each came from."""
     return validated.where("reason IS NULL").drop("reason", "bad_fields", "raw_record")
@@ -136,10 +140,12 @@ def upsert(stored: DataFrame, arrivals: DataFrame, key: str = "id", order: Seque
     """The stored table after each key's last arrival has replaced its whole row or been inserted.
 
     ``order`` must tell all arrivals apart. An arrival with a null key is always inserted. Stored rows only pass
-    through an anti-join on the key, so a small load does not shuffle a large table.
+    through an anti-join on the key, so a small load does not shuffle a large table. Those without a key go around
+    it, or they would all meet in one task.
     """
     winners = last_arrivals(arrivals, key, order).selectExpr(*stored.columns)
-    return stored.join(arrivals.selectExpr(key).distinct(), key, "left_anti").unionByName(winners)
+    untouched = stored.where(f"{key} IS NOT NULL").join(arrivals.selectExpr(key).distinct(), key, "left_anti")
+    return winners.unionByName(untouched).unionByName(stored.where(f"{key} IS NULL"))
 
 
 def last_arrivals(arrivals: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:

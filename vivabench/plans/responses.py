@@ -18,7 +18,7 @@ def lookup_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response failed, is unreadable, empty or hollow, or holds real data."""
-    return responses.classify(_log(spark, data_dir))
+    return responses.classify(read_table(spark, data_dir, "service_responses", costly=True))
 
 
 def normalize_course_ends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def learn_answer_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's predicted topic, so that unlabelled ones can be given a suitable student."""
-    questions = read_table(spark, data_dir, "test_questions")
+    questions = read_table(spark, data_dir, "test_questions", costly=True)
     return learn.train_topic_model(questions, scratch(spark)).predictions.drop("question")
 
 

@@ -29,7 +29,7 @@ def ingest_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def qualification_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cohort students are fit for the eight plain lookups by their latest response, and when they last were."""
     stream = QualificationStream(cohort(read_table(spark, data_dir, "student_records")), scratch(spark), AS_OF)
-    stream.start(*_streams(spark, data_dir, "service_responses")).awaitTermination()
+    stream.start(stream_table(spark, data_dir, "service_responses", costly=True)).awaitTermination()
     return stream.state()
 
 

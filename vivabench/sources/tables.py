@@ -28,30 +28,33 @@ SCHEMAS = {
     "trace_filters": "filter_id BIGINT, conditions ARRAY<STRUCT<field_name: STRING, wanted: STRING>>",
 }
 
-# The tables whose rows take far longer to work on than to read, and the least of one that is worth a task.
+# The tables whose rows always take far longer to work on than to read, and the least of one that is worth a task.
 _COSTLY_ROWS = ("record_pages", "question_workbooks", "chat_frames", "sample_lines", "model_outputs")
-_MIN_TASK_BYTES = 512 << 10
+_MIN_TASK_BYTES = 768 << 10
 _MAX_ROW_GROUP_BYTES = 1 << 30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    Say ``costly`` if much work on each row comes before the first shuffle.
+    """
     rows = _scan(spark, data_dir, name)
-    return _over_idle_cores(rows, rows) if name in _COSTLY_ROWS else rows
+    return _over_idle_cores(rows, rows) if costly or name in _COSTLY_ROWS else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream that also picks up the files added later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, costly: bool = False, batch_bytes: int = 64 << 30
+) -> DataFrame:
+    """The same table as a stream that also picks up the files added later, about ``batch_bytes`` at a time at most."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source insists on a folder unless its path is a pattern; the pattern serves a single file as well.
     rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _over_idle_cores(rows, _scan(spark, data_dir, name)) if name in _COSTLY_ROWS else rows
+    return _over_idle_cores(rows, _scan(spark, data_dir, name)) if costly or name in _COSTLY_ROWS else rows
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,10 +62,10 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _over_idle_cores(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Spread rows by their id if their files have too few row groups to keep even half of the cores busy."""
+    """Deal the rows out evenly if their files have too few row groups to keep even half of the cores busy."""
     size, cores = input_bytes(files), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if tasks <= 2 or size > cores * _MAX_ROW_GROUP_BYTES:
         return rows
-    busy = 1 if tasks < cores else files.selectExpr("spark_partition_id()").distinct().count()
-    return rows.repartition(tasks, rows.columns[0]) if 2 * busy < tasks else rows
+    busy = files.selectExpr("spark_partition_id()").distinct().count()
+    return rows.repartition(tasks) if 2 * busy < tasks else rows
