@@ -12,8 +12,9 @@ from vivabench.operators.graphs import connected_groups, walk_to_top
 from vivabench.operators.ordering import Slices, number_rows, running
 from vivabench.operators.quantiles import exact_quantiles, interpolated, nearest_rank
 from vivabench.operators.set_cover import greedy_cover
-from vivabench.operators.skew import HotKeys, salted_join
+from vivabench.operators.skew import HotKeys, input_bytes, salted_join
 from vivabench.session import settings
+from vivabench.storage import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -84,6 +85,15 @@ def test_a_salted_join_equals_a_plain_one(spark, events, how):
     assert how != "left_semi" or largest_share(salted) < 0.2
 
 
+def test_a_lookup_is_broadcast_only_if_all_its_files_fit(spark, events, capsys):
+    stored = materialize(spark.range(5000).selectExpr("concat('k', id) AS key", "uuid() AS other"))
+    for threshold, is_salted in ((input_bytes(stored), False), (input_bytes(stored) - 1, True)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+            salted_join(events, stored.select("key"), ["key"], spread_by=["id"]).explain(extended=True)
+        plan = capsys.readouterr().out
+        assert ("_salt" in plan, "strategy=broadcast" in plan) == (is_salted, not is_salted)
+
+
 def test_groups_form_across_long_chains_and_large_stars(spark):
     names = [f"n{no}" for no in random.Random(0).sample(range(900), 900)]
     chain, star, pairs = names[:300], names[300:600], list(zip(names[600::2], names[601::2]))

@@ -9,6 +9,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import fakes
 from tests.helpers import assert_same_rows, frame, tuples
@@ -21,16 +22,18 @@ from vivabench.models.hosted import hosted_embedder, hosted_scorer
 from vivabench.operators.cohorts import cohort
 from vivabench.operators.lookups import lookup_details
 from vivabench.operators.service_health import call_outcomes
-from vivabench.operators.services import ALL_SERVICES, LIBRARY_LOANS, Endpoint
+from vivabench.operators.services import ALL_SERVICES, LIBRARY_LOANS, Endpoint, Service
 from vivabench.plans.lookups import AS_OF
 from vivabench.sinks.workbooks import write_workbooks
 from vivabench.sources.calls import CallPolicy, Pacer
 from vivabench.sources.chat import LiveAssistant
 from vivabench.sources.lookup_services import LookupServices
+from vivabench.sources.record_feed import stream_pages
 from vivabench.sources.record_service import RecordService
 from vivabench.sources.trace_service import TraceService
 from vivabench.sources.transport import BasicLogin, FetchError, HttpTransport, Request, Token
 from vivabench.storage import Folder, Output
+from vivabench.streaming.records import RecordStream
 
 NO_WAIT = CallPolicy(backoff=0, concurrency=2)
 QUESTIONS = "script STRING, turn BIGINT, question STRING"
@@ -66,6 +69,20 @@ def test_the_cap_stops_fetching_but_never_cuts_a_page(spark, tmp_path, calls, re
     assert log.select("fetch_id").distinct().count() == 3
 
 
+def test_a_stream_follows_the_service_and_never_moves_past_a_failed_page(spark, tmp_path, calls):
+    def follow(total, **trouble):
+        stream = RecordStream(spark, tmp_path / "out")
+        pages = stream_pages(spark, paged(tmp_path, fakes.record_service(calls, total, **trouble)))
+        stream.start(pages).awaitTermination()
+        return stream.records().select("id")
+
+    assert_same_rows(follow(15), [(no,) for no in range(15)])
+    with pytest.raises(StreamingQueryException, match="No page came for offset 25"):
+        follow(30, down_from=25)
+    assert_same_rows(follow(30), [(no,) for no in range(30)])
+    assert set(calls.made()) == {0, 10, 15, 25} and calls.made().count(10) == 2
+
+
 @pytest.fixture
 def students(spark):
     open_record = {"estado_display_name": "ABIERTO", "id_ref_tipo_estudio": "10"}
@@ -103,6 +120,15 @@ def test_a_custom_lookup_is_fetched_like_the_built_in_ones(tmp_path, calls, stud
     assert_same_rows(found, [("1", None, 2, 1), *unanswered])
 
 
+def test_a_new_service_is_qualified_beside_the_built_in_ones(spark, tmp_path, students):
+    grants = Service("grants", matches=lambda payload, as_of: payload["becas"].length)
+    bodies = [("grants", "1", '{"becas":[1,2]}'), ("grants", "2", '{"becas":7}'), ("exams", "2", '{"becas":7}')]
+    rows = [(no, no, 1, kind, student, None, 0, 1, 200, None, body) for no, (kind, student, body) in enumerate(bodies)]
+    log = frame(spark, rows, "service_responses")
+    found = qualify_students(students, log, tmp_path, AS_OF, [*ALL_SERVICES, grants]).qualified
+    assert_same_rows(found.select("category", "student_id", "match_count"), [("grants", "1", 2), ("exams", "2", 1)])
+
+
 def test_live_questions_fail_alone_and_only_undelivered_ones_are_asked_again(spark, tmp_path, calls):
     texts = ["hola", "hola", "silence", "crash", "refuse once", None]
     questions = frame(spark, [("s", *row, "5") for row in enumerate(texts)], f"{QUESTIONS}, student_id STRING")

@@ -103,6 +103,16 @@ def test_the_record_schema_is_a_parameter(spark):
     assert tuples(found.select(*schema.fields, "bad_fields")) == expected
 
 
+def test_a_value_that_only_reads_like_text_is_refused_and_kept_as_it_came(spark):
+    values = ["1e400", "-1E-7", "1" * 45, "12.0", "false", '"1e400"', '"Infinity"', '"false"', '"{}"']
+    body = '{"data":[%s]}' % ",".join('{"title":%s}' % value for value in values)
+    pages = frame(spark, [{"fetch_id": 1, "fetched_at": START, "body": body}], "record_pages")
+    found = validate_records(pages, RecordSchema({"title": TEXT})).collect()
+    assert [row.title for row in found] == [None] * 5 + ["1e400", "Infinity", "false", "{}"]
+    assert [row.bad_fields for row in found] == ["title"] * 5 + [None] * 4
+    assert found[3].raw_record == '{"title":12.0}'
+
+
 def test_a_cohort_query_keeps_its_first_column_and_a_faulty_one_raises(spark):
     stored = frame(spark, [{"id": 1, "nombre_plan": '{a} "b"'}, {"id": 2}], "student_records")
     query = """SELECT id, "id" FROM expedientes WHERE "nombrePlan" = '{a} "b"' -- the plan\n;"""

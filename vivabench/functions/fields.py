@@ -7,8 +7,8 @@ from functools import partial
 from vivabench.functions.json_values import Json
 from vivabench.functions.text import SPACE
 
-# The first characters of numbers (an overflowing one reads Infinity), booleans, arrays and objects.
-_OPENS_OTHER_TYPES = "-0123456789Itf[{"
+# How arrays, objects, booleans and numbers read as text. A number that overflows reads Infinity.
+_LIKE_ANOTHER_TYPE = r"\A(?:[\[{]|(?:true|false|-?Infinity|-?[0-9.]+(?:[eE][+-]?[0-9]+)?)\z)"
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class Inbound:
     @property
     def string(self) -> str:
         """The value if it is a string."""
-        return f"IF(contains('{_OPENS_OTHER_TYPES}', left({self.text}, 1)), {self.json.string}, {self.text})"
+        return f"IF({self.text} RLIKE r'{_LIKE_ANOTHER_TYPE}', {self.json.string}, {self.text})"
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def _whole_number(value: Inbound, truncate: bool = False) -> str:
     plain = f"try_cast({value.text} AS BIGINT)"
     digits = rf"regexp_extract({value.text}, r'\A{SPACE}*([+-]?[0-9]+){SPACE}*\z')"
     is_whole = "true" if truncate else f"{value.json.cast('DOUBLE')} % 1 = 0"
-    return f"""CASE WHEN STRING({plain}) = {value.text} THEN {plain}
+    return f"""CASE WHEN STRING({plain}) <=> {value.text} THEN {plain}
         WHEN {value.json.string} IS NOT NULL THEN try_cast({digits} AS BIGINT)
         WHEN {is_whole} THEN {value.json.cast("BIGINT")} END"""
 

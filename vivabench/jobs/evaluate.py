@@ -11,7 +11,7 @@ from vivabench.models.inference import TextModel, apply_model, model_outputs
 from vivabench.operators.samples import TEXT_FIELDS, check_lines, samples_from_logs, valid_samples
 from vivabench.operators.scores import logged_scores, score, score_summary
 from vivabench.sources.sample_files import read_lines
-from vivabench.storage import Folder, Output, cached, materialize, publish_table, together
+from vivabench.storage import Folder, Output, materialize, publish_table, staged, together
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def score_fluency(
 def build_samples(messages: DataFrame, frames: DataFrame, questions: DataFrame, output: str | Folder) -> BuiltSamples:
     """Publish the logged answers as JSON Lines samples that ``evaluate`` can read."""
     spark = messages.sparkSession
-    with Output(spark, output).publish() as run, cached(samples_from_logs(messages, frames, questions)) as answered:
+    with Output(spark, output).publish() as run, staged(samples_from_logs(messages, frames, questions)) as answered:
         complete = answered.where("lacks IS NULL").drop("lacks")
         _, incomplete = together(
             spark,

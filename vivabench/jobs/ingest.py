@@ -11,7 +11,7 @@ from vivabench.operators.records import STUDENT_RECORD, accepted, rejected, upse
 from vivabench.operators.skew import salted_join
 from vivabench.sources.record_service import RecordService
 from vivabench.sources.transport import FetchError
-from vivabench.storage import Folder, Output, cached, write_tables
+from vivabench.storage import Folder, Output, staged, write_tables
 
 _POSITIONS = "load_id BIGINT, read_through BIGINT, next_offset BIGINT, closed_at TIMESTAMP"
 
@@ -54,7 +54,7 @@ def load_records(
 
     with output.publish() as run:
         pages = (run / "pages").write(page_outcomes(source if is_first_run else _unread(source, positions), record_cap))
-        with cached(validate_records(bodies_read(source, pages))) as inbound:
+        with staged(validate_records(bodies_read(source, pages))) as inbound:
             records, quarantine, _ = write_tables(
                 run,
                 records=upsert(stored, accepted(inbound)),

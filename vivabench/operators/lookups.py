@@ -79,11 +79,12 @@ def judge(current: DataFrame, services: Sequence[Service], as_of: datetime) -> D
     """Add each lookup's ``match_count`` and its ``stage``, one of ``STAGES``. Every body is parsed once."""
     accepted = _by_service(services, lambda service: service.accepts("http_status"), "false")
     matches = _by_service(services, lambda service: service.matches(DOCUMENT, as_of), "0")
+    match_count = f"IF({IS_JSON}, coalesce(BIGINT({matches}), 0), 0)"
     stage = f"""CASE WHEN match_count > 0 THEN 'qualified' WHEN {IS_JSON} THEN 'without_data'
         WHEN response_id IS NULL THEN 'not_asked' WHEN {accepted} THEN 'unreadable' ELSE 'failed' END"""
     return (
         parse_json(current, f"IF({accepted}, body, NULL)")
-        .selectExpr("*", f"{computed_once(f'IF({IS_JSON}, BIGINT({matches}), 0L)')} AS match_count")
+        .selectExpr("*", f"{computed_once(match_count)} AS match_count")
         .selectExpr("*", f"{stage} AS stage")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows, number_rows
 from vivabench.operators.set_cover import greedy_cover
+from vivabench.operators.skew import salted_join
 from vivabench.storage import materialize
 
 
@@ -34,14 +35,10 @@ def assign_students(questions: DataFrame, fit: DataFrame) -> DataFrame:
     candidates = materialize(fit.selectExpr("category AS topic", "student_id", "xxhash64(student_id) AS lot"))
     seats = number_rows(candidates, ["topic"], ["lot"], "seat", then_by=["student_id"])
     one_row_per_service = F.broadcast(summarize(candidates, ["topic"], candidates="count(1)"))
-    return (
-        number_rows(questions.selectExpr("question_id", "topic"), ["topic"], ["question_id"], "turn")
-        .join(one_row_per_service, "topic", "left")
-        # Questions without candidates keep their own number, which matches no seat and spreads them over the tasks.
-        .selectExpr("*", "coalesce((turn - 1) % candidates + 1, turn) AS seat")
-        .join(seats, ["topic", "seat"], "left")
-        .selectExpr("question_id", "topic", "coalesce(candidates, 0) AS candidates", "student_id")
-    )
+    turns = number_rows(questions.selectExpr("question_id", "topic"), ["topic"], ["question_id"], "turn")
+    dealt = turns.join(one_row_per_service, "topic", "left").selectExpr("*", "(turn - 1) % candidates + 1 AS seat")
+    seated = salted_join(dealt, seats, ["topic", "seat"], "left", spread_by=["question_id"])
+    return seated.selectExpr("question_id", "topic", "coalesce(candidates, 0) AS candidates", "student_id")
 
 
 def covering_roster(fit: DataFrame, eligible: DataFrame) -> DataFrame:

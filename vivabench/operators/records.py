@@ -85,10 +85,11 @@ def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) ->
     invalid element has a ``reason`` ('not_object' or 'bad_field'), its offending keys in ``bad_fields`` and its JSON
     in ``raw_record``. Use ``accepted`` and ``rejected`` to take the two kinds apart.
     """
+    has_stamp = f"contains(_written, '{_STAMP_KEY}') AND {_ELEMENT[_STAMP_KEY].is_present}"
     converted = _elements(pages, [*map(json_key, schema.fields), _STAMP_KEY]).selectExpr(
         "*",
         *[f"{kind.convert(_inbound(json_key(column)))} AS {column}" for column, kind in schema.fields.items()],
-        f"IF({_ELEMENT[_STAMP_KEY].is_present}, {iso_time(_inbound(_STAMP_KEY).text)}, fetched_at) AS api_fetched_at",
+        f"IF({has_stamp}, {iso_time(_inbound(_STAMP_KEY).text)}, fetched_at) AS api_fetched_at",
     )
     return converted.selectExpr("*", f"{computed_once(_bad_keys(schema))} AS _bad").selectExpr(
         *_ORIGIN,
@@ -106,10 +107,11 @@ def _elements(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     entries = f"""CAST(arrays_zip({DOCUMENT["data"].elements}, from_json(body, 'data ARRAY<STRING>').data)
         AS ARRAY<STRUCT<_element: VARIANT, _written: STRING>>)"""
     texts = f"from_json(entry._written, '{listed(f'{key} STRING' for key in keys)}')"
+    is_object = f"startswith(entry._written, '{{') AND {Json('entry._element').string} IS NULL"
     return (
         parse_json(pages, "body")
         .selectExpr("load_id", "page_offset", "fetch_id", "fetched_at", f"posexplode({entries}) AS (record_no, entry)")
-        .selectExpr("* EXCEPT (entry)", "entry.*", f"IF({Json('entry._element').is_object}, {texts}, NULL) AS _texts")
+        .selectExpr("* EXCEPT (entry)", "entry.*", f"IF({is_object}, {texts}, NULL) AS _texts")
     )
 
 
@@ -139,9 +141,9 @@ def rejected(validated: DataFrame) -> DataFrame:
 def upsert(stored: DataFrame, arrivals: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The stored table after each key's last arrival has replaced its whole row or been inserted.
 
-    ``order`` must tell all arrivals apart. An arrival with a null key is always inserted. Stored rows only pass
-    through an anti-join on the key, so a small load does not shuffle a large table. Those without a key go around
-    it, or they would all meet in one task.
+    ``order`` is a time followed by the columns of a place that no two arrivals share. An arrival with a null key is
+    always inserted. Stored rows only pass through an anti-join on the key, so a small load does not shuffle a large
+    table. Those without a key go around it, or they would all meet in one task.
     """
     winners = last_arrivals(arrivals, key, order).selectExpr(*stored.columns)
     untouched = stored.where(f"{key} IS NOT NULL").join(arrivals.selectExpr(key).distinct(), key, "left_anti")
@@ -149,8 +151,9 @@ def upsert(stored: DataFrame, arrivals: DataFrame, key: str = "id", order: Seque
 
 
 def last_arrivals(arrivals: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The last arrival of each key, and each arrival without a key once."""
-    return latest(arrivals, [key, *[f"IF({key} IS NULL, {column}, NULL)" for column in order]], order)
+    """The last arrival of each key. One without a key is known by its place instead, and kept once."""
+    places = [f"IF({key} IS NULL, {column}, NULL)" for column in order[1:]]
+    return latest(arrivals, [key, *places], order)
 
 
 def change_log(stored: DataFrame, arrivals: DataFrame, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:

@@ -17,7 +17,7 @@ from vivabench.functions.sql import listed
 
 SMALL_INPUT_BYTES = "spark.vivabench.skew.smallInputBytes"
 MIN_PIECE_ROWS = "spark.vivabench.skew.minPieceRows"
-_DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, MIN_PIECE_ROWS: 10_000}
+_DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, MIN_PIECE_ROWS: 10_000}
 
 _BUCKETS_PER_PARTITION = 16
 _PIECES_PER_PARTITION = 4
@@ -80,13 +80,15 @@ def salted_join(
 ) -> DataFrame:
     """Join many rows per key to few rows per key: inner, left, left_semi or left_anti.
 
-    The rows of a hot key are spread over several tasks by a hash of ``spread_by``, and only that key's lookup rows
-    are repeated. ``census`` is a cheaper table with the same spread of keys, for when ``facts`` is costly to compute.
+    A lookup whose files are under the session's broadcast threshold is broadcast. Otherwise the rows of a hot key
+    are spread over several tasks by a hash of ``spread_by``, and only that key's lookup rows are repeated. ``census``
+    is a cheaper table with the same spread of keys, for when ``facts`` is costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}.")
-    census = facts if census is None else census
-    hot = None if is_small(census) or _will_be_broadcast(lookup) else HotKeys.find(census, on)
+    if _fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    hot = HotKeys.find(facts if census is None else census, on)
     if not hot:
         return facts.join(lookup, list(on), how)
     spread = facts.selectExpr("*", f"{hot.salt(spread_by)} AS _salt")
@@ -109,9 +111,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    return input_bytes(lookup) <= lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -52,11 +52,16 @@ class RecordService:
             pages = min(remaining, self.policy.wave_size or remaining)
         return log.read(_LOG_SCHEMA).where(f"load_id = {self.load_id}")
 
+    def tries(self, offset: int, limit: int, pacer: Pacer) -> Iterator[dict]:
+        """The log rows, still without ids, of all the tries at one page."""
+        body = json.dumps({"offset": offset, "limit": limit})
+        request = Request("records", "POST", self.url, body, self.auth_header, self.policy.timeout)
+        page = {"load_id": self.load_id, "page_offset": offset, "page_limit": limit}
+        for attempt in attempts(self.transport, request, pacer):
+            yield {**attempt, **page, "fetched_at": attempt["requested_at"]}
+
     def _fetch_pages(self, ids: IdRange, offsets: Iterator[dict]) -> Iterator[dict]:
         pacer, fetch_ids = Pacer(self.policy), ids.for_this_task()
         for row in offsets:
-            body = json.dumps({"offset": row["id"], "limit": self.page_limit})
-            request = Request("records", "POST", self.url, body, self.auth_header, self.policy.timeout)
-            page = {"load_id": self.load_id, "page_offset": row["id"], "page_limit": self.page_limit}
-            for attempt in attempts(self.transport, request, pacer):
-                yield {**attempt, **page, "fetch_id": next(fetch_ids), "fetched_at": attempt["requested_at"]}
+            for attempt in self.tries(row["id"], self.page_limit, pacer):
+                yield {**attempt, "fetch_id": next(fetch_ids)}

@@ -116,8 +116,7 @@ class Output:
         (run / "_SUCCESS").touch()
         self._published.append(run)
         if self._keep and len(self._published) > self._keep:
-            superseded = self._published.pop(0)
-            superseded._files.delete(superseded._location, True)
+            _remove_own(self._published.pop(0))
 
     def _numbers(self) -> list[int]:
         return [int(name[4:]) for name in self.root.children() if re.fullmatch(r"run-\d{6,}", name)]
@@ -160,13 +159,19 @@ def materialize_counting(rows: DataFrame, /, **amounts: str) -> tuple[DataFrame,
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several results are written from them. Lost blocks are recomputed."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block in which several results are written from the same rows."""
+    folder = scratch(rows.sparkSession)
     try:
-        yield rows
+        yield (folder / "rows").write(rows)
     finally:
-        rows.unpersist()
+        _remove_own(folder)
+
+
+def _remove_own(folder: Folder) -> None:
+    """Remove a folder that this process has named and created itself."""
+    folder._files.delete(folder._location, True)
+    folder._files.cancelDeleteOnExit(folder._location)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -15,7 +15,7 @@ from vivabench.operators.records import (
     upsert,
     validate_records,
 )
-from vivabench.storage import Folder, cached, together
+from vivabench.storage import Folder, staged, together
 from vivabench.streaming.runner import start_stream
 from vivabench.streaming.tables import MergedTable
 
@@ -59,7 +59,7 @@ class RecordStream:
         return self._quarantine.read()
 
     def load_batch(self, pages: DataFrame, batch_id: int) -> None:
-        with cached(validate_records(latest(pages, ["fetch_id"], ["fetched_at"]), self._schema)) as inbound:
+        with staged(validate_records(latest(pages, ["fetch_id"], ["fetched_at"]), self._schema)) as inbound:
             arrivals = accepted(inbound).selectExpr(
                 *self._schema.table_columns, "created_at AS fetched_at", "fetch_id", "record_no"
             )

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vivabench.functions.vectors import scaled_down, scaled_up
 from vivabench.operators.grouping import summarize
 from vivabench.operators.samples import bad_lines, check_lines, valid_samples
 from vivabench.operators.scores import score
 from vivabench.sources.tables import SCHEMAS
-from vivabench.storage import Folder, Output, cached, together
+from vivabench.storage import Folder, Output, staged, together
 from vivabench.streaming.runner import start_stream
 from vivabench.streaming.tables import MergedTable
 
@@ -16,6 +17,7 @@ _SUMMARY = """release_no INT, samples BIGINT, indexed_samples BIGINT, mean_data_
     mean_integration_index DOUBLE, last_scored_at TIMESTAMP"""
 _TOTALS = """release_no INT, samples BIGINT, compared_samples BIGINT, indexed_samples BIGINT, similarity_sum DOUBLE,
     scaled_index_sum DOUBLE, last_scored_at TIMESTAMP, batch_id BIGINT"""
+_QUARANTINE = f"{SCHEMAS['sample_lines']}, line_status STRING"
 _ADDITIVE = ("samples", "compared_samples", "indexed_samples", "similarity_sum", "scaled_index_sum")
 
 
@@ -28,7 +30,7 @@ class RunningScores:
     def __init__(self, spark: SparkSession, folder: str | Folder):
         self._folder = Folder(spark, folder)
         self._summary = Output(spark, self._folder / "summary", keep=3)
-        self._quarantine = MergedTable(self._folder / "quarantine", f"{SCHEMAS['sample_lines']}, line_status STRING")
+        self._quarantine = MergedTable(self._folder / "quarantine", _QUARANTINE)
 
     def start(self, lines: DataFrame, outputs: DataFrame, interval: str | None = None) -> StreamingQuery:
         checked = check_lines(lines)
@@ -48,12 +50,12 @@ class RunningScores:
         return self._quarantine.read()
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            bad = batch.where("line_status IS NOT NULL")
+        with staged(batch) as rows:
+            bad = rows.where("line_status IS NOT NULL").selectExpr(*StructType.fromDDL(_QUARANTINE).names)
             together(
-                batch.sparkSession,
-                lambda: self._add_scores(batch.where("line_status IS NULL"), batch_id),
-                lambda: self._quarantine.upsert(bad.selectExpr(*self.quarantine().columns)),
+                rows.sparkSession,
+                lambda: self._add_scores(rows.where("line_status IS NULL"), batch_id),
+                lambda: self._quarantine.upsert(bad),
             )
 
     def _add_scores(self, scores: DataFrame, batch_id: int) -> None:
