@@ -13,7 +13,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = local_session(options=jvm)
+    # Every task gets a second attempt, as on a cluster.
+    session = local_session("*,2", jvm)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -2,12 +2,13 @@
 
 import json
 import sys
+import time
 import uuid
 from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from vivabench.sources.transport import Response
 
@@ -131,3 +132,16 @@ def model_host(calls):
         return Response(200, json.dumps({"data": items[::-1], "choices": items[::-1]}))
 
     return transport
+
+
+def dies_once(calls):
+    """A step for ``mapInArrow`` that passes its rows on and then loses its task's first attempt."""
+
+    def step(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            calls.note("lost")
+            time.sleep(2)
+            raise ConnectionAbortedError("the executor was lost")
+
+    return step

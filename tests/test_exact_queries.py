@@ -6,10 +6,10 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from tests.brute_force import conversations, lookups, records, scoring, traces
+from tests.brute_force import campaigns, conversations, lookups, records, scoring, traces
 from tests.helpers import AS_IF_LARGE, assert_same_rows, given_data, load_tables, tuples
 from vivabench.cli import named_queries
-from vivabench.plans import sql
+from vivabench.plans.statements import sql_statements
 from vivabench.session import settings
 from vivabench.sources.tables import SCHEMAS
 
@@ -17,7 +17,7 @@ QUERIES = named_queries()
 BRUTE_FORCE = {
     name: getattr(module, name)
     for name in QUERIES
-    for module in (records, lookups, conversations, traces, scoring)
+    for module in (records, lookups, conversations, campaigns, traces, scoring)
     if hasattr(module, name)
 }
 
@@ -53,7 +53,7 @@ def test_query_gives_the_right_rows(results, odd_dir, name, tables):
     assert expected
     found = results[tables, name].result()
     assert_same_rows(found, expected)
-    if statement := sql.statements().get(name):
+    if statement := sql_statements().get(name):
         stated = run_sql(statement, data_dir)
         assert stated.column_names == found.column_names
         assert_same_rows(found, tuples(stated))

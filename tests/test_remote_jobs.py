@@ -1,4 +1,7 @@
-"""The jobs against in-process services: retries, stored logs, reruns and failures."""
+"""The jobs against in-process services: retries, stored logs, reruns and failures.
+
+All students, questions and replies are made up for the tests.
+"""
 
 import json
 import math

@@ -1,4 +1,7 @@
-"""What the jobs leave in their output folders, and how they behave on a rerun or after a failure."""
+"""What the jobs leave in their output folders, and how they behave on a rerun or after a failure.
+
+The pages, answers and lines that the tests write out are made up.
+"""
 
 import json
 import random

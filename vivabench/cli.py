@@ -15,7 +15,7 @@ from vivabench.jobs.traces import export_observations
 from vivabench.operators.cohorts import OPEN_STUDIES
 from vivabench.operators.pages import RECORD_CAP
 from vivabench.operators.services import ALL_SERVICES, services_named
-from vivabench.plans import conversations, lookups, records, responses, scoring, streams, traces
+from vivabench.plans import campaigns, conversations, lookups, records, responses, scoring, streams, traces
 from vivabench.sources.chat import RecordedAssistant
 from vivabench.sources.tables import read_table, read_tables
 from vivabench.storage import Folder, publish_table
@@ -25,7 +25,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``vivabench.plans``."""
     return {
         name: function
-        for module in (records, lookups, responses, conversations, traces, scoring, streams)
+        for module in (records, lookups, responses, conversations, campaigns, traces, scoring, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

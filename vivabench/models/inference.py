@@ -49,11 +49,11 @@ class TextModel:
     def _call_in_batches(self, rows: Iterator[dict]) -> Iterator[dict]:
         pacer = Pacer(self.policy)
         while batch := list(itertools.islice(rows, self.batch_size)):
-            yield from self._call_batch(batch, pacer)
+            yield from self._call_batch(batch, pacer, self.policy.retries)
 
-    def _call_batch(self, batch: list[dict], pacer: Pacer) -> list[dict]:
-        """A batch that keeps failing is halved until the texts at fault stand alone."""
-        for _ in pacer.tries():
+    def _call_batch(self, batch: list[dict], pacer: Pacer, retries: int = 0) -> list[dict]:
+        """A batch that keeps failing is halved, with one try per part, until the texts at fault stand alone."""
+        for _ in itertools.islice(pacer.tries(), retries + 1):
             try:
                 results = zip(batch, self.call([row["text"] for row in batch]), strict=True)
                 return [{**row, "numbers": np.asarray(numbers, np.float64).ravel()} for row, numbers in results]

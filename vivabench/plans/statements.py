@@ -6,7 +6,7 @@ Queries that read JSON have none, because DuckDB accepts text that is not JSON b
 from importlib import resources
 
 
-def statements() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """The SQL text by query name. It expects the bench tables as views under their own names."""
-    files = sorted(resources.files(__name__).iterdir(), key=lambda file: file.name)
+    files = sorted(resources.files(__package__).iterdir(), key=lambda file: file.name)
     return {file.name.removesuffix(".sql"): file.read_text() for file in files if file.name.endswith(".sql")}
