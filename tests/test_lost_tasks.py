@@ -39,9 +39,8 @@ def test_the_chat_log_holds_each_question_once(spark, tmp_path, questions, losse
     assert log.frames().select("frame_id").distinct().count() == log.frames().count() == 120
 
 
-def test_a_repeated_workbook_task_writes_the_same_files_again(spark, tmp_path):
-    rows = spark.range(40, numPartitions=2).selectExpr("concat('q', id) AS question")
-    for attempt in (rows, rows.sortWithinPartitions("question", ascending=False)):
-        write_workbooks(attempt, Folder(spark, tmp_path), ["question"], max_rows=8)
+def test_workbooks_hold_each_row_once(spark, tmp_path, questions, losses):
+    assert write_workbooks(questions, Folder(spark, tmp_path / "out"), ["question"], max_rows=2) == 40
+    assert len(losses.made()) == 2
     back = read_columns(workbook_files(spark, str(tmp_path)), ["question"])
     assert_same_rows(back.selectExpr("cells[0]"), [(f"q{no}",) for no in range(40)])

@@ -132,8 +132,10 @@ def test_workbooks_roll_over_at_the_row_limit_and_give_back_every_text(spark, tm
     back = read_columns(workbook_files(spark, str(folder)), ["no", "text"]).collect()
     assert sorted(row.cells for row in back) == sorted([str(no), text] for no, text in enumerate(TEXTS))
     assert all(row.row_no <= 5 and f"side={int(row.cells[0]) % 2}" in row.file_path for row in back)
-    sheets = [zipfile.ZipFile(path).read("xl/worksheets/sheet1.xml") for path in folder.glob("*/*.xlsx")]
-    assert not any(b"<f>" in sheet for sheet in sheets)
+    assert list(tmp_path.iterdir()) == [folder]
+    for path in folder.glob("*/*.xlsx"):
+        assert b"<f>" not in zipfile.ZipFile(path).read("xl/worksheets/sheet1.xml")
+        assert path.read_bytes()[-23:-19] == b"PK\x05\x06" and zipfile.ZipFile(path).comment == b"\n"
 
 
 @pytest.mark.parametrize("first", ["hola", "\ufeffhola"])

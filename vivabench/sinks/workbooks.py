@@ -6,20 +6,21 @@ import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from functools import partial
-from urllib.parse import quote
+from operator import itemgetter
 
-import pyarrow.fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from vivabench.sources.calls import map_rows
-from vivabench.storage import Folder
+from vivabench.storage import Folder, temporary
 
 # The limits of the file format.
 MAX_SHEET_ROWS = 1_048_576
 MAX_CELL_LENGTH = 32_767
 
-_MAX_SHEET_BYTES = 256 << 20
+_MAX_SHEET_BYTES = 128 << 20
+
+# The text writer ends each file with a line end. Every archive declares it as its comment, and so stays well-formed.
+_LINE_END = "\n"
 
 # The fixed parts of a workbook with one tab.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -41,7 +42,7 @@ _PARTS = {
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Markup, characters that XML cannot hold, and underscores that would be read as the start of an escape.
-_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9a-fA-F]{4})")
+_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 
 
 def write_workbooks(
@@ -49,35 +50,36 @@ def write_workbooks(
 ) -> int:
     """Write workbooks with ``columns`` as headers, in one subfolder per value of ``by``; return the number of files.
 
-    Cells are always text, never formulas, and are cut at the cell limit. Without rows nothing is written. Each task
-    sorts its rows and names its files only once they are complete, so a retry writes the same files again.
+    Cells are always text, never formulas, and are cut at the cell limit. Without rows nothing is written.
+
+    Tasks build the workbooks, and Spark's text writer stores them one to a file. That gives them its commit protocol
+    on any file system; they only have to be given their proper names afterwards.
     """
     cells = [f"left(coalesce(STRING({column}), ''), {MAX_CELL_LENGTH}) AS {column}" for column in columns]
-    rows = rows.selectExpr(*cells, f"STRING({by or 'NULL'}) AS _group")
-    work = partial(_write_files, folder.uri, list(columns), by, max_rows)
-    return map_rows(rows.sortWithinPartitions("_group", *columns), work, "file_path STRING").count()
-
-
-def _write_files(uri: str, columns: list[str], by: str | None, max_rows: int, rows: Iterator[dict]) -> Iterator[dict]:
-    files, root = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    task = TaskContext.get()
-    for value, group in itertools.groupby(rows, lambda row: row["_group"]):
-        folder = f"{root}/{by}={quote(str(value), safe='')}" if by else root
-        files.create_dir(folder)
+    grouped = rows.selectExpr(*cells, f"STRING({by or 'NULL'}) AS _group").sortWithinPartitions("_group")
+    books = map_rows(grouped, partial(_workbooks, list(columns), max_rows), "name STRING, content BINARY", batch_rows=1)
+    with temporary(folder.parent) as unnamed:
+        writer = books.selectExpr(f"name AS {by or 'name'}", "STRING(content)").write.partitionBy(by or "name")
+        writer.option("maxRecordsPerFile", 1).text(unnamed.path, compression="none", lineSep=_LINE_END)
+        files = unnamed.matching("*/part-*")
+        for file in files:
+            file.move_to((folder / file.parent.name if by else folder) / file.name.replace(".txt", ".xlsx"))
+    return len(files)
+
+
+def _workbooks(columns: list[str], max_rows: int, rows: Iterator[dict]) -> Iterator[dict]:
+    for name, group in itertools.groupby(rows, itemgetter("_group")):
         lines = ([row[column] for column in columns] for row in group)
-        for file_no, first_line in enumerate(lines):
-            name = f"part-{task.partitionId():05d}-{file_no:03d}"
-            unfinished = f"{folder}/.{name}.{task.taskAttemptId()}"
-            with files.open_output_stream(unfinished) as stream:
-                stream.write(_workbook(itertools.islice(itertools.chain([columns, first_line], lines), max_rows)))
-            files.move(unfinished, f"{folder}/{name}.xlsx")
-            yield {"file_path": f"{folder}/{name}.xlsx"}
+        for first_line in lines:
+            content = _workbook(itertools.islice(itertools.chain([columns, first_line], lines), max_rows))
+            yield {"name": name, "content": content.removesuffix(_LINE_END.encode())}
 
 
 def _workbook(lines: Iterator[list[str]]) -> bytes:
     """A workbook of the next lines. It stops taking them once it is large."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.comment = _LINE_END.encode()
         for path, text in _PARTS.items():
             archive.writestr(path, text)
         with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:

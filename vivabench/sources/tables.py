@@ -67,5 +67,5 @@ def _over_idle_cores(rows: DataFrame, files: DataFrame) -> DataFrame:
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if tasks <= 2 or size > cores * _MAX_ROW_GROUP_BYTES:
         return rows
-    busy = files.selectExpr("spark_partition_id()").distinct().count()
-    return rows.repartition(tasks) if 2 * busy < tasks else rows
+    first_of_each_split = files.selectExpr(f"monotonically_increasing_id() % {1 << 33} AS place").where("place = 0")
+    return rows.repartition(tasks) if 2 * len(first_of_each_split.collect()) < tasks else rows

@@ -6,6 +6,7 @@ A job never overwrites anything. Each run gets the next numbered folder of its o
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -37,9 +38,8 @@ class Folder:
         return self.path.rpartition("/")[2]
 
     @property
-    def uri(self) -> str:
-        """The path with its file system spelled out."""
-        return self._files.makeQualified(self._location).toUri().toASCIIString()
+    def parent(self) -> Folder:
+        return Folder(self.spark, posixpath.dirname(self.path) or ".")
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -50,6 +50,18 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def matching(self, pattern: str) -> list[Folder]:
+        """The paths below the folder that match a glob pattern."""
+        found = self._files.globStatus((self / pattern)._location) or []
+        return [Folder(self.spark, entry.getPath().toString()) for entry in found]
+
+    def move_to(self, target: Folder) -> None:
+        """Give this path a new name that is not yet taken, on the same file system."""
+        if not target.parent.exists():
+            self._files.mkdirs(target.parent._location)
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"Could not move {self} to {target}.")
+
     def usage(self) -> tuple[int, int]:
         """The number of files and of bytes below the folder."""
         if not self.exists():
@@ -132,6 +144,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def scratch(spark: SparkSession) -> Folder:
     """A new folder under ``spark.checkpoint.dir``, which outlives executors and goes when the application ends."""
+    folder = _shared_folder(spark) / f"vivabench-{uuid.uuid4().hex}"
+    folder._files.mkdirs(folder._location)
+    folder._files.deleteOnExit(folder._location)
+    return folder
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -139,10 +158,7 @@ def scratch(spark: SparkSession) -> Folder:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="vivabench-"))
         shared = context.getCheckpointDir()
-    folder = Folder(spark, shared) / f"vivabench-{uuid.uuid4().hex}"
-    folder._files.mkdirs(folder._location)
-    folder._files.deleteOnExit(folder._location)
-    return folder
+    return Folder(spark, shared)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -161,9 +177,16 @@ def materialize_counting(rows: DataFrame, /, **amounts: str) -> tuple[DataFrame,
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block in which several results are written from the same rows."""
-    folder = scratch(rows.sparkSession)
+    with temporary(_shared_folder(rows.sparkSession)) as folder:
+        yield folder.write(rows)
+
+
+@contextmanager
+def temporary(parent: Folder) -> Iterator[Folder]:
+    """A new folder of a unique name under ``parent``, which is removed again after the block."""
+    folder = parent / f"unfinished-{uuid.uuid4().hex}"
     try:
-        yield (folder / "rows").write(rows)
+        yield folder
     finally:
         _remove_own(folder)
 
@@ -171,7 +194,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 def _remove_own(folder: Folder) -> None:
     """Remove a folder that this process has named and created itself."""
     folder._files.delete(folder._location, True)
-    folder._files.cancelDeleteOnExit(folder._location)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
