@@ -1,3 +1,5 @@
+from contextlib import chdir
+
 import pytest
 
 from tests.helpers import AS_IF_LARGE, add_file, given_data
@@ -7,14 +9,15 @@ from vivabench.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Tests run many small plans once each, so the JVM's quick compiler is the faster one.
     jvm = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    # Every task gets a second attempt, as on a cluster.
-    session = local_session("*,2", jvm)
+    # As on a cluster, tasks get a second attempt and run in a folder from which they cannot import the package.
+    with chdir(tmp_path_factory.mktemp("executors")):
+        session = local_session("*,2", jvm)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -16,10 +16,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests import fakes
 from tests.helpers import assert_same_rows, frame, tuples
-from vivabench.jobs.converse import ask_questions, ask_workbooks, run_scripts
+from vivabench.jobs.converse import ask_questions, ask_workbooks, run_sessions
 from vivabench.jobs.evaluate import Models, embed_samples, evaluate
-from vivabench.jobs.ingest import load_records
-from vivabench.jobs.qualify import qualify_students
+from vivabench.jobs.ingest import load_records, scan_pages
+from vivabench.jobs.qualify import publish_backlog, qualify_students, run_calls
 from vivabench.jobs.traces import export_observations
 from vivabench.models.hosted import hosted_embedder, hosted_scorer
 from vivabench.operators.cohorts import cohort
@@ -65,6 +65,13 @@ def test_a_load_ended_by_a_failed_page_is_reported_and_resumed(spark, tmp_path,
     assert tuples(resumed.audit.select("stop_reason", "records_inserted", "next_offset")) == [("short", 15, 35)]
 
 
+def test_a_scan_of_the_service_tells_a_failed_load_from_a_complete_one(spark, tmp_path, calls):
+    scan = scan_pages(spark, paged(tmp_path, fakes.record_service(calls, 25, down_from=20)))
+    assert_same_rows(scan.pages.select("page_offset", "record_count", "total_count"), [(0, 10, 25), (10, 10, 25)])
+    assert tuples(scan.failed_loads) == [(1, "failed", 20)]
+    assert scan_pages(spark, paged(tmp_path, fakes.record_service(calls, 25))).failed_loads.isEmpty()
+
+
 @pytest.mark.parametrize("reports_total", [True, False])
 def test_the_cap_stops_fetching_but_never_cuts_a_page(spark, tmp_path, calls, reports_total):
     log = paged(tmp_path, fakes.record_service(calls, 100, reports_total=reports_total)).fetch(spark, record_cap=15)
@@ -115,6 +122,16 @@ def test_live_qualification_follows_plans_retries_and_repeats_no_finished_call(s
     assert fakes.SECRET not in str(log)
 
 
+def test_a_published_backlog_is_the_input_of_the_next_run(spark, tmp_path, calls, students):
+    catalog = {"exams": Endpoint("GET", "https://example.invalid/{id}")}
+    live = LookupServices(fakes.lookup_services(calls), catalog, tmp_path / "log", NO_WAIT)
+    reachable = students.where("id_ref_integracion_alumno <> '4'")
+    live.call(publish_backlog(reachable, live.log(spark), tmp_path / "due", AS_OF).where("category = 'exams'"), AS_OF)
+    ends = run_calls(live, cohort(reachable), AS_OF, [Service("exams")]).select("student_id", "outcome")
+    assert_same_rows(ends, [("1", "ok"), ("2", "ok"), ("3", "http_error")])
+    assert len(calls.made()) == 4
+
+
 def test_a_custom_lookup_is_fetched_like_the_built_in_ones(tmp_path, calls, students):
     live = LookupServices(fakes.lookup_services(calls), {}, tmp_path / "log", NO_WAIT)
     log = live.refresh(cohort(students).where("student_id <> '2'"), [LIBRARY_LOANS], AS_OF)
@@ -163,7 +180,7 @@ def test_live_scripts_are_sent_in_order_and_once(spark, tmp_path, calls):
     rows = [("a", 2, "tres"), ("b", 0, "silence"), ("a", 0, "uno"), ("a", 1, "dos\ny medio")]
     assistant = LiveAssistant(partial(fakes.EchoingChat, calls), "tester", release_no=1)
     for _ in range(2):
-        sessions = run_scripts(frame(spark, rows, QUESTIONS), assistant, tmp_path / "out", pause=0.2, concurrency=2)
+        sessions = run_sessions(assistant, tmp_path / "out", frame(spark, rows, QUESTIONS), pause=0.2, concurrency=2)
     assert len(calls.made()) == 4
     pairs = [(1, "uno", "UNO"), (2, "dos\ny medio", "DOS\nY MEDIO"), (3, "tres", "TRES"), (1, "silence", None)]
     assert_same_rows(sessions.pairs.select("turn_no", "question", "answer"), pairs)

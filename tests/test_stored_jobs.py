@@ -203,8 +203,9 @@ def test_the_command_line_publishes_a_run(spark, tmp_path, command, table):
     assert not spark.read.parquet((Output(spark, tmp_path).latest() / table).path).isEmpty()
 
 
-def test_the_command_line_creates_a_missing_record_table(spark, tmp_path, capsys):
-    add_file(tmp_path, "record_pages", [page(1, 0, [{"id": 1}])])
-    cli.main(["ingest", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
+def test_the_command_line_creates_a_missing_record_table_and_reports_a_failed_load(spark, tmp_path, capsys):
+    add_file(tmp_path, "record_pages", [page(1, 0, [{"id": 1}], limit=1), (2, 1, 1, 1, START, 503, None)])
+    with pytest.raises(SystemExit, match="Load 1 failed at offset 1"):
+        cli.main(["ingest", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
     assert "total_records" in capsys.readouterr().out
     assert tuples(Output(spark, tmp_path / "out").read("records", "id BIGINT")) == [(1,)]

@@ -18,6 +18,7 @@ from vivabench.operators.services import ALL_SERVICES, services_named
 from vivabench.plans import campaigns, conversations, lookups, records, responses, scoring, streams, traces
 from vivabench.sources.chat import RecordedAssistant
 from vivabench.sources.tables import read_table, read_tables
+from vivabench.sources.transport import FetchError
 from vivabench.storage import Folder, publish_table
 
 
@@ -42,7 +43,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     initial = read_table(spark, args.data, "student_records") if has_records else None
     pages = read_table(spark, args.data, "record_pages")
     result = ingest.load_records(spark, pages, args.output, args.record_cap, initial)
-    result.report.show(100, truncate=False)
+    result.report.orderBy("figure", "label").show(100, truncate=False)
     result.raise_if_failed()
 
 
@@ -63,7 +64,8 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sessions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pair the questions and replies of the recorded scripted sessions."""
-    converse.pair_sessions(*read_tables(spark, args.data, "sent_messages", "chat_frames"), args.output).unequal.show()
+    assistant = RecordedAssistant(*read_tables(spark, args.data, "sent_messages", "chat_frames"))
+    converse.run_sessions(assistant, args.output).unequal.show()
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,5 +112,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.run is None:
         for name, query in named_queries().items():
             print(f"{name:34}{query.__doc__}")
-    else:
+        return
+    try:
         args.run(SparkSession.builder.appName("vivabench").getOrCreate(), args)
+    except FetchError as error:
+        raise SystemExit(str(error)) from error

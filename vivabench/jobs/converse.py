@@ -20,7 +20,7 @@ from vivabench.sinks.text_lines import write_answer_lines
 from vivabench.sinks.workbooks import write_workbooks
 from vivabench.sources.chat import CONCURRENCY, QUESTION_KEY, SESSION_PAUSE, ChatLog, LiveAssistant, RecordedAssistant
 from vivabench.sources.workbooks import question_cells, read_columns, unusable_files, workbook_files
-from vivabench.storage import Folder, Output, together, write_tables
+from vivabench.storage import Folder, Output, publish_table, together, write_tables
 
 ANSWER_COLUMNS = ("question", "answer")
 
@@ -119,26 +119,30 @@ def ask_question_bank(
     return ask_questions(questions, assistant, output, concurrency)
 
 
-def run_scripts(
-    scripts: DataFrame,
-    assistant: LiveAssistant,
+def run_sessions(
+    assistant: LiveAssistant | RecordedAssistant,
     output: str | Folder,
+    scripts: DataFrame | None = None,
     pause: float = SESSION_PAUSE,
     concurrency: int = CONCURRENCY,
 ) -> Sessions:
-    """Send each script through a conversation of its own, then ``pair_sessions``.
+    """Pair each session's questions and replies by position, and publish them as a table and as text.
 
-    Messages and raw frames are kept in ``output/log``. A rerun sends only the scripts of which nothing was delivered.
+    Recordings bring their own sessions. A live assistant is sent each of the ``scripts`` through a conversation of
+    its own, logged in ``output/log``; a rerun sends only the scripts of which nothing was delivered.
     """
+    if isinstance(assistant, RecordedAssistant) != (scripts is None):
+        raise ValueError("A live assistant needs scripts, and recordings take none.")
+    if scripts is None:
+        return _publish_sessions(assistant.messages, assistant.frames, output)
     log = ChatLog(Folder(scripts.sparkSession, output) / "log")
     played = log.messages().where(f"ask_mode = 'session' AND {DELIVERED}").selectExpr("script").distinct()
     pending = salted_join(scripts, played, ["script"], "left_anti", spread_by=["turn"])
     assistant.ask_in_sessions(pending, log, concurrency, pause)
-    return pair_sessions(log.messages(), log.frames(), output)
+    return _publish_sessions(log.messages(), log.frames(), output)
 
 
-def pair_sessions(messages: DataFrame, frames: DataFrame, output: str | Folder) -> Sessions:
-    """Pair the recorded sessions' questions and replies by position, and publish them as a table and as text."""
+def _publish_sessions(messages: DataFrame, frames: DataFrame, output: str | Folder) -> Sessions:
     with Output(messages.sparkSession, output).publish() as run:
         pairs, quarantine = write_tables(
             run,
@@ -153,6 +157,11 @@ def pair_sessions(messages: DataFrame, frames: DataFrame, output: str | Folder)
     return Sessions(run, pairs, unequal, quarantine)
 
 
+def publish_skipped_frames(frames: DataFrame, output: str | Folder) -> DataFrame:
+    """Publish the frames that listeners skip, with the reason and their original bytes."""
+    return publish_table(skipped_frames(frames), output, "quarantine")
+
+
 def export_text(messages: DataFrame, frames: DataFrame, output: str | Folder) -> DataFrame:
     """Publish the answers of the scripted sessions, one per line, and return the lines as read back."""
     replies = session_timeline(messages, frames).selectExpr("conversation_id", "reply_no AS turn_no", "answer")

@@ -1,21 +1,51 @@
 """Loading paged records into the record table."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from vivabench.operators import pages
 from vivabench.operators.grouping import summarize
-from vivabench.operators.pages import NEXT_OFFSET, RECORD_CAP, audit_loads, bodies_read, page_outcomes
 from vivabench.operators.record_stats import table_report
-from vivabench.operators.records import STUDENT_RECORD, accepted, rejected, upsert, validate_records
+from vivabench.operators.records import STUDENT_RECORD, RecordSchema, accepted, rejected, upsert, validate_records
 from vivabench.operators.skew import salted_join
 from vivabench.sources.record_service import RecordService
 from vivabench.sources.transport import FetchError
-from vivabench.storage import Folder, Output, staged, write_tables
+from vivabench.storage import Folder, Output, materialize, publish_table, staged, together
+
+logger = logging.getLogger(__name__)
 
 _POSITIONS = "load_id BIGINT, read_through BIGINT, next_offset BIGINT, closed_at TIMESTAMP"
 
 
+@dataclass(frozen=True)
+class Scan:
+    """A page log and what a sequential reader makes of each of its pages."""
+
+    log: DataFrame
+    outcomes: DataFrame
+
+    @property
+    def pages(self) -> DataFrame:
+        """The pages that are read."""
+        return pages.pages_read(self.outcomes)
+
+    @property
+    def failed_loads(self) -> DataFrame:
+        """The loads that a failed page has ended, which must not be taken for complete."""
+        return pages.load_endings(self.outcomes).where("stop_reason = 'failed'")
+
+    def validated(self, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
+        """Every element of the pages read, valid or not."""
+        return validate_records(pages.bodies_read(self.log, self.outcomes), schema)
+
+    def stored(self) -> "Scan":
+        """The same scan with its outcomes computed once, for when they are read several times."""
+        return Scan(self.log, materialize(self.outcomes))
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """The tables of one run: all records, this run's rejects, one audit row per load, and the table's figures."""
@@ -32,11 +62,28 @@ class LoadResult:
             raise FetchError(f"Load {failed.load_id} failed at offset {failed.next_offset}; see {self.run}/audit.")
 
 
+def scan_pages(spark: SparkSession, source: DataFrame | RecordService, record_cap: int = pages.RECORD_CAP) -> Scan:
+    """Read a page log, or fetch one from the service, up to each load's first failed, empty or short page."""
+    log = source.fetch(spark, 0, record_cap) if isinstance(source, RecordService) else source
+    return Scan(log, pages.page_outcomes(log, record_cap))
+
+
+def publish_quarantine(scan: Scan, output: str | Folder) -> DataFrame:
+    """Publish a scan's rejected records without loading anything."""
+    return publish_table(rejected(scan.validated()), output, "quarantine")
+
+
+def publish_audit(scan: Scan, output: str | Folder) -> DataFrame:
+    """Publish the audit of a scan's loads without loading anything."""
+    scan = scan.stored()
+    return publish_table(pages.audit_loads(scan.outcomes, rejected(scan.validated())), output, "audit")
+
+
 def load_records(
     spark: SparkSession,
     source: DataFrame | RecordService,
     target: str | Folder,
-    record_cap: int = RECORD_CAP,
+    record_cap: int = pages.RECORD_CAP,
     initial: DataFrame | None = None,
 ) -> LoadResult:
     """Read pages from a log or a service, validate their records and upsert the valid ones into ``target``.
@@ -52,19 +99,32 @@ def load_records(
         saved = positions.where(f"load_id = {source.load_id}").first()
         source = source.fetch(spark, saved.next_offset if saved else 0, record_cap)
 
-    with output.publish() as run:
-        pages = (run / "pages").write(page_outcomes(source if is_first_run else _unread(source, positions), record_cap))
-        with staged(validate_records(bodies_read(source, pages))) as inbound:
-            records, quarantine, _ = write_tables(
-                run,
-                records=upsert(stored, accepted(inbound)),
-                quarantine=rejected(inbound),
-                positions=_advance(positions, pages),
-            )
-        audit, report = write_tables(run, audit=audit_loads(pages, quarantine), report=table_report(records))
+    unread = source if is_first_run else _unread(source, positions)
+    scan = Scan(source, pages.page_outcomes(unread, record_cap)).stored()
+    with output.publish() as run, staged(scan.validated()) as inbound:
+        (records, report), (quarantine, audit), _ = together(
+            spark,
+            lambda: _write_records(upsert(stored, accepted(inbound)), run),
+            lambda: _write_accounts(scan, rejected(inbound), run),
+            lambda: (run / "positions").write(_advance(positions, scan.outcomes)),
+        )
     return LoadResult(run, records, quarantine, audit, report)
 
 
+def _write_records(merged: DataFrame, run: Folder) -> tuple[DataFrame, DataFrame]:
+    records = (run / "records").write(merged)
+    return records, (run / "report").write(table_report(records))
+
+
+def _write_accounts(scan: Scan, rejects: DataFrame, run: Folder) -> tuple[DataFrame, DataFrame]:
+    quarantine, failures = (run / "quarantine").write(rejects), Observation()
+    audit = pages.audit_loads(scan.outcomes, quarantine)
+    audit = (run / "audit").write(audit.observe(failures, F.expr("count_if(stop_reason = 'failed') AS loads")))
+    if failures.get["loads"]:
+        logger.warning("%d loads were ended by a failed page; see %s/audit.", failures.get["loads"], run)
+    return quarantine, audit
+
+
 def _unread(log: DataFrame, positions: DataFrame) -> DataFrame:
     """The log rows beyond each load's position. After a short page, only those fetched since then count."""
     return salted_join(log, positions, ["load_id"], "left", spread_by=["fetch_id"]).where(
@@ -72,12 +132,12 @@ def _unread(log: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def _advance(positions: DataFrame, pages: DataFrame) -> DataFrame:
+def _advance(positions: DataFrame, outcomes: DataFrame) -> DataFrame:
     reached = summarize(
-        pages,
+        outcomes,
         ["load_id"],
         read_through="max(IF(is_read, page_offset, NULL))",
-        next_offset=NEXT_OFFSET,
+        next_offset=pages.NEXT_OFFSET,
         closed_at="IF(bool_or(is_read AND stop_reason = 'short'), max(fetched_at), NULL)",
     )
     furthest = {column: f"max({column})" for column in reached.columns[1:]}

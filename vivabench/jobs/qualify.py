@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.jobs.ingest import load_records
+from vivabench.operators import lookups
 from vivabench.operators.cohorts import OPEN_STUDIES, cohort
-from vivabench.operators.lookups import look_up
 from vivabench.operators.pages import RECORD_CAP
 from vivabench.operators.records import STUDENT_RECORD
+from vivabench.operators.service_health import LOOKUP_RETRIES, call_outcomes
 from vivabench.operators.services import ALL_SERVICES, Service
 from vivabench.sources.lookup_services import LookupServices
 from vivabench.sources.record_service import RecordService
-from vivabench.storage import Folder, Output
+from vivabench.storage import Folder, Output, publish_table
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,13 @@ class Qualification:
     failed: DataFrame
 
 
+def response_log(
+    source: DataFrame | LookupServices, students: DataFrame, as_of: datetime, services: Sequence[Service]
+) -> DataFrame:
+    """A given log as it is, or the live services' log once the students' outstanding lookups are stored in it."""
+    return source.refresh(students, services, as_of) if isinstance(source, LookupServices) else source
+
+
 def look_up_cohort(
     records: DataFrame,
     source: DataFrame | LookupServices,
@@ -33,13 +41,44 @@ def look_up_cohort(
     services: Sequence[Service] = ALL_SERVICES,
     cohort_rule: str = OPEN_STUDIES,
 ) -> DataFrame:
-    """Every cohort student's judged lookup in every service.
+    """Every cohort student's judged lookup in every service. Failed ones keep their status and error."""
+    students = cohort(records, cohort_rule)
+    return lookups.look_up(students, response_log(source, students, as_of, services), services, as_of)
 
-    ``source`` is a response log or the live services, whose responses are stored before they are judged.
-    """
+
+def look_up_details(
+    records: DataFrame,
+    source: DataFrame | LookupServices,
+    as_of: datetime,
+    service: Service,
+    cohort_rule: str = OPEN_STUDIES,
+) -> DataFrame:
+    """Every cohort student's lookup in one service, in the columns and problem names that the service declares."""
     students = cohort(records, cohort_rule)
-    responses = source.refresh(students, services, as_of) if isinstance(source, LookupServices) else source
-    return look_up(students, responses, services, as_of)
+    return lookups.lookup_details(students, response_log(source, students, as_of, [service]), service, as_of)
+
+
+def run_calls(
+    source: DataFrame | LookupServices,
+    students: DataFrame | None = None,
+    as_of: datetime | None = None,
+    services: Sequence[Service] = ALL_SERVICES,
+) -> DataFrame:
+    """How each call ends after its retries, failures included. Only live services need ``students`` and ``as_of``."""
+    retries = source.policy.retries if isinstance(source, LookupServices) else LOOKUP_RETRIES
+    return call_outcomes(response_log(source, students, as_of, services), retries)
+
+
+def publish_responses(records: DataFrame, responses: DataFrame, output: str | Folder) -> DataFrame:
+    """Publish every cohort student beside the current response of each service."""
+    return publish_table(lookups.current_responses(cohort(records), responses).drop("plan_json"), output, "responses")
+
+
+def publish_backlog(records: DataFrame, responses: DataFrame, output: str | Folder, as_of: datetime) -> DataFrame:
+    """Publish the lookups that are due, in the form that ``LookupServices.call`` takes."""
+    due = lookups.backlog(lookups.current_responses(cohort(records), responses), as_of)
+    columns = ("category", "student_id", "plan_id", "plan_json", "requested_at", "reason")
+    return publish_table(due.selectExpr(*columns), output, "backlog")
 
 
 def qualify_students(
@@ -51,9 +90,9 @@ def qualify_students(
     cohort_rule: str = OPEN_STUDIES,
 ) -> Qualification:
     """Publish ``lookups/stage=qualified`` and ``lookups/stage=failed``, each with one folder per category."""
-    lookups = look_up_cohort(records, source, as_of, services, cohort_rule).where("stage IN ('qualified', 'failed')")
+    kept = look_up_cohort(records, source, as_of, services, cohort_rule).where("stage IN ('qualified', 'failed')")
     with Output(records.sparkSession, output).publish() as run:
-        written = (run / "lookups").write(lookups, ["stage", "category"])
+        written = (run / "lookups").write(kept, ["stage", "category"])
     return Qualification(run, written.where("stage = 'qualified'"), written.where("stage = 'failed'"))
 
 

@@ -101,11 +101,12 @@ def _probes_needed(sample: pa.Table, index: DataFrame, cells: Cells, search: Sea
 
 
 def _search_broadcast(queries: DataFrame, index: DataFrame, cells: Cells | None, search: Search) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(Block.of(index.toArrow()))
+    # Only plain arrays are broadcast, because executors could not unpickle a class of this package.
+    arrays = queries.sparkSession.sparkContext.broadcast(vars(Block.of(index.toArrow())))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield shared.value.search(batch, cells, search.count)
+            yield Block(**arrays.value).search(batch, cells, search.count)
 
     # Searching costs far more per byte than reading, so every core gets a share however small the files are.
     spread = queries.repartition(shuffle_partitions(queries), "query_id") if cells else queries

@@ -11,7 +11,8 @@ from vivabench.operators.ordering import Slices, latest, running
 # No page that starts at or beyond this offset is loaded.
 RECORD_CAP = 2_000_000
 
-# Where a load resumes, as an aggregate of its page outcomes: after the last record that it received.
+# Aggregates of a load's page outcomes: why it ended, and where it resumes, which is after the last record received.
+STOP_REASON = "coalesce(max(IF(is_reached, stop_reason, NULL)), 'open')"
 NEXT_OFFSET = "coalesce(max_by(try_add(page_offset, record_count), IF(is_read, page_offset, NULL)), min(page_offset))"
 
 
@@ -54,6 +55,11 @@ def pages_read(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("is_read").selectExpr("load_id", "page_offset", "fetch_id", "record_count", "total_count")
 
 
+def load_endings(outcomes: DataFrame) -> DataFrame:
+    """Each load's ``stop_reason``, which is 'open' if nothing has stopped it yet, and its ``next_offset``."""
+    return summarize(outcomes, ["load_id"], stop_reason=STOP_REASON, next_offset=NEXT_OFFSET)
+
+
 def bodies_read(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The log rows of the pages that are read, each once."""
     once = latest(log, ["fetch_id"], ["fetched_at"])
@@ -68,7 +74,7 @@ def audit_loads(outcomes: DataFrame, rejects: DataFrame) -> DataFrame:
     loads = summarize(
         outcomes,
         ["load_id"],
-        stop_reason="coalesce(max(IF(is_reached, stop_reason, NULL)), 'open')",
+        stop_reason=STOP_REASON,
         api_calls=f"count_if(is_reached AND NOT stop_reason <=> 'cap' AND {succeeded('http_status')})",
         records_fetched="sum(IF(is_read, record_count, 0))",
         next_offset=NEXT_OFFSET,

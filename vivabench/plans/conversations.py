@@ -7,7 +7,7 @@ from vivabench.operators import frames, replies, sessions
 from vivabench.operators.messages import envelopes
 from vivabench.sources.chat import RecordedAssistant
 from vivabench.sources.tables import read_table, read_tables
-from vivabench.storage import publish_table, scratch
+from vivabench.storage import scratch
 
 FIRST_REPLY_COLUMNS = ("message_id", "activity_no", "frame_id", "question", "answer", "latency_ms")
 
@@ -31,7 +31,7 @@ def ask_workbook_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ask_scripted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded session's n-th question beside its n-th reply."""
-    return converse.pair_sessions(*_logs(spark, data_dir), scratch(spark)).pairs
+    return converse.run_sessions(RecordedAssistant(*_logs(spark, data_dir)), scratch(spark)).pairs
 
 
 def build_message_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frames that listeners skip, with the reason, to tell keep-alives from corrupted replies."""
-    skipped = frames.skipped_frames(read_table(spark, data_dir, "chat_frames"))
-    return publish_table(skipped, scratch(spark), "quarantine").drop("received_at", "payload")
+    skipped = converse.publish_skipped_frames(read_table(spark, data_dir, "chat_frames"), scratch(spark))
+    return skipped.drop("received_at", "payload")
 
 
 def replies_by_role(spark: SparkSession, data_dir: str) -> DataFrame:

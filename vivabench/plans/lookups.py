@@ -5,12 +5,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivabench.jobs.qualify import look_up_cohort, qualify_students, refresh_test_students
+from vivabench.jobs import qualify
 from vivabench.operators import lookups, panels, services
 from vivabench.operators.cohorts import cohort, eligible_records
 from vivabench.operators.service_requests import catalog_requests, read_catalog
 from vivabench.sources.tables import read_table, read_tables
-from vivabench.storage import publish_table, scratch
+from vivabench.storage import scratch
 
 # The moment at which these queries judge courses and freshness, and the earlier one that they compare it with.
 AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -26,17 +26,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def _qualified(
     spark: SparkSession, data_dir: str, chosen: Sequence[services.Service] = services.ALL_SERVICES
 ) -> DataFrame:
-    return lookups.qualified(look_up_cohort(*_inputs(spark, data_dir), AS_OF, chosen))
-
-
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    records, responses = _inputs(spark, data_dir)
-    return lookups.current_responses(cohort(records), responses)
+    return lookups.qualified(qualify.look_up_cohort(*_inputs(spark, data_dir), AS_OF, chosen))
 
 
 def qualify_all_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students fit for testing each of the eleven services, with their payloads, as stored by category."""
-    result = qualify_students(*_inputs(spark, data_dir), scratch(spark), AS_OF)
+    result = qualify.qualify_students(*_inputs(spark, data_dir), scratch(spark), AS_OF)
     return result.qualified.selectExpr("category", *_MATCH, "record_count", "first_record_id")
 
 
@@ -71,7 +66,7 @@ def ingest_then_qualify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualified students after a load, marking those whom the load brought into the cohort."""
     records, responses = _inputs(spark, data_dir)
     log = read_table(spark, data_dir, "record_pages")
-    result = refresh_test_students(spark, log, responses, scratch(spark), AS_OF, initial=records)
+    result = qualify.refresh_test_students(spark, log, responses, scratch(spark), AS_OF, initial=records)
     before = cohort(records).selectExpr("student_id", "true AS was_member")
     return result.qualified.join(before, "student_id", "left").selectExpr(
         "category", "student_id", "response_id", "match_count", "was_member IS NULL AS new_in_cohort"
@@ -96,26 +91,23 @@ def resolve_plan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_cohort_with_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cohort student beside the current response of each service."""
-    current = _current(spark, data_dir).selectExpr(
-        "category", "student_id", "plan_id", "response_id", "requested_at", "http_status", "body"
-    )
-    return publish_table(current, scratch(spark), "responses")
+    current = qualify.publish_responses(*_inputs(spark, data_dir), scratch(spark))
+    return current.selectExpr("category", "student_id", "plan_id", "response_id", "requested_at", "http_status", "body")
 
 
 def custom_service_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort student's library loans, from a lookup that is declared with its own rules."""
-    records, responses = _inputs(spark, data_dir)
-    return lookups.lookup_details(cohort(records), responses, services.LIBRARY_LOANS, AS_OF)
+    return qualify.look_up_details(*_inputs(spark, data_dir), AS_OF, services.LIBRARY_LOANS)
 
 
 def qualification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each service loses cohort students: never asked, failed, unreadable or without suitable data."""
-    return lookups.funnel(look_up_cohort(*_inputs(spark, data_dir), AS_OF))
+    return lookups.funnel(qualify.look_up_cohort(*_inputs(spark, data_dir), AS_OF))
 
 
 def student_service_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services that can and cannot be tested with each cohort student's account."""
-    return lookups.coverage(look_up_cohort(*_inputs(spark, data_dir), AS_OF))
+    return lookups.coverage(qualify.look_up_cohort(*_inputs(spark, data_dir), AS_OF))
 
 
 def qualification_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +118,7 @@ def qualification_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_refresh_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookups that the next run has to make, because they are missing, worth a retry or stale."""
-    due = lookups.backlog(_current(spark, data_dir), AS_OF)
-    columns = ("category", "student_id", "plan_id", "requested_at", "reason")
-    return publish_table(due.selectExpr(*columns, "plan_json"), scratch(spark), "backlog").selectExpr(*columns)
+    return qualify.publish_backlog(*_inputs(spark, data_dir), scratch(spark), AS_OF).drop("plan_json")
 
 
 def sample_test_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,60 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivabench.jobs.ingest import load_records
+from vivabench.jobs import ingest
 from vivabench.operators import cohorts, pages, record_stats, records
 from vivabench.operators.identities import link_identities
 from vivabench.sources.tables import read_table, read_tables
-from vivabench.storage import materialize, publish_table, scratch
+from vivabench.storage import materialize, scratch
 
 
-def _validated(log: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
-    return records.validate_records(pages.bodies_read(log, pages.page_outcomes(log) if outcomes is None else outcomes))
+def _scan(spark: SparkSession, data_dir: str) -> ingest.Scan:
+    return ingest.scan_pages(spark, read_table(spark, data_dir, "record_pages"))
 
 
 def ingest_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record table after the logged pages have been loaded into it."""
     log, stored = read_tables(spark, data_dir, "record_pages", "student_records")
-    return load_records(spark, log, scratch(spark), initial=stored).records
+    return ingest.load_records(spark, log, scratch(spark), initial=stored).records
 
 
 def scan_record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each load reads before a failed, empty or short page or the record cap stops it."""
-    return pages.pages_read(pages.page_outcomes(read_table(spark, data_dir, "record_pages")))
+    return _scan(spark, data_dir).pages
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of the pages read: typed, cleaned and stamped."""
-    return records.accepted(_validated(read_table(spark, data_dir, "record_pages"))).drop("load_id", "page_offset")
+    return records.accepted(_scan(spark, data_dir).validated()).drop("load_id", "page_offset")
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected records with the fields at fault, so that they can be repaired at the source."""
-    rejects = records.rejected(_validated(read_table(spark, data_dir, "record_pages")))
-    return publish_table(rejects, scratch(spark), "quarantine").drop("load_id", "page_offset")
+    return ingest.publish_quarantine(_scan(spark, data_dir), scratch(spark)).drop("load_id", "page_offset")
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the load does to each record id, with the status before and after."""
-    log, stored = read_tables(spark, data_dir, "record_pages", "student_records")
-    return records.change_log(stored, records.accepted(_validated(log))).selectExpr(
+    arrivals = records.accepted(_scan(spark, data_dir).validated())
+    return records.change_log(read_table(spark, data_dir, "student_records"), arrivals).selectExpr(
         "* EXCEPT (old, new)", "old.estado_display_name AS old_status", "new.estado_display_name AS new_status"
     )
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's calls, record counts and speed, why it stopped and where it would resume."""
-    log = read_table(spark, data_dir, "record_pages")
-    outcomes = materialize(pages.page_outcomes(log))
-    audit = pages.audit_loads(outcomes, records.rejected(_validated(log, outcomes)))
-    return publish_table(audit, scratch(spark), "audit")
+    return ingest.publish_audit(_scan(spark, data_dir), scratch(spark))
 
 
 def paging_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the source shifted during each load, so that it repeated records and may have skipped others."""
-    log = read_table(spark, data_dir, "record_pages")
-    outcomes = materialize(pages.page_outcomes(log))
-    return pages.audit_overlaps(outcomes, records.accepted(_validated(log, outcomes)))
+    scan = _scan(spark, data_dir).stored()
+    return pages.audit_overlaps(scan.outcomes, records.accepted(scan.validated()))
 
 
 def record_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +80,10 @@ def select_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students whom the load brings into the cohort or takes out of it."""
-    log, stored = read_tables(spark, data_dir, "record_pages", "student_records")
-    stored = stored.selectExpr("id", "id_ref_integracion_alumno", "estado_display_name", "id_ref_tipo_estudio")
-    arrivals = materialize(records.accepted(_validated(log)).selectExpr(*stored.columns, *records.ARRIVAL_ORDER))
+    columns = ("id", "id_ref_integracion_alumno", "estado_display_name", "id_ref_tipo_estudio")
+    stored = read_table(spark, data_dir, "student_records").selectExpr(*columns)
+    arrivals = records.accepted(_scan(spark, data_dir).validated())
+    arrivals = materialize(arrivals.selectExpr(*columns, *records.ARRIVAL_ORDER))
     return cohorts.cohort_changes(stored, records.upsert(stored, arrivals))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vivabench.jobs.qualify import run_calls
 from vivabench.operators import responses, service_health
 from vivabench.plans.lookups import AS_OF
 from vivabench.sources.tables import read_table
@@ -13,7 +14,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each logged call ends for a client that retries twice. Failures stay as rows."""
-    return service_health.call_outcomes(_log(spark, data_dir))
+    return run_calls(_log(spark, data_dir))
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Queries that run a stream over the logs until they are used up, and return the table that it keeps."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.operators.cohorts import cohort
+from vivabench.operators.skew import input_bytes, shuffle_partitions
 from vivabench.plans.conversations import FIRST_REPLY_COLUMNS
 from vivabench.plans.lookups import AS_OF
+from vivabench.session import settings
 from vivabench.sources.tables import read_table, stream_table
 from vivabench.storage import scratch
 from vivabench.streaming.lookups import ErrorWindowStream, QualificationStream
@@ -14,11 +18,20 @@ from vivabench.streaming.scores import RunningScores
 from vivabench.streaming.sessions import SessionPairingStream
 from vivabench.streaming.traces import TraceMirror
 
+_LOG_BYTES_PER_STORE = 256 << 20
+
 
 def _streams(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [stream_table(spark, data_dir, name) for name in names]
 
 
+def _state_sized_for(spark: SparkSession, data_dir: str, name: str) -> AbstractContextManager:
+    """No more state stores than cores or than the log can fill. Spark does not coalesce them as it does shuffles."""
+    log = read_table(spark, data_dir, name)
+    useful = max(spark.sparkContext.defaultParallelism, input_bytes(log) // _LOG_BYTES_PER_STORE)
+    return settings(spark, {"spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(log)))})
+
+
 def ingest_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record table, kept current from the page log by a stream that can be stopped and resumed."""
     stream = RecordStream(spark, scratch(spark), initial=read_table(spark, data_dir, "student_records"))
@@ -36,7 +49,8 @@ def qualification_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_error_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's failure and throttling counts over an hour that slides by a quarter."""
     stream = ErrorWindowStream(spark, scratch(spark))
-    stream.start(*_streams(spark, data_dir, "service_responses")).awaitTermination()
+    with _state_sized_for(spark, data_dir, "service_responses"):
+        stream.start(*_streams(spark, data_dir, "service_responses")).awaitTermination()
     return stream.windows()
 
 
@@ -65,7 +79,8 @@ def session_pairing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running mean scores per release, as sample lines and model outputs arrive."""
     stream = RunningScores(spark, scratch(spark))
-    stream.start(*_streams(spark, data_dir, "sample_lines", "model_outputs")).awaitTermination()
+    with _state_sized_for(spark, data_dir, "model_outputs"):
+        stream.start(*_streams(spark, data_dir, "sample_lines", "model_outputs")).awaitTermination()
     return stream.summary()
 
 

@@ -41,20 +41,22 @@ class LookupServices:
         """
         endpoints = endpoints_of(services, self.catalog)
         if dependent := [endpoints[service.category] for service in services if service.needs_plan]:
-            self._call_backlog(students, [Service(PLAN_CATEGORY)], {PLAN_CATEGORY: _plan_endpoint(dependent)}, as_of)
-        self._call_backlog(students, services, endpoints, as_of)
+            plans = self._backlog(students, [Service(PLAN_CATEGORY)], as_of)
+            self.call(plans, as_of, {PLAN_CATEGORY: _plan_endpoint(dependent)})
+        self.call(self._backlog(students, services, as_of), as_of, endpoints)
         return self.log(students.sparkSession)
 
-    def _call_backlog(
-        self, students: DataFrame, services: Sequence[Service], endpoints: dict[str, Endpoint], as_of: datetime
-    ) -> None:
-        spark = students.sparkSession
-        log = Folder(spark, self.log_path)
-        current = current_responses(students.selectExpr("student_id"), self.log(spark), services)
-        pending = backlog(current, as_of, self.max_age).selectExpr("category", "student_id", "plan_id", "plan_json")
-        for wave in waves(pending, ["category", "student_id"], self.policy):
+    def call(self, pending: DataFrame, as_of: datetime, endpoints: dict[str, Endpoint] | None = None) -> None:
+        """Make the given lookups and log every try. They have ``category``, ``student_id`` and the two plan columns."""
+        log = Folder(pending.sparkSession, self.log_path)
+        lookups = pending.selectExpr("category", "student_id", "plan_id", "plan_json")
+        for wave in waves(lookups, ["category", "student_id"], self.policy):
             work = partial(self._call, IdRange.after(log, "response_id", "call_id"))
-            log.append(map_rows(render_requests(wave, endpoints, as_of), work, _LOG_SCHEMA))
+            log.append(map_rows(render_requests(wave, endpoints or self.catalog, as_of), work, _LOG_SCHEMA))
+
+    def _backlog(self, students: DataFrame, services: Sequence[Service], as_of: datetime) -> DataFrame:
+        current = current_responses(students.selectExpr("student_id"), self.log(students.sparkSession), services)
+        return backlog(current, as_of, self.max_age)
 
     def _call(self, ids: IdRange, lookups: Iterator[dict]) -> Iterator[dict]:
         pacer, new_ids = Pacer(self.policy), ids.for_this_task()
