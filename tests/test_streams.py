@@ -79,6 +79,23 @@ def test_record_stream(spark, tmp_path, odd_dir, run_with_a_crash):
     assert_same_rows(stream.quarantine().select("fetch_id", "record_no"), rejects)
 
 
+def test_the_record_table_is_the_initial_one_until_a_page_arrives(spark, tmp_path, odd_dir):
+    (tmp_path / "record_pages.parquet").mkdir()
+    stream = RecordStream(spark, tmp_path / "out", read_table(spark, odd_dir, "student_records"))
+    stream.start(stream_table(spark, tmp_path, "record_pages")).awaitTermination()
+    assert_same_rows(stream.records(), map(records.values, load_tables(odd_dir)["student_records"]))
+
+
+def test_a_backlog_of_files_is_taken_in_several_batches(spark, tmp_path, odd_dir):
+    stream = ReplyStream(spark, tmp_path)
+    logs = [stream_table(spark, odd_dir, table, batch_bytes=1) for table in ("sent_messages", "chat_frames")]
+    query = stream.start(*logs, interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert query.lastProgress.batchId >= 1
+    assert_same_rows(stream.answers().select(*FIRST_REPLY_COLUMNS), conversations.first_reply(load_tables(odd_dir)))
+
+
 def test_qualification_stream(spark, tmp_path, odd_dir, run_with_a_crash):
     students = cohort(read_table(spark, odd_dir, "student_records"))
     stream = run_with_a_crash(lambda: QualificationStream(students, tmp_path, AS_OF), "service_responses")

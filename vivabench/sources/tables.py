@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.operators.records import STUDENT_RECORD
-from vivabench.operators.skew import input_bytes
+from vivabench.operators.skew import input_bytes, is_small
 
 SCHEMAS = {
     "student_records": STUDENT_RECORD.table_schema,
@@ -31,7 +31,7 @@ SCHEMAS = {
 # The tables whose rows always take far longer to work on than to read, and the least of one that is worth a task.
 _COSTLY_ROWS = ("record_pages", "question_workbooks", "chat_frames", "sample_lines", "model_outputs")
 _MIN_TASK_BYTES = 768 << 10
-_MAX_ROW_GROUP_BYTES = 1 << 30
+_MAX_ROW_GROUP_BYTES = 256 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
@@ -67,5 +67,5 @@ def _over_idle_cores(rows: DataFrame, files: DataFrame) -> DataFrame:
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if tasks <= 2 or size > cores * _MAX_ROW_GROUP_BYTES:
         return rows
-    first_of_each_split = files.selectExpr(f"monotonically_increasing_id() % {1 << 33} AS place").where("place = 0")
-    return rows.repartition(tasks) if 2 * len(first_of_each_split.collect()) < tasks else rows
+    busy = 1 if is_small(files) else files.selectExpr("spark_partition_id()").distinct().count()
+    return rows.repartition(tasks) if 2 * busy < tasks else rows

@@ -49,13 +49,18 @@ class RecordStream:
         self._quarantine = MergedTable(self._folder / "quarantine", _QUARANTINE)
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of pages. A short or failed page does not end it."""
         wanted = pages.where(f"{succeeded('http_status')} AND page_offset < {self._record_cap}")
         return start_stream(wanted, self.load_batch, self._folder, interval)
 
     def records(self) -> DataFrame:
+        """The current record table."""
+        if self._initial is not None and not self._records.exists():
+            return self._initial
         return self._records.read().drop(*_ARRIVAL)
 
     def quarantine(self) -> DataFrame:
+        """The invalid records of all pages so far, each once."""
         return self._quarantine.read()
 
     def load_batch(self, pages: DataFrame, batch_id: int) -> None:
