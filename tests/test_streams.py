@@ -147,17 +147,24 @@ def test_a_stream_resumes_from_an_intact_position_and_starts_over_from_a_damaged
         deliver(mirror, trace_observations=[{"export_id": export_id}])
         return sorted(seen)
 
-    def damage(entry, content):
-        (max(tmp_path.glob("position/run-*")) / "checkpoint" / entry).write_bytes(content)
+    def damage(entry, content, keep_checksum=False):
+        path = max(tmp_path.glob("position/run-*")) / "checkpoint" / entry
+        path.write_bytes(content)
+        if not keep_checksum:
+            path.with_name(f".{path.name}.crc").unlink()
 
     assert rows_read(1) == [1]
     assert rows_read(2) == [2]
-    # The damage is made up for the test: a cut entry, then an emptied one.
+    # All the damage is made up for the test.
     damage("offsets/1", b'v1\n{"batchWater')
     assert rows_read(3) == [1, 2, 3]
     damage("metadata", b"")
     assert rows_read(4) == [1, 2, 3, 4]
     assert rows_read(5) == [5]
+    damage("offsets/1", b"v1\n{}")
+    assert rows_read(6) == [1, 2, 3, 4, 5, 6]
+    damage("sources/0/0", b"v1\n{}", keep_checksum=True)
+    assert rows_read(7) == [1, 2, 3, 4, 5, 6, 7]
 
 
 def test_an_alert_waits_for_its_deadline_and_a_late_logged_reply_withdraws_it(spark, tmp_path, deliver):

@@ -108,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A failed fetch ends the process with its message."""
     args = _parser().parse_args(arguments)
     if args.run is None:
         for name, query in named_queries().items():

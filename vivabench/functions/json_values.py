@@ -49,6 +49,7 @@ class Json:
 
     @property
     def is_null(self) -> str:
+        """Whether the value is JSON null, as opposed to missing."""
         return f"is_variant_null({self.cast('VARIANT')})"
 
     @property
@@ -71,14 +72,17 @@ class Json:
 
     @property
     def elements(self) -> str:
+        """An array's elements as VARIANTs."""
         return self.cast("ARRAY<VARIANT>")
 
     @property
     def members(self) -> str:
+        """An object's members as a map to VARIANTs."""
         return self.cast("MAP<STRING, VARIANT>")
 
     @property
     def string(self) -> str:
+        """A string's content. Other values are not turned into text."""
         return f"STRING({self.cast('BINARY')})"
 
     @property
@@ -88,6 +92,7 @@ class Json:
 
     @property
     def number(self) -> str:
+        """Any number as a DOUBLE. A string of digits is no number."""
         is_number = f"substring_index({self._sql_type}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
         return f"IF({is_number}, {self.cast('DOUBLE')}, NULL)"
 

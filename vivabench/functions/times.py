@@ -33,6 +33,7 @@ def iso_text(instant: str) -> str:
 
 
 def micros(seconds: float) -> int:
+    """Seconds as whole microseconds."""
     return round(seconds * 1_000_000)
 
 

@@ -28,6 +28,7 @@ def _similarities(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarr
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the most similar centre for each vector."""
     return np.concatenate([step.argmax(axis=1) for step in _similarities(vectors, centres)])
 
 
@@ -87,6 +88,7 @@ class Block:
 
     @classmethod
     def of(cls, candidates: pa.Table) -> Block:
+        """From a table of ``candidate_id``, ``cell`` and ``direction``."""
         ordered = candidates.sort_by("cell")
         return cls(ordered["candidate_id"].to_numpy(), ordered["cell"].to_numpy(), matrix(ordered))
 

@@ -29,10 +29,12 @@ class RecordSchema:
 
     @property
     def table_columns(self) -> list[str]:
+        """The fields followed by the two load stamps."""
         return [*self.fields, "created_at", "api_fetched_at"]
 
     @property
     def table_schema(self) -> str:
+        """The same columns as DDL."""
         fields = listed(f"{column} {kind.sql_type}" for column, kind in self.fields.items())
         return f"{fields}, created_at TIMESTAMP, api_fetched_at TIMESTAMP"
 

@@ -1,14 +1,11 @@
 """Greedy set cover."""
 
 import heapq
-import sys
-from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vivabench.operators.batches import rebatched
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import Slices, running
 from vivabench.operators.skew import salted_join
@@ -46,24 +43,25 @@ def _lowest_per_profile(offers: DataFrame) -> DataFrame:
 
 
 def _endgame(contenders: DataFrame) -> DataFrame:
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in rebatched(batches, sys.maxsize):
-            queue = [(-len(needs), place, set(needs)) for place, needs in enumerate(table["needs"].to_pylist())]
-            heapq.heapify(queue)
-            covered, losses = set(), {}
-            while queue:
-                loss, place, needs = heapq.heappop(queue)
-                if needs.isdisjoint(covered):
-                    covered |= needs
-                    losses[place] = loss
-                elif still_open := needs - covered:
-                    heapq.heappush(queue, (-len(still_open), place, still_open))
-            members = table["member"].take(list(losses)).combine_chunks()
-            yield pa.record_batch({"member": members, "loss": pa.array(losses.values(), pa.int32())})
-
-    named = contenders.selectExpr("member", "transform(needs, need -> to_json(array(need))) AS needs")
+    named = contenders.selectExpr("0 AS game", "member", "transform(needs, need -> to_json(array(need))) AS needs")
     schema = f"member {contenders.schema['member'].dataType.simpleString()}, loss INT"
-    return named.coalesce(1).sortWithinPartitions("member").mapInArrow(pick, schema)
+    return named.groupBy("game").applyInArrow(_pick_one_at_a_time, schema)
+
+
+def _pick_one_at_a_time(contenders: pa.Table) -> pa.Table:
+    """Lazy greedy: a member whose gain is out of date goes back into the queue with its present one."""
+    contenders = contenders.sort_by("member")
+    queue = [(-len(needs), place, set(needs)) for place, needs in enumerate(contenders["needs"].to_pylist())]
+    heapq.heapify(queue)
+    covered, losses = set(), {}
+    while queue:
+        loss, place, needs = heapq.heappop(queue)
+        if needs.isdisjoint(covered):
+            covered |= needs
+            losses[place] = loss
+        elif still_open := needs - covered:
+            heapq.heappush(queue, (-len(still_open), place, still_open))
+    return pa.table({"member": contenders["member"].take(list(losses)), "loss": pa.array(losses.values(), pa.int32())})
 
 
 def _in_order(picks: DataFrame) -> DataFrame:

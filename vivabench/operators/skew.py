@@ -54,6 +54,7 @@ class HotKeys:
 
     @property
     def is_hot(self) -> str:
+        """SQL for whether a row's key lies in a hot bucket."""
         return f"({self.bucket} IN ({listed(map(str, self.rows))}))"
 
     @property
@@ -108,6 +109,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions in a table's session."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

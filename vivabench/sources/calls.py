@@ -103,11 +103,13 @@ class IdRange:
 
     @classmethod
     def after(cls, log: Folder, *columns: str) -> "IdRange":
+        """The ids above all those in some columns of a log."""
         stored = log.read(listed(f"{column} BIGINT" for column in columns))
         highest = stored.selectExpr(*[f"coalesce(max({column}), 0)" for column in columns])
         return cls(max(highest.first()) + 1 if log.exists() else 1)
 
     def for_this_task(self) -> Iterator[int]:
+        """Rising ids. A retried task gets the same ones again."""
         task = TaskContext.get()
         return itertools.count(self.first + task.partitionId(), _MAX_TASKS)
 

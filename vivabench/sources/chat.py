@@ -44,12 +44,15 @@ class ChatLog:
         self.folder = folder
 
     def messages(self) -> DataFrame:
+        """The columns of ``sent_messages``, with each question's ``script`` and ``turn`` and any ``error_text``."""
         return (self.folder / "kind=message").read(_MESSAGE_SCHEMA)
 
     def frames(self) -> DataFrame:
+        """The columns of ``chat_frames``."""
         return (self.folder / "kind=frame").read(SCHEMAS["chat_frames"])
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows whose ``kind`` is 'message' or 'frame'."""
         self.folder.append(rows, ["kind"])
 
 

@@ -44,6 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = Fal
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

@@ -25,6 +25,8 @@ class Request:
 
 @dataclass(frozen=True)
 class Response:
+    """What a service answered, whatever the status. A transport raises only if there was no answer."""
+
     status: int
     body: str | None
 

@@ -38,6 +38,7 @@ def question_cells(columns: DataFrame) -> DataFrame:
 
 
 def unusable_files(columns: DataFrame) -> DataFrame:
+    """The files that gave no cells because of a problem, with the ``reason`` and its ``detail``."""
     return columns.where("problem IS NOT NULL").selectExpr("file_path", "problem AS reason", "detail")
 
 

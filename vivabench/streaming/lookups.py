@@ -37,14 +37,17 @@ class QualificationStream:
         self._state = MergedTable(self._folder / "state", _STATE, _newest_state)
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of responses."""
         relevant = responses.where(one_of("category", [service.category for service in self._services]))
         needed = relevant.selectExpr("category", "student_id", "response_id", "requested_at", "http_status", "body")
         return start_stream(needed, self.load_batch, self._folder, interval)
 
     def state(self) -> DataFrame:
+        """One row per cohort student and service with any response so far."""
         return self._state.read()
 
     def load_batch(self, responses: DataFrame, batch_id: int) -> None:
+        """Judge a batch's responses and merge their verdicts into the state."""
         members = salted_join(responses, self._students, ["student_id"], "left_semi", spread_by=["response_id"])
         verdicts = judge(members, self._services, self._as_of).selectExpr(
             "*", "match_count > 0 AS qualified", "IF(match_count > 0, requested_at, NULL) AS last_qualified_at"
@@ -84,6 +87,7 @@ class ErrorWindowStream:
         )
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of responses."""
         attempts = responses.selectExpr("response_id", "category", "requested_at", "http_status")
         if self._lateness:
             attempts = attempts.withWatermark("requested_at", self._lateness)
@@ -94,7 +98,9 @@ class ErrorWindowStream:
         return start_stream(counts, self.load_batch, self._folder, interval, "update")
 
     def windows(self) -> DataFrame:
+        """The counts of every window so far, open ones included."""
         return self._windows.read()
 
     def load_batch(self, changed_windows: DataFrame, batch_id: int) -> None:
+        """Store the new counts of the windows that a batch has changed."""
         self._windows.upsert(changed_windows)

@@ -64,6 +64,7 @@ class RecordStream:
         return self._quarantine.read()
 
     def load_batch(self, pages: DataFrame, batch_id: int) -> None:
+        """Upsert a batch's valid records and quarantine the others. The first batch also takes in ``initial``."""
         with staged(validate_records(latest(pages, ["fetch_id"], ["fetched_at"]), self._schema)) as inbound:
             arrivals = accepted(inbound).selectExpr(
                 *self._schema.table_columns, "created_at AS fetched_at", "fetch_id", "record_no"

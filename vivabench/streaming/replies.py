@@ -40,6 +40,7 @@ class ReplyStream:
         self._waits = MergedTable(self._folder / "waits", _WAITS, _earliest_reply, time="sent_at")
 
     def start(self, messages: DataFrame, frames: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on the two streams, either of which may run ahead of the other."""
         asked = messages.where(f"{ISOLATED} AND {DELIVERED}").selectExpr(*_MESSAGE)
         events = asked.unionByName(frames, allowMissingColumns=True)
         return start_stream(events, self.load_batch, self._folder, interval)
@@ -54,6 +55,7 @@ class ReplyStream:
         return self._frames.read().where("reason IS NOT NULL").drop("replies").distinct()
 
     def load_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Take in a batch of messages and frames."""
         self._pair(events)
 
     def _pair(self, events: DataFrame) -> tuple[int, int] | None:
@@ -99,6 +101,7 @@ class TimeoutAlerts(ReplyStream):
         self._clock: int | None = None
 
     def alerts(self) -> DataFrame:
+        """The alerts that stand."""
         return self._alerts.read().where("NOT withdrawn").drop("withdrawn")
 
     def close(self) -> None:
@@ -106,6 +109,7 @@ class TimeoutAlerts(ReplyStream):
         self._update_alerts(self._clock, None)
 
     def load_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Take in a batch, then raise and withdraw the alerts that it decides."""
         if span := self._pair(events):
             first, last = span
             # After a start it is not known up to when alerts were raised, so all waits are looked at once.

@@ -56,17 +56,20 @@ def _position(positions: Output) -> Folder:
 
 
 def _is_intact(checkpoint: Folder) -> bool:
-    """Whether the newest entries of a checkpoint's logs agree and are what Spark writes: a version, then JSON."""
-    logs = [checkpoint / "offsets", checkpoint / "commits"]
-    logs += [checkpoint / "sources" / source for source in (checkpoint / "sources").children()]
-    entries = [{int(name.split(".")[0]): log / name for name in log.children() if name[0].isdigit()} for log in logs]
-    planned, committed = (max(batches, default=-1) for batches in entries[:2])
+    """Whether a checkpoint's logs agree and every entry is what Spark writes: a version, then lines of JSON."""
+    offsets, commits = checkpoint.matching("offsets/[0-9]*"), checkpoint.matching("commits/[0-9]*")
+    planned, committed = (max((int(entry.name) for entry in log), default=-1) for log in (offsets, commits))
     if planned - committed not in (0, 1):
         return False
-    paths = [(checkpoint / "metadata").path, *(batches[max(batches)].path for batches in entries if batches)]
+    entries = [checkpoint / "metadata", *offsets, *commits, *checkpoint.matching("sources/*/[0-9]*")]
     try:
-        lines = checkpoint.spark.read.text(paths).where("value NOT RLIKE '^(v[0-9]+|-)$'")
-        files = summarize(lines, ["_metadata.file_path"], is_json="bool_and(try_parse_json(value) IS NOT NULL)")
-        return files.where("is_json").count() == len(paths)
+        files = summarize(
+            checkpoint.spark.read.text([entry.path for entry in entries]).where("value NOT RLIKE '^v[0-9]+$'"),
+            ["_metadata.file_path AS path"],
+            lines="count(1)",
+            is_json="bool_and(value = '-' OR try_parse_json(value) IS NOT NULL)",
+        )
+        # An offset entry has a line of settings and then one for each source.
+        return files.where("is_json AND (lines > 1 OR path NOT RLIKE '/offsets/[0-9]+$')").count() == len(entries)
     except (PySparkException, Py4JJavaError):
         return False

@@ -33,6 +33,7 @@ class RunningScores:
         self._quarantine = MergedTable(self._folder / "quarantine", _QUARANTINE)
 
     def start(self, lines: DataFrame, outputs: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on the streams of sample lines and model outputs."""
         checked = check_lines(lines)
         scores = (
             score(outputs, ["sample_id", "release_no", "scored_at"])
@@ -44,12 +45,15 @@ class RunningScores:
         return start_stream(both, self.load_batch, self._folder, interval)
 
     def summary(self) -> DataFrame:
+        """The counts and means per release so far."""
         return self._summary.read("releases", _SUMMARY)
 
     def quarantine(self) -> DataFrame:
+        """The blank, corrupt and incomplete lines so far."""
         return self._quarantine.read()
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch of newly complete samples and bad lines."""
         with staged(batch) as rows:
             bad = rows.where("line_status IS NOT NULL").selectExpr(*StructType.fromDDL(_QUARANTINE).names)
             together(

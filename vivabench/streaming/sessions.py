@@ -34,13 +34,16 @@ class SessionPairingStream:
         self._pairs = MergedTable(self._folder / "pairs", _PAIRS, lambda rows: latest(rows, _TURN, ["revision"]))
 
     def start(self, messages: DataFrame, frames: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on the two streams, either of which may run ahead of the other."""
         events = session_questions(messages).unionByName(frames, allowMissingColumns=True)
         return start_stream(events, self.load_batch, self._folder, interval)
 
     def pairs(self) -> DataFrame:
+        """Each session's n-th question beside its n-th reply, by all that has arrived."""
         return self._pairs.read().where("message_id IS NOT NULL OR frame_id IS NOT NULL").drop("revision")
 
     def load_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Log a batch's questions and texts, and write the pairs that they change."""
         frame_columns = ("frame_id", "received_at", "payload")
         asked = events.where("message_id IS NOT NULL").drop(*frame_columns)
         heard = spoken_texts(events.where("frame_id IS NOT NULL").selectExpr("conversation_id", *frame_columns))

@@ -31,6 +31,7 @@ class MergedTable:
         self._min_change_bytes, self._max_change_files = min_change_bytes, max_change_files
 
     def exists(self) -> bool:
+        """Whether anything has been written yet."""
         return self._output.latest() is not None
 
     def read(

@@ -18,10 +18,13 @@ class TraceMirror:
         self._table = MergedTable(self._folder / "observations", SCHEMAS["trace_observations"], current_versions)
 
     def start(self, export: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of exported rows."""
         return start_stream(export, self.load_batch, self._folder, interval)
 
     def observations(self) -> DataFrame:
+        """The newest row of each observation so far."""
         return self._table.read()
 
     def load_batch(self, export: DataFrame, batch_id: int) -> None:
+        """Merge a batch's newest versions into the table."""
         self._table.upsert(current_versions(export))
