@@ -82,14 +82,14 @@ def test_the_cap_stops_fetching_but_never_cuts_a_page(spark, tmp_path, calls, re
 def test_a_stream_follows_the_service_and_never_moves_past_a_failed_page(spark, tmp_path, calls):
     def follow(total, **trouble):
         stream = RecordStream(spark, tmp_path / "out")
-        pages = stream_pages(spark, paged(tmp_path, fakes.record_service(calls, total, **trouble)))
+        pages = stream_pages(spark, paged(tmp_path, fakes.record_service(calls, total, **trouble)), record_cap=21)
         stream.start(pages).awaitTermination()
         return stream.records().select("id")
 
     assert_same_rows(follow(15), [(no,) for no in range(15)])
     with pytest.raises(StreamingQueryException, match="No page came for offset 25"):
         follow(30, down_from=25)
-    assert_same_rows(follow(30), [(no,) for no in range(30)])
+    assert_same_rows(follow(90), [(no,) for no in range(30)])
     assert set(calls.made()) == {0, 10, 15, 25} and calls.made().count(10) == 2
 
 

@@ -41,7 +41,9 @@ def stream_pages(spark: SparkSession, service: RecordService, record_cap: int =
 
 class _PageReader(DataSourceStreamReader):
     def __init__(self, service: RecordService, record_cap: int):
-        self._service, self._record_cap = service, record_cap
+        self._service = service
+        # The page in which the cap falls is fetched whole.
+        self._record_cap = ceil(record_cap / service.page_limit) * service.page_limit
 
     def initialOffset(self) -> dict:
         return {"offset": 0}
