@@ -17,3 +17,18 @@ def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
             held, count = table.slice(rows).to_batches(), count - rows
     if count:
         yield pa.Table.from_batches(held)
+
+
+def record_batches(
+    rows: Iterable[tuple], schema: pa.Schema, max_rows: int = 2048, max_bytes: int = 4 << 20
+) -> Iterator[pa.RecordBatch]:
+    """Tuples as batches that end at ``max_rows``, or once their texts and binaries exceed ``max_bytes``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if len(held) >= max_rows or size >= max_bytes:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema=schema)

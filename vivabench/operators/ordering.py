@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from vivabench.functions.sql import computed_once, listed, literal
+from vivabench.functions.sql import computed_once, listed
 from vivabench.operators.grouping import summarize
 from vivabench.operators.skew import HotKeys
+from vivabench.storage import materialize_counting
 
 _SAMPLES_PER_SLICE = 20
 
@@ -30,38 +31,56 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 @dataclass(frozen=True)
-class Slices:
-    """An order within keys, with each hot key cut into consecutive slices that fit a task.
+class Cuts:
+    """Places at which an order is cut, kept as one sorted array in a stored table of one row. Nulls come first."""
+
+    order: Sequence[str]
+    table: DataFrame
+    count: int
+
+    @classmethod
+    def every(cls, rows: DataFrame, order: Sequence[str], slice_rows: int) -> Cuts:
+        """Cuts that lie about ``slice_rows`` apart, chosen from a sample of a fixed size per slice."""
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = rows.selectExpr(f"struct({listed(order)}) AS place").sample(step / slice_rows, seed=0)
+        cuts = summarize(sample, [], cuts=f"filter(sort_array(collect_list(place)), (cut, at) -> at % {step} = 0)")
+        table, counts = materialize_counting(cuts, cuts="size(cuts)")
+        return cls(order, table, counts["cuts"])
+
+    def passed(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row, found by binary search."""
+        strides = listed(str(1 << power) for power in reversed(range(max(self.count.bit_length(), 1))))
+        search = f"""aggregate(array({strides}), 0, (passed, stride) ->
+            IF(get(_cuts, passed + stride - 1) <= struct({listed(self.order)}), passed + stride, passed))"""
+        return rows.select("*", self.table.scalar().alias("_cuts")).selectExpr("*", f"{search} AS {name}").drop("_cuts")
 
-    ``slice_no`` is SQL for a row's slice: from 1 for hot keys and 0 for the others. It is None if no key is hot.
-    """
+
+@dataclass(frozen=True)
+class Slices:
+    """An order within keys, with each hot key cut into consecutive slices that fit a task."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_no: str | None = None
+    hot: HotKeys | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def measure(cls, census: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Choose the cuts from a sample of the hot keys' rows. ``order`` names numeric columns without nulls.
+        """Find the hot keys and choose their cuts, whose number is bounded by the shuffle partitions.
 
-        The sample has a fixed size per slice, and the number of slices is bounded by the shuffle partitions. Any
-        cuts give the same results, so ``census`` need only resemble the table that will be sliced.
+        Any cuts give the same results, so ``census`` need only resemble the table that will be sliced.
         """
         hot = HotKeys.find(census, keys)
         if not hot:
             return cls(keys, order)
-        place = f"struct({listed(order)})"
-        places = census.where(hot.is_hot).selectExpr(f"{place} AS place")
-        sample = places.sample(min(1.0, _SAMPLES_PER_SLICE / hot.piece_rows), seed=0).collect()
-        cuts = sorted(tuple(row.place) for row in sample)[:: min(_SAMPLES_PER_SLICE, hot.piece_rows)]
-        if not cuts:
-            return cls(keys, order)
-        structs = listed(f"struct({listed(map(literal, cut))})" for cut in cuts)
-        cut_array = f"CAST(array({structs}) AS ARRAY<{places.schema[0].dataType.simpleString()}>)"
-        halvings = listed(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
-        cuts_passed = f"""aggregate(array({halvings}), 0,
-            (passed, stride) -> IF(get({cut_array}, passed + stride - 1) <= {place}, passed + stride, passed))"""
-        return cls(keys, order, f"IF({hot.is_hot}, {cuts_passed} + 1, 0)")
+        return cls(keys, order, hot, Cuts.every(census.where(hot.is_hot), order, hot.piece_rows))
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice: from 1 for hot keys and 0 for the others."""
+        if not self.hot:
+            return rows.selectExpr("*", f"0 AS {name}")
+        slice_no = computed_once(f"IF({self.hot.is_hot}, _passed + 1, 0)")
+        return self.cuts.passed(rows, "_passed").selectExpr("*", f"{slice_no} AS {name}").drop("_passed")
 
 
 def running(
@@ -96,12 +115,12 @@ def running(
         }
         return [windows.get(column, column) for column in rows.columns]
 
-    if slices.slice_no is None:
+    if not slices.hot:
         return (rows.repartition(*slices.keys).distinct() if drop_copies else rows).selectExpr(*results(slices.keys))
 
     slice_keys = [*slices.keys, "_slice"]
     # The filter for hot rows stays above the slice number, so both branches share the last shuffle below it.
-    sliced = (rows.distinct() if drop_copies else rows).selectExpr("*", f"{computed_once(slices.slice_no)} AS _slice")
+    sliced = slices.numbered(rows.distinct() if drop_copies else rows, "_slice")
     carried = _carried_in(sliced.where("_slice > 0"), slices.keys, aggregates, direction)
     return (
         sliced.unionByName(carried, allowMissingColumns=True)

@@ -78,17 +78,21 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     census: DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Join many rows per key to few rows per key: inner, left, left_semi or left_anti.
 
     A lookup whose files are under the session's broadcast threshold is broadcast. Otherwise the rows of a hot key
     are spread over several tasks by a hash of ``spread_by``, and only that key's lookup rows are repeated. ``census``
-    is a cheaper table with the same spread of keys, for when ``facts`` is costly to compute.
+    is a cheaper table with the same spread of keys, for when ``facts`` is costly to compute. Say ``wide`` if the facts
+    far outweigh the lookup: each task then hashes its part of the lookup, and the facts are not sorted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}.")
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
+    if wide:
+        lookup = lookup.hint("shuffle_hash")
     hot = HotKeys.find(facts if census is None else census, on)
     if not hot:
         return facts.join(lookup, list(on), how)

@@ -41,6 +41,11 @@ class Folder:
     def parent(self) -> Folder:
         return Folder(self.spark, posixpath.dirname(self.path) or ".")
 
+    @property
+    def uri(self) -> str:
+        """The path in a form that means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -137,6 +142,12 @@ class Output:
         return self.root / f"run-{number:06d}"
 
 
+def current(spark: SparkSession, path: str | Folder) -> Folder:
+    """The newest complete run of an output folder. Any other folder stands for itself."""
+    output = Output(spark, path)
+    return output.latest() or output.root
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS nothing) WHERE false")
