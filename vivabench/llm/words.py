@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -57,6 +57,11 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def row_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as Arrow lists."""
+    return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def in_blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Slices of about ``size`` bytes or list elements. A longer value is never cut."""
     if len(values):
@@ -65,6 +70,15 @@ def in_blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
             yield values[start:end]
 
 
+def row_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Whole rows, sliced as ``in_blocks`` slices one of their columns."""
+    for batch in batches:
+        start = 0
+        for block in in_blocks(batch[column]):
+            yield batch.slice(start, len(block))
+            start += len(block)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map of 64-bit numbers in which every bit affects every other."""
     values = values ^ (values >> 30)
