@@ -61,8 +61,8 @@ def convert_arc_files(
     response and the others become revisits of it. That one has the least ``keep_first``, an SQL expression over ``url``,
     ``date`` and ``http_headers``; nulls come last, and ties and repeated records go by archive and offset.
 
-    Empty payloads and empty archives are converted like any other, and an empty folder gives an empty run. Damage never
-    stops the job: whatever can be read is converted, and the rest is counted in the report.
+    Empty payloads are converted like any other, a file of no bytes is skipped, and an empty folder gives an empty run.
+    Damage never stops the job: whatever can be read is converted, and the rest is counted in the report.
     """
     root = Folder(spark, source).uri
     archives = _list_files(spark, root, "arc")

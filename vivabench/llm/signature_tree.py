@@ -12,7 +12,7 @@ import numpy as np
 from vivabench.llm.words import offsets_of
 
 _BITS_PER_TOKEN = 16
-_PAIRS_PER_STEP = 2048
+_SHORTEST_STEP, _LONGEST_STEP = 32, 2048
 _FAR = 1 << 40
 
 
@@ -47,20 +47,22 @@ class SignatureTree:
         span = None if groups is None else self._group_spans(groups := groups.copy())
         for level in reversed(range(self._leaves.bit_length() - 1)):
             first_children = np.arange(2 << level, 4 << level, 2)
-            pending = [np.column_stack([first_children, first_children + 1])]
+            pending, step = [np.column_stack([first_children, first_children + 1])], _SHORTEST_STEP
             while pending:
-                pairs = pending.pop()
-                if len(pairs) > _PAIRS_PER_STEP:
-                    pairs, later = pairs[:_PAIRS_PER_STEP], pairs[_PAIRS_PER_STEP:]
+                # Short steps reach a link, which may settle a whole subtree, before much of it is expanded.
+                pairs, step = pending.pop(), min(step + step // 4, _LONGEST_STEP)
+                if len(pairs) > step:
+                    pairs, later = pairs[:step], pairs[step:]
                     pending.append(later)
                 if groups is not None:
                     pairs = pairs[span[pairs].max(axis=1).sum(axis=1) > 0]
                 pairs = pairs[self._may_match(pairs, threshold)]
                 if len(pairs) and pairs[0, 0] < self._leaves:
                     pending.append((2 * pairs[:, None] + [[0, 0], [0, 1], [1, 0], [1, 1]]).reshape(-1, 2))
-                elif len(pairs):
-                    yield from self._verified(pairs, threshold, groups)
-                    span = None if groups is None else self._group_spans(groups)
+                elif found := list(self._verified(pairs, threshold, groups)):
+                    yield from found
+                    if groups is not None:
+                        span, step = self._group_spans(groups), _SHORTEST_STEP
 
     def _bitmaps_of(self, tokens: np.ndarray, uses: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
         """One bitmap per set. The most used tokens have a bit each; the rest fold onto the upper half if need be."""

@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from vivabench.llm.words import Words, binaries, byte_set, flat_bytes, is_first, run_sums, scramble
+from vivabench.llm.words import Words, binaries, byte_set, flat_bytes, run_sums, scramble
 
 # Common insults and second-person words of English, Spanish, French and German.
 INSULTS = """
@@ -68,10 +68,7 @@ class Reading:
         # A line feed after each text keeps every rule below from seeing the next one.
         data, offsets = np.insert(raw, offsets[1:], ord("\n")), offsets + np.arange(len(offsets))
         _blank_out_wide_punctuation(data)
-        signs = np.flatnonzero(_UNDISGUISED.take(data) != data)
-        follows_letter, precedes_letter = _LETTERS[data[signs - 1]], _LETTERS[data[signs + 1]]
-        is_digit, may_lead = _WORD_BYTES[data[signs]], ~byte_set(b"!*")[data[signs]]
-        self._disguises = signs[precedes_letter & (follows_letter | may_lead) | follows_letter & is_digit]
+        self._disguises = _disguised_letters(data)
         data[self._disguises] = _UNDISGUISED[data[self._disguises]]
         self.words = Words(binaries(data, offsets), _WORD_BYTES)
 
@@ -136,6 +133,16 @@ class Reading:
         return strongest
 
 
+def _disguised_letters(data: np.ndarray) -> np.ndarray:
+    """Where stand-ins take the place of letters: between letters, before them unless ! or *, and after them if digits."""
+    signs = np.flatnonzero(_UNDISGUISED.take(data) != data)
+    runs = signs - np.arange(len(signs))
+    first, last = signs[np.searchsorted(runs, runs)], signs[np.searchsorted(runs, runs, "right") - 1]
+    follows_letter, precedes_letter = _LETTERS[data[first - 1]], _LETTERS[data[last + 1]]
+    is_digit, may_lead = _WORD_BYTES[data[signs]], ~byte_set(b"!*")[data[signs]]
+    return signs[precedes_letter & (follows_letter | may_lead) | follows_letter & is_digit]
+
+
 def _blank_out_wide_punctuation(data: np.ndarray) -> None:
     """Turn U+0080 to U+00BF and U+2000 to U+203F into spaces: inverted marks, curly quotes, dashes and wide spaces."""
     latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
