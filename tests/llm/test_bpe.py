@@ -97,7 +97,7 @@ def test_unknown_ids_and_empty_tables(spark, vocabulary):
 
 def test_a_full_word_cache_starts_afresh(vocabulary):
     expected = library(vocabulary).encode_ordinary_batch
-    cache = WordCache(lambda words: pa.array(expected(words), pa.list_(pa.int32())), max_bytes=2000)
+    cache = WordCache(lambda words: pa.array(expected(words.to_pylist()), pa.list_(pa.int32())), max_bytes=2000)
     for texts in itertools.batched(tricky_texts(200), 10):
         assert cache.encode(pa.array(texts)).to_pylist() == expected(texts)
 

@@ -18,7 +18,6 @@ from tokenizers import Tokenizer
 from tests.helpers import frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.llm.test_bpe import tricky_texts
-from vivabench import session
 from vivabench.llm import varbytes
 from vivabench.llm.queries import tokenizer_file
 from vivabench.llm.token_files import read_token_files, write_token_files
@@ -56,8 +55,7 @@ def test_odd_documents_come_back_in_order_from_several_shards(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(rng, 200_000), *(prose(rng, 30) for _ in range(40))]
     ids = [None, -(2**63), 2**63 - 1, *rng.sample(range(1000), len(texts) - 3)]
     docs = with_clashes(documents(spark, [*texts, texts[-1]], [*ids, ids[-1]]))
-    with session.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        run = write_token_files(docs, str(tmp_path), read_tokenizer(path), end_id=0)
+    run = write_token_files(docs, str(tmp_path), read_tokenizer(path), end_id=0, min_shard_tokens=1000)
     assert len(list(Path(run.path).glob("*.control"))) == 3
 
     library = Tokenizer.from_file(path)

@@ -52,11 +52,11 @@ class Encoder:
         self._cache = WordCache(self._encode_each) if vocabulary.pattern == SPLIT_PATTERN else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode(texts) if self._cache else self._encode_each(texts.to_pylist())
+        return self._cache.encode(texts) if self._cache else self._encode_each(texts)
 
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         ids, offsets = [], [0]
-        for text in texts:
+        for text in texts.to_numpy(False):
             for piece in self._pieces(text):
                 self._transducer.encode(piece[0].encode(), ids)
             offsets.append(len(ids))

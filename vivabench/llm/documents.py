@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vivabench.llm.words import in_blocks
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
-from vivabench.operators.skew import salted_join
+from vivabench.operators.skew import input_bytes, salted_join
 from vivabench.session import settings
 from vivabench.storage import materialize, materialize_counting
 
@@ -41,6 +41,11 @@ def task_udf(return_type: str, start: Callable[[], BlockFunction]) -> Callable[[
     return F.arrow_udf(over_blocks, return_type).asNondeterministic()
 
 
+def in_large_tasks(docs: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
+    """Merge a stored table's small splits, as far as that leaves no core idle, so that each task's caches pay off."""
+    return docs.coalesce(min(max(docs.sparkSession.sparkContext.defaultParallelism, input_bytes(docs) // task_bytes), 1 << 30))
+
+
 def packed(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """Working columns beside a struct ``row`` that keeps the caller's columns out of their way."""
     return docs.select(F.expr("struct(*) AS row"), *(F.expr(c) if isinstance(c, str) else c for c in columns))

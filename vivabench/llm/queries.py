@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.llm.bpe import Vocabulary, encode_documents
+from vivabench.llm.documents import in_large_tasks
 from vivabench.llm.exact_dedup import mark_exact_copies
 from vivabench.llm.jaccard import JaccardJoin
 from vivabench.llm.mixing import cyclic_weights, plan_mix
@@ -72,7 +73,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to binary shards, each ended by id 0, and list what the shards then hold."""
     tokenizer = read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
-    folder = write_token_files(read_corpus_table(spark, data_dir), scratch(spark), tokenizer, end_id=0)
+    folder = write_token_files(in_large_tasks(read_corpus_table(spark, data_dir)), scratch(spark), tokenizer, end_id=0)
     return read_token_files(spark, folder).drop("token_ids")
 
 

@@ -19,11 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vivabench.llm import varbytes
 from vivabench.llm.documents import TEXT, BlockFunction, sparing_disk
+from vivabench.llm.word_cache import CACHED_BLOCK_BYTES
 from vivabench.llm.words import BLOCK_BYTES, flat_bytes, is_first, lists, offsets_of, row_blocks, value_offsets
 from vivabench.operators.grouping import summarize
+from vivabench.operators.ordering import Cuts
+from vivabench.operators.skew import shuffle_partitions
 from vivabench.sinks.files import create_file, open_file
 from vivabench.storage import Folder, Output, current, staged
 
@@ -32,7 +38,8 @@ INDEX_ENTRY = np.dtype(
     [("doc_id", "<i8"), ("has_doc_id", "?"), ("n_tokens", "<u4"), ("data_bytes", "<u4"), ("ids_crc32", "<u4")]
 )
 
-_CODED = "doc_id BIGINT, n_tokens BIGINT, ids_crc32 BIGINT, control BINARY, data BINARY"
+_CODED = """doc_id BIGINT, n_tokens BIGINT, ids_crc32 BIGINT, control BINARY, data BINARY,
+    uses ARRAY<STRUCT<id: BIGINT, count: BIGINT>>"""
 _READ = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT, token_ids ARRAY<INT>"
 _ENTRIES_PER_READ = 10_000
 
@@ -44,26 +51,33 @@ def write_token_files(
     output: str | Folder,
     tokenizer: Callable[[], BlockFunction] | None = None,
     end_id: int | None = None,
+    min_shard_tokens: int = 1 << 20,
 ) -> Folder:
     """Publish the documents' ids in ascending ``doc_id`` order as the next run of ``output``, and return that run.
 
     The ids are those of the ``tokenizer`` for ``text``, or else the column ``token_ids``, followed by ``end_id`` if
     there is one. A null text or list has no ids of its own; an id that is null, negative or above ``MAX_ID`` is an
     error. Rows without ``doc_id`` come first, rows that share one follow their checksums, and repeated rows are all
-    written. An empty table gives a manifest without shards.
+    written. There are about as many shards as shuffle partitions, or fewer if they would fall below
+    ``min_shard_tokens``, and none for an empty table.
     """
     source = f"make_valid_utf8({TEXT})" if tokenizer else "coalesce(token_ids, array())"
     rows = docs.selectExpr("BIGINT(doc_id) AS doc_id", f"{source} AS source")
-    rows = rows.mapInArrow(partial(_code_ids, tokenizer, end_id), _CODED)
+    rows = rows.mapInArrow(partial(_code_ids, tokenizer, end_id, to_arrow_schema(StructType.fromDDL(_CODED))), _CODED)
     order = ["doc_id", "ids_crc32", "row_no"]
     with (
         sparing_disk(docs),
-        staged(rows.selectExpr("*", "monotonically_increasing_id() AS row_no")) as coded,
+        staged(rows.selectExpr("*", "monotonically_increasing_id() AS row_no")) as stored,
         Output(docs.sparkSession, output).publish() as run,
     ):
-        id_of_rank = _ids_by_frequency(coded)
-        ranked = coded.mapInArrow(partial(_code_ranks, id_of_rank), coded.schema)
-        ordered = ranked.repartitionByRange(*order).sortWithinPartitions(*order)
+        uses = summarize(stored.selectExpr("inline(uses)"), ["id"], uses="sum(count)").toArrow()
+        id_of_rank = uses.sort_by([("uses", "descending"), ("id", "ascending")])["id"].to_numpy().astype("<u4")
+        coded = stored.where("n_tokens IS NOT NULL").drop("uses")
+        shard_count = min(shuffle_partitions(docs), 1 + int(uses["uses"].to_numpy().sum()) // min_shard_tokens)
+        cuts = Cuts.every(coded, order, 1 + coded.count() // shard_count)
+
+        ranked = cuts.passed(coded.mapInArrow(partial(_code_ranks, id_of_rank), coded.schema), "passed")
+        ordered = ranked.repartitionById(max(cuts.count, 1), F.expr("greatest(passed - 1, 0)")).sortWithinPartitions(*order)
         shards = sorted(ordered.mapInArrow(partial(_write_shard, run.uri), "name STRING, n_tokens BIGINT").collect())
         starts = accumulate((shard.n_tokens for shard in shards), initial=0)
         with create_file(f"{run.uri}/ranks.u32") as file:
@@ -128,14 +142,12 @@ def _checksums(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.array([zlib.crc32(ids[start:end]) for start, end in zip(offsets, offsets[1:])], np.int64)
 
 
-def _decoded(block: pa.RecordBatch) -> np.ndarray:
-    return varbytes.decode(flat_bytes(block["control"])[0], flat_bytes(block["data"])[0], block["n_tokens"].to_numpy())
-
-
-def _code_ids(tokenizer: Callable[[], BlockFunction] | None, end_id: int | None, batches: Batches) -> Batches:
-    """Code the ids as they are, to keep them until their ranks are known."""
-    encode = None
-    for block in row_blocks(batches, "source"):
+def _code_ids(
+    tokenizer: Callable[[], BlockFunction] | None, end_id: int | None, schema: pa.Schema, batches: Batches
+) -> Batches:
+    """Code the ids as they are, to keep them until their ranks are known. A last row has the task's ``uses`` of each."""
+    encode, uses = None, np.zeros(0, np.int64)
+    for block in row_blocks(batches, "source", CACHED_BLOCK_BYTES):
         encode = encode or (tokenizer() if tokenizer else lambda id_lists: id_lists)
         id_lists = encode(block["source"])
         ids, counts = id_lists.flatten().fill_null(-1).to_numpy(), np.diff(value_offsets(id_lists))
@@ -144,31 +156,21 @@ def _code_ids(tokenizer: Callable[[], BlockFunction] | None, end_id: int | None,
         if ids.min(initial=0) < 0 or ids.max(initial=0) > MAX_ID:
             raise ValueError(f"Token ids must lie between 0 and {MAX_ID}.")
         ids = ids.astype("<u4")
-        columns = [block["doc_id"], counts, _checksums(ids, offsets_of(counts)), *varbytes.encode(ids, counts)]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_crc32", "control", "data"])
-
-
-def _ids_by_frequency(coded: DataFrame) -> np.ndarray:
-    """The ids that occur, which ``MAX_ID`` bounds: the most frequent first, and the lower of two equally frequent."""
-
-    def count(batches: Batches) -> Batches:
-        totals = np.zeros(0, np.int64)
-        for block in row_blocks(batches, "data"):
-            found = np.bincount(_decoded(block), minlength=len(totals))
-            found[: len(totals)] += totals
-            totals = found
-        yield pa.record_batch({"id": np.flatnonzero(totals), "uses": totals[totals > 0]})
-
-    counts = coded.select("n_tokens", "control", "data").mapInArrow(count, "id BIGINT, uses BIGINT")
-    totals = summarize(counts, ["id"], uses="sum(uses)").toArrow()
-    return totals.sort_by([("uses", "descending"), ("id", "ascending")])["id"].to_numpy().astype("<u4")
+        earlier, uses = uses, np.bincount(ids, minlength=len(uses))
+        uses[: len(earlier)] += earlier
+        coded = [block["doc_id"], counts, _checksums(ids, offsets_of(counts)), *varbytes.encode(ids, counts)]
+        yield pa.record_batch([*coded, [None] * len(block)], schema=schema)
+    used = pa.StructArray.from_arrays([np.flatnonzero(uses), uses[uses > 0]], ["id", "count"])
+    yield pa.record_batch([*[[None]] * 5, lists(used, np.array([0, len(used)]))], schema=schema)
 
 
 def _code_ranks(id_of_rank: np.ndarray, batches: Batches) -> Batches:
     rank_of_id = np.zeros(id_of_rank.max(initial=0) + 1, "<u4")
     rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
     for block in row_blocks(batches, "data"):
-        control, data = varbytes.encode(rank_of_id.take(_decoded(block)), block["n_tokens"].to_numpy())
+        counts = block["n_tokens"].to_numpy()
+        ids = varbytes.decode(flat_bytes(block["control"])[0], flat_bytes(block["data"])[0], counts)
+        control, data = varbytes.encode(rank_of_id.take(ids), counts)
         yield pa.record_batch({**dict(zip(block.schema.names, block.columns)), "control": control, "data": data})
 
 

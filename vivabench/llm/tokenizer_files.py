@@ -11,10 +11,16 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from vivabench.llm.documents import BlockFunction
 from vivabench.llm.word_cache import WordCache
-from vivabench.llm.words import lists
+from vivabench.llm.words import flat_bytes, lists
 from vivabench.sinks.files import open_file
 
-_WORDS_PER_CALL = 32
+# A word of Latin, Greek or Cyrillic letters, which the byte-level splitter never divides.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+
+# How byte-level vocabularies spell the bytes that are no visible Latin-1 character.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_INVISIBLE] = 256 + np.arange(len(_INVISIBLE))
 
 
 def read_tokenizer(path: str, special_as_text: bool = False) -> Callable[[], BlockFunction]:
@@ -31,28 +37,40 @@ def _start(definition: str, special_as_text: bool) -> BlockFunction:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_as_text
-    splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
-        return lambda texts: pa.array(
-            [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], pa.list_(pa.int32())
-        )
 
+    def encode_whole(texts: pa.Array) -> pa.ListArray:
+        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    splitter = tokenizer.pre_tokenizer
+    is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if tokenizer.normalizer or not is_byte_level:
+        return encode_whole
     cache = WordCache(partial(_encode_words, tokenizer))
     added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(texts: pa.Array) -> pa.ListArray:
-        has_added_token = np.zeros(len(texts), bool)
-        for token in added_tokens:
-            has_added_token |= pc.match_substring(texts, token).to_numpy(False)
-        return cache.encode(texts, uncut=has_added_token)
+        """By words, but for the texts that spell an added token, which a word may cut in two."""
+        block, is_plain = flat_bytes(texts)[0].tobytes(), np.ones(len(texts), bool)
+        for token in (token for token in added_tokens if token.encode() in block):
+            is_plain &= ~pc.match_substring(texts, token).to_numpy(False)
+        if is_plain.all():
+            return cache.encode(texts)
+        both = pa.concat_arrays([encode_whole(texts.filter(~is_plain)), cache.encode(texts.filter(is_plain))])
+        return both.take(is_plain.argsort(kind="stable").argsort())
 
     return encode
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    ids, word_of_id = [], [np.empty(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        found = tokenizer.encode(words[start : start + _WORDS_PER_CALL], is_pretokenized=True, add_special_tokens=False)
-        ids += found.ids
-        word_of_id.append(np.add(found.word_ids, start))
-    return lists(np.array(ids, np.int32), np.searchsorted(np.concatenate(word_of_id), np.arange(len(words) + 1)))
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Hand each piece straight to the tokenizer's model, which costs a fraction of building a whole encoding."""
+    data, offsets = flat_bytes(words)
+    spelled = np.insert(_SPELLING.take(data), offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split(" ")
+    tokenize, split, ids, ends = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str, [], [0]
+    for place, is_one_piece in enumerate(pc.match_substring_regex(words, _ONE_PIECE).to_numpy(False).tolist()):
+        if is_one_piece:
+            ids += [token.id for token in tokenize(spelled[place])]
+        else:
+            ids += [token.id for piece, _ in split(words[place].as_py()) for token in tokenize(piece)]
+        ends.append(len(ids))
+    return lists(np.array(ids, np.int32), np.array(ends))

@@ -11,7 +11,10 @@ from vivabench.llm.words import WHITE_SPACE, binaries, byte_set, flat_bytes, lis
 # The split pattern of byte-level BPE: contractions, then runs of letters, of digits, of other signs and of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_CACHE_BYTES = 32 << 20
+MAX_CACHE_BYTES = 64 << 20
+
+# Each block costs a pass over the known words, so a cache is best fed larger blocks than usual.
+CACHED_BLOCK_BYTES = 4 << 20
 
 # ASCII white space, and the first bytes of all other white space in UTF-8.
 _MAY_START_SPACE = WHITE_SPACE | byte_set(b"\xc2\xe1\xe2\xe3")
@@ -24,19 +27,17 @@ class WordCache:
     character, and before a space that no white space follows. A cache beyond ``max_bytes`` starts afresh.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = MAX_CACHE_BYTES):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = MAX_CACHE_BYTES):
         self._encode_words, self._max_bytes = encode_words, max_bytes
         self._clear()
 
-    def encode(self, texts: pa.Array, uncut: np.ndarray | None = None) -> pa.ListArray:
-        """The ids of each text. Those marked in ``uncut`` go to the tokenizer whole."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         data, offsets = flat_bytes(texts)
         is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         is_cut[: len(data[1:])] |= (data[:-1] == ord(" ")) & ~_MAY_START_SPACE.take(data[1:])
-        if uncut is not None:
-            is_cut[:-1] &= ~np.repeat(uncut, np.diff(offsets))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -55,7 +56,7 @@ class WordCache:
         places[new] = len(self._words) + np.arange(len(new))
         unknown = words.take(new)
         self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(unknown.view(pa.string()).to_numpy(False).tolist())])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(unknown.view(pa.string()))])
         return self._ids.take(places)
 
     def _clear(self) -> None:

@@ -70,11 +70,11 @@ def in_blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
             yield values[start:end]
 
 
-def row_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def row_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Whole rows, sliced as ``in_blocks`` slices one of their columns."""
     for batch in batches:
         start = 0
-        for block in in_blocks(batch[column]):
+        for block in in_blocks(batch[column], size):
             yield batch.slice(start, len(block))
             start += len(block)
 
