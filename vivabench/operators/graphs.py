@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from vivabench.operators.batches import rebatched
 from vivabench.operators.grouping import summarize
 from vivabench.operators.skew import salted_join
-from vivabench.storage import materialize, materialize_counting
+from vivabench.storage import Passes, materialize_counting
 
 BATCH_ROWS = 250_000
 
@@ -29,11 +29,12 @@ def connected_groups(links: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFram
     """
     edges = links.toDF("one", "other").where("one <> other")
     edges = edges.selectExpr("greatest(one, other) AS node", "least(one, other) AS lowest")
+    passes = Passes()
     while True:
-        edges = materialize(edges.distinct().mapInArrow(partial(_join_within_batches, batch_rows), edges.schema))
+        edges, _ = passes.store(edges.distinct().mapInArrow(partial(_join_within_batches, batch_rows), edges.schema))
         if _only_stars(edges):
             return edges.distinct()
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(passes.store(_large_star(edges))[0])
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -46,7 +47,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point the greater neighbours of each node at its lowest neighbour."""
     onward = summarize(edges, ["node"], onward="min(lowest)").toDF("lowest", "onward")
     moved = salted_join(edges, onward, ["lowest"], "left", spread_by=["node"])
-    return materialize(moved.selectExpr("node", "coalesce(onward, lowest) AS lowest").distinct())
+    return moved.selectExpr("node", "coalesce(onward, lowest) AS lowest").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ _DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, MIN_PIECE_ROWS: 10_000}
 
 _BUCKETS_PER_PARTITION = 16
 _PIECES_PER_PARTITION = 4
+_NARROW_ROWS_PER_WIDE_ROW = 50
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,16 @@ class HotKeys:
     @classmethod
     def find(cls, census: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count ``census`` by key. An input that is less than one task's worth is not counted."""
-        if is_small(census):
-            return cls(keys)
+        return cls(keys) if is_small(census) else cls.count(census, keys, _setting(census, MIN_PIECE_ROWS))
+
+    @classmethod
+    def count(cls, census: DataFrame, keys: Sequence[str], min_piece_rows: int) -> HotKeys:
+        """Count ``census`` by key, whatever its size."""
         partitions = shuffle_partitions(census)
         buckets = partitions * _BUCKETS_PER_PARTITION
         counts = dict(census.groupBy(F.expr(cls(keys, buckets).bucket)).count().collect())
         fair_share = ceil(sum(counts.values()) / (partitions * _PIECES_PER_PARTITION))
-        piece_rows = max(fair_share, _setting(census, MIN_PIECE_ROWS))
+        piece_rows = max(fair_share, min_piece_rows, 1)
         return cls(keys, buckets, piece_rows, {bucket: rows for bucket, rows in counts.items() if rows > piece_rows})
 
     def __bool__(self) -> bool:
@@ -91,9 +95,12 @@ def salted_join(
         raise ValueError(f"A salted join cannot be of type {how!r}.")
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    if wide:
+    census = facts if census is None else census
+    if wide and not is_small(facts):
+        hot = HotKeys.count(census, on, _setting(facts, MIN_PIECE_ROWS) // _NARROW_ROWS_PER_WIDE_ROW)
         lookup = lookup.hint("shuffle_hash")
-    hot = HotKeys.find(facts if census is None else census, on)
+    else:
+        hot = HotKeys.find(census, on)
     if not hot:
         return facts.join(lookup, list(on), how)
     spread = facts.selectExpr("*", f"{hot.salt(spread_by)} AS _salt")

@@ -40,7 +40,7 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 def open_file(uri: str) -> pa.NativeFile:
     """Read a file's bytes as they are stored."""
     files, path = _locate(uri)
-    return files.open_input_stream(path, compression=None)
+    return files.open_input_file(path)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

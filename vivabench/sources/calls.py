@@ -8,12 +8,13 @@ its own calls, which makes them at-least-once; keep speculative execution off fo
 import itertools
 import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,8 @@ from vivabench.storage import Folder, materialize_counting, scratch
 
 Work = Callable[[Iterator[dict]], Iterator[dict]]
 
+_MAX_TASKS = 1 << 20
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -97,21 +100,29 @@ def map_rows(calls: DataFrame, work: Work, schema: str, batch_rows: int = 256) -
 
 @dataclass(frozen=True)
 class IdRange:
-    """Ids for new log rows that no stored row and no other task of the wave has."""
+    """The ids from ``first`` on, which no stored row of a log has."""
 
+    log: Folder
+    columns: Sequence[str]
     first: int
 
     @classmethod
     def after(cls, log: Folder, *columns: str) -> "IdRange":
-        """The ids above all those in some columns of a log."""
+        """The ids above all those in some columns of a log. This is the only time that the log is read for them."""
         stored = log.read(listed(f"{column} BIGINT" for column in columns))
-        highest = stored.selectExpr(*[f"coalesce(max({column}), 0)" for column in columns])
-        return cls(max(highest.first()) + 1 if log.exists() else 1)
+        return cls(log, columns, stored.selectExpr(_highest(columns)).first().highest + 1 if log.exists() else 1)
 
-    def for_this_task(self) -> Iterator[int]:
-        """Rising ids. A retried task gets the same ones again."""
-        task = TaskContext.get()
-        return itertools.count(self.first + task.partitionId(), _MAX_TASKS)
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "IdRange":
+        """Add a wave's rows to the log, and return the ids for the next wave."""
+        used = Observation()
+        self.log.append(rows.observe(used, F.expr(_highest(self.columns))), partition_by)
+        return replace(self, first=max(self.first, used.get["highest"] + 1))
 
 
-_MAX_TASKS = 1 << 20
+def ids_for_this_task(first: int) -> Iterator[int]:
+    """Rising ids of a range that no other task gets. A retried task gets the same ones again."""
+    return itertools.count(first + TaskContext.get().partitionId(), _MAX_TASKS)
+
+
+def _highest(columns: Sequence[str]) -> str:
+    return f"greatest({listed(f'max({column})' for column in columns)}, 0) AS highest"

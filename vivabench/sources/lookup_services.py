@@ -7,11 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivabench.operators.lookups import PLAN_CATEGORY, backlog, current_responses
+from vivabench.operators.lookups import PLAN_CATEGORY, backlog, current_responses, needing_a_plan
 from vivabench.operators.service_health import LOOKUP_RETRIES
 from vivabench.operators.service_requests import endpoints_of, render_requests
 from vivabench.operators.services import Endpoint, Service
-from vivabench.sources.calls import CallPolicy, IdRange, Pacer, map_rows, waves
+from vivabench.sources.calls import CallPolicy, IdRange, Pacer, ids_for_this_task, map_rows, waves
 from vivabench.sources.tables import SCHEMAS
 from vivabench.sources.transport import Request, Transport, attempts
 from vivabench.storage import Folder
@@ -41,25 +41,24 @@ class LookupServices:
         """
         endpoints = endpoints_of(services, self.catalog)
         if dependent := [endpoints[service.category] for service in services if service.needs_plan]:
-            plans = self._backlog(students, [Service(PLAN_CATEGORY)], as_of)
+            plans = self._backlog(needing_a_plan(students, services), [Service(PLAN_CATEGORY)], as_of)
             self.call(plans, as_of, {PLAN_CATEGORY: _plan_endpoint(dependent)})
         self.call(self._backlog(students, services, as_of), as_of, endpoints)
         return self.log(students.sparkSession)
 
     def call(self, pending: DataFrame, as_of: datetime, endpoints: dict[str, Endpoint] | None = None) -> None:
         """Make the given lookups and log every try. They have ``category``, ``student_id`` and the two plan columns."""
-        log = Folder(pending.sparkSession, self.log_path)
+        ids = IdRange.after(Folder(pending.sparkSession, self.log_path), "response_id", "call_id")
         lookups = pending.selectExpr("category", "student_id", "plan_id", "plan_json")
         for wave in waves(lookups, ["category", "student_id"], self.policy):
-            work = partial(self._call, IdRange.after(log, "response_id", "call_id"))
-            log.append(map_rows(render_requests(wave, endpoints or self.catalog, as_of), work, _LOG_SCHEMA))
+            requests = render_requests(wave, endpoints or self.catalog, as_of)
+            ids = ids.append(map_rows(requests, partial(self._call, ids.first), _LOG_SCHEMA))
 
     def _backlog(self, students: DataFrame, services: Sequence[Service], as_of: datetime) -> DataFrame:
-        current = current_responses(students.selectExpr("student_id"), self.log(students.sparkSession), services)
-        return backlog(current, as_of, self.max_age)
+        return backlog(current_responses(students, self.log(students.sparkSession), services), as_of, self.max_age)
 
-    def _call(self, ids: IdRange, lookups: Iterator[dict]) -> Iterator[dict]:
-        pacer, new_ids = Pacer(self.policy), ids.for_this_task()
+    def _call(self, first_id: int, lookups: Iterator[dict]) -> Iterator[dict]:
+        pacer, new_ids = Pacer(self.policy), ids_for_this_task(first_id)
         for lookup in lookups:
             parts = (lookup[name] for name in ("category", "http_method", "url", "request_body", "auth_header"))
             call_id = next(new_ids)

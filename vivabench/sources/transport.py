@@ -4,12 +4,18 @@ import base64
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
+from urllib.parse import urljoin, urlsplit
 
-from vivabench.functions.statuses import RETRY_STATUSES
+from vivabench.functions.statuses import RETRY_STATUSES, UNFOLLOWED_REDIRECT
 from vivabench.sources.calls import Pacer
 
+_REDIRECTS = (301, 302, 303, 307, 308)
+_SEE_OTHER = 303
+_MAX_REDIRECTS = 10
+_DEFAULT_PORTS = {"http": 80, "https": 443}
+
 
 @dataclass(frozen=True)
 class Request:
@@ -25,10 +31,11 @@ class Request:
 
 @dataclass(frozen=True)
 class Response:
-    """What a service answered, whatever the status. A transport raises only if there was no answer."""
+    """What a service answered, with header names in lower case. A transport raises only if there was no answer."""
 
     status: int
     body: str | None
+    headers: Mapping[str, str] = field(default_factory=dict)
 
 
 Transport = Callable[[Request], Response]
@@ -38,24 +45,59 @@ class FetchError(RuntimeError):
     """A service failed in a way that would leave a result incomplete."""
 
 
-def attempts(transport: Transport, request: Request, pacer: Pacer) -> Iterator[dict]:
+class MissingCredential(RuntimeError):
+    """The job is set up wrongly. No retry can help, so this is never taken for a failed call."""
+
+
+def attempts(
+    transport: Transport, request: Request, pacer: Pacer, is_false: Callable[[Response], bool] = lambda response: False
+) -> Iterator[dict]:
     """Try a request until it gets a final answer or the retries run out, giving one log row per try.
 
     An exception counts as no connection. Only its class is logged, since its message could quote a credential.
+    ``is_false`` tells an answer that is worth another try in spite of its status.
     """
     for attempt in pacer.tries():
         requested_at, started = datetime.now(timezone.utc), time.monotonic()
         try:
-            response = transport(request)
-            outcome = {"http_status": response.status, "body": response.body}
+            response = send(transport, request)
+            error_text = UNFOLLOWED_REDIRECT if response.status in _REDIRECTS else None
+            outcome = {"http_status": response.status, "body": response.body, "headers": response.headers}
+        except MissingCredential:
+            raise
         except Exception as error:
-            outcome = {"http_status": None, "error_text": type(error).__name__}
-        latency_ms = round((time.monotonic() - started) * 1000)
-        yield {"attempt": attempt, "requested_at": requested_at, "latency_ms": latency_ms, **outcome}
-        if outcome["http_status"] not in (None, *RETRY_STATUSES):
+            response, error_text, outcome = None, type(error).__name__, {"http_status": None, "headers": {}}
+        timing = {"requested_at": requested_at, "latency_ms": round((time.monotonic() - started) * 1000)}
+        yield {"attempt": attempt, "error_text": error_text, **timing, **outcome}
+        if response and response.status not in RETRY_STATUSES and not is_false(response):
             return
 
 
+def send(transport: Transport, request: Request) -> Response:
+    """The answer to a request after any redirects within its origin. A credential never goes to another origin."""
+    response = transport(request)
+    for _ in range(_MAX_REDIRECTS):
+        if response.status not in _REDIRECTS or "location" not in response.headers:
+            break
+        target = urljoin(request.url, response.headers["location"])
+        if _origin(target) != _origin(request.url):
+            break
+        request = replace(request, url=target, **({"method": "GET", "body": None} if response.status == _SEE_OTHER else {}))
+        response = transport(request)
+    return response
+
+
+def _origin(url: str) -> tuple:
+    parts = urlsplit(url)
+    return parts.scheme, parts.netloc.lower().removesuffix(f":{_DEFAULT_PORTS.get(parts.scheme)}")
+
+
+def _secret(variable: str) -> str:
+    if variable not in os.environ:
+        raise MissingCredential(f"The environment variable {variable} is not set on the executors.")
+    return os.environ[variable]
+
+
 @dataclass(frozen=True)
 class Token:
     """A header value read from an environment variable on the executor, after a scheme such as 'Bearer'."""
@@ -64,7 +106,7 @@ class Token:
     scheme: str = ""
 
     def __call__(self) -> str:
-        return f"{self.scheme} {os.environ[self.variable]}".strip()
+        return f"{self.scheme} {_secret(self.variable)}".strip()
 
 
 @dataclass(frozen=True)
@@ -75,14 +117,14 @@ class BasicLogin:
     secret_variable: str
 
     def __call__(self) -> str:
-        pair = f"{os.environ[self.user_variable]}:{os.environ[self.secret_variable]}"
+        pair = f"{_secret(self.user_variable)}:{_secret(self.secret_variable)}"
         return "Basic " + base64.b64encode(pair.encode()).decode()
 
 
 class HttpTransport:
     """A transport over ``requests``, with one connection pool per task and one credential per service name.
 
-    Redirects are not followed, so a credential never reaches another host.
+    Redirects are left to ``send``.
     """
 
     def __init__(self, credentials: Mapping[str, Callable[[], str]] | None = None):
@@ -101,4 +143,5 @@ class HttpTransport:
         answer = self._session.request(
             request.method, request.url, data=body, headers=headers, timeout=request.timeout, allow_redirects=False
         )
-        return Response(answer.status_code, answer.content.decode("utf-8-sig", errors="replace"))
+        text = answer.content.decode("utf-8-sig", errors="replace")
+        return Response(answer.status_code, text, {name.lower(): value for name, value in answer.headers.items()})

@@ -60,13 +60,6 @@ class Folder:
         found = self._files.globStatus((self / pattern)._location) or []
         return [Folder(self.spark, entry.getPath().toString()) for entry in found]
 
-    def move_to(self, target: Folder) -> None:
-        """Give this path a new name that is not yet taken, on the same file system."""
-        if not target.parent.exists():
-            self._files.mkdirs(target.parent._location)
-        if target.exists() or not self._files.rename(self._location, target._location):
-            raise OSError(f"Could not move {self} to {target}.")
-
     def usage(self) -> tuple[int, int]:
         """The number of files and of bytes below the folder."""
         if not self.exists():
@@ -115,10 +108,14 @@ class Output:
         self._keep = keep
         self._published: list[Folder] = []
 
+    def complete_runs(self) -> Iterator[Folder]:
+        """The complete runs, newest first."""
+        runs = map(self._run, sorted(self._numbers(), reverse=True))
+        return (run for run in runs if (run / "_SUCCESS").exists())
+
     def latest(self) -> Folder | None:
         """The newest complete run, if any."""
-        runs = map(self._run, sorted(self._numbers(), reverse=True))
-        return next((run for run in runs if (run / "_SUCCESS").exists()), None)
+        return next(self.complete_runs(), None)
 
     def read(self, table: str, schema: str) -> DataFrame:
         """A table of the newest complete run; empty before the first."""
@@ -136,16 +133,19 @@ class Output:
             _remove_own(self._published.pop(0))
 
     def _numbers(self) -> list[int]:
-        return [int(name[4:]) for name in self.root.children() if re.fullmatch(r"run-\d{6,}", name)]
+        return [int(run.name[4:]) for run in self.root.matching("run-*") if re.fullmatch(r"run-\d{6,}", run.name)]
 
     def _run(self, number: int) -> Folder:
         return self.root / f"run-{number:06d}"
 
 
 def current(spark: SparkSession, path: str | Folder) -> Folder:
-    """The newest complete run of an output folder. Any other folder stands for itself."""
+    """The newest complete run of an output folder. A folder without runs stands for itself."""
     output = Output(spark, path)
-    return output.latest() or output.root
+    run = output.latest()
+    if run is None and output._numbers():
+        raise FileNotFoundError(f"No run under {path} is complete.")
+    return run or output.root
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -179,12 +179,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counting(rows: DataFrame, /, **amounts: str) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, and add up some amounts per row in the same pass. A condition counts as 1 where it holds."""
+    return write_counting(scratch(rows.sparkSession) / "rows", rows, **amounts)
+
+
+def write_counting(folder: Folder, rows: DataFrame, /, **amounts: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write a table, and add up some amounts per row in the same pass."""
     counts = [F.expr(f"coalesce(sum(BIGINT({amount})), 0) AS {name}") for name, amount in amounts.items()]
     observation = Observation()
-    stored = materialize(rows.observe(observation, *counts))
+    stored = folder.write(rows.observe(observation, *counts))
     return stored, observation.get
 
 
+class Passes:
+    """The scratch tables of a loop in which each pass needs only the one before. Earlier ones are freed."""
+
+    def __init__(self):
+        self._previous: Folder | None = None
+
+    def store(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows as a stored table, and their number."""
+        folder = scratch(rows.sparkSession)
+        stored, counts = write_counting(folder / "rows", rows, rows="1")
+        if self._previous:
+            _remove_own(self._previous)
+        self._previous = folder
+        return stored, counts["rows"]
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block in which several results are written from the same rows."""
