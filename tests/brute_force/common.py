@@ -9,7 +9,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
-def parse(text):
+def parse(text, fraction=float):
     def refuse(name):
         raise ValueError(name)
 
@@ -17,7 +17,7 @@ def parse(text):
         return dict(pairs) if len(dict(pairs)) == len(pairs) else refuse("repeated key")
 
     try:
-        return json.loads(text, object_pairs_hook=members, parse_constant=refuse)
+        return json.loads(text, object_pairs_hook=members, parse_constant=refuse, parse_float=fraction)
     except (ValueError, TypeError):
         return NOT_JSON
 

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from decimal import Decimal
 from types import SimpleNamespace as Row
 
 from tests.brute_force.common import (
@@ -33,7 +34,7 @@ def camel(name):
 def whole(value, truncate=False):
     if isinstance(value, str) and re.fullmatch("[+-]?[0-9]+", value.strip(WHITE_SPACE)):
         value = int(value.strip(WHITE_SPACE))
-    if not isinstance(value, (int, float)) or not -(2**63) <= value < 2**63 or (value % 1 and not truncate):
+    if not isinstance(value, (int, Decimal)) or not -(2**63) - 1 < value < 2**63 or not (truncate or value == int(value)):
         raise ValueError(value)
     return int(value)
 
@@ -52,8 +53,8 @@ def convert(column, value):
     raise ValueError(value)
 
 
-def data_of(page):
-    return member(parse(page.body), "data", list) if ok(page.http_status) else None
+def data_of(page, fraction=float):
+    return member(parse(page.body, fraction), "data", list) if ok(page.http_status) else None
 
 
 def loads(tables):
@@ -77,8 +78,8 @@ def pages_read(tables):
 
 def inbound(pages):
     for page in sorted(pages, key=lambda page: (page.fetched_at, page.fetch_id)):
-        for place, raw in enumerate(data_of(page)):
-            record = Row(page=page, place=place, raw=raw, bad=[] if isinstance(raw, dict) else None)
+        for place, (rounded, raw) in enumerate(zip(data_of(page), data_of(page, Decimal))):
+            record = Row(page=page, place=place, raw=rounded, bad=[] if isinstance(raw, dict) else None)
             if record.bad is not None:
                 for column in FIELDS:
                     try:
@@ -141,6 +142,17 @@ def ingest_student_records(tables):
     return map(values, merged(tables, pages_read(tables)))
 
 
+def ingest_custom_model(tables):
+    fields = """id_ref_integracion_alumno id_universidad display_name_nombre_alumno alumno_nro_doc_identificacion
+        count_seguimientos""".split()
+    directory = {}
+    for record in inbound(pages_read(tables)):
+        if all(hasattr(record, name) for name in fields) and record.id_ref_integracion_alumno is not None:
+            student, *rest = (getattr(record, name) for name in fields)
+            directory[student] = int(student), *rest, record.created_at
+    return directory.values()
+
+
 def ingest_resume_stream(tables):
     pages = [page for page in once(tables["record_pages"], "fetch_id") if page.page_offset < CAP and data_of(page)]
     return map(values, merged(tables, pages))

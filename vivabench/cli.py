@@ -5,15 +5,16 @@ Live services need a transport or a chat client, which are Python objects; call
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.jobs import converse, evaluate, ingest, qualify
 from vivabench.jobs.traces import export_observations
 from vivabench.operators.cohorts import OPEN_STUDIES
-from vivabench.operators.pages import RECORD_CAP
 from vivabench.operators.services import ALL_SERVICES, services_named
 from vivabench.plans import campaigns, conversations, lookups, records, responses, scoring, streams, traces
 from vivabench.sources.chat import RecordedAssistant
@@ -38,19 +39,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the page log into the record table; fail afterwards if a load was ended by a failed page."""
+    """Load the page log into the record table; fail afterwards if a load failed or was cut by the cap."""
     has_records = (Folder(spark, args.data) / "student_records.parquet").exists()
     initial = read_table(spark, args.data, "student_records") if has_records else None
     pages = read_table(spark, args.data, "record_pages")
     result = ingest.load_records(spark, pages, args.output, args.record_cap, initial)
     result.report.orderBy("figure", "label").show(100, truncate=False)
-    result.raise_if_failed()
+    result.raise_if_unfinished()
 
 
 def _qualify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the students fit for testing each service."""
     inputs = read_tables(spark, args.data, "student_records", "service_responses")
-    result = qualify.qualify_students(*inputs, args.output, args.as_of, services_named(*args.services), args.cohort)
+    rule = json.loads(args.cohort_queries.read_text()) if args.cohort_queries else args.cohort
+    result = qualify.qualify_students(*inputs, args.output, args.as_of, services_named(*args.services), rule)
     result.qualified.union(result.failed).groupBy("category").pivot("stage", ["qualified", "failed"]).count().show()
 
 
@@ -93,11 +95,12 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command(_query).add_argument("name", choices=named_queries(), metavar="NAME")
-    command(_ingest).add_argument("--record-cap", type=int, default=RECORD_CAP)
+    command(_ingest).add_argument("--record-cap", type=int, help="load no page from this offset on")
     qualifying = command(_qualify)
     categories = [service.category for service in ALL_SERVICES]
     qualifying.add_argument("--services", nargs="+", choices=categories, default=categories, metavar="CATEGORY")
     qualifying.add_argument("--cohort", default=OPEN_STUDIES, help="a SQL condition on the record table")
+    qualifying.add_argument("--cohort-queries", type=Path, help="a JSON file with a cohort query for each service")
     qualifying.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
     asking = command(_ask)
     asking.add_argument("--workbooks", help="a folder of .xlsx files, in place of the table question_workbooks")

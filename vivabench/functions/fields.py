@@ -4,28 +4,22 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from vivabench.functions.json_values import Json
+from vivabench.functions.json_values import number_spelling
+from vivabench.functions.sql import let
 from vivabench.functions.text import SPACE
 
-# How arrays, objects, booleans and numbers read as text. A number that overflows reads Infinity.
-_LIKE_ANOTHER_TYPE = r"\A(?:[\[{]|(?:true|false|-?Infinity|-?[0-9.]+(?:[eE][+-]?[0-9]+)?)\z)"
-
 
 @dataclass(frozen=True)
 class Inbound:
-    """One inbound value, as the ``text`` that ``from_json`` gives for any type and as the JSON itself.
-
-    ``text`` is null only if the value is missing or null. It is much cheaper to read than ``json``, so conversions
-    turn to the JSON only where the text leaves the type in doubt.
-    """
+    """One inbound value: its ``text``, which is null only if it is missing or null, and the ``string`` if it is one."""
 
     text: str
-    json: Json
+    string: str
 
     @property
-    def string(self) -> str:
-        """The value if it is a string."""
-        return f"IF({self.text} RLIKE r'{_LIKE_ANOTHER_TYPE}', {self.json.string}, {self.text})"
+    def spelling(self) -> str:
+        """How a value that is no string was written, if it is a number with a fraction, an exponent or many digits."""
+        return number_spelling(self.text)
 
 
 @dataclass(frozen=True)
@@ -38,19 +32,32 @@ class FieldType:
 
 
 def _whole_number(value: Inbound, truncate: bool = False) -> str:
-    plain = f"try_cast({value.text} AS BIGINT)"
-    digits = rf"regexp_extract({value.text}, r'\A{SPACE}*([+-]?[0-9]+){SPACE}*\z')"
-    is_whole = "true" if truncate else f"{value.json.cast('DOUBLE')} % 1 = 0"
-    return f"""CASE WHEN STRING({plain}) <=> {value.text} THEN {plain}
-        WHEN {value.json.string} IS NOT NULL THEN try_cast({digits} AS BIGINT)
-        WHEN {is_whole} THEN {value.json.cast("BIGINT")} END"""
+    digits = rf"regexp_extract({value.string}, r'\A{SPACE}*([+-]?[0-9]+){SPACE}*\z')"
+    return f"""try_cast(CASE WHEN {value.string} IS NOT NULL THEN {digits}
+        WHEN startswith({value.text}, '{{') THEN {_integer_digits(value.spelling, truncate)}
+        WHEN {value.text} = 'true' THEN '1' WHEN {value.text} = 'false' THEN '0' ELSE {value.text} END AS BIGINT)"""
+
+
+def _integer_digits(spelling: str, truncate: bool) -> str:
+    """The sign and digits before a number's point, found by moving the point in the text, so nothing is rounded."""
+    digits = "ltrim('0', regexp_replace(number, '[eE].*|[-.]', ''))"
+    exponent = "coalesce(try_cast(regexp_extract(number, '[eE](.*)') AS DOUBLE), 0)"
+    point = f"INT(least(greatest(length(digits) - length(regexp_extract(number, '[.]([0-9]*)')) + {exponent}, 0), 20))"
+    is_whole = "true" if truncate else "length(rtrim('0', digits)) <= point"
+    whole = f"IF({is_whole}, concat(IF(startswith(number, '-'), '-0', '0'), rpad(digits, point, '0')), NULL)"
+    return let("number", spelling, let("digits", digits, let("point", point, whole)))
+
+
+def _date_text(value: Inbound) -> str:
+    integer = f"try_cast(coalesce({value.spelling}, {value.text}) AS BIGINT)"
+    return f"coalesce({value.string}, STRING(nullif({integer}, 0)))"
 
 
 # Only strings, unchanged.
 TEXT = FieldType("STRING", lambda value: value.string)
 
 # Strings, and integers other than zero as their digits. The text is not checked to be a date.
-DATE_TEXT = FieldType("STRING", lambda value: f"coalesce({value.string}, STRING(nullif({value.json.integer}, 0)))")
+DATE_TEXT = FieldType("STRING", _date_text)
 
 # 64-bit whole numbers (12.0 too), booleans as 1 and 0, and strings of digits.
 INTEGER = FieldType("BIGINT", _whole_number)

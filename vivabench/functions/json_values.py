@@ -15,6 +15,12 @@ from vivabench.functions.sql import computed_once, literal
 # place proves that the text was exactly one value.
 _END_MARK = "end_7c1f0b9e"
 
+# The parser also rounds numbers. One that is no short integer can be kept as its spelling, in an object with this key.
+SPELLING_MARK = "number_7c1f0b9e"
+_UP_TO_A_NUMBER = r'''\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?\d{1,18}+(?![\d.eE]))*+)'''
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)"
+_SPELLED_NUMBER = rf'\{{"{SPELLING_MARK}":"{_NUMBER}"\}}'
+
 
 @dataclass(frozen=True)
 class Json:
@@ -127,6 +133,21 @@ def parse_json(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def with_spelled_numbers(text: str) -> str:
+    """A JSON text in which the numbers that parsing could alter keep their spelling. It is JSON only if the text was."""
+    return f"""regexp_replace({text}, r'{_UP_TO_A_NUMBER}{_NUMBER}', '$1{{"{SPELLING_MARK}":"$2"}}')"""
+
+
+def number_spelling(value_text: str) -> str:
+    """The spelling, if the JSON text of a value is such a number."""
+    return rf"get(regexp_extract_all({value_text}, r'\A{_SPELLED_NUMBER}\z'), 0)"
+
+
+def with_plain_numbers(text: str) -> str:
+    """The inverse of ``with_spelled_numbers``."""
+    return f"regexp_replace({text}, r'{_SPELLED_NUMBER}', '$1')"
+
+
 def _parse_with_mark(text: str) -> str:
     return f"""try_parse_json(concat('[', {text}, ',{{"{_END_MARK}":{{}}}}]'))"""
 

@@ -1,23 +1,34 @@
-"""Loading paged records into the record table."""
+"""Loading paged records into the record table.
+
+A run of the target holds either all ``records`` or just its ``changes``, so a load costs what it brings. The table is
+the newest run of the first kind with the changes since then, and it is written whole again once those have grown.
+"""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from vivabench.functions.sql import listed
 from vivabench.operators import pages
-from vivabench.operators.grouping import summarize
-from vivabench.operators.record_stats import table_report
-from vivabench.operators.records import STUDENT_RECORD, RecordSchema, accepted, rejected, upsert, validate_records
-from vivabench.operators.skew import salted_join
+from vivabench.operators.record_stats import REPORT, table_report
+from vivabench.operators.records import (
+    ARRIVAL_ORDER,
+    STUDENT_RECORD,
+    RecordSchema,
+    accepted,
+    last_arrivals,
+    rejected,
+    upsert,
+    validate_records,
+)
 from vivabench.sources.record_service import RecordService
 from vivabench.sources.transport import FetchError
-from vivabench.storage import Folder, Output, materialize, publish_table, staged, together
+from vivabench.storage import Folder, Output, empty_table, materialize, publish_table, staged, together, write_counting
 
 logger = logging.getLogger(__name__)
 
-_POSITIONS = "load_id BIGINT, read_through BIGINT, next_offset BIGINT, closed_at TIMESTAMP"
+_MAX_CHANGE_RUNS = 50
 
 
 @dataclass(frozen=True)
@@ -26,6 +37,7 @@ class Scan:
 
     log: DataFrame
     outcomes: DataFrame
+    record_cap: int | None = None
 
     @property
     def pages(self) -> DataFrame:
@@ -33,9 +45,9 @@ class Scan:
         return pages.pages_read(self.outcomes)
 
     @property
-    def failed_loads(self) -> DataFrame:
-        """The loads that a failed page has ended, which must not be taken for complete."""
-        return pages.load_endings(self.outcomes).where("stop_reason = 'failed'")
+    def unfinished(self) -> DataFrame:
+        """The loads that a failed page, a falsely empty one or the cap has ended."""
+        return pages.unfinished_loads(self.outcomes, self.record_cap)
 
     def validated(self, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
         """Every element of the pages read, valid or not."""
@@ -43,29 +55,47 @@ class Scan:
 
     def stored(self) -> "Scan":
         """The same scan with its outcomes computed once, for when they are read several times."""
-        return Scan(self.log, materialize(self.outcomes))
+        return replace(self, outcomes=materialize(self.outcomes))
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The tables of one run: all records, this run's rejects, one audit row per load, and the table's figures."""
+    """The tables of one run: all records, this run's rejects, its audit and unfinished loads, and the table's figures.
+
+    ``traced`` is the record table with the ``fetch_id`` and ``record_no`` that each row came from, if it was loaded.
+    """
 
     run: Folder
-    records: DataFrame
+    traced: DataFrame
     quarantine: DataFrame
     audit: DataFrame
+    unfinished: DataFrame
     report: DataFrame
 
-    def raise_if_failed(self) -> None:
-        """Raise if a load was ended by a failed page. What it read before that is loaded all the same."""
-        if failed := self.audit.where("stop_reason = 'failed'").orderBy("load_id").first():
-            raise FetchError(f"Load {failed.load_id} failed at offset {failed.next_offset}; see {self.run}/audit.")
+    @property
+    def records(self) -> DataFrame:
+        """The record table."""
+        return self.traced.drop("fetch_id", "record_no")
 
+    def raise_if_unfinished(self) -> None:
+        """Raise if a load failed or was cut by the cap. What it read before that is loaded all the same."""
+        if load := self.unfinished.orderBy("load_id").first():
+            ending = "was cut by the record cap" if load.stop_reason == "cap" else "failed"
+            raise FetchError(f"Load {load.load_id} {ending} at offset {load.next_offset}; see {self.run}/unfinished.")
 
-def scan_pages(spark: SparkSession, source: DataFrame | RecordService, record_cap: int = pages.RECORD_CAP) -> Scan:
+
+def scan_pages(spark: SparkSession, source: DataFrame | RecordService, record_cap: int | None = None) -> Scan:
     """Read a page log, or fetch one from the service, up to each load's first failed, empty or short page."""
     log = source.fetch(spark, 0, record_cap) if isinstance(source, RecordService) else source
-    return Scan(log, pages.page_outcomes(log, record_cap))
+    return Scan(log, pages.page_outcomes(log, record_cap), record_cap)
+
+
+def publish_scan(scan: Scan, output: str | Folder) -> Scan:
+    """Publish the outcome of each page and the unfinished loads, without loading anything."""
+    with Output(scan.log.sparkSession, output).publish() as run:
+        scan = replace(scan, outcomes=(run / "pages").write(scan.outcomes))
+        _report_unfinished(scan, run)
+    return scan
 
 
 def publish_quarantine(scan: Scan, output: str | Folder) -> DataFrame:
@@ -83,62 +113,102 @@ def load_records(
     spark: SparkSession,
     source: DataFrame | RecordService,
     target: str | Folder,
-    record_cap: int = pages.RECORD_CAP,
+    record_cap: int | None = None,
     initial: DataFrame | None = None,
+    schema: RecordSchema = STUDENT_RECORD,
 ) -> LoadResult:
     """Read pages from a log or a service, validate their records and upsert the valid ones into ``target``.
 
-    A target without a run starts from ``initial``, or empty. The merged table and each load's position are published
-    together, so a run that fails changes nothing and the next one takes up exactly the pages that are still unread.
+    A target without a run starts from ``initial``, or empty. The records and the list of pages behind them are
+    published together, so a run that fails changes nothing and the next one takes up exactly the pages that are still
+    unread. A page that reaches the log late is among them, and its records replace only those fetched before it.
     """
     output = Output(spark, target)
-    is_first_run = output.latest() is None
-    stored = initial if is_first_run and initial is not None else output.read("records", STUDENT_RECORD.table_schema)
-    positions = output.read("positions", _POSITIONS)
+    layers, settled = _layers(output), output.read("pages", pages.SETTLED)
     if isinstance(source, RecordService):
-        saved = positions.where(f"load_id = {source.load_id}").first()
-        source = source.fetch(spark, saved.next_offset if saved else 0, record_cap)
+        saved = settled.where(f"load_id = {source.load_id}").selectExpr("coalesce(max(next_offset), 0)")
+        source = source.fetch(spark, saved.first()[0], record_cap)
+    scan = Scan(source, pages.page_outcomes(pages.unsettled(source, settled) if layers else source, record_cap), record_cap)
+    scan = scan.stored()
 
-    unread = source if is_first_run else _unread(source, positions)
-    scan = Scan(source, pages.page_outcomes(unread, record_cap)).stored()
-    with output.publish() as run, staged(scan.validated()) as inbound:
-        (records, report), (quarantine, audit), _ = together(
+    def write_records(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if not layers:
+            stored = empty_table(spark, _traced_schema(schema))
+            stored = stored if initial is None else stored.unionByName(initial, allowMissingColumns=True)
+            table = (run / "records").write(upsert(stored, arrivals, schema.key))
+        elif arrivals.isEmpty():
+            return _table(layers, schema), (run / "report").write(output.read("report", REPORT))
+        else:
+            table = _add_changes(layers, arrivals, schema, run)
+        return table, (run / "report").write(table_report(table))
+
+    def write_accounts(rejects: DataFrame) -> tuple[DataFrame, DataFrame]:
+        quarantine = (run / "quarantine").write(rejects)
+        return quarantine, (run / "audit").write(pages.audit_loads(scan.outcomes, quarantine))
+
+    def load() -> list:
+        with staged(scan.validated(schema)) as inbound:
+            return together(spark, lambda: write_records(accepted(inbound)), lambda: write_accounts(rejected(inbound)))
+
+    with output.publish() as run:
+        ((table, report), (quarantine, audit)), unfinished, _ = together(
             spark,
-            lambda: _write_records(upsert(stored, accepted(inbound)), run),
-            lambda: _write_accounts(scan, rejected(inbound), run),
-            lambda: (run / "positions").write(_advance(positions, scan.outcomes)),
+            load,
+            lambda: _report_unfinished(scan, run),
+            lambda: (run / "pages").write(pages.settle(settled, scan.outcomes)),
         )
-    return LoadResult(run, records, quarantine, audit, report)
+    return LoadResult(run, table, quarantine, audit, unfinished, report)
+
+
+def read_records(spark: SparkSession, target: str | Folder, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
+    """The record table that ``load_records`` keeps in ``target``; empty before the first load."""
+    layers = _layers(Output(spark, target))
+    return _table(layers, schema).select(schema.table_columns) if layers else empty_table(spark, schema.table_schema)
+
+
+def _traced_schema(schema: RecordSchema) -> str:
+    return f"{schema.table_schema}, fetch_id BIGINT, record_no INT"
+
 
+def _layers(output: Output) -> list[Folder]:
+    """The newest whole table, and the changes that were published after it."""
+    changes = []
+    for run in output.complete_runs():
+        if (run / "records").exists():
+            return [run / "records", *changes]
+        if (run / "changes").exists():
+            changes.append(run / "changes")
+    if output.latest():
+        raise FileNotFoundError(f"The run of {output.root} that holds the whole record table is missing.")
+    return []
 
-def _write_records(merged: DataFrame, run: Folder) -> tuple[DataFrame, DataFrame]:
-    records = (run / "records").write(merged)
-    return records, (run / "report").write(table_report(records))
 
+def _table(layers: list[Folder], schema: RecordSchema) -> DataFrame:
+    whole, *changes = layers
+    reader = whole.spark.read.schema(_traced_schema(schema))
+    stored = reader.parquet(whole.path)
+    return upsert(stored, reader.parquet(*map(str, changes)), schema.key) if changes else stored
 
-def _write_accounts(scan: Scan, rejects: DataFrame, run: Folder) -> tuple[DataFrame, DataFrame]:
-    quarantine, failures = (run / "quarantine").write(rejects), Observation()
-    audit = pages.audit_loads(scan.outcomes, quarantine)
-    audit = (run / "audit").write(audit.observe(failures, F.expr("count_if(stop_reason = 'failed') AS loads")))
-    if failures.get["loads"]:
-        logger.warning("%d loads were ended by a failed page; see %s/audit.", failures.get["loads"], run)
-    return quarantine, audit
 
+def _add_changes(layers: list[Folder], arrivals: DataFrame, schema: RecordSchema, run: Folder) -> DataFrame:
+    """Store the arrivals that no later one has overtaken, and the whole table if the changes now weigh half of it."""
+    stored, arrival = _table(layers, schema), f"struct({listed(ARRIVAL_ORDER)})"
+    loaded = stored.where("fetch_id IS NOT NULL").selectExpr(schema.key, f"{arrival} AS _stored")
+    winners = last_arrivals(arrivals, schema.key).select(stored.columns)
+    keyed = winners.where(f"{schema.key} IS NOT NULL").join(loaded, schema.key, "left")
+    newer = keyed.where(f"_stored IS NULL OR _stored < {arrival}").select(stored.columns)
+    (run / "changes").write(newer.union(winners.where(f"{schema.key} IS NULL")))
 
-def _unread(log: DataFrame, positions: DataFrame) -> DataFrame:
-    """The log rows beyond each load's position. After a short page, only those fetched since then count."""
-    return salted_join(log, positions, ["load_id"], "left", spread_by=["fetch_id"]).where(
-        "(page_offset <= read_through OR fetched_at <= closed_at) IS NOT TRUE"
-    )
+    layers = [*layers, run / "changes"]
+    whole_bytes, *change_bytes = (layer.usage()[1] for layer in layers)
+    if 2 * sum(change_bytes) > whole_bytes or len(change_bytes) > _MAX_CHANGE_RUNS:
+        return (run / "records").write(_table(layers, schema))
+    return _table(layers, schema)
 
 
-def _advance(positions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    reached = summarize(
-        outcomes,
-        ["load_id"],
-        read_through="max(IF(is_read, page_offset, NULL))",
-        next_offset=pages.NEXT_OFFSET,
-        closed_at="IF(bool_or(is_read AND stop_reason = 'short'), max(fetched_at), NULL)",
-    )
-    furthest = {column: f"max({column})" for column in reached.columns[1:]}
-    return summarize(reached.unionByName(positions), ["load_id"], **furthest)
+def _report_unfinished(scan: Scan, run: Folder) -> DataFrame:
+    loads, counts = write_counting(run / "unfinished", scan.unfinished, all="1", capped="stop_reason = 'cap'")
+    if counts["all"]:
+        failed = counts["all"] - counts["capped"]
+        logger.warning("%d loads failed and %d were cut by the cap; see %s/unfinished.", failed, counts["capped"], run)
+    return loads

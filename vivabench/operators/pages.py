@@ -3,25 +3,29 @@
 from pyspark.sql import DataFrame
 
 from vivabench.functions.json_values import DOCUMENT, parse_json
+from vivabench.functions.sql import literal
 from vivabench.functions.statuses import succeeded
 from vivabench.functions.times import micros_between
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import Slices, latest, running
+from vivabench.operators.skew import salted_join
 
-# No page that starts at or beyond this offset is loaded.
-RECORD_CAP = 2_000_000
+# One row per page that earlier scans have dealt with. A page that was not read has no next offset.
+SETTLED = """load_id BIGINT, page_offset BIGINT, response STRUCT<fetched_at: TIMESTAMP, fetch_id: BIGINT>,
+    next_offset BIGINT, is_short BOOLEAN"""
 
 # Aggregates of a load's page outcomes: why it ended, and where it resumes, which is after the last record received.
 STOP_REASON = "coalesce(max(IF(is_reached, stop_reason, NULL)), 'open')"
 NEXT_OFFSET = "coalesce(max_by(try_add(page_offset, record_count), IF(is_read, page_offset, NULL)), min(page_offset))"
 
 
-def page_outcomes(log: DataFrame, record_cap: int = RECORD_CAP) -> DataFrame:
+def page_outcomes(log: DataFrame, record_cap: int | None = None) -> DataFrame:
     """One row per load and offset, describing the newest response for that page.
 
     ``stop_reason`` says why a load cannot go past the page: 'cap', 'failed', 'empty' or 'short'. ``is_reached`` is
     true if no earlier page stopped the load, and ``is_read`` if the page's records are loaded, which holds for a
-    short page too. Bodies are reduced to these few numbers before anything is shuffled.
+    short page too. No page that starts at or beyond a ``record_cap`` is read. Bodies are reduced to these few numbers
+    before anything is shuffled.
     """
     headers = parse_json(log, f"IF({succeeded('http_status')}, body, NULL)").selectExpr(
         "load_id",
@@ -31,8 +35,8 @@ def page_outcomes(log: DataFrame, record_cap: int = RECORD_CAP) -> DataFrame:
             BIGINT({DOCUMENT["data"].length}) AS record_count,
             {DOCUMENT["meta"]["totalCount"].integer} AS total_count) AS response""",
     )
-    stop_reason = f"""CASE WHEN page_offset >= {record_cap} THEN 'cap' WHEN NOT response.is_object THEN 'failed'
-        WHEN coalesce(response.record_count, 0) = 0 THEN 'empty'
+    stop_reason = f"""CASE WHEN page_offset >= {literal(record_cap)} THEN 'cap'
+        WHEN NOT response.is_object THEN 'failed' WHEN coalesce(response.record_count, 0) = 0 THEN 'empty'
         WHEN response.record_count < response.page_limit THEN 'short' END"""
     pages = summarize(
         headers, ["load_id", "page_offset"], response="max(response)", first_fetched_at="min(fetched_at)"
@@ -55,15 +59,61 @@ def pages_read(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("is_read").selectExpr("load_id", "page_offset", "fetch_id", "record_count", "total_count")
 
 
-def load_endings(outcomes: DataFrame) -> DataFrame:
-    """Each load's ``stop_reason``, which is 'open' if nothing has stopped it yet, and its ``next_offset``."""
-    return summarize(outcomes, ["load_id"], stop_reason=STOP_REASON, next_offset=NEXT_OFFSET)
+def unfinished_loads(outcomes: DataFrame, record_cap: int | None = None) -> DataFrame:
+    """The loads that must not be taken for complete, with the ``stop_reason`` and their ``next_offset``.
+
+    That is 'failed' for a failed page, 'cap' where the record cap cut the load, and 'empty' for an empty page below
+    the total that it reports itself.
+    """
+    last_total = "max_by(total_count, IF(is_reached, page_offset, NULL))"
+    loads = summarize(outcomes, ["load_id"], reason=STOP_REASON, next_offset=NEXT_OFFSET, total=last_total)
+    reason = f"""CASE WHEN reason IN ('failed', 'cap') OR reason = 'empty' AND next_offset < total THEN reason
+        WHEN reason = 'open' AND next_offset >= {literal(record_cap)} AND (next_offset < total) IS NOT FALSE
+        THEN 'cap' END"""
+    return loads.selectExpr("load_id", f"{reason} AS stop_reason", "next_offset").where("stop_reason IS NOT NULL")
 
 
 def bodies_read(log: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The log rows of the pages that are read, each once."""
-    once = latest(log, ["fetch_id"], ["fetched_at"])
-    return once.join(outcomes.where("is_read").selectExpr("fetch_id"), "fetch_id", "left_semi")
+    """The log rows of the pages that are read, each once. The others are dropped before copies are looked for."""
+    read = log.where(succeeded("http_status")).join(outcomes.where("is_read").select("fetch_id"), "fetch_id", "left_semi")
+    return latest(read, ["fetch_id"], ["fetched_at"])
+
+
+def settle(settled: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add to a table in ``SETTLED`` the pages that a scan has read, and those that it passed over beyond a short one."""
+    closings = outcomes.where("is_read AND stop_reason = 'short'").selectExpr("load_id", "true AS is_closed")
+    done = salted_join(outcomes, closings, ["load_id"], "left", spread_by=["page_offset"]).where("is_read OR is_closed")
+    done = done.selectExpr(
+        "load_id",
+        "page_offset",
+        "struct(fetched_at, fetch_id) AS response",
+        "IF(is_read, try_add(page_offset, record_count), NULL) AS next_offset",
+        "is_read AND stop_reason <=> 'short' AS is_short",
+    )
+    return latest(settled.union(done), ["load_id", "page_offset"], ["response"])
+
+
+def unsettled(log: DataFrame, settled: DataFrame) -> DataFrame:
+    """The log rows that a further scan has to look at, wherever their offsets lie.
+
+    These are the rows of other pages than the settled ones, and newer successful responses to those. Beyond a short
+    page only what was fetched after it counts.
+    """
+    closings = summarize(settled.where("is_short"), ["load_id"], closing="max(struct(response, page_offset))")
+    known = salted_join(log, settled, ["load_id", "page_offset"], "left", spread_by=["fetch_id"], wide=True)
+    fresh = known.where(f"response IS NULL OR struct(fetched_at, fetch_id) > response AND {succeeded('http_status')}")
+    fresh = salted_join(fresh, closings, ["load_id"], "left", spread_by=["fetch_id"], census=log, wide=True)
+    is_stale = "page_offset > closing.page_offset AND struct(fetched_at, fetch_id) < closing.response"
+    return fresh.where(f"({is_stale}) IS NOT TRUE").select(log.columns)
+
+
+def with_origins(records: DataFrame, log: DataFrame) -> DataFrame:
+    """Replace ``fetch_id`` and ``record_no`` by the ``source_offset`` of each record and the ``tries`` its page took."""
+    fetches = log.select("fetch_id", "load_id", "page_offset").distinct()
+    pages = fetches.join(summarize(fetches, ["load_id", "page_offset"], tries="INT(count(1))"), ["load_id", "page_offset"])
+    columns = [column for column in records.columns if column not in ("fetch_id", "record_no")]
+    loaded = records.join(pages, "fetch_id").selectExpr(*columns, "page_offset + record_no AS source_offset", "tries")
+    return loaded.unionByName(records.where("fetch_id IS NULL").select(columns), allowMissingColumns=True)
 
 
 def audit_loads(outcomes: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vivabench.functions.sql import array_of, listed
 from vivabench.functions.times import utc_date
 from vivabench.operators.grouping import summarize
 
+REPORT = "figure STRING, label STRING, value BIGINT"
+
 
 def totals(records: DataFrame) -> DataFrame:
     """The number of records and the exact number of different students."""
@@ -27,12 +30,22 @@ def latest_load_days(records: DataFrame, days: int = 5) -> DataFrame:
     return load_days(records).orderBy(F.desc_nulls_last("fetch_date")).limit(days)
 
 
-def table_report(records: DataFrame) -> DataFrame:
-    """Totals, status counts and latest load days as one table of ``figure``, ``label`` and ``value``."""
-    overall = totals(records).selectExpr(
-        """stack(2, 'total_records', STRING(NULL), total_records, 'unique_students', NULL, unique_students)
-        AS (figure, label, value)"""
+def table_report(records: DataFrame, days: int = 5) -> DataFrame:
+    """Totals, status counts and latest load days in one pass, as far as the table has the columns for them."""
+    figures = {
+        "id_ref_integracion_alumno": "'unique_students', id_ref_integracion_alumno",
+        "estado_display_name": "'status', estado_display_name",
+        "api_fetched_at": f"'load_day', STRING({utc_date('api_fetched_at')})",
+    }
+    labels = ["'total_records', STRING(NULL)", *(label for column, label in figures.items() if column in records.columns)]
+    stacked = records.selectExpr(f"stack({len(labels)}, {listed(labels)}) AS (figure, label)", "1L AS value")
+    zeros = ["total_records", "unique_students"] if "id_ref_integracion_alumno" in records.columns else ["total_records"]
+    stacked = stacked.union(records.sparkSession.sql(f"SELECT explode({array_of(zeros)}), STRING(NULL), 0L"))
+    report = summarize(
+        summarize(stacked, ["figure", "label"], value="sum(value)"),
+        ["figure", "IF(figure = 'unique_students', NULL, label) AS shown"],
+        value="IF(figure = 'unique_students', count(label), sum(value))",
     )
-    statuses = status_counts(records).selectExpr("'status'", "status", "records")
-    days = latest_load_days(records).selectExpr("'load_day'", "STRING(fetch_date)", "records")
-    return overall.union(statuses).union(days)
+    age = "row_number() OVER (PARTITION BY figure ORDER BY shown DESC NULLS LAST) AS age"
+    latest_days = report.selectExpr("*", age).where(f"figure <> 'load_day' OR age <= {days}")
+    return latest_days.selectExpr("figure", "shown AS label", "value")

@@ -1,12 +1,19 @@
 """Turning pages into typed records, and merging records into a stored table."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from vivabench.functions.fields import COUNTER, DATE_TEXT, INTEGER, INTEGER_TEXT, TEXT, FieldType, Inbound
-from vivabench.functions.json_values import DOCUMENT, Json, parse_json
+from vivabench.functions.json_values import (
+    DOCUMENT,
+    SPELLING_MARK,
+    Json,
+    parse_json,
+    with_plain_numbers,
+    with_spelled_numbers,
+)
 from vivabench.functions.sql import computed_once, listed, literal
 from vivabench.functions.times import iso_time
 from vivabench.operators.grouping import summarize
@@ -15,28 +22,44 @@ from vivabench.operators.ordering import latest
 # Records arrive in the order of their page's fetch time, which becomes created_at, then of their place.
 ARRIVAL_ORDER = ("created_at", "fetch_id", "record_no")
 
-_STAMP_KEY = "import_timestamp"
 _ORIGIN = ("load_id", "page_offset", "fetch_id", "record_no")
 _ELEMENT = Json("_element")
 
 
 @dataclass(frozen=True)
 class RecordSchema:
-    """The columns of a record table. Each is filled from the JSON key with its name in camelCase."""
+    """The columns of a record table, and the ``key`` by which a record replaces another.
+
+    A column is filled from the JSON key that ``sources`` names for it, or else from its own name in camelCase. A
+    record without one of the ``required`` columns is invalid. With a ``stamp_key`` the table has the column
+    ``api_fetched_at``, which records may set under that key.
+    """
 
     fields: Mapping[str, FieldType]
     key: str = "id"
+    sources: Mapping[str, str] = field(default_factory=dict)
+    required: Sequence[str] = ()
+    stamp_key: str | None = "import_timestamp"
+
+    @property
+    def stamps(self) -> list[str]:
+        """The columns that say when a record was loaded."""
+        return ["created_at", "api_fetched_at"] if self.stamp_key else ["created_at"]
 
     @property
     def table_columns(self) -> list[str]:
-        """The fields followed by the two load stamps."""
-        return [*self.fields, "created_at", "api_fetched_at"]
+        """The fields followed by the load stamps."""
+        return [*self.fields, *self.stamps]
 
     @property
     def table_schema(self) -> str:
         """The same columns as DDL."""
-        fields = listed(f"{column} {kind.sql_type}" for column, kind in self.fields.items())
-        return f"{fields}, created_at TIMESTAMP, api_fetched_at TIMESTAMP"
+        fields = [f"{column} {kind.sql_type}" for column, kind in self.fields.items()]
+        return listed([*fields, *(f"{stamp} TIMESTAMP" for stamp in self.stamps)])
+
+    def source_of(self, column: str) -> str:
+        """The JSON key of a column."""
+        return self.sources.get(column) or json_key(column)
 
 
 # The fields of an academic record, in the order of the stored table.
@@ -73,6 +96,21 @@ STUDENT_RECORD = RecordSchema(
     }
 )
 
+# A directory with one row per student, from the same pages.
+STUDENT_DIRECTORY = RecordSchema(
+    {"student_id": INTEGER, "university_id": INTEGER, "display_name": TEXT, "document_no": TEXT, "follow_ups": COUNTER},
+    key="student_id",
+    sources={
+        "student_id": "idRefIntegracionAlumno",
+        "university_id": "idUniversidad",
+        "display_name": "displayNameNombreAlumno",
+        "document_no": "alumnoNroDocIdentificacion",
+        "follow_ups": "countSeguimientos",
+    },
+    required=["student_id"],
+    stamp_key=None,
+)
+
 
 def json_key(column: str) -> str:
     """A column's name in camelCase, as the record service spells it."""
@@ -85,49 +123,53 @@ def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) ->
 
     ``created_at`` is the page's fetch time, and so is ``api_fetched_at`` unless the record brings its own stamp. An
     invalid element has a ``reason`` ('not_object' or 'bad_field'), its offending keys in ``bad_fields`` and its JSON
-    in ``raw_record``. Use ``accepted`` and ``rejected`` to take the two kinds apart.
+    in ``raw_record``. Use ``accepted`` and ``rejected`` to take the two kinds apart. A page is parsed once.
     """
-    has_stamp = f"contains(_written, '{_STAMP_KEY}') AND {_ELEMENT[_STAMP_KEY].is_present}"
-    converted = _elements(pages, [*map(json_key, schema.fields), _STAMP_KEY]).selectExpr(
-        "*",
-        *[f"{kind.convert(_inbound(json_key(column)))} AS {column}" for column, kind in schema.fields.items()],
-        f"IF({has_stamp}, {iso_time(_inbound(_STAMP_KEY).text)}, fetched_at) AS api_fetched_at",
-    )
-    return converted.selectExpr("*", f"{computed_once(_bad_keys(schema))} AS _bad").selectExpr(
-        *_ORIGIN,
-        *[f"{kind.clean(column)} AS {column}" if kind.clean else column for column, kind in schema.fields.items()],
-        "fetched_at AS created_at",
-        "api_fetched_at",
-        "CASE WHEN _bad IS NULL THEN 'not_object' WHEN _bad <> '' THEN 'bad_field' END AS reason",
-        "nullif(_bad, '') AS bad_fields",
-        "CASE WHEN _bad IS NULL THEN to_json(_element) WHEN _bad <> '' THEN _written END AS raw_record",
+    values = {column: _inbound(schema.source_of(column)) for column in schema.fields}
+    columns = [f"{kind.convert(values[column])} AS {column}" for column, kind in schema.fields.items()]
+    is_refused = {
+        schema.source_of(column): f"{column} IS NULL AND ({value.text} IS NOT NULL OR {column in schema.required})"
+        for column, value in values.items()
+    }
+    if schema.stamp_key:
+        stamp, has_stamp = _inbound(schema.stamp_key).string, _ELEMENT[schema.stamp_key].is_present
+        columns.append(f"IF({has_stamp}, {iso_time(stamp)}, fetched_at) AS api_fetched_at")
+        is_refused[schema.stamp_key] = f"api_fetched_at IS NULL AND {stamp} IS NULL"
+    refused_keys = listed(f"IF({is_refused[key]}, {literal(key)}, NULL)" for key in sorted(is_refused))
+    is_object = f"_texts IS NOT NULL AND {_inbound(SPELLING_MARK).text} IS NULL"
+    refusals = computed_once(f"IF({is_object}, concat_ws(',', {refused_keys}), NULL)")
+    return (
+        _elements(pages, [*is_refused, SPELLING_MARK])
+        .selectExpr("*", *columns)
+        .selectExpr("*", f"{refusals} AS _bad")
+        .selectExpr(
+            *_ORIGIN,
+            *[f"{kind.clean(column)} AS {column}" if kind.clean else column for column, kind in schema.fields.items()],
+            "fetched_at AS created_at",
+            *schema.stamps[1:],
+            "CASE WHEN _bad IS NULL THEN 'not_object' WHEN _bad <> '' THEN 'bad_field' END AS reason",
+            "nullif(_bad, '') AS bad_fields",
+            f"IF(_bad = '', NULL, {with_plain_numbers('to_json(_element)')}) AS raw_record",
+        )
     )
 
 
 def _elements(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each element as JSON, as it was ``_written`` and, if it is an object, with the ``_texts`` of some keys."""
-    entries = f"""CAST(arrays_zip({DOCUMENT["data"].elements}, from_json(body, 'data ARRAY<STRING>').data)
-        AS ARRAY<STRUCT<_element: VARIANT, _written: STRING>>)"""
-    texts = f"from_json(entry._written, '{listed(f'{key} STRING' for key in keys)}')"
-    is_object = f"startswith(entry._written, '{{') AND {Json('entry._element').string} IS NULL"
+    """Each element as JSON and, if it is an object, with the ``_texts`` and the ``_strings`` under some keys."""
+
+    def members(sql_type: str) -> str:
+        return computed_once(_ELEMENT.cast(f"STRUCT<{listed(f'`{key}`: {sql_type}' for key in keys)}>"))
+
+    elements = f"posexplode({DOCUMENT['data'].elements}) AS (record_no, _element)"
     return (
-        parse_json(pages, "body")
-        .selectExpr("load_id", "page_offset", "fetch_id", "fetched_at", f"posexplode({entries}) AS (record_no, entry)")
-        .selectExpr("* EXCEPT (entry)", "entry.*", f"IF({is_object}, {texts}, NULL) AS _texts")
+        parse_json(pages, with_spelled_numbers("body"))
+        .selectExpr("load_id", "page_offset", "fetch_id", "fetched_at", elements)
+        .selectExpr("*", f"{members('STRING')} AS _texts", f"{members('BINARY')} AS _strings")
     )
 
 
 def _inbound(key: str) -> Inbound:
-    return Inbound(f"_texts.{key}", _ELEMENT[key])
-
-
-def _bad_keys(schema: RecordSchema) -> str:
-    """SQL for the sorted keys whose values were refused: '' if there are none, null if the element is no object."""
-    is_bad = {_STAMP_KEY: f"api_fetched_at IS NULL AND {_ELEMENT[_STAMP_KEY].string} IS NULL"}
-    for column in schema.fields:
-        is_bad[json_key(column)] = f"{column} IS NULL AND {_inbound(json_key(column)).text} IS NOT NULL"
-    keys = listed(f"IF({is_bad[key]}, {literal(key)}, NULL)" for key in sorted(is_bad))
-    return f"IF(_texts IS NULL, NULL, concat_ws(',', {keys}))"
+    return Inbound(f"_texts.`{key}`", f"STRING(_strings.`{key}`)")
 
 
 def accepted(validated: DataFrame) -> DataFrame:

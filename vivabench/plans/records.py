@@ -8,20 +8,29 @@ from vivabench.operators.identities import link_identities
 from vivabench.sources.tables import read_table, read_tables
 from vivabench.storage import materialize, scratch
 
+# These queries load no page that starts at or beyond this offset.
+RECORD_CAP = 2_000_000
+
 
 def _scan(spark: SparkSession, data_dir: str) -> ingest.Scan:
-    return ingest.scan_pages(spark, read_table(spark, data_dir, "record_pages"))
+    return ingest.scan_pages(spark, read_table(spark, data_dir, "record_pages"), RECORD_CAP)
 
 
 def ingest_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record table after the logged pages have been loaded into it."""
     log, stored = read_tables(spark, data_dir, "record_pages", "student_records")
-    return ingest.load_records(spark, log, scratch(spark), initial=stored).records
+    return ingest.load_records(spark, log, scratch(spark), RECORD_CAP, initial=stored).records
+
+
+def ingest_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A directory with one row per student, loaded from the same pages under a record model and key of its own."""
+    log = read_table(spark, data_dir, "record_pages")
+    return ingest.load_records(spark, log, scratch(spark), RECORD_CAP, schema=records.STUDENT_DIRECTORY).records
 
 
 def scan_record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each load reads before a failed, empty or short page or the record cap stops it."""
-    return _scan(spark, data_dir).pages
+    return ingest.publish_scan(_scan(spark, data_dir), scratch(spark)).pages
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from vivabench.operators.cohorts import cohort
 from vivabench.operators.skew import input_bytes, shuffle_partitions
 from vivabench.plans.conversations import FIRST_REPLY_COLUMNS
 from vivabench.plans.lookups import AS_OF
+from vivabench.plans.records import RECORD_CAP
 from vivabench.session import settings
 from vivabench.sources.tables import read_table, stream_table
 from vivabench.storage import scratch
@@ -34,7 +35,7 @@ def _state_sized_for(spark: SparkSession, data_dir: str, name: str) -> AbstractC
 
 def ingest_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record table, kept current from the page log by a stream that can be stopped and resumed."""
-    stream = RecordStream(spark, scratch(spark), initial=read_table(spark, data_dir, "student_records"))
+    stream = RecordStream(spark, scratch(spark), read_table(spark, data_dir, "student_records"), record_cap=RECORD_CAP)
     stream.start(*_streams(spark, data_dir, "record_pages")).awaitTermination()
     return stream.records()
 

@@ -1,26 +1,27 @@
 """The paged record service as a streaming source, whose position is the offset reached."""
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from vivabench.operators.pages import RECORD_CAP
 from vivabench.sources.calls import Pacer
 from vivabench.sources.record_service import RecordService
 from vivabench.sources.tables import SCHEMAS
 from vivabench.sources.transport import FetchError
 
 
-def stream_pages(spark: SparkSession, service: RecordService, record_cap: int = RECORD_CAP) -> DataFrame:
+def stream_pages(spark: SparkSession, service: RecordService, record_cap: int | None = None) -> DataFrame:
     """A stream in the schema of ``record_pages`` that follows the service as its total grows.
 
     Each batch fetches, side by side, the pages between the saved offset and the total that the service reports. A
-    page that fails after its retries fails the batch, so the offset never moves past records that were not received.
+    page that fails or stays empty after its retries fails the batch, so the offset never moves past records that were
+    not received. A ``record_cap`` that keeps the stream from the end of the service is logged.
     """
 
     class Pages(DataSource):
@@ -40,17 +41,20 @@ def stream_pages(spark: SparkSession, service: RecordService, record_cap: int =
 
 
 class _PageReader(DataSourceStreamReader):
-    def __init__(self, service: RecordService, record_cap: int):
+    def __init__(self, service: RecordService, record_cap: int | None):
         self._service = service
         # The page in which the cap falls is fetched whole.
-        self._record_cap = ceil(record_cap / service.page_limit) * service.page_limit
+        self._record_cap = inf if record_cap is None else ceil(record_cap / service.page_limit) * service.page_limit
 
     def initialOffset(self) -> dict:
         return {"offset": 0}
 
     def latestOffset(self) -> dict:
         _, probe = self._page(0, 1, Pacer(self._service.policy))
-        return {"offset": min(int(probe["meta"]["totalCount"]), self._record_cap)}
+        total = int(probe["meta"]["totalCount"])
+        if total > self._record_cap:
+            logging.getLogger(__name__).warning("The record cap leaves %d records unread.", total - self._record_cap)
+        return {"offset": min(total, self._record_cap)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         """One run of consecutive pages per task."""
@@ -65,9 +69,11 @@ class _PageReader(DataSourceStreamReader):
         while offset < end:
             limit = min(self._service.page_limit, end - offset)
             page, content = self._page(offset, limit, pacer)
+            if not content["data"]:
+                raise FetchError(f"The page at offset {offset} stays empty, although there were records up to {end}.")
             # The offset serves as fetch id, so that a replayed page is known for the same one.
             yield offset, page["load_id"], offset, limit, page["fetched_at"], page["http_status"], page["body"]
-            offset += len(content["data"]) or end - offset
+            offset += len(content["data"])
 
     def _page(self, offset: int, limit: int, pacer: Pacer) -> tuple[dict, dict]:
         """A page's log row and its parsed body."""

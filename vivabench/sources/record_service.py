@@ -2,16 +2,19 @@
 
 import json
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivabench.operators.pages import RECORD_CAP, page_outcomes
+from vivabench.functions.sql import in_utc
+from vivabench.operators.pages import page_outcomes
 from vivabench.sources.calls import CallPolicy, IdRange, Pacer, map_rows
 from vivabench.sources.tables import SCHEMAS
-from vivabench.sources.transport import Request, Transport, attempts
+from vivabench.sources.transport import Request, Response, Transport, attempts
 from vivabench.storage import Folder
 
 _LOG_SCHEMA = SCHEMAS["record_pages"]
@@ -19,7 +22,11 @@ _LOG_SCHEMA = SCHEMAS["record_pages"]
 
 @dataclass(frozen=True)
 class RecordService:
-    """One pass, ``load_id``, over a service that answers a POST of ``{"offset", "limit"}`` with a page."""
+    """One pass, ``load_id``, over a service that answers a POST of ``{"offset", "limit"}`` with a page.
+
+    With an ``as_of`` every page is stamped with that time, so that its records arrive in the order of their offsets
+    however the pages were fetched.
+    """
 
     transport: Transport
     url: str
@@ -28,40 +35,52 @@ class RecordService:
     page_limit: int = 10_000
     policy: CallPolicy = CallPolicy(retries=3, rate=2.0, concurrency=4, wave_size=100)
     auth_header: str = "Authorization"
+    as_of: datetime | None = None
+
+    def log(self, spark: SparkSession) -> DataFrame:
+        """Every try of every load so far, in the schema of ``record_pages``."""
+        return Folder(spark, self.log_path).read(_LOG_SCHEMA)
 
-    def fetch(self, spark: SparkSession, offset: int = 0, record_cap: int = RECORD_CAP) -> DataFrame:
-        """Fetch from ``offset`` until a page is failed, empty or short or the cap is reached; return the load's log.
+    def fetch(self, spark: SparkSession, offset: int = 0, record_cap: int | None = None) -> DataFrame:
+        """Fetch from ``offset`` until a page is failed, empty or short or a cap is reached; return the load's log.
 
         The first page is fetched alone. The total that it reports says how many more to fetch side by side, so the
         service is not asked for pages beyond its end. Every try is logged.
         """
-        log = Folder(spark, self.log_path)
-        tasks = self.policy.concurrency or 1
-        pages = 1
-        while offset < record_cap:
-            ids = IdRange.after(log, "fetch_id")
-            end = offset + pages * self.page_limit
-            offsets = spark.range(offset, min(end, record_cap), self.page_limit, min(pages, tasks))
-            log.append(map_rows(offsets, partial(self._fetch_pages, ids), _LOG_SCHEMA, batch_rows=1))
-            wave = page_outcomes(log.read(_LOG_SCHEMA).where(f"fetch_id >= {ids.first}"), record_cap)
+        ids = IdRange.after(Folder(spark, self.log_path), "fetch_id")
+        tasks, pages = self.policy.concurrency or 1, 1
+        while record_cap is None or offset < record_cap:
+            end, first_id = offset + pages * self.page_limit, ids.first
+            offsets = spark.range(offset, min(end, record_cap or end), self.page_limit, min(pages, tasks))
+            ids = ids.append(map_rows(offsets, partial(self._fetch_pages, offset, first_id), _LOG_SCHEMA, batch_rows=1))
+            wave = page_outcomes(self.log(spark).where(f"fetch_id >= {first_id}"), record_cap)
             stops, total = wave.selectExpr("count(stop_reason)", "max(total_count)").first()
             if stops:
                 break
             offset = end
             remaining = tasks if total is None else max(1, ceil((total - offset) / self.page_limit))
             pages = min(remaining, self.policy.wave_size or remaining)
-        return log.read(_LOG_SCHEMA).where(f"load_id = {self.load_id}")
+        return self.log(spark).where(f"load_id = {self.load_id}")
 
     def tries(self, offset: int, limit: int, pacer: Pacer) -> Iterator[dict]:
-        """The log rows, still without ids, of all the tries at one page."""
+        """The log rows, still without ids, of all the tries at one page. An empty page below the total is tried again."""
         body = json.dumps({"offset": offset, "limit": limit})
         request = Request("records", "POST", self.url, body, self.auth_header, self.policy.timeout)
         page = {"load_id": self.load_id, "page_offset": offset, "page_limit": limit}
-        for attempt in attempts(self.transport, request, pacer):
-            yield {**attempt, **page, "fetched_at": attempt["requested_at"]}
+        for attempt in attempts(self.transport, request, pacer, partial(_is_falsely_empty, offset)):
+            yield {**attempt, **page, "fetched_at": in_utc(self.as_of or attempt["requested_at"])}
 
-    def _fetch_pages(self, ids: IdRange, offsets: Iterator[dict]) -> Iterator[dict]:
-        pacer, fetch_ids = Pacer(self.policy), ids.for_this_task()
+    def _fetch_pages(self, first_offset: int, first_id: int, offsets: Iterator[dict]) -> Iterator[dict]:
+        """Fetch ids rise with the offset and then with the try."""
+        pacer = Pacer(self.policy)
         for row in offsets:
+            earlier_tries = (row["id"] - first_offset) // self.page_limit * (self.policy.retries + 1)
             for attempt in self.tries(row["id"], self.page_limit, pacer):
-                yield {**attempt, "fetch_id": next(fetch_ids)}
+                yield {**attempt, "fetch_id": first_id + earlier_tries + attempt["attempt"] - 1}
+
+
+def _is_falsely_empty(offset: int, response: Response) -> bool:
+    with suppress(AttributeError, KeyError, TypeError, ValueError):
+        page = json.loads(response.body)
+        return not page.get("data") and offset < page["meta"]["totalCount"]
+    return False

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from vivabench.functions.sql import literal
 from vivabench.functions.statuses import succeeded
 from vivabench.operators.ordering import latest
-from vivabench.operators.pages import RECORD_CAP
 from vivabench.operators.records import (
     STUDENT_RECORD,
     RecordSchema,
@@ -24,6 +24,7 @@ _ARRIVAL = {"fetched_at": "TIMESTAMP", "fetch_id": "BIGINT", "record_no": "INT"}
 # Rows from before the stream have no fetch time, so any arrival beats them. The number keeps keyless ones apart.
 _BEFORE_ANY_ARRIVAL = ("TIMESTAMP(NULL) AS fetched_at", "monotonically_increasing_id() AS fetch_id", "0 AS record_no")
 
+_PAGE = ("load_id", "page_offset", "fetch_id")
 _QUARANTINE = """load_id BIGINT, page_offset BIGINT, fetch_id BIGINT, record_no INT, reason STRING, bad_fields STRING,
     raw_record STRING"""
 
@@ -31,7 +32,8 @@ _QUARANTINE = """load_id BIGINT, page_offset BIGINT, fetch_id BIGINT, record_no
 class RecordStream:
     """Upserts the valid records of every successful page, starting from the table ``initial`` if there is one.
 
-    Each row remembers when it was fetched, so a late page never undoes a newer one.
+    Each row remembers when it was fetched, so a late page never undoes a newer one. Pages at or beyond a
+    ``record_cap`` are listed instead of loaded.
     """
 
     def __init__(
@@ -40,7 +42,7 @@ class RecordStream:
         folder: str | Folder,
         initial: DataFrame | None = None,
         schema: RecordSchema = STUDENT_RECORD,
-        record_cap: int = RECORD_CAP,
+        record_cap: int | None = None,
     ):
         self._folder = Folder(spark, folder)
         self._initial, self._schema, self._record_cap = initial, schema, record_cap
@@ -50,8 +52,7 @@ class RecordStream:
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of pages. A short or failed page does not end it."""
-        wanted = pages.where(f"{succeeded('http_status')} AND page_offset < {self._record_cap}")
-        return start_stream(wanted, self.load_batch, self._folder, interval)
+        return start_stream(pages.where(succeeded("http_status")), self.load_batch, self._folder, interval)
 
     def records(self) -> DataFrame:
         """The current record table."""
@@ -61,11 +62,18 @@ class RecordStream:
 
     def quarantine(self) -> DataFrame:
         """The invalid records of all pages so far, each once."""
-        return self._quarantine.read()
+        return self._quarantine.read().where("reason <> 'cap'")
+
+    def capped_pages(self) -> DataFrame:
+        """The pages that the record cap has kept out."""
+        return self._quarantine.read().where("reason = 'cap'").select(*_PAGE)
 
     def load_batch(self, pages: DataFrame, batch_id: int) -> None:
         """Upsert a batch's valid records and quarantine the others. The first batch also takes in ``initial``."""
-        with staged(validate_records(latest(pages, ["fetch_id"], ["fetched_at"]), self._schema)) as inbound:
+        is_capped = f"(page_offset >= {literal(self._record_cap)}) IS TRUE"
+        capped = pages.where(is_capped).selectExpr(*_PAGE, "'cap' AS reason").distinct()
+        wanted = latest(pages.where(f"NOT {is_capped}"), ["fetch_id"], ["fetched_at"])
+        with staged(validate_records(wanted, self._schema)) as inbound:
             arrivals = accepted(inbound).selectExpr(
                 *self._schema.table_columns, "created_at AS fetched_at", "fetch_id", "record_no"
             )
@@ -77,7 +85,7 @@ class RecordStream:
             together(
                 pages.sparkSession,
                 lambda: self._records.upsert(changes),
-                lambda: self._quarantine.upsert(rejected(inbound)),
+                lambda: self._quarantine.upsert(rejected(inbound).unionByName(capped, allowMissingColumns=True)),
             )
 
     def _last_arrivals(self, rows: DataFrame) -> DataFrame:
