@@ -93,9 +93,9 @@ def text(value):
     return None if value is None else str(value)
 
 
-def lookups(records, responses, as_of=AS_OF):
+def lookups(records, responses, as_of=AS_OF, members=cohort):
     logged = by_lookup(responses)
-    for student, held in cohort(records).items():
+    for student, held in members(records).items():
         for category in CATEGORIES:
             plan = text(plan_of(last(logged["plan", student]))) if category in DEPENDENT else None
             response = last(r for r in logged[category, student] if category not in DEPENDENT or r.plan_id == plan)
@@ -117,6 +117,21 @@ def qualify_all_services(tables):
         yield r.category, r.student, r.response_id, r.count, r.body, len(r.held), min(held.id for held in r.held)
 
 
+def qualify_configured_cohorts(tables):
+    def everybody(records):
+        return grouped(records, lambda record: record.id_ref_integracion_alumno)
+
+    for r in lookups(tables["student_records"], tables["service_responses"], members=everybody):
+        open_types = [held.id_ref_tipo_estudio for held in r.held if held.estado_display_name == "ABIERTO"]
+        rows = {
+            "tfe": sum(kind in ("11", "12") for kind in open_types),
+            "gradings": sum(held.estado_display_name in ("ABIERTO", "TITULADO") for held in r.held),
+            "acknowledgement": int(len({held.id_ref_plan for held in r.held} - {None}) >= 2),
+        }.get(r.category, sum(kind in ("10", "11", "12") for kind in open_types))
+        if rows and r.count and r.student is not None:
+            yield r.category, r.student, r.response_id, r.count, r.body, rows
+
+
 def qualify_default_services(tables):
     return [(r.category, r.student, r.response_id, r.body) for r in fit(tables, PLAIN)]
 

@@ -6,8 +6,25 @@ import pytest
 
 from tests.helpers import given_data
 from vivabench.cli import named_queries
+from vivabench.jobs.ingest import scan_pages
+from vivabench.jobs.qualify import look_up_cohort
+from vivabench.operators.services import GRADINGS, TEACHING_START
+from vivabench.plans.lookups import AS_OF
+from vivabench.sources.tables import read_table, read_tables
 
-QUERIES = named_queries()
+
+def looked_up(*services):
+    """The plan that a qualification run writes."""
+    return lambda spark, data_dir: look_up_cohort(
+        *read_tables(spark, data_dir, "student_records", "service_responses"), AS_OF, services
+    )
+
+
+QUERIES = named_queries() | {
+    "scan_record_pages": lambda spark, data_dir: scan_pages(spark, read_table(spark, data_dir, "record_pages")).outcomes,
+    "qualify_teaching_start": looked_up(TEACHING_START),
+    "qualify_gradings": looked_up(GRADINGS),
+}
 
 # Queries that are one lazy plan, with the number of places at which each may parse a stored JSON text.
 PARSES = {
@@ -17,6 +34,7 @@ PARSES = {
     "qualify_teaching_start": 1,
     "qualify_gradings": 2,
     "qualification_funnel": 2,
+    "qualification_changes": 1,
     "classify_responses": 1,
     "payload_field_profile": 1,
     "lookup_with_retries": 0,
@@ -44,7 +62,7 @@ def test_plans_stay_in_the_jvm_form_no_cross_product_and_parse_once(plan, name):
     text = plan(name)
     assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop|SinglePartition", text)
     assert len(re.findall(r"^Arguments: explode\(array\(static_invoke\(\S+parseJson", text, re.M)) == PARSES[name]
-    assert not re.search("^Condition : .*parseJson", text, re.M)
+    assert not re.search("^Condition : .*parseJson|from_json|JsonToStructs", text, re.M)
 
 
 def test_filters_and_columns_reach_the_scans(plan):

@@ -1,22 +1,23 @@
 """Finding the students who are fit for testing each service."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivabench.jobs.ingest import load_records
+from vivabench.jobs.ingest import load_records, read_records
 from vivabench.operators import lookups
-from vivabench.operators.cohorts import OPEN_STUDIES, cohort
-from vivabench.operators.pages import RECORD_CAP
-from vivabench.operators.records import STUDENT_RECORD
+from vivabench.operators.cohorts import OPEN_STUDIES, cohort, configured_cohorts
 from vivabench.operators.service_health import LOOKUP_RETRIES, call_outcomes
 from vivabench.operators.services import ALL_SERVICES, Service
 from vivabench.sources.lookup_services import LookupServices
 from vivabench.sources.record_service import RecordService
 from vivabench.storage import Folder, Output, publish_table
 
+# Whom to look up: one SQL condition on the record table for all services, or a cohort query for each category.
+CohortRule = str | Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class Qualification:
@@ -39,10 +40,10 @@ def look_up_cohort(
     source: DataFrame | LookupServices,
     as_of: datetime,
     services: Sequence[Service] = ALL_SERVICES,
-    cohort_rule: str = OPEN_STUDIES,
+    cohort_rule: CohortRule = OPEN_STUDIES,
 ) -> DataFrame:
     """Every cohort student's judged lookup in every service. Failed ones keep their status and error."""
-    students = cohort(records, cohort_rule)
+    students = _students(records, cohort_rule, services)
     return lookups.look_up(students, response_log(source, students, as_of, services), services, as_of)
 
 
@@ -51,10 +52,10 @@ def look_up_details(
     source: DataFrame | LookupServices,
     as_of: datetime,
     service: Service,
-    cohort_rule: str = OPEN_STUDIES,
+    cohort_rule: CohortRule = OPEN_STUDIES,
 ) -> DataFrame:
     """Every cohort student's lookup in one service, in the columns and problem names that the service declares."""
-    students = cohort(records, cohort_rule)
+    students = _students(records, cohort_rule, [service])
     return lookups.lookup_details(students, response_log(source, students, as_of, [service]), service, as_of)
 
 
@@ -87,7 +88,7 @@ def qualify_students(
     output: str | Folder,
     as_of: datetime,
     services: Sequence[Service] = ALL_SERVICES,
-    cohort_rule: str = OPEN_STUDIES,
+    cohort_rule: CohortRule = OPEN_STUDIES,
 ) -> Qualification:
     """Publish ``lookups/stage=qualified`` and ``lookups/stage=failed``, each with one folder per category."""
     kept = look_up_cohort(records, source, as_of, services, cohort_rule).where("stage IN ('qualified', 'failed')")
@@ -103,9 +104,9 @@ def refresh_test_students(
     output: str | Folder,
     as_of: datetime,
     initial: DataFrame | None = None,
-    record_cap: int = RECORD_CAP,
+    record_cap: int | None = None,
     services: Sequence[Service] = ALL_SERVICES,
-    cohort_rule: str = OPEN_STUDIES,
+    cohort_rule: CohortRule = OPEN_STUDIES,
 ) -> Qualification:
     """Load the pages into ``output/records``, then qualify the new cohort into ``output/qualified``.
 
@@ -116,7 +117,15 @@ def refresh_test_students(
     loaded = Output(spark, root / "records").latest()
     if loaded is None or (loaded / "_QUALIFIED").exists():
         loaded = load_records(spark, pages, root / "records", record_cap, initial).run
-    records = (loaded / "records").read(STUDENT_RECORD.table_schema)
+    records = read_records(spark, root / "records")
     result = qualify_students(records, responses, root / "qualified", as_of, services, cohort_rule)
     (loaded / "_QUALIFIED").touch()
     return result
+
+
+def _students(records: DataFrame, rule: CohortRule, services: Sequence[Service]) -> DataFrame:
+    if isinstance(rule, str):
+        return cohort(records, rule)
+    if missing := [service.category for service in services if service.category not in rule]:
+        raise ValueError(f"No cohort query is configured for {missing}.")
+    return configured_cohorts(records, {service.category: rule[service.category] for service in services})

@@ -1,7 +1,12 @@
 """Choosing the students that tests may use."""
 
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from vivabench.functions.sql import array_of
 from vivabench.operators.grouping import summarize
 from vivabench.operators.records import json_key
 from vivabench.session import settings
@@ -46,6 +51,24 @@ def run_cohort_query(records: DataFrame, query: str = OPEN_STUDIES_QUERY, table:
     return by_place.selectExpr("STRING(column_0) AS student_id")
 
 
+def configured_cohorts(records: DataFrame, queries: Mapping[str, str]) -> DataFrame:
+    """One row per student whom any category's query yields. The map ``cohorts`` says how often each of those does.
+
+    A query that several categories share is run once.
+    """
+    categories = defaultdict(list)
+    for category, query in queries.items():
+        categories[query].append(category)
+    members = [
+        summarize(run_cohort_query(records, query).dropna(), ["student_id"], cohort_rows="count(1)").selectExpr(
+            "*", f"explode({array_of(names)}) AS category"
+        )
+        for query, names in categories.items()
+    ]
+    cohorts = "map_from_entries(collect_list(struct(category, cohort_rows)))"
+    return summarize(reduce(DataFrame.union, members), ["student_id"], cohorts=cohorts)
+
+
 def cohort_changes(before: DataFrame, after: DataFrame, rule: str = OPEN_STUDIES) -> DataFrame:
     """The students who 'entered' or 'left' the cohort between two versions of the record table."""
     old = eligible_records(before, rule).selectExpr("student_id", "true AS is_old")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from vivabench.functions import payloads
 from vivabench.functions.json_values import DOCUMENT, IS_JSON, Json, parse_json
 from vivabench.functions.sql import array_of, comma_list, computed_once, listed, literal, one_of
-from vivabench.functions.statuses import retryable, succeeded
+from vivabench.functions.statuses import UNFOLLOWED_REDIRECT, retryable, succeeded
 from vivabench.functions.times import plus_seconds
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import latest, number_rows
@@ -44,13 +44,35 @@ def with_plans(students: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def planned_lookups(students: DataFrame, responses: DataFrame, services: Sequence[Service]) -> DataFrame:
-    """One row per student and service. The plan columns are filled only for the services that need a plan."""
-    dependent = [service.category for service in services if service.needs_plan]
+    """One row per student and service. The plan columns are filled only for the services that need a plan.
+
+    Students with a map of ``cohorts`` get only the services in it, each with its ``cohort_rows``.
+    """
+    own = [column for column in students.columns if column != "cohorts"]
     categories = f"explode(CAST({array_of(service.category for service in services)} AS ARRAY<STRING>)) AS category"
-    if not dependent:
-        return students.selectExpr("*", categories, "STRING(NULL) AS plan_id", "STRING(NULL) AS plan_json")
-    plan = [f"IF({one_of('category', dependent)}, {column}, NULL) AS {column}" for column in ("plan_id", "plan_json")]
-    return with_plans(students, responses).selectExpr("*", categories).selectExpr(*students.columns, "category", *plan)
+    if "cohorts" in students.columns:
+        categories = "explode(cohorts) AS (category, cohort_rows)"
+    if not any(service.needs_plan for service in services):
+        return students.selectExpr(*own, categories, "STRING(NULL) AS plan_id", "STRING(NULL) AS plan_json")
+    plan = [f"IF({_needs_plan(services)}, {column}, NULL) AS {column}" for column in ("plan_id", "plan_json")]
+    planned = with_plans(students, responses).selectExpr(*own, categories, "plan_id", "plan_json")
+    return planned.selectExpr("* EXCEPT (plan_id, plan_json)", *plan)
+
+
+def needing_a_plan(students: DataFrame, services: Sequence[Service]) -> DataFrame:
+    """The students for whom ``planned_lookups`` needs a plan, if any service does."""
+    if "cohorts" in students.columns:
+        students = students.where(f"exists(map_keys(cohorts), category -> {_needs_plan(services)})")
+    return students.select("student_id")
+
+
+def _needs_plan(services: Sequence[Service]) -> str:
+    return one_of("category", [service.category for service in services if service.needs_plan])
+
+
+def _plan_key(services: Sequence[Service]) -> str:
+    """The ``plan_id`` as a join key, under which no plan matches no plan and most services have none."""
+    return f"IF({_needs_plan(services)} AND plan_id IS NOT NULL, concat('=', plan_id), '')"
 
 
 def current_responses(
@@ -64,9 +86,9 @@ def current_responses(
     The log is cut to one row per lookup before the join, which takes care of much-used accounts. The join has the
     keys of that cut, so bodies cross the network once for all services together.
     """
-    dependent = [service.category for service in services if service.needs_plan]
-    plan_key = f"IF({one_of('category', dependent)} AND plan_id IS NOT NULL, concat('=', plan_id), '') AS _plan_key"
-    key = ["student_id", "category", "_plan_key"] if dependent or len(services) > 1 else ["student_id"]
+    plan_key = f"{_plan_key(services)} AS _plan_key"
+    is_single = len(services) == 1 and not services[0].needs_plan
+    key = ["student_id"] if is_single else ["student_id", "category", "_plan_key"]
     relevant = responses.where(one_of("category", [service.category for service in services]))
     newest = latest(relevant.selectExpr("*", plan_key).selectExpr(*key, *_RESPONSE), key, RESPONSE_ORDER)
     lookups = planned_lookups(students, responses, services).selectExpr("*", plan_key)
@@ -77,9 +99,7 @@ def current_responses(
 
 def judge(current: DataFrame, services: Sequence[Service], as_of: datetime) -> DataFrame:
     """Add each lookup's ``match_count`` and its ``stage``, one of ``STAGES``. Every body is parsed once."""
-    accepted = _by_service(services, lambda service: service.accepts("http_status"), "false")
-    matches = _by_service(services, lambda service: service.matches(DOCUMENT, as_of), "0")
-    match_count = f"IF({IS_JSON}, coalesce(BIGINT({matches}), 0), 0)"
+    accepted, match_count = _is_accepted(services), _match_count(services, as_of)
     stage = f"""CASE WHEN match_count > 0 THEN 'qualified' WHEN {IS_JSON} THEN 'without_data'
         WHEN response_id IS NULL THEN 'not_asked' WHEN {accepted} THEN 'unreadable' ELSE 'failed' END"""
     return (
@@ -89,6 +109,16 @@ def judge(current: DataFrame, services: Sequence[Service], as_of: datetime) -> D
     )
 
 
+def _is_accepted(services: Sequence[Service]) -> str:
+    by_status = _by_service(services, lambda service: service.accepts("http_status"), "false")
+    return f"({by_status} AND NOT error_text <=> '{UNFOLLOWED_REDIRECT}')"
+
+
+def _match_count(services: Sequence[Service], as_of: datetime) -> str:
+    matches = _by_service(services, lambda service: service.matches(DOCUMENT, as_of), "0")
+    return f"IF({IS_JSON}, coalesce(BIGINT({matches}), 0), 0)"
+
+
 def _by_service(services: Sequence[Service], rule: Callable[[Service], str], otherwise: str) -> str:
     """Each row's own service's rule, with one branch for services whose rules are the same."""
     categories = defaultdict(list)
@@ -114,6 +144,7 @@ def category_lists(fit: DataFrame, eligible: DataFrame, services: Sequence[Servi
 
     A qualified student stands in the list once per eligible record, and for the services that go by subject once
     more for each further matching subject. Other categories are dropped. A list is rows, never one collected array.
+    Records without an id come first.
     """
     by_subject = one_of("category", [service.category for service in services if service.case_per_match])
     known = fit.where(one_of("category", [service.category for service in services]))
@@ -125,7 +156,7 @@ def category_lists(fit: DataFrame, eligible: DataFrame, services: Sequence[Servi
         "student_id",
         "response_id",
     )
-    numbered = number_rows(materialize(cases), ["category"], ["record_id", "match_no"], "position")
+    numbered = number_rows(materialize(cases), ["category"], ["record_id", "student_id", "match_no"], "position")
     return numbered.selectExpr("category", "position", "student_id", "record_id", "match_no", "response_id")
 
 
@@ -162,13 +193,38 @@ def coverage(lookups: DataFrame) -> DataFrame:
 def changes_since(
     students: DataFrame, responses: DataFrame, services: Sequence[Service], since: datetime, as_of: datetime
 ) -> DataFrame:
-    """The qualifications 'gained' or 'lost' between what was known at ``since`` and what is known now."""
-    earlier = responses.where(f"requested_at < {literal(since)}")
-    columns = ("category", "student_id", "response_id", "match_count")
-    old = qualified(look_up(students, earlier, services, since)).selectExpr(*columns, "-1 AS change")
-    new = qualified(look_up(students, responses, services, as_of)).selectExpr(*columns, "1 AS change")
+    """The qualifications 'gained' or 'lost' between what was known at ``since`` and what is known now.
+
+    The log is read once and cut to each lookup's latest response before that moment and its latest one after it.
+    """
+    with_plan = [*services, Service(PLAN_CATEGORY)]
+    relevant = responses.where(one_of("category", [service.category for service in with_plan])).selectExpr(
+        "*", f"{_plan_key(services)} AS asked_for", f"requested_at >= {literal(since)} AS is_recent"
+    )
+    lookup = ["student_id", "category", "asked_for"]
+    newest = latest(relevant, [*lookup, "is_recent"], RESPONSE_ORDER)
+    plan = f"IF(category = '{PLAN_CATEGORY}', {payloads.first_plan(DOCUMENT)}, NULL)"
+    # An earlier response counts in the old result, as change -1, and also in the new one unless there is a recent one.
+    old = f"IF(is_recent, NULL, {_match_count(services, since)})"
+    verdicts = (
+        parse_json(newest, f"IF({_is_accepted(with_plan)}, body, NULL)")
+        .selectExpr("*", f"{computed_once(plan)} AS _plan")
+        .selectExpr(
+            *lookup,
+            "is_recent",
+            "response_id",
+            f"{payloads.id_text(Json('_plan'))} AS plan_id",
+            f"stack(2, -1, {old}, 1, {_match_count(services, as_of)}) AS (change, match_count)",
+        )
+        .where("match_count IS NOT NULL")
+        .repartition("student_id")
+        .join(students, "student_id", "left_semi")
+    )
+    current = latest(verdicts, [*lookup, "change"], ["is_recent"]).selectExpr(
+        "* EXCEPT (plan_id)", "max(plan_id) OVER (PARTITION BY student_id, change) AS plan_id"
+    )
     both = summarize(
-        old.union(new),
+        qualified(current).where(f"asked_for = {_plan_key(services)}"),
         ["category", "student_id"],
         movement="CASE sum(change) WHEN 1 THEN 'gained' WHEN -1 THEN 'lost' END",
         response_id="max(response_id)",

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.jobs import qualify
 from vivabench.operators import lookups, panels, services
-from vivabench.operators.cohorts import cohort, eligible_records
+from vivabench.operators.cohorts import OPEN_STUDIES, OPEN_STUDIES_QUERY, cohort, eligible_records
 from vivabench.operators.service_requests import catalog_requests, read_catalog
+from vivabench.plans.records import RECORD_CAP
 from vivabench.sources.tables import read_table, read_tables
 from vivabench.storage import scratch
 
@@ -16,6 +17,16 @@ from vivabench.storage import scratch
 AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 COMPARED_WITH = datetime(2025, 12, 1, tzinfo=timezone.utc)
 
+# Final projects exist in two study types, graduates have grades too, and credits are recognised between plans.
+COHORT_QUERIES = {service.category: OPEN_STUDIES_QUERY for service in services.ALL_SERVICES} | {
+    "tfe": """SELECT "idRefIntegracionAlumno" FROM expedientes
+        WHERE "estadoDisplayName" = 'ABIERTO' AND "idRefTipoEstudio" IN ('11', '12')""",
+    "gradings": """SELECT "idRefIntegracionAlumno" FROM expedientes
+        WHERE "estadoDisplayName" IN ('ABIERTO', 'TITULADO')""",
+    "acknowledgement": """SELECT "idRefIntegracionAlumno" FROM expedientes
+        GROUP BY "idRefIntegracionAlumno" HAVING count(DISTINCT "idRefPlan") >= 2""",
+}
+
 _MATCH = ("student_id", "response_id", "match_count", "payload")
 
 
@@ -23,37 +34,48 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "student_records", "service_responses")
 
 
-def _qualified(
-    spark: SparkSession, data_dir: str, chosen: Sequence[services.Service] = services.ALL_SERVICES
+def _qualified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.qualified(qualify.look_up_cohort(*_inputs(spark, data_dir), AS_OF))
+
+
+def _published(
+    spark: SparkSession, data_dir: str, chosen: Sequence[services.Service], rule: qualify.CohortRule = OPEN_STUDIES
 ) -> DataFrame:
-    return lookups.qualified(qualify.look_up_cohort(*_inputs(spark, data_dir), AS_OF, chosen))
+    """The qualified students of a run that also stores its failed lookups."""
+    return qualify.qualify_students(*_inputs(spark, data_dir), scratch(spark), AS_OF, chosen, rule).qualified
 
 
 def qualify_all_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students fit for testing each of the eleven services, with their payloads, as stored by category."""
-    result = qualify.qualify_students(*_inputs(spark, data_dir), scratch(spark), AS_OF)
-    return result.qualified.selectExpr("category", *_MATCH, "record_count", "first_record_id")
+    fit = _published(spark, data_dir, services.ALL_SERVICES)
+    return fit.selectExpr("category", *_MATCH, "record_count", "first_record_id")
+
+
+def qualify_configured_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students fit for testing each service, where every service draws on a cohort query of its own."""
+    fit = _published(spark, data_dir, services.ALL_SERVICES, COHORT_QUERIES)
+    return fit.selectExpr("category", *_MATCH, "cohort_rows")
 
 
 def qualify_default_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students for whom one of the eight plain lookups returns real data."""
-    fit = _qualified(spark, data_dir, services.DEFAULT_SERVICES)
+    fit = _published(spark, data_dir, services.DEFAULT_SERVICES)
     return fit.selectExpr("category", "student_id", "response_id", "payload")
 
 
 def qualify_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students with a credit recognition entry in their current plan."""
-    return _qualified(spark, data_dir, [services.ACKNOWLEDGEMENTS]).selectExpr(*_MATCH, "plan_id")
+    return _published(spark, data_dir, [services.ACKNOWLEDGEMENTS]).selectExpr(*_MATCH, "plan_id")
 
 
 def qualify_gradings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students enrolled in a subject of their plan that has a sitting in a current academic year."""
-    return _qualified(spark, data_dir, [services.GRADINGS]).selectExpr(*_MATCH, "plan_id")
+    return _published(spark, data_dir, [services.GRADINGS]).selectExpr(*_MATCH, "plan_id")
 
 
 def qualify_teaching_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students who still have a running course."""
-    return _qualified(spark, data_dir, [services.TEACHING_START]).selectExpr(*_MATCH)
+    return _published(spark, data_dir, [services.TEACHING_START]).selectExpr(*_MATCH)
 
 
 def group_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +88,7 @@ def ingest_then_qualify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualified students after a load, marking those whom the load brought into the cohort."""
     records, responses = _inputs(spark, data_dir)
     log = read_table(spark, data_dir, "record_pages")
-    result = qualify.refresh_test_students(spark, log, responses, scratch(spark), AS_OF, initial=records)
+    result = qualify.refresh_test_students(spark, log, responses, scratch(spark), AS_OF, records, RECORD_CAP)
     before = cohort(records).selectExpr("student_id", "true AS was_member")
     return result.qualified.join(before, "student_id", "left").selectExpr(
         "category", "student_id", "response_id", "match_count", "was_member IS NULL AS new_in_cohort"

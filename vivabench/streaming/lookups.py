@@ -39,7 +39,7 @@ class QualificationStream:
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of responses."""
         relevant = responses.where(one_of("category", [service.category for service in self._services]))
-        needed = relevant.selectExpr("category", "student_id", "response_id", "requested_at", "http_status", "body")
+        needed = relevant.drop("call_id", "attempt", "plan_id", "latency_ms")
         return start_stream(needed, self.load_batch, self._folder, interval)
 
     def state(self) -> DataFrame:
@@ -68,7 +68,7 @@ class ErrorWindowStream:
     """Attempts, failures and throttling per service over a sliding window.
 
     By default every response id is remembered, so that a copy is recognised however late it comes. With a
-    ``lateness`` such as '7 days' the state stays bounded, and rows later than that are ignored.
+    ``lateness`` such as '7 days' the state stays bounded, and rows later than that are ignored; ``too_late`` counts them.
     """
 
     def __init__(
@@ -101,6 +101,11 @@ class ErrorWindowStream:
         """The counts of every window so far, open ones included."""
         return self._windows.read()
 
+    @staticmethod
+    def too_late(query: StreamingQuery) -> int:
+        """How many rows a query has ignored for their lateness, in the recent batches whose progress Spark keeps."""
+        return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+
     def load_batch(self, changed_windows: DataFrame, batch_id: int) -> None:
         """Store the new counts of the windows that a batch has changed."""
         self._windows.upsert(changed_windows)
