@@ -32,17 +32,6 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([step.argmax(axis=1) for step in _similarities(vectors, centres)])
 
 
-def fit_centres(sample: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
-    """Up to ``count`` unit centres by spherical k-means, with similar ones next to each other."""
-    centres = sample[:: max(1, len(sample) // count)][:count].astype(np.float32)
-    for _ in range(passes):
-        owners = nearest_centre(sample, centres)
-        sums = np.stack([np.bincount(owners, column, len(centres)) for column in sample.T], axis=1)
-        lengths = np.linalg.norm(sums, axis=1)
-        centres[lengths > 0] = sums[lengths > 0] / lengths[lengths > 0, None]
-    return centres[np.argsort(nearest_centre(centres, centres[:: int(len(centres) ** 0.5)]), kind="stable")]
-
-
 @dataclass(frozen=True)
 class Cells:
     """The centre and size of every cell, and how many of the nearest ones a query probes."""

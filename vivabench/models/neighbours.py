@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, with an inverted-file index.
 
-k-means cuts the candidates into cells, and a query is compared only with the candidates of its nearest cells. How
-many cells that takes is measured on each run: a fixed-size sample of queries is searched exactly, and as many cells
-are probed as hold the wanted share of its true neighbours.
+k-means cuts the candidates into cells, twice the root of their number, and a query is compared only with the candidates
+of its nearest cells. How many cells that takes is measured on each run: a sample of queries is searched exactly, and as
+many cells are probed as hold the wanted share of its true neighbours. Candidates never leave the executors.
 """
 
 from collections.abc import Iterator
@@ -12,35 +12,34 @@ from math import ceil, isqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vivabench.models.cells import Block, Cells, fit_centres, matrix, nearest_centre
+from vivabench.functions.sql import listed
+from vivabench.models.cells import Block, Cells, matrix, nearest_centre
 from vivabench.operators.batches import rebatched
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
-from vivabench.operators.skew import salted_join, shuffle_partitions
+from vivabench.operators.skew import salted_join
 from vivabench.storage import empty_table, materialize, materialize_counting, together
 
 _MATCHES = "query_id BIGINT, rank_no INT, candidate_id BIGINT, cell INT, similarity DOUBLE"
 
-# These bound what is collected: the sample that the centres are fitted on, and the queries that tune the search.
-_MAX_CELLS = 8192
-_SAMPLES_PER_CELL = 32
-_TUNING_QUERIES = 500
-
 
 @dataclass(frozen=True)
 class Search:
     """Settings of a search for the ``count`` nearest candidates, of which it aims to find the share ``recall``.
 
-    Up to ``one_cell_rows`` candidates form a single cell, which makes the search exact. An index of up to
-    ``block_rows`` is broadcast. A larger one is cut into blocks of that size, and each block meets the queries that
-    probe it in groups of about that size too.
+    The centres move for ``passes`` rounds towards about ``fit_rows_per_cell`` candidates each, and recall is measured
+    on about ``tuning_queries``. Every candidate is indexed. The index is cut into blocks of ``block_rows``, and each
+    block meets the queries that probe it in groups of about that size too.
     """
 
     count: int = 5
     recall: float = 0.96
-    one_cell_rows: int = 4096
     block_rows: int = 200_000
+    passes: int = 3
+    fit_rows_per_cell: int = 64
+    tuning_queries: int = 500
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, search: Search = Search()) -> DataFrame:
@@ -57,16 +56,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, search: Search = Search()
     )
     if not asked["rows"] or not offered["rows"]:
         return empty_table(queries.sparkSession, _MATCHES)
-    if offered["rows"] <= search.one_cell_rows:
-        return _search_broadcast(queries, candidates.selectExpr("*", "0 AS cell"), None, search)
-    cells, index = _build_index(candidates, offered["rows"])
-    probes = _probes_needed(_sample(queries, asked["rows"], _TUNING_QUERIES), index, cells, search)
-    run = _search_broadcast if offered["rows"] <= search.block_rows else _search_blocks
-    return run(queries, index, replace(cells, probes=probes), search)
-
-
-def _sample(rows: DataFrame, total: int, wanted: int) -> pa.Table:
-    return rows.sample(min(1.0, wanted / total), seed=0).toArrow()
+    cells, index = _build_index(candidates, offered["rows"], search)
+    sample = queries.sample(min(1.0, search.tuning_queries / asked["rows"]), seed=0).toArrow()
+    return _search_blocks(queries, index, replace(cells, probes=_probes_needed(sample, index, cells, search)), search)
 
 
 def _best(matches: DataFrame, search: Search) -> DataFrame:
@@ -74,17 +66,29 @@ def _best(matches: DataFrame, search: Search) -> DataFrame:
     return first_rows(matches.drop("rank_no"), ["query_id"], best_first, search.count, "rank_no")
 
 
-def _build_index(candidates: DataFrame, rows: int) -> tuple[Cells, DataFrame]:
-    cell_count = min(2 * isqrt(rows), _MAX_CELLS)
-    centres = fit_centres(matrix(_sample(candidates, rows, _SAMPLES_PER_CELL * cell_count)), cell_count)
+def _build_index(candidates: DataFrame, rows: int, search: Search) -> tuple[Cells, DataFrame]:
+    """Spherical k-means as Spark aggregations. Only the centres are collected: 26 MB for ten billion candidates."""
+    cell_count = 2 * isqrt(rows)
+    members = materialize(candidates.sample(min(1.0, search.fit_rows_per_cell * cell_count / rows), seed=0))
+    centres = matrix(members.orderBy(F.xxhash64("candidate_id")).limit(cell_count).toArrow()).astype(np.float32)
+    for _ in range(search.passes):
+        totals = f"array({listed(f'sum(direction[{axis}])' for axis in range(centres.shape[1]))})"
+        moved = summarize(_with_cell(members, centres), ["cell"], direction=totals).toArrow()
+        sums = matrix(moved)
+        centres[moved["cell"]] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-30)
+    # Similar centres get neighbouring numbers, so that the cells that a query probes lie in few blocks.
+    centres = centres[np.argsort(nearest_centre(centres, centres[:: isqrt(len(centres))]), kind="stable")]
+    index = materialize(_with_cell(candidates, centres))
+    sizes = dict(index.groupBy("cell").count().collect())
+    return Cells(centres, np.array([sizes.get(cell, 0) for cell in range(len(centres))])), index
+
 
+def _with_cell(candidates: DataFrame, centres: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("cell", pa.array(nearest_centre(matrix(batch), centres), pa.int32()))
 
-    index = materialize(candidates.mapInArrow(assign, f"{candidates.schema.toDDL()}, cell INT"))
-    sizes = dict(index.groupBy("cell").count().collect())
-    return Cells(centres, np.array([sizes.get(cell, 0) for cell in range(len(centres))])), index
+    return candidates.mapInArrow(assign, f"{candidates.schema.toDDL()}, cell INT")
 
 
 def _probes_needed(sample: pa.Table, index: DataFrame, cells: Cells, search: Search) -> int:
@@ -100,19 +104,6 @@ def _probes_needed(sample: pa.Table, index: DataFrame, cells: Cells, search: Sea
     return max(ceil(np.quantile(places, search.recall)) + 1, cells.probes_to_hold(search.count))
 
 
-def _search_broadcast(queries: DataFrame, index: DataFrame, cells: Cells | None, search: Search) -> DataFrame:
-    # Only plain arrays are broadcast, because executors could not unpickle a class of this package.
-    arrays = queries.sparkSession.sparkContext.broadcast(vars(Block.of(index.toArrow())))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield Block(**arrays.value).search(batch, cells, search.count)
-
-    # Searching costs far more per byte than reading, so every core gets a share however small the files are.
-    spread = queries.repartition(shuffle_partitions(queries), "query_id") if cells else queries
-    return spread.mapInArrow(scan, _MATCHES)
-
-
 def _search_blocks(queries: DataFrame, index: DataFrame, cells: Cells, search: Search) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

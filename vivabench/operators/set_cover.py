@@ -1,33 +1,30 @@
 """Greedy set cover."""
 
-import heapq
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vivabench.operators.grouping import summarize
-from vivabench.operators.ordering import Slices, running
+from vivabench.operators.ordering import number_rows
 from vivabench.operators.skew import salted_join
-from vivabench.storage import materialize, materialize_counting
+from vivabench.storage import Passes, materialize
 
-ENDGAME_OFFERS = 200_000
 
-
-def greedy_cover(offers: DataFrame, endgame_offers: int = ENDGAME_OFFERS) -> DataFrame:
+def greedy_cover(offers: DataFrame) -> DataFrame:
     """The members that greedy set cover picks, from distinct rows of a ``member`` and a ``need`` that it covers.
 
     The result is that of picking, one at a time, the member that covers the most open needs, lowest first among
     equals. It is reached in far fewer passes: a member that is the best for every one of its open needs loses none
-    of them to a better one, so all such members are picked at once. When no more than ``endgame_offers`` are left,
-    one task makes the remaining picks. Gains never rise and ties go by member, so sorting restores the picks' order.
+    of them to a better one, so all such members are picked at once. Gains never rise and ties go by member, so
+    sorting restores the picks' order.
     """
-    picked = []
+    picked, passes = [], Passes()
     while True:
-        contenders, remaining = materialize_counting(_lowest_per_profile(offers), offers="size(needs)")
-        if remaining["offers"] <= endgame_offers:
-            return _in_order(reduce(DataFrame.union, picked, _endgame(contenders)))
+        contenders, remaining = passes.store(_lowest_per_profile(offers))
         offers = contenders.selectExpr("member", "-size(needs) AS loss", "explode(needs) AS need")
+        if not remaining:
+            return _in_order(reduce(DataFrame.union, picked, offers.drop("need")))
         best = summarize(offers, ["need"], best="min(struct(loss, member))").selectExpr("need", "best.*")
         winners = summarize(best, ["member", "loss"], needs="collect_list(need)").where("size(needs) = -loss")
         winners = materialize(winners)
@@ -42,31 +39,16 @@ def _lowest_per_profile(offers: DataFrame) -> DataFrame:
     return summarize(profiles, ["needs"], member="min(member)")
 
 
-def _endgame(contenders: DataFrame) -> DataFrame:
-    named = contenders.selectExpr("0 AS game", "member", "transform(needs, need -> to_json(array(need))) AS needs")
-    schema = f"member {contenders.schema['member'].dataType.simpleString()}, loss INT"
-    return named.groupBy("game").applyInArrow(_pick_one_at_a_time, schema)
-
-
-def _pick_one_at_a_time(contenders: pa.Table) -> pa.Table:
-    """Lazy greedy: a member whose gain is out of date goes back into the queue with its present one."""
-    contenders = contenders.sort_by("member")
-    queue = [(-len(needs), place, set(needs)) for place, needs in enumerate(contenders["needs"].to_pylist())]
-    heapq.heapify(queue)
-    covered, losses = set(), {}
-    while queue:
-        loss, place, needs = heapq.heappop(queue)
-        if needs.isdisjoint(covered):
-            covered |= needs
-            losses[place] = loss
-        elif still_open := needs - covered:
-            heapq.heappush(queue, (-len(still_open), place, still_open))
-    return pa.table({"member": contenders["member"].take(list(losses)), "loss": pa.array(losses.values(), pa.int32())})
-
-
 def _in_order(picks: DataFrame) -> DataFrame:
-    counted = picks.selectExpr("0 AS cover", "loss", "member", "1L AS pick_no", "BIGINT(-loss) AS total_covered")
-    order = Slices.measure(counted, ["cover"], ["loss"])
-    return running(counted, order, {"pick_no": "sum", "total_covered": "sum"}, then_by=["member"]).selectExpr(
-        "INT(pick_no) AS pick_no", "member", "BIGINT(-loss) AS newly_covered", "total_covered"
+    """Picks are numbered within their gain and shifted by a table with one row per gain, which one member's needs bound."""
+    better = "OVER (ORDER BY loss ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    shifts = summarize(picks, ["loss"], picks="count(1)").selectExpr(
+        "loss", f"coalesce(sum(picks) {better}, 0) AS picks", f"coalesce(sum(-loss * picks) {better}, 0) AS covered"
+    )
+    numbered = number_rows(picks, ["loss"], ["member"], "place").join(F.broadcast(shifts), "loss")
+    return numbered.selectExpr(
+        "INT(picks + place) AS pick_no",
+        "member",
+        "BIGINT(-loss) AS newly_covered",
+        "covered - loss * place AS total_covered",
     )
