@@ -182,6 +182,11 @@ def export_answer_workbooks(tables):
             yield message.release_no, message.question[:32_767], (reply.text or "")[:32_767]
 
 
+def export_session_workbooks(tables):
+    for conversation, turn, _, question, _, answer in ask_scripted_sessions(tables):
+        yield conversation, turn, question and question[:32_767], answer and answer[:32_767]
+
+
 def reply_timeout_stream(tables):
     for m, replies, wait in waits(tables):
         if delivered(m) and (not replies or wait >= DEADLINE):

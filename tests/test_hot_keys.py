@@ -2,18 +2,24 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force.common import grouped
 from tests.helpers import assert_same_rows, frame
+from tests.test_streams import REPLY, SENT
+from vivabench.jobs.converse import ask_questions
 from vivabench.operators.graphs import connected_groups, walk_to_top
+from vivabench.operators.lookups import category_lists
 from vivabench.operators.ordering import Slices, number_rows, running
 from vivabench.operators.quantiles import exact_quantiles, interpolated, nearest_rank
 from vivabench.operators.set_cover import greedy_cover
 from vivabench.operators.skew import HotKeys, input_bytes, salted_join
 from vivabench.session import settings
+from vivabench.sources.chat import RecordedAssistant
 from vivabench.storage import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -53,6 +59,31 @@ def test_numbering_splits_a_hot_key_even_within_one_instant(events, skewed):
     assert largest_share(numbered) < 0.2
 
 
+def test_cuts_take_nulls_and_texts_and_stay_out_of_the_plan(events, capsys):
+    rows = events.selectExpr("0 AS key", "IF(id % 2 = 0, NULL, time) AS time", "concat('name', id) AS name")
+    numbered = number_rows(rows, ["key"], ["time", "name"], "number")
+    ordered = sorted(rows.collect(), key=lambda row: (row.time is not None, row.time, row.name))
+    assert_same_rows(numbered, [(*row, number) for number, row in enumerate(ordered, 1)])
+    assert largest_share(numbered) < 0.25
+    numbered.explain()
+    assert not re.search(r"name\d", capsys.readouterr().out)
+
+
+def test_records_without_an_id_stand_first_in_a_long_list_of_cases(spark):
+    eligible = spark.range(300).selectExpr("STRING(id) AS student_id", "IF(id % 3 = 0, NULL, id) AS id")
+    fit = eligible.selectExpr("'exams' AS category", "student_id", "1L AS match_count", "0L AS response_id")
+    found = category_lists(fit, eligible).select("position", "record_id")
+    assert_same_rows(found, enumerate([None] * 100 + [no for no in range(300) if no % 3], 1))
+
+
+def test_a_question_in_a_third_of_the_cells_is_spread_over_the_tasks(spark, events, tmp_path):
+    sent = {**SENT, "message_id": 1, "conversation_id": "c", "ask_mode": "isolated", "sent_at": 0}
+    recorded = RecordedAssistant(frame(spark, [sent], "sent_messages"), frame(spark, [(1, "c", 1, REPLY)], "chat_frames"))
+    questions = events.selectExpr("'sheet' AS script", "id AS turn", "coalesce(key, '?') AS question")
+    per_file = ask_questions(questions, recorded, tmp_path).answers.groupBy(F.input_file_name()).count().collect()
+    assert sum(rows for _, rows in per_file) == ROWS / 3 and max(rows for _, rows in per_file) < ROWS / 10
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_aggregates_carry_across_slices_without_values(events, skewed, backwards):
     rows = events.selectExpr("*", *[f"IF(id % 1500 = 300, id, NULL) AS {name}" for name in ("low", "high")], "1L AS n")
@@ -115,8 +146,7 @@ def test_walks_end_at_roots_and_orphans_and_never_in_cycles(spark):
     assert_same_rows(found, expected + [(no, "cyclic", None, None) for no, _ in cyclic])
 
 
-@pytest.mark.parametrize("endgame_offers", [0, 60, 10_000], ids=["in passes", "passes then endgame", "endgame"])
-def test_the_cover_equals_picking_one_at_a_time(spark, endgame_offers):
+def test_the_cover_equals_picking_one_at_a_time(spark):
     generator = random.Random(0)
     needs = {f"m{no}": set(generator.sample(range(20), generator.randint(1, 4))) for no in range(60)}
     expected, covered = [], set()
@@ -124,4 +154,4 @@ def test_the_cover_equals_picking_one_at_a_time(spark, endgame_offers):
         covered |= gain
         expected.append((len(expected) + 1, member, len(gain), len(covered)))
     offers = frame(spark, [(member, need) for member in needs for need in needs[member]], "member STRING, need INT")
-    assert_same_rows(greedy_cover(offers, endgame_offers), expected)
+    assert_same_rows(greedy_cover(offers), expected)

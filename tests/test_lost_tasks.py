@@ -7,6 +7,7 @@ import pytest
 from tests import fakes
 from tests.helpers import assert_same_rows
 from vivabench.session import settings
+from vivabench.sinks.files import create_file
 from vivabench.sinks.workbooks import write_workbooks
 from vivabench.sources.chat import ChatLog, LiveAssistant
 from vivabench.sources.workbooks import read_columns, workbook_files
@@ -40,7 +41,18 @@ def test_the_chat_log_holds_each_question_once(spark, tmp_path, questions, losse
 
 
 def test_workbooks_hold_each_row_once(spark, tmp_path, questions, losses):
-    assert write_workbooks(questions, Folder(spark, tmp_path / "out"), ["question"], max_rows=2) == 40
+    assert write_workbooks(questions, Folder(spark, tmp_path / "out"), ["question"], max_rows=2).count() == 40
     assert len(losses.made()) == 2
     back = read_columns(workbook_files(spark, str(tmp_path)), ["question"])
     assert_same_rows(back.selectExpr("cells[0]"), [(f"q{no}",) for no in range(40)])
+
+
+def test_a_file_has_no_name_until_it_is_complete(tmp_path):
+    with pytest.raises(ConnectionAbortedError), create_file(f"file:{tmp_path}/a b/file") as file:
+        file.write(b"half")
+        assert not (tmp_path / "a b/file").exists()
+        raise ConnectionAbortedError
+    for content in (b"first attempt", b"again"):
+        with create_file(f"file://{tmp_path}/a b/file") as file:
+            file.write(content)
+    assert [path.read_bytes() for path in (tmp_path / "a b").iterdir()] == [b"again"]

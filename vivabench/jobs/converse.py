@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.operators.frames import skipped_frames
+from vivabench.operators.grouping import summarize
 from vivabench.operators.messages import DELIVERED
 from vivabench.operators.ordering import latest
 from vivabench.operators.replies import ISOLATED, answer_rows, answered_messages, outcomes
@@ -17,12 +18,14 @@ from vivabench.operators.sessions import (
 )
 from vivabench.operators.skew import salted_join
 from vivabench.sinks.text_lines import write_answer_lines
-from vivabench.sinks.workbooks import write_workbooks
+from vivabench.sinks.workbooks import write_ordered_workbooks, write_workbooks
 from vivabench.sources.chat import CONCURRENCY, QUESTION_KEY, SESSION_PAUSE, ChatLog, LiveAssistant, RecordedAssistant
+from vivabench.sources.text_files import read_answer_lines
 from vivabench.sources.workbooks import question_cells, read_columns, unusable_files, workbook_files
-from vivabench.storage import Folder, Output, publish_table, together, write_tables
+from vivabench.storage import Folder, Output, materialize, publish_table, together, write_tables
 
 ANSWER_COLUMNS = ("question", "answer")
+SESSION_HEADERS = ("QUESTION", "ANSWER")
 
 
 @dataclass(frozen=True)
@@ -40,21 +43,34 @@ class QuestionSheets:
 
 @dataclass(frozen=True)
 class Asked:
-    """One row per question and answer, and one per question without an answer, with its ``outcome``."""
+    """One row per question with its ``outcome``."""
 
     run: Folder
-    answers: DataFrame
-    unanswered: DataFrame
+    outcomes: DataFrame
+
+    @property
+    def answers(self) -> DataFrame:
+        """One row per question and answer."""
+        return answer_rows(self.outcomes.where("outcome = 'answered'"))
+
+    @property
+    def unanswered(self) -> DataFrame:
+        """The questions without an answer."""
+        return self.outcomes.where("outcome <> 'answered'").drop("replies")
 
 
 @dataclass(frozen=True)
 class Sessions:
-    """Questions paired with replies, the conversations where their counts differ, and the undecodable frames."""
+    """Questions paired with replies, the conversations where their counts differ, and the undecodable frames.
+
+    Live sessions name each pair's ``script``, and list the questions that stayed ``undelivered``.
+    """
 
     run: Folder
     pairs: DataFrame
     unequal: DataFrame
     quarantine: DataFrame
+    undelivered: DataFrame | None = None
 
 
 def read_question_sheets(
@@ -90,12 +106,15 @@ def ask_questions(
     messages = log.messages().where(ISOLATED)
     if is_rerun:
         messages = latest(messages, key, [f"{DELIVERED} IS TRUE", "sent_at"]).join(questions, key, "left_semi")
-    results = outcomes(messages, log.frames(), [*key, "error_text"], assistant.deadline, with_text=True)
+    # All copies of a question share one recorded message, so each message is paired once and then handed to its copies.
+    shared = "coalesce(STRING(message_id), '') AS message_key"
+    paired = outcomes(latest(messages, ["message_id"], ["sent_at"]), log.frames(), [], assistant.deadline, with_text=True)
+    copies = messages.selectExpr(*key, "error_text", shared)
+    results = salted_join(copies, paired.selectExpr("*", shared), ["message_key"], spread_by=key[:2]).drop("message_key")
     with Output(root.spark, root).publish() as run:
-        results = (run / "outcomes").write(results)
-        answers = answer_rows(results.where("outcome = 'answered'"))
-        write_workbooks(answers, run / "workbooks", ANSWER_COLUMNS)
-    return Asked(run, answers, results.where("outcome <> 'answered'").drop("replies"))
+        asked = Asked(run, (run / "outcomes").write(results))
+        write_workbooks(asked.answers, run / "workbooks", ANSWER_COLUMNS)
+    return asked
 
 
 def ask_workbooks(
@@ -129,32 +148,50 @@ def run_sessions(
     """Pair each session's questions and replies by position, and publish them as a table and as text.
 
     Recordings bring their own sessions. A live assistant is sent each of the ``scripts`` through a conversation of
-    its own, logged in ``output/log``; a rerun sends only the scripts of which nothing was delivered.
+    its own, logged in ``output/log``, and each script also gets a workbook. Later answers depend on earlier questions,
+    so a rerun plays a script that was not delivered whole again from its start, in a new conversation.
     """
     if isinstance(assistant, RecordedAssistant) != (scripts is None):
         raise ValueError("A live assistant needs scripts, and recordings take none.")
     if scripts is None:
-        return _publish_sessions(assistant.messages, assistant.frames, output)
-    log = ChatLog(Folder(scripts.sparkSession, output) / "log")
-    played = log.messages().where(f"ask_mode = 'session' AND {DELIVERED}").selectExpr("script").distinct()
-    pending = salted_join(scripts, played, ["script"], "left_anti", spread_by=["turn"])
-    assistant.ask_in_sessions(pending, log, concurrency, pause)
-    return _publish_sessions(log.messages(), log.frames(), output)
+        with Output(assistant.messages.sparkSession, output).publish() as run:
+            pairs = pair_by_position(session_timeline(assistant.messages, assistant.frames))
+            return Sessions(run, *_write_sessions(pairs, assistant.messages, assistant.frames, run))
+
+    log, scripts = ChatLog(Folder(scripts.sparkSession, output) / "log"), scripts.where("question IS NOT NULL")
+    played = _best_plays(log.messages(), scripts).where("is_whole").select("script")
+    assistant.ask_in_sessions(salted_join(scripts, played, ["script"], "left_anti", spread_by=["turn"]), log, concurrency, pause)
+
+    plays = materialize(_best_plays(log.messages(), scripts).drop("is_whole"))
+    messages = salted_join(log.messages(), plays, plays.columns, "left_semi", spread_by=["turn"])
+    pairs = pair_by_position(session_timeline(messages, log.frames()))
+    pairs = salted_join(pairs, plays, ["conversation_id"], spread_by=["turn_no"], census=log.messages())
+    missing = scripts.select(*QUESTION_KEY).join(messages.where(DELIVERED), list(QUESTION_KEY), "left_anti")
+    with Output(scripts.sparkSession, output).publish() as run:
+        pairs, unequal, quarantine = _write_sessions(pairs, messages, log.frames(), run)
+        write_ordered_workbooks(pairs, run / "workbooks", SESSION_HEADERS, "script", "turn_no")
+        return Sessions(run, pairs, unequal, quarantine, (run / "undelivered").write(missing))
+
+
+def _best_plays(messages: DataFrame, scripts: DataFrame) -> DataFrame:
+    """Per ``script``, the latest of the conversations that got the most of its questions, and whether that is all."""
+    key = list(QUESTION_KEY)
+    delivered = messages.where(f"ask_mode = 'session' AND {DELIVERED}").join(scripts, key, "left_semi")
+    plays = summarize(delivered, ["script", "conversation_id"], delivered="count(1)", began="min(sent_at)")
+    best = latest(plays, ["script"], ["delivered", "began"]).join(summarize(scripts, ["script"], due="count(1)"), "script")
+    return best.selectExpr("script", "conversation_id", "delivered >= due AS is_whole")
 
 
-def _publish_sessions(messages: DataFrame, frames: DataFrame, output: str | Folder) -> Sessions:
-    with Output(messages.sparkSession, output).publish() as run:
-        pairs, quarantine = write_tables(
-            run,
-            pairs=pair_by_position(session_timeline(messages, frames)),
-            quarantine=skipped_frames(with_tester(frames, session_questions(messages))),
-        )
-        unequal, _ = together(
-            run.spark,
-            lambda: (run / "unequal").write(unequal_sessions(pairs)),
-            lambda: write_answer_lines(pairs, run / "answers"),
-        )
-    return Sessions(run, pairs, unequal, quarantine)
+def _write_sessions(pairs: DataFrame, messages: DataFrame, frames: DataFrame, run: Folder) -> tuple[DataFrame, ...]:
+    pairs, quarantine = write_tables(
+        run, pairs=pairs, quarantine=skipped_frames(with_tester(frames, session_questions(messages)))
+    )
+    unequal, _ = together(
+        run.spark,
+        lambda: (run / "unequal").write(unequal_sessions(pairs)),
+        lambda: write_answer_lines(pairs, run / "answers"),
+    )
+    return pairs, unequal, quarantine
 
 
 def publish_skipped_frames(frames: DataFrame, output: str | Folder) -> DataFrame:
@@ -166,18 +203,33 @@ def export_text(messages: DataFrame, frames: DataFrame, output: str | Folder) ->
     """Publish the answers of the scripted sessions, one per line, and return the lines as read back."""
     replies = session_timeline(messages, frames).selectExpr("conversation_id", "reply_no AS turn_no", "answer")
     with Output(messages.sparkSession, output).publish() as run:
-        return write_answer_lines(replies, run / "answers")
+        write_answer_lines(replies, run / "answers")
+    return read_answer_lines(run.spark, output)
 
 
 def export_workbooks(messages: DataFrame, frames: DataFrame, output: str | Folder) -> DataFrame:
     """Publish the isolated questions' answers as workbooks in a folder per release, and return them as read back."""
     answers = answer_rows(answered_messages(messages, frames, ["release_no", "question"]))
-    answers = answers.selectExpr("release_no", *ANSWER_COLUMNS)
     with Output(messages.sparkSession, output).publish() as run:
-        if not write_workbooks(answers, run / "workbooks", ANSWER_COLUMNS, by="release_no"):
-            return answers.where("false")
-    return read_columns(workbook_files(run.spark, (run / "workbooks").path), ANSWER_COLUMNS).selectExpr(
+        write_workbooks(answers, run / "workbooks", ANSWER_COLUMNS, by="release_no")
+    return read_columns(workbook_files(run.spark, output), ANSWER_COLUMNS).selectExpr(
         "INT(regexp_extract(file_path, 'release_no=([^/]+)/[^/]+$')) AS release_no",
         "cells[0] AS question",
         "cells[1] AS answer",
     )
+
+
+def export_session_workbooks(messages: DataFrame, frames: DataFrame, output: str | Folder) -> DataFrame:
+    """Publish a workbook per scripted session and the sessions with unequal counts; return the rows as read back."""
+    with Output(messages.sparkSession, output).publish() as run:
+        pairs = (run / "pairs").write(pair_by_position(session_timeline(messages, frames)))
+        files, _ = together(
+            run.spark,
+            lambda: write_ordered_workbooks(pairs, run / "workbooks", SESSION_HEADERS, "conversation_id", "turn_no"),
+            lambda: (run / "unequal").write(unequal_sessions(pairs)),
+        )
+    cells = read_columns(workbook_files(run.spark, output), SESSION_HEADERS)
+    cells = materialize(cells.selectExpr("substring_index(file_path, '/', -1) AS file", "row_no", "cells"))
+    return salted_join(cells, files, ["file"], spread_by=["row_no"]).selectExpr(
+        "group AS conversation_id", "rows_before + row_no - 1 AS turn_no", "cells[0] AS question", "cells[1] AS answer"
+    )

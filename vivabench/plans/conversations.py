@@ -71,6 +71,11 @@ def export_answer_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return converse.export_workbooks(*_logs(spark, data_dir), scratch(spark))
 
 
+def export_session_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scripted session's questions and answers as read back from its workbook, which has them in turn order."""
+    return converse.export_session_workbooks(*_logs(spark, data_dir), scratch(spark))
+
+
 def export_answer_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the scripted sessions as read back from text files with one answer per line."""
     return converse.export_text(*_logs(spark, data_dir), scratch(spark))

@@ -1,7 +1,6 @@
 """Writing answers as plain text."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from vivabench.functions.text import one_line
 from vivabench.storage import Folder
@@ -9,18 +8,11 @@ from vivabench.storage import Folder
 _LINES_PER_FILE = 1_000_000
 
 
-def write_answer_lines(pairs: DataFrame, folder: Folder) -> DataFrame:
-    """Write each answer as one escaped line, and return the lines as read back.
+def write_answer_lines(pairs: DataFrame, folder: Folder) -> None:
+    """Write each answer as one escaped line.
 
     Taken in the order of their names, the files hold each conversation's lines in reply order. A long conversation
     runs on from one file into the next, so it needs no single task.
     """
-    marked = Observation()
     answers = pairs.where("answer IS NOT NULL").orderBy("conversation_id", "turn_no")
-    answers = answers.observe(marked, F.expr(r"count_if(startswith(answer, '\ufeff')) AS answers"))
     answers.selectExpr(one_line("answer")).write.option("maxRecordsPerFile", _LINES_PER_FILE).text(folder.path)
-    if not marked.get["answers"]:
-        return folder.spark.read.text(folder.path, lineSep="\n").toDF("answer_line")
-    # The line reader would take a U+FEFF at the start of a file for a byte order mark and drop it.
-    files = folder.spark.read.text(folder.path, wholetext=True)
-    return files.selectExpr(r"explode(regexp_extract_all(value, '([^\n]*)\n')) AS answer_line")

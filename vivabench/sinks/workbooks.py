@@ -1,26 +1,30 @@
 """Writing text columns to .xlsx files from the executors."""
 
-import io
+import hashlib
 import itertools
+import logging
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from functools import partial
 from operator import itemgetter
+from urllib.parse import quote
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from vivabench.sources.calls import map_rows
-from vivabench.storage import Folder, temporary
+from vivabench.sinks.files import create_file
+from vivabench.sources.calls import Work, map_rows
+from vivabench.storage import Folder, write_counting
+
+logger = logging.getLogger(__name__)
 
 # The limits of the file format.
 MAX_SHEET_ROWS = 1_048_576
 MAX_CELL_LENGTH = 32_767
 
 _MAX_SHEET_BYTES = 128 << 20
-
-# The text writer ends each file with a line end. Every archive declares it as its comment, and so stays well-formed.
-_LINE_END = "\n"
+_FILES = "file STRING, group STRING, rows_before BIGINT, rows BIGINT, cut_cells BIGINT"
 
 # The fixed parts of a workbook with one tab.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -47,50 +51,77 @@ _NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F
 
 def write_workbooks(
     rows: DataFrame, folder: Folder, columns: Sequence[str], by: str | None = None, max_rows: int = MAX_SHEET_ROWS
-) -> int:
-    """Write workbooks with ``columns`` as headers, in one subfolder per value of ``by``; return the number of files.
+) -> DataFrame:
+    """Write workbooks with ``columns`` as headers, in one subfolder per value of ``by``. Without rows there are none.
+
+    Cells are always text, never formulas, and are cut at the cell limit; a null leaves its cell out. The result, which
+    is also stored beside the folder, lists each ``file`` with its ``group`` and its numbers of ``rows`` and ``cut_cells``.
+    """
+    # In a fixed order, a task that is run again fills the same files.
+    lines = _lines(rows, columns, by or "NULL").sortWithinPartitions("group", "cells")
+    return _write(lines, partial(_files_per_task, folder.uri, list(columns), by, max_rows), folder)
 
-    Cells are always text, never formulas, and are cut at the cell limit. Without rows nothing is written.
 
-    Tasks build the workbooks, and Spark's text writer stores them one to a file. That gives them its commit protocol
-    on any file system; they only have to be given their proper names afterwards.
+def write_ordered_workbooks(
+    rows: DataFrame, folder: Folder, columns: Sequence[str], by: str, place: str, max_rows: int = MAX_SHEET_ROWS
+) -> DataFrame:
+    """Like ``write_workbooks``, but with one workbook per value of ``by``, whose rows ``place`` numbers from 1.
+
+    A group goes on in a further file only when one is full, and its files are written side by side.
     """
-    cells = [f"left(coalesce(STRING({column}), ''), {MAX_CELL_LENGTH}) AS {column}" for column in columns]
-    grouped = rows.selectExpr(*cells, f"STRING({by or 'NULL'}) AS _group").sortWithinPartitions("_group")
-    books = map_rows(grouped, partial(_workbooks, list(columns), max_rows), "name STRING, content BINARY", batch_rows=1)
-    with temporary(folder.parent) as unnamed:
-        writer = books.selectExpr(f"name AS {by or 'name'}", "STRING(content)").write.partitionBy(by or "name")
-        writer.option("maxRecordsPerFile", 1).text(unnamed.path, compression="none", lineSep=_LINE_END)
-        files = unnamed.matching("*/part-*")
-        for file in files:
-            file.move_to((folder / file.parent.name if by else folder) / file.name.replace(".txt", ".xlsx"))
-    return len(files)
-
-
-def _workbooks(columns: list[str], max_rows: int, rows: Iterator[dict]) -> Iterator[dict]:
-    for name, group in itertools.groupby(rows, itemgetter("_group")):
-        lines = ([row[column] for column in columns] for row in group)
-        for first_line in lines:
-            content = _workbook(itertools.islice(itertools.chain([columns, first_line], lines), max_rows))
-            yield {"name": name, "content": content.removesuffix(_LINE_END.encode())}
-
-
-def _workbook(lines: Iterator[list[str]]) -> bytes:
-    """A workbook of the next lines. It stops taking them once it is large."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        archive.comment = _LINE_END.encode()
+    before = f"({place} - 1) DIV {max_rows - 1} * {max_rows - 1} AS rows_before"
+    lines = _lines(rows, columns, by, f"{place} AS place", before).repartition("group", "rows_before")
+    return _write(lines.sortWithinPartitions("group", "place"), partial(_files_per_group, folder.uri, list(columns)), folder)
+
+
+def _lines(rows: DataFrame, columns: Sequence[str], by: str, *further: str) -> DataFrame:
+    # One character beyond the limit is enough to tell that a cell is cut.
+    cells = ", ".join(f"left(STRING({column}), {MAX_CELL_LENGTH + 1})" for column in columns)
+    return rows.selectExpr(f"array({cells}) AS cells", f"STRING({by}) AS group", *further)
+
+
+def _write(lines: DataFrame, work: Work, folder: Folder) -> DataFrame:
+    listing = folder.parent / f"{folder.name}-files"
+    files, counts = write_counting(listing, map_rows(lines, work, _FILES), cut="cut_cells")
+    if counts["cut"]:
+        logger.warning("%d cells were cut at %d characters; see %s.", counts["cut"], MAX_CELL_LENGTH, listing)
+    return files
+
+
+def _files_per_task(folder: str, headers: list[str], by: str | None, max_rows: int, lines: Iterator[dict]):
+    numbers = itertools.count()
+    for group, own in itertools.groupby(lines, itemgetter("group")):
+        subfolder = f"{by}={quote(str(group), safe='')}/" if by else ""
+        for first in own:
+            name = f"{subfolder}part-{TaskContext.get().partitionId():05d}-{next(numbers):03d}.xlsx"
+            sheet = itertools.islice(itertools.chain([first], own), max_rows - 1)
+            yield {"file": name, "group": group, **_write_workbook(f"{folder}/{name}", headers, sheet, _MAX_SHEET_BYTES)}
+
+
+def _files_per_group(folder: str, headers: list[str], lines: Iterator[dict]) -> Iterator[dict]:
+    for (group, before), sheet in itertools.groupby(lines, itemgetter("group", "rows_before")):
+        readable = re.sub("[^A-Za-z0-9]+", "-", str(group))[:60]
+        name = f"{readable}-{hashlib.sha256(repr(group).encode()).hexdigest()[:24]}-from-{before + 1}.xlsx"
+        yield {"file": name, "group": group, "rows_before": before, **_write_workbook(f"{folder}/{name}", headers, sheet)}
+
+
+def _write_workbook(uri: str, headers: list[str], lines: Iterator[dict], max_bytes: int | None = None) -> dict:
+    """Stream the next lines into a workbook, until it has ``max_bytes``. Return its ``rows`` and ``cut_cells``."""
+    cut_cells = 0
+    with create_file(uri) as file, zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for path, text in _PARTS.items():
             archive.writestr(path, text)
-        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=max_bytes is None) as sheet:
             size = sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for row_no, line in enumerate(lines, 1):
-                cells = "".join(_cell(f"{_letters(place)}{row_no}", text) for place, text in enumerate(line))
+            for row_no, line in enumerate(itertools.chain([headers], map(itemgetter("cells"), lines)), 1):
+                texts = {f"{_letters(place)}{row_no}": text for place, text in enumerate(line) if text is not None}
+                cut_cells += sum(len(text) > MAX_CELL_LENGTH for text in texts.values())
+                cells = "".join(_cell(address, text[:MAX_CELL_LENGTH]) for address, text in texts.items())
                 size += sheet.write(f'<row r="{row_no}">{cells}</row>'.encode())
-                if size > _MAX_SHEET_BYTES:
+                if max_bytes and size > max_bytes:
                     break
             sheet.write(b"</sheetData></worksheet>")
-    return content.getvalue()
+    return {"rows": row_no - 1, "cut_cells": cut_cells}
 
 
 def _letters(place: int) -> str:

@@ -6,7 +6,6 @@ workbook, its place there, and its text. It may also have ``question_id`` and th
 
 import itertools
 import json
-import math
 import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
@@ -23,7 +22,7 @@ from vivabench.operators.messages import OPEN_OK, SEND_OK, TOKEN_OK, envelope, i
 from vivabench.operators.ordering import latest
 from vivabench.operators.replies import ISOLATED, REPLY_DEADLINE
 from vivabench.operators.skew import salted_join
-from vivabench.sources.calls import CallPolicy, IdRange, map_rows, waves
+from vivabench.sources.calls import CallPolicy, IdRange, ids_for_this_task, map_rows, waves
 from vivabench.sources.tables import SCHEMAS
 from vivabench.storage import Folder, empty_table
 
@@ -128,14 +127,14 @@ class LiveAssistant:
         pending = questions.where("question IS NOT NULL").unionByName(optional, allowMissingColumns=True)
         pending = pending.selectExpr(*QUESTION_KEY, *optional.columns)
         policy = CallPolicy(concurrency=concurrency, wave_size=self.wave_size)
+        ids = IdRange.after(log.folder, "message_id", "frame_id")
         for wave in waves(pending, mode.conversation_key, policy):
             drafts = (
                 wave.sortWithinPartitions("script", "turn")
                 .selectExpr("*", f"{literal(self.sender_id)} AS sender_id", f"{self.release_no} AS release_no")
                 .selectExpr("*", f"'{mode.name}' AS ask_mode", f"{envelope(literal(''), literal(''))} AS draft")
             )
-            ids = IdRange.after(log.folder, "message_id", "frame_id")
-            log.append(map_rows(drafts, partial(_converse, self.connect, mode, ids), _LOG_SCHEMA))
+            ids = ids.append(map_rows(drafts, partial(_converse, self.connect, mode, ids.first), _LOG_SCHEMA), ["kind"])
 
 
 @dataclass(frozen=True)
@@ -148,8 +147,8 @@ class _Mode:
     pause: float | None = None
 
 
-def _converse(connect: Callable[[], ChatClient], mode: _Mode, ids: IdRange, drafts: Iterator[dict]) -> Iterator[dict]:
-    new_ids = ids.for_this_task()
+def _converse(connect: Callable[[], ChatClient], mode: _Mode, first_id: int, drafts: Iterator[dict]) -> Iterator[dict]:
+    new_ids = ids_for_this_task(first_id)
     for _, script in itertools.groupby(drafts, itemgetter(*mode.conversation_key)):
         for row in _conversation(connect, mode, script):
             yield {**row, f"{row['kind']}_id": next(new_ids)}
@@ -157,7 +156,7 @@ def _converse(connect: Callable[[], ChatClient], mode: _Mode, ids: IdRange, draf
 
 def _conversation(connect: Callable[[], ChatClient], mode: _Mode, script: Iterable[dict]) -> Iterator[dict]:
     """The log rows of one conversation. A step that fails is recorded and spoils no other conversation."""
-    client, opening = None, {}
+    client, opening, listener = None, {}, _Listener(mode)
     try:
         client = connect()
         opening["token_status"] = client.token()
@@ -170,10 +169,13 @@ def _conversation(connect: Callable[[], ChatClient], mode: _Mode, script: Iterab
         if message.get("open_status") == OPEN_OK and message["conversation_id"] is not None:
             try:
                 message["send_status"] = client.send(_addressed(message))
-                for payload in _listen(client, mode, message["send_status"] == SEND_OK, following is None):
-                    yield {**opening, "kind": "frame", "received_at": datetime.now(timezone.utc), "payload": payload}
             except Exception as error:
                 message["error_text"] = type(error).__name__
+            try:
+                for payload in listener.frames_after(message, client, is_last=following is None):
+                    yield {**opening, "kind": "frame", "received_at": datetime.now(timezone.utc), "payload": payload}
+            except Exception as error:
+                message.setdefault("error_text", type(error).__name__)
         yield message
     if client is not None:
         with suppress(Exception):
@@ -187,36 +189,37 @@ def _addressed(message: dict) -> str:
     return json.dumps(json.loads(message["draft"]) | members)
 
 
-def _listen(client: ChatClient, mode: _Mode, was_sent: bool, is_last: bool) -> Iterator[bytes]:
-    """The frames that follow a question.
-
-    An isolated question is heard until its first reply. One in a session is heard for the pause, and the last one
-    until the conversation has been quiet for that long, so that a slow final reply is not lost.
-    """
-    if mode.pause is None:
-        for payload in _frames_until(client, time.monotonic() + mode.deadline) if was_sent else ():
-            yield payload
-            if _holds_reply(payload):
-                return
-    else:
-        next_turn = time.monotonic() + mode.pause
-        yield from _frames_until(client, next_turn)
-        if is_last:
-            yield from _frames_until(client, next_turn + mode.deadline, quiet=mode.pause)
-        elif (rest := next_turn - time.monotonic()) > 0:
-            time.sleep(rest)
-
+class _Listener:
+    """Decides how long to listen in one conversation. What counts as an answer is decided later, from the log."""
 
-def _frames_until(client: ChatClient, until: float, quiet: float = math.inf) -> Iterator[bytes]:
-    while (rest := until - time.monotonic()) > 0 and (payload := client.receive(min(rest, quiet))) is not None:
-        yield payload
+    def __init__(self, mode: _Mode):
+        self._mode, self._outstanding = mode, 0
 
+    def frames_after(self, message: dict, client: ChatClient, is_last: bool) -> Iterator[bytes]:
+        """An isolated question is heard until its first reply, and one in a session for the pause.
 
-def _holds_reply(payload: bytes) -> bool:
-    """Whether listening can stop. What counts as an answer is decided later, from the stored frames."""
-    try:
-        activities = [item for item in json.loads(payload.decode())["activities"] if isinstance(item, dict)]
-    except (ValueError, KeyError, TypeError):
-        return False
-    senders = [activity.get("from") for activity in activities if activity.get("type") == "message"]
-    return any(not isinstance(sender, dict) or sender.get("role") != "user" for sender in senders)
+        After a session's last question, listening goes on up to the deadline while there are fewer replies than
+        questions, and then until the conversation has been quiet for a pause.
+        """
+        began, pause = time.monotonic(), self._mode.pause
+        self._outstanding = max(self._outstanding, 0) + (message.get("send_status") == SEND_OK)
+        until = began + (max(self._mode.deadline, pause or 0) if is_last or pause is None else pause)
+        while (rest := until - time.monotonic()) > 0 and (self._outstanding > 0 or pause is not None):
+            payload = client.receive(rest if self._outstanding > 0 else min(rest, pause))
+            if payload is None:
+                break
+            self._outstanding -= self._replies_in(payload, message["sender_id"])
+            yield payload
+        if pause is not None and not is_last:
+            time.sleep(max(until - time.monotonic(), 0))
+
+    def _replies_in(self, payload: bytes, tester: str) -> int:
+        try:
+            activities = [item for item in json.loads(payload.decode())["activities"] if isinstance(item, dict)]
+        except (ValueError, KeyError, TypeError):
+            return 0
+        messages = [activity for activity in activities if activity.get("type") == "message"]
+        senders = [message["from"] if isinstance(message.get("from"), dict) else {} for message in messages]
+        if self._mode.pause is None:
+            return sum(sender.get("role") != "user" for sender in senders)
+        return sum(bool(message.get("text")) and sender.get("id") != tester for message, sender in zip(messages, senders))

@@ -11,22 +11,23 @@ from xml.etree import ElementTree
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.sources.calls import map_rows
+from vivabench.storage import Folder, current
 
 CELLS_SCHEMA = "file_path STRING, row_no INT, cells ARRAY<STRING>, problem STRING, detail STRING"
 
 _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 
-def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per .xlsx file below a folder, in the schema of ``question_workbooks``."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+def workbook_files(spark: SparkSession, folder: str | Folder) -> DataFrame:
+    """One row per .xlsx file below a folder, or in an output's current run, in the schema of ``question_workbooks``."""
+    files = spark.read.load(current(spark, folder).path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     return files.selectExpr("path AS file_path", "modificationTime AS modified_at", "content AS file_bytes")
 
 
 def read_columns(files: DataFrame, headers: Sequence[str]) -> DataFrame:
     """The ``cells`` under the given row 1 headers of each file's first tab, one row per sheet row below them.
 
-    A file that is 'unreadable' or has a 'missing_column' gives only one row, with that ``problem``.
+    A missing cell is null. A file that is 'unreadable' or has a 'missing_column' gives only one row, with that ``problem``.
     """
     work = partial(_read_files, list(headers))
     return map_rows(files.selectExpr("file_path", "file_bytes"), work, CELLS_SCHEMA, batch_rows=4096)
@@ -59,7 +60,7 @@ def _rows_under(headers: list[str], archive: zipfile.ZipFile) -> list[dict]:
     leftmost = {title: column for column, title in sorted(titles.items(), reverse=True) if row_no == 1}
     if missing := [header for header in headers if header not in leftmost]:
         return [{"problem": "missing_column", "detail": ", ".join(missing)}]
-    return [{"row_no": no, "cells": [cells.get(leftmost[header], "") for header in headers]} for no, cells in rows]
+    return [{"row_no": no, "cells": [cells.get(leftmost[header]) for header in headers]} for no, cells in rows]
 
 
 def _first_tab(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
