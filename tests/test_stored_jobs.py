@@ -7,6 +7,8 @@ import json
 import random
 import zipfile
 from collections import Counter
+from contextlib import suppress
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -21,12 +23,15 @@ from vivabench.jobs import converse, evaluate, ingest, qualify
 from vivabench.operators.cohorts import run_cohort_query
 from vivabench.operators.records import RecordSchema, validate_records
 from vivabench.operators.services import services_named
+from vivabench.plans import lookups as lookup_plans
+from vivabench.plans import records as record_plans
 from vivabench.plans.lookups import AS_OF
 from vivabench.session import settings
 from vivabench.sinks.text_lines import write_answer_lines
-from vivabench.sinks.workbooks import write_workbooks
+from vivabench.sinks.workbooks import write_ordered_workbooks, write_workbooks
 from vivabench.sources.sample_files import read_lines
 from vivabench.sources.tables import read_table, read_tables
+from vivabench.sources.text_files import read_answer_lines
 from vivabench.sources.workbooks import read_columns, workbook_files
 from vivabench.storage import Folder, Output, publish_table
 
@@ -64,11 +69,11 @@ def test_a_file_with_one_row_group_is_dealt_out_for_costly_work(spark, tmp_path)
 def test_loading_the_same_pages_again_changes_nothing(spark, odd_dir, tmp_path):
     pages, stored = read_tables(spark, odd_dir, "record_pages", "student_records")
     tables = load_tables(odd_dir)
-    first = ingest.load_records(spark, pages, tmp_path, initial=stored)
+    first = ingest.load_records(spark, pages, tmp_path, records.CAP, stored)
     assert_same_rows(first.audit, records.ingest_audit(tables))
     assert_same_rows(first.quarantine.drop("load_id", "page_offset"), records.quarantine_records(tables))
 
-    second = ingest.load_records(spark, pages, tmp_path, initial=stored)
+    second = ingest.load_records(spark, pages, tmp_path, records.CAP, stored)
     assert_same_rows(second.records, records.ingest_student_records(tables))
     loaded = {"student_records": records.merged(tables, records.pages_read(tables))}
     total, students = records.record_table_totals(loaded)[0]
@@ -86,6 +91,63 @@ def test_a_load_goes_on_after_a_short_page_but_not_with_pages_fetched_beyond_it(
     assert_same_rows(resumed.records.select("id"), [(1,), (2,), (None,)])
 
 
+def test_a_late_page_gives_the_same_table_as_one_run(spark, tmp_path):
+    def record(record_id, name):
+        return {"id": record_id, "alumnoNombre": name}
+
+    early = [page(1, 0, [record(1, "first"), record(2, "first")]), page(3, 6, [record(3, "last")])]
+    late = page(2, 2, [record(1, "late"), record(3, "late"), record(4, "late"), record(None, "late")])
+    ingest.load_records(spark, frame(spark, early, "record_pages"), tmp_path)
+    second = ingest.load_records(spark, frame(spark, [*early, late], "record_pages"), tmp_path)
+    expected = [(1, "late"), (2, "first"), (3, "last"), (4, "late"), (None, "late")]
+    assert_same_rows(second.records.select("id", "alumno_nombre"), expected)
+    assert tuples(second.audit.select("records_inserted")) == [(4,)]
+
+
+def test_a_small_load_writes_only_its_changes_and_an_empty_one_no_record(spark, tmp_path):
+    schema = RecordSchema({"id": INTEGER, "title": TEXT}, stamp_key=None)
+    stored = spark.range(2000).selectExpr("id", "sha2(STRING(id), 256) AS title", "TIMESTAMP(NULL) AS created_at")
+    log = frame(spark, [page(1, 0, [{"id": 5, "title": "new"}, {"title": "new"}])], "record_pages")
+    results = [ingest.load_records(spark, pages, tmp_path, None, stored, schema) for pages in (log.limit(0), log, log)]
+    assert [{"records", "changes"} & {*result.run.children()} for result in results] == [{"records"}, {"changes"}, set()]
+    assert_same_rows(ingest.read_records(spark, tmp_path, schema).where("title = 'new'").select("id"), [(5,), (None,)])
+    assert tuples(results[2].report) == [("total_records", None, 2001)]
+
+
+def test_there_is_no_cap_unless_one_is_given(spark):
+    log = frame(spark, [page(1, 10**12, [{"id": 1}])], "record_pages")
+    assert ingest.scan_pages(spark, log).pages.count() == 1
+    assert tuples(ingest.scan_pages(spark, log, record_cap=10).unfinished) == [(1, "cap", 10**12)]
+
+
+@pytest.mark.parametrize(
+    "plans, query, table",
+    [(record_plans, "scan_record_pages", "unfinished"), (lookup_plans, "qualify_gradings", "lookups/stage=failed")],
+)
+def test_queries_store_their_failures(spark, odd_dir, tmp_path, monkeypatch, plans, query, table):
+    monkeypatch.setattr(plans, "scratch", lambda session: tmp_path)
+    getattr(plans, query)(spark, odd_dir)
+    assert not spark.read.parquet((Output(spark, tmp_path).latest() / table).path).isEmpty()
+
+
+def test_whole_numbers_are_judged_by_their_exact_digits(spark):
+    numbers = """4503599627370497.5 9.223372036854775808e18 9007199254740993e0 9.223372036854775807E+18 -0.0 0e999 1e-400
+        -9223372036854775808.0 -9223372036854775808.5 -9223372036854775809 1200e-2 1201e-2 0.00012e5 1e19 -2.9
+        1e99999999999 1.0000000000000000000000000000000000000000001 1000000000000000000000000000000000000000000e-42""".split()
+    body = '{"data":[%s]}' % ",".join(f'{{"note":"\\"1.5","id":{number},"times":{number}}}' for number in numbers)
+    pages = frame(spark, [{"fetch_id": 1, "fetched_at": START, "body": body}], "record_pages")
+    found = validate_records(pages, RecordSchema({"id": INTEGER, "times": COUNTER, "note": TEXT})).collect()
+
+    def exact(number, truncate):
+        with suppress(ValueError):
+            return records.whole(Decimal(number), truncate)
+
+    assert [row.id for row in found] == [exact(number, False) for number in numbers]
+    assert [row.id for row in found[:3]] == [None, None, 9007199254740993]
+    assert [row.times for row in found] == [max(exact(number, True) or 0, 0) for number in numbers]
+    assert {row.note for row in found} == {'"1.5'} and numbers[1] in found[1].raw_record
+
+
 def test_a_refresh_that_stopped_after_the_load_does_not_load_again(spark, tmp_path):
     pages, responses, stored = read_tables(
         spark, given_data("sf0.001"), "record_pages", "service_responses", "student_records"
@@ -128,21 +190,33 @@ def test_a_cohort_query_keeps_its_first_column_and_a_faulty_one_raises(spark):
 def test_workbooks_roll_over_at_the_row_limit_and_give_back_every_text(spark, tmp_path):
     rows = frame(spark, [(no % 2, text, str(no)) for no, text in enumerate(TEXTS)], "side INT, text STRING, no STRING")
     folder = tmp_path / "with space"
-    assert write_workbooks(rows.coalesce(1), Folder(spark, folder), ["text", "no"], by="side", max_rows=5) == 6
+    assert write_workbooks(rows.coalesce(1), Folder(spark, folder), ["text", "no"], by="side", max_rows=5).count() == 6
     back = read_columns(workbook_files(spark, str(folder)), ["no", "text"]).collect()
     assert sorted(row.cells for row in back) == sorted([str(no), text] for no, text in enumerate(TEXTS))
     assert all(row.row_no <= 5 and f"side={int(row.cells[0]) % 2}" in row.file_path for row in back)
-    assert list(tmp_path.iterdir()) == [folder]
+    assert {path.suffix for path in folder.glob("*/*")} == {".xlsx"}
     for path in folder.glob("*/*.xlsx"):
         assert b"<f>" not in zipfile.ZipFile(path).read("xl/worksheets/sheet1.xml")
-        assert path.read_bytes()[-23:-19] == b"PK\x05\x06" and zipfile.ZipFile(path).comment == b"\n"
+        assert zipfile.ZipFile(path).testzip() is None
+
+
+def test_ordered_workbooks_go_on_in_further_files_and_count_cut_cells(spark, tmp_path):
+    rows = [("../a b", no, None if no == 2 else "x" * (32_764 + no)) for no in range(1, 6)] + [("", 1, "")]
+    ordered = frame(spark, rows[::-1], "name STRING, no BIGINT, text STRING")
+    files = write_ordered_workbooks(ordered, Folder(spark, tmp_path / "out"), ["text"], "name", "no", max_rows=3)
+    assert_same_rows(files.drop("file"), [("../a b", 0, 2, 0), ("../a b", 2, 2, 1), ("../a b", 4, 1, 1), ("", 0, 1, 0)])
+    cells = read_columns(workbook_files(spark, tmp_path), ["text"])
+    back = cells.join(files, cells.file_path.endswith(files.file)).selectExpr("group", "rows_before + row_no - 1", "cells[0]")
+    assert_same_rows(back, [(name, no, text and text[:32_767]) for name, no, text in rows])
 
 
 @pytest.mark.parametrize("first", ["hola", "\ufeffhola"])
 def test_text_lines_come_back_as_they_were_written(spark, tmp_path, first):
     rows = [("c", 1, first), ("c", 2, " a\\n\r\n\t"), ("c", 3, None)]
     pairs = frame(spark, rows, "conversation_id STRING, turn_no INT, answer STRING")
-    assert_same_rows(write_answer_lines(pairs, Folder(spark, tmp_path / "out")), [(first,), (" a\\\\n\\r\\n\t",)])
+    write_answer_lines(pairs, Folder(spark, tmp_path / "out"))
+    for split_bytes in (1, 5, 1000):
+        assert_same_rows(read_answer_lines(spark, tmp_path, split_bytes), [(first,), (" a\\\\n\\r\\n\t",)])
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
@@ -151,6 +225,21 @@ def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
     again = converse.export_workbooks(messages.where("release_no = 2"), frames, tmp_path)
     assert tuples(again.select("release_no").distinct()) == [(2,)]
     assert (Output(spark, tmp_path).latest() / "workbooks").children() == ["release_no=2"]
+    assert read_columns(workbook_files(spark, tmp_path), ["answer"]).count() == again.count()
+
+
+def test_a_new_text_export_replaces_the_earlier_one(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        converse.export_text(*read_tables(spark, odd_dir, "sent_messages", "chat_frames"), tmp_path)
+    assert_same_rows(read_answer_lines(spark, tmp_path), conversations.export_answer_text(load_tables(odd_dir)))
+
+
+def test_sample_ids_depend_on_neither_other_files_nor_the_folder(spark, tmp_path):
+    for path in ("one/b c.jsonl", "with space/two/b c.jsonl", "with space/two/a/b c.jsonl"):
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text("x\ny")
+    few, more = (set(tuples(read_lines(spark, tmp_path / name).select("sample_id"))) for name in ("one", "with space/two"))
+    assert few < more and (len(few), len(more)) == (2, 4)
 
 
 def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
@@ -160,7 +249,8 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     places = [(name, no, text) for name, texts in lines.items() for no, text in enumerate(texts, 1)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = read_lines(spark, str(tmp_path)).selectExpr("sample_id", "right(file_path, 7)", "line_no", "raw_line")
-        assert_same_rows(found, [(sample_id, *place) for sample_id, place in enumerate(places, 1)])
+        assert_same_rows(found.drop("sample_id"), places)
+        assert found.select("sample_id").distinct().count() == len(places)
 
 
 def test_built_samples_read_back_as_valid_lines(spark, odd_dir, tmp_path):

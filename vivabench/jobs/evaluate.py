@@ -1,6 +1,7 @@
 """Scoring the assistant's answers."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,9 @@ from vivabench.models.inference import TextModel, apply_model, model_outputs
 from vivabench.operators.samples import TEXT_FIELDS, check_lines, samples_from_logs, valid_samples
 from vivabench.operators.scores import logged_scores, score, score_summary
 from vivabench.sources.sample_files import read_lines
-from vivabench.storage import Folder, Output, materialize, publish_table, staged, together
+from vivabench.storage import Folder, Output, materialize, publish_table, staged, together, write_counting, write_tables
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -24,11 +27,15 @@ class Models:
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The five scores of every sample, and one row of means and medians."""
+    """The five scores of every sample, and one row of means and medians.
+
+    Where models were called, ``failed`` lists the texts for which they gave nothing, and which the means leave out.
+    """
 
     run: Folder
     scores: DataFrame
     summary: DataFrame
+    failed: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -58,12 +65,10 @@ def evaluate(
     checked = check_lines(_lines(spark, samples))
     with Output(spark, root).publish() as run:
         if isinstance(models, Models):
-            valid = valid_samples(_write_lines(checked, run))
-            scores = score(model_outputs(valid, models.embedder, models.scorer, root / "models"))
-        else:
-            valid = _write_lines(checked.drop(*TEXT_FIELDS), run).where("kind = 'valid'").selectExpr("sample_id")
-            scores = valid.join(logged_scores(models), "sample_id", "left")
-        return _write_scores(scores, run)
+            return score_with_models(valid_samples(_write_lines(checked, run)), models, root / "models", run)
+        valid = _write_lines(checked.drop(*TEXT_FIELDS), run).where("kind = 'valid'").selectExpr("sample_id")
+        scores = (run / "scores").write(valid.join(logged_scores(models), "sample_id", "left"))
+        return Evaluation(run, scores, (run / "summary").write(score_summary(scores)))
 
 
 def embed_samples(
@@ -115,10 +120,21 @@ def score_logged_answers(
     root = Folder(messages.sparkSession, output)
     complete = samples_from_logs(messages, frames, questions).where("lacks IS NULL")
     with Output(root.spark, root).publish() as run:
-        samples = (run / "samples").write(complete.selectExpr("message_id AS sample_id", "release_no", *TEXT_FIELDS))
-        keep = ["sample_id", "release_no"]
-        scores = score(model_outputs(samples, models.embedder, models.scorer, root / "models", keep), keep)
-        return _write_scores(scores.withColumnRenamed("sample_id", "message_id"), run)
+        keep = ["message_id", "release_no"]
+        samples = (run / "samples").write(complete.selectExpr(*keep, *TEXT_FIELDS))
+        return score_with_models(samples, models, root / "models", run, keep)
+
+
+def score_with_models(
+    samples: DataFrame, models: Models, store: Folder, run: Folder, keep: Sequence[str] = ("sample_id",)
+) -> Evaluation:
+    """Write the scores of stored samples, their summary and the failed texts into a run. ``keep`` identifies a sample."""
+    outputs = model_outputs(samples, models.embedder, models.scorer, store, keep)
+    scores, counts = write_counting(run / "scores", score(outputs, [*keep, "failures"]), failed="size(failures)")
+    if counts["failed"]:
+        logger.warning("The models failed on %d texts; see %s/failed.", counts["failed"], run)
+    summary, failed = write_tables(run, summary=score_summary(scores), failed=scores.selectExpr(*keep, "inline(failures)"))
+    return Evaluation(run, scores.drop("failures"), summary, failed)
 
 
 def _lines(spark: SparkSession, samples: str | DataFrame) -> DataFrame:
@@ -133,8 +149,3 @@ def _write_lines(checked: DataFrame, run: Folder) -> DataFrame:
         "IF(line_status = 'valid', 'valid', 'quarantine') AS kind",
     )
     return (run / "lines").write(sorted_out, ["kind"])
-
-
-def _write_scores(scores: DataFrame, run: Folder) -> Evaluation:
-    stored = (run / "scores").write(scores)
-    return Evaluation(run, stored, (run / "summary").write(score_summary(stored)))

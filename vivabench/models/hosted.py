@@ -5,7 +5,14 @@ from operator import itemgetter
 
 from vivabench.models.inference import TextModel
 from vivabench.sources.calls import CallPolicy
-from vivabench.sources.transport import FetchError, Request, Transport
+from vivabench.sources.transport import FetchError, Request, Transport, send
+
+# The statuses with which a service blames what it was sent.
+_INPUT_REFUSED = (400, 413, 422)
+
+
+class InputRefused(ValueError):
+    """A model will not take one of the texts."""
 
 
 def hosted_embedder(
@@ -37,7 +44,12 @@ def hosted_scorer(
 
 
 def _post(transport: Transport, service: str, url: str, body: dict, policy: CallPolicy) -> dict:
-    response = transport(Request(service, "POST", url, json.dumps(body), "Authorization", policy.timeout))
+    response = send(transport, Request(service, "POST", url, json.dumps(body), "Authorization", policy.timeout))
+    if response.status in _INPUT_REFUSED:
+        raise InputRefused(f"The {service} service answered {response.status}.")
     if response.status != 200:
         raise FetchError(f"The {service} service answered {response.status}.")
-    return json.loads(response.body)
+    try:
+        return json.loads(response.body)
+    except (TypeError, ValueError):
+        raise FetchError(f"The {service} service answered with something other than JSON.") from None

@@ -9,11 +9,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from vivabench.functions.sql import listed
+from vivabench.functions.statuses import RETRY_STATUSES
 from vivabench.functions.text import fingerprint
 from vivabench.operators.grouping import summarize
+from vivabench.operators.ordering import latest
 from vivabench.operators.samples import TEXT_FIELDS
 from vivabench.operators.skew import salted_join
 from vivabench.sources.calls import CallPolicy, Pacer, map_rows, waves
+from vivabench.sources.transport import FetchError, MissingCredential
 from vivabench.storage import Folder, together
 
 _STORE_SCHEMA = "text_key BINARY, numbers ARRAY<DOUBLE>, error_text STRING"
@@ -23,25 +26,29 @@ _STORE_SCHEMA = "text_key BINARY, numbers ARRAY<DOUBLE>, error_text STRING"
 class TextModel:
     """A function from a batch of texts to one list of numbers each, such as embeddings or token log-probabilities.
 
-    Results are stored under ``name``, so a model that changes needs a new name.
+    Results are stored under ``name``, so a model that changes needs a new name. The errors in ``outages`` say that the
+    service is down or throttling; any other is blamed on a text of the batch.
     """
 
     name: str
     call: Callable[[list[str]], Sequence[Sequence[float]]]
     batch_size: int = 64
     policy: CallPolicy = CallPolicy()
+    outages: tuple[type[Exception], ...] = (FetchError, OSError)
 
     def results(self, store: Folder) -> DataFrame:
         """What the model has returned so far, by text fingerprint. A failed call has an ``error_text``."""
         return self._folder(store).read(_STORE_SCHEMA)
 
     def run(self, texts: DataFrame, store: Folder) -> DataFrame:
-        """Call the model for each different ``text`` without a stored result, and return all the successful results."""
+        """Call the model for each different ``text`` without a result, and return each text's result or else its error."""
         known = self.results(store).where("error_text IS NULL")
         distinct = texts.selectExpr("text").distinct().selectExpr(f"{fingerprint('text')} AS text_key", "text")
         for wave in waves(distinct.join(known, "text_key", "left_anti"), ["text_key"], self.policy):
             self._folder(store).append(map_rows(wave, self._call_in_batches, _STORE_SCHEMA, batch_rows=2048))
-        return self.results(store).where("error_text IS NULL").drop("error_text")
+        results = self.results(store)
+        good, errors = results.where("error_text IS NULL"), results.where("error_text IS NOT NULL")
+        return good.union(latest(errors, ["text_key"], ["error_text"]).join(good, "text_key", "left_anti"))
 
     def _folder(self, store: Folder) -> Folder:
         return store / f"model-{quote(self.name, safe='')}"
@@ -49,26 +56,31 @@ class TextModel:
     def _call_in_batches(self, rows: Iterator[dict]) -> Iterator[dict]:
         pacer = Pacer(self.policy)
         while batch := list(itertools.islice(rows, self.batch_size)):
-            yield from self._call_batch(batch, pacer, self.policy.retries)
+            yield from self._call_batch(batch, pacer)
 
-    def _call_batch(self, batch: list[dict], pacer: Pacer, retries: int = 0) -> list[dict]:
-        """A batch that keeps failing is halved, with one try per part, until the texts at fault stand alone."""
-        for _ in itertools.islice(pacer.tries(), retries + 1):
+    def _call_batch(self, batch: list[dict], pacer: Pacer) -> list[dict]:
+        """An outage costs the policy's retries. A refused batch is halved until the texts at fault stand alone."""
+        for _ in pacer.tries():
             try:
                 results = zip(batch, self.call([row["text"] for row in batch]), strict=True)
                 return [{**row, "numbers": np.asarray(numbers, np.float64).ravel()} for row, numbers in results]
+            except MissingCredential:
+                raise
             except Exception as error:
                 error_text = type(error).__name__
-        if len(batch) == 1:
-            return [{**batch[0], "error_text": error_text}]
-        middle = len(batch) // 2
-        return self._call_batch(batch[:middle], pacer) + self._call_batch(batch[middle:], pacer)
+                if isinstance(error, self.outages) or getattr(error, "status_code", None) in RETRY_STATUSES:
+                    continue
+            if len(batch) == 1:
+                break
+            middle = len(batch) // 2
+            return self._call_batch(batch[:middle], pacer) + self._call_batch(batch[middle:], pacer)
+        return [{**row, "error_text": error_text} for row in batch]
 
 
 def apply_model(
     samples: DataFrame, fields: Sequence[str], model: TextModel, store: Folder, keep: Sequence[str] = ("sample_id",)
 ) -> DataFrame:
-    """One row per sample and ``field_name`` with the model's ``numbers``; null where the call failed.
+    """One row per sample and ``field_name`` with the model's ``numbers``, or the ``error_text`` of its failed call.
 
     ``keep`` names the columns that identify a sample. ``samples`` is read twice, so it should be a stored table. A
     canned answer is sent to the model once, and the join that hands its result back is salted.
@@ -82,7 +94,7 @@ def apply_model(
 def model_outputs(
     samples: DataFrame, embedder: TextModel, scorer: TextModel, store: Folder, keep: Sequence[str] = ("sample_id",)
 ) -> DataFrame:
-    """The three embeddings and the answer's token log-probabilities of each sample, ready for scoring."""
+    """The three embeddings and the answer's token log-probabilities of each sample, and its ``failures``."""
     embeddings, logprobs = together(
         samples.sparkSession,
         lambda: apply_model(samples, TEXT_FIELDS, embedder, store / "embeddings", keep),
@@ -94,6 +106,7 @@ def model_outputs(
         "context_embedding": "context",
         "token_logprobs": "tokens",
     }
-    both = embeddings.unionByName(logprobs.selectExpr(*keep, "'tokens' AS field_name", "numbers"))
+    both = embeddings.unionByName(logprobs.selectExpr(*keep, "'tokens' AS field_name", "numbers", "error_text"))
     columns = {column: f"first(IF(field_name = '{name}', numbers, NULL), true)" for column, name in sources.items()}
-    return summarize(both, keep, **columns)
+    failures = "collect_list(IF(error_text IS NULL, NULL, struct(field_name, error_text)))"
+    return summarize(both, keep, **columns, failures=failures)

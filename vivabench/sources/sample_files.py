@@ -1,33 +1,36 @@
 """Reading folders of JSON Lines files with the number of each line."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.operators.grouping import summarize
-from vivabench.storage import materialize
+from vivabench.storage import current, materialize
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.json*") -> DataFrame:
-    """One row per line of the files below a folder, in the schema of ``sample_lines``.
+    """One row per line of the files below a folder, or in an output's current run, in the schema of ``sample_lines``.
 
-    ``sample_id`` counts all lines from 1 in order of path. Large files are read in splits: lines are numbered within
-    their split and shifted by the lines of the splits before, from a table that has only one row per split.
+    ``sample_id`` is the line's number plus a 62-bit hash of its path within the folder, so other files never change it.
+    Large files are read in splits: lines are numbered within their split and shifted by the lines of the file's splits
+    before, from a table that has only one row per split.
     """
-    split = ["file_path", "split_start"]
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
+    root, split = current(spark, folder).uri, ["file_path", "split_start"]
+    lines = spark.read.text(root, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS raw_line",
     )
-    shifts = summarize(lines, split, lines="count(1)").selectExpr(
-        *split,
-        "sum(lines) OVER (ORDER BY file_path, split_start) - lines AS lines_before",
-        "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - lines AS lines_before_in_file",
-    )
+    before = "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - lines AS lines_before"
+    # Paths come back percent-encoded, so the folder is cut off by its number of names and not by its length.
+    relative = f"regexp_replace(file_path, '^([^/]+/+){{{len(re.findall('[^/]+', root))}}}', '')"
+    shifts = summarize(lines, split, lines="count(1)")
+    shifts = shifts.selectExpr(*split, before, f"shiftrightunsigned(xxhash64({relative}), 2) AS file_id")
     return (
         lines.selectExpr("*", "row_number() OVER (PARTITION BY file_path, split_start ORDER BY read_order) AS place")
         .join(materialize(shifts), split)
         .selectExpr(
-            "lines_before + place AS sample_id", "file_path", "INT(lines_before_in_file + place) AS line_no", "raw_line"
+            "file_id + lines_before + place AS sample_id", "file_path", "INT(lines_before + place) AS line_no", "raw_line"
         )
     )
