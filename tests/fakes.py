@@ -33,13 +33,19 @@ class Calls:
         return [json.loads(line) for line in self.path.read_text().splitlines()] if self.path.exists() else []
 
 
-def record_service(calls, total, down_from=None, reports_total=True):
-    """Serves ``total`` records, throttles the first try at offset 10, and fails from an offset on."""
+def record_service(calls, total, down_from=None, reports_total=True, empty_tries=0):
+    """Serves ``total`` records, throttles the first try at offset 10, and fails from an offset on.
+
+    The first ``empty_tries`` at offset 20 give an empty page.
+    """
 
     def transport(request):
         offset, limit = map(json.loads(request.body).get, ("offset", "limit"))
-        if calls.note(offset) == 1 and offset == 10:
+        tries = calls.note(offset)
+        if tries == 1 and offset == 10:
             return Response(429, "")
+        if tries <= empty_tries and offset == 20:
+            limit = 0
         if down_from is not None and offset >= down_from:
             raise ConnectionError(SECRET)
         data = [{"id": no, "idRefIntegracionAlumno": no} for no in range(offset, min(offset + limit, total))]
@@ -115,6 +121,35 @@ class EchoingChat:
         self.frames.clear()
 
 
+class SlowChat(EchoingChat):
+    """Takes half a second over the reply to each question."""
+
+    def send(self, envelope):
+        self.ready_at = time.monotonic() + 0.5
+        return super().send(envelope)
+
+    def receive(self, timeout):
+        wait = max(self.ready_at - time.monotonic(), 0) if len(self.frames) == 1 else 0 if self.frames else timeout
+        time.sleep(min(wait, timeout))
+        return super().receive(timeout) if wait <= timeout else None
+
+
+def throttling_host(calls):
+    def transport(request):
+        calls.note(request.service)
+        return Response(429, "")
+
+    return transport
+
+
+def redirecting_host(request):
+    """Sends student 1 on within its origin, student 2 to another one, and student 3 round in a circle."""
+    targets = {"1": "/moved", "2": "https://other.invalid/moved", "3": request.url}
+    if request.url[-1] in targets:
+        return Response(302, '{"moved":true}', {"location": targets[request.url[-1]]})
+    return Response(200, json.dumps({"url": request.url}))
+
+
 def model_host(calls):
     """Embeds a text as its length and a one, scores every word alike, and rejects any batch with the word poison."""
 

@@ -12,15 +12,16 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from tests import fakes
 from tests.helpers import assert_same_rows, frame, tuples
+from vivabench.jobs.campaign import run_campaign
 from vivabench.jobs.converse import ask_questions, ask_workbooks, run_sessions
 from vivabench.jobs.evaluate import Models, embed_samples, evaluate
 from vivabench.jobs.ingest import load_records, scan_pages
 from vivabench.jobs.qualify import publish_backlog, qualify_students, run_calls
-from vivabench.jobs.traces import export_observations
+from vivabench.jobs.traces import download_searches, export_observations
 from vivabench.models.hosted import hosted_embedder, hosted_scorer
 from vivabench.operators.cohorts import cohort
 from vivabench.operators.lookups import lookup_details
@@ -28,13 +29,14 @@ from vivabench.operators.service_health import call_outcomes
 from vivabench.operators.services import ALL_SERVICES, LIBRARY_LOANS, Endpoint, Service
 from vivabench.plans.lookups import AS_OF
 from vivabench.sinks.workbooks import write_workbooks
-from vivabench.sources.calls import CallPolicy, Pacer
+from vivabench.sources.calls import CallPolicy, IdRange, Pacer
 from vivabench.sources.chat import LiveAssistant
 from vivabench.sources.lookup_services import LookupServices
 from vivabench.sources.record_feed import stream_pages
 from vivabench.sources.record_service import RecordService
 from vivabench.sources.trace_service import TraceService
 from vivabench.sources.transport import BasicLogin, FetchError, HttpTransport, Request, Token
+from vivabench.sources.workbooks import read_columns, workbook_files
 from vivabench.storage import Folder, Output
 from vivabench.streaming.records import RecordStream
 
@@ -56,10 +58,10 @@ def test_a_load_ended_by_a_failed_page_is_reported_and_resumed(spark, tmp_path,
     assert broken.records.count() == 20
     assert Counter(calls.made()) == {0: 1, 10: 2, 20: 4, 30: 4}
     with pytest.raises(FetchError, match="offset 20"):
-        broken.raise_if_failed()
+        broken.raise_if_unfinished()
 
     resumed = load_records(spark, paged(tmp_path, fakes.record_service(calls, 35)), tmp_path / "out")
-    resumed.raise_if_failed()
+    resumed.raise_if_unfinished()
     assert calls.made()[11:] == [20, 30]
     assert_same_rows(resumed.records.select("id"), [(no,) for no in range(35)])
     assert tuples(resumed.audit.select("stop_reason", "records_inserted", "next_offset")) == [("short", 15, 35)]
@@ -68,8 +70,8 @@ def test_a_load_ended_by_a_failed_page_is_reported_and_resumed(spark, tmp_path,
 def test_a_scan_of_the_service_tells_a_failed_load_from_a_complete_one(spark, tmp_path, calls):
     scan = scan_pages(spark, paged(tmp_path, fakes.record_service(calls, 25, down_from=20)))
     assert_same_rows(scan.pages.select("page_offset", "record_count", "total_count"), [(0, 10, 25), (10, 10, 25)])
-    assert tuples(scan.failed_loads) == [(1, "failed", 20)]
-    assert scan_pages(spark, paged(tmp_path, fakes.record_service(calls, 25))).failed_loads.isEmpty()
+    assert tuples(scan.unfinished) == [(1, "failed", 20)]
+    assert scan_pages(spark, paged(tmp_path, fakes.record_service(calls, 25))).unfinished.isEmpty()
 
 
 @pytest.mark.parametrize("reports_total", [True, False])
@@ -93,6 +95,27 @@ def test_a_stream_follows_the_service_and_never_moves_past_a_failed_page(spark,
     assert set(calls.made()) == {0, 10, 15, 25} and calls.made().count(10) == 2
 
 
+def test_a_load_that_the_cap_cuts_says_so(spark, tmp_path, calls):
+    capped = load_records(spark, paged(tmp_path, fakes.record_service(calls, 35)), tmp_path / "out", record_cap=15)
+    with pytest.raises(FetchError, match="cut by the record cap at offset 20"):
+        capped.raise_if_unfinished()
+
+
+def test_a_falsely_empty_page_is_tried_again_and_reported_if_it_stays_so(spark, tmp_path, calls):
+    service = paged(tmp_path, fakes.record_service(calls, 35, empty_tries=6))
+    assert tuples(scan_pages(spark, service).unfinished) == [(1, "empty", 20)]
+    assert scan_pages(spark, service).pages.groupBy().sum("record_count").first()[0] == 35
+
+
+def test_a_stream_never_moves_past_an_empty_page_in_mid_range(spark, tmp_path, calls):
+    stream = RecordStream(spark, tmp_path / "out")
+    pages = stream_pages(spark, paged(tmp_path, fakes.record_service(calls, 100, empty_tries=10)))
+    with pytest.raises(StreamingQueryException, match="offset 20 stays empty"):
+        stream.start(pages).awaitTermination()
+    stream.start(pages).awaitTermination()
+    assert_same_rows(stream.records().select("id"), [(no,) for no in range(100)])
+
+
 @pytest.fixture
 def students(spark):
     open_record = {"estado_display_name": "ABIERTO", "id_ref_tipo_estudio": "10"}
@@ -122,6 +145,61 @@ def test_live_qualification_follows_plans_retries_and_repeats_no_finished_call(s
     assert fakes.SECRET not in str(log)
 
 
+def test_waves_read_the_log_once_for_their_ids(spark, tmp_path, calls, monkeypatch):
+    reads, after = [], IdRange.after
+    monkeypatch.setattr(IdRange, "after", lambda *arguments: reads.append(1) or after(*arguments))
+    catalog = {"exams": Endpoint("GET", "https://example.invalid/{id}")}
+    live = LookupServices(fakes.lookup_services(calls), catalog, tmp_path / "log", replace(NO_WAIT, wave_size=4))
+    columns = "'exams' AS category", "concat(id, '1') AS student_id", "STRING(NULL) AS plan_id", "STRING(NULL) AS plan_json"
+    live.call(spark.range(12).selectExpr(*columns), AS_OF)
+    assert len(reads) == 1 and live.log(spark).select("response_id").distinct().count() == 12
+
+
+def test_redirects_are_followed_within_their_origin_and_fail_otherwise(tmp_path, students):
+    catalog = {"exams": Endpoint("GET", "https://example.invalid:443/{id}")}
+    live = LookupServices(fakes.redirecting_host, catalog, tmp_path / "log", NO_WAIT)
+    result = qualify_students(students, live, tmp_path / "out", AS_OF, [Service("exams")])
+    reached = {student: json.loads(body)["url"] for student, body in tuples(result.qualified.select("student_id", "payload"))}
+    assert reached == {"1": "https://example.invalid:443/moved", "4": "https://example.invalid:443/4"}
+    failed = result.failed.select("student_id", "http_status", "error_text")
+    assert_same_rows(failed, [(student, 302, "UnfollowedRedirect") for student in "23"])
+
+
+def test_a_missing_credential_stops_the_job(tmp_path, students):
+    catalog = {"exams": Endpoint("GET", "https://example.invalid/{id}", auth_header="X-Api-Key")}
+    live = LookupServices(HttpTransport({"exams": Token("MADE_UP_AND_UNSET")}), catalog, tmp_path / "log", NO_WAIT)
+    with pytest.raises(PythonException, match="MADE_UP_AND_UNSET is not set"):
+        qualify_students(students, live, tmp_path / "out", AS_OF, [Service("exams")])
+
+
+def test_each_service_is_asked_only_for_its_own_cohort(tmp_path, calls, students):
+    endpoint = Endpoint("GET", "https://example.invalid/{id}", None, "https://example.invalid/plan/{id}")
+    services = [Service("exams", endpoint=endpoint), Service("gradings", needs_plan=True, endpoint=endpoint)]
+    query = 'SELECT "idRefIntegracionAlumno" FROM expedientes WHERE id {}'.format
+    live = LookupServices(fakes.lookup_services(calls), {}, tmp_path / "log", NO_WAIT)
+    result = qualify_students(students, live, tmp_path, AS_OF, services, {"exams": query("= 2"), "gradings": query("< 2")})
+    assert_same_rows(result.qualified.select("category", "student_id", "cohort_rows"), [("exams", "2", 1), ("gradings", "1", 2)])
+    assert {(service, url[-1]) for service, _, url, _ in calls.made()} == {("exams", "2"), ("plan", "1"), ("gradings", "1")}
+    with pytest.raises(ValueError, match="gradings"):
+        qualify_students(students, live, tmp_path, AS_OF, services, {"exams": query("= 2")})
+
+
+def test_a_campaign_asks_as_suitable_students_and_a_rerun_repeats_no_call(spark, tmp_path, calls, students):
+    rows = [(1, "exams", "uno", "a", ""), (2, "general", "dos", None, "c"), (3, "exams", "silence", "a", "c"), (4, None, None)]
+    log = frame(spark, [(1, 1, 1, "exams", "2", None, 0, 1, 200, None, '{"a":1}')], "service_responses")
+    host = fakes.model_host(calls), "https://example.invalid", "model"
+    models = Models(hosted_embedder(*host, policy=NO_WAIT), hosted_scorer(*host, policy=NO_WAIT))
+    assistant = LiveAssistant(partial(fakes.EchoingChat, calls), "tester", release_no=1)
+    for _ in range(2):
+        inputs = frame(spark, rows, "test_questions"), students, log
+        campaign = run_campaign(*inputs, assistant, models, tmp_path / "out", AS_OF, [Service("exams")], concurrency=2)
+        assert sorted(calls.made()[:3]) == [["dos", None], ["silence", "2"], ["uno", "2"]] and len(calls.made()) == 7
+    expected = [(1, "2", "answered", "UNO", math.e), (2, None, "answered", "DOS", None), (3, "2", "silent", None, None)]
+    found = campaign.results.select("question_id", "student_id", "outcome", "actual_response", "perplexity")
+    assert_same_rows(found, [*expected, (4, None, "no_question", None, None)])
+    assert tuples(campaign.unscored.select("question_id")) == [(2,)]
+
+
 def test_a_published_backlog_is_the_input_of_the_next_run(spark, tmp_path, calls, students):
     catalog = {"exams": Endpoint("GET", "https://example.invalid/{id}")}
     live = LookupServices(fakes.lookup_services(calls), catalog, tmp_path / "log", NO_WAIT)
@@ -190,6 +268,37 @@ def test_live_scripts_are_sent_in_order_and_once(spark, tmp_path, calls):
     assert text == "UNO\nDOS\\nY MEDIO\nTRES\n"
 
 
+def test_a_half_sent_script_is_reported_and_played_again(spark, tmp_path, calls):
+    scripts = frame(spark, [("a", 0, "uno"), ("a", 1, "refuse once"), ("b", 0, "dos")], QUESTIONS)
+    assistant = LiveAssistant(partial(fakes.EchoingChat, calls), "tester", release_no=1)
+    assert tuples(run_sessions(assistant, tmp_path, scripts, 0, 2).undelivered) == [("a", 1, "refuse once")]
+
+    sessions = run_sessions(assistant, tmp_path, scripts, 0, 2)
+    assert [text for text, _ in calls.made()[3:]] == ["uno", "refuse once"] and sessions.undelivered.isEmpty()
+    pairs = [("a", 1, "uno", "UNO"), ("a", 2, "refuse once", "REFUSE ONCE"), ("b", 1, "dos", "DOS")]
+    assert_same_rows(sessions.pairs.select("script", "turn_no", "question", "answer"), pairs)
+    cells = read_columns(workbook_files(spark, tmp_path), ["QUESTION", "ANSWER"])
+    script = "left(substring_index(file_path, '/', -1), 1)"
+    assert_same_rows(cells.selectExpr(script, "row_no - 1", "cells[0]", "cells[1]"), pairs)
+
+
+def test_a_slow_last_reply_is_waited_for_but_not_the_whole_deadline(spark, tmp_path, calls):
+    assistant = LiveAssistant(partial(fakes.SlowChat, calls), "tester", release_no=1, deadline=300)
+    began = time.monotonic()
+    sessions = run_sessions(assistant, tmp_path, frame(spark, [("a", 0, "uno")], QUESTIONS), pause=0.02, concurrency=1)
+    assert tuples(sessions.pairs.select("answer")) == [("UNO",)] and time.monotonic() - began < 300
+
+
+def test_a_steady_throttle_costs_only_the_retries_and_its_texts_are_published(spark, tmp_path, calls):
+    samples = [{"actual_response": f"a{no}", "expected_response": "b", "context": "c"} for no in range(16)]
+    lines = frame(spark, [(no, "f", no, json.dumps(sample)) for no, sample in enumerate(samples)], "sample_lines")
+    host, policy = (fakes.throttling_host(calls), "https://example.invalid", "model"), replace(NO_WAIT, concurrency=1)
+    models = Models(hosted_embedder(*host, policy=policy), hosted_scorer(*host, policy=policy))
+    failed = evaluate(spark, lines, models, tmp_path / "out").failed
+    assert Counter(calls.made()) == {"embeddings": 3, "completions": 3}
+    assert tuples(failed.groupBy("error_text").count()) == [("FetchError", 4 * 16)]
+
+
 def test_hosted_models_get_each_text_once_and_a_bad_text_spoils_only_itself(spark, tmp_path, calls):
     samples = [{"actual_response": text, "expected_response": "a", "context": ""} for text in ("a", "poison", "a")]
     (tmp_path / "in").mkdir()
@@ -199,13 +308,16 @@ def test_hosted_models_get_each_text_once_and_a_bad_text_spoils_only_itself(spar
 
     evaluation = evaluate(spark, str(tmp_path / "in"), models, tmp_path / "out")
     good = 1.0, math.sqrt(0.5), 1.0, math.e, (1 + math.sqrt(0.5) + math.e) / 3
-    assert_same_rows(evaluation.scores, [(1, *good), (2, *[None] * 5), (3, *good)])
+    line_numbers = (evaluation.run / "lines/kind=valid").read("sample_id BIGINT, line_no INT")
+    scores = line_numbers.join(evaluation.scores, "sample_id").drop("sample_id")
+    assert_same_rows(scores, [(1, *good), (2, *[None] * 5), (3, *good)])
     assert_same_rows(evaluation.summary, [(3, 2, 1.0, 1.0, good[4], good[4])])
     quarantine = (evaluation.run / "lines/kind=quarantine").read("line_no INT, raw_line STRING")
     assert tuples(quarantine) == [(4, "{made-up cut line")]
 
     vectors = embed_samples(spark, str(tmp_path / "in"), models.embedder, tmp_path / "out")
-    assert tuples(vectors.where("failed").select("sample_id", "field_name")) == [(2, "actual_response")]
+    failed = line_numbers.join(vectors.where("failed"), "sample_id")
+    assert tuples(failed.select("line_no", "field_name")) == [(2, "actual_response")]
     assert sorted(calls.made()) == [["completions", "a"], ["embeddings", ""], ["embeddings", "a"]]
 
 
@@ -220,6 +332,13 @@ def test_trace_searches_read_all_pages_and_a_failed_one_publishes_nothing(spark,
     assert Output(spark, tmp_path).latest().name == "run-000001"
 
 
+def test_a_broken_search_keeps_its_earlier_pages_and_is_reported(spark, tmp_path):
+    service = TraceService(fakes.trace_service(failing_page=2), "https://x.invalid", NO_WAIT)
+    download = download_searches(frame(spark, [(7, "name=a")], "search_id BIGINT, query STRING"), service, tmp_path)
+    assert_same_rows(download.observations.select("observation_id", "complete"), [("o0", False), ("o1", False)])
+    assert tuples(download.broken) == [(7, 2, 500, None)]
+
+
 def test_a_task_keeps_to_its_share_of_the_rate_and_backs_off(monkeypatch):
     clock, waits = [100.0], []
     monkeypatch.setattr(time, "monotonic", lambda: clock[0] + sum(waits))

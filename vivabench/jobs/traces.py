@@ -1,10 +1,30 @@
-"""Exporting the trace observations that saved filters select."""
+"""Exporting the trace observations that saved filters and searches select."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from vivabench.operators.traces import current_versions, match_filters
+from vivabench.operators.traces import current_versions, match_filters, usable_filters
 from vivabench.sources.trace_service import TraceService
-from vivabench.storage import Folder, publish_table
+from vivabench.sources.transport import FetchError
+from vivabench.storage import Folder, Output, publish_table, write_tables
+
+
+@dataclass(frozen=True)
+class Download:
+    """The observations of all searches, and the ``broken`` searches with the page and status that ended each."""
+
+    run: Folder
+    observations: DataFrame
+    broken: DataFrame
+
+
+def download_searches(searches: DataFrame, service: TraceService, output: str | Folder) -> Download:
+    """Publish the observations with an id that each search finds. A broken search keeps the pages before its break."""
+    found = service.search(searches)
+    observations = found.observations.where("observation_id IS NOT NULL")
+    with Output(searches.sparkSession, output).publish() as run:
+        return Download(run, *write_tables(run, observations=observations, broken=found.broken))
 
 
 def export_observations(filters: DataFrame, source: DataFrame | TraceService, output: str | Folder) -> DataFrame:
@@ -13,7 +33,14 @@ def export_observations(filters: DataFrame, source: DataFrame | TraceService, ou
     ``source`` is an exported dump or the live service. If a fetch fails, the job raises and publishes nothing.
     """
     if isinstance(source, TraceService):
-        found = source.search(filters)
+        terms = "transform(conditions, term -> concat(url_encode(term.field_name), '=', url_encode(term.wanted)))"
+        searches = usable_filters(filters).selectExpr("filter_id AS search_id", f"array_join({terms}, '&') AS query")
+        searched = source.search(searches)
+        if failure := searched.broken.first():
+            raise FetchError(f"A trace search failed: {failure.asDict()}")
+        found = searched.observations.selectExpr(
+            "search_id AS filter_id", "observation_id", "BIGINT(NULL) AS export_id", "trace_id", "observation AS body"
+        )
     else:
         current = current_versions(source).selectExpr("observation_id", "export_id", "trace_id", "body")
         found = match_filters(current, filters)

@@ -1,4 +1,4 @@
-"""Fetching observations from the tracing service, one search per saved filter."""
+"""Fetching the observations that searches find at the tracing service."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -7,60 +7,100 @@ from pyspark.sql import DataFrame
 
 from vivabench.functions.json_values import DOCUMENT, parse_json
 from vivabench.functions.statuses import succeeded
+from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import latest
-from vivabench.operators.traces import usable_filters
+from vivabench.operators.skew import salted_join
 from vivabench.sources.calls import CallPolicy, Pacer, map_rows, waves
-from vivabench.sources.transport import FetchError, Request, Transport, attempts
-from vivabench.storage import scratch
+from vivabench.sources.transport import Request, Transport, attempts
+from vivabench.storage import materialize_counting, scratch
 
-_PAGE_SCHEMA = "filter_id BIGINT, search STRING, page BIGINT, http_status INT, error_text STRING, body STRING"
+_FETCHED = "search_id BIGINT, query STRING, page_no INT, http_status INT, error_text STRING, reply_id STRING, body STRING"
+_PAGES = f"{_FETCHED}, size INT, total_pages BIGINT"
+
+# A round reaches at most this many times as far as the one before, so a wild page total costs few calls.
+_REACH = 32
+
+
+@dataclass(frozen=True)
+class Searched:
+    """The fetched pages, and the ``last_page`` of each search, at which a reader going page by page would stop."""
+
+    pages: DataFrame
+    ends: DataFrame
+
+    @property
+    def broken(self) -> DataFrame:
+        """The searches that a missing or bad page has ended, with that page and its status."""
+        last = ("last_page.page_no", "last_page.http_status", "last_page.error_text")
+        return self.ends.where("last_page.size IS NULL").select("search_id", *last)
+
+    @property
+    def observations(self) -> DataFrame:
+        """The objects on each search's pages, with whether that search is ``complete``.
+
+        An observation can slide onto the next page while a search is being read. Its last occurrence counts.
+        """
+        read = salted_join(self.pages.where("size > 0"), self.ends, ["search_id"], spread_by=["page_no"], wide=True)
+        ids = DOCUMENT["data"].cast("ARRAY<STRUCT<id: BINARY, traceId: BINARY>>")
+        entries = f"zip_with({ids}, from_json(body, 'data ARRAY<STRING>').data, (ids, written) -> struct(ids, written))"
+        listed = parse_json(read.where("page_no <= last_page.page_no"), "body").selectExpr(
+            "search_id", "page_no", "reply_id", "last_page", f"posexplode({entries}) AS (place, entry)"
+        )
+        found = listed.where("entry.ids IS NOT NULL").selectExpr(
+            "search_id",
+            "STRING(entry.ids.id) AS observation_id",
+            "page_no",
+            "reply_id",
+            "STRING(entry.ids.traceId) AS trace_id",
+            "entry.written AS observation",
+            "last_page.size IS NOT NULL AS complete",
+            "place",
+        )
+        same = ["search_id", "observation_id", "IF(observation_id IS NULL, observation, NULL)"]
+        return latest(found, same, ["page_no", "place"]).drop("place")
 
 
 @dataclass(frozen=True)
 class TraceService:
-    """A service that answers ``GET url?field=wanted&page=n`` with ``{"data": [...], "meta": {"totalPages": n}}``."""
+    """A service that answers ``GET url?query&page=n`` with ``{"data": [...], "meta": {"totalPages": n}}``.
+
+    ``reply_header`` is the header in which it names each reply, if it does.
+    """
 
     transport: Transport
     url: str
     policy: CallPolicy = CallPolicy(wave_size=None)
     auth_header: str = "Authorization"
+    reply_header: str = "x-request-id"
 
-    def search(self, filters: DataFrame) -> DataFrame:
-        """The observations on all pages of each filter's search. Raises ``FetchError`` if any page fails."""
-        terms = "transform(conditions, term -> concat(url_encode(term.field_name), '=', url_encode(term.wanted), '&'))"
-        searches = usable_filters(filters).selectExpr("filter_id", f"array_join({terms}, '') AS search", "1L AS page")
-        first_pages = self._fetch(searches)
-        further = (
-            parse_json(first_pages, "body")
-            .selectExpr("filter_id", "search", f"{DOCUMENT['meta']['totalPages'].integer} AS pages")
-            .where("pages > 1")
-            .selectExpr("filter_id", "search", "explode(sequence(2L, pages)) AS page")
-        )
-        listed = first_pages.union(self._fetch(further)).selectExpr(
-            "filter_id", "page", "posexplode(from_json(body, 'data ARRAY<STRING>').data) AS (place, body)"
-        )
-        found = parse_json(listed, "body").selectExpr(
-            *listed.columns, f"{DOCUMENT['id'].string} AS observation_id", f"{DOCUMENT['traceId'].string} AS trace_id"
-        )
-        # An observation can slide onto the next page while a search is being read.
-        once = latest(found, ["filter_id", "coalesce(observation_id, body)"], ["page", "place"])
-        return once.selectExpr("filter_id", "observation_id", "BIGINT(NULL) AS export_id", "trace_id", "body")
-
-    def _fetch(self, pages: DataFrame) -> DataFrame:
-        log = scratch(pages.sparkSession) / "pages"
-        for wave in waves(pages, ["filter_id", "page"], self.policy):
-            log.append(map_rows(wave, self._fetch_pages, _PAGE_SCHEMA, batch_rows=16))
-        fetched = log.read(_PAGE_SCHEMA)
-        parsed = parse_json(fetched, f"IF({succeeded('http_status')}, body, NULL)")
-        bad = parsed.where(f"NOT {DOCUMENT['data'].is_array}")
-        if failure := bad.selectExpr("filter_id", "page", "http_status", "error_text").first():
-            raise FetchError(f"A trace search failed: {failure.asDict()}")
-        return fetched
+    def search(self, searches: DataFrame) -> Searched:
+        """Run searches, each a ``search_id`` and a URL ``query``. One that breaks stops no other.
+
+        A search goes on while its pages hold data and report a total beyond themselves. The pages that a total
+        promises are fetched side by side, so a long search is spread over the tasks.
+        """
+        log = scratch(searches.sparkSession) / "pages"
+        pending = searches.selectExpr("search_id", "query", "1 AS page_no").distinct()
+        page, goes_on = "struct(page_no, size, total_pages, query, http_status, error_text)", "size > 0 AND total_pages > page_no"
+        while True:
+            for wave in waves(pending, ["search_id", "page_no"], self.policy):
+                fetched = map_rows(wave, self._fetch_pages, _FETCHED, batch_rows=16)
+                facts = f"{DOCUMENT['data'].length} AS size", f"{DOCUMENT['meta']['totalPages'].integer} AS total_pages"
+                parsed = parse_json(fetched, f"IF({succeeded('http_status')}, body, NULL)")
+                log.append(parsed.selectExpr(*fetched.columns, *facts))
+            pages, stop = log.read(_PAGES), f"min(IF({goes_on}, NULL, {page}))"
+            ends = summarize(pages, ["search_id"], last_page=f"coalesce({stop}, max({page}))", is_open=f"{stop} IS NULL")
+            ends, counts = materialize_counting(ends, open="is_open")
+            if not counts["open"]:
+                return Searched(pages, ends)
+            reach = f"INT(least(last_page.total_pages, last_page.page_no * {_REACH}L))"
+            further = f"explode(sequence(last_page.page_no + 1, {reach})) AS page_no"
+            pending = ends.where("is_open").selectExpr("search_id", "last_page.query", further)
 
     def _fetch_pages(self, pages: Iterator[dict]) -> Iterator[dict]:
         pacer = Pacer(self.policy)
         for page in pages:
-            url = f"{self.url}?{page['search']}page={page['page']}"
+            url = f"{self.url}?{page['query']}{'&' if page['query'] else ''}page={page['page_no']}"
             request = Request("traces", "GET", url, None, self.auth_header, self.policy.timeout)
             *_, last_try = attempts(self.transport, request, pacer)
-            yield {**page, **last_try}
+            yield {**page, **last_try, "reply_id": last_try["headers"].get(self.reply_header)}
