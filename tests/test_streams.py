@@ -2,11 +2,13 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import conversations, lookups, records, scoring, traces
-from tests.brute_force.common import SECOND, once
+from tests.brute_force.common import SECOND, ok, once
 from tests.helpers import add_file, assert_same_rows, frame, load_tables, tuples
 from tests.odd_tables import DAY, START
 from vivabench.operators.cohorts import cohort
@@ -17,6 +19,7 @@ from vivabench.session import settings
 from vivabench.sources.tables import read_table, stream_table
 from vivabench.storage import Folder
 from vivabench.streaming.lookups import ErrorWindowStream, QualificationStream
+from vivabench.streaming.periods import Periods
 from vivabench.streaming.records import RecordStream
 from vivabench.streaming.replies import ReplyStream, TimeoutAlerts
 from vivabench.streaming.scores import RunningScores
@@ -72,11 +75,13 @@ def run_with_a_crash(deliver, odd_rows):
 
 def test_record_stream(spark, tmp_path, odd_dir, run_with_a_crash):
     tables, initial = load_tables(odd_dir), read_table(spark, odd_dir, "student_records")
-    stream = run_with_a_crash(lambda: RecordStream(spark, tmp_path, initial), "record_pages")
+    stream = run_with_a_crash(lambda: RecordStream(spark, tmp_path, initial, record_cap=records.CAP), "record_pages")
     assert_same_rows(stream.records(), records.ingest_resume_stream(tables))
     pages = [p for p in once(tables["record_pages"], "fetch_id") if p.page_offset < records.CAP and records.data_of(p)]
     rejects = [(record.page.fetch_id, record.place) for record in records.inbound(pages) if record.bad != []]
     assert_same_rows(stream.quarantine().select("fetch_id", "record_no"), rejects)
+    capped = [(p.fetch_id,) for p in once(tables["record_pages"], "fetch_id") if p.page_offset >= records.CAP and ok(p.http_status)]
+    assert_same_rows(stream.capped_pages().select("fetch_id"), capped)
 
 
 def test_the_record_table_is_the_initial_one_until_a_page_arrives(spark, tmp_path, odd_dir):
@@ -122,7 +127,7 @@ def test_timeout_alerts(spark, tmp_path, odd_dir, run_with_a_crash):
 
 
 def test_session_pairing_stream(spark, tmp_path, odd_dir, run_with_a_crash):
-    stream = run_with_a_crash(lambda: SessionPairingStream(spark, tmp_path), "sent_messages", "chat_frames")
+    stream = run_with_a_crash(lambda: SessionPairingStream(spark, tmp_path, stretch=1), "sent_messages", "chat_frames")
     assert_same_rows(stream.pairs(), conversations.ask_scripted_sessions(load_tables(odd_dir)))
 
 
@@ -193,12 +198,49 @@ def test_a_late_first_question_changes_the_tester_and_takes_turns_away(spark, tm
     assert_same_rows(stream.pairs(), [("c", 1, 1, "?", None, None), ("c", 2, 2, "?", None, None)])
 
 
-def test_error_windows_with_a_lateness_ignore_older_rows(spark, tmp_path, deliver):
-    stream = ErrorWindowStream(spark, tmp_path, slide="1 hour", lateness="1 day")
+@pytest.mark.parametrize("kind, ask_mode", [(TimeoutAlerts, "isolated"), (SessionPairingStream, "session")])
+def test_a_batch_with_a_late_row_reads_no_more_as_history_grows(spark, tmp_path, monkeypatch, kind, ask_mode):
+    """Each day brings 30 questions and replies of one endless conversation, and one more reply for the first day."""
+    stream, read, rows_read = kind(spark, tmp_path), MergedTable.read, []
+
+    def counting_read(table, periods=None, **options):
+        rows = read(table, periods, **options)
+        for file in rows.inputFiles():
+            stored = pq.read_table(file.removeprefix("file://"))
+            times = stored["_micros"].to_pylist() if periods else None
+            if not times or any(first <= max(times) and min(times) <= last for first, last in periods.ranges):
+                rows_read[-1] += len(stored)
+        return rows
+
+    monkeypatch.setattr(MergedTable, "read", counting_read)
+    for day in range(5):
+        turns = [(100 * day + no, "endless", START + day * DAY + no * SECOND) for no in range(30)]
+        asked = [{**SENT, "message_id": no, "conversation_id": c, "sent_at": at, "sender_id": "7"} for no, c, at in turns]
+        heard = [(*turn, REPLY) for turn in [*turns, (100 * day + 99, "old", START - DAY)]]
+        rows_read.append(0)
+        batch = frame(spark, asked, "sent_messages").unionByName(frame(spark, heard, "chat_frames"), True)
+        stream.load_batch(batch, day)
+    assert rows_read[4] - rows_read[2] < 15
+    assert (stream.pairs() if ask_mode == "session" else stream.answers()).where("message_id = frame_id").count() == 150
+
+
+def test_a_storage_fault_is_not_taken_for_a_damaged_position(spark, tmp_path, deliver, monkeypatch):
+    deliver(TraceMirror(spark, tmp_path), trace_observations=[{"export_id": 1}])
+    monkeypatch.setattr(type(spark.read), "text", lambda *_: spark._jvm.java.io.FileInputStream(str(tmp_path)))
+    with pytest.raises(Py4JJavaError):
+        deliver(TraceMirror(spark, tmp_path), trace_observations=[])
+    assert len(list(tmp_path.glob("position/run-*"))) == 1
+
+
+def test_error_windows_with_a_lateness_ignore_older_rows_and_count_them(spark, tmp_path):
+    stream, ignored = ErrorWindowStream(spark, tmp_path, slide="1 hour", lateness="1 day"), []
     for response_id, day in enumerate([9, 9, 0]):
         row = {"response_id": response_id, "category": "exams", "requested_at": START + day * DAY}
-        deliver(stream, service_responses=[row, row])
-    assert tuples(stream.windows().select("attempts", "failures")) == [(2, 2)]
+        add_file(tmp_path, "service_responses", [row, row])
+        query = stream.start(stream_table(spark, tmp_path, "service_responses"))
+        query.awaitTermination()
+        ignored.append(stream.too_late(query))
+    assert tuples(stream.windows().select("attempts", "failures")) == [(2, 2)] and ignored == [0, 0, 2]
 
 
 def test_a_merged_table_rewrites_itself_and_removes_only_its_own_old_runs(spark, tmp_path):
@@ -213,6 +255,6 @@ def test_a_merged_table_rewrites_itself_and_removes_only_its_own_old_runs(spark,
     for version in [3, 1, 7, 2, 7, 5, 4, 6, 0, 7]:
         table.upsert(frame(spark, [(1, version), (2, -version)], schema))
     assert_same_rows(table.read(), [(0, 0), (1, 7), (2, 0)])
-    assert_same_rows(table.read(since=1, until=1), [(1, 7)])
+    assert_same_rows(table.read(Periods.covering([(1, 1)])), [(1, 7)])
     runs = sorted(path.name for path in tmp_path.glob("run-*"))
     assert len(runs) == 4 and runs[0] == "run-000001" and runs[1] != "run-000002"

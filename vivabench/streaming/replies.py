@@ -16,7 +16,8 @@ from vivabench.operators.messages import DELIVERED, in_conversations_of, timelin
 from vivabench.operators.ordering import first_rows, latest
 from vivabench.operators.replies import ISOLATED, REPLY_DEADLINE, answer_rows, in_time, with_next_reply
 from vivabench.storage import Folder, together
-from vivabench.streaming.runner import start_stream
+from vivabench.streaming.periods import Periods
+from vivabench.streaming.runner import read_once, start_stream
 from vivabench.streaming.tables import MergedTable
 
 _REPLIES = "ARRAY<STRUCT<activity_no: INT, sender_role: STRING, answer: STRING>>"
@@ -26,6 +27,7 @@ _MESSAGE = ("message_id", "conversation_id", "release_no", "question", "sent_at"
 _WAITS = f"""message_id BIGINT, conversation_id STRING, release_no INT, question STRING, sent_at TIMESTAMP,
     reply STRUCT<received_at: TIMESTAMP, frame_id: BIGINT, replies: {_REPLIES}>"""
 _ALERTS = "message_id BIGINT, conversation_id STRING, release_no INT, deadline TIMESTAMP, withdrawn BOOLEAN"
+_NEVER = 1 << 62
 
 
 class ReplyStream:
@@ -58,32 +60,32 @@ class ReplyStream:
         """Take in a batch of messages and frames."""
         self._pair(events)
 
-    def _pair(self, events: DataFrame) -> tuple[int, int] | None:
-        """Bring the waits up to date. Return the first and last moment of the batch, in microseconds."""
-        frames = events.where("frame_id IS NOT NULL")
-        moment = "unix_micros(coalesce(sent_at, received_at))"
-        span = summarize(events, [], first=f"min({moment})", last=f"max({moment})")
-        (first, last), _ = together(events.sparkSession, span.first, lambda: self._store_frames(frames))
-        if first is None:
-            return None
-        reach = micros(self._deadline)
-        asked = events.where("message_id IS NOT NULL").selectExpr(*_MESSAGE)
-        heard = self._frames.read(first - reach, last + reach).where("reason IS NULL")
-        if self._waits.exists():
-            recent = self._waits.read(first - reach, last)
-            asked = asked.unionByName(in_conversations_of(recent.drop("reply"), frames, "message_id"))
-            heard = in_conversations_of(heard, events, "frame_id")
-        paired = with_next_reply(asked, heard, timeline_slices(asked, heard))
-        self._waits.upsert(paired.selectExpr(*_MESSAGE, f"IF({in_time(self._deadline)}, reply, NULL) AS reply"))
-        return first, last
-
-    def _store_frames(self, frames: DataFrame) -> None:
+    def _pair(self, events: DataFrame) -> Periods:
+        """Bring the waits up to date, reading only what lies near the batch's rows in time. Return their periods."""
+        with read_once(events):
+            periods = Periods.of(events, "unix_micros(coalesce(sent_at, received_at))")
+            if not periods:
+                return periods
+            frames, reach = events.where("frame_id IS NOT NULL"), micros(self._deadline)
+            self._store_frames(frames, periods)
+            asked = events.where("message_id IS NOT NULL").selectExpr(*_MESSAGE)
+            heard = self._frames.read(periods.moved(-reach, reach)).where("reason IS NULL")
+            if self._waits.exists():
+                recent = self._waits.read(periods.moved(-reach, 0))
+                asked = asked.unionByName(in_conversations_of(recent.drop("reply"), frames, "message_id"))
+                heard = in_conversations_of(heard, events, "frame_id")
+            paired = with_next_reply(asked, heard, timeline_slices(asked, heard))
+            waits = paired.selectExpr(*_MESSAGE, f"IF({in_time(self._deadline)}, reply, NULL) AS reply")
+            self._waits.upsert(waits, periods.moved(-reach, 0))
+            return periods
+
+    def _store_frames(self, frames: DataFrame, periods: Periods) -> None:
         """Keep the replies of the frames that hold any, and the bytes of those that cannot be read."""
         content = f"struct({role_replies(self._with_text)} AS replies, {SKIP_REASON} AS reason)"
         decoded = parse_frames(frames).selectExpr("*", f"{computed_once(content)} AS content")
         kept = decoded.where("content.reason IS NOT NULL OR size(content.replies) > 0")
         payload = "IF(content.reason IS NULL, NULL, payload) AS payload"
-        self._frames.upsert(kept.selectExpr("frame_id", "conversation_id", "received_at", "content.*", payload))
+        self._frames.upsert(kept.selectExpr("frame_id", "conversation_id", "received_at", "content.*", payload), periods)
 
 
 class TimeoutAlerts(ReplyStream):
@@ -106,31 +108,33 @@ class TimeoutAlerts(ReplyStream):
 
     def close(self) -> None:
         """Count every deadline as passed. Call it when the streams have ended."""
-        self._update_alerts(self._clock, None)
+        self._update_alerts(None if self._clock is None else Periods.covering([(self._clock, _NEVER)]), _NEVER)
 
     def load_batch(self, events: DataFrame, batch_id: int) -> None:
         """Take in a batch, then raise and withdraw the alerts that it decides."""
-        if span := self._pair(events):
-            first, last = span
+        if periods := self._pair(events):
             # After a start it is not known up to when alerts were raised, so all waits are looked at once.
-            since, clock = (None, last) if self._clock is None else (min(first, self._clock), max(last, self._clock))
-            self._update_alerts(since, clock)
+            deadlines, clock = None, periods.ranges[-1][1]
+            if self._clock is not None:
+                clock = max(clock, self._clock)
+                deadlines = Periods.covering([*periods.moved(0, micros(self._deadline)).ranges, (self._clock, clock)])
+            self._update_alerts(deadlines, clock)
             self._clock = clock
 
-    def _update_alerts(self, since: int | None, until: int | None) -> None:
-        """Reconsider the deadlines from ``since`` on, of which those up to ``until`` have passed. None is no bound."""
-        sent_since = None if since is None else since - micros(self._deadline)
-        waits = self._waits.read(sent_since).selectExpr(
+    def _update_alerts(self, deadlines: Periods | None, clock: int) -> None:
+        """Reconsider the deadlines in some periods, or all. Those up to ``clock`` have passed."""
+        reach = micros(self._deadline)
+        waits = self._waits.read(deadlines and deadlines.moved(-reach, -reach)).selectExpr(
             "message_id",
             "conversation_id",
             "release_no",
             f"{plus_seconds('sent_at', self._deadline)} AS deadline",
             "reply IS NOT NULL AS withdrawn",
         )
-        raised = self._alerts.read(since).selectExpr("message_id", "NOT withdrawn AS is_raised")
-        is_due = "NOT withdrawn" if until is None else f"NOT withdrawn AND unix_micros(deadline) <= {until}"
+        raised = self._alerts.read(deadlines).selectExpr("message_id", "NOT withdrawn AS is_raised")
+        is_due = f"NOT withdrawn AND unix_micros(deadline) <= {clock}"
         changes = waits.join(raised, "message_id", "left").where(f"IF(is_raised, withdrawn, {is_due})")
-        self._alerts.upsert(changes.drop("is_raised"))
+        self._alerts.upsert(changes.drop("is_raised"), deadlines)
 
 
 def _earliest_reply(waits: DataFrame) -> DataFrame:

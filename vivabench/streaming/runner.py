@@ -1,10 +1,10 @@
 """Starting a stream from its saved position."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +44,16 @@ def start_stream(
         return writer.start(checkpointLocation=_position(Output(spark, folder / "position")).path)
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Within this block, a batch is read from its sources once however often it is used."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def _position(positions: Output) -> Folder:
     """The saved position, or a new one at the beginning if it is missing or damaged. A damaged one is left alone."""
     saved = positions.latest()
@@ -56,10 +66,13 @@ def _position(positions: Output) -> Folder:
 
 
 def _is_intact(checkpoint: Folder) -> bool:
-    """Whether a checkpoint's logs agree and every entry is what Spark writes: a version, then lines of JSON."""
+    """Whether a checkpoint's logs agree and every entry is what Spark writes: a version, then lines of JSON.
+
+    A storage fault that says nothing about the content is raised, since starting over would not cure it.
+    """
     offsets, commits = checkpoint.matching("offsets/[0-9]*"), checkpoint.matching("commits/[0-9]*")
     planned, committed = (max((int(entry.name) for entry in log), default=-1) for log in (offsets, commits))
-    if planned - committed not in (0, 1):
+    if planned - committed not in (0, 1) or not (checkpoint / "metadata").exists():
         return False
     entries = [checkpoint / "metadata", *offsets, *commits, *checkpoint.matching("sources/*/[0-9]*")]
     try:
@@ -71,5 +84,7 @@ def _is_intact(checkpoint: Folder) -> bool:
         )
         # An offset entry has a line of settings and then one for each source.
         return files.where("is_json AND (lines > 1 OR path NOT RLIKE '/offsets/[0-9]+$')").count() == len(entries)
-    except (PySparkException, Py4JJavaError):
+    except Py4JJavaError as error:
+        if "ChecksumException" not in str(error):
+            raise
         return False

@@ -1,66 +1,137 @@
-"""Keeping the question and answer table of running scripted sessions up to date."""
+"""Keeping the question and answer table of running scripted sessions up to date.
+
+A late row shifts all the later pairs of its conversation, but no earlier one. So each conversation has counters per
+stretch of time, and a batch numbers it anew only from the first stretch that it touches, going on from the counters.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from vivabench.functions.times import micros
 from vivabench.operators.frames import spoken_texts
-from vivabench.operators.messages import in_conversations_of, timeline_slices
-from vivabench.operators.ordering import latest
-from vivabench.operators.sessions import merge_timeline, pair_by_position, session_questions, with_tester
-from vivabench.storage import Folder, together
-from vivabench.streaming.runner import start_stream
+from vivabench.operators.grouping import summarize
+from vivabench.operators.messages import FRAME_PLACE, MESSAGE_PLACE, TIMELINE, in_conversations_of
+from vivabench.operators.ordering import Slices, latest, running
+from vivabench.operators.sessions import session_questions
+from vivabench.operators.skew import salted_join
+from vivabench.storage import Folder, staged
+from vivabench.streaming.periods import Periods
+from vivabench.streaming.runner import read_once, start_stream
 from vivabench.streaming.tables import MergedTable
 
-_QUESTIONS = "conversation_id STRING, message_id BIGINT, sent_at TIMESTAMP, sender_id STRING, question STRING"
-_TEXTS = """conversation_id STRING, frame_id BIGINT, received_at TIMESTAMP, activity_no INT, sender_id STRING,
-    answer STRING"""
-_PAIRS = """conversation_id STRING, turn_no BIGINT, message_id BIGINT, question STRING, frame_id BIGINT, answer STRING,
-    revision BIGINT"""
+_EVENTS = """conversation_id STRING, moment BIGINT, is_frame INT, event_id BIGINT, activity_no INT, sender_id STRING,
+    text STRING, stretch BIGINT"""
+_COUNTED = ["conversation_id", "stretch", "is_frame", "sender_id"]
+_COUNTERS = """conversation_id STRING, stretch BIGINT, is_frame INT, sender_id STRING, events BIGINT,
+    first_question STRUCT<moment: BIGINT, event_id: BIGINT, sender_id: STRING>"""
+
+# Each side of a turn is written by itself. Its revision is the number of events that its conversation had by then.
 _TURN = ["conversation_id", "turn_no"]
+_PAIRS = """conversation_id STRING, turn_no BIGINT, asked STRUCT<revision: BIGINT, id: BIGINT, text: STRING>,
+    heard STRUCT<revision: BIGINT, id: BIGINT, text: STRING>"""
 
 
 class SessionPairingStream:
-    """Pairs anew the conversations that a batch touches, since a late row shifts all the later pairs of its own.
+    """Pairs each session's n-th question with its n-th reply. Counters are kept per ``stretch`` seconds."""
 
-    Only the pairs that differ from the stored ones are written, each with the next revision number. A turn that no
-    longer exists, because an earlier question revealed another tester, is written with both sides empty.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | Folder):
-        self._folder = Folder(spark, folder)
-        # Pairing drops the copies of the few conversations that it reads, so these two logs are never merged.
-        self._questions = MergedTable(self._folder / "questions", _QUESTIONS, lambda rows: rows)
-        self._texts = MergedTable(self._folder / "texts", _TEXTS, lambda rows: rows)
-        self._pairs = MergedTable(self._folder / "pairs", _PAIRS, lambda rows: latest(rows, _TURN, ["revision"]))
+    def __init__(self, spark: SparkSession, folder: str | Folder, stretch: float = 600):
+        self._folder, self._stretch = Folder(spark, folder), micros(stretch)
+        self._events = MergedTable(self._folder / "events", _EVENTS, time="timestamp_micros(stretch)")
+        self._counters = MergedTable(self._folder / "counters", _COUNTERS, lambda rows: latest(rows, _COUNTED, ["events"]))
+        self._pairs = MergedTable(self._folder / "pairs", _PAIRS, _newest_sides)
 
     def start(self, messages: DataFrame, frames: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on the two streams, either of which may run ahead of the other."""
-        events = session_questions(messages).unionByName(frames, allowMissingColumns=True)
-        return start_stream(events, self.load_batch, self._folder, interval)
+        rows = session_questions(messages).unionByName(frames, allowMissingColumns=True)
+        return start_stream(rows, self.load_batch, self._folder, interval)
 
     def pairs(self) -> DataFrame:
         """Each session's n-th question beside its n-th reply, by all that has arrived."""
-        return self._pairs.read().where("message_id IS NOT NULL OR frame_id IS NOT NULL").drop("revision")
-
-    def load_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Log a batch's questions and texts, and write the pairs that they change."""
-        frame_columns = ("frame_id", "received_at", "payload")
-        asked = events.where("message_id IS NOT NULL").drop(*frame_columns)
-        heard = spoken_texts(events.where("frame_id IS NOT NULL").selectExpr("conversation_id", *frame_columns))
-        together(events.sparkSession, lambda: self._questions.upsert(asked), lambda: self._texts.upsert(heard))
-        questions, texts = self._questions.read(), self._texts.read()
-        if not self._pairs.exists():
-            self._pairs.upsert(_pair(questions, texts).selectExpr("*", "0L AS revision"))
-            return
-        pair = "struct(message_id, question, frame_id, answer)"
-        stored = self._pairs.read(only=lambda rows: in_conversations_of(rows, events, "turn_no"))
-        changed = (
-            _pair(in_conversations_of(questions, events, "message_id"), texts)
-            .join(stored.selectExpr(*_TURN, f"{pair} AS stored", "revision"), _TURN, "full")
-            .where(f"NOT stored <=> {pair}")
-        )
-        self._pairs.upsert(changed.selectExpr("* EXCEPT (stored, revision)", "coalesce(revision + 1, 0) AS revision"))
-
-
-def _pair(questions: DataFrame, texts: DataFrame) -> DataFrame:
-    return pair_by_position(merge_timeline(questions, with_tester(texts, questions), timeline_slices(questions, texts)))
+        sides = "asked.id AS message_id", "asked.text AS question", "heard.id AS frame_id", "heard.text AS answer"
+        return self._pairs.read().selectExpr(*_TURN, *sides).where("message_id IS NOT NULL OR frame_id IS NOT NULL")
+
+    def load_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Log a batch's questions and texts, write the turns from there on, and only then move the counters."""
+        with read_once(rows), staged(self._events_of(rows)) as arrived:
+            self._events.upsert(arrived, Periods.of(arrived, "stretch"))
+            counters = self._counters.read(only=lambda stored: in_conversations_of(stored, arrived, "stretch"))
+            with staged(counters) as counters, staged(_restarts(arrived, counters)) as restarts:
+                stretches = counters.select("conversation_id", "stretch").union(arrived.select("conversation_id", "stretch"))
+                periods = Periods.of(_since_restart(stretches, restarts), "stretch")
+                with staged(_since_restart(self._events.read(periods), restarts)) as tail:
+                    self._pairs.upsert(_newest_sides(_sides(tail.where("has_questions"))))
+                    self._counters.upsert(_count(tail))
+
+    def _events_of(self, rows: DataFrame) -> DataFrame:
+        frames = rows.where("frame_id IS NOT NULL").select("conversation_id", "frame_id", "received_at", "payload")
+        texts = spoken_texts(frames).selectExpr("conversation_id", *FRAME_PLACE, "activity_no", "sender_id", "answer AS text")
+        questions = rows.where("message_id IS NOT NULL")
+        events = texts.union(questions.selectExpr("conversation_id", *MESSAGE_PLACE, "0", "sender_id", "question"))
+        return events.distinct().selectExpr("*", f"moment - pmod(moment, {self._stretch}) AS stretch")
+
+
+def _count(events: DataFrame) -> DataFrame:
+    first_question = "min(IF(is_frame = 0, struct(moment, event_id, sender_id), NULL))"
+    return summarize(events, _COUNTED, events="count(1)", first_question=first_question)
+
+
+def _restarts(arrived: DataFrame, counters: DataFrame) -> DataFrame:
+    """Per touched conversation: its tester, the stretch from which it is numbered anew, and its counts before that.
+
+    The tester decides which texts are replies, so a conversation that gets a new one is numbered from its beginning.
+    """
+    both = _count(arrived).selectExpr("*", "true AS is_new").union(counters.selectExpr("*", "false"))
+    testers = summarize(
+        both,
+        ["conversation_id"],
+        now="min(first_question)",
+        before="min(IF(is_new, NULL, first_question))",
+        touched="min(IF(is_new, stretch, NULL))",
+        beginning="min(stretch)",
+    ).selectExpr(
+        "conversation_id",
+        "now IS NOT NULL AS has_questions",
+        "now.sender_id AS tester_id",
+        "(now.sender_id <> before.sender_id) IS TRUE AS has_other_tester",
+        "IF(now.sender_id <=> before.sender_id, touched, beginning) AS restart",
+    )
+    earlier = summarize(
+        salted_join(counters, testers, ["conversation_id"], spread_by=["stretch"]).where("stretch < restart"),
+        ["conversation_id"],
+        events_before="sum(events)",
+        questions_before="sum(IF(is_frame = 0, events, 0))",
+        replies_before="sum(IF(is_frame = 1 AND NOT sender_id <=> tester_id, events, 0))",
+    )
+    return testers.join(earlier, "conversation_id", "left").fillna(0, earlier.columns[1:])
+
+
+def _since_restart(rows: DataFrame, restarts: DataFrame) -> DataFrame:
+    return salted_join(rows, restarts, ["conversation_id"], spread_by=rows.columns[:4]).where("stretch >= restart")
+
+
+def _sides(tail: DataFrame) -> DataFrame:
+    """One side of a turn per event. Each text of a new tester had been a reply, and empties a turn past the last one."""
+    is_reply, is_echo = "is_frame = 1 AND NOT sender_id <=> tester_id", "is_frame = 1 AND sender_id <=> tester_id"
+    counts = {
+        "question_no": ("is_frame = 0", "sum"),
+        "reply_no": (is_reply, "sum"),
+        "echo_no": (is_echo, "sum"),
+        "replies": (is_reply, "total"),
+        "revision": ("true", "total"),
+    }
+    counted = tail.selectExpr("*", *(f"BIGINT({condition}) AS {name}" for name, (condition, _) in counts.items()))
+    slices = Slices.measure(tail, ["conversation_id"], TIMELINE)
+    numbered = running(counted, slices, {name: kind for name, (_, kind) in counts.items()}, then_by=["activity_no"])
+    side = f"""struct(events_before + revision AS revision,
+        IF({is_echo}, NULL, event_id) AS id, IF({is_echo}, NULL, text) AS text)"""
+    return numbered.where(f"has_other_tester OR NOT ({is_echo})").selectExpr(
+        "conversation_id",
+        f"""CASE WHEN is_frame = 0 THEN questions_before + question_no WHEN {is_reply} THEN replies_before + reply_no
+            ELSE replies + echo_no END AS turn_no""",
+        f"IF(is_frame = 0, {side}, NULL) AS asked",
+        f"IF(is_frame = 1, {side}, NULL) AS heard",
+    )
+
+
+def _newest_sides(sides: DataFrame) -> DataFrame:
+    return summarize(sides, _TURN, asked="max(asked)", heard="max(heard)")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from vivabench.storage import Folder, Output, empty_table
+from vivabench.streaming.periods import Periods
 
 
 class MergedTable:
@@ -14,7 +15,7 @@ class MergedTable:
     does. That is what makes late and replayed batches harmless. The table is rewritten only once its changes have
     outgrown it or run to many files.
 
-    ``time`` names a timestamp that never changes for a key. Reads of a time range then skip the files outside it.
+    ``time`` names a timestamp that never changes for a key. Reads of some periods then skip the files outside them.
     """
 
     def __init__(
@@ -35,12 +36,9 @@ class MergedTable:
         return self._output.latest() is not None
 
     def read(
-        self,
-        since: int | None = None,
-        until: int | None = None,
-        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, periods: Periods | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """The current rows whose time lies between two moments, given in microseconds.
+        """The current rows, or those whose time lies in the given periods.
 
         ``only`` narrows them down further before the merge, and must keep or drop a key as a whole.
         """
@@ -48,18 +46,24 @@ class MergedTable:
         if run is None:
             return empty_table(self._output.root.spark, self._schema)
         parts = [part.path for part in (run / "base", run / "changes") if part.exists()]
-        bounds = [f"_micros {test} {bound}" for test, bound in ((">=", since), ("<=", until)) if bound is not None]
-        rows = run.spark.read.schema(f"{self._schema}, _micros BIGINT" if bounds else self._schema).parquet(*parts)
-        rows = only(rows.where(" AND ".join(bounds)).drop("_micros") if bounds else rows)
+        reader = run.spark.read.schema(self._schema if periods is None else f"{self._schema}, _micros BIGINT")
+        rows = reader.parquet(*parts, recursiveFileLookup=True)
+        rows = only(rows if periods is None else rows.where(periods.contain("_micros")).drop("_micros"))
         return rows if len(parts) == 1 else self._merge(rows).selectExpr(*rows.columns)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add rows. Those of one call are taken to be merged already."""
+    def upsert(self, rows: DataFrame, periods: Periods | None = None) -> None:
+        """Add rows. Those of one call are taken to be merged already.
+
+        Given the ``periods`` of the rows, each gets files of its own, so a late row does not stretch a file over days.
+        """
         run = self._output.latest()
         if run is None:
             self._publish(self._stamped(rows))
             return
-        (run / "changes").append(self._stamped(rows))
+        if periods:
+            (run / "changes").append(self._stamped(rows).selectExpr("*", f"{periods.number('_micros')} AS period"), ["period"])
+        else:
+            (run / "changes").append(self._stamped(rows))
         (files, size), (base_files, base_size) = (run / "changes").usage(), (run / "base").usage()
         if size > max(base_size, self._min_change_bytes) or files > max(base_files, self._max_change_files):
             merged = self._stamped(self.read())
