@@ -4,6 +4,7 @@ import hashlib
 import random
 from fractions import Fraction
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +109,17 @@ def test_a_shared_passage_gathers_no_block(spark):
     rng = random.Random(0)
     passage = prose(rng, 100)
     docs = documents(spark, [f"{prose(rng, 60)} {passage}" for _ in range(200)])
-    assert shared_prefix_blocks(profile_documents(docs, 5, Fraction(4, 5))).count() < 20
+    assert shared_prefix_blocks(profile_documents(docs, 5, Fraction(4, 5)), Fraction(4, 5)).isEmpty()
+
+
+@pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(1, 2)])
+def test_texts_right_at_the_threshold_share_a_block_even_if_their_differences_come_first(spark, threshold):
+    texts = []
+    for size in range(2, 300):
+        common = [f"{size}-{n}" for n in range(ceil(threshold * size))]
+        texts += [" ".join(common) + " ", " ".join([*common, *(f"longer-word-{size}-{n}" for n in range(len(common), size))])]
+    blocks = shared_prefix_blocks(profile_documents(documents(spark, texts), 1, threshold), threshold)
+    assert [members for _, members in blocks.groupBy("block").count().collect()] == [2] * 298
 
 
 def test_one_row_stays_per_group_whatever_its_ids(spark):

@@ -103,7 +103,7 @@ class JaccardJoin:
     def _blocks(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, bool]:
         """Every row's profile, the texts that lie in a block, the blocks' members, and whether a block is too large."""
         profiles = profile_documents(docs, self.width, self._exact_threshold)
-        blocks = materialize(shared_prefix_blocks(profiles))
+        blocks = materialize(shared_prefix_blocks(profiles, self._exact_threshold))
         texts = docs.selectExpr("doc_id", f"{TEXT} AS text", f"sha2({TEXT}, 256) AS text_sha256").selectExpr("*", NODE)
         nodes, census = blocks.select("node"), profiles.selectExpr(NODE)
         texts = salted_join(texts, nodes, ["node"], "left_semi", spread_by=["doc_id"], census=census, wide=True)

@@ -1,8 +1,9 @@
 """Dividing a corpus into small blocks such that any two similar texts share one.
 
-Put all shingles into one order. Two sets with a Jaccard similarity of ``t`` or more must have a shingle in common among
-the first ``n - ceil(t * n) + 1`` of each (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). That
-holds for any order. This one puts rare shingles first, so most texts meet no other and boilerplate gathers no crowd.
+Put all shingles into one order. Two sets with a Jaccard similarity of ``t`` or more must have ``k`` shingles in common
+among the first ``n - ceil(t * n) + k`` of each (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). That holds
+for any order and any ``k`` up to their overlap. This order puts rare shingles first, so boilerplate gathers no crowd,
+and ``k`` grows with the text, so a quotation or a chance match is not enough to bring a text into a block.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,9 @@ from vivabench.storage import materialize
 # Shingles are counted in a table of a fixed number of cells, which is added up in stripes by separate tasks.
 _STRIPES, _STRIPE_CELLS = 1 << 11, 1 << 10
 
+# ``k`` is 1 and one more for every so many shingles that a text must share with a similar one.
+_SHINGLES_PER_WITNESS = 20
+
 # A short stand-in for a text. Two texts with one node just share their blocks.
 NODE = "xxhash64(text_sha256) AS node"
 
@@ -36,16 +40,22 @@ def profile_documents(docs: DataFrame, width: int, threshold: Fraction) -> DataF
     return materialize(texts.withColumn("found", found).selectExpr("doc_id", "sha2(text, 256) AS text_sha256", "found.*"))
 
 
-def shared_prefix_blocks(profiles: DataFrame) -> DataFrame:
-    """Rows of ``block`` and ``node`` for the texts that have a prefix shingle in common with a different text.
+def shared_prefix_blocks(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ``block`` and ``node`` for the texts that have enough of their prefix in common with different texts.
 
     The texts of a shingle go to the block of the lowest node among them. Near copies share most of their prefix, and
     this brings them together once instead of once per shingle.
     """
-    postings = profiles.selectExpr(NODE, "prefix").selectExpr("node", "explode(prefix) AS shingle")
+    postings = profiles.selectExpr(NODE, "n_shingles", "prefix").selectExpr("* EXCEPT (prefix)", "explode(prefix) AS shingle")
     spans = summarize(postings, ["shingle"], block="min(node)", highest="max(node)")
     shared = materialize(spans.where("block < highest").drop("highest"))
-    return salted_join(postings, shared, ["shingle"], spread_by=["node"], wide=True).select("block", "node").distinct()
+    matched = salted_join(postings, shared, ["shingle"], spread_by=["node"], wide=True).distinct()
+    texts = summarize(matched, ["node", "n_shingles"], witnesses="count(*)", blocks="collect_set(block)")
+    # A text can count only on the ``k`` of the smallest text that it could be similar to.
+    numerator, denominator = threshold.as_integer_ratio()
+    least_overlap = f"n_shingles * {numerator} DIV {denominator} * {numerator} DIV {denominator}"
+    likely = texts.where(f"witnesses > {least_overlap} DIV {_SHINGLES_PER_WITNESS}")
+    return likely.selectExpr("explode(blocks) AS block", "node")
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -87,6 +97,7 @@ def _profile(commonness: np.ndarray, width: int, threshold: Fraction, texts: pa.
     common = commonness.take(_cells(shingles.hashes))
     leading = np.where(common > 0, 127 + common, 127 - np.minimum(shingles.byte_lengths, 127)).astype(np.uint64)
     ordered = [distinct(own) for own in np.split(leading << 56 | shingles.hashes >> 8, shingles.offsets[1:-1])]
-    prefixes = [own[: len(own) - ceil(threshold * len(own)) + 1] for own in ordered]
+    overlaps = [ceil(threshold * len(own)) for own in ordered]
+    prefixes = [own[: len(own) - least + 1 + least // _SHINGLES_PER_WITNESS] for own, least in zip(ordered, overlaps)]
     prefix_lists = lists(np.concatenate(prefixes).view(np.int64), offsets_of(np.array(list(map(len, prefixes)))))
     return pa.StructArray.from_arrays([pa.array(map(len, ordered), pa.int64()), prefix_lists], ["n_shingles", "prefix"])
