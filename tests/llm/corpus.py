@@ -46,7 +46,8 @@ def edited(rng: random.Random, text: str, changes: int) -> str:
 
 def documents(spark, texts, ids=None, sources=None, partitions=3):
     ids = range(len(texts)) if ids is None else ids
-    rows = [(doc_id, text, None, source, None) for doc_id, text, source in zip(ids, texts, sources or [None] * len(texts))]
+    sources = sources or [None] * len(texts)
+    rows = [(doc_id, text, None, source, None) for doc_id, text, source in zip(ids, texts, sources)]
     return frame(spark, rows, DOCUMENTS).repartition(partitions)
 
 

@@ -22,7 +22,8 @@ def record(version, url, block, date="19961104142103", content_type="text/html",
 
 
 def description(version):
-    return record(version, "filedesc://old.arc", b"%d 0 Test crawl\nURL IP-address\n" % version, content_type="text/plain")
+    block = b"%d 0 Test crawl\nURL IP-address\n" % version
+    return record(version, "filedesc://old.arc", block, content_type="text/plain")
 
 
 def parsed(*records):
@@ -35,7 +36,8 @@ def test_header_lines_and_declared_lengths(version):
     odd = record(version, "http://a.example/é b", lookalike, "199611041421", "text/html; charset=x")
     _, first, second = parsed(description(version), odd, record(version, "dns:a.example", b""))
     assert first.offset == len(description(version)) and first.time.isoformat() == "1996-11-04T14:21:00+00:00"
-    assert (first.url, first.ip, first.content_type) == ("http://a.example/%C3%A9%20b", "192.0.2.1", "text/html; charset=x")
+    assert (first.url, first.ip) == ("http://a.example/%C3%A9%20b", "192.0.2.1")
+    assert first.content_type == "text/html; charset=x"
     assert (first.block, second.block) == (lookalike, b"")
 
 
@@ -84,7 +86,7 @@ def test_old_servers_end_lines_without_a_carriage_return():
 
 
 def test_a_crawl_comes_back_with_each_large_payload_stored_once(spark, tmp_path, as_if_large):
-    payloads = [b"", b"s" * 999, b"s" * 999, b"e" * 1000, b"e" * 1000, bytes(range(256)) * 20_000, *[b"hot " * 300] * 60]
+    payloads = [b"", *[b"s" * 999] * 2, *[b"e" * 1000] * 2, bytes(range(256)) * 20_000, *[b"hot " * 300] * 60]
     source, urls = tmp_path / "old crawl", [f"http://a.example/{n}" for n in range(len(payloads))]
     (source / "1996").mkdir(parents=True)
     for version, name, pack in ((1, "one.arc", bytes), (2, "1996/two%20.arc.gz", gzip.compress)):
@@ -104,7 +106,8 @@ def test_a_crawl_comes_back_with_each_large_payload_stored_once(spark, tmp_path,
     assert all(row.is_intact for row in rows) and len({row.record_id for row in rows}) == len(rows)
     assert [row.record_type for row in rows if row.url == "dns:a.example"] == ["resource"] * 2
     by_url = {row.url: row for row in rows}
-    assert [by_url[url].original for url in urls] == list(zip([*urls[:3], urls[4], *urls[4:6], *urls[-1:] * 60], payloads))
+    originals = [*urls[:3], urls[4], *urls[4:6], *urls[-1:] * 60]
+    assert [by_url[url].original for url in urls] == list(zip(originals, payloads))
     assert all((by_url[url].record_type == "revisit") == (by_url[url].original.url != url) for url in urls)
 
     again = convert_arc_files(spark, str(source), str(tmp_path / "new"))

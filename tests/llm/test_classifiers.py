@@ -62,7 +62,8 @@ def test_a_score_depends_on_the_text_alone(spark, fitted):
 
 
 @pytest.mark.parametrize(
-    "kind, answers, score", [(QualityModel, [], 0.5), (QualityModel, [1, 1], 0.75), (ToxicityModel, [], 0), (ToxicityModel, [1], 1)]
+    "kind, answers, score",
+    [(QualityModel, [], 0.5), (QualityModel, [1, 1], 0.75), (ToxicityModel, [], 0), (ToxicityModel, [1], 1)],
 )
 def test_without_both_classes_every_text_scores_alike(spark, kind, answers, score):
     model = kind.fit(documents(spark, ["a", "b"][: len(answers)]), frame(spark, enumerate(answers), LABELS), "label")
@@ -83,7 +84,8 @@ def test_null_and_conflicting_labels_are_ignored(spark):
 def test_the_discriminant_equals_the_textbook_formula(spark):
     rng = random.Random(1)
     texts, answers = [prose(rng, rng.randrange(5, 50)) for _ in range(80)], np.arange(80) % 4 // 3
-    model = QualityModel.fit(documents(spark, texts), frame(spark, enumerate(answers.tolist()), LABELS), "label", 0.4, 0.2)
+    labels = frame(spark, enumerate(answers.tolist()), LABELS)
+    model = QualityModel.fit(documents(spark, texts), labels, "label", pooling=0.4, shrinkage=0.2)
     points = document_statistics(pa.array(texts))
     covariances = [np.cov(points[answers == label].T, bias=True) for label in (0, 1)]
     pooled, weights = 0.75 * covariances[0] + 0.25 * covariances[1], []
@@ -96,7 +98,8 @@ def test_the_discriminant_equals_the_textbook_formula(spark):
 
 
 def test_the_training_sample_is_bounded(spark):
-    docs, labels = documents(spark, [f"text {n}" for n in range(40)]), frame(spark, [(n, n % 2) for n in range(40)], LABELS)
+    docs = documents(spark, [f"text {n}" for n in range(40)])
+    labels = frame(spark, [(n, n % 2) for n in range(40)], LABELS)
     assert ToxicityModel.fit(docs, labels, "label", max_rows=1).trees is None
 
 

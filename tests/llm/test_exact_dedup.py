@@ -27,7 +27,8 @@ def corpus():
     texts = [*ODD_TEXTS, *ODD_TEXTS, "é", "é", long + "a", long + "b", long + "a", *["hot"] * 150]
     texts += [f"text {rng.randrange(200)}" for _ in range(300)]
     odd_rows = [(None, "hot"), (None, "no id"), (None, "no id"), (900, "twice"), (900, "twice"), (900, "same id")]
-    return [*texts, *(text for _, text in odd_rows)], [*rng.sample(range(-9, 800), len(texts)), *(i for i, _ in odd_rows)]
+    ids, texts = zip(*zip(rng.sample(range(-9, 800), len(texts)), texts), *odd_rows)
+    return texts, ids
 
 
 @pytest.mark.parametrize("digest_bits", [64, 7, 1])

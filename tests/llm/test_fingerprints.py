@@ -21,7 +21,8 @@ def estimates(spark, bottom_k, pairs):
 
 def exact(one, other):
     one, other = shingle_set(one, 5), shingle_set(other, 5)
-    return len(one & other) / len(one | other) if one | other else 1, len(one & other) / len(one) if one else 1, len(one)
+    common = len(one & other)
+    return common / len(one | other) if one | other else 1, common / len(one) if one else 1, len(one)
 
 
 def test_short_texts_are_compared_exactly(spark):

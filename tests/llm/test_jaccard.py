@@ -117,19 +117,22 @@ def test_texts_right_at_the_threshold_share_a_block_even_if_their_differences_co
     texts = []
     for size in range(2, 300):
         common = [f"{size}-{n}" for n in range(ceil(threshold * size))]
-        texts += [" ".join(common) + " ", " ".join([*common, *(f"longer-word-{size}-{n}" for n in range(len(common), size))])]
+        further = [f"longer-word-{size}-{n}" for n in range(len(common), size)]
+        texts += [" ".join(common) + " ", " ".join(common + further)]
     blocks = shared_prefix_blocks(profile_documents(documents(spark, texts), 1, threshold), threshold)
     assert [members for _, members in blocks.groupBy("block").count().collect()] == [2] * 298
 
 
 def test_one_row_stays_per_group_whatever_its_ids(spark):
-    rows = [(5, "a b"), (5, "a b"), (5, "A B"), (None, "a  b"), (7, "a b"), (5, "other"), (None, "no id"), (None, "NO ID")]
+    rows = [(5, "a b"), (5, "a b"), (5, "A B"), (None, "a  b"), (7, "a b"), (5, "other")]
+    rows += [(None, "no id"), (None, "NO ID")]
     rows += [(1, None), (2, ""), (2, "")]
     docs = with_clashes(documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]))
     kept = JaccardJoin().drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_clashes_survive(by_id(kept))
-    assert_same_rows(kept.selectExpr("doc_id", "lower(text)"), [(5, "a b"), (5, "other"), (None, "no id"), (1, None), (2, "")])
+    expected = [(5, "a b"), (5, "other"), (None, "no id"), (1, None), (2, "")]
+    assert_same_rows(kept.selectExpr("doc_id", "lower(text)"), expected)
 
 
 def test_empty_table(spark):

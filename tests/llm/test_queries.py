@@ -32,7 +32,8 @@ def texts():
 
 def test_bpe_round_trip(spark, texts):
     encode = library(Vocabulary.read(queries.tokenizer_file("byte_bpe_50k.tiktoken"))).encode_ordinary
-    expected = [(n, len(ids := encode(text)), sha256(" ".join(map(str, ids))), sha256(text)) for n, text in texts.items()]
+    ids = {doc_id: encode(text) for doc_id, text in texts.items()}
+    expected = [(n, len(ids[n]), sha256(" ".join(map(str, ids[n]))), sha256(text)) for n, text in texts.items()]
     assert_same_rows(queries.bpe_round_trip(spark, given_data()), expected)
 
 
@@ -58,7 +59,8 @@ def test_personal_data(spark, texts):
 
 
 @pytest.mark.parametrize(
-    "query, column, modulus, remainder", [(queries.quality_scores, "quality", 3, 1), (queries.toxicity_scores, "toxic", 5, 0)]
+    "query, column, modulus, remainder",
+    [(queries.quality_scores, "quality", 3, 1), (queries.toxicity_scores, "toxic", 5, 0)],
 )
 def test_both_classes_are_recognised_among_the_held_out(spark, query, column, modulus, remainder):
     labels = pq.read_table(f"{given_data('sf0.1')}/labels.parquet")

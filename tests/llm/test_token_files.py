@@ -41,7 +41,9 @@ def test_the_bytes_of_a_known_list():
     assert data.to_pylist() == [bytes([*range(1, 12), 0, 0, 0])]
 
 
-@pytest.mark.parametrize("name, special_as_text", [("byte_bpe_50k", False), ("byte_bpe_50k", True), ("word_bpe_49k", False)])
+@pytest.mark.parametrize(
+    "name, special_as_text", [("byte_bpe_50k", False), ("byte_bpe_50k", True), ("word_bpe_49k", False)]
+)
 def test_ids_equal_those_of_whole_texts(name, special_as_text):
     library = Tokenizer.from_file(tokenizer_file(f"{name}.json"))
     library.encode_special_tokens = special_as_text

@@ -94,7 +94,8 @@ def parse_arc(stream: BinaryIO) -> Iterator[Capture | Damage]:
                 yield Damage(offset, "impossible date")
             ip = None if fields["ip"] in (b"-", b"0.0.0.0") else fields["ip"].decode()
             is_truncated = len(block) < int(fields["length"])
-            yield Capture(offset, _printable(fields["url"]), ip, time, _printable(fields["type"], " "), block, is_truncated)
+            url, content_type = _printable(fields["url"]), _printable(fields["type"], " ")
+            yield Capture(offset, url, ip, time, content_type, block, is_truncated)
             if is_truncated:
                 yield Damage(offset, "shorter than declared")
     except READ_ERRORS:

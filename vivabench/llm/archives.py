@@ -55,11 +55,11 @@ def convert_arc_files(
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     compression_level: int = 3,
 ) -> Conversion:
-    """Publish each ``.arc`` or ``.arc.gz`` file below ``source`` as a ``.warc`` or ``.warc.gz`` in a new run of ``output``.
+    """Publish each .arc or .arc.gz file below ``source`` as a .warc or .warc.gz file in a new run of ``output``.
 
     Of complete responses with equal payloads of at least ``min_revisit_bytes``, in whichever archives, one stays a
-    response and the others become revisits of it. That one has the least ``keep_first``, an SQL expression over ``url``,
-    ``date`` and ``http_headers``; nulls come last, and ties and repeated records go by archive and offset.
+    response and the others become revisits of it. That one has the least ``keep_first``, an SQL expression over
+    ``url``, ``date`` and ``http_headers``; nulls come last, and ties and repeated records go by archive and offset.
 
     Empty payloads are converted like any other, a file of no bytes is skipped, and an empty folder gives an empty run.
     Damage never stops the job: whatever can be read is converted, and the rest is counted in the report.
@@ -69,7 +69,8 @@ def convert_arc_files(
     with sparing_disk(archives), Output(spark, output).publish() as run:
         responses = _map_rows(archives, partial(_list_responses, root, min_revisit_bytes), _RESPONSES)
         identity = "struct(record_id, url, date) AS own"
-        responses = materialize(responses.selectExpr("archive", "offset", "payload_sha256", identity, f"{keep_first} AS turn"))
+        turn = f"{keep_first} AS turn"
+        responses = materialize(responses.selectExpr("archive", "offset", "payload_sha256", identity, turn))
         originals = first_rows(responses, ["payload_sha256"], ["turn NULLS LAST", "archive", "offset"], 1, "rank")
         originals = originals.selectExpr("payload_sha256", "own AS original")
         revisits = salted_join(responses, originals, ["payload_sha256"], spread_by=["archive", "offset"])
@@ -85,9 +86,9 @@ def convert_arc_files(
 def read_warc_files(spark: SparkSession, folder: str | Folder, payloads: bool = True) -> DataFrame:
     """One row per record of the WARC files below a folder, or in the current run of an output.
 
-    ``payload_bytes`` and ``payload_sha1`` are measured from the stored payload, and ``is_intact`` says whether the block
-    has its declared SHA-1 digest, if there is one. A revisit stores no payload; ``resolve_revisits`` finds it. Without
-    ``payloads`` the column ``payload`` is null, which saves handing the bytes to Spark.
+    ``payload_bytes`` and ``payload_sha1`` are measured from the stored payload, and ``is_intact`` says whether the
+    block has its declared SHA-1 digest, if there is one. A revisit stores no payload; ``resolve_revisits`` finds it.
+    Without ``payloads`` the column ``payload`` is null, which saves handing the bytes to Spark.
     """
     root = current(spark, folder).uri
     return _map_rows(_list_files(spark, root, "warc"), partial(_read_records, root, payloads), _RECORDS)
@@ -103,7 +104,8 @@ def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload_byte
     is_revisit = "record_type <=> 'revisit'"
     others = records.where(f"NOT {is_revisit}").selectExpr("*", original)
     stored = first_rows(others, ["record_id"], ["archive"], 1, "_rank").selectExpr("record_id AS refers_to", "original")
-    return others.unionByName(salted_join(records.where(is_revisit), stored, ["refers_to"], "left", spread_by=["record_id"]))
+    revisits = salted_join(records.where(is_revisit), stored, ["refers_to"], "left", spread_by=["record_id"])
+    return others.unionByName(revisits)
 
 
 def _list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
@@ -140,7 +142,7 @@ def _list_responses(root: str, min_bytes: int, archives: Iterable[dict]) -> Iter
 
 
 def _convert(root: str, target: str, level: int, steps: Iterable[dict]) -> Iterator[tuple]:
-    """Write each archive's WARC file. Its rows are one that opens it and then its revisits, in the order of the file."""
+    """Write each archive's WARC file. Its rows are one that opens it and then its revisits, by offset."""
     for archive, revisits in groupby(steps, itemgetter("archive")):
         name, counts, first_problem = re.sub(r"arc(?=(\.gz)?$)", "warc", archive), Counter(), None
         upcoming = next(revisits)

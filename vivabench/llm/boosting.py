@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a yes-or-no label, and isotonic calibration of their margins. Both fit a bounded sample."""
+"""Gradient-boosted trees for a yes-or-no label and isotonic calibration of their margins, for a bounded sample."""
 
 from __future__ import annotations
 

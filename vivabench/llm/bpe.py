@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from vivabench.llm.bpe_transducer import BpeTransducer
 from vivabench.llm.documents import TEXT, packed, task_udf, unpacked
 from vivabench.llm.utf8 import Utf8Stream
-from vivabench.llm.word_cache import SPLIT_PATTERN, WordCache
+from vivabench.llm.word_cache import WordCache
 from vivabench.llm.words import flat_bytes, lists, value_offsets
+from vivabench.models.tokens import SPLIT_PATTERN
 from vivabench.sinks.files import open_file
 
 _DECODE_WINDOW = 4096

@@ -43,7 +43,8 @@ def task_udf(return_type: str, start: Callable[[], BlockFunction]) -> Callable[[
 
 def in_large_tasks(docs: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
     """Merge a stored table's small splits, as far as that leaves no core idle, so that each task's caches pay off."""
-    return docs.coalesce(min(max(docs.sparkSession.sparkContext.defaultParallelism, input_bytes(docs) // task_bytes), 1 << 30))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, input_bytes(docs) // task_bytes)
+    return docs.coalesce(min(tasks, 1 << 30))
 
 
 def packed(docs: DataFrame, *columns: str | Column) -> DataFrame:

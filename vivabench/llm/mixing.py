@@ -119,6 +119,7 @@ def _fill_remainders(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     quotas = targets.join(cutoffs, "source_key", "left").selectExpr("*", "remainder - coalesce(filled, 0) AS gap")
     quotas = materialize(quotas)
 
-    closers = with_source(draws, quotas).where("(last_draw IS NULL OR draw > last_draw) AND size > 0 AND size < 2 * gap")
+    is_left = "last_draw IS NULL OR draw > last_draw"
+    closers = with_source(draws, quotas).where(f"({is_left}) AND size > 0 AND size < 2 * gap")
     closing = first_rows(closers, ["source_key"], ["abs(size - gap)", "draw"], 1, "rank")
     return materialize(quotas.join(closing.selectExpr("source_key", "draw AS closing_draw"), "source_key", "left"))

@@ -17,9 +17,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from vivabench.functions.sql import computed_once, listed, literal
+from vivabench.functions.sql import computed_once, let, listed, literal
 from vivabench.llm.documents import TEXT, packed, sparing_disk, unpacked
-from vivabench.llm.spans import let, matches, replaced, text_slice, with_slices
+from vivabench.llm.spans import matches, replaced, text_slice, with_slices
 from vivabench.operators.grouping import summarize
 from vivabench.operators.skew import salted_join
 from vivabench.storage import materialize
@@ -52,7 +52,9 @@ class Detector:
 
 
 # Possessive repeats and the look-behinds change no match. They keep the search linear and its stack flat.
-EMAIL = Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@")
+EMAIL = Detector(
+    "email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"
+)
 IP = Detector(
     "ip",
     r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
@@ -108,8 +110,9 @@ class Sanitizer:
 
         def found(rank: int, detector: Detector) -> str:
             kind, valid = literal(detector.kind), f"span -> {detector.valid}"
-            fields = f"span.start, {rank} AS rank, span.end, {kind} AS kind, xxhash64({kind}, {detector.identity}) AS entity"
-            spans = f"transform(filter({matches('text', literal(detector.pattern))}, {valid}), span -> struct({fields}))"
+            entity = f"xxhash64({kind}, {detector.identity})"
+            mention = f"span -> struct(span.start, {rank} AS rank, span.end, {kind} AS kind, {entity} AS entity)"
+            spans = f"transform(filter({matches('text', literal(detector.pattern))}, {valid}), {mention})"
             return f"IF(contains(text, {literal(detector.needs)}), {spans}, array())"
 
         return f"sort_array(concat({listed(found(*numbered) for numbered in enumerate(self.detectors))}))"
@@ -137,7 +140,7 @@ class Sanitizer:
         )
 
     def _co_occurrences(self, evidence: DataFrame) -> DataFrame:
-        """In how many documents each ``term`` stands ``together`` with each ``entity``, where contexts enough say so."""
+        """In how many documents each ``term`` stands ``together`` with each ``entity``, given enough contexts."""
         # The padding gives every window a first and a last term to drop, which the window may have cut in two.
         padded = f"concat(space({self.reach + 1}), masked, space({self.reach + 1}))"
         window = _terms(text_slice("mention.start", f"mention.end + {2 * self.reach + 2}"))
@@ -146,7 +149,8 @@ class Sanitizer:
         numbered = evidence.selectExpr("monotonically_increasing_id() AS document", f"{contexts} AS contexts")
         near = materialize(numbered.selectExpr("document", "inline(contexts)"))
         near = near.selectExpr("document", "entity", "xxhash64(terms) AS context", "explode(terms) AS term")
-        pairs = summarize(near, ["term", "entity"], together="count(DISTINCT document)", contexts="count(DISTINCT context)")
+        counts = {"together": "count(DISTINCT document)", "contexts": "count(DISTINCT context)"}
+        pairs = summarize(near, ["term", "entity"], **counts)
         return materialize(pairs.where(f"least(together, contexts) >= {self.min_contexts}"))
 
     def _edits(self, evidence: DataFrame, revealing: DataFrame) -> DataFrame:
@@ -162,12 +166,15 @@ class Sanitizer:
 
     @property
     def _all_spans(self) -> str:
-        masks = "transform(mentions, m -> struct(m.start, m.rank, m.end, m.kind, concat('[', upper(m.kind), ']') AS edit))"
+        mask = "concat('[', upper(m.kind), ']') AS edit"
+        masks = f"transform(mentions, m -> struct(m.start, m.rank, m.end, m.kind, {mask}))"
         edit = f"try_element_at(replacements, {_folded('t.value')}) AS edit"
         terms = matches(_MASKED, literal(f"[{_TERM_CHARACTERS}]+"))
-        terms = f"transform({terms}, t -> struct(t.start, {len(self.detectors)} AS rank, t.end, 'term' AS kind, {edit}))"
+        rank = len(self.detectors)
+        terms = f"transform({terms}, t -> struct(t.start, {rank} AS rank, t.end, 'term' AS kind, {edit}))"
         terms = f"IF(replacements IS NULL, array(), filter({terms}, t -> t.edit IS NOT NULL))"
-        return f"transform(sort_array(concat({masks}, {terms})), s -> struct(s.kind, s.start, s.end, s.edit AS replacement))"
+        ordered = f"sort_array(concat({masks}, {terms}))"
+        return f"transform({ordered}, span -> struct(span.kind, span.start, span.end, span.edit AS replacement))"
 
 
 # The text with spaces in place of its mentions, so that everything else keeps its position.

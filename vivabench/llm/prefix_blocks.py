@@ -1,9 +1,9 @@
 """Dividing a corpus into small blocks such that any two similar texts share one.
 
 Put all shingles into one order. Two sets with a Jaccard similarity of ``t`` or more must have ``k`` shingles in common
-among the first ``n - ceil(t * n) + k`` of each (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). That holds
-for any order and any ``k`` up to their overlap. This order puts rare shingles first, so boilerplate gathers no crowd,
-and ``k`` grows with the text, so a quotation or a chance match is not enough to bring a text into a block.
+among the first ``n - ceil(t * n) + k`` of each (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). That
+holds for any order and any ``k`` up to their overlap. This order puts rare shingles first, so boilerplate gathers no
+crowd, and ``k`` grows with the text, so a quotation or a chance match is not enough to bring a text into a block.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivabench.llm.documents import TEXT, block_udf
-from vivabench.llm.words import Shingles, Words, distinct, in_blocks, lists, offsets_of, row_lists
+from vivabench.llm.words import Shingles, Words, as_matrix, distinct, in_blocks, lists, offsets_of, row_lists
 from vivabench.operators.grouping import summarize
 from vivabench.operators.skew import salted_join
 from vivabench.storage import materialize
@@ -37,7 +37,8 @@ def profile_documents(docs: DataFrame, width: int, threshold: Fraction) -> DataF
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text")
     profile = partial(_profile, _commonness(texts, width), width, threshold)
     found = block_udf("STRUCT<n_shingles: BIGINT, prefix: ARRAY<BIGINT>>", profile)(F.col("text"))
-    return materialize(texts.withColumn("found", found).selectExpr("doc_id", "sha2(text, 256) AS text_sha256", "found.*"))
+    profiles = texts.withColumn("found", found).selectExpr("doc_id", "sha2(text, 256) AS text_sha256", "found.*")
+    return materialize(profiles)
 
 
 def shared_prefix_blocks(profiles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -46,7 +47,8 @@ def shared_prefix_blocks(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     The texts of a shingle go to the block of the lowest node among them. Near copies share most of their prefix, and
     this brings them together once instead of once per shingle.
     """
-    postings = profiles.selectExpr(NODE, "n_shingles", "prefix").selectExpr("* EXCEPT (prefix)", "explode(prefix) AS shingle")
+    prefixes = profiles.selectExpr(NODE, "n_shingles", "prefix")
+    postings = prefixes.selectExpr("node", "n_shingles", "explode(prefix) AS shingle")
     spans = summarize(postings, ["shingle"], block="min(node)", highest="max(node)")
     shared = materialize(spans.where("block < highest").drop("highest"))
     matched = salted_join(postings, shared, ["shingle"], spread_by=["node"], wide=True).distinct()
@@ -76,7 +78,7 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            stripes = batch["counts"].flatten().to_numpy().reshape(-1, _STRIPE_CELLS)
+            stripes = as_matrix(batch["counts"], _STRIPE_CELLS)
             for stripe, counts in zip(batch["stripe"].to_pylist(), stripes):
                 totals[stripe] = totals.get(stripe, 0.0) + counts
         for stripe, counts in totals.items():
@@ -85,7 +87,7 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     stripes = texts.select("text").mapInArrow(count, "stripe BIGINT, counts ARRAY<INT>").repartition("stripe")
     totals = stripes.mapInArrow(add_up, "stripe BIGINT, counts ARRAY<FLOAT>").toArrow()
     counts = np.zeros((_STRIPES, _STRIPE_CELLS), np.float32)
-    counts[totals["stripe"].to_numpy()] = totals["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _STRIPE_CELLS)
+    counts[totals["stripe"].to_numpy()] = as_matrix(totals["counts"], _STRIPE_CELLS)
     quartile, median = np.quantile(counts, [0.25, 0.5])
     excess = (counts.ravel() - median) / (4 + 4 * (median - quartile))
     return np.ceil(2 * np.log2(np.maximum(excess, 1))).astype(np.uint8)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivabench.llm.documents import TEXT, binary_labels, block_udf
-from vivabench.llm.words import WHITE_SPACE, Shingles, Words, byte_set, is_first, row_lists, run_sums
+from vivabench.llm.words import WHITE_SPACE, Shingles, Words, as_matrix, byte_set, is_first, row_lists, run_sums
 from vivabench.operators.grouping import summarize
 
 _NON_ASCII = bytes(range(128, 256))
@@ -28,7 +28,7 @@ _SYMBOLS = ~(_LETTERS | _DIGITS | _PROSE_MARKS | WHITE_SPACE)
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
-    """One row per text. Sizes enter as logarithms and shares as arcsines of their root, which evens out their spread."""
+    """One row per text. Sizes enter as logarithms and shares as arcsines of their root, to even out their spread."""
     words = Words(texts)
     lines, triples = Words(texts, ~byte_set(b"\r\n")), Shingles(words, 3)
     n_words, n_bytes = np.maximum(words.counts, 1), np.maximum(words.per_text(words.lengths), 1)
@@ -93,8 +93,8 @@ class QualityModel:
         """Learn from every document that ``labels`` marks 0 or 1 by ``doc_id``. Only sums leave the executors.
 
         Each class covariance is drawn towards the pooled one by ``pooling``, and then towards the diagonal of the total
-        variances by ``shrinkage`` (Friedman, "Regularized Discriminant Analysis", 1989). Null and conflicting labels are
-        ignored. Without examples of both classes, every text scores the smoothed share of label 1.
+        variances by ``shrinkage`` (Friedman, "Regularized Discriminant Analysis", 1989). Null and conflicting labels
+        are ignored. Without examples of both classes, every text scores the smoothed share of label 1.
         """
         if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
             raise ValueError("Pooling and shrinkage lie between 0 and 1, and shrinkage cannot be 0.")
@@ -113,7 +113,10 @@ class QualityModel:
         return cls(prior_log_odds, tuple(classes))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1 from the text alone, and ``predicted``. A null text is an empty one."""
+        """Add ``score``, the probability of label 1 from the text alone, and ``predicted``.
+
+        A null text scores like an empty one, equal texts score alike, and a score of exactly 0.5 predicts 1.
+        """
         scored = docs.withColumn("score", block_udf("DOUBLE", self.probabilities)(F.expr(TEXT)))
         return scored.withColumn("predicted", F.expr("INT(score >= 0.5)"))
 
@@ -135,7 +138,7 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> dict[int, np.ndarray]:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = np.insert(batch["point"].flatten().to_numpy().reshape(len(batch), -1), 0, 1, axis=1)
+            points = np.insert(as_matrix(batch["point"], -1), 0, 1, axis=1)
             for label in batch["label"].unique().to_pylist():
                 own = points[batch["label"].to_numpy() == label]
                 yield pa.record_batch({"label": [label], "sums": [(own.T @ own).ravel()]})

@@ -66,7 +66,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how much of each document a mix of the corpus's own size takes, with no source repeated over three times."""
-    planned = plan_mix(read_corpus_table(spark, data_dir).select("doc_id", "text", "source"), cyclic_weights(SOURCE_WEIGHTS))
+    planned = plan_mix(read_corpus_table(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 

@@ -17,7 +17,7 @@ _FAR = 1 << 40
 
 
 class SignatureTree:
-    """A tree over sets given as sorted arrays, none of them empty. Node ``n`` has the children ``2n`` and ``2n + 1``."""
+    """A tree over non-empty sets, given as sorted arrays. Node ``n`` has the children ``2n`` and ``2n + 1``."""
 
     def __init__(self, sets: list[np.ndarray]):
         self._sets, self._sizes = sets, np.array([len(tokens) for tokens in sets])

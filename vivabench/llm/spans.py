@@ -1,15 +1,12 @@
-"""SQL expressions for spans of a text: arrays of structs with a ``start`` from 0 and an exclusive ``end``, in code points.
+"""SQL for spans of a text: arrays of structs with a ``start`` from 0 and an exclusive ``end``, in code points.
 
 Spark's own ``substring`` walks a text from its beginning, and it has no running sum within an array. With one call per
 span, a long text would take quadratic time; these expressions stay close to linear.
 """
 
-_POWERS_OF_TWO = f"array({', '.join(str(1 << power) for power in range(31))})"
-
+from vivabench.functions.sql import let
 
-def let(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for a value that is computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+_POWERS_OF_TWO = f"array({', '.join(str(1 << power) for power in range(31))})"
 
 
 def scan(numbers: str, combine: str) -> str:
@@ -20,7 +17,7 @@ def scan(numbers: str, combine: str) -> str:
 
 
 def matches(text: str, pattern: str) -> str:
-    """The leftmost non-overlapping matches of a pattern that cannot match nothing, as ``start``, ``end`` and ``value``."""
+    """The leftmost non-overlapping matches, each with its ``value``. The pattern must not match the empty text."""
     ends = scan("transform(hits, (hit, at) -> length(gaps[at]) + length(hit))", "{} + {}")
     spans = f"zip_with(hits, {ends}, (hit, stop) -> struct(stop - length(hit) AS start, stop AS end, hit AS value))"
     located = f"IF(size(hits) = 0, array(), {let('gaps', f'split({text}, {pattern})', spans)})"

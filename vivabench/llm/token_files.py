@@ -63,7 +63,8 @@ def write_token_files(
     """
     source = f"make_valid_utf8({TEXT})" if tokenizer else "coalesce(token_ids, array())"
     rows = docs.selectExpr("BIGINT(doc_id) AS doc_id", f"{source} AS source")
-    rows = rows.mapInArrow(partial(_code_ids, tokenizer, end_id, to_arrow_schema(StructType.fromDDL(_CODED))), _CODED)
+    schema = StructType.fromDDL(_CODED)
+    rows = rows.mapInArrow(partial(_code_ids, tokenizer, end_id, to_arrow_schema(schema)), schema)
     order = ["doc_id", "ids_crc32", "row_no"]
     with (
         sparing_disk(docs),
@@ -77,7 +78,8 @@ def write_token_files(
         cuts = Cuts.every(coded, order, 1 + coded.count() // shard_count)
 
         ranked = cuts.passed(coded.mapInArrow(partial(_code_ranks, id_of_rank), coded.schema), "passed")
-        ordered = ranked.repartitionById(max(cuts.count, 1), F.expr("greatest(passed - 1, 0)")).sortWithinPartitions(*order)
+        ordered = ranked.repartitionById(max(cuts.count, 1), F.expr("greatest(passed - 1, 0)"))
+        ordered = ordered.sortWithinPartitions(*order)
         shards = sorted(ordered.mapInArrow(partial(_write_shard, run.uri), "name STRING, n_tokens BIGINT").collect())
         starts = accumulate((shard.n_tokens for shard in shards), initial=0)
         with create_file(f"{run.uri}/ranks.u32") as file:
@@ -89,7 +91,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str | Folder) -> DataFrame:
-    """One row per stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, ``ids_crc32``, ``token_ids``.
+    """Per stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, ``ids_crc32`` and ``token_ids``.
 
     A task streams one shard. The checksum is computed from the decoded ids, and one that differs from the index is an
     error.
@@ -135,7 +137,8 @@ def read_shard(uri: str, id_of_rank: np.ndarray, start: int = 0) -> Batches:
 def _index_blocks(index: pa.NativeFile) -> Iterator[np.ndarray]:
     while chunk := index.read(_ENTRIES_PER_READ * INDEX_ENTRY.itemsize):
         entries = np.frombuffer(chunk, INDEX_ENTRY)
-        yield from np.split(entries, np.flatnonzero(is_first(offsets_of(entries["data_bytes"])[:-1] // BLOCK_BYTES))[1:])
+        blocks = offsets_of(entries["data_bytes"])[:-1] // BLOCK_BYTES
+        yield from np.split(entries, np.flatnonzero(is_first(blocks))[1:])
 
 
 def _checksums(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -145,7 +148,7 @@ def _checksums(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _code_ids(
     tokenizer: Callable[[], BlockFunction] | None, end_id: int | None, schema: pa.Schema, batches: Batches
 ) -> Batches:
-    """Code the ids as they are, to keep them until their ranks are known. A last row has the task's ``uses`` of each."""
+    """Code the ids as they are, until their ranks are known. A last row has the task's ``uses`` of each."""
     encode, uses = None, np.zeros(0, np.int64)
     for block in row_blocks(batches, "source", CACHED_BLOCK_BYTES):
         encode = encode or (tokenizer() if tokenizer else lambda id_lists: id_lists)

@@ -20,7 +20,7 @@ from vivabench.functions.sql import listed
 from vivabench.llm.boosting import BoostedTrees, IsotonicCalibration
 from vivabench.llm.documents import TEXT, binary_labels, block_udf, packed, sparing_disk, unpacked
 from vivabench.llm.toxicity_features import INSULTS, Lexicon, Reading
-from vivabench.llm.words import Shingles, Words, distinct, row_blocks, row_lists
+from vivabench.llm.words import Shingles, Words, as_matrix, distinct, row_blocks, row_lists
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
 from vivabench.storage import materialize_counting
@@ -70,15 +70,19 @@ class ToxicityModel:
             examples = sample.mapInArrow(describe, "family BIGINT, fold INT, label INT, point ARRAY<DOUBLE>").toArrow()
 
         examples = examples.sort_by([("family", "ascending"), ("label", "ascending")])
-        points = examples["point"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
+        points = as_matrix(examples["point"], -1)
         folds, answers, margins = examples["fold"].to_numpy(), examples["label"].to_numpy(), np.zeros(len(examples))
         for fold in np.unique(folds):
             trees = BoostedTrees.fit(points[folds != fold], answers[folds != fold])
             margins[folds == fold] = trees.margins(points[folds == fold])
-        return cls(listed_insults, learned, BoostedTrees.fit(points, answers), IsotonicCalibration.fit(margins, answers))
+        calibration = IsotonicCalibration.fit(margins, answers)
+        return cls(listed_insults, learned, BoostedTrees.fit(points, answers), calibration)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1 from the text alone, and ``predicted``. A null text is an empty one."""
+        """Add ``score``, the probability of label 1 from the text alone, and ``predicted``.
+
+        A null text scores like an empty one, equal texts score alike, and a score of exactly 0.5 predicts 1.
+        """
         scored = docs.withColumn("score", block_udf("DOUBLE", self.probabilities)(F.expr(TEXT)))
         return scored.withColumn("predicted", F.expr("INT(score >= 0.5)"))
 
@@ -151,7 +155,7 @@ def _learn_lexicons(sample: DataFrame, base_rate: float, max_terms: int) -> list
     found = telling.orderBy(F.array_max("weights").desc(), "term").limit(max_terms).toArrow()
     terms = found["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
-    columns = found["weights"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)[order].T
+    columns = as_matrix(found["weights"], _FOLDS + 1)[order].T
     return [Lexicon(terms[order][column > 0], column[column > 0]) for column in columns]
 
 

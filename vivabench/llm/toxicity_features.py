@@ -74,7 +74,7 @@ class Reading:
 
     @cached_property
     def terms(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes that a lexicon may list, which are the words and their stems, and the word that each belongs to."""
+        """The hashes that a lexicon may list, of the words and their stems, and the word that each belongs to."""
         words = self.words
         hashes, owners = [words.hashes], [np.arange(len(words.hashes))]
         for length in STEM_BYTES:
@@ -87,7 +87,8 @@ class Reading:
         """One row per text."""
         words, (hashes, owners) = self.words, self.terms
         n_words, n_bytes = np.maximum(words.counts, 1), np.diff(words.byte_offsets)
-        is_insult, term_weights, weights = insults.weigh(words.hashes) > 0, learned.weigh(hashes), np.zeros(words.offsets[-1])
+        is_insult = insults.weigh(words.hashes) > 0
+        term_weights, weights = learned.weigh(hashes), np.zeros(len(is_insult))
         np.maximum.at(weights, owners[term_weights > 0], term_weights[term_weights > 0])
         hits = np.flatnonzero(is_insult | (weights > 0))
         is_disguised = np.zeros(len(weights), bool)
@@ -134,7 +135,7 @@ class Reading:
 
 
 def _disguised_letters(data: np.ndarray) -> np.ndarray:
-    """Where stand-ins take the place of letters: between letters, before them unless ! or *, and after them if digits."""
+    """Where stand-ins replace letters: between letters, before them unless ! or *, and after them if digits."""
     signs = np.flatnonzero(_UNDISGUISED.take(data) != data)
     runs = signs - np.arange(len(signs))
     first, last = signs[np.searchsorted(runs, runs)], signs[np.searchsorted(runs, runs, "right") - 1]

@@ -49,7 +49,7 @@ def record_type(capture: Capture) -> str:
 
 
 def to_record(archive: str, capture: Capture, original: Original | None = None) -> bytes:
-    """The WARC record of a capture. Given the ``original`` of its payload, it is a revisit and keeps only its headers."""
+    """A capture's WARC record. Given the ``original`` of its payload, it is a revisit and keeps only its headers."""
     kind, own, block = record_type(capture), identify(archive, capture), capture.block
     fields = {"WARC-Type": "revisit" if original else kind, "WARC-Record-ID": own.record_id, "WARC-Date": own.date}
     if kind == "warcinfo":

@@ -8,9 +8,6 @@ import pyarrow.compute as pc
 
 from vivabench.llm.words import WHITE_SPACE, binaries, byte_set, flat_bytes, lists, value_offsets
 
-# The split pattern of byte-level BPE: contractions, then runs of letters, of digits, of other signs and of white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 MAX_CACHE_BYTES = 64 << 20
 
 # Each block costs a pass over the known words, so a cache is best fed larger blocks than usual.

@@ -7,6 +7,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 
@@ -62,6 +63,11 @@ def row_lists(matrix: np.ndarray) -> pa.ListArray:
     return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def as_matrix(rows: pa.Array | pa.ChunkedArray, columns: int) -> np.ndarray:
+    """The inverse of ``row_lists``."""
+    return pc.list_flatten(rows).to_numpy().reshape(len(rows), columns)
+
+
 def in_blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Slices of about ``size`` bytes or list elements. A longer value is never cut."""
     if len(values):
