@@ -34,7 +34,8 @@ def camel(name):
 def whole(value, truncate=False):
     if isinstance(value, str) and re.fullmatch("[+-]?[0-9]+", value.strip(WHITE_SPACE)):
         value = int(value.strip(WHITE_SPACE))
-    if not isinstance(value, (int, Decimal)) or not -(2**63) - 1 < value < 2**63 or not (truncate or value == int(value)):
+    is_in_range = isinstance(value, (int, Decimal)) and -(2**63) - 1 < value < 2**63
+    if not is_in_range or not (truncate or value == int(value)):
         raise ValueError(value)
     return int(value)
 

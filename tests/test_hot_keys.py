@@ -78,7 +78,8 @@ def test_records_without_an_id_stand_first_in_a_long_list_of_cases(spark):
 
 def test_a_question_in_a_third_of_the_cells_is_spread_over_the_tasks(spark, events, tmp_path):
     sent = {**SENT, "message_id": 1, "conversation_id": "c", "ask_mode": "isolated", "sent_at": 0}
-    recorded = RecordedAssistant(frame(spark, [sent], "sent_messages"), frame(spark, [(1, "c", 1, REPLY)], "chat_frames"))
+    frames = frame(spark, [(1, "c", 1, REPLY)], "chat_frames")
+    recorded = RecordedAssistant(frame(spark, [sent], "sent_messages"), frames)
     questions = events.selectExpr("'sheet' AS script", "id AS turn", "coalesce(key, '?') AS question")
     per_file = ask_questions(questions, recorded, tmp_path).answers.groupBy(F.input_file_name()).count().collect()
     assert sum(rows for _, rows in per_file) == ROWS / 3 and max(rows for _, rows in per_file) < ROWS / 10

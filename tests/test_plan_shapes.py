@@ -21,7 +21,7 @@ def looked_up(*services):
 
 
 QUERIES = named_queries() | {
-    "scan_record_pages": lambda spark, data_dir: scan_pages(spark, read_table(spark, data_dir, "record_pages")).outcomes,
+    "scan_record_pages": lambda spark, folder: scan_pages(spark, read_table(spark, folder, "record_pages")).outcomes,
     "qualify_teaching_start": looked_up(TEACHING_START),
     "qualify_gradings": looked_up(GRADINGS),
 }

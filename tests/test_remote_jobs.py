@@ -150,7 +150,8 @@ def test_waves_read_the_log_once_for_their_ids(spark, tmp_path, calls, monkeypat
     monkeypatch.setattr(IdRange, "after", lambda *arguments: reads.append(1) or after(*arguments))
     catalog = {"exams": Endpoint("GET", "https://example.invalid/{id}")}
     live = LookupServices(fakes.lookup_services(calls), catalog, tmp_path / "log", replace(NO_WAIT, wave_size=4))
-    columns = "'exams' AS category", "concat(id, '1') AS student_id", "STRING(NULL) AS plan_id", "STRING(NULL) AS plan_json"
+    no_plan = "STRING(NULL) AS plan_id", "STRING(NULL) AS plan_json"
+    columns = "'exams' AS category", "concat(id, '1') AS student_id", *no_plan
     live.call(spark.range(12).selectExpr(*columns), AS_OF)
     assert len(reads) == 1 and live.log(spark).select("response_id").distinct().count() == 12
 
@@ -159,7 +160,7 @@ def test_redirects_are_followed_within_their_origin_and_fail_otherwise(tmp_path,
     catalog = {"exams": Endpoint("GET", "https://example.invalid:443/{id}")}
     live = LookupServices(fakes.redirecting_host, catalog, tmp_path / "log", NO_WAIT)
     result = qualify_students(students, live, tmp_path / "out", AS_OF, [Service("exams")])
-    reached = {student: json.loads(body)["url"] for student, body in tuples(result.qualified.select("student_id", "payload"))}
+    reached = {row.student_id: json.loads(row.payload)["url"] for row in result.qualified.collect()}
     assert reached == {"1": "https://example.invalid:443/moved", "4": "https://example.invalid:443/4"}
     failed = result.failed.select("student_id", "http_status", "error_text")
     assert_same_rows(failed, [(student, 302, "UnfollowedRedirect") for student in "23"])
@@ -177,15 +178,17 @@ def test_each_service_is_asked_only_for_its_own_cohort(tmp_path, calls, students
     services = [Service("exams", endpoint=endpoint), Service("gradings", needs_plan=True, endpoint=endpoint)]
     query = 'SELECT "idRefIntegracionAlumno" FROM expedientes WHERE id {}'.format
     live = LookupServices(fakes.lookup_services(calls), {}, tmp_path / "log", NO_WAIT)
-    result = qualify_students(students, live, tmp_path, AS_OF, services, {"exams": query("= 2"), "gradings": query("< 2")})
-    assert_same_rows(result.qualified.select("category", "student_id", "cohort_rows"), [("exams", "2", 1), ("gradings", "1", 2)])
-    assert {(service, url[-1]) for service, _, url, _ in calls.made()} == {("exams", "2"), ("plan", "1"), ("gradings", "1")}
+    queries = {"exams": query("= 2"), "gradings": query("< 2")}
+    fit = qualify_students(students, live, tmp_path, AS_OF, services, queries).qualified
+    assert_same_rows(fit.select("category", "student_id", "cohort_rows"), [("exams", "2", 1), ("gradings", "1", 2)])
+    asked = {(service, url[-1]) for service, _, url, _ in calls.made()}
+    assert asked == {("exams", "2"), ("plan", "1"), ("gradings", "1")}
     with pytest.raises(ValueError, match="gradings"):
         qualify_students(students, live, tmp_path, AS_OF, services, {"exams": query("= 2")})
 
 
 def test_a_campaign_asks_as_suitable_students_and_a_rerun_repeats_no_call(spark, tmp_path, calls, students):
-    rows = [(1, "exams", "uno", "a", ""), (2, "general", "dos", None, "c"), (3, "exams", "silence", "a", "c"), (4, None, None)]
+    rows = [(1, "exams", "uno", "a", ""), (2, "general", "dos", None, "c"), (3, "exams", "silence", "a", "c"), (4,)]
     log = frame(spark, [(1, 1, 1, "exams", "2", None, 0, 1, 200, None, '{"a":1}')], "service_responses")
     host = fakes.model_host(calls), "https://example.invalid", "model"
     models = Models(hosted_embedder(*host, policy=NO_WAIT), hosted_scorer(*host, policy=NO_WAIT))

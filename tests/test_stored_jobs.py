@@ -109,7 +109,8 @@ def test_a_small_load_writes_only_its_changes_and_an_empty_one_no_record(spark,
     stored = spark.range(2000).selectExpr("id", "sha2(STRING(id), 256) AS title", "TIMESTAMP(NULL) AS created_at")
     log = frame(spark, [page(1, 0, [{"id": 5, "title": "new"}, {"title": "new"}])], "record_pages")
     results = [ingest.load_records(spark, pages, tmp_path, None, stored, schema) for pages in (log.limit(0), log, log)]
-    assert [{"records", "changes"} & {*result.run.children()} for result in results] == [{"records"}, {"changes"}, set()]
+    written = [{"records", "changes"} & {*result.run.children()} for result in results]
+    assert written == [{"records"}, {"changes"}, set()]
     assert_same_rows(ingest.read_records(spark, tmp_path, schema).where("title = 'new'").select("id"), [(5,), (None,)])
     assert tuples(results[2].report) == [("total_records", None, 2001)]
 
@@ -131,9 +132,9 @@ def test_queries_store_their_failures(spark, odd_dir, tmp_path, monkeypatch, pla
 
 
 def test_whole_numbers_are_judged_by_their_exact_digits(spark):
-    numbers = """4503599627370497.5 9.223372036854775808e18 9007199254740993e0 9.223372036854775807E+18 -0.0 0e999 1e-400
+    numbers = f"""4503599627370497.5 9.223372036854775808e18 9007199254740993e0 9.223372036854775807E+18 -0.0 0e999
         -9223372036854775808.0 -9223372036854775808.5 -9223372036854775809 1200e-2 1201e-2 0.00012e5 1e19 -2.9
-        1e99999999999 1.0000000000000000000000000000000000000000001 1000000000000000000000000000000000000000000e-42""".split()
+        1e-400 1e99999999999 1.{"0" * 42}1 {10**42}e-42""".split()
     body = '{"data":[%s]}' % ",".join(f'{{"note":"\\"1.5","id":{number},"times":{number}}}' for number in numbers)
     pages = frame(spark, [{"fetch_id": 1, "fetched_at": START, "body": body}], "record_pages")
     found = validate_records(pages, RecordSchema({"id": INTEGER, "times": COUNTER, "note": TEXT})).collect()
@@ -206,7 +207,8 @@ def test_ordered_workbooks_go_on_in_further_files_and_count_cut_cells(spark, tmp
     files = write_ordered_workbooks(ordered, Folder(spark, tmp_path / "out"), ["text"], "name", "no", max_rows=3)
     assert_same_rows(files.drop("file"), [("../a b", 0, 2, 0), ("../a b", 2, 2, 1), ("../a b", 4, 1, 1), ("", 0, 1, 0)])
     cells = read_columns(workbook_files(spark, tmp_path), ["text"])
-    back = cells.join(files, cells.file_path.endswith(files.file)).selectExpr("group", "rows_before + row_no - 1", "cells[0]")
+    back = cells.join(files, cells.file_path.endswith(files.file))
+    back = back.selectExpr("group", "rows_before + row_no - 1", "cells[0]")
     assert_same_rows(back, [(name, no, text and text[:32_767]) for name, no, text in rows])
 
 
@@ -238,7 +240,8 @@ def test_sample_ids_depend_on_neither_other_files_nor_the_folder(spark, tmp_path
     for path in ("one/b c.jsonl", "with space/two/b c.jsonl", "with space/two/a/b c.jsonl"):
         (tmp_path / path).parent.mkdir(parents=True)
         (tmp_path / path).write_text("x\ny")
-    few, more = (set(tuples(read_lines(spark, tmp_path / name).select("sample_id"))) for name in ("one", "with space/two"))
+    folders = tmp_path / "one", tmp_path / "with space/two"
+    few, more = ({row.sample_id for row in read_lines(spark, folder).collect()} for folder in folders)
     assert few < more and (len(few), len(more)) == (2, 4)
 
 

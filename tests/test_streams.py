@@ -80,7 +80,8 @@ def test_record_stream(spark, tmp_path, odd_dir, run_with_a_crash):
     pages = [p for p in once(tables["record_pages"], "fetch_id") if p.page_offset < records.CAP and records.data_of(p)]
     rejects = [(record.page.fetch_id, record.place) for record in records.inbound(pages) if record.bad != []]
     assert_same_rows(stream.quarantine().select("fetch_id", "record_no"), rejects)
-    capped = [(p.fetch_id,) for p in once(tables["record_pages"], "fetch_id") if p.page_offset >= records.CAP and ok(p.http_status)]
+    fetched = [p for p in once(tables["record_pages"], "fetch_id") if ok(p.http_status)]
+    capped = [(p.fetch_id,) for p in fetched if p.page_offset >= records.CAP]
     assert_same_rows(stream.capped_pages().select("fetch_id"), capped)
 
 
@@ -215,7 +216,8 @@ def test_a_batch_with_a_late_row_reads_no_more_as_history_grows(spark, tmp_path,
     monkeypatch.setattr(MergedTable, "read", counting_read)
     for day in range(5):
         turns = [(100 * day + no, "endless", START + day * DAY + no * SECOND) for no in range(30)]
-        asked = [{**SENT, "message_id": no, "conversation_id": c, "sent_at": at, "sender_id": "7"} for no, c, at in turns]
+        sent = {**SENT, "conversation_id": "endless", "sender_id": "7"}
+        asked = [{**sent, "message_id": no, "sent_at": at} for no, _, at in turns]
         heard = [(*turn, REPLY) for turn in [*turns, (100 * day + 99, "old", START - DAY)]]
         rows_read.append(0)
         batch = frame(spark, asked, "sent_messages").unionByName(frame(spark, heard, "chat_frames"), True)

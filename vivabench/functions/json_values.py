@@ -134,7 +134,7 @@ def parse_json(rows: DataFrame, text: str) -> DataFrame:
 
 
 def with_spelled_numbers(text: str) -> str:
-    """A JSON text in which the numbers that parsing could alter keep their spelling. It is JSON only if the text was."""
+    """The text with the numbers that parsing could alter kept as their spelling. It is JSON only if it was before."""
     return f"""regexp_replace({text}, r'{_UP_TO_A_NUMBER}{_NUMBER}', '$1{{"{SPELLING_MARK}":"$2"}}')"""
 
 

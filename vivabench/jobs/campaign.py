@@ -54,7 +54,8 @@ def run_campaign(
         asked = ask_question_bank(questions, assistant, root / "answers", concurrency)
 
         answer = f"IF(outcome = 'answered', {FULL_ANSWER}, NULL) AS actual_response"
-        answers = questions.join(asked.outcomes.selectExpr("turn AS question_id", "outcome", answer), "question_id", "left")
+        outcomes = asked.outcomes.selectExpr("turn AS question_id", "outcome", answer)
+        answers = questions.join(outcomes, "question_id", "left")
         samples = (run / "samples").write(answers.select("question_id", *TEXT_FIELDS).dropna())
         evaluation = score_with_models(samples, models, root / "models", run, ["question_id"])
 

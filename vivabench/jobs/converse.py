@@ -108,9 +108,10 @@ def ask_questions(
         messages = latest(messages, key, [f"{DELIVERED} IS TRUE", "sent_at"]).join(questions, key, "left_semi")
     # All copies of a question share one recorded message, so each message is paired once and then handed to its copies.
     shared = "coalesce(STRING(message_id), '') AS message_key"
-    paired = outcomes(latest(messages, ["message_id"], ["sent_at"]), log.frames(), [], assistant.deadline, with_text=True)
+    once = latest(messages, ["message_id"], ["sent_at"])
+    paired = outcomes(once, log.frames(), [], assistant.deadline, with_text=True).selectExpr("*", shared)
     copies = messages.selectExpr(*key, "error_text", shared)
-    results = salted_join(copies, paired.selectExpr("*", shared), ["message_key"], spread_by=key[:2]).drop("message_key")
+    results = salted_join(copies, paired, ["message_key"], spread_by=["script", "turn"]).drop("message_key")
     with Output(root.spark, root).publish() as run:
         asked = Asked(run, (run / "outcomes").write(results))
         write_workbooks(asked.answers, run / "workbooks", ANSWER_COLUMNS)
@@ -160,7 +161,8 @@ def run_sessions(
 
     log, scripts = ChatLog(Folder(scripts.sparkSession, output) / "log"), scripts.where("question IS NOT NULL")
     played = _best_plays(log.messages(), scripts).where("is_whole").select("script")
-    assistant.ask_in_sessions(salted_join(scripts, played, ["script"], "left_anti", spread_by=["turn"]), log, concurrency, pause)
+    pending = salted_join(scripts, played, ["script"], "left_anti", spread_by=["turn"])
+    assistant.ask_in_sessions(pending, log, concurrency, pause)
 
     plays = materialize(_best_plays(log.messages(), scripts).drop("is_whole"))
     messages = salted_join(log.messages(), plays, plays.columns, "left_semi", spread_by=["turn"])
@@ -178,7 +180,8 @@ def _best_plays(messages: DataFrame, scripts: DataFrame) -> DataFrame:
     key = list(QUESTION_KEY)
     delivered = messages.where(f"ask_mode = 'session' AND {DELIVERED}").join(scripts, key, "left_semi")
     plays = summarize(delivered, ["script", "conversation_id"], delivered="count(1)", began="min(sent_at)")
-    best = latest(plays, ["script"], ["delivered", "began"]).join(summarize(scripts, ["script"], due="count(1)"), "script")
+    lengths = summarize(scripts, ["script"], due="count(1)")
+    best = latest(plays, ["script"], ["delivered", "began"]).join(lengths, "script")
     return best.selectExpr("script", "conversation_id", "delivered >= due AS is_whole")
 
 

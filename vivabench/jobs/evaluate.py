@@ -128,12 +128,13 @@ def score_logged_answers(
 def score_with_models(
     samples: DataFrame, models: Models, store: Folder, run: Folder, keep: Sequence[str] = ("sample_id",)
 ) -> Evaluation:
-    """Write the scores of stored samples, their summary and the failed texts into a run. ``keep`` identifies a sample."""
+    """Write stored samples' scores, their summary and the failed texts into a run. ``keep`` identifies a sample."""
     outputs = model_outputs(samples, models.embedder, models.scorer, store, keep)
     scores, counts = write_counting(run / "scores", score(outputs, [*keep, "failures"]), failed="size(failures)")
     if counts["failed"]:
         logger.warning("The models failed on %d texts; see %s/failed.", counts["failed"], run)
-    summary, failed = write_tables(run, summary=score_summary(scores), failed=scores.selectExpr(*keep, "inline(failures)"))
+    failures = scores.selectExpr(*keep, "inline(failures)")
+    summary, failed = write_tables(run, summary=score_summary(scores), failed=failures)
     return Evaluation(run, scores.drop("failures"), summary, failed)
 
 

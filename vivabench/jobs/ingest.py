@@ -128,8 +128,8 @@ def load_records(
     if isinstance(source, RecordService):
         saved = settled.where(f"load_id = {source.load_id}").selectExpr("coalesce(max(next_offset), 0)")
         source = source.fetch(spark, saved.first()[0], record_cap)
-    scan = Scan(source, pages.page_outcomes(pages.unsettled(source, settled) if layers else source, record_cap), record_cap)
-    scan = scan.stored()
+    unread = pages.unsettled(source, settled) if layers else source
+    scan = Scan(source, pages.page_outcomes(unread, record_cap), record_cap).stored()
 
     def write_records(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         if not layers:

@@ -41,7 +41,7 @@ class TextModel:
         return self._folder(store).read(_STORE_SCHEMA)
 
     def run(self, texts: DataFrame, store: Folder) -> DataFrame:
-        """Call the model for each different ``text`` without a result, and return each text's result or else its error."""
+        """Call the model for each different ``text`` without a result; return each text's result or its error."""
         known = self.results(store).where("error_text IS NULL")
         distinct = texts.selectExpr("text").distinct().selectExpr(f"{fingerprint('text')} AS text_key", "text")
         for wave in waves(distinct.join(known, "text_key", "left_anti"), ["text_key"], self.policy):

@@ -75,12 +75,13 @@ def unfinished_loads(outcomes: DataFrame, record_cap: int | None = None) -> Data
 
 def bodies_read(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The log rows of the pages that are read, each once. The others are dropped before copies are looked for."""
-    read = log.where(succeeded("http_status")).join(outcomes.where("is_read").select("fetch_id"), "fetch_id", "left_semi")
+    wanted = outcomes.where("is_read").select("fetch_id")
+    read = log.where(succeeded("http_status")).join(wanted, "fetch_id", "left_semi")
     return latest(read, ["fetch_id"], ["fetched_at"])
 
 
 def settle(settled: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add to a table in ``SETTLED`` the pages that a scan has read, and those that it passed over beyond a short one."""
+    """Add to a table in ``SETTLED`` the pages that a scan has read or has passed over beyond a short one."""
     closings = outcomes.where("is_read AND stop_reason = 'short'").selectExpr("load_id", "true AS is_closed")
     done = salted_join(outcomes, closings, ["load_id"], "left", spread_by=["page_offset"]).where("is_read OR is_closed")
     done = done.selectExpr(
@@ -108,9 +109,10 @@ def unsettled(log: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def with_origins(records: DataFrame, log: DataFrame) -> DataFrame:
-    """Replace ``fetch_id`` and ``record_no`` by the ``source_offset`` of each record and the ``tries`` its page took."""
+    """Replace ``fetch_id`` and ``record_no`` by each record's ``source_offset`` and the ``tries`` at its page."""
     fetches = log.select("fetch_id", "load_id", "page_offset").distinct()
-    pages = fetches.join(summarize(fetches, ["load_id", "page_offset"], tries="INT(count(1))"), ["load_id", "page_offset"])
+    page = ["load_id", "page_offset"]
+    pages = fetches.join(summarize(fetches, page, tries="INT(count(1))"), page)
     columns = [column for column in records.columns if column not in ("fetch_id", "record_no")]
     loaded = records.join(pages, "fetch_id").selectExpr(*columns, "page_offset + record_no AS source_offset", "tries")
     return loaded.unionByName(records.where("fetch_id IS NULL").select(columns), allowMissingColumns=True)

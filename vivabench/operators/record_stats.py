@@ -37,9 +37,10 @@ def table_report(records: DataFrame, days: int = 5) -> DataFrame:
         "estado_display_name": "'status', estado_display_name",
         "api_fetched_at": f"'load_day', STRING({utc_date('api_fetched_at')})",
     }
-    labels = ["'total_records', STRING(NULL)", *(label for column, label in figures.items() if column in records.columns)]
+    labels = [label for column, label in figures.items() if column in records.columns]
+    labels.append("'total_records', STRING(NULL)")
     stacked = records.selectExpr(f"stack({len(labels)}, {listed(labels)}) AS (figure, label)", "1L AS value")
-    zeros = ["total_records", "unique_students"] if "id_ref_integracion_alumno" in records.columns else ["total_records"]
+    zeros = ["total_records"] + ["unique_students"] * ("id_ref_integracion_alumno" in records.columns)
     stacked = stacked.union(records.sparkSession.sql(f"SELECT explode({array_of(zeros)}), STRING(NULL), 0L"))
     report = summarize(
         summarize(stacked, ["figure", "label"], value="sum(value)"),

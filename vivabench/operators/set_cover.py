@@ -40,7 +40,7 @@ def _lowest_per_profile(offers: DataFrame) -> DataFrame:
 
 
 def _in_order(picks: DataFrame) -> DataFrame:
-    """Picks are numbered within their gain and shifted by a table with one row per gain, which one member's needs bound."""
+    """Picks are numbered within their gain, then shifted. There are no more gains than one member has needs."""
     better = "OVER (ORDER BY loss ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     shifts = summarize(picks, ["loss"], picks="count(1)").selectExpr(
         "loss", f"coalesce(sum(picks) {better}, 0) AS picks", f"coalesce(sum(-loss * picks) {better}, 0) AS covered"

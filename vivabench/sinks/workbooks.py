@@ -55,7 +55,7 @@ def write_workbooks(
     """Write workbooks with ``columns`` as headers, in one subfolder per value of ``by``. Without rows there are none.
 
     Cells are always text, never formulas, and are cut at the cell limit; a null leaves its cell out. The result, which
-    is also stored beside the folder, lists each ``file`` with its ``group`` and its numbers of ``rows`` and ``cut_cells``.
+    is also stored beside the folder, lists each ``file`` with its ``group``, ``rows`` and ``cut_cells``.
     """
     # In a fixed order, a task that is run again fills the same files.
     lines = _lines(rows, columns, by or "NULL").sortWithinPartitions("group", "cells")
@@ -71,7 +71,8 @@ def write_ordered_workbooks(
     """
     before = f"({place} - 1) DIV {max_rows - 1} * {max_rows - 1} AS rows_before"
     lines = _lines(rows, columns, by, f"{place} AS place", before).repartition("group", "rows_before")
-    return _write(lines.sortWithinPartitions("group", "place"), partial(_files_per_group, folder.uri, list(columns)), folder)
+    work = partial(_files_per_group, folder.uri, list(columns))
+    return _write(lines.sortWithinPartitions("group", "place"), work, folder)
 
 
 def _lines(rows: DataFrame, columns: Sequence[str], by: str, *further: str) -> DataFrame:
@@ -95,14 +96,16 @@ def _files_per_task(folder: str, headers: list[str], by: str | None, max_rows: i
         for first in own:
             name = f"{subfolder}part-{TaskContext.get().partitionId():05d}-{next(numbers):03d}.xlsx"
             sheet = itertools.islice(itertools.chain([first], own), max_rows - 1)
-            yield {"file": name, "group": group, **_write_workbook(f"{folder}/{name}", headers, sheet, _MAX_SHEET_BYTES)}
+            counts = _write_workbook(f"{folder}/{name}", headers, sheet, _MAX_SHEET_BYTES)
+            yield {"file": name, "group": group, **counts}
 
 
 def _files_per_group(folder: str, headers: list[str], lines: Iterator[dict]) -> Iterator[dict]:
     for (group, before), sheet in itertools.groupby(lines, itemgetter("group", "rows_before")):
         readable = re.sub("[^A-Za-z0-9]+", "-", str(group))[:60]
         name = f"{readable}-{hashlib.sha256(repr(group).encode()).hexdigest()[:24]}-from-{before + 1}.xlsx"
-        yield {"file": name, "group": group, "rows_before": before, **_write_workbook(f"{folder}/{name}", headers, sheet)}
+        counts = _write_workbook(f"{folder}/{name}", headers, sheet)
+        yield {"file": name, "group": group, "rows_before": before, **counts}
 
 
 def _write_workbook(uri: str, headers: list[str], lines: Iterator[dict], max_bytes: int | None = None) -> dict:

@@ -222,4 +222,4 @@ class _Listener:
         senders = [message["from"] if isinstance(message.get("from"), dict) else {} for message in messages]
         if self._mode.pause is None:
             return sum(sender.get("role") != "user" for sender in senders)
-        return sum(bool(message.get("text")) and sender.get("id") != tester for message, sender in zip(messages, senders))
+        return sum(sender.get("id") != tester for message, sender in zip(messages, senders) if message.get("text"))

@@ -63,7 +63,7 @@ class RecordService:
         return self.log(spark).where(f"load_id = {self.load_id}")
 
     def tries(self, offset: int, limit: int, pacer: Pacer) -> Iterator[dict]:
-        """The log rows, still without ids, of all the tries at one page. An empty page below the total is tried again."""
+        """The log rows, still without ids, of the tries at one page. An empty page below the total is tried again."""
         body = json.dumps({"offset": offset, "limit": limit})
         request = Request("records", "POST", self.url, body, self.auth_header, self.policy.timeout)
         page = {"load_id": self.load_id, "page_offset": offset, "page_limit": limit}

@@ -31,6 +31,9 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.json*") -> Da
         lines.selectExpr("*", "row_number() OVER (PARTITION BY file_path, split_start ORDER BY read_order) AS place")
         .join(materialize(shifts), split)
         .selectExpr(
-            "file_id + lines_before + place AS sample_id", "file_path", "INT(lines_before + place) AS line_no", "raw_line"
+            "file_id + lines_before + place AS sample_id",
+            "file_path",
+            "INT(lines_before + place) AS line_no",
+            "raw_line",
         )
     )

@@ -14,7 +14,8 @@ from vivabench.sources.calls import CallPolicy, Pacer, map_rows, waves
 from vivabench.sources.transport import Request, Transport, attempts
 from vivabench.storage import materialize_counting, scratch
 
-_FETCHED = "search_id BIGINT, query STRING, page_no INT, http_status INT, error_text STRING, reply_id STRING, body STRING"
+_FETCHED = """search_id BIGINT, query STRING, page_no INT, http_status INT, error_text STRING, reply_id STRING,
+    body STRING"""
 _PAGES = f"{_FETCHED}, size INT, total_pages BIGINT"
 
 # A round reaches at most this many times as far as the one before, so a wild page total costs few calls.
@@ -81,7 +82,8 @@ class TraceService:
         """
         log = scratch(searches.sparkSession) / "pages"
         pending = searches.selectExpr("search_id", "query", "1 AS page_no").distinct()
-        page, goes_on = "struct(page_no, size, total_pages, query, http_status, error_text)", "size > 0 AND total_pages > page_no"
+        page = "struct(page_no, size, total_pages, query, http_status, error_text)"
+        goes_on = "size > 0 AND total_pages > page_no"
         while True:
             for wave in waves(pending, ["search_id", "page_no"], self.policy):
                 fetched = map_rows(wave, self._fetch_pages, _FETCHED, batch_rows=16)
@@ -89,7 +91,8 @@ class TraceService:
                 parsed = parse_json(fetched, f"IF({succeeded('http_status')}, body, NULL)")
                 log.append(parsed.selectExpr(*fetched.columns, *facts))
             pages, stop = log.read(_PAGES), f"min(IF({goes_on}, NULL, {page}))"
-            ends = summarize(pages, ["search_id"], last_page=f"coalesce({stop}, max({page}))", is_open=f"{stop} IS NULL")
+            last_page = f"coalesce({stop}, max({page}))"
+            ends = summarize(pages, ["search_id"], last_page=last_page, is_open=f"{stop} IS NULL")
             ends, counts = materialize_counting(ends, open="is_open")
             if not counts["open"]:
                 return Searched(pages, ends)

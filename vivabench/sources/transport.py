@@ -82,7 +82,9 @@ def send(transport: Transport, request: Request) -> Response:
         target = urljoin(request.url, response.headers["location"])
         if _origin(target) != _origin(request.url):
             break
-        request = replace(request, url=target, **({"method": "GET", "body": None} if response.status == _SEE_OTHER else {}))
+        request = replace(request, url=target)
+        if response.status == _SEE_OTHER:
+            request = replace(request, method="GET", body=None)
         response = transport(request)
     return response
 

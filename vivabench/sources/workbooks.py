@@ -20,14 +20,15 @@ _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 def workbook_files(spark: SparkSession, folder: str | Folder) -> DataFrame:
     """One row per .xlsx file below a folder, or in an output's current run, in the schema of ``question_workbooks``."""
-    files = spark.read.load(current(spark, folder).path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+    root = current(spark, folder).path
+    files = spark.read.load(root, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     return files.selectExpr("path AS file_path", "modificationTime AS modified_at", "content AS file_bytes")
 
 
 def read_columns(files: DataFrame, headers: Sequence[str]) -> DataFrame:
     """The ``cells`` under the given row 1 headers of each file's first tab, one row per sheet row below them.
 
-    A missing cell is null. A file that is 'unreadable' or has a 'missing_column' gives only one row, with that ``problem``.
+    A missing cell is null. A file that is 'unreadable' or has a 'missing_column' gives one row, with that ``problem``.
     """
     work = partial(_read_files, list(headers))
     return map_rows(files.selectExpr("file_path", "file_bytes"), work, CELLS_SCHEMA, batch_rows=4096)

@@ -68,7 +68,7 @@ class ErrorWindowStream:
     """Attempts, failures and throttling per service over a sliding window.
 
     By default every response id is remembered, so that a copy is recognised however late it comes. With a
-    ``lateness`` such as '7 days' the state stays bounded, and rows later than that are ignored; ``too_late`` counts them.
+    ``lateness`` such as '7 days' the state stays bounded, and later rows are ignored; ``too_late`` counts them.
     """
 
     def __init__(

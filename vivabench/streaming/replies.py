@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vivabench.functions.sql import computed_once
 from vivabench.functions.times import micros, millis_between, plus_seconds
 from vivabench.operators.frames import SKIP_REASON, parse_frames, role_replies
-from vivabench.operators.grouping import summarize
 from vivabench.operators.messages import DELIVERED, in_conversations_of, timeline_slices
 from vivabench.operators.ordering import first_rows, latest
 from vivabench.operators.replies import ISOLATED, REPLY_DEADLINE, answer_rows, in_time, with_next_reply
-from vivabench.storage import Folder, together
+from vivabench.storage import Folder
 from vivabench.streaming.periods import Periods
 from vivabench.streaming.runner import read_once, start_stream
 from vivabench.streaming.tables import MergedTable
@@ -85,7 +84,8 @@ class ReplyStream:
         decoded = parse_frames(frames).selectExpr("*", f"{computed_once(content)} AS content")
         kept = decoded.where("content.reason IS NOT NULL OR size(content.replies) > 0")
         payload = "IF(content.reason IS NULL, NULL, payload) AS payload"
-        self._frames.upsert(kept.selectExpr("frame_id", "conversation_id", "received_at", "content.*", payload), periods)
+        stored = kept.selectExpr("frame_id", "conversation_id", "received_at", "content.*", payload)
+        self._frames.upsert(stored, periods)
 
 
 class TimeoutAlerts(ReplyStream):

@@ -37,7 +37,9 @@ class SessionPairingStream:
     def __init__(self, spark: SparkSession, folder: str | Folder, stretch: float = 600):
         self._folder, self._stretch = Folder(spark, folder), micros(stretch)
         self._events = MergedTable(self._folder / "events", _EVENTS, time="timestamp_micros(stretch)")
-        self._counters = MergedTable(self._folder / "counters", _COUNTERS, lambda rows: latest(rows, _COUNTED, ["events"]))
+        self._counters = MergedTable(
+            self._folder / "counters", _COUNTERS, lambda rows: latest(rows, _COUNTED, ["events"])
+        )
         self._pairs = MergedTable(self._folder / "pairs", _PAIRS, _newest_sides)
 
     def start(self, messages: DataFrame, frames: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -56,7 +58,7 @@ class SessionPairingStream:
             self._events.upsert(arrived, Periods.of(arrived, "stretch"))
             counters = self._counters.read(only=lambda stored: in_conversations_of(stored, arrived, "stretch"))
             with staged(counters) as counters, staged(_restarts(arrived, counters)) as restarts:
-                stretches = counters.select("conversation_id", "stretch").union(arrived.select("conversation_id", "stretch"))
+                stretches = counters.select(_COUNTED).union(arrived.select(_COUNTED))
                 periods = Periods.of(_since_restart(stretches, restarts), "stretch")
                 with staged(_since_restart(self._events.read(periods), restarts)) as tail:
                     self._pairs.upsert(_newest_sides(_sides(tail.where("has_questions"))))
@@ -64,7 +66,8 @@ class SessionPairingStream:
 
     def _events_of(self, rows: DataFrame) -> DataFrame:
         frames = rows.where("frame_id IS NOT NULL").select("conversation_id", "frame_id", "received_at", "payload")
-        texts = spoken_texts(frames).selectExpr("conversation_id", *FRAME_PLACE, "activity_no", "sender_id", "answer AS text")
+        texts = spoken_texts(frames)
+        texts = texts.selectExpr("conversation_id", *FRAME_PLACE, "activity_no", "sender_id", "answer AS text")
         questions = rows.where("message_id IS NOT NULL")
         events = texts.union(questions.selectExpr("conversation_id", *MESSAGE_PLACE, "0", "sender_id", "question"))
         return events.distinct().selectExpr("*", f"moment - pmod(moment, {self._stretch}) AS stretch")
@@ -110,7 +113,7 @@ def _since_restart(rows: DataFrame, restarts: DataFrame) -> DataFrame:
 
 
 def _sides(tail: DataFrame) -> DataFrame:
-    """One side of a turn per event. Each text of a new tester had been a reply, and empties a turn past the last one."""
+    """One side of a turn per event. Each text of a new tester was a reply, and empties a turn past the last one."""
     is_reply, is_echo = "is_frame = 1 AND NOT sender_id <=> tester_id", "is_frame = 1 AND sender_id <=> tester_id"
     counts = {
         "question_no": ("is_frame = 0", "sum"),

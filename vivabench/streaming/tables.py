@@ -61,7 +61,8 @@ class MergedTable:
             self._publish(self._stamped(rows))
             return
         if periods:
-            (run / "changes").append(self._stamped(rows).selectExpr("*", f"{periods.number('_micros')} AS period"), ["period"])
+            numbered = self._stamped(rows).selectExpr("*", f"{periods.number('_micros')} AS period")
+            (run / "changes").append(numbered, ["period"])
         else:
             (run / "changes").append(self._stamped(rows))
         (files, size), (base_files, base_size) = (run / "changes").usage(), (run / "base").usage()
