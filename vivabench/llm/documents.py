@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vivabench.llm.sieve import sieved_join
 from vivabench.llm.words import in_blocks
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
-from vivabench.operators.skew import input_bytes, salted_join
+from vivabench.operators.skew import input_bytes
 from vivabench.session import settings
 from vivabench.storage import materialize, materialize_counting
 
@@ -86,7 +87,7 @@ def keep_marked(docs: DataFrame, marks: DataFrame, text: str = TEXT) -> DataFram
         exceptions = summarize(marks, ["row_key"], kept="bool_or(kept)", tied="count(*) > 1").where("tied OR NOT kept")
         exceptions, counts = materialize_counting(exceptions.drop("tied"), ties="kept")
     rows = packed(docs, row_key(f"sha2({text}, 256)"), "spark_partition_id() AS task")
-    rows = salted_join(rows, exceptions, ["row_key"], "left", spread_by=["task"], census=marks, wide=True)
+    rows = sieved_join(rows, exceptions, "row_key", "left", spread_by=["task"], census=marks)
     kept = rows.where("kept IS NULL").select("row")
     if counts["ties"]:
         kept = kept.union(first_rows(rows.where("kept"), ["row_key"], ["md5(to_json(row))"], 1, "rank").select("row"))

@@ -1,8 +1,11 @@
 """Exact deduplication that trusts no digest and sends no group of copies to a single task. No Python runs in tasks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from vivabench.llm.documents import TEXT, keep_marked, sparing_disk
+from vivabench.llm.sieve import sieved_join
 from vivabench.operators.grouping import summarize
 from vivabench.operators.skew import salted_join
 from vivabench.storage import materialize, materialize_counting
@@ -24,22 +27,18 @@ def mark_exact_copies(docs: DataFrame, normalized: str = TEXT, salts: int = SALT
         digests = materialize(rows.drop("text"))
         # A text whose digest occurs once has no copy, so only the others need to be compared.
         repeated = materialize(summarize(digests, ["digest"], uses="count(*)").where("uses > 1").select("digest"))
-
-        def joined(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-            is_wide = "text" in facts.columns and on == ["digest"]
-            census = digests if on == ["digest"] else None
-            return salted_join(facts, lookup, on, how, spread_by=["doc_id"], census=census, wide=is_wide)
-
-        suspects = joined(rows, repeated, ["digest"], "left_semi")
+        suspects = sieved_join(rows, repeated, "digest", "left_semi", spread_by=["doc_id"], census=digests)
         groups, counts = materialize_counting(_combine(suspects, salts), collisions="text IS NOT NULL")
 
     # Where all texts under a digest proved equal, the digest is enough to find a row's group.
+    joined = partial(salted_join, spread_by=["doc_id"])
     marked = joined(digests, groups.where("text IS NULL").drop("text"), ["digest"], "left")
     if counts["collisions"]:
         colliding = groups.where("text IS NOT NULL")
-        shared_digests = colliding.select("digest")
-        by_text = joined(joined(rows, shared_digests, ["digest"], "left_semi"), colliding, ["digest", "text"], "inner")
-        marked = joined(marked, shared_digests, ["digest"], "left_anti").unionByName(by_text.drop("text"))
+        shared = colliding.select("digest")
+        in_doubt = sieved_join(rows, shared, "digest", "left_semi", spread_by=["doc_id"], census=digests)
+        marked = joined(marked, shared, ["digest"], "left_anti", census=digests)
+        marked = marked.unionByName(joined(materialize(in_doubt), colliding, ["digest", "text"]).drop("text"))
     return marked.selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from vivabench.llm.documents import TEXT, keep_marked, sparing_disk
 from vivabench.llm.prefix_blocks import NODE, profile_documents, shared_prefix_blocks
+from vivabench.llm.sieve import sieved_join
 from vivabench.llm.signature_tree import SignatureTree
 from vivabench.llm.words import Shingles, Words, row_blocks
 from vivabench.operators.batches import record_batches
@@ -106,7 +107,7 @@ class JaccardJoin:
         blocks = materialize(shared_prefix_blocks(profiles, self._exact_threshold))
         texts = docs.selectExpr("doc_id", f"{TEXT} AS text", f"sha2({TEXT}, 256) AS text_sha256").selectExpr("*", NODE)
         nodes, census = blocks.select("node"), profiles.selectExpr(NODE)
-        texts = salted_join(texts, nodes, ["node"], "left_semi", spread_by=["doc_id"], census=census, wide=True)
+        texts = sieved_join(texts, nodes, "node", "left_semi", spread_by=["doc_id"], census=census)
         texts = texts.drop("doc_id").distinct()
         texts = materialize(texts.selectExpr("*", f"greatest(octet_length(text), {_LEAST_TEXT_BYTES}) AS bytes"))
 
