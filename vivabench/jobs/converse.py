@@ -10,6 +10,7 @@ from vivabench.operators.messages import DELIVERED
 from vivabench.operators.ordering import latest
 from vivabench.operators.replies import ISOLATED, answer_rows, answered_messages, outcomes
 from vivabench.operators.sessions import (
+    merge_timeline,
     pair_by_position,
     session_questions,
     session_timeline,
@@ -156,8 +157,7 @@ def run_sessions(
         raise ValueError("A live assistant needs scripts, and recordings take none.")
     if scripts is None:
         with Output(assistant.messages.sparkSession, output).publish() as run:
-            pairs = pair_by_position(session_timeline(assistant.messages, assistant.frames))
-            return Sessions(run, *_write_sessions(pairs, assistant.messages, assistant.frames, run))
+            return Sessions(run, *_write_sessions(*_pairs_and_skipped(assistant.messages, assistant.frames), run))
 
     log, scripts = ChatLog(Folder(scripts.sparkSession, output) / "log"), scripts.where("question IS NOT NULL")
     played = _best_plays(log.messages(), scripts).where("is_whole").select("script")
@@ -166,11 +166,11 @@ def run_sessions(
 
     plays = materialize(_best_plays(log.messages(), scripts).drop("is_whole"))
     messages = salted_join(log.messages(), plays, plays.columns, "left_semi", spread_by=["turn"])
-    pairs = pair_by_position(session_timeline(messages, log.frames()))
+    pairs, skipped = _pairs_and_skipped(messages, log.frames())
     pairs = salted_join(pairs, plays, ["conversation_id"], spread_by=["turn_no"], census=log.messages())
     missing = scripts.select(*QUESTION_KEY).join(messages.where(DELIVERED), list(QUESTION_KEY), "left_anti")
     with Output(scripts.sparkSession, output).publish() as run:
-        pairs, unequal, quarantine = _write_sessions(pairs, messages, log.frames(), run)
+        pairs, unequal, quarantine = _write_sessions(pairs, skipped, run)
         write_ordered_workbooks(pairs, run / "workbooks", SESSION_HEADERS, "script", "turn_no")
         return Sessions(run, pairs, unequal, quarantine, (run / "undelivered").write(missing))
 
@@ -185,10 +185,16 @@ def _best_plays(messages: DataFrame, scripts: DataFrame) -> DataFrame:
     return best.selectExpr("script", "conversation_id", "delivered >= due AS is_whole")
 
 
-def _write_sessions(pairs: DataFrame, messages: DataFrame, frames: DataFrame, run: Folder) -> tuple[DataFrame, ...]:
-    pairs, quarantine = write_tables(
-        run, pairs=pairs, quarantine=skipped_frames(with_tester(frames, session_questions(messages)))
-    )
+def _pairs_and_skipped(messages: DataFrame, frames: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sessions' pairs and undecodable frames. Both come from one join, so its keys are counted once."""
+    questions = session_questions(messages)
+    heard = with_tester(frames, questions)
+    timeline = merge_timeline(questions, spoken_texts(heard), timeline_slices(questions, frames))
+    return pair_by_position(timeline), skipped_frames(heard)
+
+
+def _write_sessions(pairs: DataFrame, skipped: DataFrame, run: Folder) -> tuple[DataFrame, ...]:
+    pairs, quarantine = write_tables(run, pairs=pairs, quarantine=skipped)
     unequal, _ = together(
         run.spark,
         lambda: (run / "unequal").write(unequal_sessions(pairs)),

@@ -46,7 +46,7 @@ class BigramModel:
 
     def token_logprobs(self, samples: DataFrame, text: str) -> DataFrame:
         """Each ``sample_id`` with the log-probabilities of its words in order. Joins on frequent words are salted."""
-        uses = _word_pairs(samples, text, "sample_id")
+        uses = materialize(_word_pairs(samples, text, "sample_id"))
         counted = uses
         for counts, on in ((self.pairs, ["previous", "word"]), (self.openings, ["previous"])):
             counted = salted_join(counted, counts, on, "left", spread_by=["sample_id", "place"], census=uses)

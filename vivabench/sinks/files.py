@@ -10,9 +10,6 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
-# Stores in which a file appears all at once when it is closed, and in which a rename would be a copy.
-_OBJECT_STORES = ("s3", "gcs", "abfs")
-
 
 @contextmanager
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
@@ -21,11 +18,9 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     A task that is run again writes the same file again.
     """
     files, path = _locate(uri)
-    folder, name = posixpath.split(path)
-    unfinished = path
-    if files.type_name not in _OBJECT_STORES:
-        files.create_dir(folder)
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
+    folder = posixpath.dirname(path)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
+    files.create_dir(folder)
     try:
         with files.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
             yield stream
@@ -33,8 +28,7 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
         if files.get_file_info(unfinished).is_file:
             files.delete_file(unfinished)
         raise
-    if unfinished != path:
-        files.move(unfinished, f"{folder}/{name}")
+    files.move(unfinished, path)
 
 
 def open_file(uri: str) -> pa.NativeFile:

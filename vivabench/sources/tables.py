@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = Fal
     Say ``costly`` if much work on each row comes before the first shuffle.
     """
     rows = _scan(spark, data_dir, name)
-    return _over_idle_cores(rows, rows) if costly or name in _COSTLY_ROWS else rows
+    return over_idle_cores(rows, rows) if costly or name in _COSTLY_ROWS else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -55,14 +55,14 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source insists on a folder unless its path is a pattern; the pattern serves a single file as well.
     rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _over_idle_cores(rows, _scan(spark, data_dir, name)) if costly or name in _COSTLY_ROWS else rows
+    return over_idle_cores(rows, _scan(spark, data_dir, name)) if costly or name in _COSTLY_ROWS else rows
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _over_idle_cores(rows: DataFrame, files: DataFrame) -> DataFrame:
+def over_idle_cores(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Deal the rows out evenly if their files have too few row groups to keep even half of the cores busy."""
     size, cores = input_bytes(files), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)

@@ -32,7 +32,10 @@ _PAIRS = """conversation_id STRING, turn_no BIGINT, asked STRUCT<revision: BIGIN
 
 
 class SessionPairingStream:
-    """Pairs each session's n-th question with its n-th reply. Counters are kept per ``stretch`` seconds."""
+    """Pairs each session's n-th question with its n-th reply.
+
+    Counters are kept per ``stretch`` seconds, which must stay the same for as long as the folder is used.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | Folder, stretch: float = 600):
         self._folder, self._stretch = Folder(spark, folder), micros(stretch)
