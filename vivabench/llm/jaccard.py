@@ -143,8 +143,8 @@ class JaccardJoin:
                 yield from zip(*columns, Shingles(Words(block["text"]), width).sets())
 
         def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for _, tile in groupby(members(batches), itemgetter(0)):
-                _, digests, groups, sets = zip(*(member for member in tile if len(member[3])))
+            for _, tile in groupby((member for member in members(batches) if len(member[-1])), itemgetter(0)):
+                _, digests, groups, sets = zip(*tile)
                 numbers = np.unique(groups, return_inverse=True)[1] if spans_only else None
                 for one, other, similarity in SignatureTree(list(sets)).links(threshold, numbers):
                     yield *sorted([digests[one], digests[other]]), similarity

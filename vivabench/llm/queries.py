@@ -18,6 +18,7 @@ from vivabench.llm.quality import QualityModel
 from vivabench.llm.token_files import read_token_files, write_token_files
 from vivabench.llm.tokenizer_files import read_tokenizer
 from vivabench.llm.toxicity import ToxicityModel
+from vivabench.sources.tables import over_idle_cores
 from vivabench.storage import scratch
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -35,7 +36,9 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of the folder. Texts are dealt out if their files have too few row groups to keep the cores busy."""
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return rows if name == "labels" else over_idle_cores(rows, rows)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
