@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivabench.operators.frames import skipped_frames
+from vivabench.operators.frames import skipped_frames, spoken_texts
 from vivabench.operators.grouping import summarize
 from vivabench.operators.messages import DELIVERED
 from vivabench.operators.ordering import latest
