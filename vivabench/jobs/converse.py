@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.operators.frames import skipped_frames, spoken_texts
 from vivabench.operators.grouping import summarize
-from vivabench.operators.messages import DELIVERED
+from vivabench.operators.messages import DELIVERED, timeline_slices
 from vivabench.operators.ordering import latest
 from vivabench.operators.replies import ISOLATED, answer_rows, answered_messages, outcomes
 from vivabench.operators.sessions import (
