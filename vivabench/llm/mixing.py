@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from vivabench.functions.sql import array_of, literal
 from vivabench.llm.documents import TEXT, packed, sparing_disk, unpacked
 from vivabench.operators.grouping import summarize
-from vivabench.operators.ordering import Slices, first_rows, number_rows, running
-from vivabench.operators.skew import salted_join
+from vivabench.operators.ordering import first_rows, number_rows
+from vivabench.operators.skew import salted_join, shuffle_partitions
 from vivabench.storage import materialize, materialize_counting
 
 WORD_COUNT = rf"regexp_count({TEXT}, r'[^\x20\x09-\x0D]+')"
@@ -63,7 +63,7 @@ def plan_mix(
         sources = materialize(summarize(sizes, ["source_key", "source"], source_size="sum(size)"))
         quotas = _fill_remainders(sizes, _water_fill(weights(sources), share, max_epochs))
     rows = salted_join(packed(docs, *measures), quotas, ["source_key"], spread_by=["draw"], census=sizes, wide=True)
-    copies = "epochs + IF(draw <= last_draw OR draw = closing_draw, 1, 0)"
+    copies = "epochs + IF(draw < first_left OR draw = closing_draw, 1, 0)"
     return unpacked(
         rows, size="size", source_size="source_size", target="target", copies=copies, taken=f"({copies}) * size"
     )
@@ -104,22 +104,28 @@ def _water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFram
 def _fill_remainders(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Say which documents of each source get one more copy.
 
-    These are all up to ``last_draw``, the last that fits the remainder, and the one at ``closing_draw``, whose size
-    comes closest to the gap that is then left.
+    These are all before ``first_left``, the first that no longer fits the remainder, and the one at ``closing_draw``,
+    whose size comes closest to the gap that is then left. Draws are uniform, so their leading bits cut any source into
+    even slices. Sums per slice show in which one the remainder runs out, and only that slice is sorted.
     """
 
-    def with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-        return salted_join(rows, per_source, ["source_key"], spread_by=["draw"], census=sizes)
+    def joined(rows: DataFrame, per_source: DataFrame, *on: str) -> DataFrame:
+        return salted_join(rows, per_source, ["source_key", *on], spread_by=["slice"])
 
-    draws = summarize(sizes, ["source_key", "draw"], size="sum(size)")
-    slices = Slices.measure(sizes, ["source_key"], ["draw"])
-    filling = running(draws.withColumnRenamed("size", "filled"), slices, {"filled": "sum"})
-    fitting = with_source(filling, targets.where("remainder > 0")).where("filled <= remainder")
-    cutoffs = summarize(fitting, ["source_key"], last_draw="max(draw)", filled="max(filled)")
-    quotas = targets.join(cutoffs, "source_key", "left").selectExpr("*", "remainder - coalesce(filled, 0) AS gap")
-    quotas = materialize(quotas)
+    def filled(order: str) -> str:
+        return f"sum(size) OVER (PARTITION BY source_key ORDER BY {order})"
 
-    is_left = "last_draw IS NULL OR draw > last_draw"
-    closers = with_source(draws, quotas).where(f"({is_left}) AND size > 0 AND size < 2 * gap")
+    sizes = sizes.selectExpr("*", f"shiftright(draw, {62 - shuffle_partitions(sizes).bit_length()}) AS slice")
+    slices = summarize(sizes, ["source_key", "slice"], size="sum(size)").join(targets, "source_key")
+    slices = slices.where("remainder > 0").selectExpr("*", f"remainder - {filled('slice')} + size AS room")
+    last_slices = materialize(slices.where("0 <= room AND room < size").select("source_key", "slice", "room"))
+
+    draws = summarize(joined(sizes, last_slices, "slice"), ["source_key", "room", "draw"], size="sum(size)")
+    cutoffs = draws.selectExpr("*", f"room - {filled('draw')} + size AS gap").where("0 <= gap AND gap < size")
+    cutoffs = materialize(cutoffs.selectExpr("source_key", "draw AS first_left", "gap"))
+
+    left = joined(sizes, cutoffs).where("draw >= first_left AND size > 0 AND size < 2 * gap")
+    closers = summarize(left, ["source_key", "gap", "draw"], size="sum(size)").where("size < 2 * gap")
     closing = first_rows(closers, ["source_key"], ["abs(size - gap)", "draw"], 1, "rank")
-    return materialize(quotas.join(closing.selectExpr("source_key", "draw AS closing_draw"), "source_key", "left"))
+    closing = closing.selectExpr("source_key", "draw AS closing_draw")
+    return materialize(targets.join(cutoffs, "source_key", "left").join(closing, "source_key", "left"))
