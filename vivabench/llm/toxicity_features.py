@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from vivabench.llm.words import Words, binaries, byte_set, flat_bytes, run_sums, scramble
+from vivabench.llm.words import Words, binaries, byte_set, flat_bytes, hash_spans, run_sums, scramble
 
 # Common insults and second-person words of English, Spanish, French and German.
 INSULTS = """
@@ -79,7 +79,7 @@ class Reading:
         hashes, owners = [words.hashes], [np.arange(len(words.hashes))]
         for length in STEM_BYTES:
             longer = np.flatnonzero(words.lengths > length)
-            hashes.append(scramble(words.hash_spans(words.starts[longer], np.full(len(longer), length))))
+            hashes.append(scramble(hash_spans(words.data, words.starts[longer], np.full(len(longer), length))))
             owners.append(longer)
         return np.concatenate(hashes), np.concatenate(owners)
 

@@ -6,12 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vivabench.llm.words import WHITE_SPACE, binaries, byte_set, flat_bytes, lists, value_offsets
+from vivabench.llm.words import WHITE_SPACE, binaries, byte_set, flat_bytes, hash_spans, lists, value_offsets
 
 MAX_CACHE_BYTES = 64 << 20
-
-# Each block costs a pass over the known words, so a cache is best fed larger blocks than usual.
-CACHED_BLOCK_BYTES = 4 << 20
+_SLOT_BITS = 22
 
 # ASCII white space, and the first bytes of all other white space in UTF-8.
 _MAY_START_SPACE = WHITE_SPACE | byte_set(b"\xc2\xe1\xe2\xe3")
@@ -43,18 +41,49 @@ class WordCache:
         return lists(ids.values, value_offsets(ids)[np.searchsorted(cuts, offsets)])
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """A word's hash names a slot, which holds the place of the last word that came to it. Words are compared."""
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._clear()
-        # The block's words are the ones that are hashed into a table, because they are far fewer than the known ones.
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        unknown = words.take(new)
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(unknown.view(pa.string()))])
-        return self._ids.take(places)
+        data, offsets = flat_bytes(words)
+        slots = hash_spans(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)) >> 64 - _SLOT_BITS
+        places = self._places[slots]
+        is_new = pc.not_equal(binaries(*self._words.runs).take(places), words).to_numpy(False)
+        unknown = words.filter(is_new)
+        self._places[slots[is_new]] = places[is_new] = self._words.count + np.arange(len(unknown))
+        self._words.extend(*flat_bytes(unknown))
+        ids = self._encode_words(unknown.view(pa.string()))
+        self._ids.extend(ids.flatten().to_numpy(), value_offsets(ids))
+        return lists(*self._ids.runs).take(places)
 
     def _clear(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids, self._places = _Runs(np.uint8), _Runs(np.int32), np.zeros(1 << _SLOT_BITS, np.int32)
+
+
+class _Runs:
+    """Runs of values end to end, with room to grow. The first run is empty."""
+
+    def __init__(self, dtype: type):
+        self._values, self._offsets, self.count = np.zeros(0, dtype), np.zeros(2, np.int32), 1
+
+    @property
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._values[: self._offsets[self.count]], self._offsets[: self.count + 1]
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in self.runs)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        used = self._offsets[self.count]
+        self._values = _put(self._values, used, values)
+        self._offsets = _put(self._offsets, self.count, used + offsets)
+        self.count += len(offsets) - 1
+
+
+def _put(store: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    end = start + len(values)
+    if end > len(store):
+        kept, store = store[:start], np.empty(2 * end, store.dtype)
+        store[:start] = kept
+    store[start:end] = values
+    return store

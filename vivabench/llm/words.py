@@ -49,13 +49,13 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Consecutive runs of values as Arrow lists."""
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32, copy=False), values)
 
 
 def row_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -76,11 +76,11 @@ def in_blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
             yield values[start:end]
 
 
-def row_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def row_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Whole rows, sliced as ``in_blocks`` slices one of their columns."""
     for batch in batches:
         start = 0
-        for block in in_blocks(batch[column], size):
+        for block in in_blocks(batch[column]):
             yield batch.slice(start, len(block))
             start += len(block)
 
@@ -95,6 +95,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hash_spans(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of some bytes. They are read eight at a time, so eight spare ones must follow."""
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    span, skipped = np.repeat(long, further), (places_within(further) + 1) << 3
+    chunks = eights[starts[span] + skipped] & _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    np.add.at(hashes, span, scramble(scramble(chunks) + skipped.view(np.uint64) * _ODD))
+    return scramble(hashes + lengths.view(np.uint64) * _ODD)
+
+
 def byte_set(members: bytes) -> np.ndarray:
     """A lookup table that is true for these bytes."""
     return np.isin(np.arange(256), list(members))
@@ -136,18 +148,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self.hash_spans(self.starts, self.lengths)
-
-    def hash_spans(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each span of ``data``, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) >> 3
-        span, skipped = np.repeat(long, further), (places_within(further) + 1) << 3
-        chunks = eights[starts[span] + skipped] & _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
-        np.add.at(hashes, span, scramble(scramble(chunks) + skipped.view(np.uint64) * _ODD))
-        return scramble(hashes + lengths.view(np.uint64) * _ODD)
+        return hash_spans(self.data, self.starts, self.lengths)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """The sum over each text of one number per word."""
