@@ -2,24 +2,23 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-from vivabench.functions.json_values import number_spelling
+from vivabench.functions.json_values import SPELLING_MARK, Json
 from vivabench.functions.sql import let
 from vivabench.functions.text import SPACE
 
 
 @dataclass(frozen=True)
 class Inbound:
-    """One inbound value: its ``text``, which is null only if it is missing or null, and the ``string`` if it is one."""
+    """One inbound value as ``json`` and, for a numeric field, as the text that ``plain_digits`` makes of it."""
 
-    text: str
-    string: str
+    json: Json
+    digits: str | None = None
 
     @property
-    def spelling(self) -> str:
-        """How a value that is no string was written, if it is a number with a fraction, an exponent or many digits."""
-        return number_spelling(self.text)
+    def is_given(self) -> str:
+        """Whether the value is neither missing nor null."""
+        return f"({self.json.is_present} AND NOT {self.json.is_null})"
 
 
 @dataclass(frozen=True)
@@ -29,41 +28,51 @@ class FieldType:
     sql_type: str
     convert: Callable[[Inbound], str]
     clean: Callable[[str], str] | None = None
+    is_numeric: bool = False
 
 
-def _whole_number(value: Inbound, truncate: bool = False) -> str:
-    digits = rf"regexp_extract({value.string}, r'\A{SPACE}*([+-]?[0-9]+){SPACE}*\z')"
-    return f"""try_cast(CASE WHEN {value.string} IS NOT NULL THEN {digits}
-        WHEN startswith({value.text}, '{{') THEN {_integer_digits(value.spelling, truncate)}
-        WHEN {value.text} = 'true' THEN '1' WHEN {value.text} = 'false' THEN '0' ELSE {value.text} END AS BIGINT)"""
+def plain_digits(value: Json) -> str:
+    """The sign and whole digits of a number, a boolean or a string of digits, and '.5' for any fraction after them.
 
+    Other values give null or a text that is no number.
+    """
+    in_string = rf"regexp_extract({value.string}, r'\A{SPACE}*([+-]?[0-9]+){SPACE}*\z')"
+    by_kind = f"""CASE left(written, 1) WHEN '"' THEN {in_string} WHEN 't' THEN '1' WHEN 'f' THEN '0'
+        WHEN '{{' THEN {_without_exponent(value[SPELLING_MARK].string)} ELSE written END"""
+    return let("written", f"to_json({value.variant})", by_kind)
 
-def _integer_digits(spelling: str, truncate: bool) -> str:
-    """The sign and digits before a number's point, found by moving the point in the text, so nothing is rounded."""
+
+def _without_exponent(spelling: str) -> str:
+    """The point is moved within the text, so nothing is rounded. Twenty digits stand for any more than fit 64 bits."""
     digits = "ltrim('0', regexp_replace(number, '[eE].*|[-.]', ''))"
     exponent = "coalesce(try_cast(regexp_extract(number, '[eE](.*)') AS DOUBLE), 0)"
     point = f"INT(least(greatest(length(digits) - length(regexp_extract(number, '[.]([0-9]*)')) + {exponent}, 0), 20))"
-    is_whole = "true" if truncate else "length(rtrim('0', digits)) <= point"
-    whole = f"IF({is_whole}, concat(IF(startswith(number, '-'), '-0', '0'), rpad(digits, point, '0')), NULL)"
-    return let("number", spelling, let("digits", digits, let("point", point, whole)))
+    fraction = "IF(length(rtrim('0', digits)) > point, '.5', '')"
+    plain = f"concat(IF(startswith(number, '-'), '-0', '0'), rpad(digits, point, '0'), {fraction})"
+    return let("number", spelling, let("digits", digits, let("point", point, plain)))
 
 
 def _date_text(value: Inbound) -> str:
-    integer = f"try_cast(coalesce({value.spelling}, {value.text}) AS BIGINT)"
-    return f"coalesce({value.string}, STRING(nullif({integer}, 0)))"
+    integer = f"coalesce({value.json.integer}, try_cast({value.json[SPELLING_MARK].string} AS BIGINT))"
+    return f"coalesce({value.json.string}, STRING(nullif({integer}, 0)))"
 
 
 # Only strings, unchanged.
-TEXT = FieldType("STRING", lambda value: value.string)
+TEXT = FieldType("STRING", lambda value: value.json.string)
 
 # Strings, and integers other than zero as their digits. The text is not checked to be a date.
 DATE_TEXT = FieldType("STRING", _date_text)
 
 # 64-bit whole numbers (12.0 too), booleans as 1 and 0, and strings of digits.
-INTEGER = FieldType("BIGINT", _whole_number)
+INTEGER = FieldType("BIGINT", lambda value: f"try_cast({value.digits} AS BIGINT)", is_numeric=True)
 
 # The same, kept as plain decimal text: "012" becomes "12".
-INTEGER_TEXT = FieldType("STRING", lambda value: f"STRING({_whole_number(value)})")
+INTEGER_TEXT = FieldType("STRING", lambda value: f"STRING({INTEGER.convert(value)})", is_numeric=True)
 
 # The same, with fractions cut off. Missing, null and negative values count as 0.
-COUNTER = FieldType("BIGINT", partial(_whole_number, truncate=True), clean=lambda number: f"greatest({number}, 0)")
+COUNTER = FieldType(
+    "BIGINT",
+    lambda value: f"try_cast(substring_index({value.digits}, '.', 1) AS BIGINT)",
+    clean=lambda number: f"greatest({number}, 0)",
+    is_numeric=True,
+)

@@ -138,11 +138,6 @@ def with_spelled_numbers(text: str) -> str:
     return f"""regexp_replace({text}, r'{_UP_TO_A_NUMBER}{_NUMBER}', '$1{{"{SPELLING_MARK}":"$2"}}')"""
 
 
-def number_spelling(value_text: str) -> str:
-    """The spelling, if the JSON text of a value is such a number."""
-    return rf"get(regexp_extract_all({value_text}, r'\A{_SPELLED_NUMBER}\z'), 0)"
-
-
 def with_plain_numbers(text: str) -> str:
     """The inverse of ``with_spelled_numbers``."""
     return f"regexp_replace({text}, r'{_SPELLED_NUMBER}', '$1')"

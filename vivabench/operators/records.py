@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from vivabench.functions.fields import COUNTER, DATE_TEXT, INTEGER, INTEGER_TEXT, TEXT, FieldType, Inbound
+from vivabench.functions.fields import COUNTER, DATE_TEXT, INTEGER, INTEGER_TEXT, TEXT, FieldType, Inbound, plain_digits
 from vivabench.functions.json_values import (
     DOCUMENT,
     SPELLING_MARK,
@@ -14,7 +14,7 @@ from vivabench.functions.json_values import (
     with_plain_numbers,
     with_spelled_numbers,
 )
-from vivabench.functions.sql import computed_once, listed, literal
+from vivabench.functions.sql import computed_once, let, listed, literal
 from vivabench.functions.times import iso_time
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import latest
@@ -125,21 +125,29 @@ def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) ->
     invalid element has a ``reason`` ('not_object' or 'bad_field'), its offending keys in ``bad_fields`` and its JSON
     in ``raw_record``. Use ``accepted`` and ``rejected`` to take the two kinds apart. A page is parsed once.
     """
-    values = {column: _inbound(schema.source_of(column)) for column in schema.fields}
+    members = {column: _member(schema.source_of(column)) for column in schema.fields}
+    # All numeric fields go through one copy of the exact conversion, which keeps the plan small.
+    numeric = [column for column, kind in schema.fields.items() if kind.is_numeric]
+    numbers = f"CAST(array({listed(members[column].variant for column in numeric)}) AS ARRAY<VARIANT>)"
+    digits = {column: f"_digits[{place}]" for place, column in enumerate(numeric)}
+    values = {column: Inbound(member, digits.get(column)) for column, member in members.items()}
+
     columns = [f"{kind.convert(values[column])} AS {column}" for column, kind in schema.fields.items()]
     is_refused = {
-        schema.source_of(column): f"{column} IS NULL AND ({value.text} IS NOT NULL OR {column in schema.required})"
+        schema.source_of(column): f"{column} IS NULL AND ({value.is_given} OR {column in schema.required})"
         for column, value in values.items()
     }
     if schema.stamp_key:
-        stamp, has_stamp = _inbound(schema.stamp_key).string, _ELEMENT[schema.stamp_key].is_present
-        columns.append(f"IF({has_stamp}, {iso_time(stamp)}, fetched_at) AS api_fetched_at")
-        is_refused[schema.stamp_key] = f"api_fetched_at IS NULL AND {stamp} IS NULL"
+        stamp = _member(schema.stamp_key)
+        stamped_at = let("stamp", stamp.string, iso_time("stamp"))
+        columns.append(f"IF({stamp.is_present}, {stamped_at}, fetched_at) AS api_fetched_at")
+        is_refused[schema.stamp_key] = f"api_fetched_at IS NULL AND {stamp.string} IS NULL"
     refused_keys = listed(f"IF({is_refused[key]}, {literal(key)}, NULL)" for key in sorted(is_refused))
-    is_object = f"_texts IS NOT NULL AND {_inbound(SPELLING_MARK).text} IS NULL"
+    is_object = f"_members IS NOT NULL AND NOT {_member(SPELLING_MARK).is_present}"
     refusals = computed_once(f"IF({is_object}, concat_ws(',', {refused_keys}), NULL)")
     return (
         _elements(pages, [*is_refused, SPELLING_MARK])
+        .selectExpr("*", f"transform({numbers}, value -> {plain_digits(Json('value'))}) AS _digits")
         .selectExpr("*", *columns)
         .selectExpr("*", f"{refusals} AS _bad")
         .selectExpr(
@@ -155,21 +163,18 @@ def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) ->
 
 
 def _elements(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each element as JSON and, if it is an object, with the ``_texts`` and the ``_strings`` under some keys."""
-
-    def members(sql_type: str) -> str:
-        return computed_once(_ELEMENT.cast(f"STRUCT<{listed(f'`{key}`: {sql_type}' for key in keys)}>"))
-
+    """Each element as JSON and, if it is an object, with its ``_members`` under some keys."""
+    members = _ELEMENT.cast(f"STRUCT<{listed(f'`{key}`: VARIANT' for key in keys)}>")
     elements = f"posexplode({DOCUMENT['data'].elements}) AS (record_no, _element)"
     return (
         parse_json(pages, with_spelled_numbers("body"))
         .selectExpr("load_id", "page_offset", "fetch_id", "fetched_at", elements)
-        .selectExpr("*", f"{members('STRING')} AS _texts", f"{members('BINARY')} AS _strings")
+        .selectExpr("*", f"{computed_once(members)} AS _members")
     )
 
 
-def _inbound(key: str) -> Inbound:
-    return Inbound(f"_texts.`{key}`", f"STRING(_strings.`{key}`)")
+def _member(key: str) -> Json:
+    return Json(f"_members.`{key}`")
 
 
 def accepted(validated: DataFrame) -> DataFrame:
