@@ -8,7 +8,7 @@ from vivabench.functions.statuses import succeeded
 from vivabench.functions.times import micros_between
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import Slices, latest, running
-from vivabench.operators.skew import salted_join
+from vivabench.operators.skew import is_small, salted_join
 
 # One row per page that earlier scans have dealt with. A page that was not read has no next offset.
 SETTLED = """load_id BIGINT, page_offset BIGINT, response STRUCT<fetched_at: TIMESTAMP, fetch_id: BIGINT>,
@@ -77,6 +77,9 @@ def bodies_read(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The log rows of the pages that are read, each once. The others are dropped before copies are looked for."""
     wanted = outcomes.where("is_read").select("fetch_id")
     read = log.where(succeeded("http_status")).join(wanted, "fetch_id", "left_semi")
+    if is_small(log):
+        # Bodies compress so well that Spark would merge this shuffle into one task, which then validates every record.
+        read = read.repartition(log.sparkSession.sparkContext.defaultParallelism, "fetch_id")
     return latest(read, ["fetch_id"], ["fetched_at"])
 
 
