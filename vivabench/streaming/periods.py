@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from vivabench.operators.grouping import summarize
 
 _HOUR = 3_600_000_000
-_MAX_PERIODS = 64
+_MAX_PERIODS = 16
 
 
 @dataclass(frozen=True)
