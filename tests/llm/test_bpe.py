@@ -37,7 +37,12 @@ def vocabulary():
 
 @pytest.mark.parametrize(
     "name, options",
-    [("byte_bpe_50k", {}), ("byte_bpe_multi_50k", {}), ("byte_bpe_50k", {"pattern": r"\p{N}{1,3}|[^\p{N}]+"})],
+    [
+        ("byte_bpe_50k", {}),
+        ("byte_bpe_multi_50k", {}),
+        ("byte_bpe_50k", {"pattern": r"\p{N}{1,3}|[^\p{N}]+"}),
+        ("byte_bpe_50k", {"pattern": r"( ?)(\S+)|\s"}),
+    ],
 )
 def test_ids_equal_those_of_the_library(name, options):
     vocabulary = Vocabulary.read(tokenizer_file(f"{name}.tiktoken"), **options)
@@ -53,15 +58,15 @@ def test_any_ranks_with_a_transducer_that_keeps_forgetting(seed):
     ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *rng.sample(longer, 30)])}
     expected = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     transducer = BpeTransducer(ranks, max_arcs=rng.choice([1, 7, 10_000]))
-    for _ in range(100):
-        piece, ids = "".join(rng.choices("ab", k=rng.randrange(1, 40))), []
-        transducer.encode(piece.encode(), ids)
-        assert ids == expected.encode_ordinary(piece)
+    for count in (0, 1, 50, 100):
+        pieces = ["".join(rng.choices("ab", k=rng.randrange(rng.choice([6, 40, 150])))) for _ in range(count)]
+        found = transducer.encode([piece.encode() for piece in pieces])
+        assert found.to_pylist() == expected.encode_ordinary_batch(pieces)
 
 
 def test_lookahead_does_not_grow_with_the_piece(vocabulary):
     transducer = BpeTransducer(vocabulary.ranks())
-    transducer.encode(b"thereon" * 50_000, [])
+    transducer.encode([b"thereon" * 50_000])
     assert transducer.lookahead < 20
 
 

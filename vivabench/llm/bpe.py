@@ -48,7 +48,9 @@ class Encoder:
     """Splits texts by the vocabulary's pattern and runs each piece through the transducer."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._pieces = regex.compile(vocabulary.pattern).finditer
+        pattern = regex.compile(vocabulary.pattern)
+        # The quicker ``findall`` gives a pattern's groups, if it has any, in place of its matches.
+        self._pieces = (lambda text: [hit[0] for hit in pattern.finditer(text)]) if pattern.groups else pattern.findall
         self._transducer = BpeTransducer(vocabulary.ranks())
         self._cache = WordCache(self._encode_each) if vocabulary.pattern == SPLIT_PATTERN else None
 
@@ -56,12 +58,12 @@ class Encoder:
         return self._cache.encode(texts) if self._cache else self._encode_each(texts)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        ids, offsets = [], [0]
+        pieces, ends = [], [0]
         for text in texts.to_numpy(False):
-            for piece in self._pieces(text):
-                self._transducer.encode(piece[0].encode(), ids)
-            offsets.append(len(ids))
-        return lists(np.array(ids, np.int32), np.array(offsets))
+            pieces += self._pieces(text)
+            ends.append(len(pieces))
+        ids = self._transducer.encode(list(map(str.encode, pieces)))
+        return lists(ids.values, value_offsets(ids)[ends])
 
 
 class Decoder:

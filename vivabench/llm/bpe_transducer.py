@@ -1,30 +1,46 @@
 """Byte-pair merges as a finite-state transducer from bytes to token ids, determinised as it is used.
 
-Merging always joins the adjacent pair of lowest rank, leftmost first. A token sequence is the outcome of that process
-exactly if each two neighbours are the outcome for their own bytes (Berglund and van der Merwe, "Formalizing BPE
-Tokenization", 2023). So a nondeterministic transducer can read a token's bytes, guess where it ends, and go on if the
-token fits the one before it.
+A token sequence is the outcome of merging exactly if each two neighbours are the outcome for their own bytes (Berglund
+and van der Merwe, "Formalizing BPE Tokenization", 2023). So a nondeterministic transducer can read a token's bytes,
+guess where it ends, and go on if the token fits the one before it.
 
 A deterministic state is the set of guesses that are still alive, each with the tokens that it has not yet written. A
 token is written once all guesses agree on it, which takes a lookahead that the vocabulary bounds. The whole automaton
 is far too large to build, so each arc is built when a byte first needs it.
 """
 
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain, repeat
 
-MAX_ARCS = 400_000
+import numpy as np
+import pyarrow as pa
+
+from vivabench.llm.bpe_merges import Merges, OnDemand
+from vivabench.llm.words import lists, offsets_of, value_offsets
+
+MAX_ARCS = 500_000
+
+# An arc is found by ``state * _SYMBOLS + symbol``, and is itself ``next state * _OUTPUTS + number of its output``.
+_END_OF_PIECE, _SYMBOLS, _OUTPUTS = 256, 257, 1 << 31
+
+# Longer pieces are too few to share the cost of a step over arrays.
+_MAX_ABREAST_BYTES = 64
+
+Tokens = tuple[int, ...]
 
 # The tokens that a guess holds back, and the bytes of the token that it is reading.
-Guess = tuple[tuple[int, ...], bytes]
+Guess = tuple[Tokens, bytes]
 
 
 class BpeTransducer:
-    """Encodes pieces of text by the ``ranks`` of a vocabulary. Beyond ``max_arcs`` it forgets its states."""
+    """Encodes pieces of text by the ``ranks`` of a vocabulary. Beyond ``max_arcs`` it forgets the states not in use."""
 
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = MAX_ARCS):
-        self._ranks, self._max_arcs = ranks, max_arcs
+        self._ranks, self._merges, self._max_arcs = ranks, Merges(ranks), max_arcs
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._prefixes = {prefix: prefix for token in ranks for prefix in _prefixes_of(token)}
+        self._outputs = _Outputs()
         self._forget()
 
     @property
@@ -32,74 +48,110 @@ class BpeTransducer:
         """The most bytes that any state built so far holds back."""
         return max(map(len, self._state_of))
 
-    def encode(self, piece: bytes, ids: list[int]) -> None:
-        """Append the tokens of a piece to ``ids``. A piece that is itself in the vocabulary is that one token."""
-        if piece in self._ranks:
-            ids.append(self._ranks[piece])
-            return
-        arcs, state = self._arcs, 0
-        for byte in piece:
-            try:
-                state, written = arcs[byte][state]
-            except KeyError:
-                state, written = self._build_arc(state, byte)
-                arcs = self._arcs
-            ids += written
-        ids += self._final_output[state]
-
-    def _forget(self) -> None:
-        self._arcs = [{} for _ in range(256)]
-        self._arc_count = 0
-        self._fitting, self._outputs = {}, {}
-        self._state_of, self._unwritten, self._guesses, self._final_output = {b"": 0}, [b""], [()], [()]
-
-    def _build_arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def encode(self, pieces: Sequence[bytes]) -> pa.ListArray:
+        """The tokens of each piece. A piece that is itself in the vocabulary is that one token."""
+        if len(self._outputs) > self._max_arcs:
+            self._outputs = _Outputs()
+            self._forget()
+        lengths = np.fromiter(map(len, pieces), np.int64)
+        symbols = np.insert(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int16), lengths.cumsum(), _END_OF_PIECE)
+        offsets, outputs = offsets_of(lengths + 1), np.zeros(len(symbols), np.int32)
+        starts, whole = offsets[:-1], np.fromiter(map(self._ranks.get, pieces, repeat(-1)), np.int64)
+        is_token, is_short = whole >= 0, lengths <= _MAX_ABREAST_BYTES
+
+        outputs[starts[is_token]] = [self._outputs[(token,)] for token in whole[is_token].tolist()]
+        self._run_abreast(symbols, starts[~is_token & is_short], outputs)
+        for long in np.flatnonzero(~is_token & ~is_short):
+            outputs[offsets[long] : offsets[long + 1]] = np.fromiter(self._run_alone(pieces[long]), np.int32)
+        written = self._outputs.take(outputs)
+        return lists(written.values, value_offsets(written)[offsets])
+
+    def _run_abreast(self, symbols: np.ndarray, places: np.ndarray, outputs: np.ndarray) -> None:
+        """Read the pieces that start at ``places`` side by side, and note the output of every symbol."""
+        states = np.zeros(len(places), np.int64)
+        while len(places):
+            if len(self._arcs) > self._max_arcs:
+                states = np.array(self._forget(states.tolist()))
+            read = symbols[places]
+            states, outputs[places] = np.divmod(self._follow(states * _SYMBOLS + read), _OUTPUTS)
+            states, places = states[read != _END_OF_PIECE], places[read != _END_OF_PIECE] + 1
+
+    def _follow(self, keys: np.ndarray) -> np.ndarray:
+        """The arc of each key. Nearly all are found in an array whose slots hold the last key and arc hashed there."""
+        slots = keys % len(self._recent)
+        held_keys, arcs = self._recent.take(slots, axis=0).T
+        missed = np.flatnonzero(held_keys != keys)
+        arcs[missed] = np.fromiter(map(self._arcs.__getitem__, keys[missed].tolist()), np.int64)
+        self._recent[slots[missed]] = np.column_stack([keys[missed], arcs[missed]])
+        return arcs
+
+    def _run_alone(self, piece: bytes) -> Iterator[int]:
+        state = 0
+        for symbol in chain(piece, [_END_OF_PIECE]):
+            if len(self._arcs) > self._max_arcs:
+                [state] = self._forget([state])
+            state, output = divmod(self._arcs[state * _SYMBOLS + symbol], _OUTPUTS)
+            yield output
+
+    def _forget(self, in_use: Iterable[int] = ()) -> list[int]:
+        """Drop all arcs and all states but the start and those in use, and return the new numbers of these."""
+        kept = [self._states[state] for state in in_use]
+        self._arcs, self._recent, self._tuples = OnDemand(self._build_arc), np.full((self._max_arcs | 1, 2), -1), {}
+        self._state_of, self._states = {b"": 0}, [(b"", (), ())]
+        return [self._state(unwritten, guesses) for unwritten, guesses, _ in kept]
+
+    def _build_arc(self, key: int) -> int:
         """Every guess reads on if a token allows it, and the one that could end here also starts a new token."""
-        letter, prefixes = bytes((byte,)), self._prefixes
-        guesses = [(held, prefixes[read + letter]) for held, read in self._guesses[state] if read + letter in prefixes]
-        guesses.append((self._final_output[state], letter))
-        written, other = min(guesses)[0], max(guesses)[0]
-        while written != other[: len(written)]:
-            written = written[:-1]
-        unwritten = self._unwritten[state] + letter
+        state, symbol = divmod(key, _SYMBOLS)
+        unwritten, guesses, ending = self._states[state]
+        if symbol == _END_OF_PIECE:
+            return self._outputs[ending]
+        letter, prefix = bytes((symbol,)), self._prefixes.get
+        guesses = [(held, longer) for held, read in guesses if (longer := prefix(read + letter))]
+        guesses.append((ending, letter))
+        unwritten, written = unwritten + letter, guesses[0][0]
+        for held, _ in guesses:
+            while written != held[: len(written)]:
+                written = written[:-1]
         for token in written:
             unwritten = unwritten[len(self._spellings[token]) :]
+        return self._state(unwritten, guesses, len(written)) * _OUTPUTS + self._outputs[written]
+
+    def _state(self, unwritten: bytes, guesses: Sequence[Guess], written: int = 0) -> int:
+        """What follows a certain token boundary does not depend on what came before, so those bytes name the state."""
+        state = self._state_of.setdefault(unwritten, len(self._states))
+        if state == len(self._states):
+            if written:
+                guesses = [(self._shared(held[written:]), read) for held, read in guesses]
+            self._states.append((unwritten, tuple(guesses), self._ending(guesses)))
+        return state
+
+    def _ending(self, guesses: Sequence[Guess]) -> Tokens:
+        """The tokens of the one guess that is right if the piece ends here."""
+        for held, read in guesses:
+            if read in self._ranks and self._merges.give(read):
+                if not held or self._merges.keep_apart(self._spellings[held[-1]], read):
+                    return self._shared((*held, self._ranks[read]))
+        raise ValueError("Some byte has no token.")
 
-        arcs = self._arcs[byte]
-        self._arc_count += 1
-        if self._arc_count > self._max_arcs:
-            self._forget()
-        # What follows a certain token boundary does not depend on what came before, so those bytes name the state.
-        if unwritten not in self._state_of:
-            self._add_state(unwritten, [(self._shared(held[len(written) :]), read) for held, read in guesses])
-        arc = arcs[state] = self._state_of[unwritten], self._shared(written)
-        return arc
+    def _shared(self, tokens: Tokens) -> Tokens:
+        return self._tuples.setdefault(tokens, tokens)
 
-    def _add_state(self, unwritten: bytes, guesses: list[Guess]) -> None:
-        for held, read in guesses:
-            if read in self._ranks and self._fit(*held[-1:], self._ranks[read]):
-                break
-        self._state_of[unwritten] = len(self._unwritten)
-        self._unwritten.append(unwritten)
-        self._guesses.append(tuple(guesses))
-        self._final_output.append(self._shared((*held, self._ranks[read])))
-
-    def _shared(self, tokens: tuple[int, ...]) -> tuple[int, ...]:
-        return self._outputs.setdefault(tokens, tokens)
-
-    def _fit(self, *tokens: int) -> bool:
-        """Whether merging the bytes of one or two tokens gives those tokens."""
-        if tokens not in self._fitting:
-            spellings = [self._spellings[token] for token in tokens]
-            self._fitting[tokens] = self._merged(b"".join(spellings)) == spellings
-        return self._fitting[tokens]
-
-    def _merged(self, text: bytes) -> list[bytes]:
-        ranks, parts = self._ranks, [text[at : at + 1] for at in range(len(text))]
-        while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-            at = min(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+
+class _Outputs(dict):
+    """Gives each sequence of tokens a number. The empty one has 0."""
+
+    def __init__(self):
+        super().__init__({(): 0})
+        self._tokens, self._offsets = array("i"), array("i", [0, 0])
+
+    def __missing__(self, tokens: Tokens) -> int:
+        self._tokens.extend(tokens)
+        self._offsets.append(len(self._tokens))
+        return self.setdefault(tokens, len(self))
+
+    def take(self, numbers: np.ndarray) -> pa.ListArray:
+        return lists(np.array(self._tokens), np.array(self._offsets)).take(numbers)
 
 
 def _prefixes_of(token: bytes) -> list[bytes]:
