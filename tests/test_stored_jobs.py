@@ -49,6 +49,17 @@ def test_a_failed_run_leaves_the_previous_one_in_force(spark, tmp_path):
     assert Output(spark, tmp_path).read("numbers", "id BIGINT").count() == 7
 
 
+def test_a_block_frees_its_own_scratch_folders_only_even_if_it_fails(spark):
+    earlier = storage.scratch(spark)
+    with pytest.raises(InterruptedError), storage.freeing_scratch(spark):
+        own = [storage.scratch(spark), *storage.together(spark, lambda: storage.scratch(spark))]
+        with storage.freeing_scratch(spark):
+            inner = storage.scratch(spark)
+        assert not inner.exists() and all(folder.exists() for folder in own)
+        raise InterruptedError
+    assert earlier.exists() and not any(folder.exists() for folder in own)
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_a_cluster_must_name_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: str(tmp_path))
     assert Path(storage.scratch(spark).path).parent == tmp_path

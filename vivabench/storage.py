@@ -19,6 +19,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# The property of a thread that names the folder of its innermost ``freeing_scratch`` block.
+_BLOCK_FOLDER = "vivabench.scratch.block"
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -161,8 +164,23 @@ def scratch(spark: SparkSession) -> Folder:
     return folder
 
 
+@contextmanager
+def freeing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes as soon as it ends. It must store its results elsewhere."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_BLOCK_FOLDER)
+    with temporary(_shared_folder(spark)) as folder:
+        context.setLocalProperty(_BLOCK_FOLDER, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_BLOCK_FOLDER, outer)
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
+    if block := context.getLocalProperty(_BLOCK_FOLDER):
+        return Folder(spark, block)
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
