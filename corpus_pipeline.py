@@ -12,7 +12,7 @@ from vivabench.llm.exact_dedup import drop_exact_copies
 from vivabench.llm.jaccard import JaccardJoin
 from vivabench.llm.mixing import cyclic_weights, mix_documents
 from vivabench.llm.queries import SOURCE_WEIGHTS, encode_and_decode, fit_toxicity_model, read_corpus_table
-from vivabench.storage import scratch
+from vivabench.storage import freeing_scratch, scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet`` of the folder, storing each result under ``spark.checkpoint.dir``."""
+    """Apply the stages to ``documents.parquet`` of the folder, storing each result under ``spark.checkpoint.dir``.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs, folder = read_corpus_table(spark, sf_dir), scratch(spark)
     for name, stage in STAGES:
-        docs = (folder / name).write(stage(spark, docs, sf_dir))
+        with freeing_scratch(spark):
+            docs = (folder / name).write(stage(spark, docs, sf_dir))
     return docs

@@ -17,7 +17,7 @@ from tests.llm.test_jaccard import all_links, components, shingle_set
 from tests.llm.test_pii import RULES, base_spans
 from vivabench.llm import queries
 from vivabench.llm.bpe import Vocabulary
-from vivabench.storage import materialize
+from vivabench.storage import freeing_scratch, materialize, scratch
 
 
 def sha256(text):
@@ -89,7 +89,9 @@ def test_every_stage_takes_effect_on_odd_documents(spark, texts):
     assert kept["bpe"] == kept["mixing"] != kept["jaccard_join"]
 
 
-def test_the_pipeline_on_empty_tables(spark, tmp_path):
+def test_the_pipeline_on_empty_tables_leaves_only_its_stages_results(spark, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{given_data()}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    with freeing_scratch(spark):
+        assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+        assert {table.name for table in scratch(spark).parent.matching("*/*")} == dict(corpus_pipeline.STAGES).keys()
