@@ -103,6 +103,14 @@ def test_the_training_sample_is_bounded(spark):
     assert ToxicityModel.fit(docs, labels, "label", max_rows=1).trees is None
 
 
+def test_the_lexicon_takes_terms_that_several_toxic_texts_repeat(spark):
+    toxic = ["grzb fluk grzb one", "fluk grzb two grzb", "solo " * 50]
+    texts = [*toxic, *(f"plain text {n}" for n in range(40))]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    learned = ToxicityModel.fit(documents(spark, texts), labels, "label").learned
+    assert (learned.weigh(Reading(pa.array(["grzb fluk solo"])).words.hashes) > 0).tolist() == [True, False, False]
+
+
 def test_disguised_words_read_like_plain_ones():
     def is_listed(text):
         return Lexicon.of_words(["idiot", "loser"]).weigh(Reading(pa.array([text])).words.hashes).any()

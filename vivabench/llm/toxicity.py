@@ -20,7 +20,7 @@ from vivabench.functions.sql import listed
 from vivabench.llm.boosting import BoostedTrees, IsotonicCalibration
 from vivabench.llm.documents import TEXT, binary_labels, block_udf, packed, sparing_disk, unpacked
 from vivabench.llm.toxicity_features import INSULTS, Lexicon, Reading
-from vivabench.llm.words import Shingles, Words, as_matrix, distinct, row_blocks, row_lists
+from vivabench.llm.words import Shingles, Words, as_matrix, row_blocks, row_lists
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
 from vivabench.storage import materialize_counting
@@ -28,6 +28,9 @@ from vivabench.storage import materialize_counting
 MAX_TRAINING_ROWS = 50_000
 MAX_LEXICON_TERMS = 100_000
 
+# Abusive texts tend to repeat their terms, while a word that is in one by chance mostly stands once.
+_MAX_USES_PER_TEXT = 3
+
 _FOLDS = 5
 _COUNTS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
 
@@ -120,7 +123,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many clean and toxic texts of each fold hold each term, added up per batch."""
+    """How often the clean and toxic texts of each fold use each term, added up per batch."""
     for batch in batches:
         terms, totals = np.empty(0, np.uint64), np.empty((0, len(_COUNTS)), np.int32)
         for block in row_blocks([batch], "text"):
@@ -128,25 +131,26 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, owners = reading.terms
             coded = pa.array(np.concatenate([terms, hashes])).dictionary_encode()
             codes = coded.indices.to_numpy()[len(terms) :].astype(np.int64)
-            term, text = np.divmod(distinct(codes * len(block) + reading.words.text_of_word[owners]), len(block))
+            pairs, uses = np.unique(codes * len(block) + reading.words.text_of_word[owners], return_counts=True)
+            (term, text), uses = np.divmod(pairs, len(block)), np.minimum(uses, _MAX_USES_PER_TEXT).astype(np.int32)
             terms = coded.dictionary.to_numpy()
             totals = np.pad(totals, [(0, len(terms) - len(totals)), (0, 0)])
             column = 2 * block["fold"].to_numpy() + block["label"].to_numpy()
-            np.add.at(totals.reshape(-1), term * len(_COUNTS) + column[text], np.int32(1))
+            np.add.at(totals.reshape(-1), term * len(_COUNTS) + column[text], uses)
         yield pa.record_batch([terms.view(np.int64), *totals.T], ["term", *_COUNTS])
 
 
 def _learn_lexicons(sample: DataFrame, base_rate: float, max_terms: int) -> list[Lexicon]:
     """A lexicon without each fold, and last the one from all folds.
 
-    A term's weight is the lower Wilson bound, two deviations wide, of the toxic share of its texts, scaled so that the
-    base rate is 0. It needs two toxic texts.
+    A term's weight is the lower Wilson bound, two deviations wide, of the toxic share of its uses, scaled so that the
+    base rate is 0. It needs more toxic uses than are counted for any one text.
     """
 
     def weight(folds: list[int]) -> str:
         toxic, clean = (f"DOUBLE({' + '.join(f'{kind}_{fold}' for fold in folds)})" for kind in ("toxic", "clean"))
         bound = f"({toxic} + 2 - 2 * sqrt({toxic} * {clean} / ({toxic} + {clean}) + 1)) / ({toxic} + {clean} + 4)"
-        return f"IF({toxic} >= 2, ({bound} - {base_rate}D) / {1 - base_rate}D, 0)"
+        return f"IF({toxic} > {_MAX_USES_PER_TEXT}, ({bound} - {base_rate}D) / {1 - base_rate}D, 0)"
 
     counts = sample.mapInArrow(_count_terms, f"term BIGINT, {listed(f'{name} INT' for name in _COUNTS)}")
     counts = summarize(counts, ["term"], **{name: f"sum({name})" for name in _COUNTS})
