@@ -4,11 +4,12 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 from pathlib import Path
 
 import pytest
 
-from vivabench.llm.arc import Capture, Damage, parse_arc
+from vivabench.llm.arc import Capture, Damage, open_archive, parse_arc
 from vivabench.llm.archives import convert_arc_files, read_warc_files, resolve_revisits
 from vivabench.llm.warc import parse_warc, split_http, to_record
 
@@ -60,6 +61,32 @@ def test_damage_is_reported_and_reading_goes_on():
     assert b"WARC-Truncated: unspecified\r\n" in to_record("old.arc", found[-2])
 
 
+def parsed_file(folder, *members):
+    (folder / "old.arc.gz").write_bytes(b"".join(members))
+    with open_archive(str(folder / "old.arc.gz")) as stream:
+        return [item.block if isinstance(item, Capture) else item.problem for item in parse_arc(stream)][1:]
+
+
+@pytest.mark.parametrize("size", [40, 100_000])
+@pytest.mark.parametrize("level", [0, 9])
+def test_a_broken_member_costs_only_its_own_record(tmp_path, size, level):
+    blocks = [b"before", random.Random(0).randbytes(size), b"after", b"last"]
+    records = [description(2), *(record(2, "http://a.example/", block) for block in blocks)]
+    members = [gzip.compress(text, level) for text in records]
+    victim, places = members[2], [1, 12, len(members[2]) // 2, len(members[2]) - 12, len(members[2]) - 6]
+    flipped = [victim[:at] + bytes([victim[at] ^ 0x55]) + victim[at + 1 :] for at in places]
+    for broken in [*flipped, *(victim[:at] for at in places)]:
+        found = parsed_file(tmp_path, *members[:2], broken, *members[3:])
+        assert found == [b"before", "broken compression", b"after", b"last"]
+
+
+def test_an_archive_packed_whole_and_filled_up_with_zeros(tmp_path):
+    blocks = [random.Random(n).randbytes(20_000) + bytes(6 << 20) for n in range(4)]
+    whole = gzip.compress(b"".join([description(1), *(record(1, "http://a.example/", b) for b in blocks)]), 1)
+    assert parsed_file(tmp_path, whole, gzip.compress(b""), bytes(50_000)) == blocks
+    assert parsed_file(tmp_path, whole[:-1000]) == [*blocks[:3], "broken compression"]
+
+
 def test_the_fields_of_a_record():
     _, capture = parsed(description(1), record(1, "http://a.example/", HTTP + b"hello"))
     written = to_record("old.arc", capture)

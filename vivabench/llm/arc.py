@@ -10,13 +10,13 @@ and the version says which fields the header lines have:
 import gzip
 import io
 import re
-import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
+from vivabench.llm.gzip_members import MEMBER_START, GzipMembers
 from vivabench.sinks.files import open_file
 
 # Old crawlers left spaces in URLs and content types, so the fields are told apart by their shapes.
@@ -28,8 +28,6 @@ _HEADER_LINES = {
 _MAX_LINE_BYTES = 1 << 20
 _CHUNK_BYTES = 16 << 20
 
-READ_ERRORS = (EOFError, zlib.error, gzip.BadGzipFile)
-
 
 class Capture(NamedTuple):
     """One archived fetch. ``offset`` counts uncompressed bytes, and a truncated ``block`` is shorter than declared."""
@@ -52,7 +50,8 @@ class Damage(NamedTuple):
 def open_archive(uri: str) -> Iterator[BinaryIO]:
     """The bytes of an archive, unpacked if it is a series of gzip members."""
     with open_file(uri) as file, io.BufferedReader(file, 1 << 20) as stored:
-        yield gzip.GzipFile(fileobj=stored) if stored.peek(2).startswith(b"\x1f\x8b") else stored
+        is_packed = stored.peek(len(MEMBER_START)).startswith(MEMBER_START)
+        yield io.BufferedReader(GzipMembers(stored)) if is_packed else stored
 
 
 def read_exactly(stream: BinaryIO, length: int) -> bytes:
@@ -67,39 +66,43 @@ def read_exactly(stream: BinaryIO, length: int) -> bytes:
 def parse_arc(stream: BinaryIO) -> Iterator[Capture | Damage]:
     """The records in order, the ``filedesc`` ones included.
 
-    Where no header line stands at the end of a declared length, that is reported once and reading goes on at the next
-    header line. A date that does not exist is reported and replaced by that of the record before.
+    A broken gzip member, or anything but a header line at the end of a declared length, is reported once, and reading
+    goes on at the next header line. A date that does not exist is reported and replaced by that of the record before.
     """
     version, position, is_lost, time = 1, 0, False, datetime.fromtimestamp(0, timezone.utc)
-    try:
-        while line := stream.readline(_MAX_LINE_BYTES):
-            offset, position = position, position + len(line)
-            if line.isspace():
-                continue
+    while True:
+        try:
+            line = stream.readline(_MAX_LINE_BYTES)
             is_description = line.startswith(b"filedesc:")
             # The version is not known before a description is read, but every header line fits the first one's shape.
             fields = _HEADER_LINES[1 if is_description else version].fullmatch(line)
-            if not fields:
-                if not is_lost:
-                    yield Damage(offset, f"no version {version} header line")
-                is_lost = True
-                continue
-            block, is_lost = read_exactly(stream, int(fields["length"])), False
-            position += len(block)
-            if is_description:
-                version = 2 if block.startswith(b"2 ") else 1
-            try:
-                time = _archive_time(fields["date"].decode())
-            except ValueError:
-                yield Damage(offset, "impossible date")
-            ip = None if fields["ip"] in (b"-", b"0.0.0.0") else fields["ip"].decode()
-            is_truncated = len(block) < int(fields["length"])
-            url, content_type = _printable(fields["url"]), _printable(fields["type"], " ")
-            yield Capture(offset, url, ip, time, content_type, block, is_truncated)
-            if is_truncated:
-                yield Damage(offset, "shorter than declared")
-    except READ_ERRORS:
-        yield Damage(position, "broken compression")
+            block = read_exactly(stream, int(fields["length"])) if fields else b""
+        except gzip.BadGzipFile:
+            if not is_lost:
+                yield Damage(position, "broken compression")
+            is_lost = True
+            continue
+        if not line:
+            return
+        offset, position = position, position + len(line) + len(block)
+        if line.isspace():
+            continue
+        if not fields:
+            if not is_lost:
+                yield Damage(offset, f"no version {version} header line")
+            is_lost = True
+            continue
+        if is_description:
+            version = 2 if block.startswith(b"2 ") else 1
+        try:
+            time = _archive_time(fields["date"].decode())
+        except ValueError:
+            yield Damage(offset, "impossible date")
+        ip = None if fields["ip"] in (b"-", b"0.0.0.0") else fields["ip"].decode()
+        is_truncated, is_lost = len(block) < int(fields["length"]), False
+        yield Capture(offset, _printable(fields["url"]), ip, time, _printable(fields["type"], " "), block, is_truncated)
+        if is_truncated:
+            yield Damage(offset, "shorter than declared")
 
 
 def _archive_time(digits: str) -> datetime:
