@@ -95,6 +95,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool
 
     A null or empty text has no ids, and bytes that are no UTF-8 count as U+FFFD. ``decode_again`` also adds the
     ``decoded_text`` of those ids in the same pass, to prove that nothing is lost.
+
+    Letters and numbers are those of the Unicode version that ``regex`` has. A tokenizer built on another version may
+    split differently around the characters that were added in between.
     """
     text = F.expr(f"make_valid_utf8({TEXT})")
     if not decode_again:

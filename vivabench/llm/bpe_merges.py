@@ -24,7 +24,7 @@ class OnDemand(dict):
 
 
 class Merges:
-    """The merge histories of a vocabulary's tokens. The ``ranks`` may be in any order, even a token before its parts."""
+    """The merge histories of a vocabulary's tokens. A token may even rank before its own parts."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks, self._histories = ranks, OnDemand(self._history)
