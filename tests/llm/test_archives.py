@@ -48,6 +48,12 @@ def test_each_description_sets_the_version_of_what_follows():
     assert [type(item) for item in found] == [Capture, Capture, Damage, Capture, Capture]
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_an_archive_that_has_lost_its_description(version):
+    [capture] = parsed(record(version, "dns:a.example", b"x", content_type="text/dns"))
+    assert (capture.content_type, capture.block) == ("text/dns", b"x")
+
+
 def test_damage_is_reported_and_reading_goes_on():
     found = parsed(
         description(1),

@@ -69,13 +69,12 @@ def parse_arc(stream: BinaryIO) -> Iterator[Capture | Damage]:
     A broken gzip member, or anything but a header line at the end of a declared length, is reported once, and reading
     goes on at the next header line. A date that does not exist is reported and replaced by that of the record before.
     """
-    version, position, is_lost, time = 1, 0, False, datetime.fromtimestamp(0, timezone.utc)
+    version, position, is_lost, time = None, 0, False, datetime.fromtimestamp(0, timezone.utc)
     while True:
         try:
             line = stream.readline(_MAX_LINE_BYTES)
             is_description = line.startswith(b"filedesc:")
-            # The version is not known before a description is read, but every header line fits the first one's shape.
-            fields = _HEADER_LINES[1 if is_description else version].fullmatch(line)
+            fields = _header_fields(line, None if is_description else version)
             block = read_exactly(stream, int(fields["length"])) if fields else b""
         except gzip.BadGzipFile:
             if not is_lost:
@@ -105,6 +104,13 @@ def parse_arc(stream: BinaryIO) -> Iterator[Capture | Damage]:
             yield Damage(offset, "shorter than declared")
 
 
+def _header_fields(line: bytes, version: int | None) -> re.Match | None:
+    """Until a description has given the version, a line's own shape tells it."""
+    if version:
+        return _HEADER_LINES[version].fullmatch(line)
+    return _header_fields(line, 2) or _header_fields(line, 1)
+
+
 def _archive_time(digits: str) -> datetime:
     """YYYYMMDDhhmmss in UTC. Some writers stopped early, and some added fractions of a second."""
     return datetime.fromisoformat(f"{digits[:8]}T{digits[8:14].ljust(6, '0')}Z")
