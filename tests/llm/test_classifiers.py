@@ -126,6 +126,11 @@ def test_trees_learn_an_interaction():
     assert np.mean((trees.margins(points[2000:]) > 0) == answers[2000:]) > 0.97
 
 
+def test_one_odd_example_makes_no_split():
+    points, answers = np.arange(100.0)[:, None], (np.arange(100) % 5 == 4).astype(int)
+    assert np.ptp(BoostedTrees.fit(points, answers).margins(points)) == 0
+
+
 def test_calibration_pools_what_does_not_rise():
     calibration = IsotonicCalibration.fit(np.array([0.0, 1, 2, 3, 4, 4]), np.array([0, 1, 0, 0, 1, 1]))
     assert calibration(np.array([-9, 2, 3, 9])) == pytest.approx([0, 1 / 3, 2 / 3, 1])

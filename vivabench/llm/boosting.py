@@ -8,6 +8,9 @@ import numpy as np
 
 _BINS = 64
 
+# Among a thousand possible splits some always gain a little by chance. A node whose best gains less stays whole.
+_MIN_GAIN = 8.0
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -79,6 +82,8 @@ def _best_splits(cells: np.ndarray, slopes: tuple, nodes: int, ridge: float) ->
     )
     other_gradient, other_curvature = gradient[..., -1:] - gradient, curvature[..., -1:] - curvature
     gains = gradient**2 / (curvature + ridge) + other_gradient**2 / (other_curvature + ridge)
+    # The last bin sends every point to the first child.
+    gains[..., -1] += _MIN_GAIN
     return np.divmod(gains.reshape(nodes, -1).argmax(axis=1), _BINS)
 
 
