@@ -26,7 +26,6 @@ from vivabench.operators.ordering import first_rows
 from vivabench.storage import materialize_counting
 
 MAX_TRAINING_ROWS = 50_000
-MAX_LEXICON_TERMS = 100_000
 
 # Abusive texts tend to repeat their terms, while a word that is in one by chance mostly stands once.
 _MAX_USES_PER_TEXT = 3
@@ -52,13 +51,12 @@ class ToxicityModel:
         column: str = "toxic",
         insults: Iterable[str] = INSULTS,
         max_rows: int = MAX_TRAINING_ROWS,
-        max_terms: int = MAX_LEXICON_TERMS,
     ) -> ToxicityModel:
         """Learn from documents that ``labels`` marks 0 or 1 by ``doc_id``: a repeatable sample of ``max_rows`` at most.
 
-        The lexicon keeps the ``max_terms`` most telling terms of that sample. Null and conflicting labels are ignored,
-        and copies of a text count once. Without examples of both classes every text scores the share of label 1, which
-        is 0 if there is no example at all.
+        The lexicon keeps every telling term of that sample. Null and conflicting labels are ignored, and copies of a
+        text count once. Without examples of both classes every text scores the share of label 1, which is 0 if there
+        is no example at all.
         """
         listed_insults = Lexicon.of_words(insults)
         with sparing_disk(docs):
@@ -68,7 +66,7 @@ class ToxicityModel:
             if base_rate in (0, 1):
                 constant = IsotonicCalibration(np.zeros(1), np.full(1, base_rate))
                 return cls(listed_insults, Lexicon.of_words([]), None, constant)
-            *fold_lexicons, learned = _learn_lexicons(sample, base_rate, max_terms)
+            *fold_lexicons, learned = _learn_lexicons(sample, base_rate)
             describe = partial(_out_of_fold_features, listed_insults, fold_lexicons)
             examples = sample.mapInArrow(describe, "family BIGINT, fold INT, label INT, point ARRAY<DOUBLE>").toArrow()
 
@@ -140,7 +138,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms.view(np.int64), *totals.T], ["term", *_COUNTS])
 
 
-def _learn_lexicons(sample: DataFrame, base_rate: float, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(sample: DataFrame, base_rate: float) -> list[Lexicon]:
     """A lexicon without each fold, and last the one from all folds.
 
     A term's weight is the lower Wilson bound, two deviations wide, of the toxic share of its uses, scaled so that the
@@ -156,7 +154,7 @@ def _learn_lexicons(sample: DataFrame, base_rate: float, max_terms: int) -> list
     counts = summarize(counts, ["term"], **{name: f"sum({name})" for name in _COUNTS})
     weights = [weight([fold for fold in range(_FOLDS) if fold != left_out]) for left_out in range(_FOLDS + 1)]
     telling = counts.selectExpr("term", f"array({listed(weights)}) AS weights").where("array_max(weights) > 0")
-    found = telling.orderBy(F.array_max("weights").desc(), "term").limit(max_terms).toArrow()
+    found = telling.toArrow()
     terms = found["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
     columns = as_matrix(found["weights"], _FOLDS + 1)[order].T
