@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from vivabench.llm import gzip_members
 from vivabench.llm.arc import Capture, Damage, open_archive, parse_arc
 from vivabench.llm.archives import convert_arc_files, read_warc_files, resolve_revisits
 from vivabench.llm.warc import parse_warc, split_http, to_record
@@ -42,6 +43,12 @@ def test_header_lines_and_declared_lengths(version):
     assert (first.block, second.block) == (lookalike, b"")
 
 
+@pytest.mark.parametrize("length", [(1 << 20) - 40, 3 << 20])
+def test_a_header_line_of_any_length(length):
+    url = f"http://a.example/{'x' * length}"
+    assert [capture.url for capture in parsed(description(2), record(2, url, b"x"))[1:]] == [url]
+
+
 def test_each_description_sets_the_version_of_what_follows():
     one, two = (record(version, "http://a.example/", b"x") for version in (1, 2))
     found = parsed(description(2), two, one, description(1), one)
@@ -75,7 +82,9 @@ def parsed_file(folder, *members):
 
 @pytest.mark.parametrize("size", [40, 100_000])
 @pytest.mark.parametrize("level", [0, 9])
-def test_a_broken_member_costs_only_its_own_record(tmp_path, size, level):
+@pytest.mark.parametrize("held_bytes", [10, 1 << 20])
+def test_a_broken_member_costs_only_its_own_record(tmp_path, monkeypatch, size, level, held_bytes):
+    monkeypatch.setattr(gzip_members, "_MAX_HELD_BYTES", held_bytes)
     blocks = [b"before", random.Random(0).randbytes(size), b"after", b"last"]
     records = [description(2), *(record(2, "http://a.example/", block) for block in blocks)]
     members = [gzip.compress(text, level) for text in records]
@@ -135,6 +144,8 @@ def test_a_crawl_comes_back_with_each_large_payload_stored_once(spark, tmp_path,
         ("cut.warc.gz", 1, 0, 1, f"broken compression at byte {len(description(1))}"),
         ("one.warc", 35, 30, 0, None),
     ]
+    with pytest.raises(ValueError, match="cut.arc.gz has a fault: broken compression"):
+        converted.raise_if_damaged()
     rows = resolve_revisits(read_warc_files(spark, str(tmp_path / "new")), ["url", "payload"]).collect()
     assert all(row.is_intact for row in rows) and len({row.record_id for row in rows}) == len(rows)
     assert [row.record_type for row in rows if row.url == "dns:a.example"] == ["resource"] * 2

@@ -25,7 +25,6 @@ _HEADER_LINES = {
     1: re.compile(_COMMON + rb"(?<= )(?P<length>\d{1,18}+)\s*+"),
     2: re.compile(_COMMON + rb"(?<= )\S++ \S++ \S++ \d++ \S++ (?P<length>\d{1,18}+)\s*+"),
 }
-_MAX_LINE_BYTES = 1 << 20
 _CHUNK_BYTES = 16 << 20
 
 
@@ -72,7 +71,7 @@ def parse_arc(stream: BinaryIO) -> Iterator[Capture | Damage]:
     version, position, is_lost, time = None, 0, False, datetime.fromtimestamp(0, timezone.utc)
     while True:
         try:
-            line = stream.readline(_MAX_LINE_BYTES)
+            line = stream.readline()
             is_description = line.startswith(b"filedesc:")
             fields = _header_fields(line, None if is_description else version)
             block = read_exactly(stream, int(fields["length"])) if fields else b""

@@ -46,6 +46,11 @@ class Conversion:
     folder: Folder
     report: DataFrame
 
+    def raise_if_damaged(self) -> None:
+        """Raise if anything in an archive could not be read. All the rest is converted all the same."""
+        if damaged := self.report.where("problems > 0").orderBy("archive").first():
+            raise ValueError(f"{damaged.archive} has a fault: {damaged.first_problem}; see {self.folder}/report.")
+
 
 def convert_arc_files(
     spark: SparkSession,

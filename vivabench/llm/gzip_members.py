@@ -9,14 +9,14 @@ from typing import BinaryIO
 MEMBER_START = b"\x1f\x8b\x08"
 
 _READ_BYTES = 16 << 10
-_MAX_UNCHECKED_BYTES = 16 << 20
+_MAX_HELD_BYTES = 16 << 20
 
 
 class GzipMembers(io.RawIOBase):
     """The unpacked bytes of a seekable file. A read that reaches a broken member raises; later ones go on after it.
 
-    A member's bytes are held back until its checksum has been tested, unless there are over 16 MiB of them or the file
-    ends before the checksum.
+    No byte of a member is given out before its checksum has been tested, unless the file ends before the checksum. A
+    member that is too large to hold is unpacked twice for that.
     """
 
     def __init__(self, stored: BinaryIO):
@@ -36,30 +36,41 @@ class GzipMembers(io.RawIOBase):
         return count
 
 
-def _unpack(stored: BinaryIO) -> Iterator[bytearray | gzip.BadGzipFile]:
+def _unpack(stored: BinaryIO) -> Iterator[bytes | gzip.BadGzipFile]:
     packed = b""
     while packed := packed or stored.read(_READ_BYTES):
         # Some writers fill their last block with zeros.
         if not (packed := packed.lstrip(b"\0")):
             continue
-        start, member, held = stored.tell() - len(packed), zlib.decompressobj(wbits=31), bytearray()
+        start, member, held, size = stored.tell() - len(packed), zlib.decompressobj(wbits=31), [], 0
         try:
-            while packed:
-                if len(held) > _MAX_UNCHECKED_BYTES:
-                    yield held
-                    held = bytearray()
-                held += member.decompress(packed)
-                packed = b"" if member.eof else stored.read(_READ_BYTES)
+            for part in _inflate(member, packed, stored):
+                size += len(part)
+                if size <= _MAX_HELD_BYTES:
+                    held.append(part)
         except zlib.error:
-            held.clear()
+            held, size = [], 0
         packed = member.unused_data if member.eof else _next_member(stored, start + 1)
         # A member that was cut off is sound as far as it goes, unless it has run on into the next one.
         if member.eof or not packed:
-            yield held
+            yield from held if size <= _MAX_HELD_BYTES else _inflate_again(stored, start)
         if not member.eof:
             yield gzip.BadGzipFile(f"The gzip member at byte {start} is broken.")
 
 
+def _inflate(member, packed: bytes, stored: BinaryIO) -> Iterator[bytes]:
+    while packed:
+        yield member.decompress(packed)
+        packed = b"" if member.eof else stored.read(_READ_BYTES)
+
+
+def _inflate_again(stored: BinaryIO, start: int) -> Iterator[bytes]:
+    reached = stored.tell()
+    stored.seek(start)
+    yield from _inflate(zlib.decompressobj(wbits=31), stored.read(_READ_BYTES), stored)
+    stored.seek(reached)
+
+
 def _next_member(stored: BinaryIO, position: int) -> bytes:
     """Read up to and into the first member that starts at or after a position, and return what was read of it."""
     stored.seek(position)
