@@ -1,8 +1,11 @@
 """Byte-level BPE against the tiktoken library, and its streaming decoder against Python's own."""
 
 import base64
+import gc
 import itertools
 import random
+import string
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -12,6 +15,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import frame
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, with_clashes
+from vivabench.llm import word_cache
 from vivabench.llm.bpe import Decoder, Encoder, Vocabulary, decode_documents, encode_documents
 from vivabench.llm.bpe_transducer import BpeTransducer
 from vivabench.llm.queries import tokenizer_file
@@ -57,7 +61,7 @@ def test_any_ranks_with_a_transducer_that_keeps_forgetting(seed):
     longer = [bytes(token) for length in range(2, 6) for token in itertools.product(b"ab", repeat=length)]
     ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *rng.sample(longer, 30)])}
     expected = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    transducer = BpeTransducer(ranks, max_arcs=rng.choice([1, 7, 10_000]))
+    transducer = BpeTransducer(ranks, max_bytes=rng.choice([1, 300, 400_000]))
     for count in (0, 1, 50, 100):
         pieces = ["".join(rng.choices("ab", k=rng.randrange(rng.choice([6, 40, 150])))) for _ in range(count)]
         found = transducer.encode([piece.encode() for piece in pieces])
@@ -107,6 +111,37 @@ def test_a_full_word_cache_starts_afresh(vocabulary):
         assert cache.encode(pa.array(texts)).to_pylist() == expected(texts)
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 1000])
+def test_windows_and_neighbouring_texts_change_no_word(monkeypatch, window):
+    runs = [bytes(run) for length in (2, 3) for run in itertools.product(b" \na", repeat=length)]
+    tokens = [*(bytes([byte]) for byte in range(256)), *runs]
+    vocabulary = Vocabulary(b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    texts = ["", "a  ", "a", "", "\n ", "b", " ", "aaaaaaaaaaaa", *tricky_texts(60), ""]
+    monkeypatch.setattr(word_cache, "_WINDOW_BYTES", window)
+    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == library(vocabulary).encode_ordinary_batch(texts)
+
+
+def test_an_encoder_keeps_to_its_bytes_and_is_freed_without_the_collector(vocabulary):
+    rng, budget = random.Random(0), 2 << 20
+    blocks = [pa.array(["".join(rng.choices(string.ascii_lowercase + "    ", k=5000))]) for _ in range(16)]
+    gc.disable()
+    tracemalloc.start()
+    try:
+        encoder, sizes = Encoder(vocabulary, budget), []
+        encoder.encode(blocks[0])
+        at_first = tracemalloc.get_traced_memory()[0]
+        for block in blocks:
+            encoder.encode(block)
+            sizes.append(encoder.nbytes)
+        assert max(sizes) < 1.1 * budget and sizes != sorted(sizes)
+        assert at_first < 16 << 20 and tracemalloc.get_traced_memory()[0] - at_first < 2 * budget
+        del encoder
+        assert tracemalloc.get_traced_memory()[0] < 2 << 20
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+
+
 def test_a_vocabulary_must_cover_every_byte(tmp_path):
     (tmp_path / "ranks").write_bytes(base64.b64encode(b"a") + b" 0\n")
     with pytest.raises(ValueError, match="byte-level"):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from vivabench.llm.words import flat_bytes, lists, value_offsets
 from vivabench.models.tokens import SPLIT_PATTERN
 from vivabench.sinks.files import open_file
 
+MAX_ENCODER_BYTES = 32 << 20
+
 _DECODE_WINDOW = 4096
 
 
@@ -45,25 +48,34 @@ class Vocabulary:
 
 
 class Encoder:
-    """Splits texts by the vocabulary's pattern and runs each piece through the transducer."""
+    """Splits texts by the vocabulary's pattern and runs each piece through the transducer.
 
-    def __init__(self, vocabulary: Vocabulary):
-        pattern = regex.compile(vocabulary.pattern)
-        # The quicker ``findall`` gives a pattern's groups, if it has any, in place of its matches.
-        self._pieces = (lambda text: [hit[0] for hit in pattern.finditer(text)]) if pattern.groups else pattern.findall
-        self._transducer = BpeTransducer(vocabulary.ranks())
-        self._cache = WordCache(self._encode_each) if vocabulary.pattern == SPLIT_PATTERN else None
+    The transducer and a cache of words share ``max_bytes``. Nothing refers back to an encoder, so it is freed at once.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, max_bytes: int = MAX_ENCODER_BYTES):
+        self._transducer = BpeTransducer(vocabulary.ranks(), max_bytes // 2)
+        self._encode_each = partial(_encode_each, regex.compile(vocabulary.pattern), self._transducer)
+        self._cache = WordCache(self._encode_each, max_bytes // 2) if vocabulary.pattern == SPLIT_PATTERN else None
+
+    @property
+    def nbytes(self) -> int:
+        """The size of all that grows with the texts."""
+        return self._transducer.nbytes + (self._cache.nbytes if self._cache else 0)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._cache.encode(texts) if self._cache else self._encode_each(texts)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        pieces, ends = [], [0]
-        for text in texts.to_numpy(False):
-            pieces += self._pieces(text)
-            ends.append(len(pieces))
-        ids = self._transducer.encode(list(map(str.encode, pieces)))
-        return lists(ids.values, value_offsets(ids)[ends])
+
+def _encode_each(pattern: regex.Pattern, transducer: BpeTransducer, texts: pa.Array) -> pa.ListArray:
+    pieces, ends = [], [0]
+    for text in texts.to_numpy(False):
+        # The quicker ``findall`` gives a pattern's groups, if it has any, in place of its matches.
+        matches = (match[0] for match in pattern.finditer(text)) if pattern.groups else pattern.findall(text)
+        pieces += map(str.encode, matches)
+        ends.append(len(pieces))
+    ids = transducer.encode(pieces)
+    return lists(ids.values, value_offsets(ids)[ends])
 
 
 class Decoder:
@@ -104,7 +116,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool
         return docs.withColumn("token_ids", task_udf("ARRAY<INT>", lambda: Encoder(vocabulary).encode)(text))
 
     def start():
-        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        decoder, encoder = Decoder(vocabulary), Encoder(vocabulary)
 
         def round_trip(texts: pa.Array) -> pa.Array:
             ids = encoder.encode(texts)

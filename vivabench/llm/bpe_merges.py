@@ -5,56 +5,51 @@ tokens, the bytes of each merge just as they would alone. So it is enough to rep
 and to watch the one pair at the border.
 """
 
-from collections.abc import Callable, Hashable, Mapping
-from math import inf
+from array import array
+from collections.abc import Mapping
 
-# The rank of the next merge within a token, and the token's first and last part before that merge.
-Step = tuple[float, bytes, bytes]
-
-
-class OnDemand(dict):
-    """A table that builds each entry when it is first asked for."""
-
-    def __init__(self, build: Callable):
-        self._build = build
-
-    def __missing__(self, key: Hashable):
-        value = self[key] = self._build(key)
-        return value
+# A history has three numbers per step: the next merge's rank, and the lengths of the first and last part before it.
+_RANK, _FIRST, _LAST, _STEP = range(4)
+_NEVER = (1 << 31) - 1
 
 
 class Merges:
     """The merge histories of a vocabulary's tokens. A token may even rank before its own parts."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks, self._histories = ranks, OnDemand(self._history)
+        self._ranks, self._histories = ranks, {}
 
     def give(self, token: bytes) -> bool:
-        """Whether merging a token's bytes gives that token."""
-        return self._histories[token][-1][1] == token
+        """Whether merging some bytes gives one token."""
+        return token in self._ranks and self._history(token)[-1] == len(token)
 
     def keep_apart(self, left: bytes, right: bytes) -> bool:
         """Whether no merge crosses the border between two tokens."""
-        left_steps, right_steps = iter(self._histories[left]), iter(self._histories[right])
-        (left_rank, _, before), (right_rank, after, _) = next(left_steps), next(right_steps)
+        left_steps, right_steps, both, border = self._history(left), self._history(right), left + right, len(left)
+        on_left = on_right = 0
         while True:
-            crossing = self._ranks.get(before + after, inf)
+            left_rank, right_rank = left_steps[on_left + _RANK], right_steps[on_right + _RANK]
+            pair = both[border - left_steps[on_left + _LAST] : border + right_steps[on_right + _FIRST]]
+            crossing = self._ranks.get(pair, _NEVER)
             if crossing < left_rank and crossing <= right_rank:
                 return False
             if right_rank < left_rank:
-                right_rank, after, _ = next(right_steps)
-            elif left_rank < inf:
-                left_rank, _, before = next(left_steps)
+                on_right += _STEP
+            elif left_rank < _NEVER:
+                on_left += _STEP
             else:
                 return True
 
-    def _history(self, token: bytes) -> list[Step]:
-        parts, steps = [token[at : at + 1] for at in range(len(token))], []
+    def _history(self, token: bytes) -> array:
+        if steps := self._histories.get(token):
+            return steps
+        parts = [token[at : at + 1] for at in range(len(token))]
+        steps = self._histories[token] = array("i")
         while True:
-            ranks = [self._ranks.get(one + other, inf) for one, other in zip(parts, parts[1:])]
-            lowest = min(ranks, default=inf)
-            steps.append((lowest, parts[0], parts[-1]))
-            if lowest == inf:
+            ranks = [self._ranks.get(one + other, _NEVER) for one, other in zip(parts, parts[1:])]
+            lowest = min(ranks, default=_NEVER)
+            steps.extend((lowest, len(parts[0]), len(parts[-1])))
+            if lowest == _NEVER:
                 return steps
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]

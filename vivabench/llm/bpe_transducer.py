@@ -6,153 +6,197 @@ guess where it ends, and go on if the token fits the one before it.
 
 A deterministic state is the set of guesses that are still alive, each with the tokens that it has not yet written. A
 token is written once all guesses agree on it, which takes a lookahead that the vocabulary bounds. The whole automaton
-is far too large to build, so each arc is built when a byte first needs it.
+is far too large to build, so each arc is built when a byte first needs it. States and arcs lie in flat arrays.
 """
 
 from array import array
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import chain, repeat
+from collections.abc import Mapping, Sequence
+from itertools import chain, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
 
-from vivabench.llm.bpe_merges import Merges, OnDemand
-from vivabench.llm.words import lists, offsets_of, value_offsets
+from vivabench.llm.bpe_merges import Merges
+from vivabench.llm.words import lists, offsets_of, places_within
 
-MAX_ARCS = 500_000
+MAX_AUTOMATON_BYTES = 16 << 20
 
-# An arc is found by ``state * _SYMBOLS + symbol``, and is itself ``next state * _OUTPUTS + number of its output``.
-_END_OF_PIECE, _SYMBOLS, _OUTPUTS = 256, 257, 1 << 31
+# An arc's key is ``state * _SYMBOLS + symbol``.
+_END_OF_PIECE, _SYMBOLS = 256, 257
 
 # Longer pieces are too few to share the cost of a step over arrays.
 _MAX_ABREAST_BYTES = 64
 
-Tokens = tuple[int, ...]
+# Pieces of about this many bytes are read side by side before the automaton's size is looked at again.
+_BUNDLE_BYTES = 32 << 10
 
-# The tokens that a guess holds back, and the bytes of the token that it is reading.
-Guess = tuple[Tokens, bytes]
+_BYTES_PER_SLOT = 32
 
 
 class BpeTransducer:
-    """Encodes pieces of text by the ``ranks`` of a vocabulary. Beyond ``max_arcs`` it forgets the states not in use."""
+    """Encodes pieces of text by the ``ranks`` of a vocabulary. Beyond ``max_bytes`` it forgets its states and arcs."""
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = MAX_ARCS):
-        self._ranks, self._merges, self._max_arcs = ranks, Merges(ranks), max_arcs
-        self._spellings = {rank: token for token, rank in ranks.items()}
-        self._prefixes = {prefix: prefix for token in ranks for prefix in _prefixes_of(token)}
-        self._outputs = _Outputs()
+    def __init__(self, ranks: Mapping[bytes, int], max_bytes: int = MAX_AUTOMATON_BYTES):
+        self._ranks, self._merges, self._max_bytes = ranks, Merges(ranks), max_bytes
+        self._stems = {stem for token in ranks for end in range(2, len(token)) if (stem := token[:end]) not in ranks}
         self._forget()
 
     @property
     def lookahead(self) -> int:
-        """The most bytes that any state built so far holds back."""
-        return max(map(len, self._state_of))
+        """The most bytes that any of the present states holds back."""
+        return int(np.diff(self._states.offsets).max())
+
+    @property
+    def nbytes(self) -> int:
+        """The size of the states and arcs."""
+        return _nbytes(self._states) + _nbytes(self._arcs)
 
     def encode(self, pieces: Sequence[bytes]) -> pa.ListArray:
         """The tokens of each piece. A piece that is itself in the vocabulary is that one token."""
-        if len(self._outputs) > self._max_arcs:
-            self._outputs = _Outputs()
-            self._forget()
         lengths = np.fromiter(map(len, pieces), np.int64)
-        symbols = np.insert(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int16), lengths.cumsum(), _END_OF_PIECE)
-        offsets, outputs = offsets_of(lengths + 1), np.zeros(len(symbols), np.int32)
-        starts, whole = offsets[:-1], np.fromiter(map(self._ranks.get, pieces, repeat(-1)), np.int64)
+        whole = np.fromiter(map(self._ranks.get, pieces, repeat(-1)), np.int32)
         is_token, is_short = whole >= 0, lengths <= _MAX_ABREAST_BYTES
+        tokens, short, long = map(np.flatnonzero, (is_token, ~is_token & is_short, ~is_token & ~is_short))
 
-        outputs[starts[is_token]] = [self._outputs[(token,)] for token in whole[is_token].tolist()]
-        self._run_abreast(symbols, starts[~is_token & is_short], outputs)
-        for long in np.flatnonzero(~is_token & ~is_short):
-            outputs[offsets[long] : offsets[long + 1]] = np.fromiter(self._run_alone(pieces[long]), np.int32)
-        written = self._outputs.take(outputs)
-        return lists(written.values, value_offsets(written)[offsets])
+        bundles = groupby(zip((lengths[short].cumsum() // _BUNDLE_BYTES).tolist(), short.tolist()), lambda at: at[0])
+        parts = [lists(whole[tokens], np.arange(len(tokens) + 1))]
+        parts += [self._run_abreast([pieces[place] for _, place in bundle]) for _, bundle in bundles]
+        parts += [self._run_alone(pieces[place]) for place in long]
+        return pa.concat_arrays(parts).take(np.concatenate([tokens, short, long]).argsort(kind="stable"))
 
-    def _run_abreast(self, symbols: np.ndarray, places: np.ndarray, outputs: np.ndarray) -> None:
-        """Read the pieces that start at ``places`` side by side, and note the output of every symbol."""
-        states = np.zeros(len(places), np.int64)
+    def _run_abreast(self, pieces: Sequence[bytes]) -> pa.ListArray:
+        """Read pieces side by side, noting the arc of every symbol."""
+        if self.nbytes > self._max_bytes:
+            self._forget()
+        lengths = np.fromiter(map(len, pieces), np.int64)
+        symbols = np.insert(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int16), lengths.cumsum(), _END_OF_PIECE)
+        offsets, taken = offsets_of(lengths + 1), np.zeros(len(symbols), np.int32)
+        places, states = offsets[:-1], np.zeros(len(pieces), np.int64)
         while len(places):
-            if len(self._arcs) > self._max_arcs:
-                states = np.array(self._forget(states.tolist()))
             read = symbols[places]
-            states, outputs[places] = np.divmod(self._follow(states * _SYMBOLS + read), _OUTPUTS)
-            states, places = states[read != _END_OF_PIECE], places[read != _END_OF_PIECE] + 1
+            arcs = taken[places] = self._follow(states * _SYMBOLS + read)
+            goes_on = read != _END_OF_PIECE
+            places, states = places[goes_on] + 1, np.asarray(self._arcs.targets)[arcs[goes_on]].astype(np.int64)
+        return self._arcs.outputs(taken, offsets)
 
     def _follow(self, keys: np.ndarray) -> np.ndarray:
-        """The arc of each key. Nearly all are found in an array whose slots hold the last key and arc hashed there."""
-        slots = keys % len(self._recent)
-        held_keys, arcs = self._recent.take(slots, axis=0).T
-        missed = np.flatnonzero(held_keys != keys)
-        arcs[missed] = np.fromiter(map(self._arcs.__getitem__, keys[missed].tolist()), np.int64)
-        self._recent[slots[missed]] = np.column_stack([keys[missed], arcs[missed]])
+        """The arc of each key."""
+        arcs = np.asarray(self._arcs.slots)[keys % len(self._arcs.slots)]
+        missed = np.flatnonzero(np.asarray(self._arcs.keys)[arcs] != keys)
+        if len(missed):
+            new_keys, uses = np.unique(keys[missed], return_inverse=True)
+            arcs[missed] = np.fromiter(map(self._build_arc, new_keys.tolist()), np.int32)[uses]
         return arcs
 
-    def _run_alone(self, piece: bytes) -> Iterator[int]:
-        state = 0
+    def _run_alone(self, piece: bytes) -> pa.ListArray:
+        state, written = 0, array("i")
         for symbol in chain(piece, [_END_OF_PIECE]):
-            if len(self._arcs) > self._max_arcs:
-                [state] = self._forget([state])
-            state, output = divmod(self._arcs[state * _SYMBOLS + symbol], _OUTPUTS)
-            yield output
-
-    def _forget(self, in_use: Iterable[int] = ()) -> list[int]:
-        """Drop all arcs and all states but the start and those in use, and return the new numbers of these."""
-        kept = [self._states[state] for state in in_use]
-        self._arcs, self._recent, self._tuples = OnDemand(self._build_arc), np.full((self._max_arcs | 1, 2), -1), {}
-        self._state_of, self._states = {b"": 0}, [(b"", (), ())]
-        return [self._state(unwritten, guesses) for unwritten, guesses, _ in kept]
+            arc = self._arcs.find(state * _SYMBOLS + symbol)
+            if arc is None:
+                if self.nbytes > self._max_bytes:
+                    in_use = self._states[state]
+                    self._forget()
+                    state = self._states.number(*in_use)
+                arc = self._build_arc(state * _SYMBOLS + symbol)
+            state = self._arcs.targets[arc]
+            written += self._arcs.output(arc)
+        return lists(np.array(written, np.int32), np.array([0, len(written)]))
+
+    def _forget(self) -> None:
+        slots = self._max_bytes // _BYTES_PER_SLOT | 1
+        self._states = self._arcs = None
+        self._states, self._arcs = _States(slots), _Arcs(slots)
 
     def _build_arc(self, key: int) -> int:
-        """Every guess reads on if a token allows it, and the one that could end here also starts a new token."""
+        """A guess is a place from which the bytes read so far still begin a token. Exactly one of them can end here."""
         state, symbol = divmod(key, _SYMBOLS)
-        unwritten, guesses, ending = self._states[state]
+        unwritten, lasts = self._states[state]
         if symbol == _END_OF_PIECE:
-            return self._outputs[ending]
-        letter, prefix = bytes((symbol,)), self._prefixes.get
-        guesses = [(held, longer) for held, read in guesses if (longer := prefix(read + letter))]
-        guesses.append((ending, letter))
-        unwritten, written = unwritten + letter, guesses[0][0]
-        for held, _ in guesses:
-            while written != held[: len(written)]:
-                written = written[:-1]
-        for token in written:
-            unwritten = unwritten[len(self._spellings[token]) :]
-        return self._state(unwritten, guesses, len(written)) * _OUTPUTS + self._outputs[written]
-
-    def _state(self, unwritten: bytes, guesses: Sequence[Guess], written: int = 0) -> int:
-        """What follows a certain token boundary does not depend on what came before, so those bytes name the state."""
-        state = self._state_of.setdefault(unwritten, len(self._states))
-        if state == len(self._states):
-            if written:
-                guesses = [(self._shared(held[written:]), read) for held, read in guesses]
-            self._states.append((unwritten, tuple(guesses), self._ending(guesses)))
-        return state
-
-    def _ending(self, guesses: Sequence[Guess]) -> Tokens:
-        """The tokens of the one guess that is right if the piece ends here."""
-        for held, read in guesses:
-            if read in self._ranks and self._merges.give(read):
-                if not held or self._merges.keep_apart(self._spellings[held[-1]], read):
-                    return self._shared((*held, self._ranks[read]))
+            return self._arcs.add(key, 0, self._tokens(unwritten, lasts, len(unwritten)))
+        unwritten += bytes((symbol,))
+        guesses = [at for at in range(len(unwritten)) if (read := unwritten[at:]) in self._ranks or read in self._stems]
+        lasts.append(len(unwritten) - self._ending(unwritten, lasts, guesses))
+        agreed = guesses[0]
+        for border in guesses:
+            while border != agreed:
+                if border > agreed:
+                    border -= lasts[border - 1]
+                else:
+                    agreed -= lasts[agreed - 1]
+        target = self._states.number(unwritten[agreed:], lasts[agreed:])
+        return self._arcs.add(key, target, self._tokens(unwritten, lasts, agreed))
+
+    def _ending(self, unwritten: bytes, lasts: array, guesses: Sequence[int]) -> int:
+        """The guess that is right if the piece ends here."""
+        for at in guesses:
+            if self._merges.give(token := unwritten[at:]):
+                if not at or self._merges.keep_apart(unwritten[at - lasts[at - 1] : at], token):
+                    return at
         raise ValueError("Some byte has no token.")
 
-    def _shared(self, tokens: Tokens) -> Tokens:
-        return self._tuples.setdefault(tokens, tokens)
+    def _tokens(self, unwritten: bytes, lasts: array, end: int) -> list[int]:
+        """The tokens of the first ``end`` bytes."""
+        tokens = []
+        while end:
+            start = end - lasts[end - 1]
+            tokens.append(self._ranks[unwritten[start:end]])
+            end = start
+        return tokens[::-1]
+
+
+class _States:
+    """Each state's unwritten bytes and, for each of those, the length of the last token if the piece ended there.
+
+    What follows a certain token boundary does not depend on what came before, so those bytes name the state. A slot
+    holds the last state whose name was hashed to it; one that was pushed out is built again. The start is state 0.
+    """
+
+    def __init__(self, slots: int):
+        self.unwritten, self.lasts, self.offsets = array("B"), array("H"), array("i", [0, 0])
+        self.slots = array("i", [0]) * slots
+
+    def __getitem__(self, state: int) -> tuple[bytes, array]:
+        start, end = self.offsets[state : state + 2]
+        return self.unwritten[start:end].tobytes(), self.lasts[start:end]
+
+    def number(self, unwritten: bytes, lasts: array) -> int:
+        slot = hash(unwritten) % len(self.slots)
+        if self[self.slots[slot]][0] != unwritten:
+            self.slots[slot] = len(self.offsets) - 1
+            self.unwritten.frombytes(unwritten)
+            self.lasts += lasts
+            self.offsets.append(len(self.unwritten))
+        return self.slots[slot]
+
+
+class _Arcs:
+    """Each arc's key, target state and output, with slots like those of the states. Arc 0 belongs to no key."""
 
+    def __init__(self, slots: int):
+        self.keys, self.targets = array("q", [-1]), array("i", [0])
+        self.tokens, self.offsets, self.slots = array("i"), array("i", [0, 0]), array("i", [0]) * slots
 
-class _Outputs(dict):
-    """Gives each sequence of tokens a number. The empty one has 0."""
+    def find(self, key: int) -> int | None:
+        arc = self.slots[key % len(self.slots)]
+        return arc if self.keys[arc] == key else None
 
-    def __init__(self):
-        super().__init__({(): 0})
-        self._tokens, self._offsets = array("i"), array("i", [0, 0])
+    def add(self, key: int, target: int, output: Sequence[int]) -> int:
+        arc = self.slots[key % len(self.slots)] = len(self.keys)
+        self.keys.append(key)
+        self.targets.append(target)
+        self.tokens.extend(output)
+        self.offsets.append(len(self.tokens))
+        return arc
 
-    def __missing__(self, tokens: Tokens) -> int:
-        self._tokens.extend(tokens)
-        self._offsets.append(len(self._tokens))
-        return self.setdefault(tokens, len(self))
+    def output(self, arc: int) -> array:
+        return self.tokens[self.offsets[arc] : self.offsets[arc + 1]]
 
-    def take(self, numbers: np.ndarray) -> pa.ListArray:
-        return lists(np.array(self._tokens), np.array(self._offsets)).take(numbers)
+    def outputs(self, arcs: np.ndarray, runs: np.ndarray) -> pa.ListArray:
+        """The joined outputs of each run of arcs."""
+        starts, ends = np.asarray(self.offsets)[arcs], np.asarray(self.offsets)[arcs + 1]
+        places = np.repeat(starts, ends - starts) + places_within(ends - starts)
+        return lists(np.asarray(self.tokens)[places], offsets_of(ends - starts)[runs])
 
 
-def _prefixes_of(token: bytes) -> list[bytes]:
-    return [token[:length] for length in range(1, len(token) + 1)]
+def _nbytes(arrays: _States | _Arcs) -> int:
+    return sum(len(values) * values.itemsize for values in vars(arrays).values())

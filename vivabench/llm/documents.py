@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivabench.llm.sieve import sieved_join
-from vivabench.llm.words import in_blocks
+from vivabench.llm.words import give_back_memory, in_blocks
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
 from vivabench.operators.skew import input_bytes
@@ -31,13 +31,15 @@ def block_udf(return_type: str, compute: BlockFunction) -> Callable[[Column], Co
 
 
 def task_udf(return_type: str, start: Callable[[], BlockFunction]) -> Callable[[Column], Column]:
-    """``block_udf`` for a function that each task builds once with ``start`` and that may keep caches."""
+    """``block_udf`` for a function that each task builds once with ``start`` and that may keep caches till it ends."""
 
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
             compute = compute or start()
             yield from map(compute, in_blocks(batch))
+        compute = batch = None
+        give_back_memory()
 
     return F.arrow_udf(over_blocks, return_type).asNondeterministic()
 

@@ -8,44 +8,74 @@ import pyarrow.compute as pc
 
 from vivabench.llm.words import WHITE_SPACE, binaries, byte_set, flat_bytes, hash_spans, lists, value_offsets
 
-MAX_CACHE_BYTES = 64 << 20
-_SLOT_BITS = 22
+MAX_CACHE_BYTES = 96 << 20
+
+_BYTES_PER_SLOT = 24
+_WINDOW_BYTES = 512 << 10
 
 # ASCII white space, and the first bytes of all other white space in UTF-8.
 _MAY_START_SPACE = WHITE_SPACE | byte_set(b"\xc2\xe1\xe2\xe3")
 
+# From the byte before a place, the byte at it and the byte after that, whether a tokenizer always cuts there.
+CutRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def split_pattern_cuts(before: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """``SPLIT_PATTERN`` ends a match between an ASCII letter and any other ASCII character, and before a last space."""
+    follows_letter, is_letter = ((side | 0x20) - np.uint8(ord("a")) < 26 for side in (before, at))
+    return follows_letter & ~is_letter & (at < 0x80) | (at == ord(" ")) & ~_MAY_START_SPACE.take(after)
+
 
 class WordCache:
-    """Speeds up a tokenizer that splits by ``SPLIT_PATTERN``, without changing its ids.
+    """Speeds up a tokenizer without changing its ids: texts are cut into words only where it always ``cuts``.
 
-    Texts are cut into words only where that pattern always ends a match: between an ASCII letter and any other ASCII
-    character, and before a space that no white space follows. A cache beyond ``max_bytes`` starts afresh.
+    A cache beyond ``max_bytes`` starts afresh. A long text is worked through in windows, so only its ids add to that.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = MAX_CACHE_BYTES):
-        self._encode_words, self._max_bytes = encode_words, max_bytes
+    def __init__(
+        self,
+        encode_words: Callable[[pa.Array], pa.ListArray],
+        max_bytes: int = MAX_CACHE_BYTES,
+        cuts: CutRule = split_pattern_cuts,
+    ):
+        self._encode_words, self._max_bytes, self._cuts = encode_words, max_bytes, cuts
         self._clear()
 
+    @property
+    def nbytes(self) -> int:
+        return self._words.nbytes + self._ids.nbytes + self._places.nbytes
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, offsets = flat_bytes(texts)
-        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-        is_cut[: len(data[1:])] |= (data[:-1] == ord(" ")) & ~_MAY_START_SPACE.take(data[1:])
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = binaries(data, cuts).dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return lists(ids.values, value_offsets(ids)[np.searchsorted(cuts, offsets)])
+        parts, id_offsets, last_cut, written = [np.empty(0, np.int32)], np.zeros(len(offsets), np.int64), 0, 0
+        for start in range(0, len(data), _WINDOW_BYTES):
+            end = min(start + _WINDOW_BYTES, len(data))
+            cuts = np.append(last_cut, self._cuts_after(start, end, data, offsets))
+            words = binaries(data, cuts).dictionary_encode()
+            ids = self._look_up(words.dictionary).take(words.indices)
+            ending = slice(*np.searchsorted(offsets, [start, end], "right"))
+            id_offsets[ending] = written + value_offsets(ids)[np.searchsorted(cuts, offsets[ending])]
+            parts.append(ids.values.to_numpy())
+            last_cut, written = cuts[-1], written + len(parts[-1])
+        return lists(np.concatenate(parts), id_offsets)
+
+    def _cuts_after(self, start: int, end: int, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The cuts above ``start`` and up to ``end``. None comes before a text's last byte, which nothing follows."""
+        around = data[start : end + 2]
+        around = np.pad(around, (0, end + 2 - start - len(around)))
+        is_cut = np.pad(self._cuts(around[:-2], around[1:-1], around[2:]), 1)
+        text_ends = offsets[slice(*np.searchsorted(offsets, [start, end + 1], "right"))] - start
+        is_cut[text_ends - 1] = False
+        is_cut[text_ends] = True
+        return start + 1 + np.flatnonzero(is_cut[1:-1])
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """A word's hash names a slot, which holds the place of the last word that came to it. Words are compared."""
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+        if self.nbytes > self._max_bytes:
             self._clear()
         data, offsets = flat_bytes(words)
-        slots = hash_spans(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)) >> 64 - _SLOT_BITS
+        slots = hash_spans(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)) % len(self._places)
         places = self._places[slots]
         is_new = pc.not_equal(binaries(*self._words.runs).take(places), words).to_numpy(False)
         unknown = words.filter(is_new)
@@ -56,7 +86,8 @@ class WordCache:
         return lists(*self._ids.runs).take(places)
 
     def _clear(self) -> None:
-        self._words, self._ids, self._places = _Runs(np.uint8), _Runs(np.int32), np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = _Runs(np.uint8), _Runs(np.int32)
+        self._places = np.zeros(1 + self._max_bytes // _BYTES_PER_SLOT, np.int32)
 
 
 class _Runs:
@@ -71,7 +102,7 @@ class _Runs:
 
     @property
     def nbytes(self) -> int:
-        return sum(part.nbytes for part in self.runs)
+        return self._values.nbytes + self._offsets.nbytes
 
     def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
         used = self._offsets[self.count]
@@ -83,7 +114,7 @@ class _Runs:
 def _put(store: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
     end = start + len(values)
     if end > len(store):
-        kept, store = store[:start], np.empty(2 * end, store.dtype)
+        kept, store = store[:start], np.empty(end + end // 4, store.dtype)
         store[:start] = kept
     store[start:end] = values
     return store

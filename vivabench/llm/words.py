@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import cached_property
 
 import numpy as np
@@ -74,6 +76,15 @@ def in_blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         starts = np.unique(value_offsets(values)[:-1] // size, return_index=True)[1]
         for start, end in zip(starts, [*starts[1:], len(values)]):
             yield values[start:end]
+        give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. Spark reuses its Python workers, which would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function, or needs it.
+    with suppress(OSError, AttributeError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
 
 
 def row_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
