@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from vivabench.llm.documents import BlockFunction
-from vivabench.llm.word_cache import WordCache
+from vivabench.llm.word_cache import MAX_CACHE_BYTES, WordCache
 from vivabench.llm.words import flat_bytes, lists
 from vivabench.sinks.files import open_file
 
@@ -23,16 +23,29 @@ _SPELLING = np.arange(256, dtype="<u2")
 _SPELLING[_INVISIBLE] = 256 + np.arange(len(_INVISIBLE))
 
 
-def read_tokenizer(path: str, special_as_text: bool = False) -> Callable[[], BlockFunction]:
+def read_tokenizer(
+    path: str, special_as_text: bool = False, cache_bytes: int = MAX_CACHE_BYTES
+) -> Callable[[], BlockFunction]:
     """What a task needs to encode whole texts without adding special tokens. The file travels with the job.
 
     The spelling of a special token inside a text gives that token, unless ``special_as_text`` is set.
     """
     with open_file(path) as file:
-        return partial(_start, file.read().decode(), special_as_text)
+        return partial(_start, file.read().decode(), special_as_text, cache_bytes)
 
 
-def _start(definition: str, special_as_text: bool) -> BlockFunction:
+def read_token_bytes(path: str) -> list[bytes]:
+    """The bytes of each id of a byte-level tokenizer."""
+    with open_file(path) as file:
+        vocabulary = Tokenizer.from_buffer(file.read()).get_vocab()
+    as_bytes = {chr(letter): bytes([byte]) for byte, letter in enumerate(_SPELLING.tolist())}
+    spellings = [b""] * (max(vocabulary.values()) + 1)
+    for entry, token_id in vocabulary.items():
+        spellings[token_id] = b"".join(as_bytes.get(letter) or letter.encode() for letter in entry)
+    return spellings
+
+
+def _start(definition: str, special_as_text: bool, cache_bytes: int) -> BlockFunction:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -46,7 +59,7 @@ def _start(definition: str, special_as_text: bool) -> BlockFunction:
     is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     if tokenizer.normalizer or not is_byte_level:
         return encode_whole
-    cache = WordCache(partial(_encode_words, tokenizer))
+    cache = WordCache(partial(_encode_words, tokenizer), cache_bytes)
     added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(texts: pa.Array) -> pa.ListArray:
