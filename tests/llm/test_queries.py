@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from fractions import Fraction
 
 import duckdb
@@ -12,9 +13,11 @@ import pytest
 import corpus_pipeline
 from tests.helpers import assert_same_rows, given_data
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, with_clashes
+from tests.llm.test_alignment import figures, libraries, pair_counts
 from tests.llm.test_bpe import library
 from tests.llm.test_jaccard import all_links, components, shingle_set
 from tests.llm.test_pii import RULES, base_spans
+from tests.llm.test_url_filter import by_scores, ruled
 from vivabench.llm import queries
 from vivabench.llm.bpe import Vocabulary
 from vivabench.storage import freeing_scratch, materialize, scratch
@@ -37,10 +40,59 @@ def test_bpe_round_trip(spark, texts):
     assert_same_rows(queries.bpe_round_trip(spark, given_data()), expected)
 
 
-def test_exact_copies(spark):
+@pytest.mark.parametrize(
+    "query, table, sql",
+    [
+        (queries.exact_copies, "documents", queries.EXACT_COPIES_SQL),
+        (queries.hard_negatives, "embeddings", queries.HARD_NEGATIVES_SQL),
+    ],
+    ids=["exact_copies", "hard_negatives"],
+)
+def test_queries_equal_their_sql(spark, query, table, sql):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{given_data()}/documents.parquet").create_view("documents")
-        assert_same_rows(queries.exact_copies(spark, given_data()), connection.sql(queries.EXACT_COPIES_SQL).fetchall())
+        connection.read_parquet(f"{given_data()}/{table}.parquet").create_view(table)
+        assert_same_rows(query(spark, given_data()), connection.sql(sql).fetchall())
+
+
+def test_token_alignment(spark, texts):
+    counts = pair_counts(texts.values())
+    rows = [(doc_id, *figures(text, counts)) for doc_id, text in texts.items()]
+    expected = [(*numbers, groups and sha256(groups)) for *numbers, groups in rows]
+    assert_same_rows(queries.token_alignment(spark, given_data()), expected)
+
+
+def test_url_verdicts(spark):
+    pages = pq.read_table(f"{given_data()}/pages.parquet").sort_by("page_id").to_pylist()
+    for page, row in zip(pages, sorted(queries.url_verdicts(spark, given_data()).collect()), strict=True):
+        verdict = queries.URL_RULES.get(row.rule, by_scores(row.trust, row.distrust))
+        assert row[:5] == (page["page_id"], *ruled(page["url"], queries.URL_RULES), verdict)
+
+
+def test_token_file_round_trip(spark, texts):
+    expected, start = [], 0
+    for doc_id, text in texts.items():
+        ids = np.array([*libraries()[0].encode(text, add_special_tokens=False).ids, 0], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    found = queries.token_file_round_trip(spark, given_data())
+    assert_same_rows(found.select("doc_id", "start", "n_tokens", "ids_crc32"), expected)
+
+
+def test_source_mix(spark, texts):
+    sources = pq.read_table(f"{given_data()}/documents.parquet").sort_by("doc_id")["source"].to_pylist()
+    rows, sizes, taken = by_id(queries.source_mix(spark, given_data())), Counter(), Counter()
+    for row, text, source in zip(rows, texts.values(), sources, strict=True):
+        assert row["size"] == len(text.encode().split()) and row["taken"] <= 3 * row["size"]
+        sizes[source] += row["size"]
+        taken[source] += row["taken"]
+    weights = {source: 1 + n % 3 for n, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
+    low, high = 0, sizes.total()
+    for _ in range(100):
+        targets = {source: min(weights[source] * (low + high) / 2, 3 * size) for source, size in sizes.items()}
+        low, high = (low, (low + high) / 2) if sum(targets.values()) > sizes.total() else ((low + high) / 2, high)
+    for row, source in zip(rows, sources):
+        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+    assert all(abs(taken[source] - targets[source]) <= max(row["size"] for row in rows) / 2 for source in sizes)
 
 
 def test_jaccard_components(spark, texts):

@@ -1,27 +1,34 @@
 """The operators applied to a stored corpus, each as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents.parquet`` and, for the classifiers, ``labels.parquet``. Tokenizer files are taken from
-the folder that the environment variable ``TOKENIZER_DIR`` names.
+``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings``, as far as a query needs
+them. Tokenizer files are taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vivabench.llm.alignment import TokenAligner
 from vivabench.llm.bpe import Vocabulary, encode_documents
 from vivabench.llm.documents import in_large_tasks
 from vivabench.llm.exact_dedup import mark_exact_copies
+from vivabench.llm.hard_negatives import NegativeMiner
+from vivabench.llm.host_graph import copied_articles, hyperlinks
 from vivabench.llm.jaccard import JaccardJoin
 from vivabench.llm.mixing import cyclic_weights, plan_mix
 from vivabench.llm.pii import DETECTORS, Sanitizer
 from vivabench.llm.quality import QualityModel
+from vivabench.llm.spelled_tokenizers import byte_level_tokenizer, sentence_piece_tokenizer
 from vivabench.llm.token_files import read_token_files, write_token_files
 from vivabench.llm.tokenizer_files import read_tokenizer
 from vivabench.llm.toxicity import ToxicityModel
+from vivabench.llm.url_filter import UrlFilter, rule_table
 from vivabench.sources.tables import over_idle_cores
 from vivabench.storage import scratch
 
 SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+ANCHORS = "vec_id % 50 = 0"
 
 # The documents whose labels a classifier never sees, so that its accuracy can be measured on them.
 QUALITY_HELD_OUT = "crc32(STRING(doc_id)) % 3 <=> 1"
@@ -34,11 +41,34 @@ FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS components
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_positive,
+           list_inner_product(anchor.components, other.components)::BIGINT AS score
+    FROM vectors AS anchor JOIN vectors AS other ON anchor.vec_id <> other.vec_id
+    WHERE anchor.vec_id % 50 = 0
+), positives AS (
+    SELECT * FROM scores WHERE is_positive
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positives.vec_id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positives.vec_id ORDER BY scores.score DESC, scores.vec_id))::INT
+           AS rank,
+       scores.vec_id AS negative_id, positives.score AS positive_score, scores.score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT scores.is_positive AND 100 * scores.score BETWEEN 50 * positives.score AND 95 * positives.score
+QUALIFY rank <= 3
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the folder. Texts are dealt out if their files have too few row groups to keep the cores busy."""
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return rows if name == "labels" else over_idle_cores(rows, rows)
+    return over_idle_cores(rows, rows) if name in ("documents", "pages") else rows
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -120,3 +150,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the toxicity of every document, having learned from four fifths of the labels."""
     scored = fit_toxicity_model(spark, data_dir).score(read_corpus_table(spark, data_dir))
     return scored.selectExpr("doc_id", f"{TOXICITY_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding and each of its five best positives, the three hardest negatives among all rows."""
+    return NegativeMiner().mine(read_corpus_table(spark, data_dir, "embeddings"), ANCHORS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by ``URL_RULES``, or else by whom its host links to and copies from."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    links = hyperlinks(pages).union(copied_articles(pages))
+    return UrlFilter().judge(pages.select("page_id", "url"), rule_table(spark, URL_RULES), links).drop("url")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and weigh its links by their counts in the corpus."""
+    a = byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    aligner = TokenAligner(a, sentence_piece_tokenizer(tokenizer_file("piece_bpe_32k.model")))
+    docs = in_large_tasks(read_corpus_table(spark, data_dir)).select("doc_id", "text")
+    digest = "IF(n_groups = 0, '', sha2(groups_text, 256)) AS groups_sha256"
+    return aligner.score(docs, aligner.count_pairs(docs)).selectExpr("* EXCEPT (text, groups_text)", digest)
