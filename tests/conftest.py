@@ -2,6 +2,7 @@ from contextlib import chdir
 
 import pytest
 
+from tests import fakes
 from tests.helpers import AS_IF_LARGE, add_file, given_data
 from tests.odd_tables import OddTables
 from vivabench.session import local_session, settings
@@ -43,6 +44,17 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def few_tasks(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+@pytest.fixture
+def calls(tmp_path):
+    return fakes.Calls(tmp_path / "calls.jsonl")
+
+
 @pytest.fixture(params=["odd", "given"])
 def data_dir(request):
     """The made-up odd tables, run as if they were large, and then the given tables under default settings."""

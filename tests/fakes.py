@@ -1,15 +1,18 @@
 """In-process stand-ins for remote services. All their records, replies and secrets are made up for the tests."""
 
 import json
+import math
 import sys
 import time
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 from pyspark import TaskContext, cloudpickle
 
+from vivabench.sources.pacing import Clock
 from vivabench.sources.transport import Response
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,6 +57,51 @@ def record_service(calls, total, down_from=None, reports_total=True, empty_tries
     return transport
 
 
+def list_service(calls, records, sizes=None, down=(), reports_total=True):
+    """Serves a list, but not at the offsets ``down``. With ``sizes`` a page has one of those, whatever is asked for."""
+
+    def transport(request):
+        offset, limit = map(json.loads(request.body).get, ("offset", "limit"))
+        calls.note([offset, limit])
+        if offset in down:
+            raise ConnectionError(SECRET)
+        data = records[offset : offset + (sizes[offset % len(sizes)] if sizes else limit)]
+        return Response(200, json.dumps({"data": data, "meta": {"totalCount": len(records)} if reports_total else {}}))
+
+    return transport
+
+
+class FakeClock(Clock):
+    seconds = 0.0
+
+    def now(self):
+        return datetime.fromtimestamp(self.seconds, timezone.utc)
+
+    def monotonic(self):
+        return self.seconds
+
+    def sleep(self, seconds):
+        self.seconds += seconds
+
+
+class TokenBucket:
+    """Serves so many calls a second after a first burst, each in a millisecond, and may say when it will serve next."""
+
+    def __init__(self, clock, per_second, burst, says_when):
+        self.clock, self.per_second, self.burst, self.says_when = clock, per_second, burst, says_when
+        self.tokens, self.filled_at = burst, 0
+
+    def __call__(self, request):
+        self.clock.sleep(0.001)
+        self.tokens = min(self.burst, self.tokens + (self.clock.seconds - self.filled_at) * self.per_second)
+        self.filled_at = self.clock.seconds
+        if self.tokens >= 1:
+            self.tokens -= 1
+            return Response(200, "{}")
+        wait = math.ceil((1 - self.tokens) / self.per_second)
+        return Response(429, None, {"retry-after": str(wait)} if self.says_when else {})
+
+
 def lookup_services(calls):
     """Student 1 has data everywhere, 2 has no plan and needs a retry, 3 is unknown, and 4 is never reachable."""
     subject = {"reconocimientos": None, "numeroMatriculas": 1, "convocatorias": [{"anyoAcademico": "2025-2026"}]}
@@ -134,6 +182,29 @@ class SlowChat(EchoingChat):
         return super().receive(timeout) if wait <= timeout else None
 
 
+class CrowdedChat(EchoingChat):
+    """Notes when it opens and closes, and gives no reply until so many conversations have been opened."""
+
+    def __init__(self, calls, doors, crowd):
+        super().__init__(calls)
+        self.doors, self.crowd = doors, crowd
+
+    def open(self):
+        self.doors.note(1)
+        return super().open()
+
+    def receive(self, timeout):
+        until = time.monotonic() + timeout
+        while self.doors.made().count(1) < self.crowd:
+            if time.monotonic() > until:
+                return None
+            time.sleep(0.05)
+        return super().receive(timeout)
+
+    def close(self):
+        self.doors.note(-1)
+
+
 def throttling_host(calls):
     def transport(request):
         calls.note(request.service)

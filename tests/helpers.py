@@ -3,6 +3,8 @@
 import json
 import math
 import os
+from collections import Counter
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
@@ -63,9 +65,36 @@ def load_tables(data_dir):
     return {name: [SimpleNamespace(**row) for row in plain_rows(table)] for name, table in tables.items()}
 
 
+@contextmanager
+def task_totals(spark, folder):
+    """The ``rows_read`` and ``shuffled_bytes`` of a block's tasks, from an event log that is kept in a new folder."""
+    jvm, context, totals = spark._jvm, spark._jsc.sc(), Counter()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder.mkdir()
+    place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, conf, context.hadoopConfiguration())
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            totals["rows_read"] += metrics["Input Metrics"]["Records Read"]
+            totals["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 def tuples(result):
     rows = plain_rows(result if isinstance(result, pa.Table) else result.toArrow())
-    return [tuple(json.loads(v) if name in _JSON_COLUMNS else v for name, v in row.items()) for row in rows]
+    return [tuple(_plain(*column) for column in row.items()) for row in rows]
+
+
+def _plain(name, value):
+    return json.loads(value) if name in _JSON_COLUMNS and isinstance(value, str) else value
 
 
 def assert_same_rows(result, expected):

@@ -4,6 +4,7 @@ from vivabench.functions.sql import one_of
 
 # Statuses after which the same request may well succeed.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
+TOO_MANY_REQUESTS = 429
 
 # The error of a live call that ended on a redirect. Such a call has failed, whatever its status says.
 UNFOLLOWED_REDIRECT = "UnfollowedRedirect"

@@ -66,7 +66,7 @@ def run_calls(
     services: Sequence[Service] = ALL_SERVICES,
 ) -> DataFrame:
     """How each call ends after its retries, failures included. Only live services need ``students`` and ``as_of``."""
-    retries = source.policy.retries if isinstance(source, LookupServices) else LOOKUP_RETRIES
+    retries = None if isinstance(source, LookupServices) else LOOKUP_RETRIES
     return call_outcomes(response_log(source, students, as_of, services), retries)
 
 

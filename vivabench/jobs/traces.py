@@ -1,6 +1,6 @@
 """Exporting the trace observations that saved filters and searches select."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +20,13 @@ class Download:
 
 
 def download_searches(searches: DataFrame, service: TraceService, output: str | Folder) -> Download:
-    """Publish the observations with an id that each search finds. A broken search keeps the pages before its break."""
-    found = service.search(searches)
+    """Publish the observations with an id that each search finds. A broken search keeps the pages before its break.
+
+    Pages are kept in ``output/pages`` unless the service names a log, so a rerun repeats no finished page. Use a new
+    output to search anew.
+    """
+    log = Folder(searches.sparkSession, output) / "pages"
+    found = replace(service, log_path=service.log_path or log.path).search(searches)
     observations = found.observations.where("observation_id IS NOT NULL")
     with Output(searches.sparkSession, output).publish() as run:
         return Download(run, *write_tables(run, observations=observations, broken=found.broken))

@@ -4,19 +4,30 @@ import json
 from operator import itemgetter
 
 from vivabench.models.inference import TextModel
-from vivabench.sources.calls import CallPolicy
-from vivabench.sources.transport import FetchError, Request, Transport, send
+from vivabench.models.windows import Windows
+from vivabench.sources.pacing import CallPolicy
+from vivabench.sources.transport import FetchError, Request, Throttled, Transport, send
 
 # The statuses with which a service blames what it was sent.
 _INPUT_REFUSED = (400, 413, 422)
 
+# What a text and a request may weigh unless the caller says otherwise. Windows overlap by a tenth.
+MAX_TEXT_BYTES = 8000
+MAX_BATCH_BYTES = 250_000
+
 
 class InputRefused(ValueError):
     """A model will not take one of the texts."""
 
 
 def hosted_embedder(
-    transport: Transport, url: str, model: str, batch_size: int = 64, policy: CallPolicy = CallPolicy()
+    transport: Transport,
+    url: str,
+    model: str,
+    batch_size: int = 64,
+    policy: CallPolicy = CallPolicy(),
+    text_bytes: int = MAX_TEXT_BYTES,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> TextModel:
     """An embedding endpoint. Its credential is the transport's for the service 'embeddings'."""
 
@@ -24,11 +35,18 @@ def hosted_embedder(
         answer = _post(transport, "embeddings", url, {"model": model, "input": texts}, policy)
         return [item["embedding"] for item in sorted(answer["data"], key=itemgetter("index"))]
 
-    return TextModel(model, embed, batch_size, policy)
+    windows = Windows(text_bytes, text_bytes // 10)
+    return TextModel(model, embed, batch_size, policy, batch_bytes=batch_bytes, windows=windows)
 
 
 def hosted_scorer(
-    transport: Transport, url: str, model: str, batch_size: int = 16, policy: CallPolicy = CallPolicy()
+    transport: Transport,
+    url: str,
+    model: str,
+    batch_size: int = 16,
+    policy: CallPolicy = CallPolicy(),
+    text_bytes: int = MAX_TEXT_BYTES,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> TextModel:
     """A completion endpoint, service 'completions', made to echo each text with its tokens' log-probabilities.
 
@@ -40,13 +58,16 @@ def hosted_scorer(
         choices = sorted(_post(transport, "completions", url, body, policy)["choices"], key=itemgetter("index"))
         return [[value for value in choice["logprobs"]["token_logprobs"] if value is not None] for choice in choices]
 
-    return TextModel(model, score, batch_size, policy)
+    windows = Windows(text_bytes, text_bytes // 10, per_token=True)
+    return TextModel(model, score, batch_size, policy, batch_bytes=batch_bytes, windows=windows)
 
 
 def _post(transport: Transport, service: str, url: str, body: dict, policy: CallPolicy) -> dict:
     response = send(transport, Request(service, "POST", url, json.dumps(body), "Authorization", policy.timeout))
     if response.status in _INPUT_REFUSED:
         raise InputRefused(f"The {service} service answered {response.status}.")
+    if response.throttles(now := policy.clock.now()):
+        raise Throttled(response.retry_after(now))
     if response.status != 200:
         raise FetchError(f"The {service} service answered {response.status}.")
     try:

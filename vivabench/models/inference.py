@@ -1,6 +1,5 @@
 """Running a text model over a table: once per different text, with the results kept for later runs."""
 
-import itertools
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -9,15 +8,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from vivabench.functions.sql import listed
-from vivabench.functions.statuses import RETRY_STATUSES
+from vivabench.functions.statuses import RETRY_STATUSES, TOO_MANY_REQUESTS
 from vivabench.functions.text import fingerprint
+from vivabench.models.windows import Windows
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import latest
 from vivabench.operators.samples import TEXT_FIELDS
 from vivabench.operators.skew import salted_join
-from vivabench.sources.calls import CallPolicy, Pacer, map_rows, waves
-from vivabench.sources.transport import FetchError, MissingCredential
-from vivabench.storage import Folder, together
+from vivabench.sources.calls import map_rows, waves
+from vivabench.sources.pacing import CallPolicy, Pacer
+from vivabench.sources.transport import FetchError, MissingCredential, Throttled
+from vivabench.storage import Folder, materialize_counting, together
 
 _STORE_SCHEMA = "text_key BINARY, numbers ARRAY<DOUBLE>, error_text STRING"
 
@@ -27,7 +28,8 @@ class TextModel:
     """A function from a batch of texts to one list of numbers each, such as embeddings or token log-probabilities.
 
     Results are stored under ``name``, so a model that changes needs a new name. The errors in ``outages`` say that the
-    service is down or throttling; any other is blamed on a text of the batch.
+    service is down or throttling; any other is blamed on a text of the batch. A batch has at most ``batch_size``
+    texts and, unless it is one text, ``batch_bytes``. A model with a limit on each text names its ``windows``.
     """
 
     name: str
@@ -35,6 +37,8 @@ class TextModel:
     batch_size: int = 64
     policy: CallPolicy = CallPolicy()
     outages: tuple[type[Exception], ...] = (FetchError, OSError)
+    batch_bytes: int = 1 << 20
+    windows: Windows | None = None
 
     def results(self, store: Folder) -> DataFrame:
         """What the model has returned so far, by text fingerprint. A failed call has an ``error_text``."""
@@ -42,6 +46,17 @@ class TextModel:
 
     def run(self, texts: DataFrame, store: Folder) -> DataFrame:
         """Call the model for each different ``text`` without a result; return each text's result or its error."""
+        if not self.windows:
+            return self._run_whole(texts, store)
+        texts, is_long = texts.select("text"), f"(octet_length(text) > {self.windows.max_bytes}) IS TRUE"
+        pieces, counts = materialize_counting(self.windows.pieces(texts.where(is_long)), pieces="1")
+        if not counts["pieces"]:
+            return self._run_whole(texts, store)
+        results = self._run_whole(texts.where(f"NOT {is_long}").union(pieces.select("text")), store)
+        wholes = pieces.selectExpr("whole_key AS text_key")
+        return results.join(wholes, "text_key", "left_anti").union(self.windows.pool(pieces, results))
+
+    def _run_whole(self, texts: DataFrame, store: Folder) -> DataFrame:
         known = self.results(store).where("error_text IS NULL")
         distinct = texts.selectExpr("text").distinct().selectExpr(f"{fingerprint('text')} AS text_key", "text")
         for wave in waves(distinct.join(known, "text_key", "left_anti"), ["text_key"], self.policy):
@@ -54,8 +69,15 @@ class TextModel:
         return store / f"model-{quote(self.name, safe='')}"
 
     def _call_in_batches(self, rows: Iterator[dict]) -> Iterator[dict]:
-        pacer = Pacer(self.policy)
-        while batch := list(itertools.islice(rows, self.batch_size)):
+        pacer, batch, size = Pacer(self.policy), [], 0
+        for row in rows:
+            text_bytes = len((row["text"] or "").encode())
+            if batch and (len(batch) == self.batch_size or size + text_bytes > self.batch_bytes):
+                yield from self._call_batch(batch, pacer)
+                batch, size = [], 0
+            batch.append(row)
+            size += text_bytes
+        if batch:
             yield from self._call_batch(batch, pacer)
 
     def _call_batch(self, batch: list[dict], pacer: Pacer) -> list[dict]:
@@ -63,12 +85,15 @@ class TextModel:
         for _ in pacer.tries():
             try:
                 results = zip(batch, self.call([row["text"] for row in batch]), strict=True)
+                pacer.served()
                 return [{**row, "numbers": np.asarray(numbers, np.float64).ravel()} for row, numbers in results]
             except MissingCredential:
                 raise
             except Exception as error:
-                error_text = type(error).__name__
-                if isinstance(error, self.outages) or getattr(error, "status_code", None) in RETRY_STATUSES:
+                error_text, status = type(error).__name__, getattr(error, "status_code", None)
+                if isinstance(error, Throttled) or status == TOO_MANY_REQUESTS:
+                    pacer.throttled(getattr(error, "retry_after", None))
+                if isinstance(error, (Throttled, *self.outages)) or status in RETRY_STATUSES:
                     continue
             if len(batch) == 1:
                 break

@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from vivabench.models.inference import TextModel
-from vivabench.sources.calls import CallPolicy
+from vivabench.sources.pacing import CallPolicy
 
 DIMENSIONS = 32
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vivabench.functions.statuses import retryable, succeeded
+from vivabench.functions.statuses import TOO_MANY_REQUESTS, UNFOLLOWED_REDIRECT, retryable, succeeded
 from vivabench.functions.times import utc_date
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
@@ -14,21 +14,22 @@ LOOKUP_RETRIES = 2
 
 ERROR_COUNTS = {
     "failures": f"count_if(NOT {succeeded('http_status')})",
-    "throttled": "count_if(http_status = 429)",
+    "throttled": f"count_if(http_status = {TOO_MANY_REQUESTS})",
 }
 
 
-def call_outcomes(responses: DataFrame, retries: int = LOOKUP_RETRIES) -> DataFrame:
+def call_outcomes(responses: DataFrame, retries: int | None = LOOKUP_RETRIES) -> DataFrame:
     """One row per call: the reply on which a client with that many retries ends, and its ``outcome``.
 
-    That is 'ok', 'http_error' for a final refusal, or 'gave_up' if the last try was still worth repeating.
+    That is 'ok', 'http_error' for a final refusal, or 'gave_up' if the last try was still worth repeating. With
+    None for ``retries`` every logged try counts.
     """
     if HotKeys.find(responses, ["response_id"]):
         responses = responses.distinct()
     # A dense rank gives copies the same number, and Spark cuts each call to its first tries before the shuffle.
     tries = responses.selectExpr(
         "*", "dense_rank() OVER (PARTITION BY call_id ORDER BY attempt, response_id) AS tries"
-    ).where(f"tries <= {retries + 1}")
+    ).where("true" if retries is None else f"tries <= {retries + 1}")
     again, ok = retryable("http_status"), succeeded("http_status")
     return first_rows(tries, ["call_id"], [again, f"IF({again}, -tries, tries)"], 1, "_rank").selectExpr(
         "call_id",
@@ -43,6 +44,28 @@ def call_outcomes(responses: DataFrame, retries: int = LOOKUP_RETRIES) -> DataFr
     )
 
 
+def failed_calls(tries: DataFrame) -> DataFrame:
+    """From a log with waits, the last try of each call that did not succeed, with its status and error."""
+    last_tries = tries.where("due_wait_s IS NULL")
+    failed = last_tries.where(f"NOT {succeeded('http_status')} OR error_text = '{UNFOLLOWED_REDIRECT}'")
+    return failed.selectExpr("call_id", "category", "student_id", "attempt AS tries", "http_status", "error_text")
+
+
+def throttling_report(tries: DataFrame) -> DataFrame:
+    """From a log with waits, per service: how often it throttled, the seconds that took, and the calls that it cost."""
+    is_throttled = f"(http_status = {TOO_MANY_REQUESTS} OR retry_after_s IS NOT NULL)"
+    return summarize(
+        tries,
+        ["category"],
+        calls="count_if(attempt = 1)",
+        tries="count(1)",
+        throttled=f"count_if({is_throttled})",
+        lost_to_throttling=f"count_if({is_throttled} AND due_wait_s IS NULL)",
+        longest_asked_s="max(retry_after_s)",
+        waited_s="sum(waited_s)",
+    )
+
+
 def daily_health(responses: DataFrame) -> DataFrame:
     """Load, retries, failures and exact latency figures per service and UTC day."""
     day = ["category", "request_date"]

@@ -6,8 +6,8 @@ its own calls, which makes them at-least-once; keep speculative execution off fo
 """
 
 import itertools
-import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vivabench.functions.sql import listed
+from vivabench.sources.pacing import CallPolicy
 from vivabench.storage import Folder, materialize_counting, scratch
 
 Work = Callable[[Iterator[dict]], Iterator[dict]]
@@ -26,45 +27,6 @@ Work = Callable[[Iterator[dict]], Iterator[dict]]
 _MAX_TASKS = 1 << 20
 
 
-@dataclass(frozen=True)
-class CallPolicy:
-    """How hard a service may be pressed.
-
-    ``rate`` is in calls per second over the whole cluster, and ``concurrency`` the number of calling tasks (None
-    leaves it to Spark). The wait before a retry starts at ``backoff`` seconds and doubles. Results are stored after
-    about every ``wave_size`` calls, which is what a stopped job can lose (None stores once, at the end).
-    """
-
-    timeout: float = 30.0
-    retries: int = 2
-    backoff: float = 1.0
-    rate: float | None = None
-    concurrency: int | None = 8
-    wave_size: int | None = 100_000
-
-    def __post_init__(self):
-        if self.rate and not self.concurrency:
-            raise ValueError("A rate can only be shared among a fixed number of tasks; set concurrency too.")
-
-
-class Pacer:
-    """One task's share of a policy's rate, and its waits between tries."""
-
-    def __init__(self, policy: CallPolicy):
-        self._policy = policy
-        self._interval = policy.concurrency / policy.rate if policy.rate else 0.0
-        self._next_call = 0.0
-
-    def tries(self) -> Iterator[int]:
-        """The numbers of a call's tries, from 1, each given when that try is due."""
-        for attempt in range(1, self._policy.retries + 2):
-            backoff = self._policy.backoff * 2 ** (attempt - 2) if attempt > 1 else 0.0
-            if (wait := max(backoff, self._next_call - time.monotonic())) > 0:
-                time.sleep(wait)
-            self._next_call = time.monotonic() + self._interval
-            yield attempt
-
-
 def waves(pending: DataFrame, keys: Sequence[str], policy: CallPolicy) -> Iterator[DataFrame]:
     """Cut pending calls into waves, each spread over the policy's tasks. Rows with equal keys stay together."""
 
@@ -98,6 +60,23 @@ def map_rows(calls: DataFrame, work: Work, schema: str, batch_rows: int = 256) -
     return calls.mapInArrow(run, result_schema)
 
 
+def overlapped(call: Callable, items: Iterable, width: int) -> Iterator:
+    """The result of a waiting ``call`` for each item, as they finish. At most ``width`` are under way at a time."""
+    with ThreadPoolExecutor(width) as pool:
+        under_way = set()
+        for item in items:
+            under_way.add(pool.submit(call, item))
+            if len(under_way) == width:
+                finished, under_way = wait(under_way, return_when=FIRST_COMPLETED)
+                yield from (result.result() for result in finished)
+        yield from (result.result() for result in as_completed(under_way))
+
+
+def share_of_this_task(total: int, tasks: int) -> int:
+    """This task's part of a number that is dealt out evenly to so many tasks."""
+    return total // tasks + (TaskContext.get().partitionId() < total % tasks)
+
+
 @dataclass(frozen=True)
 class IdRange:
     """The ids from ``first`` on, which no stored row of a log has."""

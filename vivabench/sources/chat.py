@@ -22,7 +22,8 @@ from vivabench.operators.messages import OPEN_OK, SEND_OK, TOKEN_OK, envelope, i
 from vivabench.operators.ordering import latest
 from vivabench.operators.replies import ISOLATED, REPLY_DEADLINE
 from vivabench.operators.skew import salted_join
-from vivabench.sources.calls import CallPolicy, IdRange, ids_for_this_task, map_rows, waves
+from vivabench.sources.calls import IdRange, ids_for_this_task, map_rows, overlapped, share_of_this_task, waves
+from vivabench.sources.pacing import CallPolicy
 from vivabench.sources.tables import SCHEMAS
 from vivabench.storage import Folder, empty_table
 
@@ -101,17 +102,26 @@ class ChatClient(Protocol):
 
 @dataclass(frozen=True)
 class LiveAssistant:
-    """A running assistant. ``connect`` is called on an executor, once for each conversation."""
+    """A running assistant. ``connect`` is called on an executor, once for each conversation and from several threads.
 
-    connect: Callable[[], ChatClient]
+    It gets the columns of the conversation's first question that ``connect_with`` names, as keywords. A service that
+    issues its tokens per student needs the ``student_id``, for one.
+    """
+
+    connect: Callable[..., ChatClient]
     sender_id: str
     release_no: int
     deadline: float = REPLY_DEADLINE
     wave_size: int | None = 10_000
+    connect_with: tuple[str, ...] = ()
 
     def ask_isolated(self, questions: DataFrame, log: ChatLog, concurrency: int = CONCURRENCY) -> None:
-        """Ask each question in a fresh conversation, and listen until the first reply or the deadline."""
-        self._ask(questions, log, concurrency, _Mode("isolated", ("script", "turn"), self.deadline))
+        """Ask each question in a fresh conversation, and listen until the first reply or the deadline.
+
+        Waiting takes no core, so each task keeps its share of the ``concurrency`` conversations open.
+        """
+        tasks = concurrency and min(concurrency, questions.sparkSession.sparkContext.defaultParallelism)
+        self._ask(questions, log, concurrency, tasks, _Mode("isolated", ("script", "turn"), self.deadline))
 
     def ask_in_sessions(
         self, questions: DataFrame, log: ChatLog, concurrency: int = CONCURRENCY, pause: float = SESSION_PAUSE
@@ -120,13 +130,13 @@ class LiveAssistant:
 
         A script has to be sent one question after another, but it streams through its task and is never held whole.
         """
-        self._ask(questions, log, concurrency, _Mode("session", ("script",), self.deadline, pause))
+        self._ask(questions, log, concurrency, concurrency, _Mode("session", ("script",), self.deadline, pause))
 
-    def _ask(self, questions: DataFrame, log: ChatLog, concurrency: int, mode: "_Mode") -> None:
+    def _ask(self, questions: DataFrame, log: ChatLog, concurrency: int, tasks: int, mode: "_Mode") -> None:
         optional = empty_table(questions.sparkSession, "question_id BIGINT, student_id STRING")
         pending = questions.where("question IS NOT NULL").unionByName(optional, allowMissingColumns=True)
         pending = pending.selectExpr(*QUESTION_KEY, *optional.columns)
-        policy = CallPolicy(concurrency=concurrency, wave_size=self.wave_size)
+        policy = CallPolicy(concurrency=tasks, wave_size=self.wave_size)
         ids = IdRange.after(log.folder, "message_id", "frame_id")
         for wave in waves(pending, mode.conversation_key, policy):
             drafts = (
@@ -134,7 +144,20 @@ class LiveAssistant:
                 .selectExpr("*", f"{literal(self.sender_id)} AS sender_id", f"{self.release_no} AS release_no")
                 .selectExpr("*", f"'{mode.name}' AS ask_mode", f"{envelope(literal(''), literal(''))} AS draft")
             )
-            ids = ids.append(map_rows(drafts, partial(_converse, self.connect, mode, ids.first), _LOG_SCHEMA), ["kind"])
+            converse = partial(self._converse, mode, concurrency or 1, tasks or 1, ids.first)
+            ids = ids.append(map_rows(drafts, converse, _LOG_SCHEMA), ["kind"])
+
+    def _converse(
+        self, mode: "_Mode", concurrency: int, tasks: int, first_id: int, drafts: Iterator[dict]
+    ) -> Iterator[dict]:
+        new_ids, width = ids_for_this_task(first_id), share_of_this_task(concurrency, tasks)
+        scripts = (script for _, script in itertools.groupby(drafts, itemgetter(*mode.conversation_key)))
+        if width == 1:
+            conversations = (_conversation(self, mode, script) for script in scripts)
+        else:
+            conversations = overlapped(lambda script: [*_conversation(self, mode, script)], map(list, scripts), width)
+        for row in itertools.chain.from_iterable(conversations):
+            yield {**row, f"{row['kind']}_id": next(new_ids)}
 
 
 @dataclass(frozen=True)
@@ -147,24 +170,18 @@ class _Mode:
     pause: float | None = None
 
 
-def _converse(connect: Callable[[], ChatClient], mode: _Mode, first_id: int, drafts: Iterator[dict]) -> Iterator[dict]:
-    new_ids = ids_for_this_task(first_id)
-    for _, script in itertools.groupby(drafts, itemgetter(*mode.conversation_key)):
-        for row in _conversation(connect, mode, script):
-            yield {**row, f"{row['kind']}_id": next(new_ids)}
-
-
-def _conversation(connect: Callable[[], ChatClient], mode: _Mode, script: Iterable[dict]) -> Iterator[dict]:
+def _conversation(assistant: LiveAssistant, mode: _Mode, script: Iterable[dict]) -> Iterator[dict]:
     """The log rows of one conversation. A step that fails is recorded and spoils no other conversation."""
     client, opening, listener = None, {}, _Listener(mode)
+    first = next(script := iter(script))
     try:
-        client = connect()
+        client = assistant.connect(**{column: first[column] for column in assistant.connect_with})
         opening["token_status"] = client.token()
         if opening["token_status"] == TOKEN_OK:
             opening["open_status"], opening["conversation_id"] = client.open()
     except Exception as error:
         opening["error_text"] = type(error).__name__
-    for question, following in itertools.pairwise(itertools.chain(script, [None])):
+    for question, following in itertools.pairwise(itertools.chain([first], script, [None])):
         message = {**question, **opening, "kind": "message", "sent_at": datetime.now(timezone.utc)}
         if message.get("open_status") == OPEN_OK and message["conversation_id"] is not None:
             try:

@@ -8,15 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.operators.lookups import PLAN_CATEGORY, backlog, current_responses, needing_a_plan
+from vivabench.operators.ordering import first_rows
 from vivabench.operators.service_health import LOOKUP_RETRIES
 from vivabench.operators.service_requests import endpoints_of, render_requests
 from vivabench.operators.services import Endpoint, Service
-from vivabench.sources.calls import CallPolicy, IdRange, Pacer, ids_for_this_task, map_rows, waves
+from vivabench.sources.calls import IdRange, ids_for_this_task, map_rows, waves
+from vivabench.sources.pacing import CallPolicy, Pacer
 from vivabench.sources.tables import SCHEMAS
 from vivabench.sources.transport import Request, Transport, attempts
-from vivabench.storage import Folder
+from vivabench.storage import Folder, empty_table
 
-_LOG_SCHEMA = SCHEMAS["service_responses"]
+LOOKUP_POLICY = CallPolicy(retries=LOOKUP_RETRIES)
+
+_LOG_SCHEMA = f"{SCHEMAS['service_responses']}, waited_s DOUBLE, retry_after_s DOUBLE, due_wait_s DOUBLE"
+_REQUEST = ("category", "http_method", "url", "request_body", "auth_header")
+_OPTIONAL = "request_body STRING, auth_header STRING, student_id STRING, plan_id STRING, max_tries INT"
 
 
 @dataclass(frozen=True)
@@ -26,11 +32,11 @@ class LookupServices:
     transport: Transport
     catalog: dict[str, Endpoint]
     log_path: str
-    policy: CallPolicy = CallPolicy(retries=LOOKUP_RETRIES)
+    policy: CallPolicy = LOOKUP_POLICY
     max_age: timedelta | None = None
 
     def log(self, spark: SparkSession) -> DataFrame:
-        """Every try made so far, in the schema of ``service_responses``."""
+        """Every try made so far, in the schema of ``service_responses`` and with the waits around it."""
         return Folder(spark, self.log_path).read(_LOG_SCHEMA)
 
     def refresh(self, students: DataFrame, services: Sequence[Service], as_of: datetime) -> DataFrame:
@@ -52,18 +58,37 @@ class LookupServices:
         lookups = pending.selectExpr("category", "student_id", "plan_id", "plan_json")
         for wave in waves(lookups, ["category", "student_id"], self.policy):
             requests = render_requests(wave, endpoints or self.catalog, as_of)
-            ids = ids.append(map_rows(requests, partial(self._call, ids.first), _LOG_SCHEMA))
+            ids = ids.append(map_rows(requests, partial(_call, self.transport, self.policy, ids.first), _LOG_SCHEMA))
 
     def _backlog(self, students: DataFrame, services: Sequence[Service], as_of: datetime) -> DataFrame:
         return backlog(current_responses(students, self.log(students.sparkSession), services), as_of, self.max_age)
 
-    def _call(self, first_id: int, lookups: Iterator[dict]) -> Iterator[dict]:
-        pacer, new_ids = Pacer(self.policy), ids_for_this_task(first_id)
-        for lookup in lookups:
-            parts = (lookup[name] for name in ("category", "http_method", "url", "request_body", "auth_header"))
-            call_id = next(new_ids)
-            for attempt in attempts(self.transport, Request(*parts, self.policy.timeout), pacer):
-                yield {**lookup, **attempt, "call_id": call_id, "response_id": next(new_ids)}
+
+def make_calls(requests: DataFrame, transport: Transport, log: Folder, policy: CallPolicy = LOOKUP_POLICY) -> DataFrame:
+    """Make the requests whose ``call_id`` the log does not have yet, each once, and return the log of all tries.
+
+    A request has a ``call_id``, ``category``, ``http_method`` and ``url``. It may have a ``request_body``, an
+    ``auth_header``, a ``student_id`` and ``plan_id`` for the log, and ``max_tries`` if it must not be repeated freely.
+    A call's tries are stored together, so one that is in the log is finished.
+    """
+    optional = empty_table(log.spark, _OPTIONAL)
+    call_id = "coalesce(BIGINT(call_id), raise_error('Every request needs a call_id.')) AS call_id"
+    requests = requests.unionByName(optional, allowMissingColumns=True)
+    requests = requests.selectExpr(call_id, *dict.fromkeys([*_REQUEST, *optional.columns]))
+    pending = first_rows(requests, ["call_id"], _REQUEST, 1, "_rank")
+    pending = pending.join(log.read(_LOG_SCHEMA).where("attempt = 1"), "call_id", "left_anti")
+    ids = IdRange.after(log, "response_id")
+    for wave in waves(pending, ["call_id"], policy):
+        ids = ids.append(map_rows(wave, partial(_call, transport, policy, ids.first), _LOG_SCHEMA))
+    return log.read(_LOG_SCHEMA)
+
+
+def _call(transport: Transport, policy: CallPolicy, first_id: int, lookups: Iterator[dict]) -> Iterator[dict]:
+    pacer, new_ids = Pacer(policy), ids_for_this_task(first_id)
+    for lookup in lookups:
+        request, call_id = Request(*map(lookup.get, _REQUEST), policy.timeout), next(new_ids)
+        for attempt in attempts(transport, request, pacer, max_tries=lookup.get("max_tries")):
+            yield {"call_id": call_id, **lookup, **attempt, "response_id": next(new_ids)}
 
 
 def _plan_endpoint(dependent: Sequence[Endpoint]) -> Endpoint:

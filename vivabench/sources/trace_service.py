@@ -10,13 +10,16 @@ from vivabench.functions.statuses import succeeded
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import latest
 from vivabench.operators.skew import salted_join
-from vivabench.sources.calls import CallPolicy, Pacer, map_rows, waves
+from vivabench.sources.calls import IdRange, map_rows, waves
+from vivabench.sources.pacing import CallPolicy, Pacer
 from vivabench.sources.transport import Request, Transport, attempts
-from vivabench.storage import materialize_counting, scratch
+from vivabench.storage import Folder, materialize, materialize_counting, scratch
 
 _FETCHED = """search_id BIGINT, query STRING, page_no INT, http_status INT, error_text STRING, reply_id STRING,
     body STRING"""
-_PAGES = f"{_FETCHED}, size INT, total_pages BIGINT"
+_PAGES = f"{_FETCHED}, size INT, total_pages BIGINT, run_no BIGINT"
+_GOES_ON = "size > 0 AND total_pages > page_no"
+_SEARCH = ["search_id", "query"]
 
 # A round reaches at most this many times as far as the one before, so a wild page total costs few calls.
 _REACH = 32
@@ -65,7 +68,8 @@ class Searched:
 class TraceService:
     """A service that answers ``GET url?query&page=n`` with ``{"data": [...], "meta": {"totalPages": n}}``.
 
-    ``reply_header`` is the header in which it names each reply, if it does.
+    ``reply_header`` is the header in which it names each reply, if it does. With a ``log_path`` the pages are kept
+    there, and a rerun takes up each search where it stood: it fetches only pages that are missing or were bad.
     """
 
     transport: Transport
@@ -73,6 +77,7 @@ class TraceService:
     policy: CallPolicy = CallPolicy(wave_size=None)
     auth_header: str = "Authorization"
     reply_header: str = "x-request-id"
+    log_path: str | None = None
 
     def search(self, searches: DataFrame) -> Searched:
         """Run searches, each a ``search_id`` and a URL ``query``. One that breaks stops no other.
@@ -80,17 +85,24 @@ class TraceService:
         A search goes on while its pages hold data and report a total beyond themselves. The pages that a total
         promises are fetched side by side, so a long search is spread over the tasks.
         """
-        log = scratch(searches.sparkSession) / "pages"
-        pending = searches.selectExpr("search_id", "query", "1 AS page_no").distinct()
+        spark, searches = searches.sparkSession, searches.select(_SEARCH).distinct()
+        log = Folder(spark, self.log_path) if self.log_path else scratch(spark) / "pages"
+        run_no = IdRange.after(log, "run_no").first
+        searches = materialize(searches) if run_no > 1 else searches
+
+        def logged() -> DataFrame:
+            rows = log.read(_PAGES).where(f"size IS NOT NULL OR run_no = {run_no}")
+            return salted_join(rows, searches, _SEARCH, "left_semi", spread_by=["page_no"]) if run_no > 1 else rows
+
+        pending = _outstanding(searches, logged()) if run_no > 1 else searches.selectExpr("*", "1 AS page_no")
         page = "struct(page_no, size, total_pages, query, http_status, error_text)"
-        goes_on = "size > 0 AND total_pages > page_no"
         while True:
             for wave in waves(pending, ["search_id", "page_no"], self.policy):
                 fetched = map_rows(wave, self._fetch_pages, _FETCHED, batch_rows=16)
                 facts = f"{DOCUMENT['data'].length} AS size", f"{DOCUMENT['meta']['totalPages'].integer} AS total_pages"
                 parsed = parse_json(fetched, f"IF({succeeded('http_status')}, body, NULL)")
-                log.append(parsed.selectExpr(*fetched.columns, *facts))
-            pages, stop = log.read(_PAGES), f"min(IF({goes_on}, NULL, {page}))"
+                log.append(parsed.selectExpr(*fetched.columns, *facts, f"{run_no}L AS run_no"))
+            pages, stop = logged(), f"min(IF({_GOES_ON}, NULL, {page}))"
             last_page = f"coalesce({stop}, max({page}))"
             ends = summarize(pages, ["search_id"], last_page=last_page, is_open=f"{stop} IS NULL")
             ends, counts = materialize_counting(ends, open="is_open")
@@ -100,10 +112,21 @@ class TraceService:
             further = f"explode(sequence(last_page.page_no + 1, {reach})) AS page_no"
             pending = ends.where("is_open").selectExpr("search_id", "last_page.query", further)
 
+    def fetch_page(self, query: str, page_no: int, pacer: Pacer) -> dict:
+        """The log row of the last try at a page."""
+        url = f"{self.url}?{query}{'&' if query else ''}page={page_no}"
+        request = Request("traces", "GET", url, None, self.auth_header, self.policy.timeout)
+        *_, last_try = attempts(self.transport, request, pacer)
+        return {**last_try, "reply_id": last_try["headers"].get(self.reply_header)}
+
     def _fetch_pages(self, pages: Iterator[dict]) -> Iterator[dict]:
         pacer = Pacer(self.policy)
-        for page in pages:
-            url = f"{self.url}?{page['query']}{'&' if page['query'] else ''}page={page['page_no']}"
-            request = Request("traces", "GET", url, None, self.auth_header, self.policy.timeout)
-            *_, last_try = attempts(self.transport, request, pacer)
-            yield {**page, **last_try, "reply_id": last_try["headers"].get(self.reply_header)}
+        return ({**page, **self.fetch_page(page["query"], page["page_no"], pacer)} for page in pages)
+
+
+def _outstanding(searches: DataFrame, finished: DataFrame) -> DataFrame:
+    """The pages that are missing before each search's cursor, which is its end or else its furthest finished page."""
+    cursors = summarize(finished, _SEARCH, cursor=f"coalesce(min(IF({_GOES_ON}, NULL, page_no)), max(page_no))")
+    pages = "explode(sequence(1, coalesce(cursor, 1))) AS page_no"
+    wanted = searches.join(cursors, _SEARCH, "left").selectExpr(*_SEARCH, pages)
+    return wanted.join(finished, [*_SEARCH, "page_no"], "left_anti")

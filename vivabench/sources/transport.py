@@ -2,14 +2,16 @@
 
 import base64
 import os
-import time
+import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime, timezone
+from datetime import datetime
+from email.utils import parsedate_to_datetime
 from urllib.parse import urljoin, urlsplit
 
-from vivabench.functions.statuses import RETRY_STATUSES, UNFOLLOWED_REDIRECT
-from vivabench.sources.calls import Pacer
+from vivabench.functions.sql import in_utc
+from vivabench.functions.statuses import RETRY_STATUSES, TOO_MANY_REQUESTS, UNFOLLOWED_REDIRECT
+from vivabench.sources.pacing import Pacer
 
 _REDIRECTS = (301, 302, 303, 307, 308)
 _SEE_OTHER = 303
@@ -37,6 +39,22 @@ class Response:
     body: str | None
     headers: Mapping[str, str] = field(default_factory=dict)
 
+    def retry_after(self, now: datetime) -> float | None:
+        """The seconds that a Retry-After header asks for, if the status allows a retry and the header can be read.
+
+        A date is measured from the answer's own Date header, so clocks that differ do no harm, or else from ``now``.
+        """
+        asked = self.headers.get("retry-after", "").strip() if self.status in RETRY_STATUSES else ""
+        if re.fullmatch(r"[0-9]+(\.[0-9]+)?", asked):
+            return float(asked)
+        if until := _http_date(asked):
+            return max((until - (_http_date(self.headers.get("date", "")) or now)).total_seconds(), 0.0)
+        return None
+
+    def throttles(self, now: datetime) -> bool:
+        """Whether the service wants fewer calls, as opposed to having failed."""
+        return self.status == TOO_MANY_REQUESTS or self.retry_after(now) is not None
+
 
 Transport = Callable[[Request], Response]
 
@@ -45,32 +63,50 @@ class FetchError(RuntimeError):
     """A service failed in a way that would leave a result incomplete."""
 
 
+class Throttled(FetchError):
+    """A service wants fewer calls, and may have said for how many seconds."""
+
+    def __init__(self, retry_after: float | None = None):
+        super().__init__("The service is throttling its callers.")
+        self.retry_after = retry_after
+
+
 class MissingCredential(RuntimeError):
     """The job is set up wrongly. No retry can help, so this is never taken for a failed call."""
 
 
 def attempts(
-    transport: Transport, request: Request, pacer: Pacer, is_false: Callable[[Response], bool] = lambda response: False
+    transport: Transport,
+    request: Request,
+    pacer: Pacer,
+    is_false: Callable[[Response], bool] = lambda response: False,
+    max_tries: int | None = None,
 ) -> Iterator[dict]:
-    """Try a request until it gets a final answer or the retries run out, giving one log row per try.
+    """Try a request until it gets a final answer or its tries run out, giving one log row per try.
 
     An exception counts as no connection. Only its class is logged, since its message could quote a credential.
-    ``is_false`` tells an answer that is worth another try in spite of its status.
+    ``is_false`` tells an answer that is worth another try in spite of its status. Each row says how long the task
+    ``waited_s`` before the try, the ``retry_after_s`` asked for, and the ``due_wait_s`` before the next try, which is
+    None on the last.
     """
-    for attempt in pacer.tries():
-        requested_at, started = datetime.now(timezone.utc), time.monotonic()
+    clock = pacer.policy.clock
+    for attempt in pacer.tries(request.service, max_tries):
+        row, started = {"attempt": attempt, "requested_at": clock.now(), "waited_s": pacer.waited}, clock.monotonic()
         try:
             response = send(transport, request)
-            error_text = UNFOLLOWED_REDIRECT if response.status in _REDIRECTS else None
-            outcome = {"http_status": response.status, "body": response.body, "headers": response.headers}
         except MissingCredential:
             raise
         except Exception as error:
-            response, error_text, outcome = None, type(error).__name__, {"http_status": None, "headers": {}}
-        timing = {"requested_at": requested_at, "latency_ms": round((time.monotonic() - started) * 1000)}
-        yield {"attempt": attempt, "error_text": error_text, **timing, **outcome}
-        if response and response.status not in RETRY_STATUSES and not is_false(response):
-            return
+            row |= {"http_status": None, "body": None, "headers": {}, "error_text": type(error).__name__}
+        else:
+            row |= {"http_status": response.status, "body": response.body, "headers": response.headers}
+            row["error_text"] = UNFOLLOWED_REDIRECT if response.status in _REDIRECTS else None
+            if response.status not in RETRY_STATUSES and not is_false(response):
+                pacer.served()
+            elif response.throttles(now := clock.now()):
+                row["retry_after_s"] = response.retry_after(now)
+                pacer.throttled(row["retry_after_s"])
+        yield {**row, "latency_ms": round((clock.monotonic() - started) * 1000), "due_wait_s": pacer.due_wait}
 
 
 def send(transport: Transport, request: Request) -> Response:
@@ -89,6 +125,13 @@ def send(transport: Transport, request: Request) -> Response:
     return response
 
 
+def _http_date(text: str) -> datetime | None:
+    try:
+        return in_utc(parsedate_to_datetime(text)) if text else None
+    except (ValueError, OverflowError):
+        return None
+
+
 def _origin(url: str) -> tuple:
     parts = urlsplit(url)
     return parts.scheme, parts.netloc.lower().removesuffix(f":{_DEFAULT_PORTS.get(parts.scheme)}")
