@@ -9,10 +9,11 @@ import time
 from collections import Counter
 from dataclasses import replace
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import PythonException
 
 from tests import fakes
 from tests.helpers import assert_same_rows, frame, tuples
@@ -29,26 +30,21 @@ from vivabench.operators.service_health import call_outcomes
 from vivabench.operators.services import ALL_SERVICES, LIBRARY_LOANS, Endpoint, Service
 from vivabench.plans.lookups import AS_OF
 from vivabench.sinks.workbooks import write_workbooks
-from vivabench.sources.calls import CallPolicy, IdRange, Pacer
+from vivabench.sources.calls import IdRange
 from vivabench.sources.chat import LiveAssistant
 from vivabench.sources.lookup_services import LookupServices
-from vivabench.sources.record_feed import stream_pages
+from vivabench.sources.pacing import CallPolicy, Pacer
 from vivabench.sources.record_service import RecordService
 from vivabench.sources.trace_service import TraceService
 from vivabench.sources.transport import BasicLogin, FetchError, HttpTransport, Request, Token
 from vivabench.sources.workbooks import read_columns, workbook_files
 from vivabench.storage import Folder, Output
-from vivabench.streaming.records import RecordStream
+from vivabench.streaming.records import ServiceStream
 
 NO_WAIT = CallPolicy(backoff=0, concurrency=2)
 QUESTIONS = "script STRING, turn BIGINT, question STRING"
 
 
-@pytest.fixture
-def calls(tmp_path):
-    return fakes.Calls(tmp_path / "calls.jsonl")
-
-
 def paged(tmp_path, transport):
     return RecordService(transport, "https://example.invalid", tmp_path / "pages", 1, 10, replace(NO_WAIT, retries=3))
 
@@ -64,7 +60,7 @@ def test_a_load_ended_by_a_failed_page_is_reported_and_resumed(spark, tmp_path,
     resumed.raise_if_unfinished()
     assert calls.made()[11:] == [20, 30]
     assert_same_rows(resumed.records.select("id"), [(no,) for no in range(35)])
-    assert tuples(resumed.audit.select("stop_reason", "records_inserted", "next_offset")) == [("short", 15, 35)]
+    assert tuples(resumed.audit.select("stop_reason", "records_inserted", "next_offset")) == [("complete", 15, 35)]
 
 
 def test_a_scan_of_the_service_tells_a_failed_load_from_a_complete_one(spark, tmp_path, calls):
@@ -83,13 +79,12 @@ def test_the_cap_stops_fetching_but_never_cuts_a_page(spark, tmp_path, calls, re
 
 def test_a_stream_follows_the_service_and_never_moves_past_a_failed_page(spark, tmp_path, calls):
     def follow(total, **trouble):
-        stream = RecordStream(spark, tmp_path / "out")
-        pages = stream_pages(spark, paged(tmp_path, fakes.record_service(calls, total, **trouble)), record_cap=21)
-        stream.start(pages).awaitTermination()
+        stream = ServiceStream(spark, tmp_path / "out", record_cap=21)
+        stream.run(paged(tmp_path, fakes.record_service(calls, total, **trouble))).raise_if_failed()
         return stream.records().select("id")
 
     assert_same_rows(follow(15), [(no,) for no in range(15)])
-    with pytest.raises(StreamingQueryException, match="No page came for offset 25"):
+    with pytest.raises(FetchError, match="No page came for offset 25"):
         follow(30, down_from=25)
     assert_same_rows(follow(90), [(no,) for no in range(30)])
     assert set(calls.made()) == {0, 10, 15, 25} and calls.made().count(10) == 2
@@ -108,11 +103,13 @@ def test_a_falsely_empty_page_is_tried_again_and_reported_if_it_stays_so(spark,
 
 
 def test_a_stream_never_moves_past_an_empty_page_in_mid_range(spark, tmp_path, calls):
-    stream = RecordStream(spark, tmp_path / "out")
-    pages = stream_pages(spark, paged(tmp_path, fakes.record_service(calls, 100, empty_tries=10)))
-    with pytest.raises(StreamingQueryException, match="offset 20 stays empty"):
-        stream.start(pages).awaitTermination()
-    stream.start(pages).awaitTermination()
+    stream = ServiceStream(spark, tmp_path / "out")
+    service = paged(tmp_path, fakes.record_service(calls, 100, empty_tries=10))
+    for _ in range(2):
+        with pytest.raises(FetchError, match="offset 20 stays empty"):
+            stream.run(service).raise_if_failed()
+        assert stream.records().count() == 20
+    stream.run(service).raise_if_failed()
     assert_same_rows(stream.records().select("id"), [(no,) for no in range(100)])
 
 
@@ -246,6 +243,15 @@ def test_live_questions_fail_alone_and_only_undelivered_ones_are_asked_again(spa
     assert_same_rows(second.unanswered.select("turn", "outcome", "error_text"), failures[:2])
 
 
+def test_twenty_conversations_wait_at_once_on_fewer_cores_and_never_more(spark, tmp_path, calls):
+    doors = fakes.Calls(tmp_path / "doors.jsonl")
+    assistant = LiveAssistant(partial(fakes.CrowdedChat, calls, doors, 20), "tester", release_no=1, deadline=30)
+    questions = frame(spark, [("s", no, f"q{no}") for no in range(200)], QUESTIONS)
+    asked = ask_questions(questions, assistant, tmp_path / "out", concurrency=20)
+    assert_same_rows(asked.answers.select("turn", "answer"), [(no, f"Q{no}") for no in range(200)])
+    assert max(accumulate(doors.made())) == 20
+
+
 def test_a_folder_of_unanswered_workbooks_gives_no_answer_workbooks(spark, tmp_path, calls):
     write_workbooks(frame(spark, [("silence",)], "PREGUNTA STRING"), Folder(spark, tmp_path / "in"), ["PREGUNTA"])
     (tmp_path / "in" / "broken.xlsx").write_text("made-up plain text")
@@ -299,7 +305,7 @@ def test_a_steady_throttle_costs_only_the_retries_and_its_texts_are_published(sp
     models = Models(hosted_embedder(*host, policy=policy), hosted_scorer(*host, policy=policy))
     failed = evaluate(spark, lines, models, tmp_path / "out").failed
     assert Counter(calls.made()) == {"embeddings": 3, "completions": 3}
-    assert tuples(failed.groupBy("error_text").count()) == [("FetchError", 4 * 16)]
+    assert tuples(failed.groupBy("error_text").count()) == [("Throttled", 4 * 16)]
 
 
 def test_hosted_models_get_each_text_once_and_a_bad_text_spoils_only_itself(spark, tmp_path, calls):

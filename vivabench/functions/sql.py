@@ -18,6 +18,11 @@ def literal(value: str | int | float | bool | datetime | None) -> str:
     return str(value)
 
 
+def quoted(name: str) -> str:
+    """The SQL for a column or field of any name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def in_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A datetime without a zone is taken as UTC."""
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

@@ -1,35 +1,20 @@
-"""Loading paged records into the record table.
-
-A run of the target holds either all ``records`` or just its ``changes``, so a load costs what it brings. The table is
-the newest run of the first kind with the changes since then, and it is written whole again once those have grown.
-"""
+"""Loading paged records, from a log or from the live service, into the record table."""
 
 import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivabench.functions.sql import listed
-from vivabench.operators import pages
-from vivabench.operators.record_stats import REPORT, table_report
-from vivabench.operators.records import (
-    ARRIVAL_ORDER,
-    STUDENT_RECORD,
-    RecordSchema,
-    accepted,
-    last_arrivals,
-    rejected,
-    upsert,
-    validate_records,
-)
-from vivabench.sources.record_service import RecordService
+from vivabench.operators import coverage, pages, record_stats
+from vivabench.operators.intervals import merged, uncovered
+from vivabench.operators.records import STUDENT_RECORD, RecordSchema, arrivals, rejected, validate_records
+from vivabench.sinks.record_table import RecordTable
+from vivabench.sources.record_service import Fetched, RecordService
 from vivabench.sources.transport import FetchError
-from vivabench.storage import Folder, Output, empty_table, materialize, publish_table, staged, together, write_counting
+from vivabench.storage import Folder, Output, materialize, publish_table, staged, together, write_counting
 
 logger = logging.getLogger(__name__)
 
-_MAX_CHANGE_RUNS = 50
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -46,7 +31,7 @@ class Scan:
 
     @property
     def unfinished(self) -> DataFrame:
-        """The loads that a failed page, a falsely empty one or the cap has ended."""
+        """The loads that a failed page, a falsely empty or short one or the cap has ended."""
         return pages.unfinished_loads(self.outcomes, self.record_cap)
 
     def validated(self, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
@@ -57,12 +42,57 @@ class Scan:
         """The same scan with its outcomes computed once, for when they are read several times."""
         return replace(self, outcomes=materialize(self.outcomes))
 
+    def audit(self, rejects: DataFrame) -> DataFrame:
+        """Each load's calls and records, why it stopped and where it resumes."""
+        return pages.audit_loads(self.outcomes, rejects)
+
+    def save_progress(self, run: Folder) -> None:
+        """Note the pages that no later scan needs to look at."""
+        (run / "pages").append(pages.newly_settled(self.outcomes))
+
+
+@dataclass(frozen=True)
+class ServiceScan:
+    """A pass over the live service: the ``new`` parts of its load's pages, and all intervals ``loaded`` with those."""
+
+    fetched: Fetched
+    new: DataFrame
+    loaded: DataFrame
+    record_cap: int | None = None
+
+    @classmethod
+    def after(cls, loaded: DataFrame, service: RecordService, record_cap: int | None = None) -> "ServiceScan":
+        """Fetch what is missing beside the intervals ``loaded``. An offset that several pages hold is new just once."""
+        fetched = service.fetch_missing(loaded, record_cap)
+        new = materialize(uncovered(coverage.received(fetched.log), loaded, ["load_id"]))
+        return cls(fetched, new, materialize(merged(loaded.union(new.drop("fetch_id")), ["load_id"])), record_cap)
+
+    @property
+    def unfinished(self) -> DataFrame:
+        """Every gap that is left below the service's total."""
+        return coverage.gaps(self.fetched.wanted, self.loaded, self.fetched.log, self.record_cap)
+
+    def validated(self, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
+        """Every new element, valid or not. Ids rise with time, so the files of earlier passes are skipped."""
+        oldest = self.new.selectExpr("min(fetch_id)").first()[0]
+        read = coverage.pages_with(self.fetched.log.where(f"fetch_id >= {oldest or 'NULL'}"), self.new)
+        return validate_records(pages.over_all_cores(read, self.fetched.log), schema)
+
+    def audit(self, rejects: DataFrame) -> DataFrame:
+        """The calls and records of this pass, whether the load is complete, and where it resumes if not."""
+        own = self.loaded.join(self.fetched.wanted, "load_id", "left_semi")
+        return coverage.audit_pass(self.fetched.tries, self.new, rejects, self.unfinished, own)
+
+    def save_progress(self, run: Folder) -> None:
+        """Note the offsets that no later pass needs to fetch."""
+        (run / "intervals").append(self.loaded)
+
 
 @dataclass(frozen=True)
 class LoadResult:
     """The tables of one run: all records, this run's rejects, its audit and unfinished loads, and the table's figures.
 
-    ``traced`` is the record table with the ``fetch_id`` and ``record_no`` that each row came from, if it was loaded.
+    ``traced`` has each row of the record table as the arrival that it came as.
     """
 
     run: Folder
@@ -75,11 +105,11 @@ class LoadResult:
     @property
     def records(self) -> DataFrame:
         """The record table."""
-        return self.traced.drop("fetch_id", "record_no")
+        return self.traced.select("record.*")
 
     def raise_if_unfinished(self) -> None:
         """Raise if a load failed or was cut by the cap. What it read before that is loaded all the same."""
-        if load := self.unfinished.orderBy("load_id").first():
+        if load := self.unfinished.orderBy("load_id", "next_offset").first():
             ending = "was cut by the record cap" if load.stop_reason == "cap" else "failed"
             raise FetchError(f"Load {load.load_id} {ending} at offset {load.next_offset}; see {self.run}/unfinished.")
 
@@ -106,7 +136,7 @@ def publish_quarantine(scan: Scan, output: str | Folder) -> DataFrame:
 def publish_audit(scan: Scan, output: str | Folder) -> DataFrame:
     """Publish the audit of a scan's loads without loading anything."""
     scan = scan.stored()
-    return publish_table(pages.audit_loads(scan.outcomes, rejected(scan.validated())), output, "audit")
+    return publish_table(scan.audit(rejected(scan.validated())), output, "audit")
 
 
 def load_records(
@@ -119,94 +149,48 @@ def load_records(
 ) -> LoadResult:
     """Read pages from a log or a service, validate their records and upsert the valid ones into ``target``.
 
-    A target without a run starts from ``initial``, or empty. The records and the list of pages behind them are
-    published together, so a run that fails changes nothing and the next one takes up exactly the pages that are still
-    unread. A page that reaches the log late is among them, and its records replace only those fetched before it.
+    A target without a run starts from ``initial``, or empty. The records and a note of what was read are published
+    together, so a run that fails changes nothing and the next one takes up exactly what is still unread.
+
+    For a log that note lists pages. One that reaches the log late is read then, and its records replace only those
+    fetched before it. For the service it is the set of offsets of each load, so short pages end nothing, a rerun may
+    use any page size, and every gap below the total is either fetched or listed in ``unfinished``.
     """
     output = Output(spark, target)
-    layers, settled = _layers(output), output.read("pages", pages.SETTLED)
+    table = RecordTable.of(output, schema)
+    settled, loaded = table.gathered("pages", pages.SETTLED), table.newest("intervals", coverage.INTERVALS)
     if isinstance(source, RecordService):
-        saved = settled.where(f"load_id = {source.load_id}").selectExpr("coalesce(max(next_offset), 0)")
-        source = source.fetch(spark, saved.first()[0], record_cap)
-    unread = pages.unsettled(source, settled) if layers else source
-    scan = Scan(source, pages.page_outcomes(unread, record_cap), record_cap).stored()
-
-    def write_records(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-        if not layers:
-            stored = empty_table(spark, _traced_schema(schema))
-            stored = stored if initial is None else stored.unionByName(initial, allowMissingColumns=True)
-            table = (run / "records").write(upsert(stored, arrivals, schema.key))
-        elif arrivals.isEmpty():
-            return _table(layers, schema), (run / "report").write(output.read("report", REPORT))
-        else:
-            table = _add_changes(layers, arrivals, schema, run)
-        return table, (run / "report").write(table_report(table))
+        scan = ServiceScan.after(loaded, source, record_cap)
+    else:
+        unread = pages.unsettled(source, settled) if table.runs else source
+        scan = Scan(source, pages.page_outcomes(unread, record_cap), record_cap).stored()
 
     def write_accounts(rejects: DataFrame) -> tuple[DataFrame, DataFrame]:
         quarantine = (run / "quarantine").write(rejects)
-        return quarantine, (run / "audit").write(pages.audit_loads(scan.outcomes, quarantine))
+        return quarantine, (run / "audit").write(scan.audit(quarantine))
 
     def load() -> list:
         with staged(scan.validated(schema)) as inbound:
-            return together(spark, lambda: write_records(accepted(inbound)), lambda: write_accounts(rejected(inbound)))
+            valid, rejects = arrivals(inbound, schema, by_offset=isinstance(scan, ServiceScan)), rejected(inbound)
+            return together(spark, lambda: table.upsert(valid, run, initial), lambda: write_accounts(rejects))
 
     with output.publish() as run:
-        ((table, report), (quarantine, audit)), unfinished, _ = together(
-            spark,
-            load,
-            lambda: _report_unfinished(scan, run),
-            lambda: (run / "pages").write(pages.settle(settled, scan.outcomes)),
-        )
-    return LoadResult(run, table, quarantine, audit, unfinished, report)
+        steps = load, lambda: _report_unfinished(scan, run), lambda: scan.save_progress(run)
+        (after, (quarantine, audit)), unfinished, _ = together(spark, *steps)
+        if table.runs and len(after.runs) == 1:
+            # The earlier runs are no longer in force, so this one takes over their notes.
+            (run / "pages").append(settled)
+            if not (run / "intervals").exists():
+                (run / "intervals").append(loaded)
+    return LoadResult(run, after.arrivals(), quarantine, audit, unfinished, record_stats.report(after.counts()))
 
 
 def read_records(spark: SparkSession, target: str | Folder, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
     """The record table that ``load_records`` keeps in ``target``; empty before the first load."""
-    layers = _layers(Output(spark, target))
-    return _table(layers, schema).select(schema.table_columns) if layers else empty_table(spark, schema.table_schema)
-
-
-def _traced_schema(schema: RecordSchema) -> str:
-    return f"{schema.table_schema}, fetch_id BIGINT, record_no INT"
-
-
-def _layers(output: Output) -> list[Folder]:
-    """The newest whole table, and the changes that were published after it."""
-    changes = []
-    for run in output.complete_runs():
-        if (run / "records").exists():
-            return [run / "records", *changes]
-        if (run / "changes").exists():
-            changes.append(run / "changes")
-    if output.latest():
-        raise FileNotFoundError(f"The run of {output.root} that holds the whole record table is missing.")
-    return []
-
-
-def _table(layers: list[Folder], schema: RecordSchema) -> DataFrame:
-    whole, *changes = layers
-    reader = whole.spark.read.schema(_traced_schema(schema))
-    stored = reader.parquet(whole.path)
-    return upsert(stored, reader.parquet(*map(str, changes)), schema.key) if changes else stored
-
-
-def _add_changes(layers: list[Folder], arrivals: DataFrame, schema: RecordSchema, run: Folder) -> DataFrame:
-    """Store the arrivals that no later one has overtaken, and the whole table if the changes now weigh half of it."""
-    stored, arrival = _table(layers, schema), f"struct({listed(ARRIVAL_ORDER)})"
-    loaded = stored.where("fetch_id IS NOT NULL").selectExpr(schema.key, f"{arrival} AS _stored")
-    winners = last_arrivals(arrivals, schema.key).select(stored.columns)
-    keyed = winners.where(f"{schema.key} IS NOT NULL").join(loaded, schema.key, "left")
-    newer = keyed.where(f"_stored IS NULL OR _stored < {arrival}").select(stored.columns)
-    (run / "changes").write(newer.union(winners.where(f"{schema.key} IS NULL")))
-
-    layers = [*layers, run / "changes"]
-    whole_bytes, *change_bytes = (layer.usage()[1] for layer in layers)
-    if 2 * sum(change_bytes) > whole_bytes or len(change_bytes) > _MAX_CHANGE_RUNS:
-        return (run / "records").write(_table(layers, schema))
-    return _table(layers, schema)
+    return RecordTable.of(Output(spark, target), schema).arrivals().select("record.*")
 
 
-def _report_unfinished(scan: Scan, run: Folder) -> DataFrame:
+def _report_unfinished(scan: Scan | ServiceScan, run: Folder) -> DataFrame:
     loads, counts = write_counting(run / "unfinished", scan.unfinished, all="1", capped="stop_reason = 'cap'")
     if counts["all"]:
         failed = counts["all"] - counts["capped"]

@@ -62,12 +62,12 @@ def pages_read(outcomes: DataFrame) -> DataFrame:
 def unfinished_loads(outcomes: DataFrame, record_cap: int | None = None) -> DataFrame:
     """The loads that must not be taken for complete, with the ``stop_reason`` and their ``next_offset``.
 
-    That is 'failed' for a failed page, 'cap' where the record cap cut the load, and 'empty' for an empty page below
-    the total that it reports itself.
+    That is 'failed' for a failed page, 'cap' where the record cap cut the load, and 'empty' or 'short' for such a
+    page that ends below the total that it reports itself.
     """
     last_total = "max_by(total_count, IF(is_reached, page_offset, NULL))"
     loads = summarize(outcomes, ["load_id"], reason=STOP_REASON, next_offset=NEXT_OFFSET, total=last_total)
-    reason = f"""CASE WHEN reason IN ('failed', 'cap') OR reason = 'empty' AND next_offset < total THEN reason
+    reason = f"""CASE WHEN reason IN ('failed', 'cap') OR reason <> 'open' AND next_offset < total THEN reason
         WHEN reason = 'open' AND next_offset >= {literal(record_cap)} AND (next_offset < total) IS NOT FALSE
         THEN 'cap' END"""
     return loads.selectExpr("load_id", f"{reason} AS stop_reason", "next_offset").where("stop_reason IS NOT NULL")
@@ -77,24 +77,25 @@ def bodies_read(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The log rows of the pages that are read, each once. The others are dropped before copies are looked for."""
     wanted = outcomes.where("is_read").select("fetch_id")
     read = log.where(succeeded("http_status")).join(wanted, "fetch_id", "left_semi")
-    if is_small(log):
-        # Bodies compress so well that Spark would merge this shuffle into one task, which then validates every record.
-        read = read.repartition(log.sparkSession.sparkContext.defaultParallelism, "fetch_id")
-    return latest(read, ["fetch_id"], ["fetched_at"])
+    return latest(over_all_cores(read, log), ["fetch_id"], ["fetched_at"])
 
 
-def settle(settled: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add to a table in ``SETTLED`` the pages that a scan has read or has passed over beyond a short one."""
+def over_all_cores(pages: DataFrame, log: DataFrame) -> DataFrame:
+    """Deal out a small log's pages. Bodies compress so well that Spark would leave all their records to one task."""
+    return pages.repartition(log.sparkSession.sparkContext.defaultParallelism, "fetch_id") if is_small(log) else pages
+
+
+def newly_settled(outcomes: DataFrame) -> DataFrame:
+    """The pages that a scan has read or has passed over beyond a short one, in the schema ``SETTLED``."""
     closings = outcomes.where("is_read AND stop_reason = 'short'").selectExpr("load_id", "true AS is_closed")
     done = salted_join(outcomes, closings, ["load_id"], "left", spread_by=["page_offset"]).where("is_read OR is_closed")
-    done = done.selectExpr(
+    return done.selectExpr(
         "load_id",
         "page_offset",
         "struct(fetched_at, fetch_id) AS response",
         "IF(is_read, try_add(page_offset, record_count), NULL) AS next_offset",
         "is_read AND stop_reason <=> 'short' AS is_short",
     )
-    return latest(settled.union(done), ["load_id", "page_offset"], ["response"])
 
 
 def unsettled(log: DataFrame, settled: DataFrame) -> DataFrame:
@@ -103,6 +104,7 @@ def unsettled(log: DataFrame, settled: DataFrame) -> DataFrame:
     These are the rows of other pages than the settled ones, and newer successful responses to those. Beyond a short
     page only what was fetched after it counts.
     """
+    settled = latest(settled, ["load_id", "page_offset"], ["response"])
     closings = summarize(settled.where("is_short"), ["load_id"], closing="max(struct(response, page_offset))")
     known = salted_join(log, settled, ["load_id", "page_offset"], "left", spread_by=["fetch_id"], wide=True)
     fresh = known.where(f"response IS NULL OR struct(fetched_at, fetch_id) > response AND {succeeded('http_status')}")
@@ -111,14 +113,14 @@ def unsettled(log: DataFrame, settled: DataFrame) -> DataFrame:
     return fresh.where(f"({is_stale}) IS NOT TRUE").select(log.columns)
 
 
-def with_origins(records: DataFrame, log: DataFrame) -> DataFrame:
-    """Replace ``fetch_id`` and ``record_no`` by each record's ``source_offset`` and the ``tries`` at its page."""
+def with_origins(arrivals: DataFrame, log: DataFrame) -> DataFrame:
+    """The records with the ``source_offset`` of each and the ``tries`` at its page, if it came from the service."""
     fetches = log.select("fetch_id", "load_id", "page_offset").distinct()
     page = ["load_id", "page_offset"]
-    pages = fetches.join(summarize(fetches, page, tries="INT(count(1))"), page)
-    columns = [column for column in records.columns if column not in ("fetch_id", "record_no")]
-    loaded = records.join(pages, "fetch_id").selectExpr(*columns, "page_offset + record_no AS source_offset", "tries")
-    return loaded.unionByName(records.where("fetch_id IS NULL").select(columns), allowMissingColumns=True)
+    pages = fetches.join(summarize(fetches, page, tries="INT(count(1))"), page).select("fetch_id", "tries")
+    live, others = (arrivals.where(f"place.load_id IS {test}") for test in ("NOT NULL", "NULL"))
+    traced = live.join(pages, "fetch_id", "left").unionByName(others, allowMissingColumns=True)
+    return traced.select("record.*", "place.source_offset", "tries")
 
 
 def audit_loads(outcomes: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vivabench.functions.sql import array_of, listed
+from vivabench.functions.sql import array_of, listed, quoted
 from vivabench.functions.times import utc_date
 from vivabench.operators.grouping import summarize
+from vivabench.operators.records import RecordSchema
 
-REPORT = "figure STRING, label STRING, value BIGINT"
+COUNTS = "figure STRING, label STRING, value BIGINT"
+
+# Per student, a number of records or a change of it. The rows of a student add up to how many there are.
+STUDENTS = "student STRING, records BIGINT"
 
 
 def totals(records: DataFrame) -> DataFrame:
@@ -30,23 +34,41 @@ def latest_load_days(records: DataFrame, days: int = 5) -> DataFrame:
     return load_days(records).orderBy(F.desc_nulls_last("fetch_date")).limit(days)
 
 
-def table_report(records: DataFrame, days: int = 5) -> DataFrame:
-    """Totals, status counts and latest load days in one pass, as far as the table has the columns for them."""
-    figures = {
-        "id_ref_integracion_alumno": "'unique_students', id_ref_integracion_alumno",
-        "estado_display_name": "'status', estado_display_name",
-        "api_fetched_at": f"'load_day', STRING({utc_date('api_fetched_at')})",
-    }
-    labels = [label for column, label in figures.items() if column in records.columns]
-    labels.append("'total_records', STRING(NULL)")
-    stacked = records.selectExpr(f"stack({len(labels)}, {listed(labels)}) AS (figure, label)", "1L AS value")
-    zeros = ["total_records"] + ["unique_students"] * ("id_ref_integracion_alumno" in records.columns)
-    stacked = stacked.union(records.sparkSession.sql(f"SELECT explode({array_of(zeros)}), STRING(NULL), 0L"))
-    report = summarize(
-        summarize(stacked, ["figure", "label"], value="sum(value)"),
-        ["figure", "IF(figure = 'unique_students', NULL, label) AS shown"],
-        value="IF(figure = 'unique_students', count(label), sum(value))",
-    )
-    age = "row_number() OVER (PARTITION BY figure ORDER BY shown DESC NULLS LAST) AS age"
-    latest_days = report.selectExpr("*", age).where(f"figure <> 'load_day' OR age <= {days}")
-    return latest_days.selectExpr("figure", "shown AS label", "value")
+def labels(arrivals: DataFrame, schema: RecordSchema, *further: str) -> DataFrame:
+    """What each record is counted under: its ``student``, ``status`` and ``load_day``, as far as its model has them."""
+    sources = {"student": "id_ref_integracion_alumno", "status": "estado_display_name"}
+    columns = [f"STRING(record.{field}) AS {name}" for name, field in sources.items() if field in schema.fields]
+    if schema.stamp_key:
+        columns.append(f"STRING({utc_date(f'record.{quoted(schema.stamps[1])}')}) AS load_day")
+    return arrivals.selectExpr("STRING(NULL) AS total_records", *columns, *further)
+
+
+def student_changes(changed: DataFrame) -> DataFrame:
+    """From ``labels`` with a ``change`` of 1 or -1 each, how many records every student has gained or lost."""
+    student = "student" if "student" in changed.columns else "STRING(NULL)"
+    known = changed.selectExpr(f"{student} AS student", "change").where("student IS NOT NULL")
+    return summarize(known, ["student"], records="sum(change)").where("records <> 0")
+
+
+def counts_after(changed: DataFrame, students: DataFrame, counts: DataFrame, students_before: DataFrame) -> DataFrame:
+    """A table's ``counts`` after the ``changed`` labels, whose ``student_changes`` are ``students``. All stay exact.
+
+    A student counts from the first record to the last, so ``students_before`` is needed for the changed students only.
+    """
+    figures = [column for column in changed.columns if column not in ("student", "change")]
+    stacked = listed(f"'{figure}', {figure}" for figure in figures)
+    differences = changed.selectExpr(f"stack({len(figures)}, {stacked})", "change")
+
+    had = summarize(students_before.join(students, "student", "left_semi"), ["student"], had="sum(records)")
+    entered = "INT(coalesce(had, 0) + records > 0) - INT(coalesce(had, 0) > 0)"
+    movements = students.join(had, "student", "left").selectExpr("'unique_students'", "STRING(NULL)", entered)
+    totals = array_of(["total_records", *["unique_students"] * ("student" in changed.columns)])
+    zeros = counts.sparkSession.sql(f"SELECT explode({totals}), STRING(NULL), 0L")
+    sums = summarize(counts.union(differences).union(movements).union(zeros), ["figure", "label"], value="sum(value)")
+    return sums.where(f"value <> 0 OR array_contains({totals}, figure)")
+
+
+def report(counts: DataFrame, days: int = 5) -> DataFrame:
+    """The totals, the status counts and the latest load days."""
+    age = "row_number() OVER (PARTITION BY figure ORDER BY label DESC NULLS LAST) AS age"
+    return counts.selectExpr("*", age).where(f"figure <> 'load_day' OR age <= {days}").drop("age")

@@ -1,6 +1,12 @@
-"""Turning pages into typed records, and merging records into a stored table."""
+"""Turning pages into typed records, and merging records into a stored table.
 
-from collections.abc import Mapping, Sequence
+Between the two, a record travels as an *arrival*: its ``key``, all its columns in the struct ``record``, the
+``fetch_id`` and ``fetched_at`` of its page, and its ``place``. No name in a caller's model can clash with those.
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -14,15 +20,19 @@ from vivabench.functions.json_values import (
     with_plain_numbers,
     with_spelled_numbers,
 )
-from vivabench.functions.sql import computed_once, let, listed, literal
+from vivabench.functions.sql import computed_once, let, listed, literal, quoted
 from vivabench.functions.times import iso_time
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import latest
 
-# Records arrive in the order of their page's fetch time, which becomes created_at, then of their place.
-ARRIVAL_ORDER = ("created_at", "fetch_id", "record_no")
+# Records arrive in the order of their page's fetch time, then of their place.
+ARRIVAL_ORDER = ("fetched_at", "place")
+
+# A record from the live service is known by its load and offset, and a logged one by its page and number there.
+_PLACE = "STRUCT<load_id: BIGINT, source_offset: BIGINT, fetch_id: BIGINT, record_no: INT>"
 
 _ORIGIN = ("load_id", "page_offset", "fetch_id", "record_no")
+_VERDICT = ("reason", "bad_fields", "raw_record")
 _ELEMENT = Json("_element")
 
 
@@ -33,6 +43,8 @@ class RecordSchema:
     A column is filled from the JSON key that ``sources`` names for it, or else from its own name in camelCase. A
     record without one of the ``required`` columns is invalid. With a ``stamp_key`` the table has the column
     ``api_fetched_at``, which records may set under that key.
+
+    Fields may have any names. A column that the library adds gets underscores in front until no field has its name.
     """
 
     fields: Mapping[str, FieldType]
@@ -41,26 +53,40 @@ class RecordSchema:
     required: Sequence[str] = ()
     stamp_key: str | None = "import_timestamp"
 
+    def __post_init__(self):
+        if len({column.lower() for column in self.fields}) < len(self.fields):
+            raise ValueError("Spark cannot tell apart two fields whose names differ only in case.")
+
     @property
     def stamps(self) -> list[str]:
         """The columns that say when a record was loaded."""
-        return ["created_at", "api_fetched_at"] if self.stamp_key else ["created_at"]
+        return [self.added(stamp) for stamp in ["created_at", "api_fetched_at"][: 2 if self.stamp_key else 1]]
 
     @property
-    def table_columns(self) -> list[str]:
-        """The fields followed by the load stamps."""
-        return [*self.fields, *self.stamps]
+    def column_types(self) -> dict[str, str]:
+        """The SQL type of each field, and then of each load stamp."""
+        return {column: kind.sql_type for column, kind in self.fields.items()} | dict.fromkeys(self.stamps, "TIMESTAMP")
 
     @property
     def table_schema(self) -> str:
         """The same columns as DDL."""
-        fields = [f"{column} {kind.sql_type}" for column, kind in self.fields.items()]
-        return listed([*fields, *(f"{stamp} TIMESTAMP" for stamp in self.stamps)])
+        return listed(f"{quoted(column)} {sql_type}" for column, sql_type in self.column_types.items())
+
+    @property
+    def arrival_schema(self) -> str:
+        """The columns of an arrival as DDL."""
+        key, record = self.column_types[self.key], f"STRUCT<{self.table_schema}>"
+        return f"key {key}, record {record}, fetch_id BIGINT, fetched_at TIMESTAMP, place {_PLACE}"
 
     def source_of(self, column: str) -> str:
         """The JSON key of a column."""
         return self.sources.get(column) or json_key(column)
 
+    def added(self, column: str) -> str:
+        """The name under which a column of the library's stands beside the fields."""
+        taken = _most_underscored(self.fields, column)
+        return f"_{taken.lower()}" if taken else column
+
 
 # The fields of an academic record, in the order of the stored table.
 STUDENT_RECORD = RecordSchema(
@@ -113,13 +139,12 @@ STUDENT_DIRECTORY = RecordSchema(
 
 
 def json_key(column: str) -> str:
-    """A column's name in camelCase, as the record service spells it."""
-    first, *rest = column.split("_")
-    return first + "".join(word.capitalize() for word in rest)
+    """A column's name in camelCase, as the record service spells it. Underscores in front stay."""
+    return re.sub("(?<=[^_])_([^_]+)", lambda word: word[1].capitalize(), column)
 
 
 def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
-    """One row per element of each page's ``data``, converted to the schema and stamped.
+    """One row per element of each page's ``data``, or of its ``spans`` of places, converted to the schema and stamped.
 
     ``created_at`` is the page's fetch time, and so is ``api_fetched_at`` unless the record brings its own stamp. An
     invalid element has a ``reason`` ('not_object' or 'bad_field'), its offending keys in ``bad_fields`` and its JSON
@@ -130,104 +155,140 @@ def validate_records(pages: DataFrame, schema: RecordSchema = STUDENT_RECORD) ->
     numeric = [column for column, kind in schema.fields.items() if kind.is_numeric]
     numbers = f"CAST(array({listed(members[column].variant for column in numeric)}) AS ARRAY<VARIANT>)"
     digits = {column: f"_digits[{place}]" for place, column in enumerate(numeric)}
-    values = {column: Inbound(member, digits.get(column)) for column, member in members.items()}
 
-    columns = [f"{kind.convert(values[column])} AS {column}" for column, kind in schema.fields.items()]
-    is_refused = {
-        schema.source_of(column): f"{column} IS NULL AND ({value.is_given} OR {column in schema.required})"
-        for column, value in values.items()
-    }
+    converted, cleaned, faults = [], [], defaultdict(list)
+    for place, (column, kind) in enumerate(schema.fields.items()):
+        name, value = f"_field_{place}", Inbound(members[column], digits.get(column))
+        converted.append(f"{kind.convert(value)} AS {name}")
+        cleaned.append(kind.clean(name) if kind.clean else name)
+        faults[schema.source_of(column)].append(f"{name} IS NULL AND ({value.is_given} OR {column in schema.required})")
+    cleaned.append("fetched_at")
     if schema.stamp_key:
         stamp = _member(schema.stamp_key)
         stamped_at = let("stamp", stamp.string, iso_time("stamp"))
-        columns.append(f"IF({stamp.is_present}, {stamped_at}, fetched_at) AS api_fetched_at")
-        is_refused[schema.stamp_key] = f"api_fetched_at IS NULL AND {stamp.string} IS NULL"
-    refused_keys = listed(f"IF({is_refused[key]}, {literal(key)}, NULL)" for key in sorted(is_refused))
+        converted.append(f"IF({stamp.is_present}, {stamped_at}, fetched_at) AS _stamp")
+        cleaned.append("_stamp")
+        faults[schema.stamp_key].append(f"_stamp IS NULL AND {stamp.string} IS NULL")
+    refused_keys = listed(f"IF({' OR '.join(faults[key])}, {literal(key)}, NULL)" for key in sorted(faults))
     is_object = f"_members IS NOT NULL AND NOT {_member(SPELLING_MARK).is_present}"
     refusals = computed_once(f"IF({is_object}, concat_ws(',', {refused_keys}), NULL)")
     return (
-        _elements(pages, [*is_refused, SPELLING_MARK])
+        _elements(pages, [*faults, SPELLING_MARK])
         .selectExpr("*", f"transform({numbers}, value -> {plain_digits(Json('value'))}) AS _digits")
-        .selectExpr("*", *columns)
+        .selectExpr("*", *converted)
         .selectExpr("*", f"{refusals} AS _bad")
         .selectExpr(
             *_ORIGIN,
-            *[f"{kind.clean(column)} AS {column}" if kind.clean else column for column, kind in schema.fields.items()],
-            "fetched_at AS created_at",
-            *schema.stamps[1:],
-            "CASE WHEN _bad IS NULL THEN 'not_object' WHEN _bad <> '' THEN 'bad_field' END AS reason",
-            "nullif(_bad, '') AS bad_fields",
-            f"IF(_bad = '', NULL, {with_plain_numbers('to_json(_element)')}) AS raw_record",
+            *cleaned,
+            "CASE WHEN _bad IS NULL THEN 'not_object' WHEN _bad <> '' THEN 'bad_field' END",
+            "nullif(_bad, '')",
+            f"IF(_bad = '', NULL, {with_plain_numbers('to_json(_element)')})",
         )
+        .toDF(*map(schema.added, _ORIGIN), *schema.column_types, *map(schema.added, _VERDICT))
     )
 
 
 def _elements(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each element as JSON and, if it is an object, with its ``_members`` under some keys."""
-    members = _ELEMENT.cast(f"STRUCT<{listed(f'`{key}`: VARIANT' for key in keys)}>")
-    elements = f"posexplode({DOCUMENT['data'].elements}) AS (record_no, _element)"
-    return (
-        parse_json(pages, with_spelled_numbers("body"))
-        .selectExpr("load_id", "page_offset", "fetch_id", "fetched_at", elements)
-        .selectExpr("*", f"{computed_once(members)} AS _members")
+    members = _ELEMENT.cast(f"STRUCT<{listed(f'{quoted(key)}: VARIANT' for key in keys)}>")
+    spans = ["spans"] if "spans" in pages.columns else []
+    elements = parse_json(pages, with_spelled_numbers("body")).selectExpr(
+        *_ORIGIN[:3], "fetched_at", *spans, f"posexplode({DOCUMENT['data'].elements}) AS (record_no, _element)"
     )
+    if spans:
+        elements = elements.where("exists(spans, span -> span.start <= record_no AND record_no < span.stop)")
+    return elements.selectExpr("*", f"{computed_once(members)} AS _members")
 
 
 def _member(key: str) -> Json:
-    return Json(f"_members.`{key}`")
+    return Json(f"_members.{quoted(key)}")
+
+
+def _most_underscored(columns: Iterable[str], name: str) -> str | None:
+    return max((column for column in columns if column.lower().lstrip("_") == name), key=len, default=None)
+
+
+def _own_columns(validated: DataFrame, names: Sequence[str]) -> list[str]:
+    """What the library's columns are called in a result of ``validate_records``."""
+    return [_most_underscored(validated.columns, name) for name in names]
 
 
 def accepted(validated: DataFrame) -> DataFrame:
     """The valid records, with the page and place that each came from."""
-    return validated.where("reason IS NULL").drop("reason", "bad_fields", "raw_record")
+    verdict = _own_columns(validated, _VERDICT)
+    return validated.where(f"{verdict[0]} IS NULL").drop(*verdict)
 
 
 def rejected(validated: DataFrame) -> DataFrame:
     """The invalid elements, with what is wrong with each."""
-    return validated.where("reason IS NOT NULL").selectExpr(*_ORIGIN, "reason", "bad_fields", "raw_record")
+    names = *_ORIGIN, *_VERDICT
+    return validated.select(*_own_columns(validated, names)).toDF(*names).where("reason IS NOT NULL")
+
+
+def arrivals(validated: DataFrame, schema: RecordSchema = STUDENT_RECORD, by_offset: bool = False) -> DataFrame:
+    """The valid records as arrivals. With ``by_offset``, one that several pages of a load hold has the same place."""
+    load_id, page_offset, fetch_id, record_no = map(schema.added, _ORIGIN)
+    in_load, in_page = f"{load_id}, {page_offset} + {record_no}, NULL, NULL", f"NULL, NULL, {fetch_id}, {record_no}"
+    return _packed(accepted(validated), schema, fetch_id, schema.stamps[0], in_load if by_offset else in_page)
+
+
+def as_arrivals(stored: DataFrame, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
+    """The rows of a record table as if they had arrived before any page, each at a place of its own."""
+    return _packed(stored, schema, "BIGINT(NULL)", "TIMESTAMP(NULL)", "NULL, NULL, monotonically_increasing_id(), NULL")
+
+
+def _packed(rows: DataFrame, schema: RecordSchema, fetch_id: str, fetched_at: str, place: str) -> DataFrame:
+    present = {column.lower() for column in rows.columns}
+    values = {
+        column: f"CAST({quoted(column) if column.lower() in present else 'NULL'} AS {sql_type})"
+        for column, sql_type in schema.column_types.items()
+    }
+    return rows.selectExpr(
+        f"{values[schema.key]} AS key",
+        f"named_struct({listed(f'{literal(column)}, {value}' for column, value in values.items())}) AS record",
+        f"{fetch_id} AS fetch_id",
+        f"{fetched_at} AS fetched_at",
+        f"CAST(struct({place}) AS {_PLACE}) AS place",
+    )
 
 
-def upsert(stored: DataFrame, arrivals: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The stored table after each key's last arrival has replaced its whole row or been inserted.
+def upsert(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The stored arrivals after each key's last new one has replaced its whole row or been inserted.
 
-    ``order`` is a time followed by the columns of a place that no two arrivals share. An arrival with a null key is
-    always inserted. Stored rows only pass through an anti-join on the key, so a small load does not shuffle a large
-    table. Those without a key go around it, or they would all meet in one task.
+    An arrival with a null key is always inserted. Stored rows only pass through an anti-join on the key, so a small
+    load does not shuffle a large table. Those without a key go around it, or they would all meet in one task.
     """
-    winners = last_arrivals(arrivals, key, order).selectExpr(*stored.columns)
-    untouched = stored.where(f"{key} IS NOT NULL").join(arrivals.selectExpr(key).distinct(), key, "left_anti")
-    return winners.unionByName(untouched).unionByName(stored.where(f"{key} IS NULL"))
+    untouched = stored.where("key IS NOT NULL").join(arriving.select("key").distinct(), "key", "left_anti")
+    return last_arrivals(arriving).unionByName(untouched).unionByName(stored.where("key IS NULL"))
 
 
-def last_arrivals(arrivals: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def last_arrivals(arriving: DataFrame) -> DataFrame:
     """The last arrival of each key. One without a key is known by its place instead, and kept once."""
-    places = [f"IF({key} IS NULL, {column}, NULL)" for column in order[1:]]
-    return latest(arrivals, [key, *places], order)
+    return latest(arriving, ["key", "IF(key IS NULL, place, NULL)"], ARRIVAL_ORDER)
 
 
-def change_log(stored: DataFrame, arrivals: DataFrame, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
-    """What an upsert would do to each key: 'inserted', 'changed' in which columns, or 'unchanged'.
+def change_log(stored: DataFrame, arriving: DataFrame, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
+    """What arrivals would do to each key of a record table: 'inserted', 'changed' in which columns, or 'unchanged'.
 
     The structs ``old`` and ``new`` hold the stored and the winning values. The two load stamps are not compared.
     """
-    compared = sorted(set(schema.fields) - {schema.key})
-    winners = summarize(
-        arrivals.where(f"{schema.key} IS NOT NULL"),
-        [schema.key],
-        arrivals="count(1)",
-        new=f"max(struct({listed([*ARRIVAL_ORDER, *compared])}))",
+    winner = f"max(struct({listed(ARRIVAL_ORDER)}, fetch_id, record))"
+    winners = summarize(arriving.where("key IS NOT NULL"), ["key"], arrivals="count(1)", winner=winner)
+    differing = listed(
+        f"IF(old.{quoted(column)} <=> winner.record.{quoted(column)}, NULL, {literal(column)})"
+        for column in sorted(schema.fields)
     )
-    differing = listed(f"IF(old.{column} <=> new.{column}, NULL, '{column}')" for column in compared)
+    results = {
+        "arrivals": "arrivals",
+        "fetch_id": "winner.fetch_id",
+        "effect": "CASE WHEN old IS NULL THEN 'inserted' WHEN differing = '' THEN 'unchanged' ELSE 'changed' END",
+        "changed_columns": "nullif(differing, '')",
+        "old": "old",
+        "new": "winner.record",
+    }
     return (
-        winners.join(stored.selectExpr(schema.key, f"struct({listed(compared)}) AS old"), schema.key, "left")
+        winners.join(as_arrivals(stored, schema).selectExpr("key", "record AS old"), "key", "left")
         .selectExpr("*", f"IF(old IS NULL, NULL, concat_ws(',', {differing})) AS differing")
-        .selectExpr(
-            schema.key,
-            "arrivals",
-            "new.fetch_id",
-            "CASE WHEN old IS NULL THEN 'inserted' WHEN differing = '' THEN 'unchanged' ELSE 'changed' END AS effect",
-            "nullif(differing, '') AS changed_columns",
-            "old",
-            "new",
-        )
+        .selectExpr("key", *results.values())
+        .toDF(schema.key, *map(schema.added, results))
     )

@@ -45,7 +45,7 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the load does to each record id, with the status before and after."""
-    arrivals = records.accepted(_scan(spark, data_dir).validated())
+    arrivals = records.arrivals(_scan(spark, data_dir).validated())
     return records.change_log(read_table(spark, data_dir, "student_records"), arrivals).selectExpr(
         "* EXCEPT (old, new)", "old.estado_display_name AS old_status", "new.estado_display_name AS new_status"
     )
@@ -89,11 +89,12 @@ def select_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students whom the load brings into the cohort or takes out of it."""
-    columns = ("id", "id_ref_integracion_alumno", "estado_display_name", "id_ref_tipo_estudio")
-    stored = read_table(spark, data_dir, "student_records").selectExpr(*columns)
-    arrivals = records.accepted(_scan(spark, data_dir).validated())
-    arrivals = materialize(arrivals.selectExpr(*columns, *records.ARRIVAL_ORDER))
-    return cohorts.cohort_changes(stored, records.upsert(stored, arrivals))
+    columns = ("id_ref_integracion_alumno", "estado_display_name", "id_ref_tipo_estudio")
+    narrow = "key", f"struct({', '.join(f'record.{column}' for column in columns)}) AS record", *records.ARRIVAL_ORDER
+    stored = read_table(spark, data_dir, "student_records")
+    arrivals = materialize(records.arrivals(_scan(spark, data_dir).validated()).selectExpr(*narrow))
+    loaded = records.upsert(records.as_arrivals(stored).selectExpr(*narrow), arrivals)
+    return cohorts.cohort_changes(stored.select(*columns), loaded.select("record.*"))
 
 
 def link_student_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,85 +1,127 @@
-"""The paged record service as a streaming source, whose position is the offset reached."""
+"""The paged record service as a streaming source that admits a bounded number of pages to each batch."""
 
-import json
 import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
+from dataclasses import dataclass
 from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from vivabench.sources.calls import Pacer
+from vivabench.sources.pacing import Pacer
 from vivabench.sources.record_service import RecordService
-from vivabench.sources.tables import SCHEMAS
 from vivabench.sources.transport import FetchError
 
+PAGES_PER_BATCH = 100
+
+_COLUMNS = {
+    "load_id": "BIGINT",
+    "page_offset": "BIGINT",
+    "page_limit": "INT",
+    "fetched_at": "TIMESTAMP",
+    "attempt": "INT",
+    "http_status": "INT",
+    "error_text": "STRING",
+    "received": "INT",
+    "body": "STRING",
+}
+
+
+@dataclass(frozen=True)
+class PageFeed:
+    """The service's pages from the offset ``start`` on, each beginning where the one before ended.
+
+    A batch begins with one page that the driver fetches. That tells the total and how many records the service really
+    puts on a page, and the tasks then fetch up to ``pages_per_batch`` such pages in all, side by side. A feed that
+    ``follows`` the service keeps asking once it has reached the total. The page in which a ``record_cap`` falls is the
+    last.
+    """
 
-def stream_pages(spark: SparkSession, service: RecordService, record_cap: int | None = None) -> DataFrame:
-    """A stream in the schema of ``record_pages`` that follows the service as its total grows.
+    service: RecordService
+    start: int = 0
+    pages_per_batch: int = PAGES_PER_BATCH
+    record_cap: int | None = None
+    follows: bool = False
 
-    Each batch fetches, side by side, the pages between the saved offset and the total that the service reports. A
-    page that fails or stays empty after its retries fails the batch, so the offset never moves past records that were
-    not received. A ``record_cap`` that keeps the stream from the end of the service is logged.
-    """
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """One row per page with its last try, as ``attempt`` counts them, and the number of records ``received``.
+
+        A page that failed or stayed empty is a row too, so that whoever reads it can keep the pages before it. That
+        reader must then stop, and give the offset as ``start`` to a new feed with a new checkpoint. Spark would run
+        just one batch of a Python source under the available-now trigger, so use any other.
+        """
+        feed, source_name = self, f"record_pages_{uuid.uuid4().hex}"
+
+        class Pages(DataSource):
+            @classmethod
+            def name(cls) -> str:
+                return source_name
+
+            def schema(self) -> str:
+                return ", ".join(f"{column} {kind}" for column, kind in _COLUMNS.items())
+
+            def streamReader(self, schema) -> DataSourceStreamReader:
+                return _PageReader(feed)
 
-    class Pages(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return source_name
+        spark.dataSource.register(Pages)
+        return spark.readStream.format(source_name).load()
 
-        def schema(self) -> str:
-            return SCHEMAS["record_pages"]
 
-        def streamReader(self, schema) -> DataSourceStreamReader:
-            return _PageReader(service, record_cap)
+@dataclass
+class _Share(InputPartition):
+    """One task's consecutive offsets. The first task also passes on the page that the driver has fetched."""
 
-    source_name = f"record_pages_{uuid.uuid4().hex}"
-    spark.dataSource.register(Pages)
-    return spark.readStream.format(source_name).load()
+    start: int
+    stop: int
+    first_page: tuple | None = None
 
 
 class _PageReader(DataSourceStreamReader):
-    def __init__(self, service: RecordService, record_cap: int | None):
-        self._service = service
-        # The page in which the cap falls is fetched whole.
-        self._record_cap = inf if record_cap is None else ceil(record_cap / service.page_limit) * service.page_limit
+    def __init__(self, feed: PageFeed):
+        self._feed, self._service, limit = feed, feed.service, feed.service.page_limit
+        self._last = inf if feed.record_cap is None else ceil(feed.record_cap / limit) * limit
+        self._planned = self._admitted = feed.start
+        self._pacer, self._shares = Pacer(feed.service.policy), []
 
     def initialOffset(self) -> dict:
-        return {"offset": 0}
+        return {"offset": self._feed.start}
 
     def latestOffset(self) -> dict:
-        _, probe = self._page(0, 1, Pacer(self._service.policy))
-        total = int(probe["meta"]["totalCount"])
-        if total > self._record_cap:
-            logging.getLogger(__name__).warning("The record cap leaves %d records unread.", total - self._record_cap)
-        return {"offset": min(total, self._record_cap)}
+        """Spark passes no limit to a Python source, so the source itself admits more only once a batch is planned."""
+        if self._planned == self._admitted < self._last:
+            self._shares = self._admit(self._admitted)
+            self._admitted = self._shares[-1].stop if self._shares else self._admitted
+        return {"offset": self._admitted}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        """One run of consecutive pages per task."""
-        first, last, limit = start["offset"], end["offset"], self._service.page_limit
-        pages = max(1, ceil((last - first) / limit))
-        share = ceil(pages / (self._service.policy.concurrency or pages)) * limit
-        return [InputPartition((offset, min(offset + share, last))) for offset in range(first, last, share) or [last]]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        offset, end = partition.value
-        pacer = Pacer(self._service.policy)
-        while offset < end:
-            limit = min(self._service.page_limit, end - offset)
-            page, content = self._page(offset, limit, pacer)
-            if not content["data"]:
-                raise FetchError(f"The page at offset {offset} stays empty, although there were records up to {end}.")
-            # The offset serves as fetch id, so that a replayed page is known for the same one.
-            yield offset, page["load_id"], offset, limit, page["fetched_at"], page["http_status"], page["body"]
-            offset += len(content["data"])
-
-    def _page(self, offset: int, limit: int, pacer: Pacer) -> tuple[dict, dict]:
-        """A page's log row and its parsed body."""
-        *_, page = self._service.tries(offset, limit, pacer)
-        with suppress(KeyError, TypeError, ValueError):
-            content = json.loads(page["body"])
-            if 200 <= page["http_status"] <= 399 and isinstance(content["data"], list):
-                return page, content
-        raise FetchError(f"No page came for offset {offset}: {page.get('error_text') or page['http_status']}")
+        self._planned = end["offset"]
+        return self._shares if start["offset"] < end["offset"] else [_Share(0, 0)]
+
+    def read(self, share: _Share) -> Iterator[tuple]:
+        if share.first_page:
+            yield share.first_page
+        for page in self._service.pages_between(share.start, share.stop, Pacer(self._service.policy)):
+            if page["due_wait_s"] is None:
+                yield tuple(map(page.get, _COLUMNS))
+
+    def _admit(self, start: int) -> list[_Share]:
+        *_, page = self._service.tries(start, min(self._service.page_limit, self._last - start), self._pacer)
+        size, total, row = min(page["received"] or 0, page["page_limit"]), page["total"], tuple(map(page.get, _COLUMNS))
+        if page["received"] is None or not size and start < (total or 0):
+            # A batch has to move the offset to be run at all.
+            return [_Share(start + 1, start + 1, row)]
+        if total is None:
+            raise FetchError("A stream needs the service to report its meta.totalCount.")
+
+        second = start + size
+        stop = max(second, min(start + size * self._feed.pages_per_batch, total, self._last))
+        if self._last == stop < total:
+            logging.getLogger(__name__).warning("The record cap leaves %d records unread.", total - stop)
+        if stop >= total and not self._feed.follows:
+            self._last = stop
+        if stop == second:
+            return [_Share(stop, stop, row)] if size else []
+        pages = ceil((stop - second) / size)
+        step = size * ceil(pages / (self._service.policy.concurrency or pages))
+        return [_Share(at, min(at + step, stop), row if at == second else None) for at in range(second, stop, step)]

@@ -5,19 +5,37 @@ from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import lru_cache, partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.functions.sql import in_utc
+from vivabench.operators.coverage import received, with_counts
+from vivabench.operators.intervals import merged, uncovered
 from vivabench.operators.pages import page_outcomes
-from vivabench.sources.calls import CallPolicy, IdRange, Pacer, map_rows
+from vivabench.sources.calls import IdRange, ids_for_this_task, map_rows
+from vivabench.sources.pacing import CallPolicy, Pacer
 from vivabench.sources.tables import SCHEMAS
 from vivabench.sources.transport import Request, Response, Transport, attempts
-from vivabench.storage import Folder
+from vivabench.storage import Folder, materialize
 
-_LOG_SCHEMA = SCHEMAS["record_pages"]
+_TRIES = f"{SCHEMAS['record_pages']}, requested_at TIMESTAMP, error_text STRING, due_wait_s DOUBLE"
+_LOG_SCHEMA = f"{_TRIES}, record_count INT, total_count BIGINT"
+
+_ENDLESS = 1 << 62
+
+
+@dataclass(frozen=True)
+class Fetched:
+    """A load's whole ``log``, the ``tries`` of the latest pass, and the interval of offsets that is ``wanted``.
+
+    That reaches to the end of the service or, if the pass did not learn where that is, just beyond what it has read.
+    """
+
+    log: DataFrame
+    tries: DataFrame
+    wanted: DataFrame
 
 
 @dataclass(frozen=True)
@@ -30,16 +48,16 @@ class RecordService:
 
     transport: Transport
     url: str
-    log_path: str
-    load_id: int
+    log_path: str | None = None
+    load_id: int = 1
     page_limit: int = 10_000
     policy: CallPolicy = CallPolicy(retries=3, rate=2.0, concurrency=4, wave_size=100)
     auth_header: str = "Authorization"
     as_of: datetime | None = None
 
     def log(self, spark: SparkSession) -> DataFrame:
-        """Every try of every load so far, in the schema of ``record_pages``."""
-        return Folder(spark, self.log_path).read(_LOG_SCHEMA)
+        """Every try of every load so far, in the schema of ``record_pages`` and with the counts of each page."""
+        return self._log_folder(spark).read(_LOG_SCHEMA)
 
     def fetch(self, spark: SparkSession, offset: int = 0, record_cap: int | None = None) -> DataFrame:
         """Fetch from ``offset`` until a page is failed, empty or short or a cap is reached; return the load's log.
@@ -47,40 +65,130 @@ class RecordService:
         The first page is fetched alone. The total that it reports says how many more to fetch side by side, so the
         service is not asked for pages beyond its end. Every try is logged.
         """
-        ids = IdRange.after(Folder(spark, self.log_path), "fetch_id")
+        ids = IdRange.after(self._log_folder(spark), "fetch_id")
         tasks, pages = self.policy.concurrency or 1, 1
         while record_cap is None or offset < record_cap:
             end, first_id = offset + pages * self.page_limit, ids.first
             offsets = spark.range(offset, min(end, record_cap or end), self.page_limit, min(pages, tasks))
-            ids = ids.append(map_rows(offsets, partial(self._fetch_pages, offset, first_id), _LOG_SCHEMA, batch_rows=1))
+            ids = ids.append(with_counts(map_rows(offsets, partial(self._fetch_pages, offset, first_id), _TRIES, 1)))
             wave = page_outcomes(self.log(spark).where(f"fetch_id >= {first_id}"), record_cap)
             stops, total = wave.selectExpr("count(stop_reason)", "max(total_count)").first()
             if stops:
                 break
-            offset = end
-            remaining = tasks if total is None else max(1, ceil((total - offset) / self.page_limit))
-            pages = min(remaining, self.policy.wave_size or remaining)
-        return self.log(spark).where(f"load_id = {self.load_id}")
+            offset, pages = end, self._wave_pages(end, total)
+        return self._own_log(spark)
+
+    def fetch_missing(self, loaded: DataFrame, record_cap: int | None = None) -> Fetched:
+        """Fetch every offset that is neither in the intervals ``loaded`` nor in this load's log, whatever pages hold.
+
+        The missing offsets are cut into ranges of one page and fetched side by side, after a first range that tells the
+        total. A short page is followed by a request for the rest of its range. Without a total, an empty page ends the
+        service. The pass ends early after a wave in which a page failed, and no page starts at or beyond a cap.
+        """
+        spark, cap = loaded.sparkSession, _ENDLESS if record_cap is None else record_cap
+        ids = before = IdRange.after(self._log_folder(spark), "fetch_id")
+        held = loaded.where(f"load_id = {self.load_id}").union(received(self._own_log(spark)).drop("fetch_id"))
+        frontier = reached = held.selectExpr("coalesce(max(stop), 0)").first()[0]
+        missing = self._interval(spark, frontier, _ENDLESS)
+        if frontier:
+            holes = merged(uncovered(self._interval(spark, 0, frontier), held, ["load_id"]), ["load_id"])
+            missing = materialize(missing.union(holes))
+
+        offset, end = 0, None
+        while True:
+            if offset < frontier:
+                offset = max(offset, missing.where(f"stop > {offset}").selectExpr("min(start)").first()[0])
+            horizon = cap if end is None else min(cap, end)
+            if offset >= horizon:
+                break
+            stop = offset + self.page_limit * (1 if ids is before else self._wave_pages(offset, end))
+            ranges, first_id = self._ranges(missing, offset, stop, horizon), ids.first
+            ids = ids.append(with_counts(map_rows(ranges, partial(self._fetch_ranges, cap, first_id), _TRIES, 1)))
+
+            ended = self.log(spark).where(f"fetch_id >= {first_id} AND due_wait_s IS NULL")
+            stuck = "min(IF(record_count > 0, NULL, struct(page_offset, record_count, total_count)))"
+            reach = f"greatest(max(IF(record_count > 0, page_offset + record_count, NULL)), {reached})"
+            stuck, reached, total = ended.selectExpr(stuck, reach, "max(total_count)").first()
+            offset, end = stop, end if total is None else total
+            if stuck:
+                if stuck.record_count == 0 and stuck.page_offset >= max(reached, stuck.total_count or end or 0):
+                    end = min(stuck.page_offset, reached) if end is None else min(stuck.page_offset, end)
+                break
+        log = self._own_log(spark)
+        wanted = self._interval(spark, 0, reached + 1 if end is None else end)
+        return Fetched(log, log.where(f"fetch_id >= {before.first}"), wanted)
+
+    def pages_between(self, start: int, stop: int, pacer: Pacer, record_cap: int = _ENDLESS) -> Iterator[dict]:
+        """The tries at some offsets, each page starting where the one before ended, until a page brings no record."""
+        while start < min(stop, record_cap):
+            for page in self.tries(start, min(self.page_limit, stop - start), pacer):
+                yield page
+            start += page["received"] or 0
+            if not page["received"] or page["total"] is not None and start >= page["total"]:
+                return
 
     def tries(self, offset: int, limit: int, pacer: Pacer) -> Iterator[dict]:
-        """The log rows, still without ids, of the tries at one page. An empty page below the total is tried again."""
-        body = json.dumps({"offset": offset, "limit": limit})
+        """The log rows, still without ids, of the tries at one page. An empty page below the total is tried again.
+
+        Each also says how many records it ``received`` and which ``total`` it reports, if it is a page at all.
+        """
+        body, counts = json.dumps({"offset": offset, "limit": limit}), lru_cache(1)(_counts)
         request = Request("records", "POST", self.url, body, self.auth_header, self.policy.timeout)
+
+        def is_falsely_empty(response: Response) -> bool:
+            records, total = counts(response.status, response.body)
+            return not records and offset < (total or 0)
+
         page = {"load_id": self.load_id, "page_offset": offset, "page_limit": limit}
-        for attempt in attempts(self.transport, request, pacer, partial(_is_falsely_empty, offset)):
+        for attempt in attempts(self.transport, request, pacer, is_falsely_empty):
+            page["received"], page["total"] = counts(attempt["http_status"], attempt["body"])
             yield {**attempt, **page, "fetched_at": in_utc(self.as_of or attempt["requested_at"])}
 
+    def _log_folder(self, spark: SparkSession) -> Folder:
+        if self.log_path is None:
+            raise ValueError("Only a stream can read the service without a log_path.")
+        return Folder(spark, self.log_path)
+
+    def _own_log(self, spark: SparkSession) -> DataFrame:
+        return self.log(spark).where(f"load_id = {self.load_id}")
+
+    def _interval(self, spark: SparkSession, start: int, stop: int) -> DataFrame:
+        return spark.sql(f"SELECT {self.load_id}L AS load_id, {start}L AS start, {stop}L AS stop")
+
+    def _wave_pages(self, offset: int, total: int | None) -> int:
+        tasks = self.policy.concurrency or 1
+        remaining = tasks if total is None else max(1, ceil((total - offset) / self.page_limit))
+        return min(remaining, self.policy.wave_size or remaining)
+
+    def _ranges(self, missing: DataFrame, start: int, stop: int, horizon: int) -> DataFrame:
+        """The missing offsets between two others as ranges of a page, each starting before the horizon."""
+        parts = missing.selectExpr(f"greatest(start, {start}) AS first", f"least(stop, {stop}) AS last")
+        starts = f"explode(sequence(first, least(last, {horizon}) - 1, {self.page_limit})) AS start"
+        ranges = parts.where(f"first < least(last, {horizon})").selectExpr(starts, "last")
+        ranges = ranges.selectExpr("start", f"least(start + {self.page_limit}, last) AS stop")
+        tasks = min(self.policy.concurrency or 1, ceil((stop - start) / self.page_limit))
+        return ranges.repartition(tasks).sortWithinPartitions("start")
+
+    def _fetch_ranges(self, record_cap: int, first_id: int, ranges: Iterator[dict]) -> Iterator[dict]:
+        pacer, new_ids = Pacer(self.policy), ids_for_this_task(first_id)
+        for offsets in ranges:
+            for attempt in self.pages_between(offsets["start"], offsets["stop"], pacer, record_cap):
+                yield {**attempt, "fetch_id": next(new_ids)}
+
     def _fetch_pages(self, first_offset: int, first_id: int, offsets: Iterator[dict]) -> Iterator[dict]:
-        """Fetch ids rise with the offset and then with the try."""
+        """Fetch ids rise with the offset and then with the try, of which no page gets a million."""
         pacer = Pacer(self.policy)
         for row in offsets:
-            earlier_tries = (row["id"] - first_offset) // self.page_limit * (self.policy.retries + 1)
+            earlier_tries = (row["id"] - first_offset) // self.page_limit << 20
             for attempt in self.tries(row["id"], self.page_limit, pacer):
                 yield {**attempt, "fetch_id": first_id + earlier_tries + attempt["attempt"] - 1}
 
 
-def _is_falsely_empty(offset: int, response: Response) -> bool:
-    with suppress(AttributeError, KeyError, TypeError, ValueError):
-        page = json.loads(response.body)
-        return not page.get("data") and offset < page["meta"]["totalCount"]
-    return False
+def _counts(status: int | None, body: str | None) -> tuple[int | None, int | None]:
+    """The number of a page's records and the total that it reports, as far as it has them."""
+    with suppress(TypeError, ValueError, RecursionError):
+        if 200 <= status <= 399 and isinstance(page := json.loads(body), dict):
+            data, meta = page.get("data"), page.get("meta")
+            total = meta.get("totalCount") if isinstance(meta, dict) else None
+            return len(data) if isinstance(data, list) else None, total if type(total) is int else None
+    return None, None

@@ -1,40 +1,47 @@
-"""Keeping the record table current from a stream of pages."""
+"""Keeping the record table current from a stream of logged pages, or from the live service itself."""
 
+import logging
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vivabench.functions.sql import literal
 from vivabench.functions.statuses import succeeded
+from vivabench.operators.coverage import with_counts
+from vivabench.operators.grouping import summarize
+from vivabench.operators.intervals import containing
 from vivabench.operators.ordering import latest
 from vivabench.operators.records import (
     STUDENT_RECORD,
     RecordSchema,
-    accepted,
+    arrivals,
+    as_arrivals,
     last_arrivals,
     rejected,
     upsert,
     validate_records,
 )
-from vivabench.storage import Folder, staged, together
+from vivabench.sources.record_feed import PAGES_PER_BATCH, PageFeed
+from vivabench.sources.record_service import RecordService
+from vivabench.sources.transport import FetchError
+from vivabench.storage import Folder, scratch, staged, together
 from vivabench.streaming.runner import start_stream
 from vivabench.streaming.tables import MergedTable
 
-_ARRIVAL = {"fetched_at": "TIMESTAMP", "fetch_id": "BIGINT", "record_no": "INT"}
-
-# Rows from before the stream have no fetch time, so any arrival beats them. The number keeps keyless ones apart.
-_BEFORE_ANY_ARRIVAL = ("TIMESTAMP(NULL) AS fetched_at", "monotonically_increasing_id() AS fetch_id", "0 AS record_no")
+logger = logging.getLogger(__name__)
 
 _PAGE = ("load_id", "page_offset", "fetch_id")
 _QUARANTINE = """load_id BIGINT, page_offset BIGINT, fetch_id BIGINT, record_no INT, reason STRING, bad_fields STRING,
     raw_record STRING"""
+_LEDGER = """load_id BIGINT, run_no INT, page_offset BIGINT, next_offset BIGINT, tries INT, http_status INT,
+    problem STRING, records_rejected BIGINT"""
 
 
-class RecordStream:
-    """Upserts the valid records of every successful page, starting from the table ``initial`` if there is one.
-
-    Each row remembers when it was fetched, so a late page never undoes a newer one. Pages at or beyond a
-    ``record_cap`` are listed instead of loaded.
-    """
+class _StreamedRecords:
+    """The record table and the quarantine of a stream. Each row remembers when and where it arrived."""
 
     def __init__(
         self,
@@ -46,19 +53,31 @@ class RecordStream:
     ):
         self._folder = Folder(spark, folder)
         self._initial, self._schema, self._record_cap = initial, schema, record_cap
-        arrival = ", ".join(f"{column} {kind}" for column, kind in _ARRIVAL.items())
-        self._records = MergedTable(self._folder / "records", f"{schema.table_schema}, {arrival}", self._last_arrivals)
+        self._records = MergedTable(self._folder / "records", schema.arrival_schema, last_arrivals)
         self._quarantine = MergedTable(self._folder / "quarantine", _QUARANTINE)
 
-    def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start on a stream of pages. A short or failed page does not end it."""
-        return start_stream(pages.where(succeeded("http_status")), self.load_batch, self._folder, interval)
-
     def records(self) -> DataFrame:
         """The current record table."""
         if self._initial is not None and not self._records.exists():
             return self._initial
-        return self._records.read().drop(*_ARRIVAL)
+        return self._records.read().select("record.*")
+
+    def _store(self, valid: DataFrame, refused: DataFrame) -> None:
+        """Upsert a batch's arrivals and quarantine the rest. The first batch also takes in ``initial``."""
+        is_first = self._initial is not None and not self._records.exists()
+        changes = upsert(as_arrivals(self._initial, self._schema), valid) if is_first else last_arrivals(valid)
+        together(valid.sparkSession, lambda: self._records.upsert(changes), lambda: self._quarantine.upsert(refused))
+
+
+class RecordStream(_StreamedRecords):
+    """Upserts the valid records of every successful page, starting from the table ``initial`` if there is one.
+
+    A late page never undoes a newer one. Pages at or beyond a ``record_cap`` are listed instead of loaded.
+    """
+
+    def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of pages. A short or failed page does not end it."""
+        return start_stream(pages.where(succeeded("http_status")), self.load_batch, self._folder, interval)
 
     def quarantine(self) -> DataFrame:
         """The invalid records of all pages so far, each once."""
@@ -69,24 +88,132 @@ class RecordStream:
         return self._quarantine.read().where("reason = 'cap'").select(*_PAGE)
 
     def load_batch(self, pages: DataFrame, batch_id: int) -> None:
-        """Upsert a batch's valid records and quarantine the others. The first batch also takes in ``initial``."""
+        """Load each page of a batch once."""
         is_capped = f"(page_offset >= {literal(self._record_cap)}) IS TRUE"
         capped = pages.where(is_capped).selectExpr(*_PAGE, "'cap' AS reason").distinct()
         wanted = latest(pages.where(f"NOT {is_capped}"), ["fetch_id"], ["fetched_at"])
         with staged(validate_records(wanted, self._schema)) as inbound:
-            arrivals = accepted(inbound).selectExpr(
-                *self._schema.table_columns, "created_at AS fetched_at", "fetch_id", "record_no"
-            )
-            if self._initial is None or self._records.exists():
-                changes = self._last_arrivals(arrivals)
-            else:
-                stored = self._initial.selectExpr(*self._schema.table_columns, *_BEFORE_ANY_ARRIVAL)
-                changes = upsert(stored, arrivals, self._schema.key, list(_ARRIVAL))
-            together(
-                pages.sparkSession,
-                lambda: self._records.upsert(changes),
-                lambda: self._quarantine.upsert(rejected(inbound).unionByName(capped, allowMissingColumns=True)),
-            )
-
-    def _last_arrivals(self, rows: DataFrame) -> DataFrame:
-        return last_arrivals(rows, self._schema.key, list(_ARRIVAL))
+            refused = rejected(inbound).unionByName(capped, allowMissingColumns=True)
+            self._store(arrivals(inbound, self._schema), refused)
+
+
+@dataclass(frozen=True)
+class Position:
+    """How far a load has come in how many runs, and the ``problem`` of the page that ended the last one, if any."""
+
+    run_no: int
+    next_offset: int
+    calls: int
+    records_fetched: int
+    problem: str | None
+
+    def raise_if_failed(self) -> None:
+        if self.problem:
+            raise _page_error(self.next_offset, self.problem)
+
+
+class ServiceStream(_StreamedRecords):
+    """Streams the live service into the record table in bounded batches, starting from ``initial`` if there is one.
+
+    After a batch's records are written, its pages are added to a ledger, which is the saved position. A page that fails
+    or stays empty ends the run with every page before it kept, and the next run resumes there with any page size. A
+    record is known by its load and offset, so whatever is fetched twice counts once.
+    """
+
+    def run(self, service: RecordService, pages_per_batch: int = PAGES_PER_BATCH) -> Position:
+        """Load from the saved position up to the service's total or a failed page, and say which it was."""
+        before = self.position(service.load_id)
+        query = self._start(service, before, pages_per_batch, None)
+        try:
+            query.processAllAvailable()
+        except StreamingQueryException:
+            after = self.position(service.load_id)
+            if after.run_no == before.run_no or not after.problem:
+                raise
+            logger.warning("Run %d failed at offset %d: %s.", after.run_no, after.next_offset, after.problem)
+            return after
+        finally:
+            query.stop()
+        return replace(self.position(service.load_id), problem=None)
+
+    def follow(self, service: RecordService, interval: str, pages_per_batch: int = PAGES_PER_BATCH) -> StreamingQuery:
+        """Take a batch every ``interval`` and keep looking for new records. A failed page fails the query."""
+        return self._start(service, self.position(service.load_id), pages_per_batch, interval)
+
+    def position(self, load_id: int = 1) -> Position:
+        """The saved position of a load."""
+        figures = "max(run_no)", "max(next_offset)", "sum(tries)", "sum(next_offset - page_offset)"
+        ledger = self._ledger.read().where(f"load_id = {load_id}")
+        problem = "max_by(problem, struct(run_no, page_offset))"
+        return Position(*ledger.selectExpr(*(f"coalesce({figure}, 0)" for figure in figures), problem).first())
+
+    def pages(self) -> DataFrame:
+        """Every page loaded: its run and tries, its valid and invalid records, and how many stand in the table now."""
+        pages = self._ledger.read().where("problem IS NULL")
+        spans = pages.selectExpr("load_id", "page_offset AS start", "next_offset AS stop")
+        standing = self._records.read().select("place.load_id", "place.source_offset").where("load_id IS NOT NULL")
+        standing = containing(standing, spans, ["load_id"], "source_offset")
+        kept = summarize(standing, ["load_id", "start AS page_offset"], kept="count(1)")
+        return pages.join(kept, ["load_id", "page_offset"], "left").selectExpr(
+            "load_id",
+            "page_offset",
+            "run_no",
+            "next_offset",
+            "tries",
+            "next_offset - page_offset - records_rejected AS records_inserted",
+            "records_rejected",
+            "coalesce(kept, 0) AS records_kept",
+        )
+
+    def failed_pages(self) -> DataFrame:
+        """The page that ended each failed run, with its ``problem``: 'empty', 'unreadable', a status or an error."""
+        return self._ledger.read().where("problem IS NOT NULL").drop("next_offset", "records_rejected")
+
+    def quarantine(self) -> DataFrame:
+        """The invalid records so far, each once."""
+        return latest(self._quarantine.read(), ["load_id", "page_offset + record_no"], ["page_offset"]).drop("fetch_id")
+
+    def load_batch(self, run_no: int, pages: DataFrame, batch_id: int) -> None:
+        """Load a batch up to its first page without records, add to the ledger, and raise if there is such a page."""
+        # A page counts only as far as both the task that fetched it and Spark could read it.
+        size = "IF(received = record_count, least(received, page_limit), 0)"
+        problem = f"""CASE WHEN {size} > 0 THEN NULL WHEN record_count = 0 THEN 'empty'
+            WHEN {succeeded("http_status")} THEN 'unreadable' ELSE coalesce(error_text, STRING(http_status)) END"""
+        counted = with_counts(pages).selectExpr("*", f"{size} AS size", f"{problem} AS problem")
+        with staged(counted) as fetched:
+            failure = fetched.selectExpr("min(IF(size = 0, struct(page_offset, problem), NULL))").first()[0]
+            reached = fetched.where(f"page_offset <= {failure.page_offset}") if failure else fetched
+            spans = "array(struct(0 AS start, size AS stop)) AS spans", "page_offset AS fetch_id"
+            with staged(validate_records(reached.selectExpr("*", *spans), self._schema)) as inbound:
+                self._store(arrivals(inbound, self._schema, by_offset=True), rejected(inbound))
+                rejects = summarize(rejected(inbound), ["page_offset"], rejects="count(1)")
+                entries = reached.join(rejects, "page_offset", "left").selectExpr(
+                    "load_id",
+                    f"{run_no} AS run_no",
+                    "page_offset",
+                    "page_offset + size AS next_offset",
+                    "attempt AS tries",
+                    "http_status",
+                    "problem",
+                    "coalesce(rejects, 0) AS records_rejected",
+                )
+                # As one file, the few entries of a batch appear together or not at all.
+                self._ledger.upsert(entries.repartition(1))
+        if failure:
+            raise _page_error(*failure)
+
+    @cached_property
+    def _ledger(self) -> MergedTable:
+        return MergedTable(self._folder / "pages", _LEDGER, max_change_files=200)
+
+    def _start(self, service: RecordService, saved: Position, pages: int, interval: str | None) -> StreamingQuery:
+        spark = self._folder.spark
+        feed = PageFeed(service, saved.next_offset, pages, self._record_cap, follows=interval is not None)
+        writer = feed.stream(spark).writeStream.foreachBatch(partial(self.load_batch, saved.run_no + 1))
+        return writer.trigger(processingTime=interval or "0 seconds").start(checkpointLocation=scratch(spark).path)
+
+
+def _page_error(offset: int, problem: str) -> FetchError:
+    if problem == "empty":
+        return FetchError(f"The page at offset {offset} stays empty, although there were records beyond it.")
+    return FetchError(f"No page came for offset {offset}: {problem}")
