@@ -13,6 +13,7 @@ from vivabench.functions.statuses import UNFOLLOWED_REDIRECT, retryable, succeed
 from vivabench.functions.times import plus_seconds
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import latest, number_rows
+from vivabench.operators.semi_join import reduce_to
 from vivabench.operators.services import ALL_SERVICES, Service
 from vivabench.operators.skew import salted_join
 from vivabench.storage import materialize
@@ -28,6 +29,10 @@ _RESPONSE = ("response_id", "requested_at", "http_status", "error_text", "body")
 
 def with_plans(students: DataFrame, responses: DataFrame) -> DataFrame:
     """Add each student's study plan, as ``plan_id`` and ``plan_json``, from their latest plan response."""
+    return _with_plans(*reduce_to(students, responses, "student_id"))
+
+
+def _with_plans(students: DataFrame, responses: DataFrame) -> DataFrame:
     answers = responses.where(f"category = '{PLAN_CATEGORY}'").selectExpr("student_id", *_RESPONSE)
     answered = students.join(latest(answers, ["student_id"], RESPONSE_ORDER), "student_id", "left")
     plan = Json("_plan")
@@ -48,6 +53,10 @@ def planned_lookups(students: DataFrame, responses: DataFrame, services: Sequenc
 
     Students with a map of ``cohorts`` get only the services in it, each with its ``cohort_rows``.
     """
+    return _planned_lookups(*reduce_to(students, responses, "student_id"), services)
+
+
+def _planned_lookups(students: DataFrame, responses: DataFrame, services: Sequence[Service]) -> DataFrame:
     own = [column for column in students.columns if column != "cohorts"]
     categories = f"explode(CAST({array_of(service.category for service in services)} AS ARRAY<STRING>)) AS category"
     if "cohorts" in students.columns:
@@ -55,7 +64,7 @@ def planned_lookups(students: DataFrame, responses: DataFrame, services: Sequenc
     if not any(service.needs_plan for service in services):
         return students.selectExpr(*own, categories, "STRING(NULL) AS plan_id", "STRING(NULL) AS plan_json")
     plan = [f"IF({_needs_plan(services)}, {column}, NULL) AS {column}" for column in ("plan_id", "plan_json")]
-    planned = with_plans(students, responses).selectExpr(*own, categories, "plan_id", "plan_json")
+    planned = _with_plans(students, responses).selectExpr(*own, categories, "plan_id", "plan_json")
     return planned.selectExpr("* EXCEPT (plan_id, plan_json)", *plan)
 
 
@@ -83,15 +92,17 @@ def current_responses(
     ``students`` has one row per ``student_id``. A service that needs a plan counts only the responses for the
     student's current plan, and no plan matches no plan.
 
-    The log is cut to one row per lookup before the join, which takes care of much-used accounts. The join has the
-    keys of that cut, so bodies cross the network once for all services together.
+    Other students' responses are dropped at the scan. The rest is cut to one row per lookup before the join, which
+    takes care of much-used accounts. The join has the keys of that cut, so only the cohort's bodies cross the network,
+    and once for all services together.
     """
+    students, responses = reduce_to(students, responses, "student_id")
     plan_key = f"{_plan_key(services)} AS _plan_key"
     is_single = len(services) == 1 and not services[0].needs_plan
     key = ["student_id"] if is_single else ["student_id", "category", "_plan_key"]
     relevant = responses.where(one_of("category", [service.category for service in services]))
     newest = latest(relevant.selectExpr("*", plan_key).selectExpr(*key, *_RESPONSE), key, RESPONSE_ORDER)
-    lookups = planned_lookups(students, responses, services).selectExpr("*", plan_key)
+    lookups = _planned_lookups(students, responses, services).selectExpr("*", plan_key)
     # The responses are already sorted by the key. Broadcasting them would leave all the parsing to the few tasks
     # that hold the narrow side.
     return lookups.join(newest.hint("merge"), key, "left").drop("_plan_key")
@@ -197,6 +208,7 @@ def changes_since(
 
     The log is read once and cut to each lookup's latest response before that moment and its latest one after it.
     """
+    students, responses = reduce_to(students, responses, "student_id")
     with_plan = [*services, Service(PLAN_CATEGORY)]
     relevant = responses.where(one_of("category", [service.category for service in with_plan])).selectExpr(
         "*", f"{_plan_key(services)} AS asked_for", f"requested_at >= {literal(since)} AS is_recent"
