@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property, partial
 
 from pyspark import inheritable_thread_target
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 # The property of a thread that names the folder of its innermost ``freeing_scratch`` block.
 _BLOCK_FOLDER = "vivabench.scratch.block"
 
+# The property of a thread that names the codec of its innermost ``compressing`` block.
+_BLOCK_CODEC = "vivabench.scratch.codec"
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -76,7 +79,8 @@ class Folder:
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a new Parquet table here and return it as read back."""
-        rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
+        codec = self.spark.sparkContext.getLocalProperty(_BLOCK_CODEC)
+        rows.write.parquet(self.path, partitionBy=list(partition_by) or None, compression=codec)
         written = self.spark.read.schema(rows.schema).parquet(self.path)
         return written.selectExpr(*rows.columns) if partition_by else written
 
@@ -167,14 +171,23 @@ def scratch(spark: SparkSession) -> Folder:
 @contextmanager
 def freeing_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that a block makes as soon as it ends. It must store its results elsewhere."""
-    context = spark.sparkContext
-    outer = context.getLocalProperty(_BLOCK_FOLDER)
-    with temporary(_shared_folder(spark)) as folder:
-        context.setLocalProperty(_BLOCK_FOLDER, folder.path)
-        try:
-            yield
-        finally:
-            context.setLocalProperty(_BLOCK_FOLDER, outer)
+    with temporary(_shared_folder(spark)) as folder, _thread_property(spark, _BLOCK_FOLDER, folder.path):
+        yield
+
+
+def compressing(spark: SparkSession, codec: str) -> AbstractContextManager:
+    """Write the new tables of a block with a Parquet codec of its own. Jobs in other threads keep the session's."""
+    return _thread_property(spark, _BLOCK_CODEC, codec)
+
+
+@contextmanager
+def _thread_property(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    outer = spark.sparkContext.getLocalProperty(name)
+    spark.sparkContext.setLocalProperty(name, value)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(name, outer)
 
 
 def _shared_folder(spark: SparkSession) -> Folder:
