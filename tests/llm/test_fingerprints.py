@@ -1,7 +1,10 @@
 """Bottom-k sketches against the shingle sets that they stand for."""
 
 import random
+import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ def estimates(spark, bottom_k, pairs):
 
 
 def exact(one, other):
-    one, other = shingle_set(one, 5), shingle_set(other, 5)
+    one, other = (shingle_set(re.sub("[日本語のテキスト]", r" \g<0> ", text or ""), 5) for text in (one, other))
     common = len(one & other)
     return common / len(one | other) if one | other else 1, common / len(one) if one else 1, len(one)
 
@@ -42,6 +45,23 @@ def test_long_texts_are_estimated_within_four_standard_errors(spark):
         assert count == pytest.approx(true_count, rel=4 / 16)
 
 
+def test_a_script_without_spaces_is_read_by_its_characters(spark):
+    rng = random.Random(0)
+    text, other = ("".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(4000)) for _ in range(2))
+    docs = frame(spark, [(text, text[:3000] + other[:1000], other)], "text STRING, changed STRING, unrelated STRING")
+    row = BottomK().compare_texts(docs, edited="changed", other="unrelated").first()
+    assert (row.near_edited, row.contained_in_edited) == pytest.approx((0.6, 0.75), abs=0.15) and row.near_other == 0
+
+
+def test_a_long_text_takes_less_memory_than_its_own_size():
+    texts = pa.array([prose(random.Random(0), 1000) * 12_000])
+    tracemalloc.start()
+    sketch = BottomK()._sketch_block(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < texts.nbytes and sketch == BottomK()._sketch_block(pa.array([prose(random.Random(0), 1000) * 3]))
+
+
 def test_merged_parts_equal_the_whole(spark):
     words, bottom_k = prose(random.Random(0), 2000).split(), BottomK(k=32)
     parts = [" ".join(words[start : start + 504]) for start in range(0, 2000, 500)]
@@ -60,6 +80,6 @@ def test_odd_documents_and_the_text_form(spark):
     rows = by_id(BottomK().fingerprint_documents(docs).withColumn("again", from_text(as_text(F.col("sketch")))))
     assert rows[::2] == rows[1::2]
     assert all(row["again"] == row["sketch"] == sorted(row["sketch"]) for row in rows)
-    assert [row["distinct_shingles"] for row in rows[::2]] == [len(shingle_set(text, 5)) for text in ODD_TEXTS]
+    assert [row["distinct_shingles"] for row in rows[::2]] == [exact(text, text)[2] for text in ODD_TEXTS]
     assert_clashes_survive(rows, "sketch")
     assert BottomK().fingerprint_documents(documents(spark, [])).collect() == []

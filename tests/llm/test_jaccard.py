@@ -12,10 +12,11 @@ import pytest
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, edited, prose, with_clashes
+from vivabench.llm import words
 from vivabench.llm.jaccard import JaccardJoin
 from vivabench.llm.prefix_blocks import profile_documents, shared_prefix_blocks
 from vivabench.llm.signature_tree import SignatureTree
-from vivabench.llm.words import Shingles, Words
+from vivabench.llm.words import shingle_sets
 
 
 def shingle_set(text, width):
@@ -63,9 +64,11 @@ def texts():
 
 
 @pytest.mark.parametrize("width", [1, 3, 5])
-def test_hashes_tell_shingles_apart(texts, width):
+@pytest.mark.parametrize("window_bytes", [700, 1 << 30])
+def test_hashes_tell_shingles_apart(texts, monkeypatch, width, window_bytes):
+    monkeypatch.setattr(words, "WINDOW_BYTES", window_bytes)
     texts = [text or "" for text in texts[:-2]] + ["a\0", "a\0\0", "abcdefgh12345678", "12345678abcdefgh", "b a", "a b"]
-    found, expected = Shingles(Words(pa.array(["-", *texts])[1:]), width).sets(), [shingle_set(t, width) for t in texts]
+    found, expected = shingle_sets(pa.array(["-", *texts])[1:], width), [shingle_set(t, width) for t in texts]
     assert list(map(len, found)) == list(map(len, expected))
     assert len(np.unique(np.concatenate(found))) == len(set().union(*expected))
 
@@ -121,6 +124,30 @@ def test_texts_right_at_the_threshold_share_a_block_even_if_their_differences_co
         texts += [" ".join(common) + " ", " ".join(common + further)]
     blocks = shared_prefix_blocks(profile_documents(documents(spark, texts), 1, threshold), threshold)
     assert [members for _, members in blocks.groupBy("block").count().collect()] == [2] * 298
+    assert all(slack >= 0 for _, slack in blocks.groupBy("block").sum("slack").collect())
+
+
+def templated(count, own_words):
+    """Pages that share 92 words and go on with so many of their own."""
+    template = " ".join(f"w{n}" for n in range(92))
+    return [" ".join([template, *(f"own-{page}-{n}" for n in range(own_words(page)))]) for page in range(count)]
+
+
+def test_pages_of_one_template_link_exactly_as_far_as_their_own_words_allow(spark):
+    texts = templated(150, lambda page: 1 + page % 13)
+    numbers = {hashlib.sha256(text.encode()).hexdigest(): n for n, text in enumerate(texts)}
+    links = JaccardJoin(1, 0.9, piece_bytes=20_000).links(documents(spark, texts))[1].collect()
+    found = sorted((*sorted([numbers[one], numbers[other]]), similarity) for one, other, similarity in links)
+    assert found == list(all_links([shingle_set(text, 1) for text in texts], Fraction(9, 10)))
+
+
+def test_the_tiles_of_a_template_grow_in_step_with_its_pages(spark, monkeypatch):
+    sent, search = [], JaccardJoin._search
+    monkeypatch.setattr(JaccardJoin, "_search", lambda *given: sent.append(given[1].count()) or search(*given))
+    texts = templated(2000, lambda page: 0 if page == 0 else 8 + page % 5)
+    groups = JaccardJoin(3, 0.9, piece_bytes=30_000).groups(documents(spark, texts))
+    assert_same_rows(groups.select("doc_id", "component_id"), [(n, n if n % 5 > 2 else 0) for n in range(2000)])
+    assert sum(sent) < 5 * len(texts)
 
 
 def test_one_row_stays_per_group_whatever_its_ids(spark):

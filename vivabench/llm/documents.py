@@ -1,7 +1,7 @@
 """What the operators share: running NumPy over texts, storing steps, and applying verdicts to documents."""
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
 from vivabench.operators.skew import input_bytes
 from vivabench.session import settings
-from vivabench.storage import materialize, materialize_counting
+from vivabench.storage import compressing, materialize, materialize_counting
 
 TEXT = "coalesce(text, '')"
 
@@ -21,7 +21,7 @@ BlockFunction = Callable[[pa.Array], pa.Array]
 
 
 def block_udf(return_type: str, compute: BlockFunction) -> Callable[[Column], Column]:
-    """A function of a column without nulls, computed a block at a time so that a task's memory stays bounded."""
+    """A function of a column without nulls, computed a block at a time. A longer value is a block of its own."""
 
     def over_blocks(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(block) for block in in_blocks(batch)])
@@ -62,13 +62,15 @@ def unpacked(rows: DataFrame, **results: str) -> DataFrame:
     return rows.select(*own, *(F.expr(value).alias(name) for name, value in results.items()))
 
 
-def sparing_disk(rows: DataFrame) -> AbstractContextManager:
-    """Within this block, stored steps are compressed hard and free their shuffle files as soon as they are written."""
-    changes = {
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.parquet.compression.codec": "zstd",
-    }
-    return settings(rows.sparkSession, changes)
+@contextmanager
+def sparing_disk(rows: DataFrame) -> Iterator[None]:
+    """Within this block, stored steps are compressed hard and free their shuffle files as soon as they are written.
+
+    Spark has only a session-wide setting for the second. It changes no result of a job that runs beside the block.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with compressing(rows.sparkSession, "zstd"), settings(rows.sparkSession, cleanup):
+        yield
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -10,22 +10,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivabench.llm.documents import block_udf
-from vivabench.llm.words import Shingles, Words, lists, offsets_of
+from vivabench.llm.words import lists, offsets_of, shingle_sets
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
 
 _LARGEST_HASH = (1 << 63) - 1
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 
 @dataclass(frozen=True)
 class BottomK:
     """Sketches of ``k`` hashes over shingles of ``width`` words, which ignore the case of A-Z and the kind of space.
 
-    A shorter text is one shingle. A null text, a text without words and a null sketch all count as the empty set.
+    Each character of a script without spaces, such as Chinese, counts as a word. A text of fewer words is one shingle.
+    A null text, a text without words and a null sketch all count as the empty set.
     The standard error of a resemblance is at most 0.5 / sqrt(k), and that of a count 1 / sqrt(k - 2) of it.
     """
 
@@ -41,6 +46,20 @@ class BottomK:
         sketched = docs.withColumn("sketch", self.sketch(F.col("text")))
         return sketched.withColumn("distinct_shingles", self.distinct_count(F.col("sketch")))
 
+    def compare_texts(self, docs: DataFrame, **others: str) -> DataFrame:
+        """Add the ``fingerprint`` of each ``text``, and for each name and column of other texts beside it three more:
+        ``<name>_fingerprint``, the resemblance ``near_<name>`` and the share of the text ``contained_in_<name>``.
+        """
+        names = [f"_sketch_{place}" for place in range(len(others) + 1)]
+        sketched = docs.withColumns(dict(zip(names, map(self.sketch, map(F.col, ["text", *others.values()])))))
+        own, *sketches = map(F.col, names)
+        results = {"fingerprint": as_text(own), "distinct_shingles": self.distinct_count(own)}
+        for name, sketch in zip(others, sketches):
+            results[f"{name}_fingerprint"] = as_text(sketch)
+            results[f"near_{name}"] = self.resemblance(own, sketch)
+            results[f"contained_in_{name}"] = self.containment(own, sketch)
+        return sketched.withColumns(results).drop(*names)
+
     def sketch(self, text: Column) -> Column:
         return block_udf("ARRAY<BIGINT>", self._sketch_block)(F.coalesce(text, F.lit("")))
 
@@ -85,7 +104,7 @@ class BottomK:
         return F.size(F.filter(_hashes(sketch), lambda value: value <= self._horizon(other)))
 
     def _sketch_block(self, texts: pa.Array) -> pa.ListArray:
-        sketches = [hashes[: self.k] for hashes in Shingles(Words(texts), self.width).sets()]
+        sketches = shingle_sets(_with_spaces(texts), self.width, smallest=self.k)
         return lists((np.concatenate(sketches) >> 1).view(np.int64), offsets_of(np.array(list(map(len, sketches)))))
 
 
@@ -99,6 +118,13 @@ def from_text(fingerprint: Column) -> Column:
     return F.transform(F.regexp_extract_all(fingerprint, F.lit(".{16}"), 0), lambda d: F.conv(d, 16, 10).cast("long"))
 
 
+def _with_spaces(texts: pa.Array) -> pa.Array:
+    """Set the characters of unspaced scripts apart. The mark after each gives a long text places to be cut at."""
+    if not pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py():
+        return texts
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \0. ")
+
+
 def _hashes(sketch: Column) -> Column:
     return F.coalesce(sketch, F.array().cast("ARRAY<BIGINT>"))
 

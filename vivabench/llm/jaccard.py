@@ -2,6 +2,8 @@
 
 Equal texts take part once. ``prefix_blocks`` divides the others into blocks without losing a link, and a signature
 tree searches each block. A block that is too large for one task is cut into pieces, which meet two at a time in tiles.
+Pairs of pieces whose greatest possible overlap is too small, as for pages of one template, are pruned before any text
+is sent to a tile.
 """
 
 from __future__ import annotations
@@ -16,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from vivabench.functions.sql import listed
 from vivabench.llm.documents import TEXT, keep_marked, sparing_disk
 from vivabench.llm.prefix_blocks import NODE, profile_documents, shared_prefix_blocks
 from vivabench.llm.sieve import sieved_join
 from vivabench.llm.signature_tree import SignatureTree
-from vivabench.llm.words import Shingles, Words, row_blocks
+from vivabench.llm.words import row_blocks, shingle_sets
 from vivabench.operators.batches import record_batches
 from vivabench.operators.graphs import connected_groups
 from vivabench.operators.grouping import summarize
@@ -60,7 +63,7 @@ class JaccardJoin:
         """
         with sparing_disk(docs):
             profiles, texts, members, _ = self._blocks(docs)
-        tiles = self._paired_pieces(members.selectExpr("*", "false AS in_core", "0 AS core_bytes"))
+        tiles = self._paired_pieces(members.selectExpr("*", "false AS in_core"))
         return profiles.drop("prefix"), self._search(tiles, texts).distinct()
 
     def groups(self, docs: DataFrame) -> DataFrame:
@@ -112,8 +115,9 @@ class JaccardJoin:
         texts = materialize(texts.selectExpr("*", f"greatest(octet_length(text), {_LEAST_TEXT_BYTES}) AS bytes"))
 
         members = blocks.join(texts.drop("text"), "node").drop("node")
-        totals = summarize(members, ["block"], block_bytes="sum(bytes)")
+        totals = summarize(members, ["block"], block_bytes="sum(bytes)", most_slack="max(slack)")
         members = salted_join(members, totals, ["block"], spread_by=["text_sha256"], census=blocks)
+        members = members.where("slack + most_slack >= 0")
         members, counts = materialize_counting(members, crowded=f"block_bytes > {self.piece_bytes}")
         return profiles, texts.select("text_sha256", "text"), members, counts["crowded"] > 0
 
@@ -124,12 +128,24 @@ class JaccardJoin:
         return dealt.selectExpr("*", f"pmod(xxhash64(text_sha256, block, row_no), {pieces}) AS column_no")
 
     def _paired_pieces(self, members: DataFrame) -> DataFrame:
-        """Tiles in which any two members of a block meet, unless both are in its core."""
-        rest, core = (f"ceil({amount} / {self.piece_bytes})" for amount in ("(block_bytes - core_bytes)", "core_bytes"))
-        piece = f"IF(in_core, {rest}, 0) + pmod(xxhash64(text_sha256), IF(in_core, {core}, {rest})) AS piece"
-        partners = f"explode(sequence(0, {rest} + IF(in_core, 0, {core}) - 1)) AS partner"
-        meetings = members.where("block_bytes > core_bytes").selectExpr("*", piece, partners)
-        return meetings.where(f"partner <> piece OR {rest} + {core} = 1").selectExpr(
+        """Tiles in which any two members of a block meet, unless both are in its core or both lack slack.
+
+        Pieces are numbered through by kind: the core without slack and with it, then the others with it and without.
+        That makes the partners of each kind one run of pieces.
+        """
+        members = materialize(members.selectExpr("*", "IF(in_core, INT(slack >= 0), 2 + INT(slack < 0)) AS kind"))
+        counts = [f"ceil(sum(IF(kind = {kind}, bytes, 0)) / {self.piece_bytes})" for kind in range(4)]
+        firsts = listed(" + ".join(["0", *counts[:kind]]) for kind in range(5))
+        firsts = summarize(members, ["block"], firsts=f"array({firsts})")
+        pieces = salted_join(members, firsts, ["block"], spread_by=["text_sha256"]).selectExpr(
+            "*",
+            "firsts[kind] + pmod(xxhash64(text_sha256), firsts[kind + 1] - firsts[kind]) AS piece",
+            "firsts[array(2, 2, 0, 1)[kind]] AS first_partner",
+            "firsts[array(3, 4, 4, 3)[kind]] - 1 AS last_partner",
+        )
+        partners = "explode(sequence(first_partner, last_partner)) AS partner"
+        meetings = pieces.where("first_partner <= last_partner").selectExpr("*", partners)
+        return meetings.where("partner <> piece OR firsts[4] = 1").selectExpr(
             "*", "least(piece, partner) AS row_no", "greatest(piece, partner) AS column_no"
         )
 
@@ -140,7 +156,7 @@ class JaccardJoin:
         def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for block in row_blocks(batches, "text"):
                 columns = (block[name].to_pylist() for name in ("tile", "text_sha256", "group"))
-                yield from zip(*columns, Shingles(Words(block["text"]), width).sets())
+                yield from zip(*columns, shingle_sets(block["text"], width))
 
         def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for _, tile in groupby((member for member in members(batches) if len(member[-1])), itemgetter(0)):
@@ -171,4 +187,4 @@ def _with_core(members: DataFrame) -> DataFrame:
     sizes = summarize(members, ["block", "group"], bytes="sum(bytes)")
     cores = summarize(sizes, ["block"], core="max(struct(bytes, group))")
     joined = salted_join(members, cores, ["block"], spread_by=["text_sha256"])
-    return joined.selectExpr("*", "group = core.group AS in_core", "core.bytes AS core_bytes")
+    return joined.selectExpr("*", "group = core.group AS in_core")

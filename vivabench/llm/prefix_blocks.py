@@ -17,7 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivabench.llm.documents import TEXT, block_udf
-from vivabench.llm.words import Shingles, Words, as_matrix, distinct, in_blocks, lists, offsets_of, row_lists
+from vivabench.llm.words import (
+    Shingles,
+    Words,
+    as_matrix,
+    in_blocks,
+    lists,
+    offsets_of,
+    row_lists,
+    shingle_sets,
+    windows,
+)
 from vivabench.operators.grouping import summarize
 from vivabench.operators.skew import salted_join
 from vivabench.storage import materialize
@@ -46,18 +56,25 @@ def shared_prefix_blocks(profiles: DataFrame, threshold: Fraction) -> DataFrame:
 
     The texts of a shingle go to the block of the lowest node among them. Near copies share most of their prefix, and
     this brings them together once instead of once per shingle.
+
+    A text's ``k``-th shingle in common with a similar text comes no earlier than its ``k``-th shared one, so it has at
+    least the ``u`` others before that to itself. A link needs ``(1 - t) * overlap >= t * (u + other u)``, and overlap
+    is at most ``n - u``. So two texts cannot link if their ``slack``, ``(1 - t) * (n - u) - 2 * t * u``, sums below 0.
     """
     prefixes = profiles.selectExpr(NODE, "n_shingles", "prefix")
-    postings = prefixes.selectExpr("node", "n_shingles", "explode(prefix) AS shingle")
+    postings = prefixes.selectExpr("node", "n_shingles", "posexplode(prefix) AS (place, shingle)")
     spans = summarize(postings, ["shingle"], block="min(node)", highest="max(node)")
     shared = materialize(spans.where("block < highest").drop("highest"))
     matched = salted_join(postings, shared, ["shingle"], spread_by=["node"], wide=True).distinct()
-    texts = summarize(matched, ["node", "n_shingles"], witnesses="count(*)", blocks="collect_set(block)")
+    found = {"witnesses": "sort_array(collect_list(place))", "blocks": "collect_set(block)"}
     # A text can count only on the ``k`` of the smallest text that it could be similar to.
     numerator, denominator = threshold.as_integer_ratio()
     least_overlap = f"n_shingles * {numerator} DIV {denominator} * {numerator} DIV {denominator}"
-    likely = texts.where(f"witnesses > {least_overlap} DIV {_SHINGLES_PER_WITNESS}")
-    return likely.selectExpr("explode(blocks) AS block", "node")
+    earlier = f"INT({least_overlap} DIV {_SHINGLES_PER_WITNESS})"
+    own = f"BIGINT(get(witnesses, {earlier}) - {earlier})"
+    slack = f"{denominator - numerator} * (n_shingles - {own}) - {2 * numerator} * {own} AS slack"
+    texts = summarize(matched, ["node", "n_shingles"], **found).selectExpr("blocks", "node", slack)
+    return texts.where("slack IS NOT NULL").selectExpr("explode(blocks) AS block", "node", "slack")
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -70,8 +87,8 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((_STRIPES, _STRIPE_CELLS), np.int32)
         for batch in batches:
-            for block in in_blocks(batch["text"]):
-                np.add.at(counts.reshape(-1), _cells(Shingles(Words(block), width).hashes), np.int32(1))
+            for window in (window for block in in_blocks(batch["text"]) for window in windows(block, width - 1)):
+                np.add.at(counts.reshape(-1), _cells(Shingles(Words(window), width).hashes), np.int32(1))
         used = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch({"stripe": used, "counts": row_lists(counts[used])})
 
@@ -95,10 +112,13 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
 
 def _profile(commonness: np.ndarray, width: int, threshold: Fraction, texts: pa.Array) -> pa.StructArray:
     """A shingle's place in the order is its hash under a leading byte: long shingles first, and common ones last."""
-    shingles = Shingles(Words(texts), width)
-    common = commonness.take(_cells(shingles.hashes))
-    leading = np.where(common > 0, 127 + common, 127 - np.minimum(shingles.byte_lengths, 127)).astype(np.uint64)
-    ordered = [distinct(own) for own in np.split(leading << 56 | shingles.hashes >> 8, shingles.offsets[1:-1])]
+
+    def places(shingles: Shingles) -> np.ndarray:
+        common = commonness.take(_cells(shingles.hashes))
+        leading = np.where(common > 0, 127 + common, 127 - np.minimum(shingles.byte_lengths, 127)).astype(np.uint64)
+        return leading << 56 | shingles.hashes >> 8
+
+    ordered = shingle_sets(texts, width, places)
     overlaps = [ceil(threshold * len(own)) for own in ordered]
     prefixes = [own[: len(own) - least + 1 + least // _SHINGLES_PER_WITNESS] for own, least in zip(ordered, overlaps)]
     prefix_lists = lists(np.concatenate(prefixes).view(np.int64), offsets_of(np.array(list(map(len, prefixes)))))

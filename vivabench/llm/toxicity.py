@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from vivabench.functions.sql import listed
 from vivabench.llm.boosting import BoostedTrees, IsotonicCalibration
 from vivabench.llm.documents import TEXT, binary_labels, block_udf, packed, sparing_disk, unpacked
-from vivabench.llm.toxicity_features import INSULTS, Lexicon, Reading
-from vivabench.llm.words import Shingles, Words, as_matrix, row_blocks, row_lists
+from vivabench.llm.toxicity_features import INSULTS, Lexicon, Reading, features
+from vivabench.llm.words import as_matrix, row_blocks, row_lists, shingle_sets
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
 from vivabench.storage import materialize_counting
@@ -94,7 +94,7 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> pa.Array:
         margins = np.zeros(len(texts))
         if self.trees:
-            margins = self.trees.margins(Reading(texts).features(self.insults, self.learned))
+            margins = self.trees.margins(features(texts, self.insults, self.learned))
         return pa.array(self.calibration(margins))
 
 
@@ -111,7 +111,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     chosen = drawn.where(f"draw / power(2, 64) + 0.5 <= {share}").orderBy("draw", "doc_id").limit(max_rows)
 
     def families(texts: pa.Array) -> pa.Array:
-        return pa.array([int(hashes[:1].sum() >> 1) for hashes in Shingles(Words(texts), 3).sets()], pa.int64())
+        return pa.array([int(hashes.sum() >> 1) for hashes in shingle_sets(texts, 3, smallest=1)], pa.int64())
 
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
     texts = first_rows(texts, ["doc_id"], ["xxhash64(text)"], 1, "rank")
@@ -167,5 +167,5 @@ def _out_of_fold_features(
     for block in row_blocks(batches, "text"):
         for fold in block["fold"].unique().to_pylist():
             own = block.filter(block["fold"].to_numpy() == fold)
-            points = Reading(own["text"]).features(insults, lexicons[fold])
+            points = features(own["text"], insults, lexicons[fold])
             yield own.drop_columns("text").append_column("point", row_lists(points))

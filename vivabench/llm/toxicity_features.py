@@ -5,12 +5,13 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from vivabench.llm.words import Words, binaries, byte_set, flat_bytes, hash_spans, run_sums, scramble
+from vivabench.llm.words import Words, binaries, byte_set, flat_bytes, hash_spans, offsets_of, scramble, windows
 
 # Common insults and second-person words of English, Spanish, French and German.
 INSULTS = """
@@ -83,55 +84,87 @@ class Reading:
             owners.append(longer)
         return np.concatenate(hashes), np.concatenate(owners)
 
-    def features(self, insults: Lexicon, learned: Lexicon) -> np.ndarray:
-        """One row per text."""
+    def tally(self, insults: Lexicon, learned: Lexicon) -> Tally:
         words, (hashes, owners) = self.words, self.terms
-        n_words, n_bytes = np.maximum(words.counts, 1), np.diff(words.byte_offsets)
         is_insult = insults.weigh(words.hashes) > 0
         term_weights, weights = learned.weigh(hashes), np.zeros(len(is_insult))
         np.maximum.at(weights, owners[term_weights > 0], term_weights[term_weights > 0])
-        hits = np.flatnonzero(is_insult | (weights > 0))
-        is_disguised = np.zeros(len(weights), bool)
+        is_hit, is_disguised = is_insult | (weights > 0), np.zeros(len(weights), bool)
         is_disguised[np.searchsorted(words.starts, self._disguises, "right") - 1] = True
-        is_second_person = Lexicon.of_words(SECOND_PERSON).weigh(words.hashes) > 0
-        aimed = hits[self._is_near(hits, np.flatnonzero(is_second_person))]
-        stretched = (words.data[:-2] == words.data[1:-1]) & (words.data[:-2] == words.data[2:])
-        columns = [
-            np.log1p(words.counts),
-            words.per_text(is_insult),
-            words.per_text(is_insult) / n_words,
-            words.per_text(weights),
-            words.per_text(weights) / n_words,
-            *self._strongest(weights, 3),
-            words.per_text(is_second_person) / n_words,
-            np.bincount(words.text_of_word[aimed], minlength=len(n_words)),
-            words.byte_counts @ _CAPITALS / n_bytes,
-            words.per_text(_CAPITALS[words.raw[words.ends - 1]] & (words.lengths > 1)) / n_words,
-            words.byte_counts @ byte_set(b"!?") / n_words,
-            words.byte_counts @ _MARKS / n_bytes,
-            words.per_text(is_disguised) / n_words,
-            np.bincount(words.text_of_word[hits[is_disguised[hits]]], minlength=len(n_words)),
-            run_sums(stretched[: len(words.raw)], words.byte_offsets) / n_bytes,
-            words.per_text(words.lengths == 1) / n_words,
-        ]
-        return np.column_stack(columns)
-
-    def _is_near(self, places: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Whether one of the ``others`` stands within ``NEARBY_WORDS`` of each word, in the same text."""
-        texts, offsets = self.words.text_of_word[places], self.words.offsets
-        first = np.maximum(places - NEARBY_WORDS, offsets[texts])
-        beyond = np.minimum(places + NEARBY_WORDS + 1, offsets[texts + 1])
-        return np.searchsorted(others, beyond) > np.searchsorted(others, first)
-
-    def _strongest(self, weights: np.ndarray, count: int) -> np.ndarray:
-        """The greatest weight of a word in each text, the second greatest, and so on."""
-        hits = np.flatnonzero(weights)
-        hits = hits[np.lexsort([-weights[hits], self.words.text_of_word[hits]])]
-        texts = self.words.text_of_word[hits]
-        ranks = np.arange(len(hits)) - np.searchsorted(texts, texts)
-        strongest = np.zeros((count, len(self.words.counts)))
-        strongest[ranks[ranks < count], texts[ranks < count]] = weights[hits[ranks < count]]
-        return strongest
+        is_address = Lexicon.of_words(SECOND_PERSON).weigh(words.hashes) > 0
+        triples = np.flatnonzero((words.data[:-2] == words.data[1:-1]) & (words.data[:-2] == words.data[2:]))
+        sums = {
+            "words": words.counts,
+            "insults": words.per_text(is_insult),
+            "weight": words.per_text(weights),
+            "addresses": words.per_text(is_address),
+            "capitals": words.byte_counts @ _CAPITALS,
+            "shouted": words.per_text(_CAPITALS[words.raw[words.ends - 1]] & (words.lengths > 1)),
+            "exclamations": words.byte_counts @ byte_set(b"!?"),
+            "marks": words.byte_counts @ _MARKS,
+            "disguised": words.per_text(is_disguised),
+            "disguised_hits": words.per_text(is_disguised & is_hit),
+            "stretched": np.diff(np.searchsorted(triples[words.data[triples] != ord("\n")], words.byte_offsets)),
+            "spelled_out": words.per_text(words.lengths == 1),
+        }
+        return Tally(sums, np.flatnonzero(is_hit), weights[is_hit], np.flatnonzero(is_address))
+
+
+class Tally(NamedTuple):
+    """Sums per text and, by their place among all words, the ``hits`` with their weights and the ``addresses``."""
+
+    sums: dict[str, np.ndarray]
+    hits: np.ndarray
+    weights: np.ndarray
+    addresses: np.ndarray
+
+    def then(self, later: Tally) -> Tally:
+        """The tally of two consecutive windows of the same texts."""
+        before = self.sums["words"].sum()
+        return Tally(
+            {name: total + later.sums[name] for name, total in self.sums.items()},
+            np.append(self.hits, before + later.hits),
+            np.append(self.weights, later.weights),
+            np.append(self.addresses, before + later.addresses),
+        )
+
+
+def features(texts: pa.Array, insults: Lexicon, learned: Lexicon) -> np.ndarray:
+    """One row per text. A long text is read in windows, which changes no feature."""
+    tally = reduce(Tally.then, (Reading(window).tally(insults, learned) for window in windows(texts)))
+    sums, offsets = tally.sums, offsets_of(tally.sums["words"])
+    n_words, n_bytes = np.maximum(sums["words"], 1), np.diff(flat_bytes(texts)[1]) + 1
+    text_of_hit = np.searchsorted(offsets, tally.hits, "right") - 1
+    first = np.maximum(tally.hits - NEARBY_WORDS, offsets[text_of_hit])
+    beyond = np.minimum(tally.hits + NEARBY_WORDS + 1, offsets[text_of_hit + 1])
+    is_aimed = np.searchsorted(tally.addresses, beyond) > np.searchsorted(tally.addresses, first)
+    columns = [
+        np.log1p(sums["words"]),
+        sums["insults"],
+        sums["insults"] / n_words,
+        sums["weight"],
+        sums["weight"] / n_words,
+        *_strongest(tally.weights, text_of_hit, (3, len(texts))),
+        sums["addresses"] / n_words,
+        np.bincount(text_of_hit[is_aimed], minlength=len(texts)),
+        sums["capitals"] / n_bytes,
+        sums["shouted"] / n_words,
+        sums["exclamations"] / n_words,
+        sums["marks"] / n_bytes,
+        sums["disguised"] / n_words,
+        sums["disguised_hits"],
+        sums["stretched"] / n_bytes,
+        sums["spelled_out"] / n_words,
+    ]
+    return np.column_stack(columns)
+
+
+def _strongest(weights: np.ndarray, texts: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """The greatest weight in each text, the second greatest, and so on."""
+    weights, ranks = weights[np.lexsort([-weights, texts])], np.arange(len(texts)) - np.searchsorted(texts, texts)
+    strongest, is_kept = np.zeros(shape), ranks < shape[0]
+    strongest[ranks[is_kept], texts[is_kept]] = weights[is_kept]
+    return strongest
 
 
 def _disguised_letters(data: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import cached_property
 
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+WINDOW_BYTES = 2 * BLOCK_BYTES
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -79,6 +81,23 @@ def in_blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         give_back_memory()
 
 
+def windows(texts: pa.Array, overlap: int = 0) -> Iterator[pa.Array]:
+    """The same texts a few blocks' worth of bytes at a time, each empty outside the window. A usual block is just one.
+
+    A text is cut only between a visible ASCII character and white space. A window goes on for ``overlap`` words beyond
+    its cut, and a cut is made only where more words than those follow.
+    """
+    data, offsets = flat_bytes(texts)
+    border, start = re.compile(rb"[!-~](?=((?:\s++\S++){%d})\s++\S)" % overlap), 0
+    while start + WINDOW_BYTES < len(data):
+        text_end = offsets[np.searchsorted(offsets, start + WINDOW_BYTES, "right")]
+        found = border.search(data.data, start + WINDOW_BYTES, text_end)
+        cut, end = (found.end(), found.end(1)) if found else (text_end, text_end)
+        yield binaries(data, offsets.clip(start, end))
+        start = cut
+    yield binaries(data, offsets.clip(start))
+
+
 def give_back_memory() -> None:
     """Return freed memory to the system. Spark reuses its Python workers, which would otherwise stay at their peak."""
     pa.default_memory_pool().release_unused()
@@ -189,10 +208,6 @@ class Shingles:
     def byte_lengths(self) -> np.ndarray:
         return self._rolled(self._words.lengths, 1)
 
-    def sets(self) -> list[np.ndarray]:
-        """The distinct hashes of each text in ascending order."""
-        return [distinct(hashes) for hashes in np.split(self.hashes, self.offsets[1:-1])]
-
     def _rolled(self, per_word: np.ndarray, factor: int) -> np.ndarray:
         filled = np.insert(per_word, np.repeat(self._words.offsets[1:], self._filling), 0)
         rolled = filled[: max(len(filled) - self._width + 1, 0)].copy()
@@ -202,6 +217,21 @@ class Shingles:
         return rolled[self._firsts]
 
 
+def shingle_sets(
+    texts: pa.Array,
+    width: int,
+    key: Callable[[Shingles], np.ndarray] = lambda shingles: shingles.hashes,
+    smallest: int | None = None,
+) -> list[np.ndarray]:
+    """Each text's distinct shingle keys in ascending order, or so many of the ``smallest``, window by window."""
+    parts = [[] for _ in range(len(texts))]
+    for window in windows(texts, width - 1):
+        shingles = Shingles(Words(window), width)
+        for own, keys in zip(parts, np.split(key(shingles), shingles.offsets[1:-1])):
+            own.append(distinct(keys)[:smallest].copy())
+    return [own[0] if len(own) == 1 else distinct(np.concatenate(own))[:smallest] for own in parts]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order; several times faster than ``np.unique`` on short arrays."""
     ordered = np.sort(values)
