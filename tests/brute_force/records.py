@@ -197,6 +197,42 @@ def paging_overlap_audit(tables):
             yield load_id, len(keyed), len(ids), moved, low, high, moved > 0 or low != high
 
 
+def paging_coverage_audit(tables):
+    for load_id, rows, _, _ in loads(tables):
+        spans = [(range(row.page_offset, row.page_offset + row.page_limit), ok(row.http_status)) for row in rows]
+        asked = Counter(offset for span in {span for span, _ in spans} for offset in span)
+        answered = {offset for span, is_ok in spans if is_ok for offset in span}
+        if asked:
+            first, end, count = min(asked), max(asked) + 1, len(asked)
+            yield load_id, first, end, count, asked.total() - count, end - first - count, count - len(answered)
+
+
+def page_gaps(tables):
+    for load_id, rows, _, _ in loads(tables):
+        rows = sorted(rows, key=lambda row: (row.fetched_at, row.fetch_id))
+        held = {row.page_offset + place for row in rows for place, _ in enumerate(data_of(row) or [])}
+        reasons = {row.page_offset: "empty" if data_of(row) == [] else "failed" for row in rows}
+        for total in present(map(total_of, rows))[-1:]:
+            for start in {min(reasons), *(offset + 1 for offset in held)} - held:
+                end = min([total, *(offset for offset in held if offset > start)])
+                if start < end:
+                    yield load_id, "cap" if start >= CAP else reasons.get(start, "not_fetched"), start, end
+
+
+def report_of(tables):
+    loaded = {"student_records": merged(tables, pages_read(tables))}
+    report = dict(zip([("total_records", None), ("unique_students", None)], record_table_totals(loaded)[0]))
+    report |= {("status", status): count for status, count in status_distribution(loaded)}
+    return report | {("load_day", day and str(day)): count for day, count in recent_loads(loaded)}
+
+
+def latest_load_report(tables):
+    newest_load = max(tables["record_pages"], key=lambda row: (row.fetched_at, row.fetch_id)).load_id
+    earlier = [row for row in tables["record_pages"] if row.load_id != newest_load]
+    before, after = report_of(tables | {"record_pages": earlier}), report_of(tables)
+    return [(*figure, before.get(figure), after.get(figure)) for figure in before | after]
+
+
 def record_table_totals(tables):
     records = tables["student_records"]
     return [(len(records), len({record.id_ref_integracion_alumno for record in records} - {None}))]

@@ -21,7 +21,7 @@ def test_union_difference_and_lookup(spark, monkeypatch, block):
     rng = random.Random(block)
 
     def spans(count):
-        return [(rng.randrange(12), start := rng.randrange(50), start + rng.randrange(-1, 16)) for _ in range(count)]
+        return [(rng.randrange(12), at := rng.randrange(-9, 50), at + rng.randrange(-1, 16)) for _ in range(count)]
 
     pages, covered = [(*span, no) for no, span in enumerate(spans(70) * 2)], spans(30)
     offered, wanted = frame(spark, pages, f"{SPANS}, page BIGINT"), set(offsets(pages))
@@ -33,7 +33,11 @@ def test_union_difference_and_lookup(spark, monkeypatch, block):
     assert Counter(offsets(parts)) == Counter(wanted - set(offsets(covered)))
     assert all(set(offsets([part])) <= set(offsets([pages[part[3]]])) for part in parts)
 
-    points = [(key, offset) for key in range(13) for offset in range(70)] * 2
+    bounds = [(key, 3 * key, 70 - 3 * key) for key in range(13)]
+    holes = tuples(intervals.left_out(frame(spark, bounds, SPANS), offered, ["load_id"]))
+    assert Counter(offsets(holes)) == Counter(set(offsets(bounds)) - wanted)
+
+    points = [(key, offset) for key in range(13) for offset in range(-12, 70)] * 2
     starts = {point: span[1] for span in union for point in offsets([span])}
     tables = frame(spark, points, "load_id BIGINT, at BIGINT"), frame(spark, union, SPANS)
     assert_same_rows(intervals.containing(*tables, ["load_id"], "at"), [(*at, starts.get(at)) for at in points])

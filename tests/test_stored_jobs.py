@@ -312,4 +312,4 @@ def test_the_command_line_creates_a_missing_record_table_and_reports_a_failed_lo
     with pytest.raises(SystemExit, match="Load 1 failed at offset 1"):
         cli.main(["ingest", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
     assert "total_records" in capsys.readouterr().out
-    assert tuples(Output(spark, tmp_path / "out").read("records", "id BIGINT")) == [(1,)]
+    assert tuples(ingest.read_records(spark, tmp_path / "out").select("id")) == [(1,)]

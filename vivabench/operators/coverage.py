@@ -4,6 +4,8 @@ Pages may be of any size, cut short by the service or asked for differently on a
 load is the set of offsets that it has read, kept as intervals.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from vivabench.functions.json_values import DOCUMENT, parse_json
@@ -11,8 +13,9 @@ from vivabench.functions.sql import literal
 from vivabench.functions.statuses import succeeded
 from vivabench.functions.times import micros_between
 from vivabench.operators.grouping import summarize
-from vivabench.operators.intervals import merged, uncovered
+from vivabench.operators.intervals import left_out, merged, uncovered
 from vivabench.operators.ordering import latest
+from vivabench.storage import materialize
 
 INTERVALS = "load_id BIGINT, start BIGINT, stop BIGINT"
 
@@ -25,7 +28,7 @@ def with_counts(tries: DataFrame) -> DataFrame:
 
 def received(log: DataFrame) -> DataFrame:
     """The interval of each logged page that holds records, with its ``fetch_id``. No body is read."""
-    ends = "page_offset AS start", "page_offset + record_count AS stop"
+    ends = "page_offset AS start", "try_add(page_offset, record_count) AS stop"
     return log.where("record_count > 0").selectExpr("load_id", *ends, "fetch_id")
 
 
@@ -41,14 +44,46 @@ def gaps(wanted: DataFrame, loaded: DataFrame, log: DataFrame, record_cap: int |
 
     Its ``stop_reason`` is 'cap', or else what the last try at its start gave: 'failed', 'empty' or 'not_fetched'.
     """
-    missing = merged(uncovered(wanted, loaded, ["load_id"]), ["load_id"])
-    tries = log.selectExpr("load_id", "page_offset AS start", "fetch_id", "record_count")
+    tries = log.selectExpr("load_id", "page_offset AS start", "fetched_at", "fetch_id", "record_count")
+    last_tries = latest(tries, ["load_id", "start"], ["fetched_at", "fetch_id"])
     reason = f"""CASE WHEN start >= {literal(record_cap)} THEN 'cap' WHEN fetch_id IS NULL THEN 'not_fetched'
         WHEN record_count = 0 THEN 'empty' ELSE 'failed' END AS stop_reason"""
-    explained = missing.join(latest(tries, ["load_id", "start"], ["fetch_id"]), ["load_id", "start"], "left")
+    explained = left_out(wanted, loaded, ["load_id"]).join(last_tries, ["load_id", "start"], "left")
     return explained.selectExpr("load_id", reason, "start AS next_offset", "stop AS end_offset")
 
 
+def logged_gaps(log: DataFrame, record_cap: int | None = None) -> DataFrame:
+    """The ``gaps`` of a page log: what no page of a load holds, from its lowest offset up to its newest total."""
+    counted = materialize(with_counts(log).drop("body"))
+    newest_total = "max(IF(total_count IS NULL, NULL, struct(fetched_at, fetch_id, total_count))).total_count"
+    wanted = summarize(counted, ["load_id"], start="min(page_offset)", stop=newest_total).where("stop IS NOT NULL")
+    return gaps(wanted, received(counted), counted, record_cap)
+
+
+def audit_requests(log: DataFrame) -> DataFrame:
+    """Per load, from its requests alone: the offsets asked for, asked again by another page, skipped and unanswered."""
+    pages = summarize(
+        log,
+        ["load_id", "page_offset AS start", "try_add(page_offset, page_limit) AS stop"],
+        is_answered=f"bool_or({succeeded('http_status')})",
+    ).where("start < stop")
+    facts = [
+        pages.selectExpr("load_id", "start", "stop"),
+        merged(pages, ["load_id"]).selectExpr("load_id", "stop - start AS asked"),
+        uncovered(pages, pages.where("is_answered"), ["load_id"]).selectExpr("load_id", "stop - start AS lost"),
+    ]
+    return summarize(
+        _stacked(facts),
+        ["load_id"],
+        first_offset="min(start)",
+        end_offset="max(stop)",
+        offsets_asked="sum(asked)",
+        asked_again="sum(stop - start) - sum(asked)",
+        skipped="max(stop) - min(start) - sum(asked)",
+        unanswered="coalesce(sum(lost), 0)",
+    )
+
+
 def audit_pass(tries: DataFrame, parts: DataFrame, rejects: DataFrame, gaps: DataFrame, loaded: DataFrame) -> DataFrame:
     """The columns of ``pages.audit_loads`` for one pass. A load resumes at its first gap, or is 'complete'."""
     facts = [
@@ -56,13 +91,11 @@ def audit_pass(tries: DataFrame, parts: DataFrame, rejects: DataFrame, gaps: Dat
         parts.selectExpr("load_id", "stop - start AS fetched"),
         rejects.selectExpr("load_id", "true AS is_rejected"),
         gaps.selectExpr("load_id", "struct(next_offset, stop_reason) AS gap"),
+        loaded.selectExpr("load_id", "stop AS reached"),
     ]
-    rows = loaded.selectExpr("load_id", "stop AS reached")
-    for fact in facts:
-        rows = rows.unionByName(fact, allowMissingColumns=True)
     inserted = "coalesce(sum(fetched), 0) - count_if(is_rejected)"
     return summarize(
-        rows,
+        _stacked(facts),
         ["load_id"],
         stop_reason="coalesce(min(gap).stop_reason, 'complete')",
         api_calls="count_if(is_call)",
@@ -72,3 +105,7 @@ def audit_pass(tries: DataFrame, parts: DataFrame, rejects: DataFrame, gaps: Dat
         next_offset="coalesce(min(gap).next_offset, max(reached), 0)",
         records_per_second=f"try_divide({inserted}, {micros_between('min(requested_at)', 'max(requested_at)')} / 1E6)",
     )
+
+
+def _stacked(facts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), facts)

@@ -1,6 +1,6 @@
 """Sets of offsets, kept per key as rows of intervals from ``start`` up to but not including ``stop``.
 
-Offsets are not negative. They are swept in blocks, so no task sorts more than a few million of a key's offsets.
+They are swept in blocks of offsets, so the intervals of a large key are spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from vivabench.operators.grouping import summarize
 
 BLOCK_OFFSETS = 1 << 22
 
+_ROWS_UP_TO = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
+
 
 def merged(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same offsets as the fewest intervals. Only what is left within each block meets in the last step."""
@@ -39,24 +41,38 @@ def uncovered(intervals: DataFrame, covered: DataFrame, keys: Sequence[str]) ->
     return free.selectExpr(*keys, "start", "stop", *(f"holder.{column}" for column in further))
 
 
+def left_out(bounds: DataFrame, covered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fewest intervals that fill what ``covered`` leaves of each key's one interval in ``bounds``, however long."""
+    walls = merged(covered, keys).union(bounds.selectExpr(*keys, "stop", "stop"))
+    reached = f"max(stop) OVER (PARTITION BY {listed(keys)} ORDER BY start {_ROWS_UP_TO} 1 PRECEDING) AS _low"
+    between = walls.selectExpr(*keys, reached, "start AS _high").join(bounds, list(keys))
+    within = between.selectExpr(*keys, "greatest(_low, start) AS start", "least(_high, stop) AS stop")
+    return within.where("start < stop")
+
+
 def containing(points: DataFrame, intervals: DataFrame, keys: Sequence[str], offset: str) -> DataFrame:
     """Add to each point the ``start`` of the interval that its ``offset`` lies in, or null. No pairs are formed."""
     marks = _in_blocks(intervals.selectExpr(*keys, "start", "stop", "struct(stop, start) AS _holder"))
     marks = marks.selectExpr(*keys, "_block", f"start AS {offset}", "_holder")
-    placed = points.selectExpr("*", f"{offset} DIV {BLOCK_OFFSETS} AS _block")
+    placed = points.selectExpr("*", f"{_block_of(offset)} AS _block")
     reaching = f"max(_holder) OVER (PARTITION BY {listed([*keys, '_block'])} ORDER BY {offset}) AS _reaching"
     found = placed.unionByName(marks, allowMissingColumns=True).selectExpr("*", reaching).where("_holder IS NULL")
     return found.selectExpr(*points.columns, f"IF({offset} < _reaching.stop, _reaching.start, NULL) AS start")
 
 
+def _block_of(offset: str) -> str:
+    """SQL for the first offset of a block."""
+    return f"({offset} - pmod({offset}, {BLOCK_OFFSETS}))"
+
+
 def _in_blocks(intervals: DataFrame) -> DataFrame:
-    blocks = f"explode(sequence(start DIV {BLOCK_OFFSETS}, (stop - 1) DIV {BLOCK_OFFSETS})) AS _block"
-    ends = f"greatest(start, _block * {BLOCK_OFFSETS}) AS start", f"least(stop, (_block + 1) * {BLOCK_OFFSETS}) AS stop"
+    blocks = f"explode(sequence({_block_of('start')}, stop - 1, {BLOCK_OFFSETS})) AS _block"
+    ends = "greatest(start, _block) AS start", f"least(stop, try_add(_block, {BLOCK_OFFSETS})) AS stop"
     return intervals.where("start < stop").selectExpr("*", blocks).selectExpr("* EXCEPT (start, stop)", *ends)
 
 
 def _islands(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sweep = f"PARTITION BY {listed(keys)} ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    sweep = f"PARTITION BY {listed(keys)} ORDER BY start {_ROWS_UP_TO}"
     opened = intervals.selectExpr("*", f"IF(start <= max(stop) OVER ({sweep} 1 PRECEDING), NULL, start) AS _opening")
     islands = opened.selectExpr(*keys, "stop", f"max(_opening) OVER ({sweep} CURRENT ROW) AS start")
     return summarize(islands, [*keys, "start"], stop="max(stop)")

@@ -72,3 +72,9 @@ def report(counts: DataFrame, days: int = 5) -> DataFrame:
     """The totals, the status counts and the latest load days."""
     age = "row_number() OVER (PARTITION BY figure ORDER BY label DESC NULLS LAST) AS age"
     return counts.selectExpr("*", age).where(f"figure <> 'load_day' OR age <= {days}").drop("age")
+
+
+def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each figure of two reports with its value ``before`` and ``after``; null where one does not show it."""
+    both = before.selectExpr("*", "BIGINT(NULL) AS later").union(after.selectExpr("figure", "label", "NULL", "value"))
+    return summarize(both, ["figure", "label"], before="max(value)", after="max(later)")

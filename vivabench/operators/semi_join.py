@@ -18,7 +18,9 @@ from vivabench.storage import materialize_counting
 # in 200 pass, with 16 one in 6, and beyond 48 so many that it is not worth sending.
 MAX_WORDS = 1 << 21
 _KEYS_PER_WORD, _TOO_MANY_KEYS_PER_WORD = 4, 48
-_BITS_PER_KEY = 4
+
+# A key's four bits, each named by six of the leading bits of its hash.
+_BITS = f"({' | '.join(f'shiftleft(1L, INT(shiftright(_hash, {shift})))' for shift in range(40, 64, 6))})"
 
 
 @dataclass(frozen=True)
@@ -32,13 +34,13 @@ class KeyFilter:
     @classmethod
     def of(cls, wanted: DataFrame, key: str, key_count: int) -> KeyFilter:
         word_count = min(1 + key_count // _KEYS_PER_WORD, MAX_WORDS)
-        words = summarize(wanted, [f"{_word(key, word_count)} AS _word"], _bits=f"bit_or({_bits(key)})")
+        words = summarize(_hashed(wanted, key), [f"pmod(_hash, {word_count}) AS _word"], _bits=f"bit_or({_BITS})")
         return cls(key, word_count, words)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Every row with a wanted key, and few others."""
-        may_match = f"{_word(self.key, self.word_count)} = _word AND {_bits(self.key)} & ~_bits = 0"
-        return rows.join(F.broadcast(self.words), F.expr(may_match), "left_semi")
+        may_match = F.expr(f"pmod(_hash, {self.word_count}) = _word AND {_BITS} & ~_bits = 0")
+        return _hashed(rows, self.key).join(F.broadcast(self.words), may_match, "left_semi").drop("_hash")
 
 
 def reduce_to(wanted: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -55,9 +57,6 @@ def reduce_to(wanted: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame,
     return wanted, KeyFilter.of(wanted, key, counts["keys"]).apply(rows)
 
 
-def _word(key: str, word_count: int) -> str:
-    return f"pmod(xxhash64(STRING({key})), {word_count})"
-
-
-def _bits(key: str) -> str:
-    return f"({' | '.join(f'shiftleft(1L, hash(STRING({key}), {probe}))' for probe in range(_BITS_PER_KEY))})"
+def _hashed(rows: DataFrame, key: str) -> DataFrame:
+    """Keys are hashed as text, so that an INT and a BIGINT side agree."""
+    return rows.selectExpr("*", f"xxhash64(STRING({key})) AS _hash")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.jobs import ingest
-from vivabench.operators import cohorts, pages, record_stats, records
+from vivabench.operators import cohorts, coverage, pages, record_stats, records
 from vivabench.operators.identities import link_identities
 from vivabench.sources.tables import read_table, read_tables
 from vivabench.storage import materialize, scratch
@@ -62,6 +62,25 @@ def paging_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.audit_overlaps(scan.outcomes, records.accepted(scan.validated()))
 
 
+def paging_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each load's requests tile its offsets, to find clients that page with overlaps or leave holes."""
+    return coverage.audit_requests(read_table(spark, data_dir, "record_pages"))
+
+
+def page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of offsets below each load's total that none of its pages holds, and so are still to be fetched."""
+    return coverage.logged_gaps(read_table(spark, data_dir, "record_pages"), RECORD_CAP)
+
+
+def latest_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's figures before and after the newest load, which is applied on its own and reads only its own keys."""
+    log, stored = read_tables(spark, data_dir, "record_pages", "student_records")
+    newest, target = log.selectExpr("max(struct(fetched_at, fetch_id, load_id)).load_id").first()[0], scratch(spark)
+    before = ingest.load_records(spark, log.where(log.load_id != newest), target, RECORD_CAP, initial=stored).report
+    after = ingest.load_records(spark, log.where(log.load_id == newest), target, RECORD_CAP).report
+    return record_stats.compare_reports(before, after)
+
+
 def record_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of stored records and of different students."""
     return record_stats.totals(read_table(spark, data_dir, "student_records"))

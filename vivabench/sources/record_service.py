@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vivabench.functions.sql import in_utc
 from vivabench.operators.coverage import received, with_counts
-from vivabench.operators.intervals import merged, uncovered
+from vivabench.operators.intervals import left_out
 from vivabench.operators.pages import page_outcomes
 from vivabench.sources.calls import IdRange, ids_for_this_task, map_rows
 from vivabench.sources.pacing import CallPolicy, Pacer
@@ -89,10 +89,8 @@ class RecordService:
         ids = before = IdRange.after(self._log_folder(spark), "fetch_id")
         held = loaded.where(f"load_id = {self.load_id}").union(received(self._own_log(spark)).drop("fetch_id"))
         frontier = reached = held.selectExpr("coalesce(max(stop), 0)").first()[0]
-        missing = self._interval(spark, frontier, _ENDLESS)
-        if frontier:
-            holes = merged(uncovered(self._interval(spark, 0, frontier), held, ["load_id"]), ["load_id"])
-            missing = materialize(missing.union(holes))
+        everything = self._interval(spark, 0, _ENDLESS)
+        missing = materialize(left_out(everything, held, ["load_id"])) if frontier else everything
 
         offset, end = 0, None
         while True:
