@@ -57,7 +57,7 @@ def record_service(calls, total, down_from=None, reports_total=True, empty_tries
     return transport
 
 
-def list_service(calls, records, sizes=None, down=(), reports_total=True):
+def list_service(calls, records, sizes=None, down=(), meta=None):
     """Serves a list, but not at the offsets ``down``. With ``sizes`` a page has one of those, whatever is asked for."""
 
     def transport(request):
@@ -66,7 +66,7 @@ def list_service(calls, records, sizes=None, down=(), reports_total=True):
         if offset in down:
             raise ConnectionError(SECRET)
         data = records[offset : offset + (sizes[offset % len(sizes)] if sizes else limit)]
-        return Response(200, json.dumps({"data": data, "meta": {"totalCount": len(records)} if reports_total else {}}))
+        return Response(200, json.dumps({"data": data, "meta": {"totalCount": len(records)} if meta is None else meta}))
 
     return transport
 

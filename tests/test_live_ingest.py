@@ -45,9 +45,9 @@ def stream(spark, tmp_path):
     return lambda: ServiceStream(spark, tmp_path / "out", schema=MODEL)
 
 
-@pytest.mark.parametrize("habits", [{"sizes": [10]}, {"sizes": [3, 31, 7, 20, 1], "reports_total": False}])
-def test_short_and_overlong_pages_end_nothing_and_count_once(load, service, habits):
-    loaded = load(service(20, **habits))
+@pytest.mark.parametrize("sizes, meta", [([10], None), ([3, 31, 7, 20, 1], {}), ([20], {"totalCount": 40})])
+def test_neither_odd_page_sizes_nor_a_false_total_lose_or_double_a_record(load, service, sizes, meta):
+    loaded = load(service(20, sizes=sizes, meta=meta))
     loaded.raise_if_unfinished()
     assert_same_rows(loaded.records.select("no"), EVERY_NO)
     assert tuples(loaded.audit.select("stop_reason", "records_fetched", "next_offset")) == [("complete", 100, 100)]
@@ -60,7 +60,7 @@ def test_gaps_are_listed_and_a_rerun_with_another_page_size_fetches_only_them(lo
 
     made = len(calls.made())
     resumed = load(replace(service(15), log_path=tmp_path / "another log"))
-    assert sorted(calls.made()[made:]) == [[20, 15], [35, 5], [60, 15], [75, 5]]
+    assert sorted(calls.made()[made:]) == [[20, 15], [35, 5], [60, 15], [75, 5], [100, 10]]
     assert_same_rows(resumed.records.select("no"), EVERY_NO)
     assert resumed.unfinished.isEmpty() and tuples(resumed.report) == [("total_records", None, 100)]
 

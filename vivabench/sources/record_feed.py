@@ -82,7 +82,7 @@ class _PageReader(DataSourceStreamReader):
         self._feed, self._service, limit = feed, feed.service, feed.service.page_limit
         self._last = inf if feed.record_cap is None else ceil(feed.record_cap / limit) * limit
         self._planned = self._admitted = feed.start
-        self._pacer, self._shares = Pacer(feed.service.policy), []
+        self._pacer, self._shares, self._total = Pacer(feed.service.policy), [], None
 
     def initialOffset(self) -> dict:
         return {"offset": self._feed.start}
@@ -91,7 +91,10 @@ class _PageReader(DataSourceStreamReader):
         """Spark passes no limit to a Python source, so the source itself admits more only once a batch is planned."""
         if self._planned == self._admitted < self._last:
             self._shares = self._admit(self._admitted)
-            self._admitted = self._shares[-1].stop if self._shares else self._admitted
+            if self._shares:
+                self._admitted = self._shares[-1].stop
+            elif not self._feed.follows:
+                self._last = self._admitted
         return {"offset": self._admitted}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
@@ -108,18 +111,19 @@ class _PageReader(DataSourceStreamReader):
     def _admit(self, start: int) -> list[_Share]:
         *_, page = self._service.tries(start, min(self._service.page_limit, self._last - start), self._pacer)
         size, total, row = min(page["received"] or 0, page["page_limit"]), page["total"], tuple(map(page.get, _COLUMNS))
+        if not size and start == self._total and start >= (total or 0):
+            # This request only looked for records beyond the total, so it may even fail.
+            return []
         if page["received"] is None or not size and start < (total or 0):
             # A batch has to move the offset to be run at all.
             return [_Share(start + 1, start + 1, row)]
         if total is None:
             raise FetchError("A stream needs the service to report its meta.totalCount.")
 
-        second = start + size
+        second, self._total = start + size, total
         stop = max(second, min(start + size * self._feed.pages_per_batch, total, self._last))
         if self._last == stop < total:
             logging.getLogger(__name__).warning("The record cap leaves %d records unread.", total - stop)
-        if stop >= total and not self._feed.follows:
-            self._last = stop
         if stop == second:
             return [_Share(stop, stop, row)] if size else []
         pages = ceil((stop - second) / size)

@@ -8,7 +8,7 @@ from datetime import datetime
 from functools import lru_cache, partial
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from vivabench.functions.sql import in_utc
 from vivabench.operators.coverage import received, with_counts
@@ -82,8 +82,9 @@ class RecordService:
         """Fetch every offset that is neither in the intervals ``loaded`` nor in this load's log, whatever pages hold.
 
         The missing offsets are cut into ranges of one page and fetched side by side, after a first range that tells the
-        total. A short page is followed by a request for the rest of its range. Without a total, an empty page ends the
-        service. The pass ends early after a wave in which a page failed, and no page starts at or beyond a cap.
+        total. A short page is followed by a request for the rest of its range. Where there is no total, or pages run
+        past it, an empty page ends the service. The pass ends early after a wave in which a page failed, and no page
+        starts at or beyond a cap.
         """
         spark, cap = loaded.sparkSession, _ENDLESS if record_cap is None else record_cap
         ids = before = IdRange.after(self._log_folder(spark), "fetch_id")
@@ -96,21 +97,22 @@ class RecordService:
         while True:
             if offset < frontier:
                 offset = max(offset, missing.where(f"stop > {offset}").selectExpr("min(start)").first()[0])
-            horizon = cap if end is None else min(cap, end)
-            if offset >= horizon:
+            # A range may start right at the total, since a full last page does not show that nothing follows.
+            beyond = None if end is None else end + 1
+            if offset >= (horizon := min(cap, beyond or cap)):
                 break
-            stop = offset + self.page_limit * (1 if ids is before else self._wave_pages(offset, end))
+            stop = offset + self.page_limit * (1 if ids is before else self._wave_pages(offset, beyond))
             ranges, first_id = self._ranges(missing, offset, stop, horizon), ids.first
             ids = ids.append(with_counts(map_rows(ranges, partial(self._fetch_ranges, cap, first_id), _TRIES, 1)))
 
-            ended = self.log(spark).where(f"fetch_id >= {first_id} AND due_wait_s IS NULL")
-            stuck = "min(IF(record_count > 0, NULL, struct(page_offset, record_count, total_count)))"
-            reach = f"greatest(max(IF(record_count > 0, page_offset + record_count, NULL)), {reached})"
-            stuck, reached, total = ended.selectExpr(stuck, reach, "max(total_count)").first()
+            stuck, reached, total = _wave_facts(self.log(spark).where(f"fetch_id >= {first_id}"), reached)
             offset, end = stop, end if total is None else total
+            if end is not None and end < reached:
+                end = None
             if stuck:
-                if stuck.record_count == 0 and stuck.page_offset >= max(reached, stuck.total_count or end or 0):
-                    end = min(stuck.page_offset, reached) if end is None else min(stuck.page_offset, end)
+                promised = (end or 0) if stuck.total_count is None else stuck.total_count
+                if stuck.record_count == 0 and stuck.page_offset >= max(reached, promised):
+                    end = min(stuck.page_offset, reached if end is None else end)
                 break
         log = self._own_log(spark)
         wanted = self._interval(spark, 0, reached + 1 if end is None else end)
@@ -122,7 +124,7 @@ class RecordService:
             for page in self.tries(start, min(self.page_limit, stop - start), pacer):
                 yield page
             start += page["received"] or 0
-            if not page["received"] or page["total"] is not None and start >= page["total"]:
+            if not page["received"] or start == page["total"]:
                 return
 
     def tries(self, offset: int, limit: int, pacer: Pacer) -> Iterator[dict]:
@@ -182,6 +184,13 @@ class RecordService:
                 yield {**attempt, "fetch_id": first_id + earlier_tries + attempt["attempt"] - 1}
 
 
+def _wave_facts(tries: DataFrame, reached: int) -> Row:
+    """The first page that stayed without records, the offset now ``reached`` and the highest total reported."""
+    stuck = "min(IF(record_count > 0, NULL, struct(page_offset, record_count, total_count)))"
+    reach = f"greatest(max(IF(record_count > 0, page_offset + record_count, NULL)), {reached})"
+    return tries.where("due_wait_s IS NULL").selectExpr(stuck, reach, "max(total_count)").first()
+
+
 def _counts(status: int | None, body: str | None) -> tuple[int | None, int | None]:
     """The number of a page's records and the total that it reports, as far as it has them."""
     with suppress(TypeError, ValueError, RecursionError):
