@@ -277,6 +277,14 @@ def test_live_scripts_are_sent_in_order_and_once(spark, tmp_path, calls):
     assert text == "UNO\nDOS\\nY MEDIO\nTRES\n"
 
 
+def test_long_scripts_stream_between_the_short_ones_that_wait_together(spark, tmp_path, calls, monkeypatch):
+    monkeypatch.setattr("vivabench.sources.chat._LONG_SCRIPT", 3)
+    rows = [(f"s{script}", turn, f"q{script}-{turn}") for script in range(40) for turn in range(1 + script % 5)]
+    assistant = LiveAssistant(partial(fakes.EchoingChat, calls), "tester", release_no=1)
+    pairs = run_sessions(assistant, tmp_path, frame(spark, rows, QUESTIONS), pause=0.05, concurrency=64).pairs
+    assert_same_rows(pairs.select("script", "turn_no", "answer"), [(s, turn + 1, q.upper()) for s, turn, q in rows])
+
+
 def test_a_half_sent_script_is_reported_and_played_again(spark, tmp_path, calls):
     scripts = frame(spark, [("a", 0, "uno"), ("a", 1, "refuse once"), ("b", 0, "dos")], QUESTIONS)
     assistant = LiveAssistant(partial(fakes.EchoingChat, calls), "tester", release_no=1)

@@ -33,6 +33,9 @@ QUESTION_KEY = ("script", "turn", "question")
 CONCURRENCY = 20
 SESSION_PAUSE = 5.0
 
+# A script of this many questions is not held in memory, and so has its task to itself.
+_LONG_SCRIPT = 1000
+
 _MESSAGE_SCHEMA = f"script STRING, turn BIGINT, {SCHEMAS['sent_messages']}, error_text STRING"
 _LOG_SCHEMA = f"{_MESSAGE_SCHEMA}, frame_id BIGINT, received_at TIMESTAMP, payload BINARY, kind STRING"
 
@@ -116,23 +119,21 @@ class LiveAssistant:
     connect_with: tuple[str, ...] = ()
 
     def ask_isolated(self, questions: DataFrame, log: ChatLog, concurrency: int = CONCURRENCY) -> None:
-        """Ask each question in a fresh conversation, and listen until the first reply or the deadline.
-
-        Waiting takes no core, so each task keeps its share of the ``concurrency`` conversations open.
-        """
-        tasks = concurrency and min(concurrency, questions.sparkSession.sparkContext.defaultParallelism)
-        self._ask(questions, log, concurrency, tasks, _Mode("isolated", ("script", "turn"), self.deadline))
+        """Ask each question in a fresh conversation, and listen until the first reply or the deadline."""
+        self._ask(questions, log, concurrency, _Mode("isolated", ("script", "turn"), self.deadline))
 
     def ask_in_sessions(
         self, questions: DataFrame, log: ChatLog, concurrency: int = CONCURRENCY, pause: float = SESSION_PAUSE
     ) -> None:
         """Send each script through one conversation in order of ``turn``, listening for ``pause`` after each question.
 
-        A script has to be sent one question after another, but it streams through its task and is never held whole.
+        A script has to be sent one question after another, but a long one streams through its task.
         """
-        self._ask(questions, log, concurrency, concurrency, _Mode("session", ("script",), self.deadline, pause))
+        self._ask(questions, log, concurrency, _Mode("session", ("script",), self.deadline, pause))
 
-    def _ask(self, questions: DataFrame, log: ChatLog, concurrency: int, tasks: int, mode: "_Mode") -> None:
+    def _ask(self, questions: DataFrame, log: ChatLog, concurrency: int, mode: "_Mode") -> None:
+        """Waiting takes no core, so each task keeps its share of the ``concurrency`` conversations open."""
+        tasks = concurrency and min(concurrency, questions.sparkSession.sparkContext.defaultParallelism)
         optional = empty_table(questions.sparkSession, "question_id BIGINT, student_id STRING")
         pending = questions.where("question IS NOT NULL").unionByName(optional, allowMissingColumns=True)
         pending = pending.selectExpr(*QUESTION_KEY, *optional.columns)
@@ -152,12 +153,14 @@ class LiveAssistant:
     ) -> Iterator[dict]:
         new_ids, width = ids_for_this_task(first_id), share_of_this_task(concurrency, tasks)
         scripts = (script for _, script in itertools.groupby(drafts, itemgetter(*mode.conversation_key)))
-        if width == 1:
-            conversations = (_conversation(self, mode, script) for script in scripts)
-        else:
-            conversations = overlapped(lambda script: [*_conversation(self, mode, script)], map(list, scripts), width)
-        for row in itertools.chain.from_iterable(conversations):
-            yield {**row, f"{row['kind']}_id": next(new_ids)}
+        begun = ((list(itertools.islice(script, _LONG_SCRIPT)), script) for script in scripts)
+        for is_long, alike in itertools.groupby(begun, lambda parts: len(parts[0]) == _LONG_SCRIPT):
+            if is_long:
+                conversations = (_conversation(self, mode, itertools.chain(*parts)) for parts in alike)
+            else:
+                conversations = overlapped(lambda parts: list(_conversation(self, mode, parts[0])), alike, width)
+            for row in itertools.chain.from_iterable(conversations):
+                yield {**row, f"{row['kind']}_id": next(new_ids)}
 
 
 @dataclass(frozen=True)
