@@ -232,9 +232,10 @@ def arrivals(validated: DataFrame, schema: RecordSchema = STUDENT_RECORD, by_off
     return _packed(accepted(validated), schema, fetch_id, schema.stamps[0], in_load if by_offset else in_page)
 
 
-def as_arrivals(stored: DataFrame, schema: RecordSchema = STUDENT_RECORD) -> DataFrame:
-    """The rows of a record table as if they had arrived before any page, each at a place of its own."""
-    return _packed(stored, schema, "BIGINT(NULL)", "TIMESTAMP(NULL)", "NULL, NULL, monotonically_increasing_id(), NULL")
+def as_arrivals(stored: DataFrame, schema: RecordSchema = STUDENT_RECORD, numbered: bool = False) -> DataFrame:
+    """The rows of a record table as if they had arrived before any page. Only ``numbered`` ones have a place."""
+    number = "monotonically_increasing_id()" if numbered else "NULL"
+    return _packed(stored, schema, "BIGINT(NULL)", "TIMESTAMP(NULL)", f"NULL, NULL, {number}, NULL")
 
 
 def _packed(rows: DataFrame, schema: RecordSchema, fetch_id: str, fetched_at: str, place: str) -> DataFrame:

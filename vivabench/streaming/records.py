@@ -64,8 +64,10 @@ class _StreamedRecords:
 
     def _store(self, valid: DataFrame, refused: DataFrame) -> None:
         """Upsert a batch's arrivals and quarantine the rest. The first batch also takes in ``initial``."""
-        is_first = self._initial is not None and not self._records.exists()
-        changes = upsert(as_arrivals(self._initial, self._schema), valid) if is_first else last_arrivals(valid)
+        if self._initial is None or self._records.exists():
+            changes = last_arrivals(valid)
+        else:
+            changes = upsert(as_arrivals(self._initial, self._schema, numbered=True), valid)
         together(valid.sparkSession, lambda: self._records.upsert(changes), lambda: self._quarantine.upsert(refused))
 
 
