@@ -1,14 +1,12 @@
 """Greedy set cover."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import number_rows
 from vivabench.operators.skew import salted_join
-from vivabench.storage import Passes, materialize
+from vivabench.storage import Passes
 
 
 def greedy_cover(offers: DataFrame) -> DataFrame:
@@ -19,24 +17,24 @@ def greedy_cover(offers: DataFrame) -> DataFrame:
     of them to a better one, so all such members are picked at once. Gains never rise and ties go by member, so
     sorting restores the picks' order.
     """
-    picked, passes = [], Passes()
+    passes, profiles = Passes(), _lowest_per_profile(offers)
     while True:
-        contenders, remaining = passes.store(_lowest_per_profile(offers))
-        offers = contenders.selectExpr("member", "-size(needs) AS loss", "explode(needs) AS need")
+        profiles, remaining = passes.store(profiles, "NOT is_picked")
+        picked = profiles.where("is_picked")
         if not remaining:
-            return _in_order(reduce(DataFrame.union, picked, offers.drop("need")))
+            return _in_order(picked.selectExpr("member", "-size(needs) AS loss"))
+        offers = profiles.where("NOT is_picked").selectExpr("member", "-size(needs) AS loss", "explode(needs) AS need")
         best = summarize(offers, ["need"], best="min(struct(loss, member))").selectExpr("need", "best.*")
         winners = summarize(best, ["member", "loss"], needs="collect_list(need)").where("size(needs) = -loss")
-        winners = materialize(winners)
-        picked.append(winners.drop("needs"))
         covered = winners.selectExpr("explode(needs) AS need")
         offers = salted_join(offers, covered, ["need"], "left_anti", spread_by=["member"])
+        profiles = _lowest_per_profile(offers).union(winners.selectExpr("needs", "member", "true")).union(picked)
 
 
 def _lowest_per_profile(offers: DataFrame) -> DataFrame:
     """Of the members with the very same open needs only the lowest can ever be picked."""
     profiles = summarize(offers, ["member"], needs="sort_array(collect_list(need))")
-    return summarize(profiles, ["needs"], member="min(member)")
+    return summarize(profiles, ["needs"], member="min(member)", is_picked="false")
 
 
 def _in_order(picks: DataFrame) -> DataFrame:

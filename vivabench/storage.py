@@ -227,10 +227,10 @@ class Passes:
     def __init__(self):
         self._previous: Folder | None = None
 
-    def store(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """The rows as a stored table, and their number."""
+    def store(self, rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
+        """The rows as a stored table, and how many of them meet a condition."""
         folder = scratch(rows.sparkSession)
-        stored, counts = write_counting(folder / "rows", rows, rows="1")
+        stored, counts = write_counting(folder / "rows", rows, rows=counted)
         if self._previous:
             _remove_own(self._previous)
         self._previous = folder
