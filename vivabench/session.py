@@ -13,6 +13,10 @@ def local_session(cores: int | str = "*", options: Mapping[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # On small tables most time goes into compiling and describing plans. These let one JVM compile each just once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("vivabench")
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
