@@ -1,7 +1,9 @@
 """Sanitization against plain regular expressions and hand-worked counts. All names and numbers here are made up."""
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, with_clashes
 from vivabench.llm.pii import Detector, Sanitizer
@@ -92,6 +94,49 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, as_if_lar
     assert stricter[0]["sanitized_text"] == "Write to Zuzanna mar… at [EMAIL] and wait."
 
 
+def revealing_spans(texts, rules):
+    """Per text, the start, end and replacement of each term that reveals one of its entities."""
+    with_term, with_entity, near, read = Counter(), Counter(), defaultdict(list), []
+    for number, text in enumerate(texts):
+        mentions, blank = [(text[start:end].lower(), start, end) for _, start, end in base_spans(text)], text.lower()
+        for _, start, end in mentions:
+            blank = blank[:start] + " " * (end - start) + blank[end:]
+        terms = list(re.finditer(r"[^\W_]+", blank))
+        for entity, start, end in mentions:
+            context = tuple(t[0] for t in terms if start - rules.reach <= t.start() and t.end() <= end + rules.reach)
+            for term in context:
+                near[term, entity].append((number, context))
+        with_term.update({term[0] for term in terms})
+        with_entity.update(entities := {entity for entity, _, _ in mentions})
+        read.append((terms, entities))
+
+    has_safe_stem = {}
+    for (term, entity), seen in near.items():
+        together, contexts = (len(set(column)) for column in zip(*seen))
+        allowed = rules.threshold * math.log(len(texts) / with_entity[entity]) - 1e-9
+        pmi = math.log(together * len(texts) / with_term[term] / with_entity[entity])
+        if min(together, contexts) >= rules.min_contexts and pmi >= allowed:
+            with_stem = max(count for other, count in with_term.items() if other[:3] == term[:3])
+            has_safe_stem[term, entity] = len(term) > 3 and math.log(len(texts) / with_stem) < allowed
+    for terms, entities in read:
+        verdicts = [(t, [has_safe_stem[t[0], e] for e in entities if (t[0], e) in has_safe_stem]) for t in terms]
+        yield [(*t.span(), f"{t[0][:3]}…" if all(safe) else "[TERM]") for t, safe in verdicts if safe]
+
+
+def test_disclosure_on_a_random_corpus_equals_plain_counting(spark):
+    rng, texts, rules = random.Random(0), [], Sanitizer(threshold=0.6, reach=25)
+    for _ in range(300):
+        words = prose(rng, rng.randrange(3, 25)).split(" ")
+        for person in rng.sample(range(12), rng.choice([0, 0, 1, 2])):
+            name = f"{['Sen', 'Qx', 'Pol'][person % 3]}{'abcdefghijkl'[person]}son"
+            mention = rng.choice([f"{name} p{person}@example.org", f"{name}, 10.0.0.{person % 7}", name])
+            words.insert(rng.randrange(len(words)), mention)
+        texts += [" ".join(words)] * rng.choice([1, 1, 1, 3])
+    rows, expected = by_id(rules.sanitize(documents(spark, texts))), list(revealing_spans(texts, rules))
+    assert [[tuple(span.values())[1:] for span in row["spans"] if span["kind"] == "term"] for row in rows] == expected
+    assert {"[TERM]", "sen…"} <= {replacement for spans in expected for _, _, replacement in spans}
+
+
 def test_listed_names_are_protected_and_one_in_every_document_reveals_nothing(spark):
     sanitizer = Sanitizer([Detector.of_names("name", ["Ana", "Ana Ruíz", "A.B."])])
     rows = by_id(sanitizer.sanitize(documents(spark, ["so ANA RUÍZ, no banana", "so Ana or A.B. or AxBx"])))

@@ -21,8 +21,9 @@ from vivabench.functions.sql import computed_once, let, listed, literal
 from vivabench.llm.documents import TEXT, packed, sparing_disk, unpacked
 from vivabench.llm.spans import matches, replaced, text_slice, with_slices
 from vivabench.operators.grouping import summarize
+from vivabench.operators.semi_join import KeyFilter
 from vivabench.operators.skew import salted_join
-from vivabench.storage import materialize
+from vivabench.storage import materialize, materialize_counting, together
 
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
@@ -118,26 +119,40 @@ class Sanitizer:
         return f"sort_array(concat({listed(found(*numbered) for numbered in enumerate(self.detectors))}))"
 
     def _revealing_terms(self, rows: DataFrame, evidence: DataFrame, total: int) -> DataFrame:
-        """Each ``term`` and ``entity`` that it reveals, with whether the term's stem is safe to show."""
-        terms = rows.selectExpr(f"explode(array_distinct({_terms(_MASKED)})) AS term")
-        terms = materialize(summarize(terms, ["term"], with_term="count(*)"))
+        """Each ``term`` and ``entity`` that it reveals, with whether the term's stem is safe to show.
+
+        Nothing is rarer in the corpus than among the documents with mentions. Those already show that most terms are
+        too common to reveal and that most stems are safe, so only the rest is counted over all documents.
+        """
+        allowed, stem = f"{self.threshold}D * ln({total} / with_entity) - 1e-9", f"left(term, {self.stem_length})"
+
+        def judged(pairs: DataFrame, terms: DataFrame) -> DataFrame:
+            # An entity that every document mentions holds no information, and nothing can reveal it.
+            reveals = f"with_entity < {total} AND ln(together / with_term * {total} / with_entity) >= {allowed}"
+            revealing = salted_join(pairs, terms, ["term"], spread_by=["entity"], census=near).where(reveals)
+            # A stem is at least as common as its most common term, and it cannot tell more than it has information.
+            stems = summarize(terms, [f"{stem} AS stem"], with_stem="max(with_term)")
+            is_safe = f"has_safe_stem OR stem <> term AND ln({total} / with_stem) < {allowed} AS has_safe_stem"
+            revealing = salted_join(revealing, stems, ["stem"], spread_by=["term", "entity"], census=near)
+            return revealing.selectExpr("* EXCEPT (with_term, with_stem, has_safe_stem)", is_safe)
+
+        exposed = evidence.selectExpr(f"explode(array_distinct({_terms('masked')})) AS term")
+        near, exposed = together(
+            rows.sparkSession,
+            lambda: self._co_occurrences(evidence).selectExpr("*", f"{stem} AS stem", "false AS has_safe_stem"),
+            lambda: materialize(summarize(exposed, ["term"], with_term="count(*)")),
+        )
         entities = evidence.selectExpr("explode(array_distinct(mentions.entity)) AS entity")
         entities = summarize(entities, ["entity"], with_entity="count(*)")
-        pairs = self._co_occurrences(evidence)
-        counted = salted_join(pairs, terms, ["term"], spread_by=["entity"])
-        counted = salted_join(counted, entities, ["entity"], spread_by=["term"], census=pairs)
-
-        # An entity that every document mentions holds no information, and nothing can reveal it.
-        allowed = f"{self.threshold}D * ln({total} / with_entity) - 1e-9"
-        pmi = f"ln(together / with_term * {total} / with_entity)"
-        stem = f"left(term, {self.stem_length}) AS stem"
-        revealing = materialize(counted.where(f"with_entity < {total} AND {pmi} >= {allowed}").selectExpr("*", stem))
-
-        # A stem is at least as common as its most common term, and it cannot tell more than it has information.
-        stems = summarize(terms, [stem], with_stem="max(with_term)")
-        return salted_join(revealing, stems, ["stem"], spread_by=["term", "entity"]).selectExpr(
-            "term", "entity", f"stem <> term AND ln({total} / with_stem) < {allowed} AS has_safe_stem"
-        )
+        suspects = judged(salted_join(near, entities, ["entity"], spread_by=["term"]), exposed)
+        suspects, counts = materialize_counting(suspects, pairs="1")
+
+        wanted = suspects.selectExpr(f"IF(has_safe_stem OR stem = term, term, {stem} || '*') AS pattern")
+        uses = rows.selectExpr(f"explode(array_distinct({_terms(_MASKED)})) AS term")
+        uses = uses.selectExpr("term", f"explode(array(term, {stem} || '*')) AS pattern")
+        uses = KeyFilter.of(wanted, "pattern", counts["pairs"]).apply(uses)
+        terms = summarize(uses, ["term"], with_term="greatest(count_if(pattern = term), count_if(pattern <> term))")
+        return judged(suspects, materialize(terms)).select("term", "entity", "has_safe_stem")
 
     def _co_occurrences(self, evidence: DataFrame) -> DataFrame:
         """In how many documents each ``term`` stands ``together`` with each ``entity``, given enough contexts."""
