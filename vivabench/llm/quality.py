@@ -16,8 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivabench.llm.documents import TEXT, binary_labels, block_udf
-from vivabench.llm.words import WHITE_SPACE, Shingles, Words, as_matrix, byte_set, is_first, row_lists, run_sums
+from vivabench.llm.words import (
+    WHITE_SPACE,
+    Words,
+    as_matrix,
+    byte_set,
+    is_first,
+    offsets_of,
+    row_lists,
+    shingle_sets,
+    windows,
+)
 from vivabench.operators.grouping import summarize
+from vivabench.operators.semi_join import reduce_to
 
 _NON_ASCII = bytes(range(128, 256))
 _LETTERS = byte_set(string.ascii_letters.encode() + _NON_ASCII)
@@ -29,36 +40,38 @@ _SYMBOLS = ~(_LETTERS | _DIGITS | _PROSE_MARKS | WHITE_SPACE)
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """One row per text. Sizes enter as logarithms and shares as arcsines of their root, to even out their spread."""
-    words = Words(texts)
-    lines, triples = Words(texts, ~byte_set(b"\r\n")), Shingles(words, 3)
-    n_words, n_bytes = np.maximum(words.counts, 1), np.maximum(words.per_text(words.lengths), 1)
-    word_repeats, top_word = _repeats(words.hashes, words.counts)
-    stutters = ~is_first(words.hashes) & ~is_first(words.text_of_word)
+    sums, hashes = zip(*(_tally(Words(window)) for window in windows(texts)))
+    (counts, word_bytes), byte_kinds, word_kinds = np.split(sum(sums), [2, 6])
+    n_words, n_bytes, offsets = np.maximum(counts, 1), np.maximum(word_bytes, 1), offsets_of(counts)
+    repeats = np.transpose([_word_repeats(own) for own in np.split(np.concatenate(hashes), offsets[1:-1])])
+    repeated_triples = np.maximum(counts - 2, counts > 0) - [len(triples) for triples in shingle_sets(texts, 3)]
+    lines, distinct_lines = np.transpose([_line_counts(text.as_buffer()) for text in texts])
+
+    sizes = [counts, n_bytes / n_words, n_words / np.maximum(lines, 1)]
+    per_word = np.vstack([word_kinds, repeats, repeated_triples]) / n_words
+    shares = [*(byte_kinds / n_bytes), *per_word, (lines - distinct_lines) / np.maximum(lines, 1)]
+    return np.column_stack([*np.log1p(sizes), *np.arcsin(np.sqrt(shares))])
+
+
+def _tally(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """What adds up over a text's windows, which is its words, their bytes and some kinds of both; and the words."""
     first_bytes, last_bytes = words.raw[words.starts], words.raw[words.ends - 1]
+    byte_kinds = [words.byte_counts @ kind for kind in (_LETTERS, _CAPITALS, _PROSE_MARKS, _SYMBOLS)]
+    word_kinds = [words.lengths <= 3, _CAPITALS[last_bytes], _SYMBOLS[first_bytes] | _SYMBOLS[last_bytes]]
+    sums = [words.counts, words.per_text(words.lengths), *byte_kinds, *map(words.per_text, word_kinds)]
+    return np.array(sums), words.hashes
 
-    sizes = [words.counts, n_bytes / n_words, n_words / np.maximum(lines.counts, 1)]
-    shares = [
-        *(words.byte_counts @ kind / n_bytes for kind in (_LETTERS, _CAPITALS, _PROSE_MARKS, _SYMBOLS)),
-        words.per_text(words.lengths <= 3) / n_words,
-        words.per_text(_CAPITALS[last_bytes]) / n_words,
-        words.per_text(_SYMBOLS[first_bytes] | _SYMBOLS[last_bytes]) / n_words,
-        words.per_text(stutters) / n_words,
-        word_repeats / n_words,
-        top_word / n_words,
-        _repeats(triples.hashes, triples.counts)[0] / n_words,
-        _repeats(lines.hashes, lines.counts)[0] / np.maximum(lines.counts, 1),
-    ]
-    return np.column_stack([*np.log1p(sizes), *np.arcsin(np.sqrt(shares))])
+
+def _word_repeats(hashes: np.ndarray) -> tuple[int, int, int]:
+    """How many words repeat the one before, how many any earlier one, and how often the most frequent is repeated."""
+    uses = np.diff(np.flatnonzero(is_first(np.sort(hashes))), append=len(hashes))
+    return np.count_nonzero(hashes[1:] == hashes[:-1]), len(hashes) - len(uses), uses.max(initial=1) - 1
 
 
-def _repeats(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: how many of its items repeat an earlier one, and how often its most frequent item is repeated."""
-    owners = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    starts = np.flatnonzero(is_first(np.sort(owners << 40 | hashes >> 24)))
-    repeats = np.diff(starts, append=len(hashes)) - 1
-    most = np.zeros(len(counts), np.int64)
-    np.maximum.at(most, owners[starts], repeats)
-    return run_sums(repeats, np.searchsorted(owners[starts], np.arange(len(counts) + 1, dtype=np.uint64))), most
+def _line_counts(text: pa.Buffer) -> tuple[int, int]:
+    """The numbers of lines and of different ones, without the empty."""
+    lines = text.to_pybytes().lower().splitlines()
+    return len(lines) - lines.count(b""), len({b"", *lines}) - 1
 
 
 @dataclass(frozen=True)
@@ -143,6 +156,7 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> dict[int, np.ndarray]:
                 own = points[batch["label"].to_numpy() == label]
                 yield pa.record_batch({"label": [label], "sums": [(own.T @ own).ravel()]})
 
+    labels, docs = reduce_to(labels, docs.select("doc_id", "text"), "doc_id")
     statistics = block_udf("ARRAY<DOUBLE>", lambda texts: row_lists(document_statistics(texts)))
     points = docs.where("doc_id IS NOT NULL").select("doc_id", statistics(F.expr(TEXT)).alias("point"))
     sums = points.join(labels, "doc_id").mapInArrow(add_up, "label BIGINT, sums ARRAY<DOUBLE>")
