@@ -82,6 +82,7 @@ def test_a_small_load_reads_no_more_of_a_table_ten_times_the_size(spark, tmp_pat
 @pytest.mark.parametrize("listed_keys", [0, 300])
 def test_a_search_opens_only_the_partitions_of_its_keys(spark, tmp_path, monkeypatch, listed_keys):
     monkeypatch.setattr(keyed_files, "_MAX_LISTED_KEYS", listed_keys)
+    monkeypatch.setattr(keyed_files, "_KEYS_PER_SCAN", 1)
     folder, rows = Folder(spark, tmp_path), spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, 'k' || id) AS key", "id")
     with settings(spark, {PARTITION_ROWS: "200"}):
         write_by_key(folder, rows, "key", 3000)

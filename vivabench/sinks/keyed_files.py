@@ -6,7 +6,7 @@ one, rows are sorted by the hash, so Parquet's page index narrows a search down
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
@@ -22,14 +22,17 @@ _DEFAULT_PARTITION_ROWS = 1_000_000
 _PAGE_ROWS = 1000
 _HASH_BITS, _MAX_PARTITION_BITS = 31, 17
 
-# Up to this many keys are looked for by their own hashes. Spark passes lists of ten on to Parquet value by value.
-_MAX_LISTED_KEYS, _VALUES_PER_LIST = 300, 10
+# Up to this many keys are looked for by their own hashes. Spark passes lists of ten on to Parquet value by value, and
+# it can compile a filter of a few hundred.
+_MAX_LISTED_KEYS, _KEYS_PER_SCAN, _KEYS_PER_LIST = 30_000, 300, 10
+
+# Reading a table of fewer bytes takes less time than planning a search of it.
+_LEAST_SEARCHED_BYTES = 128 << 10
 
 
 def write_by_key(folder: Folder, rows: DataFrame, key: str, row_count: int) -> None:
     """Write about ``row_count`` rows as a new table. Those with a null key are spread over all partitions."""
-    partition_rows = int(folder.spark.conf.get(PARTITION_ROWS, str(_DEFAULT_PARTITION_ROWS)))
-    bits = min((row_count // partition_rows).bit_length(), _MAX_PARTITION_BITS)
+    bits = min((row_count // _partition_rows(folder)).bit_length(), _MAX_PARTITION_BITS)
     hashed = rows.selectExpr("*", f"IF({key} IS NULL, {_hash(', '.join(rows.columns))}, {_hash(key)}) AS key_hash")
     placed = hashed.selectExpr("*", f"shiftright(key_hash, {_HASH_BITS - bits}) AS bucket")
     writer = placed.repartition("bucket").sortWithinPartitions("bucket", "key_hash").write.partitionBy("bucket")
@@ -59,17 +62,26 @@ class KeySearch:
 
     def read(self, folders: Sequence[Folder], schema: str) -> DataFrame:
         """Every row of these keys in one or more tables, among others that share a partition with them."""
-        spark, parts = folders[0].spark, []
-        for layout in (layout for folder in folders for layout in folder.matching("bits=*")):
-            bits = int(layout.name.removeprefix("bits="))
-            buckets = sorted({prefix >> _MAX_PARTITION_BITS - bits for prefix in self.prefixes})
-            rows = spark.read.schema(f"{schema}, key_hash INT, bucket INT").parquet(layout.path)
-            parts.append(rows.where(one_of("bucket", buckets)) if len(buckets) < 1 << bits else rows)
-        rows = reduce(DataFrame.union, parts, empty_table(spark, f"{schema}, key_hash INT, bucket INT"))
-        if self.hashes is not None:
-            lists = [one_of("key_hash", values) for values in batched(self.hashes, _VALUES_PER_LIST)]
-            rows = rows.where(" OR ".join(lists) or "false")
-        return rows.drop("key_hash", "bucket")
+        layouts = [layout for folder in folders for layout in folder.matching("bits=*")]
+        tiny = [layout for layout in layouts if layout.name == "bits=0" and layout.usage()[1] < _LEAST_SEARCHED_BYTES]
+        scans = [scan for layout in layouts if layout not in tiny for scan in self._scans(layout, schema)]
+        unsearched = read_all(tiny, schema) if tiny else empty_table(folders[0].spark, schema)
+        return reduce(DataFrame.union, (scan.drop("key_hash", "bucket") for scan in scans), unsearched)
+
+    def _scans(self, layout: Folder, schema: str) -> Iterator[DataFrame]:
+        """Scans of the keys' pages or, if that would be most of them, of their partitions."""
+        bits = int(layout.name.removeprefix("bits="))
+        rows = layout.spark.read.schema(f"{schema}, key_hash INT, bucket INT").parquet(layout.path)
+        if self.hashes is None or len(self.hashes) * _PAGE_ROWS > _partition_rows(layout) << bits:
+            yield rows.where(one_of("bucket", {prefix >> _MAX_PARTITION_BITS - bits for prefix in self.prefixes}))
+            return
+        for hashes in batched(self.hashes, _KEYS_PER_SCAN):
+            nearby = rows.where(one_of("bucket", {value >> _HASH_BITS - bits for value in hashes}))
+            yield nearby.where(" OR ".join(one_of("key_hash", values) for values in batched(hashes, _KEYS_PER_LIST)))
+
+
+def _partition_rows(folder: Folder) -> int:
+    return int(folder.spark.conf.get(PARTITION_ROWS, str(_DEFAULT_PARTITION_ROWS)))
 
 
 def _hash(columns: str) -> str:
