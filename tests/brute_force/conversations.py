@@ -182,6 +182,13 @@ def export_answer_workbooks(tables):
             yield message.release_no, message.question[:32_767], (reply.text or "")[:32_767]
 
 
+def workbook_export_audit(tables):
+    rows = [(m.release_no, m.question, reply.text or "") for m, replies, _ in answered(tables) for reply in replies]
+    for release in {row[0] for row in rows}:
+        own = [row[1:] for row in rows if row[0] == release]
+        yield release, len(own), sum(len(cell) > 32_767 for cells in own for cell in cells), len(own), 0, 0, 0
+
+
 def export_session_workbooks(tables):
     for conversation, turn, _, question, _, answer in ask_scripted_sessions(tables):
         yield conversation, turn, question and question[:32_767], answer and answer[:32_767]

@@ -216,7 +216,8 @@ def test_ordered_workbooks_go_on_in_further_files_and_count_cut_cells(spark, tmp
     rows = [("../a b", no, None if no == 2 else "x" * (32_764 + no)) for no in range(1, 6)] + [("", 1, "")]
     ordered = frame(spark, rows[::-1], "name STRING, no BIGINT, text STRING")
     files = write_ordered_workbooks(ordered, Folder(spark, tmp_path / "out"), ["text"], "name", "no", max_rows=3)
-    assert_same_rows(files.drop("file"), [("../a b", 0, 2, 0), ("../a b", 2, 2, 1), ("../a b", 4, 1, 1), ("", 0, 1, 0)])
+    counted = files.drop("file", "bytes", "sha256")
+    assert_same_rows(counted, [("../a b", 0, 2, 0), ("../a b", 2, 2, 1), ("../a b", 4, 1, 1), ("", 0, 1, 0)])
     cells = read_columns(workbook_files(spark, tmp_path), ["text"])
     back = cells.join(files, cells.file_path.endswith(files.file))
     back = back.selectExpr("group", "rows_before + row_no - 1", "cells[0]")

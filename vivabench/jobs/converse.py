@@ -18,12 +18,13 @@ from vivabench.operators.sessions import (
     with_tester,
 )
 from vivabench.operators.skew import salted_join
+from vivabench.sinks.commits import verify_files
 from vivabench.sinks.text_lines import write_answer_lines
 from vivabench.sinks.workbooks import write_ordered_workbooks, write_workbooks
 from vivabench.sources.chat import CONCURRENCY, QUESTION_KEY, SESSION_PAUSE, ChatLog, LiveAssistant, RecordedAssistant
 from vivabench.sources.text_files import read_answer_lines
 from vivabench.sources.workbooks import question_cells, read_columns, unusable_files, workbook_files
-from vivabench.storage import Folder, Output, materialize, publish_table, together, write_tables
+from vivabench.storage import Folder, Output, current, materialize, publish_table, together, write_tables
 
 ANSWER_COLUMNS = ("question", "answer")
 SESSION_HEADERS = ("QUESTION", "ANSWER")
@@ -242,3 +243,19 @@ def export_session_workbooks(messages: DataFrame, frames: DataFrame, output: str
     return salted_join(cells, files, ["file"], spread_by=["row_no"]).selectExpr(
         "group AS conversation_id", "rows_before + row_no - 1 AS turn_no", "cells[0] AS question", "cells[1] AS answer"
     )
+
+
+def audit_workbooks(spark: SparkSession, output: str | Folder) -> DataFrame:
+    """Check an export before reviewers get it, or after they have had it.
+
+    Per ``group``: the ``rows`` and ``cut_cells`` that were committed, the ``intact_rows`` whose files are still exactly
+    as written, and how many files are changed, missing or unlisted. Unlisted files fall under the null group.
+    """
+    files = verify_files(current(spark, output) / "workbooks", "xlsx")
+    sums = {"rows": "rows", "cut_cells": "cut_cells", "intact_rows": "IF(state = 'intact', rows, 0)"}
+    return summarize(
+        files,
+        ["group"],
+        **{name: f"coalesce(sum({amount}), 0)" for name, amount in sums.items()},
+        **{f"{state}_files": f"count_if(state = '{state}')" for state in ("changed", "missing", "unlisted")},
+    )

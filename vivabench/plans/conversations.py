@@ -71,6 +71,13 @@ def export_answer_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return converse.export_workbooks(*_logs(spark, data_dir), scratch(spark))
 
 
+def workbook_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release, the answers that its workbooks were committed with and those that the stored files still hold."""
+    output = scratch(spark)
+    converse.export_workbooks(*_logs(spark, data_dir), output)
+    return converse.audit_workbooks(spark, output).selectExpr("INT(group) AS release_no", "* EXCEPT (group)")
+
+
 def export_session_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scripted session's questions and answers as read back from its workbook, which has them in turn order."""
     return converse.export_session_workbooks(*_logs(spark, data_dir), scratch(spark))

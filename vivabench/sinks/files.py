@@ -17,7 +17,7 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
     A task that is run again writes the same file again.
     """
-    files, path = _locate(uri)
+    files, path = locate(uri)
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
     files.create_dir(folder)
@@ -33,11 +33,11 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Read a file's bytes as they are stored."""
-    files, path = _locate(uri)
+    files, path = locate(uri)
     return files.open_input_file(path)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a path as Spark spells it."""
     scheme, rest = re.fullmatch(r"(?:([a-z][a-z0-9]*):(?=/))?(.*)", uri, re.S).groups()
     if scheme in (None, "file"):

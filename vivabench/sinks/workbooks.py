@@ -2,20 +2,21 @@
 
 import hashlib
 import itertools
+import json
 import logging
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
 from operator import itemgetter
 from urllib.parse import quote
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource
+from pyspark.sql.types import StructType
 
-from vivabench.sinks.files import create_file
-from vivabench.sources.calls import Work, map_rows
-from vivabench.storage import Folder, write_counting
+from vivabench.sinks.commits import Attempt, CommittingWriter, NewFile, commit_files
+from vivabench.storage import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ MAX_SHEET_ROWS = 1_048_576
 MAX_CELL_LENGTH = 32_767
 
 _MAX_SHEET_BYTES = 128 << 20
-_FILES = "file STRING, group STRING, rows_before BIGINT, rows BIGINT, cut_cells BIGINT"
+_FACTS = "group STRING, rows_before BIGINT, rows BIGINT, cut_cells BIGINT"
 
 # The fixed parts of a workbook with one tab.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -55,11 +56,11 @@ def write_workbooks(
     """Write workbooks with ``columns`` as headers, in one subfolder per value of ``by``. Without rows there are none.
 
     Cells are always text, never formulas, and are cut at the cell limit; a null leaves its cell out. The result, which
-    is also stored beside the folder, lists each ``file`` with its ``group``, ``rows`` and ``cut_cells``.
+    is also stored beside the folder, lists each ``file`` with its ``bytes``, ``sha256``, ``group``, ``rows`` and
+    ``cut_cells``. Readers see all the files or none, as ``sinks.commits`` describes.
     """
-    # In a fixed order, a task that is run again fills the same files.
     lines = _lines(rows, columns, by or "NULL").sortWithinPartitions("group", "cells")
-    return _write(lines, partial(_files_per_task, folder.uri, list(columns), by, max_rows), folder)
+    return _write(lines, folder, columns, layout="per_task", by=by or "", max_rows=str(max_rows))
 
 
 def write_ordered_workbooks(
@@ -71,8 +72,7 @@ def write_ordered_workbooks(
     """
     before = f"({place} - 1) DIV {max_rows - 1} * {max_rows - 1} AS rows_before"
     lines = _lines(rows, columns, by, f"{place} AS place", before).repartition("group", "rows_before")
-    work = partial(_files_per_group, folder.uri, list(columns))
-    return _write(lines.sortWithinPartitions("group", "place"), work, folder)
+    return _write(lines.sortWithinPartitions("group", "place"), folder, columns, layout="per_group")
 
 
 def _lines(rows: DataFrame, columns: Sequence[str], by: str, *further: str) -> DataFrame:
@@ -81,37 +81,61 @@ def _lines(rows: DataFrame, columns: Sequence[str], by: str, *further: str) -> D
     return rows.selectExpr(f"array({cells}) AS cells", f"STRING({by}) AS group", *further)
 
 
-def _write(lines: DataFrame, work: Work, folder: Folder) -> DataFrame:
-    listing = folder.parent / f"{folder.name}-files"
-    files, counts = write_counting(listing, map_rows(lines, work, _FILES), cut="cut_cells")
+def _write(lines: DataFrame, folder: Folder, columns: Sequence[str], **options: str) -> DataFrame:
+    options["headers"] = json.dumps(list(columns))
+    files, counts = commit_files(lines, folder, _Workbooks, options, _FACTS, cut="cut_cells")
     if counts["cut"]:
-        logger.warning("%d cells were cut at %d characters; see %s.", counts["cut"], MAX_CELL_LENGTH, listing)
+        logger.warning("%d cells were cut at %d characters; see %s-files.", counts["cut"], MAX_CELL_LENGTH, folder)
     return files
 
 
-def _files_per_task(folder: str, headers: list[str], by: str | None, max_rows: int, lines: Iterator[dict]):
-    numbers = itertools.count()
-    for group, own in itertools.groupby(lines, itemgetter("group")):
-        subfolder = f"{by}={quote(str(group), safe='')}/" if by else ""
-        for first in own:
-            name = f"{subfolder}part-{TaskContext.get().partitionId():05d}-{next(numbers):03d}.xlsx"
-            sheet = itertools.islice(itertools.chain([first], own), max_rows - 1)
-            counts = _write_workbook(f"{folder}/{name}", headers, sheet, _MAX_SHEET_BYTES)
-            yield {"file": name, "group": group, **counts}
+class _Workbooks(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "vivabench_workbooks"
 
+    def writer(self, schema: StructType, overwrite: bool) -> CommittingWriter:
+        return {"per_task": _FilesPerTask, "per_group": _FilesPerGroup}[self.options["layout"]](self.options)
 
-def _files_per_group(folder: str, headers: list[str], lines: Iterator[dict]) -> Iterator[dict]:
-    for (group, before), sheet in itertools.groupby(lines, itemgetter("group", "rows_before")):
-        readable = re.sub("[^A-Za-z0-9]+", "-", str(group))[:60]
-        name = f"{readable}-{hashlib.sha256(repr(group).encode()).hexdigest()[:24]}-from-{before + 1}.xlsx"
-        counts = _write_workbook(f"{folder}/{name}", headers, sheet)
-        yield {"file": name, "group": group, "rows_before": before, **counts}
 
+class _WorkbookWriter(CommittingWriter):
+    def __init__(self, options: Mapping[str, str]):
+        super().__init__(options)
+        self._headers = json.loads(options["headers"])
 
-def _write_workbook(uri: str, headers: list[str], lines: Iterator[dict], max_bytes: int | None = None) -> dict:
+    def _workbook(self, attempt: Attempt, stem: str, lines: Iterator[dict], max_bytes: int | None = None) -> dict:
+        with attempt.create(stem, "xlsx") as file:
+            counts = _write_workbook(file, self._headers, lines, max_bytes)
+        return file.entry() | counts
+
+
+class _FilesPerTask(_WorkbookWriter):
+    def __init__(self, options: Mapping[str, str]):
+        super().__init__(options)
+        self._by, self._max_rows = options["by"], int(options["max_rows"])
+
+    def write_files(self, attempt: Attempt, rows: Iterator[dict]) -> Iterator[dict]:
+        numbers = itertools.count()
+        for group, own in itertools.groupby(rows, itemgetter("group")):
+            subfolder = f"{self._by}={quote(str(group), safe='')}/" if self._by else ""
+            for first in own:
+                stem = f"{subfolder}part-{TaskContext.get().partitionId():05d}-{next(numbers):03d}"
+                sheet = itertools.islice(itertools.chain([first], own), self._max_rows - 1)
+                yield {"group": group, **self._workbook(attempt, stem, sheet, _MAX_SHEET_BYTES)}
+
+
+class _FilesPerGroup(_WorkbookWriter):
+    def write_files(self, attempt: Attempt, rows: Iterator[dict]) -> Iterator[dict]:
+        for (group, before), sheet in itertools.groupby(rows, itemgetter("group", "rows_before")):
+            readable = re.sub("[^A-Za-z0-9]+", "-", str(group))[:60]
+            stem = f"{readable}-{hashlib.sha256(repr(group).encode()).hexdigest()[:24]}-from-{before + 1}"
+            yield {"group": group, "rows_before": before, **self._workbook(attempt, stem, sheet)}
+
+
+def _write_workbook(file: NewFile, headers: list[str], lines: Iterator[dict], max_bytes: int | None) -> dict:
     """Stream the next lines into a workbook, until it has ``max_bytes``. Return its ``rows`` and ``cut_cells``."""
     cut_cells = 0
-    with create_file(uri) as file, zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for path, text in _PARTS.items():
             archive.writestr(path, text)
         with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=max_bytes is None) as sheet:

@@ -10,6 +10,7 @@ from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vivabench.sinks.commits import visible_files
 from vivabench.sources.calls import map_rows
 from vivabench.storage import Folder, current
 
@@ -19,9 +20,11 @@ _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 
 def workbook_files(spark: SparkSession, folder: str | Folder) -> DataFrame:
-    """One row per .xlsx file below a folder, or in an output's current run, in the schema of ``question_workbooks``."""
-    root = current(spark, folder).path
-    files = spark.read.load(root, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+    """One row per .xlsx file below a folder, or in an output's current run, in the schema of ``question_workbooks``.
+
+    What an export has written but not committed is left out.
+    """
+    files = visible_files(current(spark, folder), "xlsx")
     return files.selectExpr("path AS file_path", "modificationTime AS modified_at", "content AS file_bytes")
 
 
