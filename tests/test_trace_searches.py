@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.helpers import assert_same_rows, frame, tuples
-from vivabench.jobs.traces import download_searches
+from vivabench.jobs.traces import download_searches, problem_steps
 from vivabench.sources.pacing import CallPolicy
 from vivabench.sources.trace_service import TraceService
 from vivabench.sources.trace_table import read_observations
@@ -21,14 +21,14 @@ OBSERVATIONS = [
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
 
-def service(calls, bad_page=None, understates=False):
+def service(calls, bad_page=None, understates=False, observations=OBSERVATIONS):
     """Pages of four that repeat the last observation before them. An understating one always promises one page more."""
 
     def transport(request):
         terms = dict(parse_qsl(urlsplit(request.url).query))
         calls.note(terms)
         page = int(terms.pop("page"))
-        found = [entry for entry in OBSERVATIONS if terms.items() <= entry.items()]
+        found = [entry for entry in observations if terms.items() <= entry.items()]
         total = min((len(found) + 3) // 4, page + 1 if understates else len(found))
         body = {"data": [*found[max(4 * page - 5, 0) : 4 * page], None], "meta": {"totalPages": total}}
         return Response(500 if page == bad_page else 200, json.dumps(body))
@@ -62,3 +62,12 @@ def test_a_rerun_takes_up_each_search_where_it_broke(spark, tmp_path, calls):
 
     only_one = download_searches(everything.where("search_id = 2"), service(calls), tmp_path)
     assert len(calls.made()) == made + 2 and tuples(only_one.observations.select("observation_id")) == [("o1",)]
+
+
+def test_problem_steps_are_counted_without_asking_for_healthy_ones(spark, calls):
+    levels = ["ERROR", "DEFAULT", "DEFAULT", "WARNING", "ERROR"]
+    steps = [{"id": f"o{no}", "traceId": f"t{no // 10}", "name": "a", "level": levels[no % 5]} for no in range(30)]
+    steps.append({"id": "odd", "traceId": None, "name": 5, "level": "ERROR", "version": "2"})
+    found = problem_steps(spark, service(calls, observations=steps))
+    assert_same_rows(found, [(None, "a", "ERROR", 12, 3), (None, "a", "WARNING", 6, 3), ("2", None, "ERROR", 1, 0)])
+    assert {call.get("level") for call in calls.made()} == {"ERROR", "WARNING"}

@@ -1,14 +1,20 @@
 """Exporting the trace observations that saved filters and searches select."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from vivabench.functions.sql import one_of
+from vivabench.operators.grouping import summarize
 from vivabench.operators.traces import current_versions, match_filters, usable_filters
 from vivabench.sources.trace_service import TraceService
+from vivabench.sources.trace_table import read_observations
 from vivabench.sources.transport import FetchError
 from vivabench.storage import Folder, Output, publish_table, write_tables
 
+PROBLEM_LEVELS = ("WARNING", "ERROR")
+
 
 @dataclass(frozen=True)
 class Download:
@@ -50,3 +56,12 @@ def export_observations(filters: DataFrame, source: DataFrame | TraceService, ou
         current = current_versions(source).selectExpr("observation_id", "export_id", "trace_id", "body")
         found = match_filters(current, filters)
     return publish_table(found, output, "observations", ["filter_id"])
+
+
+def problem_steps(spark: SparkSession, service: TraceService, levels: Sequence[str] = PROBLEM_LEVELS) -> DataFrame:
+    """Where the assistant goes wrong: the ``observations`` and ``traces`` per ``version``, step ``name`` and ``level``.
+
+    The service is asked for these levels only, so the healthy steps, which are most, are never downloaded.
+    """
+    found = read_observations(spark, service, one_of("level", levels))
+    return summarize(found, ["version", "name", "level"], observations="count(*)", traces="count(DISTINCT traceId)")
