@@ -1,5 +1,6 @@
 """Binary token shards: exact round trips, their layout, and ids against the tokenizers library."""
 
+import json
 import random
 import struct
 import zlib
@@ -75,6 +76,14 @@ def test_odd_documents_come_back_in_order_from_several_shards(spark, tmp_path):
     assert sum(file.stat().st_size for file in Path(run.path).glob("*.data")) < 1.05 * uses.total()
 
 
+def test_shards_follow_tokens_where_long_documents_lie_together(spark, tmp_path):
+    rows = [(doc_id, [doc_id] * (500 if 100 <= doc_id < 140 else 1)) for doc_id in range(200)]
+    run = write_token_files(frame(spark, rows, ID_LISTS), str(tmp_path), max_shard_tokens=2000)
+    sizes = [shard["n_tokens"] for shard in json.loads(Path(run.path, "manifest.json").read_text())["shards"]]
+    assert max(sizes) <= 2000 + 500 and len(sizes) <= 2 * (1 + sum(sizes) // 2000)
+    assert read_token_files(spark, run).orderBy("start").select("doc_id", "token_ids").collect() == rows
+
+
 def test_given_ids_a_rerun_and_damage(spark, tmp_path):
     write_token_files(frame(spark, [], ID_LISTS), str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).collect() == []

@@ -51,14 +51,15 @@ def write_token_files(
     tokenizer: Callable[[], BlockFunction] | None = None,
     end_id: int | None = None,
     min_shard_tokens: int = 1 << 20,
+    max_shard_tokens: int = 1 << 28,
 ) -> Folder:
     """Publish the documents' ids in ascending ``doc_id`` order as the next run of ``output``, and return that run.
 
     The ids are those of the ``tokenizer`` for ``text``, or else the column ``token_ids``, followed by ``end_id`` if
     there is one. A null text or list has no ids of its own; an id that is null, negative or above ``MAX_ID`` is an
     error. Rows without ``doc_id`` come first, rows that share one follow their checksums, and repeated rows are all
-    written. There are about as many shards as shuffle partitions, or fewer if they would fall below
-    ``min_shard_tokens``, and none for an empty table.
+    written. A shard holds about ``max_shard_tokens`` at most, besides its longest document, which is never split. A
+    smaller corpus is spread over the shuffle partitions as far as ``min_shard_tokens`` allows; an empty one has none.
     """
     source = f"make_valid_utf8({TEXT})" if tokenizer else "coalesce(token_ids, array())"
     rows = docs.selectExpr("BIGINT(doc_id) AS doc_id", f"{source} AS source")
@@ -73,8 +74,7 @@ def write_token_files(
         uses = summarize(stored.selectExpr("inline(uses)"), ["id"], uses="sum(count)").toArrow()
         id_of_rank = uses.sort_by([("uses", "descending"), ("id", "ascending")])["id"].to_numpy().astype("<u4")
         coded = stored.where("n_tokens IS NOT NULL").drop("uses")
-        shard_count = min(shuffle_partitions(docs), 1 + int(uses["uses"].to_numpy().sum()) // min_shard_tokens)
-        cuts = Cuts.every(coded, order, 1 + coded.count() // shard_count)
+        cuts = _shard_cuts(coded, order, int(uses["uses"].to_numpy().sum()), min_shard_tokens, max_shard_tokens)
 
         ranked = cuts.passed(coded.mapInArrow(partial(_code_ranks, id_of_rank), coded.schema), "passed")
         ordered = ranked.repartitionById(max(cuts.count, 1), F.expr("greatest(passed - 1, 0)"))
@@ -133,6 +133,14 @@ def read_shard(uri: str, id_of_rank: np.ndarray, start: int = 0) -> Batches:
             start += len(ids)
 
 
+def _shard_cuts(coded: DataFrame, order: list[str], tokens: int, min_tokens: int, max_tokens: int) -> Cuts:
+    """Cuts at equal numbers of rows, where a document counts as several if it is too long for a shard of its like."""
+    shards = max(min(shuffle_partitions(coded), 1 + tokens // min_tokens), 1 + tokens // max_tokens)
+    shard_rows = 1 + coded.count() // shards
+    weight = f"greatest(1, ceil(least(n_tokens / {max_tokens}, 1) * {shard_rows}))"
+    return Cuts.every(coded.selectExpr(*order, f"explode(sequence(1, {weight}))"), order, shard_rows)
+
+
 def _index_blocks(index: pa.NativeFile) -> Iterator[np.ndarray]:
     while chunk := index.read(_ENTRIES_PER_READ * INDEX_ENTRY.itemsize):
         entries = np.frombuffer(chunk, INDEX_ENTRY)
