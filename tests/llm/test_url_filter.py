@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import assert_clashes_survive, with_clashes
 from vivabench.llm.host_graph import copied_articles, hyperlinks, propagate
-from vivabench.llm.url_filter import UrlFilter, rule_table
+from vivabench.llm.url_filter import UrlFilter, _FittingRules, rule_table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 URLS = "url STRING"
@@ -27,7 +27,10 @@ def ruled(url, rules):
         domain, slash, rest = rule.partition("/")
         return f".{host}".endswith(f".{domain}") and path.startswith(slash + rest)
 
-    return host, path, max(filter(fits, rules), key=lambda rule: (len(rule), rules[rule]), default=None)
+    def precedence(rule):
+        return len(rule), rules[rule], len(rule.partition("/")[0])
+
+    return host, path, max(filter(fits, rules), key=precedence, default=None)
 
 
 def by_scores(trust, distrust):
@@ -59,7 +62,8 @@ def test_propagation_through_a_hub_with_odd_links_and_seeds(spark, as_if_large):
     assert_same_rows(found, [(host, *scores) for host, scores in expected.items() if any(scores)])
 
 
-def test_rules_on_odd_urls(spark, as_if_large):
+@pytest.mark.parametrize("max_carried_rules", [0, 32])
+def test_rules_on_odd_urls(spark, as_if_large, max_carried_rules):
     rules = {"net/": "block", "a.net/en/": "allow", "b.a.net/e": "block", "org": "allow", "é.com/'$": "block"}
     urls = """://  http://  http://net  http://net/  x://A.NET/en/1?q=/  http://a.net/EN/  http://xa.net/en/  a.net/en/
         http://b.a.net/en/  http://a.net?x/en/  http://a.net#/en/  http://a.net:80/  http://internet/  http://u@c.org
@@ -67,7 +71,8 @@ def test_rules_on_odd_urls(spark, as_if_large):
     urls += [None, "", "http://a\n.net/\n", f"http://{'a.' * 100_000}net/{'x' * 1_000_000}", *["http://a.net/en/"] * 30]
     pages = with_clashes(frame(spark, [(None, url, None) for url in urls], PAGES).repartition(3))
     pages = pages.selectExpr("*", "0 AS host", "0 AS Verdict", "'rules' AS rules")
-    rows = UrlFilter().judge(pages, rule_table(spark, rules), frame(spark, [], LINKS)).toArrow().to_pylist()
+    judge = UrlFilter(max_carried_rules=max_carried_rules).judge
+    rows = judge(pages, rule_table(spark, rules), frame(spark, [], LINKS)).toArrow().to_pylist()
     assert sorted((row["url"] for row in rows), key=repr) == sorted(urls, key=repr)
     for row in rows:
         assert (row["host"], row["path"], row["rule"]) == ruled(row["url"], rules)
@@ -78,6 +83,23 @@ def test_rules_on_odd_urls(spark, as_if_large):
     assert_clashes_survive(rows)
 
 
+def test_a_domain_with_many_rules_puts_them_into_no_row(spark):
+    rng = random.Random(0)
+
+    def path():
+        return "/" + "".join(rng.choices("ab/é😀", k=rng.randrange(1, 7)))
+
+    rules = {f"big.org{path()}": rng.choice(["allow", "block"]) for _ in range(400)}
+    rules |= {"org/": "allow", "org/aaaaaa": "block", "www.big.org/a": "allow", "small.org/b": "block"}
+    urls = [f"http://{rng.choice(['big.org', 'www.big.org', 'small.org', 'other'])}{path()}" for _ in range(600)]
+    listed = rule_table(spark, rules).union(rule_table(spark, dict.fromkeys(list(rules)[:50], "allow")))
+    judged = UrlFilter().judge(frame(spark, zip(urls), URLS), listed, frame(spark, [], LINKS))
+    expected = [(url, rule := ruled(url, rules)[2], rules.get(rule)) for url in urls]
+    assert_same_rows(judged.selectExpr("url", "rule", "IF(rule IS NULL, NULL, verdict)"), expected)
+    carried = _FittingRules.find(judged.selectExpr("host", "path", "0 AS task"), listed, 32).by_host
+    assert_same_rows(carried.selectExpr("host", "size(rules)"), [("big.org", 2), ("www.big.org", 3), ("small.org", 3)])
+
+
 def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     links = ["farm spam", "feeder farm", "spam victim", "good news", "news spam", "mirror listed"]
     links = frame(spark, map(str.split, links), LINKS)

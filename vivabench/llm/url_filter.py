@@ -1,9 +1,12 @@
 """Allowing or blocking pages by their URL: by a rule where one fits, and otherwise by the company that a host keeps.
 
 The hosts that rules speak about are the seeds from which ``host_graph`` spreads trust and distrust to all the others.
-Everything is worked out per host, and the pages only meet the finished table. No Python runs in tasks.
+Everything is worked out per host, and the pages only meet the finished table. A host carries the few rules of its
+domains with it; those of a domain with many are joined to the starts of its paths. No Python runs in tasks.
 """
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,11 +17,11 @@ from vivabench.llm.documents import packed, sparing_disk, unpacked
 from vivabench.llm.host_graph import host_of, in_lower_case, path_of, propagate
 from vivabench.operators.grouping import summarize
 from vivabench.operators.skew import salted_join
-from vivabench.storage import materialize
+from vivabench.storage import materialize, materialize_counting
 
 # Rules order by their length, then 'block' over 'allow', then by their host's length.
 _RULE = "struct(length(domain || prefix) AS length, verdict, length(domain) AS depth, domain, prefix)"
-_WINNER = computed_once("array_max(filter(rules, rule -> startswith(path, rule.prefix)))")
+_WINNER = computed_once("greatest(array_max(filter(rules, rule -> startswith(path, rule.prefix))), joined_rule)")
 
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -33,13 +36,15 @@ class UrlFilter:
     """Blocks a host whose distrust is at least ``min_distrust`` and the share ``threshold`` of both its scores.
 
     A fully blocked seed has a distrust of 1, and the only host to link to it gets ``damping`` times that. Scores travel
-    ``steps`` links. A host about which nothing is known is allowed.
+    ``steps`` links. A host about which nothing is known is allowed. ``max_carried_rules`` bounds the rules of one
+    domain that a row holds, and never changes the result.
     """
 
     threshold: float = 0.7
     min_distrust: float = 0.25
     damping: float = 0.85
     steps: int = 20
+    max_carried_rules: int = 32
 
     def __post_init__(self):
         if not (0 <= self.threshold <= 1 and 0 <= self.damping < 1 and self.min_distrust > 0):
@@ -49,9 +54,9 @@ class UrlFilter:
         """Add to each page its ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
 
         A rule fits its ``host`` and all subdomains if the page's path starts with its ``path``, which may be null. The
-        longest wins, and 'block' wins a tie with 'allow'; any other ``verdict`` raises. A host is a seed of trust by
-        the share of its pages that rules allow and of distrust by the share that they block. ``seeds`` may add more, by
-        ``host``, ``trust`` and ``distrust``. ``links`` has a ``source`` and a ``target`` host.
+        longest wins, then 'block' over 'allow', then the longer host; any other ``verdict`` raises. A host is a seed of
+        trust by the share of its pages that rules allow and of distrust by the share that they block. ``seeds`` may add
+        more, by ``host``, ``trust`` and ``distrust``. ``links`` has a ``source`` and a ``target`` host.
 
         A null ``url``, or one without ``://``, has an empty host and path and is allowed. Repeated pages repeat and
         count twice in the shares, and any of the tables may be empty.
@@ -59,15 +64,15 @@ class UrlFilter:
         parts = f"{host_of('url')} AS host", f"{path_of('url')} AS path", "spark_partition_id() AS task"
         located, urls = packed(pages, *parts), pages.selectExpr(*parts)
         with sparing_disk(pages):
-            fitting = materialize(_rules_by_host(urls, rules))
-            ruled = salted_join(urls, fitting, ["host"], spread_by=["task"]).selectExpr("host", f"{_WINNER} AS rule")
+            fitting = _FittingRules.find(urls, rules, self.max_carried_rules)
+            ruled = fitting.with_winner(salted_join(urls, fitting.by_host, ["host"], spread_by=["task"]), "rule")
             shares = {"trust": "avg(INT(rule.verdict <=> 'allow'))", "distrust": "avg(INT(rule.verdict <=> 'block'))"}
             known = summarize(ruled, ["host"], **shares)
             known = known if seeds is None else known.union(seeds.select(known.columns))
-            hosts = materialize(self.judge_hosts(links, known).join(fitting, "host", "full"))
+            hosts = materialize(self.judge_hosts(links, known).join(fitting.by_host, "host", "full"))
         judged = salted_join(located, hosts, ["host"], "left", spread_by=["task"], census=urls)
         return unpacked(
-            judged.selectExpr("*", f"{_WINNER} AS winner"),
+            fitting.with_winner(judged, "winner"),
             host="host",
             path="path",
             rule="winner.domain || winner.prefix",
@@ -85,12 +90,50 @@ class UrlFilter:
         return scores.selectExpr("*", f"IF({is_blocked}, 'block', 'allow') AS verdict")
 
 
-def _rules_by_host(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``host`` with the ``rules`` of its own name and of the domains above it. The list may be of any size."""
-    verdict = "IF(verdict IN ('allow', 'block'), verdict, raise_error('A rule must say allow or block.')) AS verdict"
-    rules = rules.where("host <> ''")
-    depth = rules.selectExpr("max(size(split(host, '[.]')))").first()[0] or 1
-    rules = rules.selectExpr(f"{in_lower_case('host')} AS domain", "coalesce(path, '') AS prefix", verdict)
+@dataclass(frozen=True)
+class _FittingRules:
+    """The ``rules`` that each host carries, and the best ``joined_rule`` of each path if some domain has too many."""
+
+    urls: DataFrame
+    by_host: DataFrame
+    by_path: DataFrame | None
+
+    @classmethod
+    def find(cls, urls: DataFrame, rules: DataFrame, max_carried: int) -> _FittingRules:
+        verdict = "IF(verdict IN ('allow', 'block'), verdict, raise_error('A rule must say allow or block.'))"
+        columns = f"{in_lower_case('host')} AS domain", "coalesce(path, '') AS prefix", f"{verdict} AS verdict"
+        rules = summarize(rules.where("host <> ''").selectExpr(*columns), ["domain", "prefix"], verdict="max(verdict)")
+        rules = materialize(rules.selectExpr("domain", "prefix", f"{_RULE} AS rule"))
+        sizes = summarize(rules, ["domain"], size="count(*)", lengths="collect_set(length(prefix))")
+        crowded = sizes.where(f"size > {max_carried}").selectExpr("domain", "struct(domain, lengths) AS crowd")
+        crowded, counts = materialize_counting(crowded, domains="1")
+        carried = salted_join(rules, crowded, ["domain"], "left_anti", spread_by=["prefix"]).drop("prefix")
+
+        offered = carried.unionByName(crowded, allowMissingColumns=True)
+        offered = salted_join(_domains_of_hosts(urls, rules), offered, ["domain"], spread_by=["host"])
+        hosts = materialize(summarize(offered, ["host"], rules="collect_list(rule)", crowds="collect_list(crowd)"))
+        return cls(urls, hosts.drop("crowds"), _rules_by_path(urls, hosts, rules) if counts["domains"] else None)
+
+    def with_winner(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the rule that decides, to rows that have met their host's."""
+        if self.by_path is None:
+            rows = rows.selectExpr("*", "NULL AS joined_rule")
+        else:
+            rows = salted_join(rows, self.by_path, ["host", "path"], "left", spread_by=["task"], census=self.urls)
+        return rows.selectExpr("*", f"{_WINNER} AS {name}")
+
+
+def _domains_of_hosts(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``host`` with its own name and each ``domain`` above it, as far as any rule has so many labels."""
+    depth = rules.selectExpr("max(size(split(domain, '[.]')))").first()[0] or 1
     domains = f"explode(array_distinct(transform(sequence(1, {depth}), labels -> substring_index(host, '.', -labels))))"
-    hosts = urls.select("host").distinct().selectExpr("host", f"{domains} AS domain")
-    return summarize(salted_join(hosts, rules, ["domain"], spread_by=["host"]), ["host"], rules=f"collect_set({_RULE})")
+    return urls.select("host").distinct().selectExpr("host", f"{domains} AS domain")
+
+
+def _rules_by_path(urls: DataFrame, hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """A path is tried once per length that its domain's rules have, however many rules those are."""
+    crowds = hosts.selectExpr("host", "inline(crowds)")
+    starts = "explode(transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))) AS prefix"
+    tries = salted_join(urls, crowds, ["host"], spread_by=["task"]).selectExpr("host", "path", "task", "domain", starts)
+    fits = salted_join(tries, rules, ["domain", "prefix"], spread_by=["task"])
+    return materialize(summarize(fits, ["host", "path"], joined_rule="max(rule)"))
