@@ -13,11 +13,11 @@ from tokenizers import Tokenizer
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, with_clashes
 from tests.llm.test_bpe import tricky_texts
-from vivabench.llm import alignment, token_groups
+from vivabench.llm import alignment, spelled_tokenizers, token_groups
 from vivabench.llm.alignment import TokenAligner
 from vivabench.llm.bpe import Vocabulary
 from vivabench.llm.queries import tokenizer_file
-from vivabench.llm.spelled_tokenizers import byte_level_tokenizer, sentence_piece_tokenizer
+from vivabench.llm.spelled_tokenizers import SpelledTokenizer, byte_level_tokenizer, sentence_piece_tokenizer
 
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 FIGURES = "n_a n_b n_groups n_links n_best count_sum groups_text".split()
@@ -84,6 +84,20 @@ def test_groups_and_links_are_the_same_in_any_windows(tokenizers, monkeypatch, w
     assert [tuple(row.values()) for row in task.score(spaced, unknown).to_pylist()] == [figures(t, {}) for t in texts]
 
 
+@pytest.mark.parametrize("at_once", [1, 2, 7, 1000])
+def test_a_misspelled_text_is_told_from_its_neighbours_in_any_pieces(monkeypatch, at_once):
+    monkeypatch.setattr(spelled_tokenizers, "_TOKENS_SPELLED_AT_ONCE", at_once)
+    rng, spellings = random.Random(at_once), ["a", "b", "ab", "bba", ""]
+    tokenizer = SpelledTokenizer(None, pa.array(spellings, pa.binary()))
+    for _ in range(200):
+        id_lists = [rng.choices(range(5), k=rng.choice([0, 1, 3, 12])) for _ in range(rng.randrange(1, 6))]
+        spelled = ["".join(spellings[token] for token in ids) for ids in id_lists]
+        # Some texts are altered on purpose, so that their tokens say more, less or something else.
+        texts = [rng.choice([text, text, text + "a", text[1:], text[:-1], text[::-1], ""]) for text in spelled]
+        found = tokenizer.spells(pa.array(id_lists, pa.list_(pa.int32())), pa.array(["before", *texts])[1:])
+        assert found.tolist() == [text == own for text, own in zip(texts, spelled)]
+
+
 @pytest.mark.parametrize("max_broadcast_pairs", [0, 10**6])
 def test_odd_documents_score_alike_by_broadcast_and_by_join(spark, as_if_large, tokenizers, max_broadcast_pairs):
     texts = [*TEXTS, prose(random.Random(0), 120_000), *["a much copied text"] * 30]

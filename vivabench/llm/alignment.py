@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vivabench.llm.documents import packed, sparing_disk, task_udf, unpacked
 from vivabench.llm.spelled_tokenizers import SpelledTokenizer
 from vivabench.llm.token_groups import Notation, Tokens, stretches
-from vivabench.llm.words import binaries, flat_bytes, in_blocks, lists, offsets_of, value_offsets
+from vivabench.llm.words import binaries, give_back_memory, in_blocks, lists, offsets_of, value_offsets
 from vivabench.operators.grouping import summarize
 from vivabench.operators.ordering import first_rows
 from vivabench.operators.skew import salted_join
@@ -36,6 +36,9 @@ _SCORED = f"STRUCT<{', '.join(f'{name}: BIGINT' for name in _FIGURES)}, groups_t
 # A task adds up its partial counts of pairs whenever it holds this many.
 _HELD_COUNTS = 1 << 20
 
+# Beyond this, what encoding a block has freed is worth returning before its groups are formed.
+_LONG_BLOCK_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class TokenAligner:
@@ -188,16 +191,15 @@ class _Task:
 
     def _tokens(self, texts: pa.Array) -> list[Tokens]:
         """The tokens of both sides, without those of the texts that either side spells differently."""
-        sides, is_spelled = [], np.ones(len(texts), bool)
-        for tokenizer, encode in zip(self._tokenizers, self._encoders):
-            ids = encode(texts)
-            (data, ends), offsets = flat_bytes(tokenizer.spellings.take(ids.values)), value_offsets(ids)
-            is_spelled &= pc.equal(binaries(data, ends[offsets]), binaries(*flat_bytes(texts))).to_numpy(False)
-            sides.append((ids.values.to_numpy(), np.diff(ends).astype(np.int32), np.diff(offsets)))
+        sides = [(tokenizer, encode(texts)) for tokenizer, encode in zip(self._tokenizers, self._encoders)]
+        if texts.nbytes > _LONG_BLOCK_BYTES:
+            give_back_memory()
+        is_spelled = np.logical_and(*(tokenizer.spells(id_lists, texts) for tokenizer, id_lists in sides))
         tokens = []
-        for ids, lengths, counts in sides:
-            kept = slice(None) if is_spelled.all() else np.repeat(is_spelled, counts)
-            tokens.append(Tokens(ids[kept], lengths[kept].cumsum(dtype=np.int32), offsets_of(counts * is_spelled)))
+        for tokenizer, id_lists in sides:
+            counts = np.diff(value_offsets(id_lists))
+            ids = id_lists.values.to_numpy()[slice(None) if is_spelled.all() else np.repeat(is_spelled, counts)]
+            tokens.append(Tokens(ids, tokenizer.token_ends(ids), offsets_of(counts * is_spelled)))
         return tokens
 
 

@@ -12,11 +12,14 @@ from sentencepiece import SentencePieceProcessor
 from vivabench.llm.documents import BlockFunction
 from vivabench.llm.tokenizer_files import read_token_bytes, read_tokenizer
 from vivabench.llm.word_cache import WordCache
+from vivabench.llm.words import binaries, flat_bytes, value_offsets
 from vivabench.sinks.files import open_file
 
 # A task runs two tokenizers, each with a cache of words.
 _CACHE_BYTES = 48 << 20
 
+_TOKENS_SPELLED_AT_ONCE = 1 << 18
+
 # How SentencePiece writes a space.
 _SPACE = "\u2581"
 
@@ -28,6 +31,28 @@ class SpelledTokenizer:
     start: Callable[[], BlockFunction]
     spellings: pa.BinaryArray
 
+    def token_ends(self, ids: np.ndarray) -> np.ndarray:
+        """The byte at which each of consecutive tokens ends."""
+        lengths = pc.binary_length(self.spellings).to_numpy()[ids]
+        return lengths.cumsum(dtype=np.int32, out=lengths)
+
+    def spells(self, id_lists: pa.ListArray, texts: pa.Array) -> np.ndarray:
+        """Whether each text's tokens give it back byte for byte. A long text is compared piece by piece."""
+        ids, offsets, (data, starts) = id_lists.values, value_offsets(id_lists), flat_bytes(texts)
+        is_spelled, compared = np.ones(len(texts), bool), 0
+        for first in range(0, len(ids) or 1, _TOKENS_SPELLED_AT_ONCE):
+            last = min(first + _TOKENS_SPELLED_AT_ONCE, len(ids))
+            spelled, ends = flat_bytes(self.spellings.take(ids[first:last]))
+            borders = ends[offsets.clip(first, last) - first]
+            # The text that goes on in the next piece is compared as far as its tokens have come.
+            unfinished = np.searchsorted(offsets, last, "right") - 1
+            reached = max(starts[unfinished], compared) + len(spelled) - borders[unfinished]
+            reached = min(reached, starts[min(unfinished + 1, len(texts))])
+            expected = binaries(data, starts.clip(compared, reached))
+            is_spelled &= pc.equal(binaries(spelled, borders), expected).to_numpy(False)
+            compared = reached
+        return is_spelled
+
 
 def byte_level_tokenizer(path: str) -> SpelledTokenizer:
     """A byte-level ``tokenizer.json`` file. The spelling of a special token inside a text is plain text."""
