@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import datetime, timezone
 from itertools import pairwise
+from random import Random
 
 import pytest
 
@@ -67,6 +68,28 @@ def test_no_call_gives_up_and_the_rate_settles_near_the_limit(clock, says_when,
     assert sum(map(len, calls)) < 1.1 * len(calls) and clock.seconds < 2 * len(calls) / per_second
 
 
+@pytest.mark.parametrize("share", [0.02, 0.05, 0.2])
+def test_refusals_that_come_at_any_rate_do_not_slow_a_task_more_and_more(clock, share):
+    lots, pacer = Random(0), Pacer(CallPolicy(clock=clock, backoff=0))
+
+    def host(request):
+        clock.sleep(0.001)
+        return Response(429 if lots.random() < share else 200, "")
+
+    waits = [sum(row["waited_s"] for _ in range(2000) for row in call(host, pacer)) for _ in range(10)]
+    assert max(waits[1:]) < 1.5 * waits[0] and max(waits) < 100
+
+
+def test_the_rate_settles_again_when_a_service_lowers_its_limit(clock):
+    host, pacer = fakes.TokenBucket(clock, 200, 1, says_when=True), Pacer(CallPolicy(clock=clock))
+    for _ in range(1000):
+        call(host, pacer)
+    host.per_second = 0.5
+    calls = [call(host, pacer) for _ in range(3000)]
+    assert all(tries[-1]["http_status"] == 200 for tries in calls)
+    assert sum(map(len, calls)) < 1.1 * len(calls) and clock.seconds < 2 * len(calls) / host.per_second
+
+
 def test_a_service_that_never_relents_costs_the_patience_once(clock):
     host, pacer = replying(Response(429, None, {"retry-after": "10"})), Pacer(CallPolicy(clock=clock, patience=100))
     first, second = call(host, pacer), call(host, pacer)

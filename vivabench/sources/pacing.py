@@ -20,9 +20,12 @@ _LONGEST_OWN_WAIT = 60.0
 # A task that is throttled for the first time is taken to have made at most this many calls a second.
 _HIGHEST_RATE = 1000.0
 
-# A halved rate is back where it was after this many served calls.
+# A halved rate is back where it was after this many served calls at most.
 _RECOVERY_CALLS = 32
 
+# A service that throttles more than this share of a task's calls no longer sustains the rate that it once did.
+_OVERLOADED_SHARE = 0.75
+
 
 class Clock:
     """The time that calls are stamped and paced by. A subclass can let a job run in simulated time."""
@@ -131,11 +134,16 @@ class Pacer:
 
 
 class _Lane:
-    """The calls of one task to one service. Their ``rate`` has no limit until that service first throttles them."""
+    """The calls of one task to one service. Their ``rate`` has no limit until that service first throttles them.
+
+    The step by which the rate recovers follows the best rate that the service has sustained. If it shrank with every
+    halving, a service that refuses a few calls at any rate would slow a long task down further and further.
+    """
 
     def __init__(self):
         self.rate, self.held_until, self.throttled_since = inf, -inf, None
         self._step, self._last_call, self._usual_gap = 0.0, -inf, 0.0
+        self._sustained, self._stretch_start, self._served, self._throttled = 0.0, -inf, 0, 0
 
     @property
     def opens_at(self) -> float:
@@ -148,10 +156,21 @@ class _Lane:
 
     def speed_up(self) -> None:
         self.rate, self.throttled_since = self.rate + self._step, None
+        self._served += 1
 
     def slow_down(self, now: float) -> None:
         """Halve the rate that was really reached, once for a whole run of refusals."""
         if self.throttled_since is None:
+            self._measure(now)
             reached = min(self.rate, 1 / max(self._usual_gap, 1 / _HIGHEST_RATE))
             self.rate, self.throttled_since = max(reached / 2, 1 / _LONGEST_OWN_WAIT), now
-            self._step = self.rate / _RECOVERY_CALLS
+            self._step = max(self.rate, self._sustained / 2) / _RECOVERY_CALLS
+
+    def _measure(self, now: float) -> None:
+        """Note the rate of served calls over a stretch from one refusal to another, which no saved-up burst lifts."""
+        rate = (self._served - 1) / max(now - self._stretch_start, self._served / _HIGHEST_RATE)
+        self._sustained, self._throttled = max(self._sustained, rate), self._throttled + 1
+        if self._served >= _RECOVERY_CALLS or self.rate == inf:
+            if self._throttled > _OVERLOADED_SHARE * self._served:
+                self._sustained = rate
+            self._stretch_start, self._served, self._throttled = now, 0, 0
