@@ -6,11 +6,13 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests import fakes
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_same_rows, frame, task_totals, tuples
 from vivabench.jobs.lookups import run_lookups
 from vivabench.models.hosted import hosted_embedder
+from vivabench.sources.lookup_services import make_calls
 from vivabench.sources.pacing import CallPolicy, Pacer
 from vivabench.sources.transport import Request, Response, attempts
 from vivabench.storage import Folder
@@ -130,6 +132,40 @@ def test_lookups_are_stored_with_their_waits_and_a_rerun_repeats_none(spark, tmp
     assert len(tries) > 32
 
 
+def test_requests_that_are_partitioned_by_id_are_shuffled_only_to_the_calling_tasks(spark, tmp_path, clock):
+    rows = [(no, "a", "POST", "https://example.invalid", Random(no).randbytes(1000).hex()) for no in range(200)]
+    requests = frame(spark, rows * 2, f"{REQUESTS}, request_body STRING").repartition("call_id")
+    log, policy = Folder(spark, tmp_path / "log"), CallPolicy(concurrency=3, wave_size=None, clock=clock)
+    with task_totals(spark, tmp_path / "own") as own:
+        requests.write.format("noop").mode("append").save()
+    with task_totals(spark, tmp_path / "all") as totals:
+        tries = make_calls(requests, lambda request: Response(200, request.body), log, policy)
+    assert_same_rows(tries.select("call_id", "body"), [(row[0], row[4]) for row in rows])
+    assert totals["shuffled_bytes"] - own["shuffled_bytes"] < 1.5 * sum(len(row[4]) for row in rows)
+
+
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_requests_with_repeated_and_null_ids_or_none_at_all(spark, tmp_path, clock, calls, is_partitioned):
+    def transport(request):
+        calls.note(request.url)
+        return Response(200, request.url)
+
+    def called(rows):
+        requests, policy = frame(spark, rows, REQUESTS), CallPolicy(concurrency=2, wave_size=None, clock=clock)
+        requests = requests.repartition("call_id") if is_partitioned else requests
+        return make_calls(requests, transport, Folder(spark, tmp_path / "log"), policy).select("call_id", "body")
+
+    rows = [(1, "b", "GET", "x"), (1, "a", "GET", "z"), (1, "a", "GET", "y"), *[(2, "a", "GET", "x")] * 3]
+    rows += [(3, "a", "GET", "x"), (3, None, None, None)]
+    assert_same_rows(called([]), [])
+    with pytest.raises(SparkRuntimeException, match="needs a call_id"):
+        called([*rows, (None, "a", "GET", "x")])
+    assert not calls.made()
+    assert_same_rows(called(rows), [(1, "y"), (2, "x"), (3, None)])
+    assert_same_rows(called([*rows, (4, "a", "GET", "w")]), [(1, "y"), (2, "x"), (3, None), (4, "w")])
+    assert len(calls.made()) == 4
+
+
 def test_a_hosted_model_is_waited_for_too(spark, tmp_path, clock, calls):
     bucket, host = fakes.TokenBucket(clock, 0.01, 1, says_when=True), fakes.model_host(calls)
 

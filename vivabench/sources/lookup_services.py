@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vivabench.operators.lookups import PLAN_CATEGORY, backlog, current_responses, needing_a_plan
 from vivabench.operators.ordering import first_rows
@@ -72,10 +73,11 @@ def make_calls(requests: DataFrame, transport: Transport, log: Folder, policy: C
     A call's tries are stored together, so one that is in the log is finished.
     """
     optional = empty_table(log.spark, _OPTIONAL)
-    call_id = "coalesce(BIGINT(call_id), raise_error('Every request needs a call_id.')) AS call_id"
     requests = requests.unionByName(optional, allowMissingColumns=True)
-    requests = requests.selectExpr(call_id, *dict.fromkeys([*_REQUEST, *optional.columns]))
-    pending = first_rows(requests, ["call_id"], _REQUEST, 1, "_rank")
+    requests = requests.selectExpr("BIGINT(call_id) AS call_id", *dict.fromkeys([*_REQUEST, *optional.columns]))
+    # A check around the id itself would hide from Spark that requests are partitioned by it, and cost them a shuffle.
+    url = F.expr("IF(call_id IS NULL, raise_error('Every request needs a call_id.'), url)")
+    pending = first_rows(requests.withColumn("url", url), ["call_id"], _REQUEST, 1, "_rank").drop("_rank")
     pending = pending.join(log.read(_LOG_SCHEMA).where("attempt = 1"), "call_id", "left_anti")
     ids = IdRange.after(log, "response_id")
     for wave in waves(pending, ["call_id"], policy):
