@@ -9,7 +9,8 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import assert_clashes_survive, with_clashes
-from vivabench.llm.host_graph import copied_articles, hyperlinks, propagate
+from vivabench.functions.sql import literal
+from vivabench.llm.host_graph import _GAP_AND_TEXT, article_of, copied_articles, hyperlinks, propagate
 from vivabench.llm.url_filter import UrlFilter, _FittingRules, rule_table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -136,6 +137,32 @@ def test_a_republished_article_links_to_its_first_host(spark, as_if_large):
     assert_same_rows(links, [("tied", "first"), ("no-id", "first")])
 
 
+@pytest.mark.parametrize("least, copied", [(0, [0, 199, 200, 201]), (200, [200, 201])])
+def test_the_shortest_article_is_measured_in_characters(spark, least, copied):
+    htmls = {None: None, **{n: f"<main>{'😀 ' * n}" for n in (0, 199, 200, 201)}}
+    rows = [(1, f"http://{host}{n}/", html) for n, html in htmls.items() for host in "abb"]
+    assert_same_rows(copied_articles(frame(spark, rows, PAGES), least), [(f"b{n}", f"a{n}") for n in copied])
+
+
+def test_articles_of_odd_pages_agree_with_the_plain_definition(spark):
+    # The broken markup is made up for the test.
+    pieces = "<article> </article> </ARTICLE <Main> </main> </mainly> <mainly> <article <p> </p> < > </ / a $1 \\ é 😀"
+    pieces, rng = [*pieces.split(), "<main\nid=x>", *" \t\n\v\f\r\0\x1c\x85\xa0\u2028"], random.Random(0)
+    htmls = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(5000)]
+    htmls += [None, "", *(f"<article>{piece * 200_000}" for piece in ("<", "<b>", "<b ", " \n", "a ", "é<i>\n"))]
+    element, gap = literal(r"(?is)<(article|main)\b[^<>]*+>(.*?)(?:</\1|\z)"), literal(r"<[^<>]*+>|\s++")
+    plain = f"regexp_replace(regexp_extract(html, {element}, 2), {gap}, '')"
+    texts = frame(spark, zip(htmls), "html STRING").selectExpr(f"{plain} AS plain", f"{article_of('html')} AS found")
+    texts = texts.toArrow().to_pydict()
+    assert texts["found"] == texts["plain"] and len(set(texts["plain"])) > 1000
+
+
+def test_an_article_costs_a_match_per_paragraph_and_not_per_word(spark):
+    paragraphs = frame(spark, [(f"<p>{'a made-up story ' * 100}</p>\n" * 3,)], "html STRING")
+    assert_same_rows(paragraphs.selectExpr(f"regexp_count(html, {_GAP_AND_TEXT})"), [(4,)])
+    assert _GAP_AND_TEXT in article_of("html") and "*?" not in article_of("html")
+
+
 def test_empty_tables_and_a_rule_without_a_verdict(spark):
     nothing, page = frame(spark, [], PAGES), frame(spark, [(1, "http://a/", "")], PAGES)
     links = hyperlinks(nothing).union(copied_articles(nothing))

Scan article text in runs for url_verdicts

Symptom: url_verdicts spent over half of its CPU on getting each page's article text, which is used to find hosts that republish it.
Evidence: on 0.14 GB of pages that stage took 18 of 28 JVM CPU seconds. A lazy pattern tried the end tag at every character, a second pattern made one match per word, and the length filter counted the whole text.
Fix: both patterns take whole runs of text, blanks go in one plain replace, and the length filter stops at the minimum. The article text is unchanged.
Effect: at 0.6 GB of input CPU 227 -> 236 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 648 -> 446 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 146 -> 146 MB; with hot keys, at 0.6 GB of input CPU 216 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,7 +22,10 @@ _HOST_AND_PATH = literal("://([^/?#]*+)([^?#]*+)")
 _LINK_TAG = literal(r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1|\z)|a(\s[^<>]*+))")
 _LINKED_HOST = literal(r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s]++)""")
 _DISOWNED = literal(r"""(?i)\srel\s*+=\s*+["']?[\w\s]*\b(?:nofollow|sponsored|ugc)\b""")
-_ARTICLE = literal(r"(?is)<(article|main)\b[^<>]*+>(.*?)(?:</\1|\z)")
+
+# These two take text in whole runs. Java scans a greedy character class far faster than a lazy or possessive one.
+_ARTICLE = literal(r"(?i)<(article|main)\b[^<>]*+>((?:[^<]+|<(?!/\1))*+)")
+_GAP_AND_TEXT = literal(r"(?:<[^<>]*+>|\s)++([^<\t\n\x0B\f\r]*)")
 
 _STEPS_PER_TABLE = 5
 
@@ -42,6 +45,12 @@ def path_of(url: str) -> str:
     return f"regexp_extract(coalesce({url}, ''), {_HOST_AND_PATH}, 2)"
 
 
+def article_of(html: str) -> str:
+    """SQL for the text of the first ``article`` or ``main`` element, without tags and white space; empty if none."""
+    # Blanks stay inside the runs of text and are left to ``replace``, as they would cost one match per word.
+    return f"replace(regexp_replace(regexp_extract({html}, {_ARTICLE}, 2), {_GAP_AND_TEXT}, '$1'), ' ', '')"
+
+
 def hyperlinks(pages: DataFrame) -> DataFrame:
     """Each ``source`` and ``target`` such that a page of one host, by ``url`` and ``html``, has a link to the other.
 
@@ -59,9 +68,9 @@ def copied_articles(pages: DataFrame, min_characters: int = MIN_ARTICLE_CHARACTE
     Mirrors of a blocked site seldom link to it, and this gives them away all the same. An article is the text of the
     first ``article`` or ``main`` element, without tags and white space. Null ids come last, and ties go by host.
     """
-    article = f"regexp_replace(regexp_extract(html, {_ARTICLE}, 2), {literal(r'<[^<>]*+>|\s++')}, '')"
+    article = article_of("html")
     found = pages.selectExpr("page_id", f"{host_of('url')} AS source", f"{computed_once(article)} AS article")
-    found = found.where(f"source <> '' AND length(article) >= {min_characters}")
+    found = found.where(f"source <> '' AND length(left(article, {min_characters})) >= {min_characters}")
     copies = materialize(found.selectExpr("page_id", "source", "xxhash64(article) AS digest"))
     firsts = summarize(copies, ["digest"], target="min(struct(page_id IS NULL, page_id, source)).source")
     return _between_hosts(salted_join(copies.drop("page_id").distinct(), firsts, ["digest"], spread_by=["source"]))
